@@ -1,5 +1,8 @@
 """From dump lines (``file_name, line_no, line_bytes``) to pages, links and a list of damaged lines."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +61,15 @@ def parse_links(lines: DataFrame) -> DataFrame:
     return latest(link_tuples(lines), LINK_KEY, ["dump_position"]).drop("dump_position")
 
 
-def _holds_only(text: Column, tuple_pattern: str) -> Column:
-    return text.rlike(rf"\A[^(]*+(?:{tuple_pattern})(?:,(?:{tuple_pattern}))*+;\z")
+def _holds_only(text: Column, tuple_pattern: str, *number_types: str) -> Column:
+    """Whether a statement's values are a list of whole tuples whose leading numbers fit their types."""
+
+    def numbers_fit(found: Column) -> Column:
+        fields = F.split(F.substr(found, F.lit(2)), ",", len(number_types) + 1)
+        return reduce(and_, (fields[place].try_cast(kind).isNotNull() for place, kind in enumerate(number_types)))
+
+    sound = F.filter(F.regexp_extract_all(text, F.lit(tuple_pattern), 0), numbers_fit)
+    return F.substr(text, F.instr(text, "(")) == F.concat(F.array_join(sound, ","), F.lit(";"))
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -73,9 +83,8 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
         {"table": dumps.dump_table("file_name"), "text": dumps.decode_dropping_invalid(F.col("line_bytes"))}
     )
     is_statement = (table != "") & text.startswith(dumps.STATEMENT_START)
-    sound = F.when(table == dumps.PAGE_TABLE, _holds_only(text, dumps.WHOLE_PAGE_TUPLE)).otherwise(
-        _holds_only(text, dumps.LINK_TUPLE)
-    )
+    sound_pages = _holds_only(text, dumps.WHOLE_PAGE_TUPLE, "bigint", "int")
+    sound = F.when(table == dumps.PAGE_TABLE, sound_pages).otherwise(_holds_only(text, dumps.LINK_TUPLE, "bigint"))
     faults = F.array(
         F.when(table == "", "unknown_file").when(~F.is_valid_utf8(F.col("line_bytes").cast("string")), "bad_encoding"),
         F.when(is_statement, F.when(~text.endswith(");"), "cut_off").when(~sound, "bad_tuple")),
