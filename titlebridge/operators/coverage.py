@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions.titles import display_title, is_article
-from titlebridge.languages import MAIN_LANGS, PAIR, Langs
+from titlebridge.languages import MAIN_LANGS, PAIR, Langs, between_languages
 from titlebridge.operators.ranking import top_k
-from titlebridge.operators.translations import SOURCE_PAGE, as_source, is_translation, with_source_page
+from titlebridge.operators.translations import SOURCE_PAGE, as_source, is_translation
 from titlebridge.scratch import materialize
+from titlebridge.sources.schemas import LINK_KEY
 
 
 def translation_coverage(pages: DataFrame, links: DataFrame) -> DataFrame:
@@ -27,25 +28,18 @@ def translation_coverage(pages: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def missing_translations(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
-    """Each translated article of a main wiki with every other main language to which it has no link."""
-    target = F.col("target_lang")
-    reach = (
-        links.where(F.col("source_lang").isin(*main_langs))
-        .groupBy(*SOURCE_PAGE)
-        .agg(
-            F.count_if(is_translation()).alias("link_langs"),
-            F.array(*(F.when(~F.max(target == lang), lang) for lang in main_langs)).alias("unlinked"),
-        )
-    )
-    articles = with_source_page(reach.where(F.col("link_langs") > 0), pages.where(is_article()), "title")
-    wanted = articles.withColumn("target_lang", F.explode("unlinked")).where(target != F.col("source_lang"))
-    return wanted.select(*PAIR, "page_id", display_title("title").alias("title"), "link_langs")
+def untranslated_articles(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
+    """Each article of a main wiki, with its ``title``, once per other main language to which it has no link."""
+    articles = as_source(pages.where(is_article() & F.col("lang").isin(*main_langs)), display_title("title").alias("title"))
+    wanted = articles.withColumn("target_lang", F.explode(F.array_remove(F.lit(list(main_langs)), F.col("source_lang"))))
+    return wanted.join(links.where(between_languages(main_langs)), LINK_KEY, "left_anti")
 
 
 def most_wanted_translations(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS, k: int = 100) -> DataFrame:
     """Per pair of main languages, the ``k`` articles that lack this translation but have the most others."""
-    ranked = top_k(missing_translations(pages, links, main_langs), PAIR, [F.desc("link_langs"), "page_id"], k, "want_rank")
+    reach = links.where(is_translation()).groupBy(*SOURCE_PAGE).agg(F.count("*").alias("link_langs"))
+    candidates = untranslated_articles(pages, links, main_langs).join(reach, SOURCE_PAGE)
+    ranked = top_k(candidates, PAIR, [F.desc("link_langs"), "page_id"], k, "want_rank")
     return ranked.select(*PAIR, "want_rank", "page_id", "title", "link_langs")
 
 

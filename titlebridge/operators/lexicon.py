@@ -29,8 +29,8 @@ def _term_pairs(wordings: DataFrame) -> DataFrame:
     return by_source.withColumn("target_term", F.explode("target_terms")).drop("target_terms")
 
 
-def term_lexicon(documents: DataFrame, min_together: int = 3) -> DataFrame:
-    """For each source term of each language pair, the target term with the highest Dice coefficient."""
+def term_associations(documents: DataFrame, min_together: int) -> DataFrame:
+    """Source and target terms that are ``together`` in enough documents, with their ``dice`` coefficient."""
     wordings = materialize(_wordings(documents))
     candidates = _term_pairs(wordings).groupBy(*TERM_PAIR).agg(F.sum("copies").alias("together"))
     candidates = candidates.where(F.col("together") >= min_together)
@@ -39,8 +39,13 @@ def term_lexicon(documents: DataFrame, min_together: int = 3) -> DataFrame:
         holders = wordings.withColumn(f"{side}_term", F.explode(f"{side}_terms")).groupBy(*term)
         frequencies = holders.agg(F.sum("copies").alias(f"{side}_df"))
         candidates = candidates.join(frequencies.where(F.col(f"{side}_df") >= min_together), term)
-    scored = candidates.withColumn("dice", 2 * F.col("together") / (F.col("source_df") + F.col("target_df")))
-    return best(scored, SOURCE_TERM, [F.desc("dice"), "target_term"]).select(*TERM_PAIR, "together", "dice")
+    dice = 2 * F.col("together") / (F.col("source_df") + F.col("target_df"))
+    return candidates.select(*TERM_PAIR, "together", dice.alias("dice"))
+
+
+def term_lexicon(documents: DataFrame, min_together: int = 3) -> DataFrame:
+    """For each source term of each language pair, the target term with the highest Dice coefficient."""
+    return best(term_associations(documents, min_together), SOURCE_TERM, [F.desc("dice"), "target_term"])
 
 
 def word_alignment(documents: DataFrame, iterations: int = 5) -> DataFrame:

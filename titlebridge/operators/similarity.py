@@ -7,14 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.functions.text import character_grams
-from titlebridge.functions.titles import is_article
-from titlebridge.languages import MAIN_LANGS, Langs, between_languages
-from titlebridge.operators.indexing import title_documents
-from titlebridge.operators.translations import as_source
+from titlebridge.functions.text import TITLE_ANALYZER, character_grams
+from titlebridge.languages import MAIN_LANGS, Langs
+from titlebridge.operators.coverage import untranslated_articles
 from titlebridge.scratch import materialize
 from titlebridge.session import spread
-from titlebridge.sources.schemas import LINK_KEY
 
 MIN_SIMILARITY = 0.5
 
@@ -75,16 +72,12 @@ def similar_unlinked_titles(pages: DataFrame, links: DataFrame, main_langs: Lang
     Equal titles are compared once.
     """
     source, target = F.col("source_lang"), F.col("target_lang")
-    articles = as_source(title_documents(pages.where(is_article()), main_langs), F.array_join("terms", " ").alias("text"))
     unlinked = materialize(
-        articles.withColumn("target_lang", F.explode(F.lit(list(main_langs))))
-        .where(source != target)
-        .join(links.where(between_languages(main_langs)), LINK_KEY, "left_anti")
-        .select(
+        untranslated_articles(pages, links, main_langs).select(
             F.least(source, target).alias("lang_a"),
             F.greatest(source, target).alias("lang_b"),
             (source < target).alias("first"),
-            "text",
+            F.array_join(TITLE_ANALYZER.terms("title"), " ").alias("text"),
             "page_id",
         )
     )
