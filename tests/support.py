@@ -3,7 +3,10 @@
 import math
 import os
 from datetime import datetime, timedelta, timezone
+from importlib import import_module
+from inspect import getmembers, isfunction, signature
 from pathlib import Path
+from pkgutil import iter_modules
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from titlebridge import queries
 from titlebridge.sources import schemas
 
 INPUT_SCHEMAS = {
@@ -27,6 +31,17 @@ INPUT_SCHEMAS = {
 }
 
 
+def all_queries() -> dict:
+    """Every public function of ``(spark, sf_dir)`` in the query modules, by name."""
+    modules = [import_module(f"{queries.__name__}.{module.name}") for module in iter_modules(queries.__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if not name.startswith("_") and list(signature(function).parameters) == ["spark", "sf_dir"]
+    }
+
+
 def sample_folder(name: str) -> str:
     """One of the shared sample data sets."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)

@@ -97,4 +97,5 @@ def character_grams(text: Column, size: int) -> Column:
 
 def digest(*columns: Column | str) -> Column:
     """A short collision-free stand-in for a combination of values, to be carried around in their place."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 224))
+    # Never null; saying so keeps the optimizer from computing it once more for a null check before each join.
+    return F.coalesce(F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)), F.lit(b""))

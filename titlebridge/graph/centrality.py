@@ -25,10 +25,20 @@ def title_centrality(graph: TitleGraph, iterations: int = 20, damping: float = 0
     scores, sent = senders.select("src", F.lit(1 / size).alias("score")), sender_count / size
     for _ in range(iterations - 1):
         floor = (1 - damping * sent) / size
-        step, passed_on = materialize_measured(among_senders.join(scores, "src").groupBy("dst").agg(received), F.sum("received"))
+        step, passed_on = materialize_measured(
+            among_senders.join(scores, "src").groupBy("dst").agg(received), F.sum("received")
+        )
         scores = step.select(F.col("dst").alias("src"), (floor + damping * F.col("received")).alias("score"))
         sent = floor * sender_count + damping * passed_on
 
-    last_step = shares.join(scores, "src").groupBy(F.col("dst").alias("node")).agg(F.count("*").alias("in_edges"), received)
+    last_step = (
+        shares.join(scores, "src")
+        .groupBy(F.col("dst").alias("node"))
+        .agg(F.count("*").alias("in_edges"), received)
+    )
     score = (1 - damping * sent) / size + damping * F.col("received")
-    return graph.nodes.join(last_step, "node", "left").fillna(0).select("lang", "title", "in_edges", score.alias("score"))
+    return (
+        graph.nodes.join(last_step, "node", "left")
+        .fillna(0)
+        .select("lang", "title", "in_edges", score.alias("score"))
+    )

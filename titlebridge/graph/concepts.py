@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from titlebridge.graph.components import MAX_TASK_EDGES, connected_components
 from titlebridge.graph.titles import TitleGraph
+from titlebridge.operators.ranking import most_common
 from titlebridge.scratch import materialize
 
 _CLUSTER = ["cluster_lang", "cluster_title"]
@@ -15,7 +16,11 @@ def concept_clusters(graph: TitleGraph, max_task_edges: int = MAX_TASK_EDGES) ->
     components = materialize(connected_components(graph.edges, max_task_edges))
     clusters = components.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("cluster_size"))
     named = clusters.join(graph.named("first", *_CLUSTER), "first")
-    return graph.nodes.join(components, "node").join(named, "component").select("lang", "title", *_CLUSTER, "cluster_size")
+    return (
+        graph.nodes.join(components, "node")
+        .join(named, "component")
+        .select("lang", "title", *_CLUSTER, "cluster_size")
+    )
 
 
 def concept_conflicts(graph: TitleGraph, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
@@ -27,7 +32,7 @@ def concept_conflicts(graph: TitleGraph, max_task_edges: int = MAX_TASK_EDGES) -
         F.sum("titles").alias("titles"),
         F.count("*").alias("langs"),
         F.count_if(F.col("titles") > 1).alias("conflict_langs"),
-        F.min_by("lang", F.struct(-F.col("titles"), "lang")).alias("worst_lang"),
+        most_common("lang", "titles").alias("worst_lang"),
         F.max("titles").alias("worst_titles"),
     )
     conflicts = clusters.where(F.col("conflict_langs") > 0)

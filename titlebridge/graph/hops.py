@@ -50,14 +50,20 @@ def nearest_seeds(arcs: DataFrame, seeds: DataFrame, max_task_edges: int = MAX_T
     arcs, found = into_unsettled(arcs, frontier), []
     for hops in count(1):
         leaving = arcs.join(frontier.toDF("src", "seed"), "src")
-        frontier, reached = materialize_counted(leaving.groupBy(F.col("dst").alias("node")).agg(F.min("seed").alias("seed")))
+        frontier, reached = materialize_counted(
+            leaving.groupBy(F.col("dst").alias("node")).agg(F.min("seed").alias("seed"))
+        )
         found.append(frontier.withColumn("hops", F.lit(hops)))
         if not reached:
             break
         arcs, left = materialize_counted(into_unsettled(arcs, frontier))
         if left and hops.bit_count() == 1:
             pieces, is_small = with_components(arcs, max_task_edges), F.col("component_edges") <= max_task_edges
-            small = pieces.where(is_small).join(frontier.toDF("src", "seed"), "src", "left").fillna(_UNREACHED, ["seed"])
+            small = (
+                pieces.where(is_small)
+                .join(frontier.toDF("src", "seed"), "src", "left")
+                .fillna(_UNREACHED, ["seed"])
+            )
             finished = bundled(small, "component", left, max_task_edges).applyInPandas(
                 _finish_search, "node BIGINT, seed BIGINT, hops INT"
             )
@@ -68,7 +74,9 @@ def nearest_seeds(arcs: DataFrame, seeds: DataFrame, max_task_edges: int = MAX_T
     return reduce(DataFrame.unionByName, found)
 
 
-def translation_hops(graph: TitleGraph, main_langs: Langs = MAIN_LANGS, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def translation_hops(
+    graph: TitleGraph, main_langs: Langs = MAIN_LANGS, max_task_edges: int = MAX_TASK_EDGES
+) -> DataFrame:
     """For each title and other main language, the nearest title of that language and its distance in edges.
 
     The graph is laid out once per main language, as layers, so that all the searches share their Spark jobs.

@@ -1,7 +1,8 @@
 """Splitting merged concepts into groups with one title per language, cutting few links.
 
 The least cut is NP-hard to find, so groups are grown greedily: the two groups joined by the most links merge
-first, unless they share a language (greedy additive edge contraction; Keuper et al., 2015).
+first, unless they share a language (greedy additive edge contraction; Keuper et al., 2015). Titles then change
+places between groups for as long as that saves links.
 
 Spark cuts the graph into blocks of bounded size, tasks merge within their blocks, and the merged graph is cut
 into blocks again until no two neighbouring groups can merge. A cluster that fits one block needs one pass.
@@ -19,19 +20,20 @@ from titlebridge.graph.components import MAX_TASK_EDGES, bundled, compose, conne
 from titlebridge.graph.titles import TitleGraph, with_node_numbers
 from titlebridge.scratch import materialize, materialize_counted, materialize_measured
 
+Weights = dict[tuple[int, int], int]
 
-def _merge_groups(edges: pd.DataFrame) -> pd.DataFrame:
-    """Merge greedily along the given edges. Among equal weights, ends with more common neighbours go first."""
-    langs, neighbours = {}, defaultdict(dict)
-    for edge in edges.itertuples():
-        langs[edge.src], langs[edge.dst] = set(edge.src_langs), set(edge.dst_langs)
-        neighbours[edge.src][edge.dst] = neighbours[edge.dst][edge.src] = edge.links
 
-    def offer(a: int, b: int) -> tuple:
-        return -neighbours[a][b], -len(neighbours[a].keys() & neighbours[b].keys()), min(a, b), max(a, b)
+def _neighbours(weights: Weights) -> dict[int, dict[int, int]]:
+    neighbours = defaultdict(dict)
+    for (a, b), weight in weights.items():
+        neighbours[a][b] = neighbours[b][a] = weight
+    return neighbours
+
 
-    members = {node: [node] for node in langs}
-    queue = sorted(offer(a, b) for a in neighbours for b in neighbours[a] if a < b)
+def _grow(langs: dict[int, frozenset], weights: Weights) -> dict[int, int]:
+    """Label nodes by merging greedily. Among equal weights, ends with more common neighbours go first."""
+    langs, neighbours, members = dict(langs), _neighbours(weights), {node: [node] for node in langs}
+    queue = sorted((-weights[a, b], -len(neighbours[a].keys() & neighbours[b].keys()), a, b) for a, b in weights)
     while queue:
         *_, a, b = heapq.heappop(queue)
         if a not in members or b not in members or not langs[a].isdisjoint(langs[b]):
@@ -39,13 +41,46 @@ def _merge_groups(edges: pd.DataFrame) -> pd.DataFrame:
         kept, gone = (a, b) if len(neighbours[a]) >= len(neighbours[b]) else (b, a)
         members[kept] += members.pop(gone)
         langs[kept] |= langs.pop(gone)
-        for other, links in neighbours.pop(gone).items():
+        for other, weight in neighbours.pop(gone).items():
             del neighbours[other][gone]
             if other != kept:
-                neighbours[kept][other] = neighbours[other][kept] = neighbours[kept].get(other, 0) + links
+                neighbours[kept][other] = neighbours[other][kept] = neighbours[kept].get(other, 0) + weight
                 heapq.heappush(queue, (-neighbours[kept][other], 0, min(kept, other), max(kept, other)))
-    rows = [(node, label) for label, nodes in members.items() for node in nodes]
-    return pd.DataFrame(rows, columns=["node", "label"], dtype="int64")
+    return {node: label for label, nodes in members.items() for node in nodes}
+
+
+def _exchange(langs: dict[int, frozenset], weights: Weights, labels: dict[int, int]) -> bool:
+    """Move nodes across cut edges, in exchange for those they clash with, where that saves links; say if any did."""
+    neighbours, groups, improved = _neighbours(weights), defaultdict(set), False
+    for node, label in labels.items():
+        groups[label].add(node)
+
+    def ties(nodes: set[int], group: set[int]) -> int:
+        return sum(neighbours[node].get(member, 0) for node in nodes for member in group)
+
+    cut = sorted((a, b) for a, b in weights if labels[a] != labels[b])
+    for node, other in cut + [(b, a) for a, b in cut]:
+        home, away = labels[node], labels[other]
+        rivals = {member for member in groups[away] if langs[member] & langs[node]}
+        left, joined = groups[home] - {node}, groups[away] - rivals
+        gain = ties({node}, joined) - ties({node}, left) + ties(rivals, left) - ties(rivals, joined)
+        if gain > 0 and not any(langs[rival] & langs[member] for rival in rivals for member in left):
+            groups[home], groups[away], improved = left | rivals, joined | {node}, True
+            labels |= dict.fromkeys(rivals, home) | {node: away}
+    return improved
+
+
+def _merge_groups(edges: pd.DataFrame) -> pd.DataFrame:
+    langs, weights = {}, {}
+    for edge in edges.itertuples():
+        langs[edge.src], langs[edge.dst] = frozenset(edge.src_langs), frozenset(edge.dst_langs)
+        weights[edge.src, edge.dst] = edge.links
+    labels, decisive = _grow(langs, weights), sum(weights.values())
+    while _exchange(langs, weights, labels):
+        # An exchange can leave a group in pieces, so the groups are grown again along the kept edges first.
+        kept_first = {(a, b): weights[a, b] + decisive * (labels[a] == labels[b]) for a, b in weights}
+        labels = _grow(langs, kept_first)
+    return pd.DataFrame(labels.items(), columns=["node", "label"], dtype="int64")
 
 
 def _mergeable_edges(graph: TitleGraph, edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -78,7 +113,9 @@ def _blocks(edges: DataFrame, seed: int, max_task_edges: int) -> DataFrame:
     whole = clusters.where(F.col("load") <= max_task_edges).select("node", F.col("component").alias("block"))
     if greatest_load <= max_task_edges:
         return whole
-    ends = edges.select("src", "dst", "links", F.explode(F.array("src", "dst")).alias("node")).join(whole, "node", "left_anti")
+    ends = edges.select(
+        "src", "dst", "links", F.explode(F.array("src", "dst")).alias("node")
+    ).join(whole, "node", "left_anti")
     preference = F.struct("links", F.xxhash64("src", "dst", F.lit(seed)).alias("lot"), "src", "dst")
     heaviest = materialize(ends.groupBy("node").agg(F.max(preference).alias("edge")).select("node", "edge.*"))
     parts, _ = _sized_components(edges, heaviest, max_task_edges)
@@ -104,7 +141,9 @@ def cut_links(graph: TitleGraph, links: DataFrame, groups: DataFrame) -> DataFra
     """The graph's ``links`` that run between two ``groups``, each group named by its smallest title."""
     firsts = groups.groupBy("label").agg(F.min("node").alias("first"))
     first_of = groups.join(firsts, "label").select("node", "first")
-    cut = graph.edges.join(first_of.toDF("src", "source_group"), "src").join(first_of.toDF("dst", "target_group"), "dst")
+    cut = graph.edges.join(first_of.toDF("src", "source_group"), "src").join(
+        first_of.toDF("dst", "target_group"), "dst"
+    )
     cut = cut.where(F.col("source_group") != F.col("target_group"))
     names = []
     for group in ("source_group", "target_group"):

@@ -46,13 +46,19 @@ def train(examples: DataFrame, folder: str) -> None:
     counts = materialize(occurring.groupBy("lang", "bucket").count())
     everywhere = counts.groupBy("bucket").agg(F.sum("count").alias("everywhere"))
     expected = _SMOOTHING * F.col("everywhere") / counts.agg(F.sum("count")).scalar()
-    weights = counts.join(everywhere, "bucket").select("lang", "bucket", F.log1p(F.col("count") / expected).cast("float").alias("weight"))
+    weights = counts.join(everywhere, "bucket").select(
+        "lang", "bucket", F.log1p(F.col("count") / expected).cast("float").alias("weight")
+    )
     languages = (
         examples.groupBy("lang")
         .agg((_PRIOR_WEIGHT * F.log(F.count("*"))).alias("prior"))
         .join(counts.groupBy("lang").agg(F.log(F.sum("count") + _SMOOTHING).alias("feature_cost")), "lang")
     )
-    concurrently(spark, partial(write_folder, weights, f"{folder}/weights"), partial(write_folder, languages, f"{folder}/languages"))
+    concurrently(
+        spark,
+        partial(write_folder, weights, f"{folder}/weights"),
+        partial(write_folder, languages, f"{folder}/languages"),
+    )
 
 
 def _score_block(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +75,9 @@ def _score_block(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
         scores = np.array([weights[held].sum(axis=0) for held in per_title]) + priors
         top, earlier = scores.max(axis=1), batch.column("score").to_numpy()
         predicted = np.where(top > earlier, langs[scores.argmax(axis=1)], batch.column("predicted_lang"))
-        yield pa.record_batch([batch.column("title"), features, pa.array(predicted), np.maximum(top, earlier)], schema=batch.schema)
+        yield pa.record_batch(
+            [batch.column("title"), features, pa.array(predicted), np.maximum(top, earlier)], schema=batch.schema
+        )
 
 
 class LanguageIdentifier:

@@ -50,7 +50,9 @@ def _recommend(model: Broadcast, k: int, batches: Iterator[pd.DataFrame]) -> Ite
     for pages in batches:
         # The last column takes the codes that the model does not know.
         linked = np.zeros((len(pages), len(langs) + 1), bool)
-        linked[np.repeat(np.arange(len(pages)), pages["langs"].map(len)), langs.get_indexer(pages["langs"].explode())] = True
+        linked[
+            np.repeat(np.arange(len(pages)), pages["langs"].map(len)), langs.get_indexer(pages["langs"].explode())
+        ] = True
         scores = np.zeros(linked.shape)
         scores[:, : len(weights)] = linked[:, : len(weights)] @ weights
         barred = linked.copy()

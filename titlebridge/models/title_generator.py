@@ -13,8 +13,9 @@ from titlebridge.languages import PAIR
 from titlebridge.models.words import COGNATE_LIKENESS, corresponding_words, letter_changes, letters_of
 from titlebridge.operators.indexing import COMBINED_FIELDS, analyse_translations
 from titlebridge.operators.lexicon import SOURCE_TERM
-from titlebridge.operators.ranking import best
+from titlebridge.operators.ranking import best, most_common
 from titlebridge.scratch import materialize
+from titlebridge.session import spread
 from titlebridge.sources.outputs import publish, write_folder
 from titlebridge.sources.schemas import LINK_KEY
 
@@ -27,13 +28,22 @@ _MIN_SIGHTINGS = 8
 _CONTEXT = [*PAIR, "specificity", "context"]
 
 
-def _in_context(letters: DataFrame) -> DataFrame:
-    """Repeat each ``place`` of a ``source_term`` once per kind of surroundings. A space marks the word's edges."""
-    kinds = [{"specificity": rank, "before": before, "after": after} for rank, (before, after) in enumerate(_SURROUNDINGS)]
+def _in_context(words: DataFrame, per_letter: Column, name: str) -> DataFrame:
+    """One row per word, ``place`` and kind of surroundings, with that place's element of ``per_letter``.
+
+    A space marks both edges of a word, and its end counts as one more place.
+    """
+    before, after = F.col("before"), F.col("after")
+    kinds = [{"specificity": rank, "before": size[0], "after": size[1]} for rank, size in enumerate(_SURROUNDINGS)]
     padded = letters_of(F.concat(F.lit(" "), "source_term", F.lit(" ")))
-    context = F.array_join(F.slice(padded, F.col("place") + 2 - F.col("before"), F.col("before") + 1 + F.col("after")), "")
-    surroundings = F.inline(literal_structs(kinds, "specificity INT, before INT, after INT"))
-    return letters.select("*", surroundings).withColumn("context", context)
+    context = F.array_join(F.slice("padded", F.col("place") + 2 - before, before + 1 + after), "")
+    return (
+        spread(words, "source_term")
+        .withColumn("padded", padded)
+        .select(*SOURCE_TERM, "padded", F.posexplode(per_letter).alias("place", name))
+        .select("*", F.inline(literal_structs(kinds, "specificity INT, before INT, after INT")))
+        .select(*SOURCE_TERM, "place", name, "specificity", context.alias("context"))
+    )
 
 
 def _joined(piece: Column) -> Column:
@@ -45,14 +55,13 @@ def train(examples: DataFrame, folder: str) -> None:
     analysed = analyse_translations(examples, dict.fromkeys(COMBINED_FIELDS, _WORDS))
     cognates = publish(corresponding_words(analysed), f"{folder}/lexicon").where(F.col("likeness") >= COGNATE_LIKENESS)
     rewritten = letter_changes(F.col("source_term"), F.col("target_term"))["new"]
-    letters = cognates.select(*SOURCE_TERM, F.posexplode(rewritten).alias("place", "new"))
     rules = (
-        _in_context(letters)
+        _in_context(cognates, rewritten, "new")
         .groupBy(*_CONTEXT, "new")
         .count()
         .groupBy(*_CONTEXT)
         .agg(
-            F.min_by("new", F.struct(-F.col("count"), "new")).alias("new"),
+            most_common("new", "count").alias("new"),
             (F.max("count") / F.sum("count")).alias("share"),
             F.sum("count").alias("sightings"),
         )
@@ -70,11 +79,17 @@ class TitleGenerator:
     def _translate_words(self, words: DataFrame) -> DataFrame:
         """``target_term`` and ``confidence`` for known words, and for the other ones among ``words``."""
         trust = F.col("dice") * F.col("together") / (F.col("together") + 0.25)
-        known = self._lexicon.select(*SOURCE_TERM, "target_term", trust.alias("confidence"), F.lit(False).alias("guessed"))
-        unknown = words.where(F.col("source_term").rlike(r"\A\p{L}+\z")).distinct().join(known, SOURCE_TERM, "left_anti")
-        letters = unknown.select("*", F.posexplode(F.array_append(letters_of("source_term"), "")).alias("place", "letter"))
-        fitting = _in_context(letters).join(self._rules, _CONTEXT, "left")
-        chosen = best(fitting, [*SOURCE_TERM, "place"], [F.col("new").isNull(), F.desc("specificity")])
+        known = self._lexicon.select(
+            *SOURCE_TERM, "target_term", trust.alias("confidence"), F.lit(False).alias("guessed")
+        )
+        unknown = (
+            words.where(F.col("source_term").rlike(r"\A\p{L}+\z"))
+            .distinct()
+            .join(known, SOURCE_TERM, "left_anti")
+        )
+        letters = _in_context(unknown, F.array_append(letters_of("source_term"), ""), "letter")
+        fitting = letters.join(self._rules, _CONTEXT, "left")
+        chosen = best(fitting, ["source_term", *PAIR, "place"], [F.col("new").isNull(), F.desc("specificity")])
         guessed = chosen.groupBy(*SOURCE_TERM).agg(
             _joined(F.coalesce("new", "letter")).alias("target_term"),
             F.product(F.coalesce("share", F.lit(0.5))).alias("confidence"),
@@ -83,7 +98,7 @@ class TitleGenerator:
         return known.unionByName(guessed)
 
     def propose(self, wanted: DataFrame) -> DataFrame:
-        """Add ``proposed_title, guessed_words, confidence`` to ``source_lang, page_id, target_lang, source_title`` rows.
+        """Add ``proposed_title, guessed_words, confidence`` to rows with a link's key and a ``source_title``.
 
         Punctuation, numbers and capitals are carried over. The confidence is that of the least certain word.
         """

@@ -42,7 +42,9 @@ def train(examples: DataFrame, folder: str) -> None:
         .groupBy(F.array_max(spellings)["letters"].alias("variant"), F.array_min(spellings)["letters"].alias("plain"))
         .count()
     )
-    write_folder(counts.where(F.col("count") >= _MIN_EXCHANGE_SHARE * counts.agg(F.sum("count")).scalar()), f"{folder}/exchanges")
+    write_folder(
+        counts.where(F.col("count") >= _MIN_EXCHANGE_SHARE * counts.agg(F.sum("count")).scalar()), f"{folder}/exchanges"
+    )
 
 
 class TitleMatcher:
@@ -56,7 +58,9 @@ class TitleMatcher:
     def _stems(self, words: Column) -> Column:
         """Each word in neutral spelling, whole and with every ending that it might have cut off."""
         text = F.array_join(words, " ")
-        endings = (rf"(?<=\p{{L}}{{{_SHORTEST_STEM}}})\p{{L}}{{{size}}}(?= |\z)" for size in range(1, _LONGEST_ENDING + 1))
+        endings = (
+            rf"(?<=\p{{L}}{{{_SHORTEST_STEM}}})\p{{L}}{{{size}}}(?= |\z)" for size in range(1, _LONGEST_ENDING + 1)
+        )
         stems = F.concat_ws(" ", text, *(F.regexp_replace(text, ending, "") for ending in endings))
         for exchange in self._exchanges:
             stems = F.replace(stems, F.lit(exchange.variant), F.lit(exchange.plain))
@@ -64,8 +68,12 @@ class TitleMatcher:
 
     def match(self, wanted: DataFrame, pages: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
         """Add ``predicted_page_id`` and its ``score`` to ``source_lang, page_id, target_lang`` rows; null for none."""
-        articles = indexing.analyse_titles(pages.where(is_article() & F.col("lang").isin(*main_langs)), COMBINED_ANALYZER)
-        words = with_source_page(wanted.select(*LINK_KEY), articles, "terms").withColumn("source_term", F.explode("terms"))
+        articles = indexing.analyse_titles(
+            pages.where(is_article() & F.col("lang").isin(*main_langs)), COMBINED_ANALYZER
+        )
+        words = with_source_page(wanted.select(*LINK_KEY), articles, "terms").withColumn(
+            "source_term", F.explode("terms")
+        )
         bilingual = words.join(self._lexicon, SOURCE_TERM, "left").groupBy(*LINK_KEY)
         both_spellings = F.concat(F.collect_set("source_term"), F.collect_set("target_term"))
         stemmed, searches = concurrently(
@@ -76,5 +84,7 @@ class TitleMatcher:
         index = indexing.index_titles(stemmed)
         searches = matching.with_search_key(searches.withColumn("lang", F.col("target_lang")), index)
         hits = matching.rank_any_term(searches, index, matching.COMBINED_BM25, k=1)
-        found = searches.join(hits.select("search_key", F.col("page_id").alias("predicted_page_id"), "score"), "search_key")
+        found = searches.join(
+            hits.select("search_key", F.col("page_id").alias("predicted_page_id"), "score"), "search_key"
+        )
         return wanted.join(found.select(*LINK_KEY, "predicted_page_id", "score"), LINK_KEY, "left")

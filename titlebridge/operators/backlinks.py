@@ -15,6 +15,7 @@ from titlebridge.functions.titles import after_first_colon, display_title, in_co
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs, between_languages, pair_table, reverse_pair
 from titlebridge.operators.ranking import top_k
 from titlebridge.operators.translations import as_source, with_source_page
+from titlebridge.scratch import materialize
 from titlebridge.sources.schemas import LINK_KEY
 
 AUDITED_TITLE = [*PAIR, "source_title"]
@@ -45,18 +46,9 @@ def _as_backlinks(audited: DataFrame) -> DataFrame:
     )
 
 
-def title_outcomes(
-    pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS, only: DataFrame | None = None
-) -> DataFrame:
-    """Per language pair and source title with paths: its pages, its paths and whether it is ``dead``.
-
-    ``only`` restricts the audit to some pairs and titles.
-    """
-    audited = audited_links(pages, links, main_langs)
-    targets, backlinks = _as_targets(pages), _as_backlinks(audited)
-    if only is not None:
-        audited = audited.join(only, AUDITED_TITLE, "left_semi")
-    namesakes = targets.groupBy(*_NAMED).agg(F.count("*").alias("found"))
+def _outcomes(audited: DataFrame, target_pages: DataFrame, links: DataFrame, main_langs: Langs) -> DataFrame:
+    namesakes = _as_targets(target_pages).groupBy(*_NAMED).agg(F.count("*").alias("found"))
+    backlinks = _as_backlinks(audited_links(target_pages, links, main_langs))
     linking_back = backlinks.groupBy(*PAIR, "target_key").agg(F.count("*").alias("linking_back"))
     named = audited.groupBy(*AUDITED_TITLE, "target_key").agg(F.count("*").alias("links"))
     return (
@@ -74,6 +66,11 @@ def title_outcomes(
     )
 
 
+def title_outcomes(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
+    """Per language pair and source title with paths: its pages, its paths and whether it is ``dead``."""
+    return _outcomes(audited_links(pages, links, main_langs), pages, links, main_langs)
+
+
 def dead_titles(outcomes: DataFrame) -> DataFrame:
     """The dead ones among :func:`title_outcomes`."""
     return outcomes.where(F.col("dead")).select(*AUDITED_TITLE, "source_pages", "target_pages")
@@ -126,7 +123,9 @@ def namespaced_audit(pages: DataFrame, links: DataFrame, main_langs: Langs = MAI
     route = [*PAIR, "namespace_id", "source_title", "target_key"]
     routes = audited_links(pages, links, main_langs).withColumn("target_key", name).groupBy(*route).count()
     existing = pages.select(F.col("lang").alias("target_lang"), F.col("title").alias("target_key"), "namespace_id")
-    ways_back = reverse_pair(routes).withColumns({"source_title": F.col("target_key"), "target_key": F.col("source_title")})
+    ways_back = reverse_pair(routes).withColumns(
+        {"source_title": F.col("target_key"), "target_key": F.col("source_title")}
+    )
     return (
         routes.join(existing.distinct().withColumn("resolves", F.lit(1)), [*_NAMED, "namespace_id"], "left")
         .join(ways_back.select(*route, F.lit(1).alias("returns")), route, "left")
@@ -154,12 +153,26 @@ def backlink_repairs(pages: DataFrame, links: DataFrame, main_langs: Langs = MAI
     return repairs.join(existing, LINK_KEY, "left_anti").select(*LINK_KEY, "target_title")
 
 
-def titles_affected_by(edits: DataFrame, pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
-    """The audited titles whose outcome may change with edited links: their own, and those that lead to them."""
-    edited = audited_links(pages, edits, main_langs)
-    reached = _as_backlinks(edited).select(*PAIR, "target_key").distinct()
-    leading_there = audited_links(pages, links, main_langs).join(reached, reached.columns, "left_semi")
-    return edited.select(*AUDITED_TITLE).unionByName(leading_there.select(*AUDITED_TITLE)).distinct()
+def _pages_titled(pages: DataFrame, titles: DataFrame) -> DataFrame:
+    return pages.join(titles.toDF("lang", "title").distinct(), ["title", "lang"], "left_semi")
+
+
+def audit_after_edits(
+    edits: DataFrame, pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS
+) -> DataFrame:
+    """Whether each title that edited ``links`` can affect is now ``dead``; null if it has no path left.
+
+    An edit affects the title of its own page and the titles that lead to that page. Only their paths are
+    followed and counted.
+    """
+    edited = materialize(audited_links(pages, edits, main_langs).select(*AUDITED_TITLE).distinct())
+    reached = reverse_pair(edited).withColumnRenamed("source_title", "target_key")
+    incoming = links.withColumn("target_key", title_key("target_title")).join(reached, reached.columns, "left_semi")
+    affected = materialize(audited_links(pages, incoming, main_langs).select(*AUDITED_TITLE).union(edited).distinct())
+    sources = _pages_titled(pages, affected.select("source_lang", "source_title"))
+    outgoing = materialize(audited_links(sources, links, main_langs))
+    outcomes = _outcomes(outgoing, _pages_titled(pages, outgoing.select(*_NAMED)), links, main_langs)
+    return affected.join(outcomes, AUDITED_TITLE, "left").select(*AUDITED_TITLE, "dead")
 
 
 def compare_dead_titles(before: DataFrame, now: DataFrame) -> DataFrame:

@@ -18,7 +18,9 @@ def _is_valid(title: str) -> Column:
 
 def _edits(changes: DataFrame, key: Sequence[str], title: str, *others: str) -> DataFrame:
     values = (F.when(F.col("op") == "set", F.col(name)).alias(name) for name in (title, *others))
-    return changes.where(_is_valid(title)).select(*key, *values, "changed_at", F.col("change_id").alias("last_change_id"))
+    return changes.where(_is_valid(title)).select(
+        *key, *values, "changed_at", F.col("change_id").alias("last_change_id")
+    )
 
 
 def link_edits(changes: DataFrame) -> DataFrame:
@@ -57,7 +59,9 @@ def differences(
     return differing.select(*key, kind.alias("change_kind"), *columns)
 
 
-def _dump_differences(stored: DataFrame, dumped: DataFrame, key: list[str], values: list[str], changed: str) -> DataFrame:
+def _dump_differences(
+    stored: DataFrame, dumped: DataFrame, key: list[str], values: list[str], changed: str
+) -> DataFrame:
     wiki = key[0]
     dumped = materialize(dumped.select(*key, *values))
     comparable = stored.join(dumped.select(wiki).distinct(), wiki, "left_semi")

@@ -30,12 +30,18 @@ def translation_coverage(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 def untranslated_articles(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
     """Each article of a main wiki, with its ``title``, once per other main language to which it has no link."""
-    articles = as_source(pages.where(is_article() & F.col("lang").isin(*main_langs)), display_title("title").alias("title"))
-    wanted = articles.withColumn("target_lang", F.explode(F.array_remove(F.lit(list(main_langs)), F.col("source_lang"))))
+    articles = as_source(
+        pages.where(is_article() & F.col("lang").isin(*main_langs)), display_title("title").alias("title")
+    )
+    wanted = articles.withColumn(
+        "target_lang", F.explode(F.array_remove(F.lit(list(main_langs)), F.col("source_lang")))
+    )
     return wanted.join(links.where(between_languages(main_langs)), LINK_KEY, "left_anti")
 
 
-def most_wanted_translations(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS, k: int = 100) -> DataFrame:
+def most_wanted_translations(
+    pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS, k: int = 100
+) -> DataFrame:
     """Per pair of main languages, the ``k`` articles that lack this translation but have the most others."""
     reach = links.where(is_translation()).groupBy(*SOURCE_PAGE).agg(F.count("*").alias("link_langs"))
     candidates = untranslated_articles(pages, links, main_langs).join(reach, SOURCE_PAGE)
@@ -73,6 +79,8 @@ def language_overlap(links: DataFrame) -> DataFrame:
     diagonal = shared.where(F.col("lang_a") == F.col("lang_b"))
     pairs = shared.where(F.col("lang_a") < F.col("lang_b"))
     for side in "ab":
-        pairs = pairs.join(diagonal.select(f"lang_{side}", F.col("shared_pages").alias(f"pages_{side}")), f"lang_{side}")
+        pairs = pairs.join(
+            diagonal.select(f"lang_{side}", F.col("shared_pages").alias(f"pages_{side}")), f"lang_{side}"
+        )
     jaccard = F.col("shared_pages") / (F.col("pages_a") + F.col("pages_b") - F.col("shared_pages"))
     return pairs.select("lang_a", "lang_b", "pages_a", "pages_b", "shared_pages", jaccard.alias("jaccard"))

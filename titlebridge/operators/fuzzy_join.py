@@ -54,7 +54,9 @@ def _split_keys(strings: DataFrame, edited: bool) -> DataFrame:
         border("to_b") + growth,
         F.length("rest"),
     ]
-    head, gap_a, middle, gap_b, tail = (F.substr("rest", start + 1, end - start) for start, end in zip(marks, marks[1:]))
+    head, gap_a, middle, gap_b, tail = (
+        F.substr("rest", start + 1, end - start) for start, end in zip(marks, marks[1:])
+    )
     key = F.xxhash64("key", word_length, "from_a", "from_b", head, middle, tail)
     return (
         strings.select("*", F.inline(_cuts(edited)))
@@ -82,12 +84,15 @@ def fuzzy_join(
         crowded, crowded_keys = materialize_counted(sizes.where(F.col("count") > max_words_per_key).select("key"))
         roomy = words.join(crowded, "key", "left_anti") if crowded_keys else words
         # Size estimates do not see that both sides were multiplied, so a broadcast must be ruled out.
-        candidates.append(texts.drop("rest").join(roomy.drop("rest").hint("merge"), [*scope, "key"]))
+        candidates.append(texts.drop("rest").join(roomy.drop("rest").hint("merge"), ["key", *scope]))
         if not crowded_keys:
             break
         texts, words = concurrently(
             words.sparkSession,
-            *(lambda side=side: materialize(side.join(crowded, "key", "left_semi").distinct()) for side in (texts, words)),
+            *(
+                lambda side=side: materialize(side.join(crowded, "key", "left_semi").distinct())
+                for side in (texts, words)
+            ),
         )
     pairs = reduce(DataFrame.unionByName, candidates).drop("key")
     return pairs.withColumn("distance", F.levenshtein("text", "word", MAX_EDITS)).where(F.col("distance") >= 0)

@@ -49,7 +49,8 @@ def _hour_contexts(states: DataFrame) -> DataFrame:
     lead_counts = F.col("lead_counts")
     versions = F.col("later_versions") + (lead_counts & F.col("leading_title").isNotNull()).cast("int")
     first_change = F.when(lead_counts, F.col("leading_at")).otherwise(F.col("second_at"))
-    return hours.withColumn("lead_counts", ~F.col("leading_title").eqNullSafe(F.lag("final_title").over(earlier))).select(
+    lead_repeats = F.col("leading_title").eqNullSafe(F.lag("final_title").over(earlier))
+    return hours.withColumn("lead_counts", ~lead_repeats).select(
         *_HOUR,
         lead_counts,
         F.coalesce(F.sum(versions).over(earlier.rowsBetween(*others)), F.lit(0)).alias("versions_before"),
@@ -74,5 +75,7 @@ def link_history(links: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .where(F.col("target_title").isNotNull())
     )
-    untouched = links.join(states.select(*LINK_KEY).distinct(), LINK_KEY, "left_anti").withColumn("version_no", F.lit(1))
+    untouched = links.join(
+        states.select(*LINK_KEY).distinct(), LINK_KEY, "left_anti"
+    ).withColumn("version_no", F.lit(1))
     return edited.unionByName(untouched, allowMissingColumns=True)

@@ -65,7 +65,7 @@ def join_postings(terms: DataFrame, index: Index) -> DataFrame:
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1)))
     sharded = terms.withColumn("shard", every_shard).where(F.getbit("shards", F.col("shard")) == 1).drop("shards")
     postings = index.postings.withColumn("shard", page_shard())
-    return sharded.join(postings, [*index.scope, "term", "shard"]).drop("shard")
+    return sharded.join(postings, ["term", "shard", *index.scope]).drop("shard")
 
 
 def _invert(documents: DataFrame, texts: DataFrame, scope: Sequence[str]) -> Index:

@@ -25,7 +25,9 @@ def _wordings(documents: DataFrame) -> DataFrame:
 
 
 def _term_pairs(wordings: DataFrame) -> DataFrame:
-    by_source = wordings.select(*PAIR, "page_id", "copies", "target_terms", F.explode("source_terms").alias("source_term"))
+    by_source = wordings.select(
+        *PAIR, "page_id", "copies", "target_terms", F.explode("source_terms").alias("source_term")
+    )
     return by_source.withColumn("target_term", F.explode("target_terms")).drop("target_terms")
 
 
@@ -55,13 +57,17 @@ def word_alignment(documents: DataFrame, iterations: int = 5) -> DataFrame:
     title; totals per source term, which can be very common, are aggregated and joined back.
     """
     cells = materialize(_term_pairs(_wordings(documents)))
-    rivals = Window.partitionBy(*PAIR, "page_id", "target_term")
+    rivals = Window.partitionBy("page_id", "target_term", *PAIR)
     weighted = cells.withColumn("probability", F.lit(1.0))
     model = weighted.select(*TERM_PAIR, "probability").distinct()
     for _ in range(iterations):
         share = F.col("copies") * F.col("probability") / F.sum("probability").over(rivals)
-        credits = materialize(weighted.withColumn("share", share).groupBy(*TERM_PAIR).agg(F.sum("share").alias("credit")))
+        credits = materialize(
+            weighted.withColumn("share", share).groupBy(*TERM_PAIR).agg(F.sum("share").alias("credit"))
+        )
         totals = credits.groupBy(*SOURCE_TERM).agg(F.sum("credit").alias("total"))
-        model = credits.join(totals, SOURCE_TERM).select(*TERM_PAIR, (F.col("credit") / F.col("total")).alias("probability"))
+        model = credits.join(totals, SOURCE_TERM).select(
+            *TERM_PAIR, (F.col("credit") / F.col("total")).alias("probability")
+        )
         weighted = cells.join(model, TERM_PAIR)
     return model

@@ -8,12 +8,17 @@ from titlebridge.functions.titles import after_first_colon, display_title, has_p
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators.backlinks import audited_links
 from titlebridge.operators.fuzzy_join import fuzzy_join
-from titlebridge.operators.ranking import best
+from titlebridge.operators.ranking import best, most_common
 from titlebridge.operators.translations import SOURCE_PAGE, as_source, is_translation, with_source_page
 from titlebridge.scratch import materialize
 from titlebridge.sources.schemas import LINK_KEY
 
 
+def _into_stored_wikis(links: DataFrame, pages: DataFrame) -> DataFrame:
+    wikis = materialize(pages.select(F.col("lang").alias("target_lang")).distinct())
+    return links.join(wikis, "target_lang", "left_semi")
+
+
 def link_faults(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Each faulty link with its first ``fault``: orphan, self_link, empty_title or dangling.
 
@@ -34,8 +39,7 @@ def link_faults(pages: DataFrame, links: DataFrame) -> DataFrame:
 
     named = ["target_lang", "name"]
     dangling = (
-        checked.where(F.col("fault").isNull())
-        .join(pages.select(F.col("lang").alias("target_lang")).distinct(), "target_lang", "left_semi")
+        _into_stored_wikis(checked.where(F.col("fault").isNull()), pages)
         .withColumn("name", title_key("target_title"))
         .join(titles(pages), named, "left_anti")
         .withColumn("name", after_first_colon("name"))
@@ -47,10 +51,14 @@ def link_faults(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 def namespace_prefixes(pages: DataFrame, links: DataFrame) -> DataFrame:
     """What each language calls each namespace: the most frequent prefix of the links that leave its pages."""
-    prefixed = with_source_page(links.where(has_prefix("target_title")), pages.where(~in_content_namespace()), "namespace_id")
-    counts = prefixed.groupBy("target_lang", "namespace_id", F.substring_index("target_title", ":", 1).alias("prefix")).count()
+    prefixed = with_source_page(
+        links.where(has_prefix("target_title")), pages.where(~in_content_namespace()), "namespace_id"
+    )
+    counts = prefixed.groupBy(
+        "target_lang", "namespace_id", F.substring_index("target_title", ":", 1).alias("prefix")
+    ).count()
     return counts.groupBy("target_lang", "namespace_id").agg(
-        F.min_by("prefix", F.struct(-F.col("count"), "prefix")).alias("prefix"),
+        most_common("prefix", "count").alias("prefix"),
         F.max("count").alias("prefix_links"),
         F.sum("count").alias("all_links"),
     )
@@ -61,7 +69,9 @@ def shared_link_targets(links: DataFrame) -> DataFrame:
     return (
         links.where(F.col("target_title") != "")
         .groupBy(*PAIR, title_key("target_title").alias("title_key"))
-        .agg(F.count("*").alias("pages"), F.min("page_id").alias("first_page_id"), F.max("page_id").alias("last_page_id"))
+        .agg(
+            F.count("*").alias("pages"), F.min("page_id").alias("first_page_id"), F.max("page_id").alias("last_page_id")
+        )
         .where(F.col("pages") > 1)
     )
 
@@ -73,10 +83,6 @@ def _content_links(pages: DataFrame, links: DataFrame) -> DataFrame:
     return joined.withColumn("target_key", title_key("target_title"))
 
 
-def _into_stored_wikis(links: DataFrame, pages: DataFrame) -> DataFrame:
-    return links.join(pages.select(F.col("lang").alias("target_lang")).distinct(), "target_lang", "left_semi")
-
-
 def translation_disagreements(pages: DataFrame, links: DataFrame) -> DataFrame:
     """Mutually linked pages that give different titles for the same third language.
 
@@ -90,7 +96,9 @@ def translation_disagreements(pages: DataFrame, links: DataFrame) -> DataFrame:
         F.col("target_lang").alias("partner_lang"),
         digest(F.least(own, named), F.greatest(own, named)).alias("couple"),
     )
-    claims = halves.join(links.where(is_translation()), SOURCE_PAGE).where(F.col("target_lang") != F.col("partner_lang"))
+    claims = halves.join(links.where(is_translation()), SOURCE_PAGE).where(
+        F.col("target_lang") != F.col("partner_lang")
+    )
 
     def side(name: str, comes_first: bool) -> DataFrame:
         return claims.where((F.col("source_lang") < F.col("partner_lang")) == comes_first).select(
@@ -142,7 +150,7 @@ def missing_link_suggestions(pages: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.sum("votes").alias("votes"))
         .groupBy("circle", "target_lang")
         .agg(
-            F.min_by("suggested_title", F.struct(-F.col("votes"), "suggested_title")).alias("suggested_title"),
+            most_common("suggested_title", "votes").alias("suggested_title"),
             F.max("votes").alias("votes"),
             F.sum("votes").alias("all_votes"),
         )

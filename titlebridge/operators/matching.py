@@ -66,7 +66,8 @@ def with_search_key(searches: DataFrame, index: Index) -> DataFrame:
 def _known_terms(searches: DataFrame, index: Index, model: Bm25) -> DataFrame:
     """Per distinct search, its ``known`` terms, rarest first, and whether those are ``all`` its terms."""
     terms = searches.select("search_key", *index.scope, F.size("wanted").alias("size"), F.inline("wanted")).distinct()
-    known = terms.join(index.vocabulary, [index.collection, "term"]).join(index.corpus, index.collection)
+    # The corpus has one row per main language or title field.
+    known = terms.join(index.vocabulary, ["term", index.collection]).join(F.broadcast(index.corpus), index.collection)
     weight = F.col("boost") * model.idf(F.col("df"), F.col("documents"))
     listed = known.groupBy("search_key", *index.scope, "size", "mean_terms").agg(
         F.sort_array(F.collect_list(F.struct("df", "term", "shards", weight.alias("weight")))).alias("known")

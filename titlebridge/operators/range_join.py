@@ -25,7 +25,7 @@ def range_join(ranges: DataFrame, values: DataFrame, scope: Sequence[str], value
         .withColumns({"stem": F.left(value, depth), "branch": F.left(value, depth + 1)})
         .drop("depth")
     )
-    edge = [*scope, "stem", "branch"]
+    edge = ["branch", "stem", *scope]
 
     bounds_have_parted = (F.left(low, depth + 1) != F.left(high, depth + 1)) | (depth == F.length(low))
     stems = (
@@ -38,5 +38,5 @@ def range_join(ranges: DataFrame, values: DataFrame, scope: Sequence[str], value
     )
     off_the_bounds = ~low.startswith(branch) & ~high.startswith(branch)
     inside = branch.between(low, high) & (off_the_bounds | (branch == F.col("stem")))
-    covered = stems.join(steps.select(*edge).distinct().hint("merge"), [*scope, "stem"]).where(inside)
+    covered = stems.join(steps.select(*edge).distinct().hint("merge"), ["stem", *scope]).where(inside)
     return covered.join(steps.hint("merge"), edge).drop("stem", "branch")

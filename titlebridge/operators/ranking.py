@@ -21,6 +21,13 @@ def best(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -
     return top_k(rows, group, order, 1, "_rank").drop("_rank")
 
 
+def most_common(value: str, count: str) -> Column:
+    """An aggregate: the ``value`` with the highest ``count``, the smallest on ties."""
+    return F.min_by(value, F.struct(-F.col(count), value))
+
+
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` columns for each key; null is smaller than any value."""
-    return best(rows, key, [F.desc(name) for name in order])
+    # Sorts compare their first column cheaply, so it should be the id and not a language that most rows share.
+    id_first = sorted(key, key=lambda name: not name.endswith("_id"))
+    return best(rows, id_first, [F.desc(name) for name in order])

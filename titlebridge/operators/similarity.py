@@ -30,7 +30,9 @@ def _trigrams(text: str) -> Column:
 
 def _add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each row's non-empty list of hashed ``grams`` by one hash per band."""
-    multipliers = np.random.default_rng(0).integers(2**64, size=(_BANDS, _HASHES_PER_BAND), dtype=np.uint64) | np.uint64(1)
+    multipliers = np.random.default_rng(0).integers(
+        2**64, size=(_BANDS, _HASHES_PER_BAND), dtype=np.uint64
+    ) | np.uint64(1)
     for batch in batches:
         grams = batch.column("grams")
         hashes = grams.flatten().to_numpy().view(np.uint64)
@@ -39,7 +41,9 @@ def _add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (band, _), multiplier in np.ndenumerate(multipliers):
             bands[:, band] += np.minimum.reduceat(hashes * multiplier, starts)
         offsets = np.arange(0, bands.size + 1, _BANDS, dtype=np.int32)
-        yield batch.drop_columns("grams").append_column("bands", pa.ListArray.from_arrays(offsets, bands.view(np.int64).ravel()))
+        yield batch.drop_columns("grams").append_column(
+            "bands", pa.ListArray.from_arrays(offsets, bands.view(np.int64).ravel())
+        )
 
 
 def _similar_texts(texts: DataFrame) -> DataFrame:
@@ -56,9 +60,16 @@ def _similar_texts(texts: DataFrame) -> DataFrame:
         *_LANGS, "band", F.pmod(F.xxhash64("text"), F.col("tasks")).alias("task"), F.col("text").alias("text_a")
     )
     side_b = banded.where(~F.col("first")).select(
-        *_LANGS, "band", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"), F.col("text").alias("text_b")
+        *_LANGS,
+        "band",
+        F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"),
+        F.col("text").alias("text_b"),
+    )
+    candidates = (
+        side_a.join(side_b.hint("merge"), ["band", "task", *_LANGS])
+        .select(*_LANGS, "text_a", "text_b")
+        .distinct()
     )
-    candidates = side_a.join(side_b.hint("merge"), ["band", "task", *_LANGS]).select(*_LANGS, "text_a", "text_b").distinct()
 
     grams_a, grams_b = _trigrams("text_a"), _trigrams("text_b")
     similarity = F.size(F.array_intersect(grams_a, grams_b)) / F.size(F.array_union(grams_a, grams_b))

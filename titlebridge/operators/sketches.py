@@ -67,7 +67,9 @@ def frequent_terms(links: DataFrame, share: float = 0.01, error: float = 0.001)
     too low by at most ``error`` of the total (Agarwal et al., Mergeable Summaries, 2012).
     """
     terms = links.select("target_lang", F.explode(COMBINED_ANALYZER.terms("target_title")).alias("term"))
-    summaries = terms.mapInPandas(partial(_summarise_terms, int(1 / error)), "target_lang STRING, term STRING, occurrences BIGINT")
+    summaries = terms.mapInPandas(
+        partial(_summarise_terms, int(1 / error)), "target_lang STRING, term STRING, occurrences BIGINT"
+    )
     counts = materialize(summaries.groupBy("target_lang", "term").agg(F.sum("occurrences").alias("occurrences")))
     totals = counts.where(F.col("term").isNull()).select("target_lang", F.col("occurrences").alias("total_terms"))
     frequent = F.col("occurrences") >= (share - error) * F.col("total_terms")
@@ -105,7 +107,7 @@ def title_filter(pages: DataFrame) -> DataFrame:
 
     Being a table, it is built and probed in parallel and never has to fit on one machine.
     """
-    sizes = pages.groupBy("lang").agg(F.ceil(F.count("*") / _TITLES_PER_BLOCK).alias("blocks"))
+    sizes = materialize(pages.groupBy("lang").agg(F.ceil(F.count("*") / _TITLES_PER_BLOCK).alias("blocks")))
     words = (F.bit_or(_bloom_bit("title", word)).alias(f"word_{word}") for word in range(_BLOOM_WORDS))
     return pages.join(sizes, "lang").groupBy("lang", "blocks", _bloom_block("title")).agg(*words)
 
@@ -115,7 +117,7 @@ def unknown_targets(links: DataFrame, titles: DataFrame) -> DataFrame:
     blocks = titles.withColumnRenamed("lang", "target_lang")
     targets = (
         links.where(F.col("target_title") != "")
-        .join(blocks.select("target_lang", "blocks").distinct(), "target_lang")
+        .join(materialize(blocks.select("target_lang", "blocks").distinct()), "target_lang")
         .groupBy("target_lang", "blocks", title_key("target_title").alias("title_key"))
         .agg(F.count("*").alias("links"))
     )

@@ -28,7 +28,10 @@ def suggest_spellings(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return (
         typed.join(corrections, ["lang", "text"], "left")
         .groupBy("query_id")
-        .agg(F.array_join(in_order["term"], " ").alias("suggestion"), F.count("word").cast("int").alias("corrected_terms"))
+        .agg(
+            F.array_join(in_order["term"], " ").alias("suggestion"),
+            F.count("word").cast("int").alias("corrected_terms"),
+        )
     )
 
 

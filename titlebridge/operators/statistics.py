@@ -1,14 +1,13 @@
-"""Statistics on the pages, links and title terms of the main wikis."""
+"""Statistics on the pages, links and title terms of the main wikis.
+
+What is broadcast here has one row per main language.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs, language_table
-from titlebridge.operators.ranking import top_k
-
-
-def _with_most_copies(titles: DataFrame) -> DataFrame:
-    return titles.join(titles.groupBy("lang").agg(F.max("copies").alias("most_copies")), "lang")
+from titlebridge.operators.ranking import most_common, top_k
 
 
 def duplicate_titles(pages: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
@@ -19,21 +18,25 @@ def duplicate_titles(pages: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFr
         .agg(F.count("*").alias("copies"), F.sort_array(F.collect_set("namespace_id")).alias("namespace_ids"))
         .where(F.col("copies") > 1)
     )
-    return _with_most_copies(titles).select(*titles.columns, (F.col("copies") == F.col("most_copies")).alias("is_modal"))
+    most = F.broadcast(titles.groupBy("lang").agg(F.max("copies").alias("most")))
+    return titles.join(most, "lang").select(*titles.columns, (F.col("copies") == F.col("most")).alias("is_modal"))
 
 
-def page_statistics(pages: DataFrame) -> DataFrame:
-    """Per wiki: its pages, how many repeat a title, and all titles that are shared by the most pages."""
-    titles = pages.groupBy("lang", "title").agg(F.count("*").alias("copies"))
+def page_statistics(pages: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
+    """Per main wiki: its pages, how many repeat a title, and all titles that are shared by the most pages."""
+    titles = pages.where(F.col("lang").isin(*main_langs)).groupBy("lang", "title").agg(F.count("*").alias("copies"))
     totals = titles.groupBy("lang").agg(
         F.sum("copies").alias("pages_total"),
         F.sum(F.col("copies") - 1).alias("duplicate_pages"),
         F.max("copies").alias("copies"),
     )
     return (
-        titles.join(totals, ["lang", "copies"])
+        titles.join(F.broadcast(totals), ["lang", "copies"])
         .groupBy("lang", "pages_total", "duplicate_pages")
-        .agg(F.sort_array(F.collect_list("title")).alias("most_duplicated_page"), F.max("copies").alias("most_page_duplicates"))
+        .agg(
+            F.sort_array(F.collect_list("title")).alias("most_duplicated_page"),
+            F.max("copies").alias("most_page_duplicates"),
+        )
     )
 
 
@@ -43,14 +46,14 @@ def pair_counts(links: DataFrame) -> DataFrame:
 
 
 def link_statistics(links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
-    """Per wiki: a summary of its link counts per other language, and the counts to each main language."""
-    target, count = F.col("target_lang"), F.col("links")
-    counts = pair_counts(links.where(F.col("source_lang") != target))
-    return counts.groupBy(F.col("source_lang").alias("lang")).agg(
+    """Per main wiki: a summary of its link counts per other language, and the counts to each main language."""
+    source, target, count = F.col("source_lang"), F.col("target_lang"), F.col("links")
+    counts = pair_counts(links.where(source.isin(*main_langs) & (source != target)))
+    return counts.groupBy(source.alias("lang")).agg(
         F.count("*").alias("translation_languages_count"),
         F.avg(count).alias("average_translations"),
         F.max(count).alias("most_translations"),
-        F.min_by(target, F.struct(-count, target)).alias("most_translated_language"),
+        most_common("target_lang", "links").alias("most_translated_language"),
         *(F.max(F.when(target == lang, count)).alias(f"to_lang_{lang}") for lang in main_langs),
     )
 
@@ -59,8 +62,8 @@ def stats_report(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LA
     """One row of page and link statistics for each main language, also for one without any data."""
     report = (
         language_table(pages.sparkSession, main_langs)
-        .join(page_statistics(pages.where(F.col("lang").isin(*main_langs))), "lang", "left")
-        .join(link_statistics(links.where(F.col("source_lang").isin(*main_langs)), main_langs), "lang", "left")
+        .join(page_statistics(pages, main_langs), "lang", "left")
+        .join(link_statistics(links, main_langs), "lang", "left")
     )
     counts = ["pages_total", "duplicate_pages", "most_page_duplicates", "translation_languages_count"]
     return report.fillna(0, counts).withColumn("most_duplicated_page", F.coalesce("most_duplicated_page", F.array()))
@@ -70,7 +73,8 @@ def language_pair_matrix(links: DataFrame, main_langs: Langs = MAIN_LANGS) -> Da
     """Links from each main language to each language that any wiki links to; null where a pair has none."""
     source = F.col("source_lang")
     cells = [
-        F.struct(F.lit(lang).alias("source_lang"), F.sum(F.when(source == lang, 1)).alias("links")) for lang in main_langs
+        F.struct(F.lit(lang).alias("source_lang"), F.sum(F.when(source == lang, 1)).alias("links"))
+        for lang in main_langs
     ]
     matrix = links.groupBy("target_lang").agg(F.array(*cells).alias("cells")).select("target_lang", F.inline("cells"))
     return matrix.where(source != F.col("target_lang")).select(*PAIR, "links")

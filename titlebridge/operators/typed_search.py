@@ -26,7 +26,9 @@ def _of_kind(searches: DataFrame, kind: str) -> DataFrame:
 def search_phrases(searches: DataFrame, index: Index) -> DataFrame:
     """Pages whose terms hold the phrase's terms next to each other, with the first place and the count."""
     phrase = F.col("phrase")
-    phrases = _of_kind(searches, "phrase").select("search_id", "lang", TITLE_ANALYZER.terms("search_text").alias("phrase"))
+    phrases = _of_kind(searches, "phrase").select(
+        "search_id", "lang", TITLE_ANALYZER.terms("search_text").alias("phrase")
+    )
     phrases = matching.with_search_key(phrases.withColumn("wanted", matching.equally_wanted(phrase)), index)
     distinct = phrases.select("search_key", "phrase").distinct()
     starts = F.filter(
@@ -71,9 +73,15 @@ def _fitting_terms(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
     sizes = holders.groupBy("lang", "gram").agg(F.count("*").alias("terms"))
     tasks = F.ceil(F.col("terms") / _TERMS_PER_TASK)
 
-    rarest = best(asked.join(sizes, ["lang", "gram"], "left"), ["lang", "pattern"], [F.asc_nulls_first("terms"), "gram"])
+    rarest = best(
+        asked.join(sizes, ["lang", "gram"], "left"), ["lang", "pattern"], [F.asc_nulls_first("terms"), "gram"]
+    )
     tried = rarest.select(
-        "lang", "pattern", "gram", _as_regex("pattern").alias("regex"), F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task")
+        "lang",
+        "pattern",
+        "gram",
+        _as_regex("pattern").alias("regex"),
+        F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"),
     )
     dealt = holders.join(sizes, ["lang", "gram"]).withColumn("task", F.pmod(F.xxhash64("term"), tasks))
     fitting = tried.join(dealt, ["lang", "gram", "task"]).where(F.regexp_like("term", F.col("regex")))
@@ -132,4 +140,8 @@ def search_weighted(searches: DataFrame, index: Index, k: int = TOP_HITS) -> Dat
     wanted = F.sort_array(F.collect_list(F.struct("term", "boost"))).alias("wanted")
     asked = matching.with_search_key(terms.groupBy("search_id", "lang").agg(wanted), index)
     hits = matching.rank_all_terms(asked, index, TITLE_BM25, k)
-    return asked.select("search_id", "search_key").join(hits, "search_key").select("search_id", "hit_rank", "page_id", "score")
+    return (
+        asked.select("search_id", "search_key")
+        .join(hits, "search_key")
+        .select("search_id", "hit_rank", "page_id", "score")
+    )

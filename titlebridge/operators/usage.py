@@ -68,7 +68,11 @@ def caller_activity(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFr
     return (
         requests.where(F.col("caller_id").isNotNull())
         .groupBy("caller_id", slot, "query_text")
-        .agg(F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"), F.count("*").alias("requests"))
+        .agg(
+            F.min("requested_at").alias("first_at"),
+            F.max("requested_at").alias("last_at"),
+            F.count("*").alias("requests"),
+        )
     )
 
 

@@ -34,7 +34,9 @@ def replace_wikis(
         return lambda: None if lines is None else store.replace_partitions(table, parse(lines))
 
     with store.transaction():
-        return concurrently(store.spark, load(PAGES, parse_pages, page_lines), load(link_layout, parse_links, link_lines))
+        return concurrently(
+            store.spark, load(PAGES, parse_pages, page_lines), load(link_layout, parse_links, link_lines)
+        )
 
 
 def _load_files(store: Store, files: Sequence[DumpFile]) -> list[DataFrame | None]:
@@ -112,7 +114,9 @@ def _record(store: Store, files: Sequence[DumpFile]) -> None:
     ]
     listed = literal_table(store.spark, records, "file_name STRING, lang STRING, table_name STRING, fingerprint STRING")
     lines = read_dump_lines(store.spark, files).groupBy("file_name").agg(F.count("*").alias("line_count"))
-    touched = F.col("lang").isin({file.lang for file in files}) & F.col("table_name").isin({file.table for file in files})
+    touched = F.col("lang").isin({file.lang for file in files}) & F.col("table_name").isin(
+        {file.table for file in files}
+    )
     rows = stored_titles(store).where(touched).groupBy("table_name", "lang").agg(F.count("*").alias("stored_rows"))
     entries = listed.join(lines, "file_name", "left").join(rows, ["table_name", "lang"], "left").fillna(0)
     store.add(DUMP_LEDGER, entries.withColumn("status", F.when(F.col("lang").isNull(), "ignored").otherwise("loaded")))

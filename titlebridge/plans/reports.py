@@ -34,7 +34,7 @@ def publish_reports(
     selected: Sequence[str] = (),
     main_langs: Langs = MAIN_LANGS,
 ) -> dict[str, DataFrame]:
-    """Write the ``selected`` :data:`REPORTS`, or all if none is selected, to ``folder/<report>``; return them by name."""
+    """Write the ``selected`` :data:`REPORTS`, or all if none is selected, to ``folder/<report>`` and return them."""
     if unknown := sorted(set(selected) - set(REPORTS)):
         raise ValueError(f"unknown reports {unknown}; choose among {REPORTS}")
     writers = {

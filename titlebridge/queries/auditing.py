@@ -52,7 +52,11 @@ def audit_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     dead_in_dumps = backlinks.dead_titles(backlinks.title_outcomes(*dumped))
     compared = backlinks.compare_dead_titles(dead_backlinks(spark, sf_dir), dead_in_dumps)
-    drift = F.when(~F.col("dead_before"), "newly_dead").when(F.col("dead_now"), "still_dead").otherwise("no_longer_dead")
+    drift = (
+        F.when(~F.col("dead_before"), "newly_dead")
+        .when(F.col("dead_now"), "still_dead")
+        .otherwise("no_longer_dead")
+    )
     return compared.select(*backlinks.AUDITED_TITLE, drift.alias("drift"))
 
 

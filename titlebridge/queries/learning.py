@@ -58,7 +58,12 @@ def learned_title_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def translation_recommender(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hide one link of the well-linked pages held out by their id, learn from the rest, and recommend languages."""
-    pages = Inputs(spark, sf_dir).links().groupBy(*SOURCE_PAGE).agg(F.sort_array(F.collect_set("target_lang")).alias("langs"))
+    pages = (
+        Inputs(spark, sf_dir)
+        .links()
+        .groupBy(*SOURCE_PAGE)
+        .agg(F.sort_array(F.collect_set("target_lang")).alias("langs"))
+    )
     tested = _is_held_out(F.col("page_id")) & (F.size("langs") >= _MIN_LINKS_TO_HIDE_ONE)
     hidden = F.get("langs", F.pmod(F.expr(f"page_id DIV {_FOLDS}"), F.size("langs")).cast("int"))
     shown = F.when(tested, F.array_remove("langs", hidden)).otherwise(F.col("langs"))

@@ -50,7 +50,12 @@ def ingest_links(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_dumps_combined(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all dumps into the combined index and return its documents with the lengths of both titles."""
     documents = _loaded_store(spark, sf_dir, combined_index=True).read(COMBINED_INDEX.documents)
-    lengths = F.size("original_title_terms").alias("original_terms"), F.size("translated_terms").alias("translated_terms")
+    lengths = (
+        F.size("original_title_terms").alias("original_terms"),
+        F.size("translated_terms").alias(
+            "translated_terms"
+        ),
+    )
     return documents.select(*TRANSLATIONS.columns, *lengths)
 
 
@@ -81,7 +86,9 @@ def ingest_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 def dump_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Set the damaged dump lines aside and list them with their faults."""
     quarantined = ingest.quarantine_dumps(Inputs(spark, sf_dir).dump_lines(), scratch_path(spark, "quarantine"))
-    return quarantined.select("file_name", "line_no", "fault", F.length("line_bytes").cast("bigint").alias("byte_count"))
+    return quarantined.select(
+        "file_name", "line_no", "fault", F.length("line_bytes").cast("bigint").alias("byte_count")
+    )
 
 
 def manifest_update(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -91,7 +98,9 @@ def manifest_update(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def after_load(run_mode: str, links: DataFrame | None) -> DataFrame:
         manifest = update_manifest(new_store(spark, {MANIFEST: inputs.manifests()}), links)
-        return manifest.select(F.lit(run_mode).alias("run_mode"), "all_langs", F.size("all_langs").alias("lang_count"), "previous_parse")
+        return manifest.select(
+            F.lit(run_mode).alias("run_mode"), "all_langs", F.size("all_langs").alias("lang_count"), "previous_parse"
+        )
 
     loads = {"full": targets, "pages_only": None, "links_only": targets}
     return reduce(DataFrame.unionByName, concurrently(spark, *(partial(after_load, *load) for load in loads.items())))

@@ -9,14 +9,13 @@ WITH dangling AS (
     WHERE namespace_id = 0
 ), candidates AS (
     -- DuckDB counts edits in bytes: screen with all other characters made alike, then give each its own byte.
-    SELECT d.*, title, list_distinct(string_split(target_key || title, '')) AS alphabet
+    SELECT d.*, title, array_to_string(list_distinct(string_split(target_key || title, '')), '') AS alphabet,
+        array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS bytes
     FROM dangling d JOIN titles t ON lang = target_lang
     WHERE abs(strlen(d.plain) - strlen(t.plain)) <= 2 AND levenshtein(d.plain, t.plain) <= 2
 ), measured AS (
-    SELECT source_lang, page_id, target_lang, title AS repaired_title, levenshtein(
-        array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(target_key, '')], ''),
-        array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(title, '')], '')
-    )::INT AS edit_distance
+    SELECT source_lang, page_id, target_lang, title AS repaired_title,
+        levenshtein(translate(target_key, alphabet, bytes), translate(title, alphabet, bytes))::INT AS edit_distance
     FROM candidates
 )
 SELECT * FROM measured

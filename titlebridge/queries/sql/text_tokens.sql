@@ -1,7 +1,9 @@
 -- The raw tokens of every text in the tables, under each way of splitting.
+-- uses: ingest_pages
 WITH texts AS (
     SELECT replace(title, '_', ' ') AS text FROM wiki_pages
     UNION SELECT replace(title, '_', ' ') FROM page_changes
+    UNION SELECT replace(title, '_', ' ') FROM ingest_pages
     UNION SELECT target_title FROM wiki_links
     UNION SELECT query_text FROM lookup_requests
     UNION SELECT unnest([search_text, term_from, term_to]) FROM typed_searches

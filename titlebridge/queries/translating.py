@@ -41,7 +41,9 @@ def translate_two_way(spark: SparkSession, sf_dir: str) -> DataFrame:
 def answer_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Route each request to the index it asks for, write all answers, and return the cleaned translations."""
     inputs = Inputs(spark, sf_dir)
-    both = concurrently(spark, lambda: workspace.stored_title_index(inputs), lambda: workspace.stored_combined_index(inputs))
+    both = concurrently(
+        spark, lambda: workspace.stored_title_index(inputs), lambda: workspace.stored_combined_index(inputs)
+    )
     answers = Translator(*both, inputs.links()).answer(inputs.requests())
     return answers.publish(scratch_path(spark, "answers")).translations
 

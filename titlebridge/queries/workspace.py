@@ -28,7 +28,9 @@ def indexed_store(inputs: Inputs) -> Store:
     """A store in a scratch folder, holding the pages and their title index."""
     store, pages = new_store(inputs.spark), inputs.pages()
     with store.transaction():
-        concurrently(store.spark, partial(store.replace, PAGES, pages), partial(indexes.build_title_index, store, pages))
+        concurrently(
+            store.spark, partial(store.replace, PAGES, pages), partial(indexes.build_title_index, store, pages)
+        )
     return store
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from titlebridge.sources.files import Files
+from titlebridge.sources.outputs import write_folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -60,7 +61,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """Compute ``rows`` once and return the written table, opened in ``session`` or else in their own."""
     spark = session or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    write_folder(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

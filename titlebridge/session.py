@@ -5,6 +5,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 _JOB_SETTINGS = {
     # Split a hot join key over many tasks even where that costs an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip the sorts of a join whose partitions turn out small enough to be hashed.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Titles are few bytes but much work, so even a small shuffle is worth spreading over all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Keep streaming state on disk, and upload only its changes after each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

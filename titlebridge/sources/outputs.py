@@ -4,8 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+# In mounted folders Hadoop would double the number of files with checksum files of its own.
+_NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 # By default JSON would cut timestamps down to milliseconds.
-_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
+_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_folder(
@@ -14,17 +17,20 @@ def write_folder(
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     file_format: str = "parquet",
+    rebalance: bool = True,
 ) -> None:
     """Write ``rows`` to a new folder; an existing one is an error and is left untouched.
 
-    Partitioned rows are rebalanced first: a small partition becomes one file, while a large one is split over
-    as many tasks as it needs. Sorting lets later scans skip most of each file.
+    With ``rebalance``, a small partition becomes one file while a large one is split over as many tasks as it
+    needs. Where there are only a few partitions, every task may write to each, which saves that shuffle.
+    Sorting lets later scans skip most of each file.
     """
-    if partition_by:
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    rows.write.format(file_format).options(**_OPTIONS.get(file_format, {})).partitionBy(*partition_by).save(path)
+    writer = rows.write.format(file_format).options(timestampFormat=_TIMESTAMP_FORMAT, **_NO_SIDE_FILES)
+    writer.partitionBy(*partition_by).save(path)
 
 
 def publish(

@@ -46,6 +46,7 @@ class Table:
     merge: Callable[[DataFrame, list[str]], DataFrame] | None = None
     live: str = "true"
     file_format: str = "parquet"
+    rebalance: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -167,7 +168,7 @@ class Store:
         name = f"{table.name}/{uuid4().hex}"
         path = f"{self.root}/{name}"
         columns = [F.col(field.name).cast(field.dataType) for field in schema if field.name in rows.columns]
-        write_folder(rows.select(*columns), path, table.partition_by, table.sort_by, table.file_format)
+        write_folder(rows.select(*columns), path, table.partition_by, table.sort_by, table.file_format, table.rebalance)
         parts = [entry.name for entry in self._files.entries(path) if entry.is_folder] if table.partition_by else [""]
         return {"name": name, "parts": parts, "partition_by": table.partition_by}
 

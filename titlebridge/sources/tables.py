@@ -1,6 +1,7 @@
 """The layout of every table that a store can hold."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ def _folded(**aggregates):
     return lambda rows, key: rows.groupBy(*key).agg(*(fold(name).alias(name) for name, fold in aggregates.items()))
 
 
+# For tables that are split only by main language or title field, of which there are few.
+_coarse_table = partial(Table, rebalance=False)
+
 PAGES = Table(
     "pages",
     f"{schemas.PAGES}, {_ORIGIN}",
@@ -60,7 +64,7 @@ DUMP_LEDGER = Table(
 
 _TRANSLATION = "source_lang STRING, target_lang STRING, page_id BIGINT, original_title STRING, translated STRING"
 
-TRANSLATIONS = Table(
+TRANSLATIONS = _coarse_table(
     "translations",
     _TRANSLATION,
     partition_by=("source_lang",),
@@ -87,7 +91,7 @@ _POSTING = "term STRING, page_id BIGINT, tf INT, terms ARRAY<STRING>"
 
 def _statistics_tables(index: str, collection: str) -> tuple[Table, Table]:
     """Vocabulary and corpus tables. Both hold sums, so an update is stored as a difference."""
-    vocabulary = Table(
+    vocabulary = _coarse_table(
         f"{index}/vocabulary",
         f"{collection} STRING, term STRING, df BIGINT, cf BIGINT, shards BIGINT",
         partition_by=(collection,),
@@ -104,7 +108,7 @@ def _statistics_tables(index: str, collection: str) -> tuple[Table, Table]:
 
 
 TITLE_INDEX = IndexTables(
-    Table(
+    _coarse_table(
         "title_index/documents",
         "lang STRING, page_id BIGINT, title STRING, terms ARRAY<STRING>",
         partition_by=("lang",),
@@ -112,7 +116,7 @@ TITLE_INDEX = IndexTables(
         key=tuple(schemas.PAGE_KEY),
         live="title IS NOT NULL",
     ),
-    Table(
+    _coarse_table(
         "title_index/postings",
         f"lang STRING, {_POSTING}, positions ARRAY<INT>",
         partition_by=("lang",),
@@ -125,13 +129,13 @@ TITLE_INDEX = IndexTables(
 
 
 def _translation_index(name: str) -> IndexTables:
-    documents = Table(
+    documents = _coarse_table(
         f"{name}/documents",
         f"{_TRANSLATION}, original_title_terms ARRAY<STRING>, translated_terms ARRAY<STRING>",
         partition_by=("source_lang",),
         sort_by=("target_lang", "page_id"),
     )
-    postings = Table(
+    postings = _coarse_table(
         f"{name}/postings",
         f"title_field STRING, source_lang STRING, target_lang STRING, {_POSTING}",
         partition_by=("title_field", "source_lang"),

@@ -84,12 +84,13 @@ def join_picks(store: Store, requests: DataFrame, picks: DataFrame, horizon: str
     pick = ["picked_at", "lang", "page_id"]
     opened = _once(picks.select("query_id", *pick).dropna(), "picked_at", ["query_id", "lang", "page_id"], horizon)
     opened = opened.withColumn("shard", F.pmod(F.hash(*pick), F.lit(_PICK_SHARDS)))
-    asked = _new_requests(requests, horizon).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(_PICK_SHARDS - 1))))
+    asked = _new_requests(requests, horizon).withColumn(
+        "shard", F.explode(F.sequence(F.lit(0), F.lit(_PICK_SHARDS - 1)))
+    )
     in_time = opened.picked_at.between(asked.requested_at, asked.requested_at + PICK_WINDOW)
     matches = asked.join(opened, (asked.query_id == opened.query_id) & (asked.shard == opened.shard) & in_time)
-    additions = matches.select(asked.query_id, F.lit(1).alias("picks"), F.struct(*pick).alias("first_pick")).unionByName(
-        requests.select("query_id", F.lit(0).alias("picks")), allowMissingColumns=True
-    )
+    picked = matches.select(asked.query_id, F.lit(1).alias("picks"), F.struct(*pick).alias("first_pick"))
+    additions = picked.unionByName(requests.select("query_id", F.lit(0).alias("picks")), allowMissingColumns=True)
     return into_store(additions, store, "request_picks", partial(store.add, REQUEST_PICKS), reads_once=True)
 
 
@@ -109,4 +110,6 @@ def track_sessions(
         supersede(store, SESSIONS, stale, usage.sessions(near(store.read(CALLER_ACTIVITY), reach, timedelta(0)), gap))
 
     callers = requests.where(F.col("caller_id").isNotNull())
-    return into_store(_new_requests(callers, horizon, "caller_id", "query_text"), store, "sessions", remake, reads_once=True)
+    return into_store(
+        _new_requests(callers, horizon, "caller_id", "query_text"), store, "sessions", remake, reads_once=True
+    )
