@@ -13,6 +13,7 @@ from titlebridge.operators.backlinks import review_sample
 from titlebridge.queries import auditing, estimates
 from titlebridge.queries.sql import statement
 from titlebridge.sources import schemas
+from titlebridge.sources.inputs import Inputs
 
 
 @pytest.fixture(params=["odd", "sample"])
@@ -54,7 +55,7 @@ def test_frequent_terms(spark, folder):
 
 
 def test_frequent_terms_when_summaries_shrink_again_and_again(spark, monkeypatch):
-    monkeypatch.setattr(sketches, "_COUNTERS_BEFORE_SHRINKING", 100)
+    monkeypatch.setattr(sketches, "_TERMS_BEFORE_SHRINKING", 100)
     random = Random(0)
     terms = [f"t{random.randrange(30 if random.random() < 0.3 else 50_000)}" for _ in range(80_000)]
     links = frame(spark, schemas.LINKS, [("cs", number, "en", term) for number, term in enumerate(terms)])
@@ -91,9 +92,8 @@ def test_dangling_screen(spark, folder):
     assert len(flagged) == len(set(flagged)) >= 0.98 * len(unknown)
 
 
-@pytest.mark.parametrize("titles_per_task", [1, 1000])
-def test_similar_titles(spark, folder, monkeypatch, titles_per_task):
-    monkeypatch.setattr(similarity, "_TITLES_PER_TASK", titles_per_task)
+@pytest.mark.parametrize("max_titles_per_band", [1, similarity.MAX_TITLES_PER_BAND])
+def test_similar_titles(spark, folder, max_titles_per_band):
     truth = exact(
         folder,
         f"""WITH texts AS (
@@ -110,7 +110,8 @@ def test_similar_titles(spark, folder, monkeypatch, titles_per_task):
         FROM articles a JOIN articles b ON a.lang < b.lang AND b.lang NOT IN a.linked AND a.lang NOT IN b.linked
         WHERE similarity >= 0.5""",
     )
-    found = rows(estimates.approx_similar_titles(spark, folder))
+    pages, links = Inputs(spark, folder).wiki()
+    found = rows(similarity.similar_unlinked_titles(pages, links, max_titles_per_band=max_titles_per_band))
     assert set(found) <= set(truth)
     assert len(found) == len(set(found)) >= 0.9 * len(truth)
 

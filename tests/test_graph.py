@@ -84,10 +84,10 @@ def test_the_one_wrong_link_between_two_concepts_is_cut(spark, tmp_path):
     assert rows(found) == [("sk", 1, "en", "T1", "T2", "cs", "T1", "cs", "T2")]
 
 
-@pytest.mark.parametrize("max_task_edges", [40, 10_000])
-def test_split_groups_are_connected_conflict_free_and_cannot_grow(spark, odd_folder, max_task_edges):
+@pytest.mark.parametrize("max_block_edges", [40, 10_000])
+def test_split_groups_are_connected_conflict_free_and_cannot_grow(spark, odd_folder, max_block_edges):
     graph = title_graph(*Inputs(spark, odd_folder).wiki())
-    labels, edges = dict(rows(split_concepts(graph, max_task_edges))), rows(graph.edges, "src", "dst")
+    labels, edges = dict(rows(split_concepts(graph, max_block_edges))), rows(graph.edges, "src", "dst")
     langs = Counter((labels[node], lang) for lang, node in rows(graph.nodes, "lang", "node"))
     assert max(langs.values()) == 1
     kept = [(a, b) for a, b in edges if labels[a] == labels[b]]

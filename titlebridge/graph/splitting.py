@@ -16,10 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.graph.components import MAX_TASK_EDGES, bundled, compose, connected_components, relabel
+from titlebridge.graph.components import bundled, compose, connected_components, relabel
 from titlebridge.graph.titles import TitleGraph, with_node_numbers
 from titlebridge.scratch import materialize, materialize_counted, materialize_measured
 
+MAX_BLOCK_EDGES = 50_000
+
 Weights = dict[tuple[int, int], int]
 
 
@@ -96,43 +98,45 @@ def _mergeable_edges(graph: TitleGraph, edges: DataFrame, groups: DataFrame) ->
     )
 
 
-def _sized_components(edges: DataFrame, along: DataFrame, max_task_edges: int) -> tuple[DataFrame, int]:
+def _sized_components(edges: DataFrame, along: DataFrame) -> tuple[DataFrame, int]:
     """Each node's ``component`` under the edges ``along``, its ``load`` in ``edges``, and the greatest load."""
-    components = materialize(connected_components(along, max_task_edges))
+    components = materialize(connected_components(along))
     loads = edges.join(components.toDF("src", "component"), "src").groupBy("component").agg(F.count("*").alias("load"))
     return materialize_measured(components.join(loads, "component"), F.max("load"))
 
 
-def _blocks(edges: DataFrame, seed: int, max_task_edges: int) -> DataFrame:
+def _blocks(edges: DataFrame, seed: int, max_block_edges: int) -> DataFrame:
     """Assign each node to a block: its cluster if that is small, or else a part of it.
 
     A large cluster is parted along every node's heaviest edge. A part that is still too large, as around a hub,
     is dealt out at random, keeping together the nodes that prefer each other so that every pass makes progress.
     """
-    clusters, greatest_load = _sized_components(edges, edges, max_task_edges)
-    whole = clusters.where(F.col("load") <= max_task_edges).select("node", F.col("component").alias("block"))
-    if greatest_load <= max_task_edges:
+    clusters, greatest_load = _sized_components(edges, edges)
+    whole = clusters.where(F.col("load") <= max_block_edges).select("node", F.col("component").alias("block"))
+    if greatest_load <= max_block_edges:
         return whole
     ends = edges.select(
         "src", "dst", "links", F.explode(F.array("src", "dst")).alias("node")
     ).join(whole, "node", "left_anti")
     preference = F.struct("links", F.xxhash64("src", "dst", F.lit(seed)).alias("lot"), "src", "dst")
     heaviest = materialize(ends.groupBy("node").agg(F.max(preference).alias("edge")).select("node", "edge.*"))
-    parts, _ = _sized_components(edges, heaviest, max_task_edges)
-    hand = F.pmod("lot", F.ceil(F.col("load") / max_task_edges))
+    parts, _ = _sized_components(edges, heaviest)
+    hand = F.pmod("lot", F.ceil(F.col("load") / max_block_edges))
     return whole.unionByName(parts.join(heaviest, "node").select("node", F.xxhash64("component", hand).alias("block")))
 
 
-def split_concepts(graph: TitleGraph, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+def split_concepts(graph: TitleGraph, max_block_edges: int = MAX_BLOCK_EDGES) -> DataFrame:
     """``node, label`` for all nodes; those with one label are connected and all differ in language."""
     groups, edges = graph.nodes.select("node", F.col("node").alias("label")), graph.edges
     for seed in count():
         edges, left = materialize_counted(_mergeable_edges(graph, edges, groups))
         if not left:
             return groups
-        blocks = _blocks(edges, seed, max_task_edges)
+        blocks = _blocks(edges, seed, max_block_edges)
         inner = edges.join(blocks.toDF("src", "block"), "src").join(blocks.toDF("dst", "block"), ["dst", "block"])
-        merges = bundled(inner, "block", left, max_task_edges).applyInPandas(_merge_groups, "node BIGINT, label BIGINT")
+        merges = bundled(inner, "block", left, max_block_edges).applyInPandas(
+            _merge_groups, "node BIGINT, label BIGINT"
+        )
         groups = materialize(compose(groups, merges))
         edges = relabel(edges.select("src", "dst", "links"), groups)
 

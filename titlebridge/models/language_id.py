@@ -14,12 +14,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlebridge.functions.text import character_grams
 from titlebridge.scratch import concurrently, materialize
 from titlebridge.session import spread
 from titlebridge.sources.outputs import write_folder
 
-_BUCKETS = 2**16
+_BUCKET_BITS = 16
+_BUCKETS = 2**_BUCKET_BITS
+
+# The golden ratio in 64 bits, the usual multiplier for hashing.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # Each language's counts are mixed with this many features drawn from all languages.
 _SMOOTHING = 300.0
@@ -31,53 +34,74 @@ _PRIOR_WEIGHT = 3.0
 _LANGS_PER_BLOCK = 400
 
 
-def _features(title: str) -> Column:
+def _spelling(title: str) -> Column:
+    """A title's lower-case words with a space on either side of each. Digits all read 0; a prefix keeps its colon."""
     words = F.regexp_extract_all(F.regexp_replace(F.lower(title), r"\p{N}", "0"), F.lit(r"[\p{L}\p{M}0]++:?"), 0)
-    text = F.concat(F.lit(" "), F.concat_ws(" ", words), F.lit(" "))
-    endings = F.regexp_extract_all(text, F.lit(r"\S\S "), 0)
-    features = F.concat(character_grams(text, 1), character_grams(text, 2), endings, F.split(text, " "))
-    return F.array_distinct(F.transform(features, lambda feature: F.pmod(F.hash(feature), F.lit(_BUCKETS))))
+    return F.concat(F.lit(" "), F.concat_ws(" ", words), F.lit(" ")).alias("spelling")
+
+
+def _features(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of each spelling, as matching arrays of row numbers, ascending, and buckets."""
+    letters = np.frombuffer("".join(spellings.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    rows = np.repeat(np.arange(len(spellings)), pc.utf8_length(spellings))
+    pairs = letters[:-1] * _MIXER + letters[1:]
+    within_row = rows[:-1] == rows[1:]
+
+    spaces = np.flatnonzero(letters == ord(" "))
+    is_word = np.diff(spaces) > 1
+    starts, ends = spaces[:-1][is_word], spaces[1:][is_word]
+    running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(pairs * pairs)])
+    words, endings = running[ends] - running[starts], ~pairs[ends - 2]
+
+    hashes = np.concatenate([letters, pairs[within_row], endings, words]) * _MIXER >> np.uint64(64 - _BUCKET_BITS)
+    owners = np.concatenate([rows, rows[1:][within_row], rows[ends], rows[ends]])
+    cells = np.sort(owners * _BUCKETS + hashes.astype(np.int64))
+    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], _BUCKETS)
+
+
+def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        langs, (rows, buckets) = batch.column("lang").dictionary_encode(), _features(batch.column("spelling"))
+        cells = langs.indices.to_numpy().astype(np.int64)[rows] * _BUCKETS + buckets
+        cells, counts = np.unique(cells, return_counts=True)
+        columns = [langs.dictionary.take(cells // _BUCKETS), cells % _BUCKETS, counts]
+        yield pa.record_batch(columns, ["lang", "bucket", "count"])
 
 
 def train(examples: DataFrame, folder: str) -> None:
     """Learn from ``lang, title`` rows and save the model to a new folder."""
-    spark = examples.sparkSession
-    occurring = spread(examples, "title").select("lang", F.explode(_features("title")).alias("bucket"))
-    counts = materialize(occurring.groupBy("lang", "bucket").count())
+    spelled = spread(examples, "title").select("lang", _spelling("title"))
+    per_batch = spelled.mapInArrow(_count_features, "lang STRING, bucket BIGINT, count BIGINT")
+    counts = materialize(per_batch.groupBy("lang", "bucket").agg(F.sum("count").alias("count")))
+
     everywhere = counts.groupBy("bucket").agg(F.sum("count").alias("everywhere"))
     expected = _SMOOTHING * F.col("everywhere") / counts.agg(F.sum("count")).scalar()
-    weights = counts.join(everywhere, "bucket").select(
-        "lang", "bucket", F.log1p(F.col("count") / expected).cast("float").alias("weight")
-    )
+    weight = F.log1p(F.col("count") / expected).cast("float").alias("weight")
     languages = (
         examples.groupBy("lang")
         .agg((_PRIOR_WEIGHT * F.log(F.count("*"))).alias("prior"))
         .join(counts.groupBy("lang").agg(F.log(F.sum("count") + _SMOOTHING).alias("feature_cost")), "lang")
     )
     concurrently(
-        spark,
-        partial(write_folder, weights, f"{folder}/weights"),
-        partial(write_folder, languages, f"{folder}/languages"),
+        examples.sparkSession,
+        lambda: write_folder(counts.join(everywhere, "bucket").select("lang", "bucket", weight), f"{folder}/weights"),
+        lambda: write_folder(languages, f"{folder}/languages"),
     )
 
 
 def _score_block(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Improve each row's ``predicted_lang`` and ``score`` with one block of languages."""
     langs, priors, feature_costs, buckets, columns, values = block.value
-    known, rows = np.unique(buckets, return_inverse=True)
-    weights = np.tile(-feature_costs.astype(np.float32), (len(known) + 1, 1))
-    weights[rows + 1, columns] += values
-    row_of = np.zeros(_BUCKETS, np.int32)
-    row_of[known] = np.arange(1, len(known) + 1)
+    weights = np.zeros((_BUCKETS, len(langs)), np.float32)
+    weights[buckets, columns] = values
     for batch in batches:
-        features = batch.column("features")
-        per_title = np.split(row_of[features.flatten().to_numpy()], np.cumsum(features.value_lengths())[:-1])
-        scores = np.array([weights[held].sum(axis=0) for held in per_title]) + priors
+        rows, features = _features(batch.column("spelling"))
+        sizes = np.bincount(rows)
+        evidence = np.array([weights[held].sum(axis=0) for held in np.split(features, np.cumsum(sizes)[:-1])])
+        scores = priors + evidence - np.outer(sizes, feature_costs)
         top, earlier = scores.max(axis=1), batch.column("score").to_numpy()
         predicted = np.where(top > earlier, langs[scores.argmax(axis=1)], batch.column("predicted_lang"))
-        yield pa.record_batch(
-            [batch.column("title"), features, pa.array(predicted), np.maximum(top, earlier)], schema=batch.schema
-        )
+        yield pa.record_batch([*batch.columns[:2], pa.array(predicted), np.maximum(top, earlier)], schema=batch.schema)
 
 
 class LanguageIdentifier:
@@ -91,18 +115,15 @@ class LanguageIdentifier:
         langs, priors, feature_costs = zip(*languages)
         cells = self._weights.where(F.col("lang").isin(*langs)).toArrow()
         columns = pc.index_in(cells["lang"], pa.array(langs)).to_numpy().astype(np.int16)
-        arrays = np.array(langs, object), np.array(priors), np.array(feature_costs)
-        block = *arrays, cells["bucket"].to_numpy(), columns, cells["weight"].to_numpy()
-        return self._weights.sparkSession.sparkContext.broadcast(block)
+        per_language = np.array(langs, object), np.array(priors), np.array(feature_costs)
+        per_cell = cells["bucket"].to_numpy().astype(np.uint16), columns, cells["weight"].to_numpy()
+        return self._weights.sparkSession.sparkContext.broadcast(per_language + per_cell)
 
     def predict(self, titles: DataFrame, langs_per_block: int = _LANGS_PER_BLOCK) -> DataFrame:
         """``title, predicted_lang`` for each distinct non-null ``title``."""
-        scored = spread(titles.select("title").dropna().distinct(), "title").select(
-            "title",
-            _features("title").alias("features"),
-            F.lit(None).cast("string").alias("predicted_lang"),
-            F.lit(float("-inf")).alias("score"),
-        )
+        distinct = spread(titles.select("title").dropna().distinct(), "title")
+        undecided = F.lit(None).cast("string").alias("predicted_lang"), F.lit(float("-inf")).alias("score")
+        scored = distinct.select("title", _spelling("title"), *undecided)
         for start in range(0, len(self._languages), langs_per_block):
             block = self._block(self._languages[start : start + langs_per_block])
             scored = scored.mapInArrow(partial(_score_block, block), scored.schema)

@@ -1,4 +1,8 @@
-"""Unlinked articles with nearly the same title, found by MinHash banding (Broder, 1997)."""
+"""Unlinked articles with nearly the same title, found by MinHash banding (Broder, 1997).
+
+A word that very many titles share crowds a few bands. Those are split by prefix filtering (Xiao et al., 2008),
+which loses no pair: two similar titles always have one of their rarest trigrams in common.
+"""
 
 from collections.abc import Iterator
 
@@ -10,29 +14,22 @@ from pyspark.sql import functions as F
 from titlebridge.functions.text import TITLE_ANALYZER, character_grams
 from titlebridge.languages import MAIN_LANGS, Langs
 from titlebridge.operators.coverage import untranslated_articles
-from titlebridge.scratch import materialize
+from titlebridge.scratch import materialize, materialize_counted
 from titlebridge.session import spread
 
 MIN_SIMILARITY = 0.5
+MAX_TITLES_PER_BAND = 200
 
 # Two titles share a band with probability 1 - (1 - s**4)**72: 99% at similarity 0.5, 0.7% at 0.1.
 _BANDS = 72
 _HASHES_PER_BAND = 4
 
-_TITLES_PER_TASK = 1000
-
 _LANGS = ["lang_a", "lang_b"]
 
 
-def _trigrams(text: str) -> Column:
-    return F.array_distinct(character_grams(F.col(text), 3))
-
-
 def _add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each row's non-empty list of hashed ``grams`` by one hash per band."""
-    multipliers = np.random.default_rng(0).integers(
-        2**64, size=(_BANDS, _HASHES_PER_BAND), dtype=np.uint64
-    ) | np.uint64(1)
+    """Add one hash per band, made from each row's non-empty list of hashed ``grams``."""
+    multipliers = 2 * np.random.default_rng(0).integers(2**63, size=(_BANDS, _HASHES_PER_BAND), dtype=np.uint64) + 1
     for batch in batches:
         grams = batch.column("grams")
         hashes = grams.flatten().to_numpy().view(np.uint64)
@@ -41,42 +38,72 @@ def _add_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (band, _), multiplier in np.ndenumerate(multipliers):
             bands[:, band] += np.minimum.reduceat(hashes * multiplier, starts)
         offsets = np.arange(0, bands.size + 1, _BANDS, dtype=np.int32)
-        yield batch.drop_columns("grams").append_column(
-            "bands", pa.ListArray.from_arrays(offsets, bands.view(np.int64).ravel())
-        )
+        yield batch.append_column("bands", pa.ListArray.from_arrays(offsets, bands.view(np.int64).ravel()))
 
 
-def _similar_texts(texts: DataFrame) -> DataFrame:
-    """Pairs of a first-side and a second-side text of the same two languages that are similar enough."""
-    hashed = spread(texts, "text").withColumn("grams", F.transform(_trigrams("text"), lambda gram: F.xxhash64(gram)))
-    signed = hashed.mapInArrow(_add_bands, f"{texts.schema.toDDL()}, bands ARRAY<BIGINT>")
-    banded = materialize(signed).withColumn("band", F.explode("bands")).drop("bands")
-    banded = banded.withColumn("band", F.xxhash64("band", *_LANGS))
-
-    # The first-side texts of a crowded band are dealt out to several tasks, each with a copy of the other side.
-    tasks = banded.where(F.col("first")).groupBy("band").agg(F.ceil(F.count("*") / _TITLES_PER_TASK).alias("tasks"))
-    banded = banded.join(materialize(tasks.where(F.col("tasks") > 1)), "band", "left").fillna(1, ["tasks"])
-    side_a = banded.where(F.col("first")).select(
-        *_LANGS, "band", F.pmod(F.xxhash64("text"), F.col("tasks")).alias("task"), F.col("text").alias("text_a")
-    )
-    side_b = banded.where(~F.col("first")).select(
-        *_LANGS,
-        "band",
-        F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"),
-        F.col("text").alias("text_b"),
+def _prefix_keys(texts: DataFrame) -> DataFrame:
+    """Keys of which two similar texts on opposite sides share at least one.
+
+    With the rarest grams first, the smaller text of a pair holds a shared gram within a short prefix and the
+    larger within a longer one. Either side may be the smaller, so there is one set of keys for each case.
+    """
+    grams = texts.select("text", "first", F.explode("grams").alias("gram")).distinct()
+    counted = grams.join(grams.groupBy("gram").count(), "gram").groupBy("text", "first")
+    ordered = counted.agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
+    is_smaller = F.col("first") == F.col("first_is_smaller")
+    shared = F.when(is_smaller, 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)).otherwise(MIN_SIMILARITY) * F.size("grams")
+    prefix = F.slice("grams", 1, (F.size("grams") - F.ceil(shared) + 1).cast("int"))
+    return (
+        ordered.withColumn("first_is_smaller", F.explode(F.lit([True, False])))
+        .withColumn("gram", F.explode(prefix))
+        .select("text", "first", F.xxhash64("gram", "first_is_smaller").alias("prefix_key"))
     )
-    candidates = (
-        side_a.join(side_b.hint("merge"), ["band", "task", *_LANGS])
+
+
+def _split_crowded_bands(banded: DataFrame, max_titles_per_band: int) -> DataFrame:
+    sizes = banded.groupBy("band").count()
+    crowded, crowded_bands = materialize_counted(sizes.where(F.col("count") > max_titles_per_band).select("band"))
+    if not crowded_bands:
+        return banded
+    crowd = materialize(banded.join(crowded, "band", "left_semi"))
+    split = crowd.join(_prefix_keys(crowd), ["text", "first"]).withColumn("band", F.xxhash64("band", "prefix_key"))
+    return banded.join(crowded, "band", "left_anti").unionByName(split.drop("prefix_key"))
+
+
+def _side(rows: DataFrame, side: str, shared: list[str], own: list[str]) -> DataFrame:
+    """The rows of side a or b, with its name appended to the ``own`` columns."""
+    renamed = (F.col(name).alias(f"{name}_{side}") for name in own)
+    return rows.where(F.col("first") == (side == "a")).select(*shared, *renamed)
+
+
+def _jaccard(a: str, b: str) -> Column:
+    shared = F.size(F.array_intersect(a, b))
+    return shared / (F.size(a) + F.size(b) - shared)
+
+
+def _similar_texts(texts: DataFrame, max_titles_per_band: int) -> DataFrame:
+    """Pairs of a first-side and a second-side text of the same two languages that are similar enough."""
+    grams = F.transform(F.array_distinct(character_grams(F.col("text"), 3)), lambda gram: F.xxhash64(gram))
+    hashed = spread(texts, "text").withColumn("grams", grams).withColumn("size", F.size("grams"))
+    signed = materialize(hashed.mapInArrow(_add_bands, f"{hashed.schema.toDDL()}, bands ARRAY<BIGINT>"))
+    banded = signed.withColumn("band", F.explode("bands")).withColumn("band", F.xxhash64("band", *_LANGS))
+    banded = _split_crowded_bands(banded.drop("bands"), max_titles_per_band)
+
+    side_a, side_b = (_side(banded, side, ["band", *_LANGS], ["text", "size"]) for side in "ab")
+    pairs = (
+        side_a.join(side_b.hint("merge"), ["band", *_LANGS])
+        .where(F.least("size_a", "size_b") >= MIN_SIMILARITY * F.greatest("size_a", "size_b"))
         .select(*_LANGS, "text_a", "text_b")
         .distinct()
     )
-
-    grams_a, grams_b = _trigrams("text_a"), _trigrams("text_b")
-    similarity = F.size(F.array_intersect(grams_a, grams_b)) / F.size(F.array_union(grams_a, grams_b))
-    return candidates.withColumn("similarity", similarity).where(F.col("similarity") >= MIN_SIMILARITY)
+    for side in "ab":
+        pairs = pairs.join(_side(signed, side, _LANGS, ["text", "grams"]), [f"text_{side}", *_LANGS])
+    return pairs.withColumn("similarity", _jaccard("grams_a", "grams_b")).where(F.col("similarity") >= MIN_SIMILARITY)
 
 
-def similar_unlinked_titles(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
+def similar_unlinked_titles(
+    pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS, max_titles_per_band: int = MAX_TITLES_PER_BAND
+) -> DataFrame:
     """Articles of two main wikis, neither linked to the other's language, that share half their trigrams.
 
     Every pair carries its exact Jaccard ``similarity``; about one in a hundred of the least similar is missed.
@@ -92,8 +119,7 @@ def similar_unlinked_titles(pages: DataFrame, links: DataFrame, main_langs: Lang
             "page_id",
         )
     )
-    pairs = _similar_texts(unlinked.where(F.length("text") >= 3).drop("page_id").distinct())
-    for side, first in (("a", True), ("b", False)):
-        holders = unlinked.where(F.col("first") == first).drop("first")
-        pairs = pairs.join(holders.toDF(*_LANGS, f"text_{side}", f"page_id_{side}"), [*_LANGS, f"text_{side}"])
+    pairs = _similar_texts(unlinked.where(F.length("text") >= 3).drop("page_id").distinct(), max_titles_per_band)
+    for side in "ab":
+        pairs = pairs.join(_side(unlinked, side, _LANGS, ["text", "page_id"]), [f"text_{side}", *_LANGS])
     return pairs.select("lang_a", "page_id_a", "lang_b", "page_id_b", "similarity")

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from functools import partial, reduce
 from operator import and_
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +21,8 @@ _HLL_PRECISION = 14
 _BLOOM_WORDS = 8
 _TITLES_PER_BLOCK = 24
 
-_COUNTERS_BEFORE_SHRINKING = 1_000_000
+_TERMS_BEFORE_SHRINKING = 1_000_000
+_TERM_COUNTS = pa.schema({"target_lang": pa.string(), "term": pa.string(), "occurrences": pa.int64()})
 
 
 def title_sketches(links: DataFrame) -> DataFrame:
@@ -39,25 +40,32 @@ def distinct_titles(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _shrink(counts: list[pd.Series], counters: int) -> pd.Series:
+def _sum_counts(counts: list[pa.Table], *key: str) -> pa.Table:
+    summed = pa.concat_tables(counts).group_by(key, use_threads=False).aggregate([("occurrences", "sum")])
+    return summed.rename_columns({"occurrences_sum": "occurrences"})
+
+
+def _shrink(counts: list[pa.Table], counters: int) -> pa.Table:
     """Merge term counts and keep ``counters`` per language, each lowered by the largest count that is dropped."""
-    merged = pd.concat(counts).groupby(level=["target_lang", "term"], sort=False).sum()
-    dropped = merged.groupby(level="target_lang").rank(method="first", ascending=False) > counters
-    lowered = merged - merged.where(dropped, 0).groupby(level="target_lang").transform("max")
-    return lowered[lowered > 0]
+    merged = _sum_counts(counts, "target_lang", "term")
+    langs = merged["target_lang"].combine_chunks().dictionary_encode().indices.to_numpy()
+    occurrences = merged["occurrences"].to_pandas()
+    dropped = occurrences.groupby(langs).rank(method="first", ascending=False) > counters
+    lowered = (occurrences - occurrences.where(dropped, 0).groupby(langs).transform("max")).to_numpy()
+    return merged.drop_columns("occurrences").append_column("occurrences", [lowered]).filter(lowered > 0)
 
 
-def _summarise_terms(counters: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _summarise_terms(counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's Misra-Gries summary per language. A row with a null term holds the language's exact total."""
-    counts, totals = [], pd.Series(dtype="int64")
+    counts, totals = [], []
     for batch in batches:
-        counts.append(batch.value_counts(sort=False))
-        totals = totals.add(batch["target_lang"].value_counts(), fill_value=0)
-        if sum(map(len, counts[1:])) > _COUNTERS_BEFORE_SHRINKING:
+        counts.append(pa.table(batch).cast(_TERM_COUNTS))
+        totals = [_sum_counts([*totals, counts[-1].drop_columns("term")], "target_lang")]
+        if sum(map(len, counts[1:])) > _TERMS_BEFORE_SHRINKING:
             counts = [_shrink(counts, counters)]
-    if counts:
-        yield _shrink(counts, counters).rename("occurrences").reset_index()
-        yield pd.DataFrame({"target_lang": totals.index, "term": None, "occurrences": totals.to_numpy("int64")})
+    for total in totals:
+        yield from _shrink(counts, counters).to_batches()
+        yield from total.add_column(1, "term", pa.nulls(len(total), pa.string())).to_batches()
 
 
 def frequent_terms(links: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
@@ -67,7 +75,7 @@ def frequent_terms(links: DataFrame, share: float = 0.01, error: float = 0.001)
     too low by at most ``error`` of the total (Agarwal et al., Mergeable Summaries, 2012).
     """
     terms = links.select("target_lang", F.explode(COMBINED_ANALYZER.terms("target_title")).alias("term"))
-    summaries = terms.mapInPandas(
+    summaries = terms.withColumn("occurrences", F.lit(1)).mapInArrow(
         partial(_summarise_terms, int(1 / error)), "target_lang STRING, term STRING, occurrences BIGINT"
     )
     counts = materialize(summaries.groupBy("target_lang", "term").agg(F.sum("occurrences").alias("occurrences")))

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from titlebridge.functions.literals import literal_table
 from titlebridge.scratch import concurrently
+from titlebridge.sources.files import Files
 from titlebridge.sources.outputs import write_folder
 
 
@@ -40,7 +42,11 @@ def write_tsv(rows: DataFrame, layout: TsvLayout, folder: str) -> None:
 def read_tsv(spark: SparkSession, layout: TsvLayout, folder: str, **only: str) -> DataFrame:
     """Read an export back. With codes such as ``lang="cs"``, only their files are opened; absent ones are empty."""
     schema = ", ".join(f"{name} STRING" for name in ("value", *layout.codes))
-    lines = spark.read.schema(schema).text(f"{folder}/lines")
+    path = f"{folder}/lines"
+    lines = spark.read.schema(schema).text(path)
+    if not any(entry.is_folder for entry in Files(spark).entries(path)):
+        # Without a single folder, the text source would look for the codes inside the lines.
+        lines = literal_table(spark, [], schema)
     for code, value in only.items():
         lines = lines.where(F.col(code) == value)
     fields = F.split("value", "\t", 2)
