@@ -32,10 +32,11 @@ def accent_table() -> dict[str, str]:
 
 def fold_accents(text: Column) -> Column:
     """Spell the Latin letters of lower-case text in ASCII; other scripts stay as they are."""
-    table = accent_table()
-    folded = F.translate(text, "".join(table), "".join(table.values()))
-    for letter, spelling in PLAIN_SPELLINGS.items():
-        folded = F.replace(folded, F.lit(letter), F.lit(spelling))
+    spellings = accent_table() | PLAIN_SPELLINGS
+    single = {letter: spelling for letter, spelling in spellings.items() if len(spelling) == 1}
+    folded = F.translate(text, "".join(single), "".join(single.values()))
+    for letter in sorted(spellings.keys() - single.keys()):
+        folded = F.replace(folded, F.lit(letter), F.lit(spellings[letter]))
     return folded
 
 
@@ -69,7 +70,9 @@ class Analyzer:
         if self.min_length > 1:
             unwanted.append(f"[^ ]{{1,{self.min_length - 1}}}")
         if unwanted:
-            tokens = F.regexp_replace(tokens, rf"(?:^| )(?:{'|'.join(unwanted)})(?= |\z)", "")
+            # Most tokens are too long to be unwanted, and are passed over without trying the whole list.
+            too_long = max([self.min_length, *map(len, self.stop_words)]) + 1
+            tokens = F.regexp_replace(tokens, rf"(?:^| )(?![^ ]{{{too_long}}})(?:{'|'.join(unwanted)})(?= |\z)", "")
         if self.fold:
             tokens = fold_accents(tokens)
         return F.array_remove(F.split(tokens, " "), "")

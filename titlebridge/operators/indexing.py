@@ -33,8 +33,8 @@ class Index:
 
     Attributes:
         documents: the indexed titles with their terms.
-        postings: one row per term and document. It repeats all ``terms`` of the (short) title, so a search can
-            verify and score a match from the postings of a single term.
+        postings: one row per term and document. It repeats all ``terms`` of the title, which MediaWiki keeps
+            within 255 bytes, so a search can verify and score a match from the postings of a single term.
         vocabulary: per term, its documents ``df``, its occurrences ``cf`` and a bit mask of its ``shards``.
         corpus: the number of ``documents`` and their ``total_terms`` and ``mean_terms``.
         scope: the columns that a search must match exactly. Statistics are kept by the first of them.

@@ -8,6 +8,7 @@ things keep the work far below "every search times the postings of all its terms
 * An any-term search over terms t1..tn, rarest first, is split into the probes ti..tn. A document belongs to the
   probe that starts with the rarest term it holds. Probes over common terms alone are shared by all the searches
   that end in them, so a common term's postings are not read again for every search that mentions it.
+  The probes of a search grow with the square of its length, so a very long one is summed term by term instead.
 """
 
 from collections.abc import Callable
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from titlebridge.functions.text import digest, occurrences
 from titlebridge.operators.indexing import Index, join_postings
 from titlebridge.operators.ranking import top_k
-from titlebridge.scratch import materialize
+from titlebridge.scratch import materialize_measured
 
 TOP_HITS = 10
 
 # Scores are compared at this many decimals, so that noise in the last bits never decides a rank.
 SCORE_DECIMALS = 6
 
+MAX_PROBE_TERMS = 500
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -64,15 +67,18 @@ def with_search_key(searches: DataFrame, index: Index) -> DataFrame:
 
 
 def _known_terms(searches: DataFrame, index: Index, model: Bm25) -> DataFrame:
-    """Per distinct search, its ``known`` terms, rarest first, and whether those are ``all`` its terms."""
+    """Per distinct search, the ``size`` of its list of terms, and the ``known`` ones among them, rarest first."""
     terms = searches.select("search_key", *index.scope, F.size("wanted").alias("size"), F.inline("wanted")).distinct()
     # The corpus has one row per main language or title field.
     known = terms.join(index.vocabulary, ["term", index.collection]).join(F.broadcast(index.corpus), index.collection)
     weight = F.col("boost") * model.idf(F.col("df"), F.col("documents"))
-    listed = known.groupBy("search_key", *index.scope, "size", "mean_terms").agg(
+    return known.groupBy("search_key", *index.scope, "size", "mean_terms").agg(
         F.sort_array(F.collect_list(F.struct("df", "term", "shards", weight.alias("weight")))).alias("known")
     )
-    return listed.withColumn("all", F.size("known") == F.col("size")).drop("size")
+
+
+def _is_whole() -> Column:
+    return F.size("known") == F.col("size")
 
 
 def _probe(probes: DataFrame, index: Index) -> DataFrame:
@@ -87,17 +93,27 @@ def _shared_terms() -> Column:
     return F.size(F.array_intersect(F.map_keys("weights"), "terms"))
 
 
-def _split_into_probes(searches: DataFrame, index: Index, model: Bm25) -> tuple[DataFrame, DataFrame]:
+def _by_length(searches: DataFrame, index: Index, model: Bm25) -> tuple[DataFrame, DataFrame | None]:
+    """The known terms of searches of ordinary length, and the matches of the very long ones if there are any."""
+    is_long = F.size("known") > MAX_PROBE_TERMS
+    known, long_searches = materialize_measured(_known_terms(searches, index, model), F.count_if(is_long))
+    if not long_searches:
+        return known, None
+    terms = known.where(is_long).withColumn("known", F.explode("known")).withColumn("known", F.array("known"))
+    documents = _probe(terms, index).groupBy("search_key", *index.scope, "page_id", "size")
+    has_all = F.count("*") == F.col("size")
+    return known.where(~is_long), documents.agg(F.sum(model.score()).alias("score"), has_all.alias("has_all"))
+
+
+def _split_into_probes(known: DataFrame, index: Index) -> tuple[DataFrame, DataFrame]:
     """Which probes make up each any-term search, and the matches of every distinct probe."""
-    known = materialize(_known_terms(searches, index, model))
     probes = (
         known.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("known"))))
         .withColumn("known", F.slice("known", F.col("start"), F.size("known")))
         .withColumn("probe_key", digest(*index.scope, "known.term"))
     )
     distinct = probes.select("probe_key", *index.scope, "mean_terms", "known").dropDuplicates(["probe_key"])
-    whole = F.col("all") & (F.col("start") == 1)
-    return probes.select("search_key", "probe_key", whole.alias("whole")), _probe(distinct, index)
+    return probes.select("search_key", "probe_key", _is_whole().alias("whole")), _probe(distinct, index)
 
 
 def _best_hits(scored: DataFrame, index: Index, key: str, k: int) -> DataFrame:
@@ -107,7 +123,7 @@ def _best_hits(scored: DataFrame, index: Index, key: str, k: int) -> DataFrame:
 
 def match_all_terms(searches: DataFrame, index: Index, model: Bm25 = TITLE_BM25) -> DataFrame:
     """``search_key, page_id, terms, score`` of every document that holds all terms of a search."""
-    matches = _probe(_known_terms(searches, index, model).where(F.col("all")), index)
+    matches = _probe(_known_terms(searches, index, model).where(_is_whole()), index)
     complete = matches.where(_shared_terms() == F.size("weights"))
     return complete.select("search_key", *index.scope, "page_id", "terms", model.score().alias("score"))
 
@@ -123,25 +139,27 @@ def rank_any_term(searches: DataFrame, index: Index, model: Bm25, k: int = TOP_H
     The result is exact. A document gets its full score in its own probe and less in any other, so whatever
     beats it within its own probe also beats it overall.
     """
-    parts, matches = _split_into_probes(searches, index, model)
+    known, long_matches = _by_length(searches, index, model)
+    parts, matches = _split_into_probes(known, index)
     finalists = _best_hits(matches.withColumn("score", model.score()), index, "probe_key", k)
     documents = parts.join(finalists, "probe_key").groupBy("search_key", *index.scope, "page_id")
-    return _best_hits(documents.agg(F.max("score").alias("score")), index, "search_key", k)
+    scored = documents.agg(F.max("score").alias("score"))
+    if long_matches is not None:
+        scored = scored.unionByName(long_matches.select(*scored.columns))
+    return _best_hits(scored, index, "search_key", k)
 
 
 def count_matches(searches: DataFrame, index: Index) -> DataFrame:
     """``all_terms_pages`` and ``any_term_pages`` per ``search_key`` that matches anything."""
-    parts, matches = _split_into_probes(searches, index, TITLE_BM25)
+    known, long_matches = _by_length(searches, index, TITLE_BM25)
+    parts, matches = _split_into_probes(known, index)
     # A document holds exactly one term of the probe that starts with its most common term; it counts there.
-    counts = matches.groupBy("probe_key").agg(
+    per_probe = matches.groupBy("probe_key").agg(
         F.count_if(_shared_terms() == F.size("weights")).alias("with_all"),
-        F.count_if(_shared_terms() == 1).alias("with_one"),
-    )
-    return (
-        parts.join(counts, "probe_key")
-        .groupBy("search_key")
-        .agg(
-            F.sum(F.when(F.col("whole"), F.col("with_all")).otherwise(0)).alias("all_terms_pages"),
-            F.sum("with_one").alias("any_term_pages"),
-        )
+        F.count_if(_shared_terms() == 1).alias("any_term_pages"),
     )
+    all_terms_pages = F.when(F.col("whole"), F.col("with_all")).otherwise(0).alias("all_terms_pages")
+    counts = parts.join(per_probe, "probe_key").select("search_key", all_terms_pages, "any_term_pages")
+    if long_matches is not None:
+        counts = counts.union(long_matches.select("search_key", F.col("has_all").cast("int"), F.lit(1)))
+    return counts.groupBy("search_key").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))

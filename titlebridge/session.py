@@ -20,13 +20,21 @@ _JOB_SETTINGS = {
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the jobs' defaults to a session, leaving alone every setting that its owner has chosen."""
     # A link table has a folder per language pair; listing them needs one task per core, not one per folder.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
-    for name, value in (_JOB_SETTINGS | listing).items():
+    settings = _JOB_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
+    if is_local(spark):
+        # Streams keep one state store per shuffle partition, and adaptive execution cannot merge those.
+        settings["spark.sql.shuffle.partitions"] = str(cores(spark))
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def cores(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
@@ -46,11 +54,12 @@ def local_session(threads: int | str = "*", memory: str = "8g") -> SparkSession:
         SparkSession.builder.master(f"local[{threads}]")
         .appName("titlebridge")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
