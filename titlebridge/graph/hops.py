@@ -35,6 +35,17 @@ def _finish_search(arcs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(list(found.values()), columns=["node", "seed", "hops"], dtype="int64")
 
 
+def _finish_small_pieces(
+    arcs: DataFrame, arc_count: int, frontier: DataFrame, max_task_edges: int
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes of the small connected pieces with their hops from the frontier, and the arcs of the other pieces."""
+    pieces, is_small = with_components(arcs, max_task_edges), F.col("component_edges") <= max_task_edges
+    small = pieces.where(is_small).join(frontier.toDF("src", "seed"), "src", "left").fillna(_UNREACHED, ["seed"])
+    bundles = bundled(small, "component", arc_count, max_task_edges)
+    finished = bundles.applyInPandas(_finish_search, "node BIGINT, seed BIGINT, hops INT")
+    return finished, pieces.where(~is_small).select("src", "dst")
+
+
 def nearest_seeds(arcs: DataFrame, seeds: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """``node, seed, hops`` for each other node that ``src, dst`` arcs reach from a seed; the smallest seed wins ties.
 
@@ -49,26 +60,16 @@ def nearest_seeds(arcs: DataFrame, seeds: DataFrame, max_task_edges: int = MAX_T
     frontier = seeds.select("node", F.col("node").alias("seed"))
     arcs, found = into_unsettled(arcs, frontier), []
     for hops in count(1):
-        leaving = arcs.join(frontier.toDF("src", "seed"), "src")
-        frontier, reached = materialize_counted(
-            leaving.groupBy(F.col("dst").alias("node")).agg(F.min("seed").alias("seed"))
-        )
+        arriving = arcs.join(frontier.toDF("src", "seed"), "src").groupBy(F.col("dst").alias("node"))
+        frontier, reached = materialize_counted(arriving.agg(F.min("seed").alias("seed")))
         found.append(frontier.withColumn("hops", F.lit(hops)))
         if not reached:
             break
         arcs, left = materialize_counted(into_unsettled(arcs, frontier))
         if left and hops.bit_count() == 1:
-            pieces, is_small = with_components(arcs, max_task_edges), F.col("component_edges") <= max_task_edges
-            small = (
-                pieces.where(is_small)
-                .join(frontier.toDF("src", "seed"), "src", "left")
-                .fillna(_UNREACHED, ["seed"])
-            )
-            finished = bundled(small, "component", left, max_task_edges).applyInPandas(
-                _finish_search, "node BIGINT, seed BIGINT, hops INT"
-            )
+            finished, large_pieces = _finish_small_pieces(arcs, left, frontier, max_task_edges)
             found.append(finished.withColumn("hops", F.col("hops") + hops))
-            arcs, left = materialize_counted(pieces.where(~is_small).select("src", "dst"))
+            arcs, left = materialize_counted(large_pieces)
         if not left:
             break
     return reduce(DataFrame.unionByName, found)

@@ -50,13 +50,13 @@ def _recommend(model: Broadcast, k: int, batches: Iterator[pd.DataFrame]) -> Ite
     for pages in batches:
         # The last column takes the codes that the model does not know.
         linked = np.zeros((len(pages), len(langs) + 1), bool)
-        linked[
-            np.repeat(np.arange(len(pages)), pages["langs"].map(len)), langs.get_indexer(pages["langs"].explode())
-        ] = True
+        page_of_link = np.repeat(np.arange(len(pages)), pages["langs"].map(len))
+        linked[page_of_link, langs.get_indexer(pages["langs"].explode())] = True
         scores = np.zeros(linked.shape)
         scores[:, : len(weights)] = linked[:, : len(weights)] @ weights
         barred = linked.copy()
         barred[np.arange(len(pages)), langs.get_indexer(pages["source_lang"])] = barred[:, -1] = True
+        # The languages are in order of popularity, which a stable sort keeps among equal scores.
         order = np.argsort(np.where(barred, np.inf, -scores.round(9)), axis=1, kind="stable")[:, :k]
         yield pages.assign(langs=[langs.values[top[~bars[top]]] for top, bars in zip(order, barred)])
 

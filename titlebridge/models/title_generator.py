@@ -78,6 +78,7 @@ class TitleGenerator:
 
     def _translate_words(self, words: DataFrame) -> DataFrame:
         """``target_term`` and ``confidence`` for known words, and for the other ones among ``words``."""
+        # A perfect association that was seen only once is trusted at 80%.
         trust = F.col("dice") * F.col("together") / (F.col("together") + 0.25)
         known = self._lexicon.select(
             *SOURCE_TERM, "target_term", trust.alias("confidence"), F.lit(False).alias("guessed")

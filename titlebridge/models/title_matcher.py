@@ -22,8 +22,8 @@ from titlebridge.sources.schemas import LINK_KEY
 # An exchange of letters must make up this share of all exchanges, so there are at most fifty.
 _MIN_EXCHANGE_SHARE = 0.02
 
-_LONGEST_ENDING = 2
-_SHORTEST_STEM = 3
+# A word's last one or two letters, where at least three remain.
+_ENDINGS = (r"(?<=\p{L}{3})\p{L}(?= |\z)", r"(?<=\p{L}{3})\p{L}{2}(?= |\z)")
 
 
 def _squeezed(text: Column | str) -> Column:
@@ -42,9 +42,8 @@ def train(examples: DataFrame, folder: str) -> None:
         .groupBy(F.array_max(spellings)["letters"].alias("variant"), F.array_min(spellings)["letters"].alias("plain"))
         .count()
     )
-    write_folder(
-        counts.where(F.col("count") >= _MIN_EXCHANGE_SHARE * counts.agg(F.sum("count")).scalar()), f"{folder}/exchanges"
-    )
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    write_folder(counts.where(share >= _MIN_EXCHANGE_SHARE), f"{folder}/exchanges")
 
 
 class TitleMatcher:
@@ -58,22 +57,17 @@ class TitleMatcher:
     def _stems(self, words: Column) -> Column:
         """Each word in neutral spelling, whole and with every ending that it might have cut off."""
         text = F.array_join(words, " ")
-        endings = (
-            rf"(?<=\p{{L}}{{{_SHORTEST_STEM}}})\p{{L}}{{{size}}}(?= |\z)" for size in range(1, _LONGEST_ENDING + 1)
-        )
-        stems = F.concat_ws(" ", text, *(F.regexp_replace(text, ending, "") for ending in endings))
+        stems = F.concat_ws(" ", text, *(F.regexp_replace(text, ending, "") for ending in _ENDINGS))
         for exchange in self._exchanges:
             stems = F.replace(stems, F.lit(exchange.variant), F.lit(exchange.plain))
         return F.array_distinct(F.array_remove(F.split(_squeezed(stems), " "), ""))
 
     def match(self, wanted: DataFrame, pages: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
         """Add ``predicted_page_id`` and its ``score`` to ``source_lang, page_id, target_lang`` rows; null for none."""
-        articles = indexing.analyse_titles(
-            pages.where(is_article() & F.col("lang").isin(*main_langs)), COMBINED_ANALYZER
-        )
-        words = with_source_page(wanted.select(*LINK_KEY), articles, "terms").withColumn(
-            "source_term", F.explode("terms")
-        )
+        main_articles = pages.where(is_article() & F.col("lang").isin(*main_langs))
+        articles = indexing.analyse_titles(main_articles, COMBINED_ANALYZER)
+        titled = with_source_page(wanted.select(*LINK_KEY), articles, "terms")
+        words = titled.withColumn("source_term", F.explode("terms"))
         bilingual = words.join(self._lexicon, SOURCE_TERM, "left").groupBy(*LINK_KEY)
         both_spellings = F.concat(F.collect_set("source_term"), F.collect_set("target_term"))
         stemmed, searches = concurrently(
@@ -84,7 +78,6 @@ class TitleMatcher:
         index = indexing.index_titles(stemmed)
         searches = matching.with_search_key(searches.withColumn("lang", F.col("target_lang")), index)
         hits = matching.rank_any_term(searches, index, matching.COMBINED_BM25, k=1)
-        found = searches.join(
-            hits.select("search_key", F.col("page_id").alias("predicted_page_id"), "score"), "search_key"
-        )
+        predictions = hits.select("search_key", F.col("page_id").alias("predicted_page_id"), "score")
+        found = searches.join(predictions, "search_key")
         return wanted.join(found.select(*LINK_KEY, "predicted_page_id", "score"), LINK_KEY, "left")

@@ -15,7 +15,6 @@ from titlebridge.functions.titles import after_first_colon, display_title, in_co
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs, between_languages, pair_table, reverse_pair
 from titlebridge.operators.ranking import top_k
 from titlebridge.operators.translations import as_source, with_source_page
-from titlebridge.scratch import materialize
 from titlebridge.sources.schemas import LINK_KEY
 
 AUDITED_TITLE = [*PAIR, "source_title"]
@@ -25,7 +24,7 @@ _NAMED = ["target_lang", "target_key"]
 
 def audited_links(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
     """Links between main wikis that leave one of ``pages``, with its ``source_title`` and their ``target_key``."""
-    between = links.select(*LINK_KEY, "target_title").where(between_languages(main_langs))
+    between = links.where(between_languages(main_langs))
     joined = with_source_page(between, pages, F.col("title").alias("source_title"), "namespace_id")
     return joined.withColumn("target_key", title_key("target_title"))
 
@@ -46,10 +45,10 @@ def _as_backlinks(audited: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(audited: DataFrame, target_pages: DataFrame, links: DataFrame, main_langs: Langs) -> DataFrame:
+def outcomes_of(audited: DataFrame, target_pages: DataFrame, links_back: DataFrame) -> DataFrame:
+    """:func:`title_outcomes` of some audited links, given the pages they name and the audited links of those."""
     namesakes = _as_targets(target_pages).groupBy(*_NAMED).agg(F.count("*").alias("found"))
-    backlinks = _as_backlinks(audited_links(target_pages, links, main_langs))
-    linking_back = backlinks.groupBy(*PAIR, "target_key").agg(F.count("*").alias("linking_back"))
+    linking_back = _as_backlinks(links_back).groupBy(*PAIR, "target_key").agg(F.count("*").alias("linking_back"))
     named = audited.groupBy(*AUDITED_TITLE, "target_key").agg(F.count("*").alias("links"))
     return (
         named.join(namesakes, _NAMED)
@@ -68,7 +67,8 @@ def _outcomes(audited: DataFrame, target_pages: DataFrame, links: DataFrame, mai
 
 def title_outcomes(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
     """Per language pair and source title with paths: its pages, its paths and whether it is ``dead``."""
-    return _outcomes(audited_links(pages, links, main_langs), pages, links, main_langs)
+    audited = audited_links(pages, links, main_langs)
+    return outcomes_of(audited, pages, audited)
 
 
 def dead_titles(outcomes: DataFrame) -> DataFrame:
@@ -153,28 +153,6 @@ def backlink_repairs(pages: DataFrame, links: DataFrame, main_langs: Langs = MAI
     return repairs.join(existing, LINK_KEY, "left_anti").select(*LINK_KEY, "target_title")
 
 
-def _pages_titled(pages: DataFrame, titles: DataFrame) -> DataFrame:
-    return pages.join(titles.toDF("lang", "title").distinct(), ["title", "lang"], "left_semi")
-
-
-def audit_after_edits(
-    edits: DataFrame, pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS
-) -> DataFrame:
-    """Whether each title that edited ``links`` can affect is now ``dead``; null if it has no path left.
-
-    An edit affects the title of its own page and the titles that lead to that page. Only their paths are
-    followed and counted.
-    """
-    edited = materialize(audited_links(pages, edits, main_langs).select(*AUDITED_TITLE).distinct())
-    reached = reverse_pair(edited).withColumnRenamed("source_title", "target_key")
-    incoming = links.withColumn("target_key", title_key("target_title")).join(reached, reached.columns, "left_semi")
-    affected = materialize(audited_links(pages, incoming, main_langs).select(*AUDITED_TITLE).union(edited).distinct())
-    sources = _pages_titled(pages, affected.select("source_lang", "source_title"))
-    outgoing = materialize(audited_links(sources, links, main_langs))
-    outcomes = _outcomes(outgoing, _pages_titled(pages, outgoing.select(*_NAMED)), links, main_langs)
-    return affected.join(outcomes, AUDITED_TITLE, "left").select(*AUDITED_TITLE, "dead")
-
-
 def compare_dead_titles(before: DataFrame, now: DataFrame) -> DataFrame:
     """Each title that is in either list of dead titles, with ``dead_before`` and ``dead_now``."""
     old = before.select(*AUDITED_TITLE, F.lit(True).alias("dead_before"))

@@ -16,6 +16,7 @@ from titlebridge.functions.text import (
 )
 from titlebridge.functions.titles import display_title
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
+from titlebridge.operators.joins import measure
 
 # Each term's postings are spread over this many join keys, so that a very common term is not one task's work.
 SHARDS = 32
@@ -61,11 +62,17 @@ def page_shard() -> Column:
 
 
 def join_postings(terms: DataFrame, index: Index) -> DataFrame:
-    """Join rows that hold a ``term`` and its ``shards`` from the vocabulary with that term's postings."""
+    """Join rows that hold a ``term`` and its ``shards`` from the vocabulary with that term's postings.
+
+    Few rows are broadcast, and the postings stay where they are. Many are shuffled to each shard of their term.
+    """
+    terms, is_small = measure(terms)
+    if is_small:
+        return F.broadcast(terms.drop("shards")).join(index.postings, ["term", *index.scope])
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1)))
     sharded = terms.withColumn("shard", every_shard).where(F.getbit("shards", F.col("shard")) == 1).drop("shards")
     postings = index.postings.withColumn("shard", page_shard())
-    return sharded.join(postings, ["term", "shard", *index.scope]).drop("shard")
+    return sharded.hint("merge").join(postings, ["term", "shard", *index.scope]).drop("shard")
 
 
 def _invert(documents: DataFrame, texts: DataFrame, scope: Sequence[str]) -> Index:

@@ -68,9 +68,11 @@ def with_search_key(searches: DataFrame, index: Index) -> DataFrame:
 
 def _known_terms(searches: DataFrame, index: Index, model: Bm25) -> DataFrame:
     """Per distinct search, the ``size`` of its list of terms, and the ``known`` ones among them, rarest first."""
-    terms = searches.select("search_key", *index.scope, F.size("wanted").alias("size"), F.inline("wanted")).distinct()
+    # A plain inline would make Spark analyse every text twice, first only to see whether it has any terms.
+    terms = searches.select("search_key", *index.scope, F.size("wanted").alias("size"), F.inline_outer("wanted"))
     # The corpus has one row per main language or title field.
-    known = terms.join(index.vocabulary, ["term", index.collection]).join(F.broadcast(index.corpus), index.collection)
+    corpus = F.broadcast(index.corpus)
+    known = terms.distinct().join(index.vocabulary, ["term", index.collection]).join(corpus, index.collection)
     weight = F.col("boost") * model.idf(F.col("df"), F.col("documents"))
     return known.groupBy("search_key", *index.scope, "size", "mean_terms").agg(
         F.sort_array(F.collect_list(F.struct("df", "term", "shards", weight.alias("weight")))).alias("known")

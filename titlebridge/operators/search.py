@@ -10,6 +10,7 @@ from titlebridge.functions.text import COMBINED_ANALYZER, TITLE_ANALYZER
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators import matching
 from titlebridge.operators.indexing import Index
+from titlebridge.operators.joins import broadcast_if_small
 from titlebridge.operators.matching import COMBINED_BM25, TITLE_BM25, TOP_HITS
 from titlebridge.sources.schemas import LINK_KEY, PAGE_KEY
 
@@ -38,7 +39,7 @@ def search_titles(requests: DataFrame, index: Index, k: int = TOP_HITS, keep_mis
     With ``keep_misses``, a request that finds nothing gives one row with these columns null.
     """
     searches = _title_searches(requests, index)
-    ranked = matching.rank_all_terms(searches, index, TITLE_BM25, k)
+    ranked = broadcast_if_small(matching.rank_all_terms(searches, index, TITLE_BM25, k))
     hits = ranked.join(index.documents, PAGE_KEY).select("search_key", "hit_rank", "page_id", "title", "score")
     return searches.join(hits, "search_key", "left" if keep_misses else "inner").drop("search_key", "lang", "wanted")
 
@@ -65,7 +66,7 @@ def search_translations(requests: DataFrame, index: Index, k: int = TOP_HITS) ->
     ways = F.array(way(FORWARD, "original_title", *PAIR), way(REVERSE, "translated", *reversed(PAIR)))
     worded = requests.withColumn("wanted", matching.equally_wanted(COMBINED_ANALYZER.terms("query_text")))
     searches = matching.with_search_key(worded.dropna(subset=PAIR).select("query_id", "wanted", F.inline(ways)), index)
-    hits = matching.rank_any_term(searches, index, COMBINED_BM25, k).join(index.documents, LINK_KEY)
+    hits = broadcast_if_small(matching.rank_any_term(searches, index, COMBINED_BM25, k)).join(index.documents, LINK_KEY)
     return searches.select("search_key", "query_id", "direction").join(hits, "search_key").select(
         "query_id", "direction", "hit_rank", "page_id", "original_title", "translated", "score"
     )

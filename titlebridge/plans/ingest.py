@@ -1,8 +1,7 @@
 """Loading folders of SQL dumps into a store."""
 
 from collections.abc import Sequence
-from itertools import groupby
-from operator import attrgetter
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,26 +24,20 @@ class IndexExistsError(FileExistsError):
     """A load would replace an index without having been told to."""
 
 
-def replace_wikis(
-    store: Store, page_lines: DataFrame | None, link_lines: DataFrame | None, link_layout: Table = LINKS_BY_PAIR
-) -> list[DataFrame | None]:
-    """Replace the pages and the links of each wiki that has any in the given dump lines; return both as loaded."""
+def load_pages(store: Store, lines: DataFrame) -> DataFrame:
+    """Replace the stored pages of each wiki that has any in the dump lines; return the new pages."""
+    with store.transaction():
+        return store.replace_partitions(PAGES, parse_pages(lines))
 
-    def load(table: Table, parse, lines: DataFrame | None):
-        return lambda: None if lines is None else store.replace_partitions(table, parse(lines))
 
+def load_links(store: Store, lines: DataFrame, layout: Table = LINKS_BY_PAIR) -> DataFrame:
+    """Replace the stored links of each wiki that has any in the dump lines; return the new links."""
     with store.transaction():
-        return concurrently(
-            store.spark, load(PAGES, parse_pages, page_lines), load(link_layout, parse_links, link_lines)
-        )
-
+        return store.replace_partitions(layout, parse_links(lines))
 
-def _load_files(store: Store, files: Sequence[DumpFile]) -> list[DataFrame | None]:
-    def lines(table: str) -> DataFrame | None:
-        chosen = [file for file in files if file.table == table]
-        return read_dump_lines(store.spark, chosen) if chosen else None
 
-    return replace_wikis(store, lines(PAGE_TABLE), lines(LINK_TABLE))
+def _lines_of(store: Store, files: Sequence[DumpFile], table: str) -> DataFrame:
+    return read_dump_lines(store.spark, [file for file in files if file.table == table])
 
 
 def load_dumps(
@@ -67,20 +60,25 @@ def load_dumps(
     """
     if pages_only and links_only:
         raise ValueError("pages_only and links_only exclude each other")
-    index = COMBINED_INDEX if combined_index else None if links_only else TITLE_INDEX
-    skipped = LINK_TABLE if pages_only else PAGE_TABLE if links_only else None
-    files = [file for file in list_dump_folder(store.spark, dump_folder) if file.table != skipped]
+    files = list_dump_folder(store.spark, dump_folder)
+
+    def pages_and_title_index() -> None:
+        if not links_only:
+            load_pages(store, _lines_of(store, files, PAGE_TABLE))
+            if not combined_index:
+                build_title_index(store, store.read(PAGES), main_langs)
+
+    def links() -> DataFrame | None:
+        return None if pages_only else load_links(store, _lines_of(store, files, LINK_TABLE))
+
     with store.transaction():
-        if index and store.holds(index.documents) and not replace_index:
+        index = COMBINED_INDEX if combined_index else TITLE_INDEX
+        if (combined_index or not links_only) and store.holds(index.documents) and not replace_index:
             raise IndexExistsError(f"{store.root} already holds this index; set replace_index to rebuild it")
-        _, links = _load_files(store, files)
-        if index is COMBINED_INDEX:
+        _, loaded_links = concurrently(store.spark, pages_and_title_index, links)
+        if combined_index:
             build_translation_index(store, translation_documents(store.read(PAGES), store.read(LINKS), main_langs))
-        elif index is TITLE_INDEX:
-            build_title_index(store, store.read(PAGES), main_langs)
-        if links is None and not pages_only:
-            links = store.read(LINKS).limit(0)
-        update_manifest(store, links)
+        update_manifest(store, loaded_links)
 
 
 def stored_titles(store: Store) -> DataFrame:
@@ -114,14 +112,29 @@ def _record(store: Store, files: Sequence[DumpFile]) -> None:
     ]
     listed = literal_table(store.spark, records, "file_name STRING, lang STRING, table_name STRING, fingerprint STRING")
     lines = read_dump_lines(store.spark, files).groupBy("file_name").agg(F.count("*").alias("line_count"))
-    touched = F.col("lang").isin({file.lang for file in files}) & F.col("table_name").isin(
-        {file.table for file in files}
-    )
+    langs, tables = {file.lang for file in files}, {file.table for file in files}
+    touched = F.col("lang").isin(langs) & F.col("table_name").isin(tables)
     rows = stored_titles(store).where(touched).groupBy("table_name", "lang").agg(F.count("*").alias("stored_rows"))
     entries = listed.join(lines, "file_name", "left").join(rows, ["table_name", "lang"], "left").fillna(0)
     store.add(DUMP_LEDGER, entries.withColumn("status", F.when(F.col("lang").isNull(), "ignored").otherwise("loaded")))
 
 
+def _unfinished(store: Store, files: Sequence[DumpFile]) -> tuple[list[list[DumpFile]], list[DumpFile]]:
+    """The dumps, each with all its files, and the other files that the ledger lacks or knows in another version."""
+    recorded = dict(store.read(DUMP_LEDGER).select("file_name", "fingerprint").collect())
+    new = [file for file in files if recorded.get(file.name) != file.fingerprint]
+    wanted = sorted({(file.table, file.lang) for file in new if file.table})
+    dumps = [[file for file in files if (file.table, file.lang) == dump] for dump in wanted]
+    return dumps, [file for file in new if not file.table]
+
+
+def _load_and_record(store: Store, files: Sequence[DumpFile]) -> None:
+    for table, load in ((PAGE_TABLE, load_pages), (LINK_TABLE, load_links)):
+        if any(file.table == table for file in files):
+            load(store, _lines_of(store, files, table))
+    _record(store, files)
+
+
 def resume_load(store: Store, dump_folder: str, dumps_per_commit: int = 16, max_dumps: int | None = None) -> bool:
     """Load the dumps that the store's ledger does not list yet, and say whether the folder is now finished.
 
@@ -129,29 +142,22 @@ def resume_load(store: Store, dump_folder: str, dumps_per_commit: int = 16, max_
     load may stop anywhere and be run again; ``max_dumps`` makes it stop early on purpose. The manifest is
     written by the commit that finishes the folder, which also records the files that are no dumps.
     """
-    recorded = {tuple(row) for row in store.read(DUMP_LEDGER).select("file_name", "fingerprint").collect()}
-
-    def is_new(file: DumpFile) -> bool:
-        return (file.name, file.fingerprint) not in recorded
-
-    files, dump_of = list_dump_folder(store.spark, dump_folder), attrgetter("table", "lang")
-    strays = [file for file in files if not file.table and is_new(file)]
-    dumps = [list(group) for _, group in groupby(sorted((file for file in files if file.table), key=dump_of), dump_of)]
-    pending = [dump for dump in dumps if any(map(is_new, dump))]
+    files = list_dump_folder(store.spark, dump_folder)
+    pending, strays = _unfinished(store, files)
+    if not pending and not strays and store.holds(MANIFEST):
+        return True
     due = pending[:max_dumps]
     finishes = len(due) == len(pending)
-
-    commits = [sum(due[start : start + dumps_per_commit], []) for start in range(0, len(due), dumps_per_commit)]
-    if finishes and not commits and (strays or not store.holds(MANIFEST)):
-        commits = [[]]
+    commits = [list(chain(*due[start : start + dumps_per_commit])) for start in range(0, len(due), dumps_per_commit)]
+    closing = commits.pop() if finishes and commits else []
     for chosen in commits:
-        is_last = finishes and chosen is commits[-1]
         with store.transaction():
-            _load_files(store, chosen)
-            _record(store, chosen + strays if is_last else chosen)
-            if is_last:
-                linked = [file.lang for file in files if file.table == LINK_TABLE]
-                update_manifest(store, store.read(LINKS).where(F.col("source_lang").isin(linked)))
+            _load_and_record(store, chosen)
+    if finishes:
+        linked = [file.lang for file in files if file.table == LINK_TABLE]
+        with store.transaction():
+            _load_and_record(store, closing + strays)
+            update_manifest(store, store.read(LINKS).where(F.col("source_lang").isin(linked)))
     return finishes
 
 

@@ -65,7 +65,12 @@ def reingest_replace_wikis(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = new_store(spark, {PAGES: inputs.pages(), LINKS: inputs.links()})
     part = ["table_name", "lang", "target_lang"]
     before = ingest.stored_titles(store).groupBy(*part).agg(F.count("*").alias("rows_before"))
-    pages, links = ingest.replace_wikis(store, inputs.dump_lines(), inputs.dump_lines(), LINKS)
+    with store.transaction():
+        pages, links = concurrently(
+            spark,
+            partial(ingest.load_pages, store, inputs.dump_lines()),
+            partial(ingest.load_links, store, inputs.dump_lines(), LINKS),
+        )
     after = ingest.stored_titles(store).groupBy(*part).agg(F.count("*").alias("rows_after"))
     dumped = pages.select(F.lit(PAGE_TABLE), "lang").union(links.select(F.lit(LINK_TABLE), "source_lang"))
     replaced = dumped.toDF("table_name", "lang").distinct().withColumn("replaced", F.lit(True))

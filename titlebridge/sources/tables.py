@@ -173,6 +173,15 @@ SESSIONS = Table(
     "sessions", f"{_ACTIVITY}, distinct_texts BIGINT", key=("caller_id", "first_at"), live="requests IS NOT NULL"
 )
 
+# The links between main wikis with the titles at both ends, so that either end can be looked up.
+AUDITED_LINKS = Table(
+    "audited_links",
+    f"{schemas.LINKS}, source_title STRING, namespace_id INT, target_key STRING, {_ORIGIN}",
+    key=(*schemas.LINK_KEY, "source_title"),
+    merge=_newest_origin,
+    live="target_title IS NOT NULL",
+)
+
 DEAD_TITLES = Table(
     "dead_titles",
     "source_lang STRING, target_lang STRING, source_title STRING, dead BOOLEAN",
