@@ -48,8 +48,8 @@ def assert_frequent_terms(found, counts):
 def test_frequent_terms(spark, folder):
     truth = exact(
         folder,
-        f"""SELECT target_lang, term FROM wiki_links
-        JOIN ({statement("text_terms")}) ON splitter = 'combined' AND text = target_title""",
+        f"""WITH terms AS MATERIALIZED ({statement("text_terms")})
+        SELECT target_lang, term FROM wiki_links JOIN terms ON text = target_title WHERE splitter = 'combined'""",
     )
     assert_frequent_terms(rows(estimates.approx_frequent_terms(spark, folder)), Counter(truth))
 

@@ -80,8 +80,10 @@ def test_the_one_wrong_link_between_two_concepts_is_cut(spark, tmp_path):
     wikis = ["cs", "fi", "sk"]
     edges = [((a, number), (b, number)) for number in (1, 2) for a in wikis for b in [*wikis, "en"] if a != b]
     edges[edges.index((("sk", 1), ("en", 1)))] = (("sk", 1), ("en", 2))
-    found = graphs.concept_split(spark, wiki_from(tmp_path, edges))
-    assert rows(found) == [("sk", 1, "en", "T1", "T2", "cs", "T1", "cs", "T2")]
+    folder = wiki_from(tmp_path, edges)
+    assert rows(graphs.concept_split(spark, folder)) == [("sk", 1, "en", "T1", "T2", "cs", "T1", "cs", "T2")]
+    members = [(lang, title, "cs", title, 4) for lang in sorted([*wikis, "en"]) for title in ("T1", "T2")]
+    assert rows(graphs.concept_groups(spark, folder)) == members
 
 
 @pytest.mark.parametrize("max_block_edges", [40, 10_000])

@@ -60,9 +60,8 @@ def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES)
         offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src")
         mappings.append(materialize(offers.groupBy("node").agg(F.min_by("src", luck("src", seed)).alias("label"))))
         contracted = relabel(edges.select("src", "dst"), mappings[-1]).where(F.col("src") != F.col("dst"))
-        ends = F.when(
-            luck("src", seed + 1) < luck("dst", seed + 1), F.array("src", "dst")
-        ).otherwise(F.array("dst", "src"))
+        luckier_first = luck("src", seed + 1) < luck("dst", seed + 1)
+        ends = F.when(luckier_first, F.array("src", "dst")).otherwise(F.array("dst", "src"))
         edges, left = materialize_counted(contracted.select(ends[0].alias("src"), ends[1].alias("dst")).distinct())
         if left <= max_task_edges:
             break

@@ -141,13 +141,21 @@ def split_concepts(graph: TitleGraph, max_block_edges: int = MAX_BLOCK_EDGES) ->
         edges = relabel(edges.select("src", "dst", "links"), groups)
 
 
+def _first_of_group(groups: DataFrame) -> DataFrame:
+    firsts = groups.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias("group_size"))
+    return groups.join(firsts, "label").select("node", "first", "group_size")
+
+
+def group_members(graph: TitleGraph, groups: DataFrame) -> DataFrame:
+    """Each title with the smallest title of its group and the group's size."""
+    named = _first_of_group(groups).join(graph.named("first", "group_lang", "group_title"), "first")
+    return graph.nodes.join(named, "node").select("lang", "title", "group_lang", "group_title", "group_size")
+
+
 def cut_links(graph: TitleGraph, links: DataFrame, groups: DataFrame) -> DataFrame:
     """The graph's ``links`` that run between two ``groups``, each group named by its smallest title."""
-    firsts = groups.groupBy("label").agg(F.min("node").alias("first"))
-    first_of = groups.join(firsts, "label").select("node", "first")
-    cut = graph.edges.join(first_of.toDF("src", "source_group"), "src").join(
-        first_of.toDF("dst", "target_group"), "dst"
-    )
+    firsts = _first_of_group(groups).drop("group_size")
+    cut = graph.edges.join(firsts.toDF("src", "source_group"), "src").join(firsts.toDF("dst", "target_group"), "dst")
     cut = cut.where(F.col("source_group") != F.col("target_group"))
     names = []
     for group in ("source_group", "target_group"):

@@ -47,11 +47,9 @@ def with_node_numbers(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def title_graph(pages: DataFrame, links: DataFrame) -> TitleGraph:
     """Build the graph. Nodes are numbered rather than hashed, because hashes of billions of titles collide."""
-    named = materialize(
-        graph_links(pages, links).groupBy(*_ENDS["src"], *_ENDS["dst"]).agg(F.count("*").alias("links"))
-    )
+    by_ends = graph_links(pages, links).groupBy(*_ENDS["src"], *_ENDS["dst"])
+    named = materialize(by_ends.agg(F.count("*").alias("links")))
     titles = named.select(*_ENDS["src"]).union(named.select(*_ENDS["dst"])).toDF("lang", "title").distinct()
-    nodes, size = materialize_counted(
-        titles.orderBy("lang", "title").withColumn("node", F.monotonically_increasing_id())
-    )
+    numbered = titles.orderBy("lang", "title").withColumn("node", F.monotonically_increasing_id())
+    nodes, size = materialize_counted(numbered)
     return TitleGraph(nodes, materialize(with_node_numbers(named, nodes).select("src", "dst", "links")), size)

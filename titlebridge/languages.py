@@ -32,6 +32,11 @@ def between_languages(langs: Langs) -> Column:
     return source.isin(*langs) & target.isin(*langs) & (source != target)
 
 
+def each_other_language(langs: Langs, own: str) -> Column:
+    """A generator that repeats a row once for each of ``langs`` but the one in its column ``own``."""
+    return F.explode(F.array_remove(F.lit(list(langs)), F.col(own)))
+
+
 def reverse_pair(rows: DataFrame) -> DataFrame:
     """Swap ``source_lang`` and ``target_lang``."""
     return rows.withColumns({"source_lang": F.col("target_lang"), "target_lang": F.col("source_lang")})

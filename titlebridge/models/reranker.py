@@ -54,10 +54,8 @@ def _with_features(hits: DataFrame, popularity: DataFrame, own_picks: Column) ->
 def train(hits: DataFrame, picks: DataFrame, folder: str) -> None:
     """Learn from the :func:`describe_hits` of requests that led to a pick, and save the model to a new folder."""
     labelled = hits.join(opened_pages(picks).withColumn("label", F.lit(1)), ["query_id", *SOURCE_PAGE], "left")
-    judged = labelled.withColumn(
-        "judged", F.max("label").over(Window.partitionBy("query_id"))
-    ).dropna(subset=["judged"])
-    examples, size = materialize_counted(judged.fillna(0, ["label"]))
+    judged = labelled.withColumn("judged", F.max("label").over(Window.partitionBy("query_id")))
+    examples, size = materialize_counted(judged.dropna(subset=["judged"]).fillna(0, ["label"]))
     picked = examples.where(F.col("label") == 1).groupBy(*SOURCE_PAGE).agg(F.count("*").alias("picks"))
     popularity = publish(picked, f"{folder}/popularity")
     if size:

@@ -12,7 +12,7 @@ from titlebridge.functions.text import fold_accents
 from titlebridge.functions.titles import display_title, is_article
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators.backlinks import audited_links
-from titlebridge.operators.lexicon import SOURCE_TERM, TERM_PAIR, term_associations
+from titlebridge.operators.lexicon import TERM_PAIR, term_associations
 from titlebridge.operators.ranking import best
 from titlebridge.scratch import materialize
 
@@ -24,9 +24,8 @@ def linked_articles(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN
     """Links between main wikis that leave an article and name exactly one, with its id and both titles."""
     articles = pages.where(is_article())
     namesakes = articles.groupBy(F.col("lang").alias("target_lang"), F.col("title").alias("target_key"))
-    sole = namesakes.agg(
-        F.min("page_id").alias("target_page_id"), F.count("*").alias("found")
-    ).where(F.col("found") == 1)
+    counted = namesakes.agg(F.min("page_id").alias("target_page_id"), F.count("*").alias("found"))
+    sole = counted.where(F.col("found") == 1)
     return audited_links(articles, links, main_langs).join(sole, ["target_lang", "target_key"]).select(
         *PAIR,
         "page_id",
@@ -45,12 +44,8 @@ def corresponding_words(examples: DataFrame) -> DataFrame:
     likeness = 1 - F.levenshtein(source, target) / F.greatest(F.length(source), F.length(target))
     scored = materialize(term_associations(examples, min_together=1).withColumn("likeness", likeness))
     fit = (F.col("dice") + F.col("likeness")).desc()
-    forward, backward = (
-        best(scored, SOURCE_TERM, [fit, "target_term"]),
-        best(
-            scored, [*PAIR, "target_term"], [fit, "source_term"]
-        ),
-    )
+    forward = best(scored, ["source_term", *PAIR], [fit, "target_term"])
+    backward = best(scored, ["target_term", *PAIR], [fit, "source_term"])
     return forward.join(backward, TERM_PAIR, "left_semi")
 
 

@@ -5,14 +5,22 @@ in any namespace. It *works* if that page has any link to the source language. A
 has paths but none works; the failing paths of other titles are *masked*.
 
 Many pages may share a title and many links may name it, so paths multiply. Only :func:`backlink_paths` lists
-them; everything else counts pages per title first and multiplies the counts.
+them, as its last step; everything else counts pages per title first and multiplies the counts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions.titles import after_first_colon, display_title, in_content_namespace, is_article, title_key
-from titlebridge.languages import MAIN_LANGS, PAIR, Langs, between_languages, pair_table, reverse_pair
+from titlebridge.languages import (
+    MAIN_LANGS,
+    PAIR,
+    Langs,
+    between_languages,
+    each_other_language,
+    pair_table,
+    reverse_pair,
+)
 from titlebridge.operators.ranking import top_k
 from titlebridge.operators.translations import as_source, with_source_page
 from titlebridge.sources.schemas import LINK_KEY
@@ -92,11 +100,12 @@ def backlink_paths(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_
     backlinks = _as_backlinks(audited)
     alive = audited.join(backlinks.select(*PAIR, "target_key").distinct(), [*PAIR, "target_key"], "left_semi")
     alive = alive.select(*AUDITED_TITLE).distinct().withColumn("alive", F.lit(True))
+    targets = _as_targets(pages).withColumn("source_lang", each_other_language(main_langs, "target_lang"))
+    ends = targets.join(backlinks.drop("target_key"), ["target_page_id", *PAIR], "left")
     state = F.when(F.col("back_title").isNotNull(), "working").when(F.col("alive"), "masked").otherwise("dead")
     return (
         audited.join(alive, AUDITED_TITLE, "left")
-        .join(_as_targets(pages), _NAMED)
-        .join(backlinks.drop("target_key"), [*PAIR, "target_page_id"], "left")
+        .join(ends, ["target_key", *PAIR])
         .select(*PAIR, "page_id", "target_page_id", "source_title", "back_title", state.alias("state"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions.titles import display_title, is_article
-from titlebridge.languages import MAIN_LANGS, PAIR, Langs, between_languages
+from titlebridge.languages import MAIN_LANGS, PAIR, Langs, between_languages, each_other_language
 from titlebridge.operators.ranking import top_k
 from titlebridge.operators.translations import SOURCE_PAGE, as_source, is_translation
 from titlebridge.scratch import materialize
@@ -30,12 +30,9 @@ def translation_coverage(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 def untranslated_articles(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
     """Each article of a main wiki, with its ``title``, once per other main language to which it has no link."""
-    articles = as_source(
-        pages.where(is_article() & F.col("lang").isin(*main_langs)), display_title("title").alias("title")
-    )
-    wanted = articles.withColumn(
-        "target_lang", F.explode(F.array_remove(F.lit(list(main_langs)), F.col("source_lang")))
-    )
+    articles = as_source(pages.where(is_article() & F.col("lang").isin(*main_langs)), "title")
+    titled = articles.withColumn("title", display_title("title"))
+    wanted = titled.withColumn("target_lang", each_other_language(main_langs, "source_lang"))
     return wanted.join(links.where(between_languages(main_langs)), LINK_KEY, "left_anti")
 
 
@@ -79,8 +76,7 @@ def language_overlap(links: DataFrame) -> DataFrame:
     diagonal = shared.where(F.col("lang_a") == F.col("lang_b"))
     pairs = shared.where(F.col("lang_a") < F.col("lang_b"))
     for side in "ab":
-        pairs = pairs.join(
-            diagonal.select(f"lang_{side}", F.col("shared_pages").alias(f"pages_{side}")), f"lang_{side}"
-        )
+        sizes = diagonal.select(f"lang_{side}", F.col("shared_pages").alias(f"pages_{side}"))
+        pairs = pairs.join(sizes, f"lang_{side}")
     jaccard = F.col("shared_pages") / (F.col("pages_a") + F.col("pages_b") - F.col("shared_pages"))
     return pairs.select("lang_a", "lang_b", "pages_a", "pages_b", "shared_pages", jaccard.alias("jaccard"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions.literals import literal_structs
-from titlebridge.scratch import concurrently, materialize, materialize_counted
+from titlebridge.scratch import materialize, materialize_counted
 from titlebridge.session import spread
 
 MAX_EDITS = 2
@@ -87,12 +87,7 @@ def fuzzy_join(
         candidates.append(texts.drop("rest").join(roomy.drop("rest").hint("merge"), ["key", *scope]))
         if not crowded_keys:
             break
-        texts, words = concurrently(
-            words.sparkSession,
-            *(
-                lambda side=side: materialize(side.join(crowded, "key", "left_semi").distinct())
-                for side in (texts, words)
-            ),
-        )
+        texts = materialize(texts.join(crowded, "key", "left_semi").distinct())
+        words = materialize(words.join(crowded, "key", "left_semi").distinct())
     pairs = reduce(DataFrame.unionByName, candidates).drop("key")
     return pairs.withColumn("distance", F.levenshtein("text", "word", MAX_EDITS)).where(F.col("distance") >= 0)

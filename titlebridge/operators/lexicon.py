@@ -62,12 +62,10 @@ def word_alignment(documents: DataFrame, iterations: int = 5) -> DataFrame:
     model = weighted.select(*TERM_PAIR, "probability").distinct()
     for _ in range(iterations):
         share = F.col("copies") * F.col("probability") / F.sum("probability").over(rivals)
-        credits = materialize(
-            weighted.withColumn("share", share).groupBy(*TERM_PAIR).agg(F.sum("share").alias("credit"))
-        )
-        totals = credits.groupBy(*SOURCE_TERM).agg(F.sum("credit").alias("total"))
-        model = credits.join(totals, SOURCE_TERM).select(
-            *TERM_PAIR, (F.col("credit") / F.col("total")).alias("probability")
-        )
+        shares = weighted.withColumn("share", share).groupBy(*TERM_PAIR)
+        credited = materialize(shares.agg(F.sum("share").alias("credit")))
+        totals = credited.groupBy(*SOURCE_TERM).agg(F.sum("credit").alias("total"))
+        probability = F.col("credit") / F.col("total")
+        model = credited.join(totals, SOURCE_TERM).select(*TERM_PAIR, probability.alias("probability"))
         weighted = cells.join(model, TERM_PAIR)
     return model

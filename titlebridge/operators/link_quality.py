@@ -1,5 +1,7 @@
 """Finding links that are faulty, contradictory or missing, and what they should be."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +12,14 @@ from titlebridge.operators.backlinks import audited_links
 from titlebridge.operators.fuzzy_join import fuzzy_join
 from titlebridge.operators.ranking import best, most_common
 from titlebridge.operators.translations import SOURCE_PAGE, as_source, is_translation, with_source_page
-from titlebridge.scratch import materialize
+from titlebridge.scratch import materialize, materialize_counted
 from titlebridge.sources.schemas import LINK_KEY
 
+# A title whose pages give more different translations than this is a hub.
+MAX_BALLOTS_PER_TITLE = 1000
+
+_COUNTERPART = ["via_title", "via_lang"]
+
 
 def _into_stored_wikis(links: DataFrame, pages: DataFrame) -> DataFrame:
     wikis = materialize(pages.select(F.col("lang").alias("target_lang")).distinct())
@@ -51,12 +58,9 @@ def link_faults(pages: DataFrame, links: DataFrame) -> DataFrame:
 
 def namespace_prefixes(pages: DataFrame, links: DataFrame) -> DataFrame:
     """What each language calls each namespace: the most frequent prefix of the links that leave its pages."""
-    prefixed = with_source_page(
-        links.where(has_prefix("target_title")), pages.where(~in_content_namespace()), "namespace_id"
-    )
-    counts = prefixed.groupBy(
-        "target_lang", "namespace_id", F.substring_index("target_title", ":", 1).alias("prefix")
-    ).count()
+    outside, prefix = pages.where(~in_content_namespace()), F.substring_index("target_title", ":", 1)
+    prefixed = with_source_page(links.where(has_prefix("target_title")), outside, "namespace_id")
+    counts = prefixed.groupBy("target_lang", "namespace_id", prefix.alias("prefix")).count()
     return counts.groupBy("target_lang", "namespace_id").agg(
         most_common("prefix", "count").alias("prefix"),
         F.max("count").alias("prefix_links"),
@@ -118,45 +122,71 @@ def translation_disagreements(pages: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def missing_link_suggestions(pages: DataFrame, links: DataFrame) -> DataFrame:
-    """Links that a page lacks but the pages it links to have, each with the title that most of those give.
-
-    Votes are counted once per title and then once per *circle*, the set of titles that a page names, so the
-    many pages that name the same hub share one count. A circle holds at most one title per stored wiki.
-    """
-    counterpart = ["via_lang", "via_title"]
-    ballots = (
+def _ballots(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """How many pages of each title give each translation."""
+    return (
         _content_links(pages, links.where(is_translation()))
         .groupBy(
-            F.col("source_lang").alias("via_lang"),
             F.col("source_title").alias("via_title"),
+            F.col("source_lang").alias("via_lang"),
             "target_lang",
             display_title("target_title").alias("suggested_title"),
         )
         .agg(F.count("*").alias("votes"))
     )
-    names = F.collect_list(F.struct(F.col("target_lang").alias("via_lang"), F.col("target_key").alias("via_title")))
-    members = materialize(
-        _content_links(pages, _into_stored_wikis(links, pages))
+
+
+def _winners(tallies: DataFrame, voter: Sequence[str], counted: str) -> DataFrame:
+    """Per voter and language, the title with most ``votes``, and the sum of ``counted`` as ``all_votes``."""
+    return tallies.groupBy(*voter, "target_lang").agg(
+        most_common("suggested_title", "votes").alias("suggested_title"),
+        F.max("votes").alias("votes"),
+        F.sum(counted).alias("all_votes"),
+    )
+
+
+def _winners_with_hubs(named: DataFrame, ballots: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each page's winners, without handing it all the ballots of the ``hubs`` among the titles it has ``named``.
+
+    Those are counted once per distinct set of hubs. A page's winner is then either that set's favourite, or a
+    title that one of its other counterparts votes for.
+    """
+    choice = ["target_lang", "suggested_title"]
+    hub_sets = (
+        named.join(hubs, _COUNTERPART, "left_semi")
         .groupBy(*SOURCE_PAGE)
-        .agg(F.sort_array(names).alias("names"))
-        .withColumn("circle", digest("names"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_COUNTERPART))).alias("hubs"))
     )
-    winners = (
-        members.select("circle", F.inline("names"))
-        .distinct()
-        .join(ballots, counterpart)
-        .groupBy("circle", "target_lang", "suggested_title")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy("circle", "target_lang")
-        .agg(
-            most_common("suggested_title", "votes").alias("suggested_title"),
-            F.max("votes").alias("votes"),
-            F.sum("votes").alias("all_votes"),
-        )
+    hub_ballots = hub_sets.select("hubs").distinct().select("hubs", F.inline("hubs")).join(ballots, _COUNTERPART)
+    hub_votes = hub_ballots.groupBy("hubs", *choice).agg(F.sum("votes").alias("votes"))
+
+    favourites = hub_sets.join(_winners(hub_votes, ["hubs"], "votes"), "hubs").withColumn("votes", F.lit(0))
+    others = named.join(hubs, _COUNTERPART, "left_anti").join(ballots, _COUNTERPART)
+    tallies = (
+        favourites.unionByName(others.withColumn("all_votes", F.col("votes")), allowMissingColumns=True)
+        .groupBy(*SOURCE_PAGE, *choice)
+        .agg(F.sum("votes").alias("other_votes"), F.sum("all_votes").alias("all_votes"))
+        .join(hub_sets, SOURCE_PAGE, "left")
+        .join(hub_votes, ["hubs", *choice], "left")
+        .withColumn("votes", F.col("other_votes") + F.coalesce("votes", F.lit(0)))
+    )
+    return _winners(tallies, SOURCE_PAGE, "all_votes")
+
+
+def missing_link_suggestions(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Links that a page lacks but the pages it links to have, each with the title that most of those give."""
+    ballots = materialize(_ballots(pages, links))
+    sizes = ballots.groupBy(*_COUNTERPART).count()
+    hubs, hub_count = materialize_counted(sizes.where(F.col("count") > MAX_BALLOTS_PER_TITLE))
+    named = _content_links(pages, _into_stored_wikis(links, pages)).select(
+        *SOURCE_PAGE, F.col("target_key").alias("via_title"), F.col("target_lang").alias("via_lang")
     )
-    offered = members.drop("names").join(winners, "circle").where(F.col("target_lang") != F.col("source_lang"))
-    return offered.join(links, LINK_KEY, "left_anti").select(*LINK_KEY, "suggested_title", "votes", "all_votes")
+    if hub_count:
+        winners = _winners_with_hubs(named, ballots, hubs)
+    else:
+        tallies = named.join(ballots, _COUNTERPART).groupBy(*LINK_KEY, "suggested_title")
+        winners = _winners(tallies.agg(F.sum("votes").alias("votes")), SOURCE_PAGE, "votes")
+    return winners.where(F.col("target_lang") != F.col("source_lang")).join(links, LINK_KEY, "left_anti")
 
 
 def dangling_link_repairs(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Publishing the audit, the statistics and the term reports, each to a folder of its own."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def publish_reports(
         "multiple_occurrences": lambda path: publish(statistics.repeated_terms(vocabulary), path),
     }
     names = [name for name in REPORTS if name in selected or not selected]
-    written = concurrently(pages.sparkSession, *(lambda name=name: writers[name](f"{folder}/{name}") for name in names))
+    written = concurrently(pages.sparkSession, *(partial(writers[name], f"{folder}/{name}") for name in names))
     return dict(zip(names, written))
 
 

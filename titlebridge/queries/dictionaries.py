@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlebridge.languages import MAIN_LANGS, between_languages
+from titlebridge.languages import MAIN_LANGS, PAIR, between_languages
 from titlebridge.operators import lexicon, translations
 from titlebridge.operators.indexing import analyse_translations
 from titlebridge.queries import workspace
@@ -15,12 +15,9 @@ MIN_PROBABILITY = 0.1
 
 
 def bilingual_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the title translations of every language pair, without namespace prefixes or repeats.
-
-    The files are split by source language and sorted by target language, so a filter on one pair skips the rest.
-    """
+    """Publish the title translations of every language pair, without namespace prefixes or repeats, a folder each."""
     entries = translations.bilingual_dictionary(translations.translation_documents(*Inputs(spark, sf_dir).wiki()))
-    return publish(entries, scratch_path(spark, "dictionary"), ["source_lang"], ["target_lang", "source_title"])
+    return publish(entries, scratch_path(spark, "dictionary"), partition_by=PAIR)
 
 
 def term_lexicon(spark: SparkSession, sf_dir: str) -> DataFrame:

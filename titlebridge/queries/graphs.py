@@ -24,6 +24,12 @@ def concept_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     return splitting.cut_links(graph, graph_links(pages, links), splitting.split_concepts(graph))
 
 
+def concept_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The concepts that remain after :func:`concept_split`: every title in a group with one title per language."""
+    graph = title_graph(*Inputs(spark, sf_dir).wiki())
+    return splitting.group_members(graph, splitting.split_concepts(graph))
+
+
 def translation_hops(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Translate every known title into each main language along the shortest chain of links."""
     return hops.translation_hops(title_graph(*Inputs(spark, sf_dir).wiki()))

@@ -50,13 +50,11 @@ def ingest_links(spark: SparkSession, sf_dir: str) -> DataFrame:
 def ingest_dumps_combined(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all dumps into the combined index and return its documents with the lengths of both titles."""
     documents = _loaded_store(spark, sf_dir, combined_index=True).read(COMBINED_INDEX.documents)
-    lengths = (
+    return documents.select(
+        *TRANSLATIONS.columns,
         F.size("original_title_terms").alias("original_terms"),
-        F.size("translated_terms").alias(
-            "translated_terms"
-        ),
+        F.size("translated_terms").alias("translated_terms"),
     )
-    return documents.select(*TRANSLATIONS.columns, *lengths)
 
 
 def reingest_replace_wikis(spark: SparkSession, sf_dir: str) -> DataFrame:

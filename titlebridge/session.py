@@ -9,6 +9,8 @@ _JOB_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Titles are few bytes but much work, so even a small shuffle is worth spreading over all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Unlike the default encoding, this one lets scans skip rows by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Keep streaming state on disk, and upload only its changes after each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

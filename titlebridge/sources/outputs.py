@@ -33,11 +33,9 @@ def write_folder(
     writer.partitionBy(*partition_by).save(path)
 
 
-def publish(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
-) -> DataFrame:
+def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and return the written table."""
-    write_folder(rows, path, partition_by, sort_by)
+    write_folder(rows, path, partition_by)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return restore_empty_codes(written, partition_by).select(*rows.columns)
 

@@ -84,9 +84,8 @@ def join_picks(store: Store, requests: DataFrame, picks: DataFrame, horizon: str
     pick = ["picked_at", "lang", "page_id"]
     opened = _once(picks.select("query_id", *pick).dropna(), "picked_at", ["query_id", "lang", "page_id"], horizon)
     opened = opened.withColumn("shard", F.pmod(F.hash(*pick), F.lit(_PICK_SHARDS)))
-    asked = _new_requests(requests, horizon).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(_PICK_SHARDS - 1)))
-    )
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(_PICK_SHARDS - 1)))
+    asked = _new_requests(requests, horizon).withColumn("shard", every_shard)
     in_time = opened.picked_at.between(asked.requested_at, asked.requested_at + PICK_WINDOW)
     matches = asked.join(opened, (asked.query_id == opened.query_id) & (asked.shard == opened.shard) & in_time)
     picked = matches.select(asked.query_id, F.lit(1).alias("picks"), F.struct(*pick).alias("first_pick"))
@@ -107,9 +106,9 @@ def track_sessions(
         arrived = usage.time_span(store.add(CALLER_ACTIVITY, usage.caller_activity(batch, gap)), "caller_id")
         stale = materialize(near(store.lookup(SESSIONS, arrived.select("caller_id")), arrived, gap))
         reach = usage.time_span(arrived.unionByName(stale.select(*arrived.columns)), "caller_id")
-        supersede(store, SESSIONS, stale, usage.sessions(near(store.read(CALLER_ACTIVITY), reach, timedelta(0)), gap))
+        # Activity is stored in order of arrival, so this bound lets the scan skip most of the past.
+        recent = store.read(CALLER_ACTIVITY).where(F.col("last_at") >= reach.agg(F.min("first_at")).scalar())
+        supersede(store, SESSIONS, stale, usage.sessions(near(recent, reach, timedelta(0)), gap))
 
-    callers = requests.where(F.col("caller_id").isNotNull())
-    return into_store(
-        _new_requests(callers, horizon, "caller_id", "query_text"), store, "sessions", remake, reads_once=True
-    )
+    by_callers = _new_requests(requests.where(F.col("caller_id").isNotNull()), horizon, "caller_id", "query_text")
+    return into_store(by_callers, store, "sessions", remake, reads_once=True)
