@@ -120,6 +120,7 @@ def similar_unlinked_titles(
         )
     )
     pairs = _similar_texts(unlinked.where(F.length("text") >= 3).drop("page_id").distinct(), max_titles_per_band)
-    for side in "ab":
-        pairs = pairs.join(_side(unlinked, side, _LANGS, ["text", "page_id"]), [f"text_{side}", *_LANGS])
-    return pairs.select("lang_a", "page_id_a", "lang_b", "page_id_b", "similarity")
+    pages_a, pages_b = (_side(unlinked, side, _LANGS, ["text", "page_id"]) for side in "ab")
+    # Both titles of a pair may have many namesakes. Dealing out one side's pages lets all tasks share the result.
+    halves = spread(pairs.join(pages_a, ["text_a", *_LANGS]).drop("grams_a", "grams_b"), "page_id_a")
+    return halves.join(pages_b, ["text_b", *_LANGS]).select("lang_a", "page_id_a", "lang_b", "page_id_b", "similarity")
