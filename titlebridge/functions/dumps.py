@@ -14,20 +14,22 @@ STATEMENT_START = "INSERT INTO"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of a megabyte.
-_STRING = r"'((?:[^'\\]++|\\.)*+)'"
-_PAGE_OPENING = rf"\(([0-9]++),(-?[0-9]++),{_STRING},"
+_STRING_CONTENT = r"(?:[^'\\]++|\\.)*+"
+_STRING = f"'{_STRING_CONTENT}'"
+_PAGE_OPENING = rf"\([0-9]++,-?[0-9]++,{_STRING},"
 _FIELD = rf"(?:{_STRING}|[^',()]++)"
 
-# Groups: page id, namespace, title, and the later fields as far as they cannot hide another tuple.
-PAGE_TUPLE = rf"(?s){_PAGE_OPENING}([^()]*+)"
-# Groups: page id, target language, target title.
-LINK_TUPLE = rf"(?s)\(([0-9]++),{_STRING},{_STRING}\)"
+# Page id, namespace, title, and the later fields as far as they cannot hide another tuple.
+PAGE_TUPLE = rf"(?s){_PAGE_OPENING}[^()]*+"
+# Page id, target language, target title.
+LINK_TUPLE = rf"(?s)\([0-9]++,{_STRING},{_STRING}\)"
 # A page tuple that is intact up to its closing bracket.
 WHOLE_PAGE_TUPLE = rf"(?s){_PAGE_OPENING}{_FIELD}(?:,{_FIELD})*+\)"
 
-# Within the later fields of a page. Recent dumps lack the leading restrictions.
-REDIRECT_FIELD = r"^(?:'[^']*',)?+([01]),"
-LENGTH_FIELD = r"^(?:'[^']*',)?+(?:[^,]*,){6}([0-9]+),"
+# Two later fields of a page tuple, each as group 1. Recent dumps lack the restrictions that follow the title.
+_UP_TO_REDIRECT = rf"(?s)\A{_PAGE_OPENING}(?:'[^']*+',)?+"
+REDIRECT_FIELD = rf"{_UP_TO_REDIRECT}([01]),"
+LENGTH_FIELD = rf"{_UP_TO_REDIRECT}(?:[^,]*+,){{6}}([0-9]++),"
 
 
 def dump_lang(file_name: Column | str) -> Column:
@@ -57,6 +59,20 @@ def decode_dropping_invalid(line_bytes: Column) -> Column:
     return F.when(F.is_valid_utf8(raw), raw).otherwise(text)
 
 
-def unescape(quoted: Column) -> Column:
-    """Decode the escaped quotes and backslashes of a dump string; other escapes stay as written."""
-    return F.when(quoted.contains("\\"), F.regexp_replace(quoted, r"""\\(['"\\])""", "$1")).otherwise(quoted)
+def _piece(text: Column, separator: str, number: int) -> Column:
+    return F.substring_index(F.substring_index(text, separator, number), separator, -1)
+
+
+def number_field(dump_tuple: Column, number: int, data_type: str) -> Column:
+    """One of the numbers that open a tuple, counted from 1; null if it overflows ``data_type``."""
+    return _piece(_piece(dump_tuple, "(", 2), ",", number).try_cast(data_type)
+
+
+def string_field(dump_tuple: Column, number: int) -> Column:
+    """One of a tuple's strings, counted from 1. Escaped quotes and backslashes are decoded; other escapes stay.
+
+    Nearly all tuples hold no escape and can be cut at their quotes, which is several times faster than a pattern.
+    """
+    escaped = F.regexp_extract_all(dump_tuple, F.lit(f"(?s)'({_STRING_CONTENT})'"), 1)[number - 1]
+    decoded = F.regexp_replace(escaped, r"""\\(['"\\])""", "$1")
+    return F.when(dump_tuple.contains("\\"), decoded).otherwise(_piece(dump_tuple, "'", 2 * number))

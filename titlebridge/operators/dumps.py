@@ -25,14 +25,14 @@ def _tuples(lines: DataFrame, table: str, pattern: str) -> DataFrame:
 
 def page_tuples(lines: DataFrame) -> DataFrame:
     """Every readable tuple of the page dumps with its ``dump_position``. Needs no shuffle, so suits streams."""
-    page_id, namespace, title, rest = (F.regexp_extract("tuple", dumps.PAGE_TUPLE, n) for n in (1, 2, 3, 4))
+    found = F.col("tuple")
     pages = _tuples(lines, dumps.PAGE_TABLE, dumps.PAGE_TUPLE).select(
         "lang",
-        page_id.try_cast("bigint").alias("page_id"),
-        namespace.try_cast("int").alias("namespace_id"),
-        dumps.unescape(title).alias("title"),
-        (F.regexp_extract(rest, dumps.REDIRECT_FIELD, 1) == "1").alias("is_redirect"),
-        F.regexp_extract(rest, dumps.LENGTH_FIELD, 1).try_cast("bigint").alias("page_len"),
+        dumps.number_field(found, 1, "bigint").alias("page_id"),
+        dumps.number_field(found, 2, "int").alias("namespace_id"),
+        dumps.string_field(found, 1).alias("title"),
+        (F.regexp_extract(found, dumps.REDIRECT_FIELD, 1) == "1").alias("is_redirect"),
+        F.regexp_extract(found, dumps.LENGTH_FIELD, 1).try_cast("bigint").alias("page_len"),
         "dump_position",
     )
     return pages.dropna(subset=["page_id", "namespace_id"])
@@ -40,12 +40,12 @@ def page_tuples(lines: DataFrame) -> DataFrame:
 
 def link_tuples(lines: DataFrame) -> DataFrame:
     """Every complete tuple of the link dumps with its ``dump_position``. Needs no shuffle, so suits streams."""
-    page_id, target_lang, title = (F.regexp_extract("tuple", dumps.LINK_TUPLE, n) for n in (1, 2, 3))
+    found = F.col("tuple")
     links = _tuples(lines, dumps.LINK_TABLE, dumps.LINK_TUPLE).select(
         F.col("lang").alias("source_lang"),
-        page_id.try_cast("bigint").alias("page_id"),
-        dumps.unescape(target_lang).alias("target_lang"),
-        dumps.unescape(title).alias("target_title"),
+        dumps.number_field(found, 1, "bigint").alias("page_id"),
+        dumps.string_field(found, 1).alias("target_lang"),
+        dumps.string_field(found, 2).alias("target_title"),
         "dump_position",
     )
     return links.dropna(subset=["page_id"])
@@ -65,8 +65,8 @@ def _holds_only(text: Column, tuple_pattern: str, *number_types: str) -> Column:
     """Whether a statement's values are a list of whole tuples whose leading numbers fit their types."""
 
     def numbers_fit(found: Column) -> Column:
-        fields = F.split(F.substr(found, F.lit(2)), ",", len(number_types) + 1)
-        return reduce(and_, (fields[place].try_cast(kind).isNotNull() for place, kind in enumerate(number_types)))
+        numbers = (dumps.number_field(found, place, kind) for place, kind in enumerate(number_types, 1))
+        return reduce(and_, (number.isNotNull() for number in numbers))
 
     sound = F.filter(F.regexp_extract_all(text, F.lit(tuple_pattern), 0), numbers_fit)
     return F.substr(text, F.instr(text, "(")) == F.concat(F.array_join(sound, ","), F.lit(";"))
