@@ -96,9 +96,3 @@ def positions_of(terms: Column, term: Column) -> Column:
 def character_grams(text: Column, size: int) -> Column:
     """All runs of ``size`` characters in order, repeats kept."""
     return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{size}}}))."), 1)
-
-
-def digest(*columns: Column | str) -> Column:
-    """A short collision-free stand-in for a combination of values, to be carried around in their place."""
-    # Never null; saying so keeps the optimizer from computing it once more for a null check before each join.
-    return F.coalesce(F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256)), F.lit(b""))

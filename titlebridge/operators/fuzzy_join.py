@@ -16,17 +16,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions.literals import literal_structs
+from titlebridge.operators.joins import measure
 from titlebridge.scratch import materialize, materialize_counted
 from titlebridge.session import spread
 
 MAX_EDITS = 2
 MAX_WORDS_PER_KEY = 1000
 
+# So few texts cannot crowd a key. They are broadcast, and the words are never shuffled.
+MAX_BROADCAST_TEXTS = 100
+
 _PIECES = 5
 _CUT = ("from_a", "to_a", "growth_a", "from_b", "to_b", "growth_b")
 
 
-def _cuts(edited: bool) -> Column:
+def _cuts(edited: bool) -> list[dict]:
     """Every way to leave out two pieces as gaps a and b, and by how much edits may have grown each gap."""
     one_edit, two_edits = (range(-1, 2), range(-2, 3)) if edited else ([0], [0])
     cuts = []
@@ -35,7 +39,7 @@ def _cuts(edited: bool) -> Column:
             cuts += [(a, b + 1, growth, _PIECES, _PIECES, 0) for growth in two_edits]
         else:
             cuts += [(a, a + 1, grow_a, b, b + 1, grow_b) for grow_a, grow_b in product(one_edit, repeat=2)]
-    return literal_structs([dict(zip(_CUT, cut)) for cut in cuts], ", ".join(f"{name} INT" for name in _CUT))
+    return [dict(zip(_CUT, cut)) for cut in cuts]
 
 
 def _split_keys(strings: DataFrame, edited: bool) -> DataFrame:
@@ -58,25 +62,18 @@ def _split_keys(strings: DataFrame, edited: bool) -> DataFrame:
         F.substr("rest", start + 1, end - start) for start, end in zip(marks, marks[1:])
     )
     key = F.xxhash64("key", word_length, "from_a", "from_b", head, middle, tail)
+    cuts = literal_structs(_cuts(edited), ", ".join(f"{name} INT" for name in _CUT))
     return (
-        strings.select("*", F.inline(_cuts(edited)))
+        strings.select("*", F.inline(cuts))
         .where((word_length >= 0) & (marks[2] >= marks[1]) & (marks[4] >= marks[3]))
         .withColumns({"key": key, "rest": F.concat(gap_a, gap_b)})
         .drop(*_CUT)
     )
 
 
-def fuzzy_join(
-    texts: DataFrame, words: DataFrame, scope: Sequence[str], max_words_per_key: int = MAX_WORDS_PER_KEY
-) -> DataFrame:
-    """Pair each distinct ``text`` with every distinct ``word`` of its scope within two edits.
-
-    Adds their ``distance`` and keeps all other columns. A pair may be returned more than once.
-    """
-    start = {"key": F.xxhash64(*scope)}
-    texts = spread(texts, "text").withColumns(start | {"rest": F.col("text")})
-    words = spread(words, "word").withColumns(start | {"rest": F.col("word")})
-    candidates = []
+def _candidates(texts: DataFrame, words: DataFrame, scope: Sequence[str], max_words_per_key: int) -> DataFrame:
+    """The texts and words that share a key, where keys are split until none holds too many words."""
+    found = []
     while True:
         texts, words = _split_keys(texts, edited=True), _split_keys(words, edited=False)
         # A rest of two characters cannot be narrowed, but then the alphabet bounds the words under its key.
@@ -84,10 +81,30 @@ def fuzzy_join(
         crowded, crowded_keys = materialize_counted(sizes.where(F.col("count") > max_words_per_key).select("key"))
         roomy = words.join(crowded, "key", "left_anti") if crowded_keys else words
         # Size estimates do not see that both sides were multiplied, so a broadcast must be ruled out.
-        candidates.append(texts.drop("rest").join(roomy.drop("rest").hint("merge"), ["key", *scope]))
+        found.append(texts.drop("rest").join(roomy.drop("rest").hint("merge"), ["key", *scope]))
         if not crowded_keys:
-            break
+            return reduce(DataFrame.unionByName, found)
         texts = materialize(texts.join(crowded, "key", "left_semi").distinct())
         words = materialize(words.join(crowded, "key", "left_semi").distinct())
-    pairs = reduce(DataFrame.unionByName, candidates).drop("key")
-    return pairs.withColumn("distance", F.levenshtein("text", "word", MAX_EDITS)).where(F.col("distance") >= 0)
+
+
+def fuzzy_join(
+    texts: DataFrame, words: DataFrame, scope: Sequence[str], max_words_per_key: int = MAX_WORDS_PER_KEY
+) -> DataFrame:
+    """Pair each distinct ``text`` with every distinct ``word`` of its scope within two edits.
+
+    Adds their ``distance`` and keeps all other columns. A pair may be returned more than once.
+    """
+
+    def uncut(rows: DataFrame, column: str) -> DataFrame:
+        return rows.withColumns({"key": F.xxhash64(*scope), "rest": F.col(column)})
+
+    asked = measure(texts)
+    if asked.count <= MAX_BROADCAST_TEXTS and asked.fits_broadcast(copies=len(_cuts(edited=True))):
+        text_keys = F.broadcast(_split_keys(uncut(asked.rows, "text"), edited=True).drop("rest"))
+        pairs = text_keys.join(_split_keys(uncut(words, "word"), edited=False).drop("rest"), ["key", *scope])
+    else:
+        texts, words = uncut(spread(asked.rows, "text"), "text"), uncut(spread(words, "word"), "word")
+        pairs = _candidates(texts, words, scope, max_words_per_key)
+    distance = F.levenshtein("text", "word", MAX_EDITS)
+    return pairs.drop("key").withColumn("distance", distance).where(F.col("distance") >= 0)

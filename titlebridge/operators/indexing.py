@@ -66,13 +66,13 @@ def join_postings(terms: DataFrame, index: Index) -> DataFrame:
 
     Few rows are broadcast, and the postings stay where they are. Many are shuffled to each shard of their term.
     """
-    terms, is_small = measure(terms)
-    if is_small:
-        return F.broadcast(terms.drop("shards")).join(index.postings, ["term", *index.scope])
+    measured = measure(terms)
+    if measured.fits_broadcast():
+        return measured.join(index.postings, ["term", *index.scope]).drop("shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1)))
-    sharded = terms.withColumn("shard", every_shard).where(F.getbit("shards", F.col("shard")) == 1).drop("shards")
+    sharded = measured.rows.withColumn("shard", every_shard).where(F.getbit("shards", F.col("shard")) == 1)
     postings = index.postings.withColumn("shard", page_shard())
-    return sharded.hint("merge").join(postings, ["term", "shard", *index.scope]).drop("shard")
+    return sharded.hint("merge").join(postings, ["term", "shard", *index.scope]).drop("shard", "shards")
 
 
 def _invert(documents: DataFrame, texts: DataFrame, scope: Sequence[str]) -> Index:

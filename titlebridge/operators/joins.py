@@ -6,6 +6,7 @@ both sides shuffled.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +16,30 @@ from titlebridge.scratch import materialize_measured
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """The rows as a written table, and whether they are small enough to be broadcast even uncompressed."""
-    table, size = materialize_measured(rows, F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))))
-    return table, size <= MAX_BROADCAST_BYTES
+@dataclass(frozen=True)
+class Measured:
+    """A written table with its number of rows and its uncompressed size."""
 
+    rows: DataFrame
+    count: int
+    size_bytes: int
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """The rows as a written table, marked for a broadcast join if they are small enough."""
-    table, is_small = measure(rows)
-    return F.broadcast(table) if is_small else table
+    def fits_broadcast(self, copies: int = 1) -> bool:
+        """Whether the rows are small enough to be broadcast, if need be in several ``copies`` each."""
+        return self.size_bytes * copies <= MAX_BROADCAST_BYTES
 
+    def join(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The inner join with a large ``table``, which stays where it is if the rows fit a broadcast."""
+        return (F.broadcast(self.rows) if self.fits_broadcast() else self.rows).join(table, list(key))
 
-def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left-join ``rows`` with a large ``table``, which is first cut down to their keys if those are few."""
-    rows, is_small = measure(rows)
-    if is_small:
-        table = table.join(F.broadcast(rows.select(*key)), list(key), "left_semi")
-    return rows.join(table, list(key), "left")
+    def narrow(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
+        """A large ``table`` ready for an outer join: cut down to the rows' keys, if those fit a broadcast."""
+        if not self.fits_broadcast():
+            return table
+        return table.join(F.broadcast(self.rows.select(*key)), list(key), "left_semi")
+
+
+def measure(rows: DataFrame) -> Measured:
+    """Write ``rows`` out, and measure them in the same pass."""
+    size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+    return Measured(*materialize_measured(rows, F.count(F.lit(1)), size))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.functions.text import digest
+from titlebridge.functions.keys import digest
 from titlebridge.functions.titles import after_first_colon, display_title, has_prefix, in_content_namespace, title_key
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators.backlinks import audited_links

@@ -17,7 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.functions.text import digest, occurrences
+from titlebridge.functions.keys import digest
+from titlebridge.functions.text import occurrences
 from titlebridge.operators.indexing import Index, join_postings
 from titlebridge.operators.ranking import top_k
 from titlebridge.scratch import materialize_measured

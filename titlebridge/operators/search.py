@@ -1,17 +1,20 @@
 """Plain-word search for tables of requests (``query_id, query_text, source_lang, target_lang``).
 
-Requests must be distinct; see :func:`distinct_requests`. Their columns are passed through to the hits.
+Requests must be distinct; see :func:`distinct_requests`. Equal requests share one search, and its hits are handed
+to them last, so a popular text multiplies only the result and never a shuffle of hits.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from titlebridge.functions.keys import digest
 from titlebridge.functions.text import COMBINED_ANALYZER, TITLE_ANALYZER
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators import matching
 from titlebridge.operators.indexing import Index
-from titlebridge.operators.joins import broadcast_if_small
+from titlebridge.operators.joins import Measured, measure
 from titlebridge.operators.matching import COMBINED_BM25, TITLE_BM25, TOP_HITS
+from titlebridge.scratch import materialize
 from titlebridge.sources.schemas import LINK_KEY, PAGE_KEY
 
 FORWARD = "forward"
@@ -28,45 +31,81 @@ def from_main_language(main_langs: Langs = MAIN_LANGS) -> Column:
     return F.col("source_lang").isin(*main_langs)
 
 
-def _title_searches(requests: DataFrame, index: Index) -> DataFrame:
+def title_searches(requests: DataFrame, index: Index) -> DataFrame:
+    """The requests as searches of the title index: with their ``lang``, ``wanted`` terms and ``search_key``."""
     wanted = matching.equally_wanted(TITLE_ANALYZER.terms("query_text"))
     return matching.with_search_key(requests.withColumns({"lang": F.col("source_lang"), "wanted": wanted}), index)
 
 
-def search_titles(requests: DataFrame, index: Index, k: int = TOP_HITS, keep_misses: bool = False) -> DataFrame:
-    """The ``k`` best titles that hold all words of each request: ``hit_rank, page_id, title, score``.
-
-    With ``keep_misses``, a request that finds nothing gives one row with these columns null.
-    """
-    searches = _title_searches(requests, index)
-    ranked = broadcast_if_small(matching.rank_all_terms(searches, index, TITLE_BM25, k))
+def search_titles(requests: DataFrame, index: Index, k: int = TOP_HITS) -> DataFrame:
+    """Each request with the ``k`` best titles that hold all its words: ``hit_rank, page_id, title, score``."""
+    searches = title_searches(requests, index)
+    ranked = measure(matching.rank_all_terms(searches, index, TITLE_BM25, k))
     hits = ranked.join(index.documents, PAGE_KEY).select("search_key", "hit_rank", "page_id", "title", "score")
-    return searches.join(hits, "search_key", "left" if keep_misses else "inner").drop("search_key", "lang", "wanted")
+    return searches.join(hits, "search_key").drop("search_key", "lang", "wanted")
+
+
+def unmatched_requests(requests: DataFrame, index: Index) -> DataFrame:
+    """The requests for which no title holds all words."""
+    searches = title_searches(requests, index)
+    matched = matching.match_all_terms(searches, index).select("search_key").distinct()
+    return searches.join(matched, "search_key", "left_anti").select(*requests.columns)
 
 
 def count_title_matches(requests: DataFrame, index: Index) -> DataFrame:
     """For each request its number of distinct terms, and how many titles hold all and any of them."""
-    searches = _title_searches(requests, index)
+    searches = title_searches(requests, index)
     counted = searches.join(matching.count_matches(searches, index), "search_key", "left")
     columns = ["query_id", F.size("wanted").alias("query_terms"), "all_terms_pages", "any_term_pages"]
     return counted.select(*columns).fillna(0)
 
 
-def search_translations(requests: DataFrame, index: Index, k: int = TOP_HITS) -> DataFrame:
+def _with_both_searches(requests: DataFrame) -> DataFrame:
+    """Add the ``wanted`` terms, and the keys of both searches in the columns ``forward`` and ``reverse``."""
+    worded = requests.withColumn("wanted", matching.equally_wanted(COMBINED_ANALYZER.terms("query_text")))
+    keys = {direction: digest(F.lit(direction), *PAIR, "wanted") for direction in (FORWARD, REVERSE)}
+    return materialize(worded.withColumns(keys))
+
+
+def _rank_both_ways(asked: DataFrame, index: Index, main_langs: Langs, k: int) -> Measured:
+    """Rank the searches of :func:`_with_both_searches`, except in directions that have no documents."""
+
+    def search(direction: str, field: str, source: str, target: str) -> Column:
+        codes = F.col(source).alias("source_lang"), F.col(target).alias("target_lang")
+        return F.struct(F.col(direction).alias("search_key"), F.lit(field).alias("title_field"), *codes)
+
+    both = F.array(search(FORWARD, "original_title", *PAIR), search(REVERSE, "translated", *reversed(PAIR)))
+    searches = asked.dropna(subset=PAIR).select("wanted", F.inline(both)).where(from_main_language(main_langs))
+    return measure(matching.rank_any_term(searches, index, COMBINED_BM25, k))
+
+
+def _translation_hits(ranked: Measured, index: Index) -> DataFrame:
+    direction = F.when(F.col("title_field") == "original_title", FORWARD).otherwise(REVERSE).alias("direction")
+    documents = ranked.join(index.documents, LINK_KEY)
+    return documents.select("search_key", direction, "hit_rank", "page_id", "original_title", "translated", "score")
+
+
+def search_translations(
+    requests: DataFrame, index: Index, main_langs: Langs = MAIN_LANGS, k: int = TOP_HITS
+) -> DataFrame:
     """The ``k`` best translations that hold any word of each request, in each ``direction``.
 
     Forward searches the original titles of the request's language pair; reverse searches the translated titles
     of the opposite pair.
     """
-
-    def way(direction: str, field: str, source: str, target: str) -> Column:
-        codes = F.col(source).alias("source_lang"), F.col(target).alias("target_lang")
-        return F.struct(F.lit(direction).alias("direction"), F.lit(field).alias("title_field"), *codes)
-
-    ways = F.array(way(FORWARD, "original_title", *PAIR), way(REVERSE, "translated", *reversed(PAIR)))
-    worded = requests.withColumn("wanted", matching.equally_wanted(COMBINED_ANALYZER.terms("query_text")))
-    searches = matching.with_search_key(worded.dropna(subset=PAIR).select("query_id", "wanted", F.inline(ways)), index)
-    hits = broadcast_if_small(matching.rank_any_term(searches, index, COMBINED_BM25, k)).join(index.documents, LINK_KEY)
-    return searches.select("search_key", "query_id", "direction").join(hits, "search_key").select(
-        "query_id", "direction", "hit_rank", "page_id", "original_title", "translated", "score"
-    )
+    asked = _with_both_searches(requests)
+    hits = _translation_hits(_rank_both_ways(asked, index, main_langs, k), index)
+    searches = asked.select("query_id", F.explode(F.array(FORWARD, REVERSE)).alias("search_key"))
+    return searches.join(hits, "search_key").drop("search_key")
+
+
+def search_with_fallback(
+    requests: DataFrame, index: Index, main_langs: Langs = MAIN_LANGS, k: int = TOP_HITS
+) -> DataFrame:
+    """Each request with its forward hits from :func:`search_translations`, or else its reverse hits, or else nulls."""
+    asked = _with_both_searches(requests)
+    ranked = _rank_both_ways(asked, index, main_langs, k)
+    found = ranked.rows.where(F.col("hit_rank") == 1).select(F.col("search_key").alias(FORWARD), "search_key")
+    chosen = asked.join(found, FORWARD, "left").withColumn("search_key", F.coalesce("search_key", REVERSE))
+    hits = chosen.select(*requests.columns, "search_key").join(_translation_hits(ranked, index), "search_key", "left")
+    return hits.drop("search_key")

@@ -3,35 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlebridge.functions.keys import digest
 from titlebridge.functions.text import TITLE_ANALYZER
 from titlebridge.operators.fuzzy_join import fuzzy_join
 from titlebridge.operators.ranking import best, top_k
 
+TYPED_TEXT = ["source_lang", "query_text"]
+
 
 def suggest_spellings(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``query_id, suggestion, corrected_terms`` for each request that has terms.
+    """``source_lang, query_text, suggestion, corrected_terms`` for each distinct text that has terms.
 
     A term that no title of the wiki holds is replaced by the nearest one that some title does, if that is
     within two edits. Ties go to the most frequent term.
     """
-    typed = requests.select(
-        "query_id",
-        F.col("source_lang").alias("lang"),
-        F.posexplode(TITLE_ANALYZER.terms("query_text")).alias("place", "text"),
-    )
-    known = vocabulary.select("lang", F.col("term").alias("text"))
-    unknown = typed.select("lang", "text").distinct().join(known, ["lang", "text"], "left_anti")
-    close = fuzzy_join(unknown, vocabulary.select("lang", F.col("term").alias("word"), "cf"), ["lang"])
-    corrections = best(close, ["lang", "text"], ["distance", F.desc("cf"), "word"])
+    texts = requests.select(*TYPED_TEXT).distinct().withColumn("text_key", digest(*TYPED_TEXT))
+    terms = F.posexplode(TITLE_ANALYZER.terms("query_text")).alias("place", "text")
+    # Only the first term carries the whole text along, so a long text costs no more than its length.
+    typed = texts.select("*", terms).withColumn("query_text", F.when(F.col("place") == 0, F.col("query_text")))
+
+    term = ["source_lang", "text"]
+    known = vocabulary.select("lang", "term", "cf")
+    unknown = typed.select(*term).distinct().join(known.toDF(*term, "cf"), term, "left_anti")
+    close = fuzzy_join(unknown, known.toDF("source_lang", "word", "cf"), ["source_lang"])
+    corrections = best(close, term, ["distance", F.desc("cf"), "word"])
 
     in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("word", "text").alias("term"))))
     return (
-        typed.join(corrections, ["lang", "text"], "left")
-        .groupBy("query_id")
+        typed.join(corrections, term, "left")
+        .groupBy("text_key", "source_lang")
         .agg(
+            F.max("query_text").alias("query_text"),
             F.array_join(in_order["term"], " ").alias("suggestion"),
             F.count("word").cast("int").alias("corrected_terms"),
         )
+        .drop("text_key")
     )
 
 

@@ -1,7 +1,6 @@
 """Answering the logged translation requests, and judging the answers."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from titlebridge.languages import PAIR
 from titlebridge.operators import lookup, search, spelling, usage
@@ -27,7 +26,7 @@ def translate_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Translate full or partial titles from a main language, suggesting a spelling where nothing matches."""
     inputs = Inputs(spark, sf_dir)
     index = workspace.stored_title_index(inputs)
-    results = lookup.with_suggestions(lookup.translate_titles(_all_requests(inputs), index, inputs.links()), index)
+    results = lookup.translate_titles(_all_requests(inputs), index, inputs.links(), suggest=True)
     return results.select("query_id", "hit_rank", "status", "page_id", "source_title", "target_title", "suggestion")
 
 
@@ -59,8 +58,9 @@ def did_you_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A corrected spelling from the title vocabulary for every request that finds no page."""
     inputs = Inputs(spark, sf_dir)
     index = workspace.title_index(inputs)
-    results = search.search_titles(main_language_requests(inputs), index, k=1, keep_misses=True)
-    return spelling.suggest_spellings(materialize(results.where(F.col("hit_rank").isNull())), index.vocabulary)
+    misses = materialize(search.unmatched_requests(main_language_requests(inputs), index))
+    suggestions = spelling.suggest_spellings(misses, index.vocabulary)
+    return misses.join(suggestions, spelling.TYPED_TEXT).select("query_id", "suggestion", "corrected_terms")
 
 
 def translate_exact_titles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -135,11 +135,10 @@ def _translation_index(name: str) -> IndexTables:
         partition_by=("source_lang",),
         sort_by=("target_lang", "page_id"),
     )
-    postings = _coarse_table(
+    postings = Table(
         f"{name}/postings",
         f"title_field STRING, source_lang STRING, target_lang STRING, {_POSTING}",
-        partition_by=("title_field", "source_lang"),
-        sort_by=("target_lang", "term"),
+        sort_by=("term",),
     )
     return IndexTables(documents, postings, *_statistics_tables(name, "title_field"))
 
