@@ -2,6 +2,9 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_MIN_CLUSTER_PARTITIONS = 200
+_TASKS_PER_CORE = 3
+
 _JOB_SETTINGS = {
     # Split a hot join key over many tasks even where that costs an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,16 +19,20 @@ _JOB_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of that state would cost a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the jobs' defaults to a session, leaving alone every setting that its owner has chosen."""
-    # A link table has a folder per language pair; listing them needs one task per core, not one per folder.
-    settings = _JOB_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark))}
-    if is_local(spark):
-        # Streams keep one state store per shuffle partition, and adaptive execution cannot merge those.
-        settings["spark.sql.shuffle.partitions"] = str(cores(spark))
+    # Streams keep one state store per shuffle partition, which on a single machine argues for as few as possible.
+    partitions = cores(spark) if is_local(spark) else max(_MIN_CLUSTER_PARTITIONS, _TASKS_PER_CORE * cores(spark))
+    settings = _JOB_SETTINGS | {
+        "spark.sql.shuffle.partitions": str(partitions),
+        # A link table has a folder per language pair; listing them needs one task per core, not one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores(spark)),
+    }
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -24,9 +24,6 @@ from titlebridge.streaming.sink import into_store
 LATE_AFTER = timedelta(hours=1)
 PICK_WINDOW = timedelta(minutes=30)
 
-# The picks of one request are spread over this many join keys, and the request is copied to each.
-_PICK_SHARDS = 4
-
 
 def _once(stream: DataFrame, time: str, identity: list[str], horizon: str | None) -> DataFrame:
     watermarked = stream.withWatermark(time, horizon) if horizon else stream
@@ -75,16 +72,21 @@ def count_requests_hourly(store: Store, requests: DataFrame, horizon: str | None
     return into_store(counts, store, "hourly_requests", partial(store.add, HOURLY_REQUESTS), "update", reads_once=True)
 
 
-def join_picks(store: Store, requests: DataFrame, picks: DataFrame, horizon: str | None = None) -> DataStreamWriter:
+def join_picks(
+    store: Store, requests: DataFrame, picks: DataFrame, horizon: str | None = None, shards: int = 4
+) -> DataStreamWriter:
     """Keep for each request the number of pages opened within half an hour, and the first of them.
 
     Requests and picks wait for each other in a stream-stream join. Each batch stores what it adds, and every
     request also adds a count of 0, so it is listed without having to wait for its half hour to pass.
+
+    Adaptive execution does not split the hot keys of a stream, so the picks of a request are spread over ``shards``
+    join keys and the request is copied to each. The number must not change once the stream has started.
     """
     pick = ["picked_at", "lang", "page_id"]
     opened = _once(picks.select("query_id", *pick).dropna(), "picked_at", ["query_id", "lang", "page_id"], horizon)
-    opened = opened.withColumn("shard", F.pmod(F.hash(*pick), F.lit(_PICK_SHARDS)))
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(_PICK_SHARDS - 1)))
+    opened = opened.withColumn("shard", F.pmod(F.hash(*pick), F.lit(shards)))
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
     asked = _new_requests(requests, horizon).withColumn("shard", every_shard)
     in_time = opened.picked_at.between(asked.requested_at, asked.requested_at + PICK_WINDOW)
     matches = asked.join(opened, (asked.query_id == opened.query_id) & (asked.shard == opened.shard) & in_time)
