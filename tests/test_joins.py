@@ -30,8 +30,11 @@ def mistyped(random: Random, word: str) -> str:
     return word
 
 
-@pytest.mark.parametrize("max_words_per_key", [1000, 3])
-def test_fuzzy_join_finds_every_close_pair_whether_or_not_keys_are_split(spark, max_words_per_key):
+@pytest.mark.parametrize(
+    "max_broadcast_texts, max_words_per_key", [(1000, 1000), (0, 1000), (0, 3)], ids=["broadcast", "shuffled", "split"]
+)
+def test_fuzzy_join_finds_every_close_pair(spark, monkeypatch, max_broadcast_texts, max_words_per_key):
+    monkeypatch.setattr("titlebridge.operators.fuzzy_join.MAX_BROADCAST_TEXTS", max_broadcast_texts)
     random = Random(0)
     words = {random_string(random, 14) for _ in range(150)} | {f"List_of_minor_planets_{n}" for n in range(80, 140)}
     texts = {mistyped(random, word) for word in sorted(words) * 2}

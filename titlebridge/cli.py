@@ -9,14 +9,17 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from titlebridge.languages import MAIN_LANGS
-from titlebridge.operators.translations import translation_documents
+from titlebridge.operators.indexing import translation_index_documents
+from titlebridge.operators.lookup import translate_typed_searches
 from titlebridge.plans import indexes, ingest, maintenance, reports
 from titlebridge.plans.lookup import Translator
+from titlebridge.plans.manifest import current_manifest
 from titlebridge.session import configure
 from titlebridge.sources import schemas
 from titlebridge.sources.dump_folder import list_dump_folder, number_lines, read_dump_lines
+from titlebridge.sources.outputs import write_folder
 from titlebridge.sources.store import Store
-from titlebridge.sources.tables import LINKS, PAGES
+from titlebridge.sources.tables import LINKS, MANIFEST, PAGES
 from titlebridge.sources.tsv import LINK_TSV, PAGE_TSV, write_tsv
 
 
@@ -43,7 +46,7 @@ def _index(spark: SparkSession, args: Namespace) -> None:
     store = Store(spark, args.store)
     pages = store.read(PAGES)
     if args.combined_index:
-        indexes.build_translation_index(store, translation_documents(pages, store.read(LINKS), args.main_langs))
+        indexes.build_translation_index(store, translation_index_documents(pages, store.read(LINKS), args.main_langs))
     else:
         indexes.build_title_index(store, pages, args.main_langs)
 
@@ -67,6 +70,14 @@ def _answer(spark: SparkSession, args: Namespace) -> None:
     Translator.open(Store(spark, args.store), args.main_langs).answer(requests).publish(args.output)
 
 
+def _search(spark: SparkSession, args: Namespace) -> None:
+    """Run a Parquet table of phrase, wildcard, range and weighted searches, and translate what they find."""
+    store = Store(spark, args.store)
+    searches = spark.read.schema(schemas.TYPED_SEARCHES).parquet(args.searches)
+    found = translate_typed_searches(searches, indexes.open_title_index(store), store.read(LINKS), [args.target_lang])
+    write_folder(found, args.output)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the chosen reports, or all of them, into an output folder."""
     store = Store(spark, args.store)
@@ -93,16 +104,63 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     write_tsv(store.read(LINKS), LINK_TSV, f"{args.output}/links")
 
 
+def _status(spark: SparkSession, args: Namespace) -> None:
+    """Show when a store was last loaded, the languages that it translates into, and the size of each wiki."""
+    store = Store(spark, args.store)
+    manifest = current_manifest(store.read(MANIFEST)).first()
+    print(f"last load: {manifest.last_parse or 'never'}")
+    print(f"target languages: {' '.join(manifest.all_langs)}")
+    for wiki in ingest.load_summary(store).orderBy("lang").collect():
+        print(f"{wiki.lang}: {wiki.pages} pages, {wiki.links} links, {wiki.index_terms} indexed terms")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold merged edits into a store's tables, and list the folders that may then be deleted."""
+    for folder in maintenance.compact_store(Store(spark, args.store)):
+        print(folder)
+
+
+_ARGUMENTS = {
+    "dumps": "folder of <lang>wiki-latest-page.sql and <lang>wiki-latest-langlinks.sql files, plain or gzipped",
+    "store": "folder of the stored tables and indexes",
+    "output": "folder to write to; earlier results in it are an error",
+    "requests": "Parquet table of requests",
+    "searches": "Parquet table of typed searches",
+    "feed": "Parquet table of edits",
+    "text": "a title or some of its words",
+    "source_lang": "language code of the text",
+    "target_lang": "language code to translate into",
+    "--pages-only": "leave the stored links as they are",
+    "--links-only": "leave the stored pages and the title index as they are",
+    "--combined-index": "build the two-way index of all translations in place of the title index",
+    "--replace-index": "allow an existing index to be rebuilt",
+    "--use-combined": "search the combined index, which also translates into a main language",
+    "--keep-namespaces": "leave prefixes such as Category: on the translations",
+    "--show-not-found": "also list the matching titles that have no translation",
+    "--backlinks": "titles that translate one way but not back",
+    "--stats": "pages, duplicate titles and translation counts",
+    "--term-frequency": "the ten most frequent title terms",
+    "--multiple-occurrences": "terms that occur more than once within a title",
+}
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="titlebridge", description=__doc__.splitlines()[0])
-    parser.add_argument("--main-langs", type=lambda codes: codes.split(","), default=MAIN_LANGS, metavar="cs,fi,sk")
+    parser.add_argument(
+        "--main-langs",
+        type=lambda codes: codes.split(","),
+        default=MAIN_LANGS,
+        metavar=",".join(MAIN_LANGS),
+        help="the wikis to index and audit",
+    )
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, run, arguments: str) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments.split():
-            command.add_argument(argument, action="store_true" if argument.startswith("--") else "store")
+            action = "store_true" if argument.startswith("--") else "store"
+            command.add_argument(argument, action=action, help=_ARGUMENTS[argument])
 
     add("check", _check, "dumps output")
     add("load", _load, "dumps store --pages-only --links-only --combined-index --replace-index")
@@ -110,10 +168,13 @@ def _parser() -> ArgumentParser:
     add("index", _index, "store --combined-index")
     add("translate", _translate, "store text source_lang target_lang --use-combined --keep-namespaces --show-not-found")
     add("answer", _answer, "store requests output")
+    add("search", _search, "store searches target_lang output")
     add("report", _report, "store output --backlinks --stats --term-frequency --multiple-occurrences")
     add("merge-pages", _merge_pages, "store feed")
     add("merge-links", _merge_links, "store feed")
     add("export", _export, "store output")
+    add("status", _status, "store")
+    add("compact", _compact, "store")
     return parser
 
 

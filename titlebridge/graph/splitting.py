@@ -115,9 +115,7 @@ def _blocks(edges: DataFrame, seed: int, max_block_edges: int) -> DataFrame:
     whole = clusters.where(F.col("load") <= max_block_edges).select("node", F.col("component").alias("block"))
     if greatest_load <= max_block_edges:
         return whole
-    ends = edges.select(
-        "src", "dst", "links", F.explode(F.array("src", "dst")).alias("node")
-    ).join(whole, "node", "left_anti")
+    ends = edges.withColumn("node", F.explode(F.array("src", "dst"))).join(whole, "node", "left_anti")
     preference = F.struct("links", F.xxhash64("src", "dst", F.lit(seed)).alias("lot"), "src", "dst")
     heaviest = materialize(ends.groupBy("node").agg(F.max(preference).alias("edge")).select("node", "edge.*"))
     parts, _ = _sized_components(edges, heaviest)

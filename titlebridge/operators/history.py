@@ -75,7 +75,5 @@ def link_history(links: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .where(F.col("target_title").isNotNull())
     )
-    untouched = links.join(
-        states.select(*LINK_KEY).distinct(), LINK_KEY, "left_anti"
-    ).withColumn("version_no", F.lit(1))
-    return edited.unionByName(untouched, allowMissingColumns=True)
+    untouched = links.join(states.select(*LINK_KEY).distinct(), LINK_KEY, "left_anti")
+    return edited.unionByName(untouched.withColumn("version_no", F.lit(1)), allowMissingColumns=True)

@@ -17,6 +17,7 @@ from titlebridge.functions.text import (
 from titlebridge.functions.titles import display_title
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators.joins import measure
+from titlebridge.operators.translations import translation_documents
 
 # Each term's postings are spread over this many join keys, so that a very common term is not one task's work.
 SHARDS = 32
@@ -34,8 +35,9 @@ class Index:
 
     Attributes:
         documents: the indexed titles with their terms.
-        postings: one row per term and document. It repeats all ``terms`` of the title, which MediaWiki keeps
-            within 255 bytes, so a search can verify and score a match from the postings of a single term.
+        postings: one row per term and document. It repeats the title's number of terms as ``length`` and the terms
+            themselves, joined by spaces, as ``wording``. MediaWiki keeps titles within 255 bytes, and in return
+            a search can verify and score a match from the postings of a single term.
         vocabulary: per term, its documents ``df``, its occurrences ``cf`` and a bit mask of its ``shards``.
         corpus: the number of ``documents`` and their ``total_terms`` and ``mean_terms``.
         scope: the columns that a search must match exactly. Statistics are kept by the first of them.
@@ -49,6 +51,7 @@ class Index:
 
     @property
     def collection(self) -> str:
+        """The column by which ``vocabulary`` and ``corpus`` are kept."""
         return self.scope[0]
 
     def narrowed(self, **conditions: Column) -> "Index":
@@ -75,10 +78,21 @@ def join_postings(terms: DataFrame, index: Index) -> DataFrame:
     return sharded.hint("merge").join(postings, ["term", "shard", *index.scope]).drop("shard", "shards")
 
 
-def _invert(documents: DataFrame, texts: DataFrame, scope: Sequence[str]) -> Index:
-    """Index ``texts``, which hold the scope, ``page_id`` and ``terms``. The postings need no shuffle."""
-    postings = texts.select(*scope, F.explode(F.array_distinct("terms")).alias("term"), "page_id", "terms")
-    postings = postings.withColumn("tf", occurrences("terms", F.col("term")))
+def _invert(documents: DataFrame, texts: DataFrame, scope: Sequence[str], *details: Column) -> Index:
+    """Index ``texts``, which hold the scope, ``page_id`` and ``terms``; ``details`` are further posting columns.
+
+    Each posting follows from a single title, so only the statistics need a shuffle.
+    """
+    distinct = F.array_distinct("terms")
+    titles = texts.withColumns(
+        {"distinct_terms": F.size(distinct), "length": F.size("terms"), "wording": F.array_join("terms", " ")}
+    )
+    tf = F.when(F.col("distinct_terms") == F.col("length"), 1).otherwise(occurrences("terms", F.col("term")))
+    postings = (
+        titles.withColumn("term", F.explode(distinct))
+        .withColumn("tf", tf)
+        .select(*scope, "term", "page_id", "tf", "length", "wording", *details)
+    )
     shard_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), page_shard())
     vocabulary = postings.groupBy(scope[0], "term").agg(
         F.count("*").alias("df"), F.sum("tf").alias("cf"), F.bit_or(shard_bit).alias("shards")
@@ -106,9 +120,10 @@ def title_documents(pages: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFra
 
 def index_titles(documents: DataFrame) -> Index:
     """The title index over :func:`title_documents`."""
-    index = _invert(documents, documents, TITLE_SCOPE)
-    postings = index.postings.withColumn("positions", positions_of(F.col("terms"), F.col("term")))
-    return replace(index, postings=postings)
+    terms, term = F.col("terms"), F.col("term")
+    only_place = F.array(F.array_position(terms, term).cast("int") - 1)
+    positions = F.when(F.col("tf") == 1, only_place).otherwise(positions_of(terms, term))
+    return _invert(documents, documents, TITLE_SCOPE, positions.alias("positions"))
 
 
 def analyse_translations(translations: DataFrame, fields: Mapping[str, Analyzer] = COMBINED_FIELDS) -> DataFrame:
@@ -116,6 +131,15 @@ def analyse_translations(translations: DataFrame, fields: Mapping[str, Analyzer]
     return translations.withColumns({f"{field}_terms": fields[field].terms(field) for field in COMBINED_FIELDS})
 
 
+def translation_index_documents(
+    pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS, fields: Mapping[str, Analyzer] = COMBINED_FIELDS
+) -> DataFrame:
+    """All translations as from :func:`analyse_translations`. A page's title is analysed once, not once per link."""
+    titles = analyse_titles(pages, fields["original_title"]).withColumnRenamed("terms", "original_title_terms")
+    documents = translation_documents(titles, links, main_langs, page_columns=["original_title_terms"])
+    return documents.withColumn("translated_terms", fields["translated"].terms("translated"))
+
+
 def index_translations(documents: DataFrame) -> Index:
     """One index over both titles of every analysed translation, told apart by ``title_field``."""
     fields = [

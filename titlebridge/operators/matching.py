@@ -85,11 +85,11 @@ def _is_whole() -> Column:
 
 
 def _probe(probes: DataFrame, index: Index) -> DataFrame:
-    """Each probe with the postings of the first of its ``known`` terms."""
+    """Each probe with the postings of the first of its ``known`` terms, and the ``terms`` of their titles."""
     rarest = F.col("known")[0]
     weights = F.map_from_arrays("known.term", "known.weight")
     anchored = probes.withColumns({"term": rarest["term"], "shards": rarest["shards"], "weights": weights})
-    return join_postings(anchored.drop("known"), index)
+    return join_postings(anchored.drop("known"), index).withColumn("terms", F.split("wording", " "))
 
 
 def _shared_terms() -> Column:
@@ -115,7 +115,7 @@ def _split_into_probes(known: DataFrame, index: Index) -> tuple[DataFrame, DataF
         .withColumn("known", F.slice("known", F.col("start"), F.size("known")))
         .withColumn("probe_key", digest(*index.scope, "known.term"))
     )
-    distinct = probes.select("probe_key", *index.scope, "mean_terms", "known").dropDuplicates(["probe_key"])
+    distinct = probes.select("probe_key", *index.scope, "mean_terms", "known").distinct()
     return probes.select("search_key", "probe_key", _is_whole().alias("whole")), _probe(distinct, index)
 
 

@@ -1,5 +1,7 @@
 """Links joined to their pages: the table of translations and the dictionaries made from it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +26,13 @@ def is_translation() -> Column:
     return (F.col("target_title") != "") & (F.col("target_lang") != F.col("source_lang"))
 
 
-def translation_documents(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
-    """One row per link from a main language into another whose page exists, with both titles."""
+def translation_documents(
+    pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS, page_columns: Sequence[str] = ()
+) -> DataFrame:
+    """One row per link from a main language into another whose page exists, with both titles and ``page_columns``."""
     outgoing = links.where(F.col("source_lang").isin(*main_langs) & (F.col("source_lang") != F.col("target_lang")))
-    joined = with_source_page(outgoing, pages, display_title("title").alias("original_title"))
-    return joined.select(*PAIR, "page_id", "original_title", F.col("target_title").alias("translated"))
+    joined = with_source_page(outgoing, pages, display_title("title").alias("original_title"), *page_columns)
+    return joined.select(*PAIR, "page_id", "original_title", F.col("target_title").alias("translated"), *page_columns)
 
 
 def bilingual_dictionary(documents: DataFrame) -> DataFrame:

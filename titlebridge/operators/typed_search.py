@@ -1,5 +1,7 @@
 """Title searches beyond plain words. Each function answers the rows of its own ``kind`` in a table of searches."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from titlebridge.operators.indexing import Index, join_postings
 from titlebridge.operators.matching import TITLE_BM25, TOP_HITS
 from titlebridge.operators.range_join import range_join
 from titlebridge.operators.ranking import best
-from titlebridge.scratch import materialize
+from titlebridge.scratch import concurrently, materialize
 
 # Stands before and after a term, so that a piece of a pattern can be tied to its start or end. No term holds it.
 _EDGE = " "
@@ -145,3 +147,10 @@ def search_weighted(searches: DataFrame, index: Index, k: int = TOP_HITS) -> Dat
         .join(hits, "search_key")
         .select("search_id", "hit_rank", "page_id", "score")
     )
+
+
+def search_every_kind(searches: DataFrame, index: Index) -> DataFrame:
+    """``search_id, page_id`` of the pages that each search finds, whatever its kind."""
+    kinds = search_phrases, search_wildcards, search_term_ranges, search_id_ranges, search_weighted
+    results = concurrently(searches.sparkSession, *(partial(search, searches, index) for search in kinds))
+    return reduce(DataFrame.unionByName, (found.select("search_id", "page_id") for found in results))

@@ -1,13 +1,12 @@
 """Building indexes into a store, and opening them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from titlebridge.functions.text import Analyzer
 from titlebridge.languages import MAIN_LANGS, Langs
 from titlebridge.operators import indexing
-from titlebridge.operators.indexing import COMBINED_FIELDS, TITLE_SCOPE, TRANSLATION_SCOPE, Index
+from titlebridge.operators.indexing import TITLE_SCOPE, TRANSLATION_SCOPE, Index
 from titlebridge.scratch import concurrently
 from titlebridge.sources.store import Store
 from titlebridge.sources.tables import COMBINED_INDEX, TITLE_INDEX, IndexTables
@@ -45,18 +44,13 @@ def build_title_index(store: Store, pages: DataFrame, main_langs: Langs = MAIN_L
     return open_title_index(store)
 
 
-def build_translation_index(
-    store: Store,
-    translations: DataFrame,
-    tables: IndexTables = COMBINED_INDEX,
-    fields: Mapping[str, Analyzer] = COMBINED_FIELDS,
-) -> Index:
-    """Index both titles of all translations, each with the analyzer in ``fields``, replacing any earlier index.
+def build_translation_index(store: Store, documents: DataFrame, tables: IndexTables = COMBINED_INDEX) -> Index:
+    """Index :func:`~titlebridge.operators.indexing.translation_index_documents`, replacing any earlier index.
 
     Raises:
-        ValueError: if the translations have columns that a document does not.
+        ValueError: if the documents have columns that the index does not know.
     """
     with store.transaction():
-        documents = store.replace(tables.documents, indexing.analyse_translations(translations, fields))
+        documents = store.replace(tables.documents, documents)
         _store_inverted(store, tables, indexing.index_translations(documents))
     return open_translation_index(store, tables)

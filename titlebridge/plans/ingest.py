@@ -10,7 +10,7 @@ from titlebridge.functions.dumps import LINK_TABLE, PAGE_TABLE
 from titlebridge.functions.literals import literal_table
 from titlebridge.languages import MAIN_LANGS, Langs
 from titlebridge.operators.dumps import faulty_lines, parse_links, parse_pages
-from titlebridge.operators.translations import translation_documents
+from titlebridge.operators.indexing import translation_index_documents
 from titlebridge.plans.indexes import build_title_index, build_translation_index
 from titlebridge.plans.manifest import update_manifest
 from titlebridge.scratch import concurrently
@@ -77,7 +77,8 @@ def load_dumps(
             raise IndexExistsError(f"{store.root} already holds this index; set replace_index to rebuild it")
         _, loaded_links = concurrently(store.spark, pages_and_title_index, links)
         if combined_index:
-            build_translation_index(store, translation_documents(store.read(PAGES), store.read(LINKS), main_langs))
+            documents = translation_index_documents(store.read(PAGES), store.read(LINKS), main_langs)
+            build_translation_index(store, documents)
         update_manifest(store, loaded_links)
 
 

@@ -22,7 +22,7 @@ def bilingual_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def term_lexicon(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A word-for-word dictionary per language pair, from the terms that occur together in translated titles."""
-    return lexicon.term_lexicon(analyse_translations(workspace.translations(Inputs(spark, sf_dir))))
+    return lexicon.term_lexicon(workspace.analysed_translations(Inputs(spark, sf_dir)))
 
 
 def word_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from titlebridge.languages import PAIR
+from titlebridge.languages import MAIN_LANGS, PAIR
 from titlebridge.operators import lookup, search, spelling, usage
 from titlebridge.plans.lookup import Translator, sort_requests
 from titlebridge.queries import workspace
@@ -69,6 +69,13 @@ def translate_exact_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lookup.translate_exact_titles(inputs.requests(), inputs.pages(), inputs.links())
 
 
+def translate_typed_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Translate what the phrase, wildcard, range and weighted searches find into the other main languages."""
+    inputs = Inputs(spark, sf_dir)
+    index = workspace.title_index(inputs)
+    return lookup.translate_typed_searches(inputs.typed_searches(), index, inputs.links(), MAIN_LANGS)
+
+
 def translate_via_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Translate between two languages that are not main, through the stored pages that link to both."""
     inputs = Inputs(spark, sf_dir)

@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from titlebridge.functions.text import Analyzer
 from titlebridge.operators import indexing
-from titlebridge.operators.indexing import Index
-from titlebridge.operators.translations import translation_documents
+from titlebridge.operators.indexing import COMBINED_FIELDS, Index
 from titlebridge.plans import indexes
 from titlebridge.scratch import concurrently, materialize, scratch_path
 from titlebridge.sources.inputs import Inputs
@@ -26,34 +26,36 @@ def new_store(spark: SparkSession, contents: Mapping[Table, DataFrame] | None =
 
 def indexed_store(inputs: Inputs) -> Store:
     """A store in a scratch folder, holding the pages and their title index."""
-    store, pages = new_store(inputs.spark), inputs.pages()
+    store = new_store(inputs.spark)
     with store.transaction():
         concurrently(
-            store.spark, partial(store.replace, PAGES, pages), partial(indexes.build_title_index, store, pages)
+            store.spark,
+            lambda: store.replace(PAGES, inputs.pages()),
+            lambda: indexes.build_title_index(store, inputs.pages(spread=True)),
         )
     return store
 
 
-def translations(inputs: Inputs) -> DataFrame:
-    """The translation documents of the inputs, ready to be analysed on all cores."""
-    return translation_documents(inputs.pages(), inputs.links(spread=True))
+def analysed_translations(inputs: Inputs, fields: Mapping[str, Analyzer] = COMBINED_FIELDS) -> DataFrame:
+    """All translations of the inputs with the terms of both titles."""
+    return indexing.translation_index_documents(inputs.pages(spread=True), inputs.links(spread=True), fields=fields)
 
 
 def stored_title_index(inputs: Inputs) -> Index:
     """The title index, written in full to a new store and opened from there."""
-    return indexes.build_title_index(new_store(inputs.spark), inputs.pages())
+    return indexes.build_title_index(new_store(inputs.spark), inputs.pages(spread=True))
 
 
 def stored_combined_index(inputs: Inputs) -> Index:
     """The combined index, written in full to a new store and opened from there."""
-    return indexes.build_translation_index(new_store(inputs.spark), translations(inputs))
+    return indexes.build_translation_index(new_store(inputs.spark), analysed_translations(inputs))
 
 
 def title_index(inputs: Inputs) -> Index:
     """The title index for one use: only the analysed titles are written, and the rest is derived as needed."""
-    return indexing.index_titles(materialize(indexing.title_documents(inputs.pages())))
+    return indexing.index_titles(materialize(indexing.title_documents(inputs.pages(spread=True))))
 
 
 def combined_index(inputs: Inputs) -> Index:
     """The combined index for one use, like :func:`title_index`."""
-    return indexing.index_translations(materialize(indexing.analyse_translations(translations(inputs))))
+    return indexing.index_translations(materialize(analysed_translations(inputs)))

@@ -41,6 +41,7 @@ class Files:
         return sorted(found, key=lambda entry: entry.name)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         system, location = self._locate(path)
         return system.exists(location)
 
@@ -50,6 +51,7 @@ class Files:
         return system.getContentSummary(location).getLength()
 
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         system, location = self._locate(path)
         system.mkdirs(location)
 
@@ -97,5 +99,6 @@ class TemporaryFolder:
         system.deleteOnExit(location)
 
     def discard(self) -> None:
+        """Remove the folder now, with all that it holds."""
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)

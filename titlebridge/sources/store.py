@@ -11,6 +11,7 @@ store at a time; any number may read it.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -50,6 +51,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The names in ``schema``, in order."""
         return StructType.fromDDL(self.schema).names
 
 
@@ -75,8 +77,7 @@ class Store:
         self._state = {"base": {}, "updates": {}, "marks": {}}
         if self._version:
             self._state = json.loads(self._files.read_text(self._commit_path(self._version)))
-        folders = [*self._state["base"].values(), *self._state["updates"].values()]
-        in_use = {json.dumps(folder) for group in folders for folder in group}
+        in_use = {json.dumps(folder) for folder in self._folders_in_use()}
         self._scans = {folder: rows for folder, rows in self._scans.items() if folder in in_use}
 
     @contextmanager
@@ -153,8 +154,22 @@ class Store:
         return self._open(table, folder)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table with its updates folded in, so that reading it is a plain scan again."""
-        self.replace(table, self.read(table, with_deleted=True))
+        """Rewrite a table that has updates with those folded in, so that reading it is a plain scan again."""
+        if self._folders("updates", table):
+            self.replace(table, self.read(table, with_deleted=True))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that the tables no longer use. Once no job is running, whoever owns the store may delete them."""
+        in_use = {folder["name"] for folder in self._folders_in_use()}
+        return [
+            entry.path
+            for table in sorted({*self._state["base"], *self._state["updates"]})
+            for entry in self._files.entries(f"{self.root}/{table}")
+            if re.fullmatch("[0-9a-f]{32}", entry.name) and f"{table}/{entry.name}" not in in_use
+        ]
+
+    def _folders_in_use(self) -> list[dict]:
+        return [folder for kind in ("base", "updates") for folders in self._state[kind].values() for folder in folders]
 
     def _folders(self, kind: str, table: Table) -> list[dict]:
         return self._state[kind].get(table.name, [])

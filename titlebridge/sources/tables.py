@@ -86,7 +86,7 @@ class IndexTables:
     corpus: Table
 
 
-_POSTING = "term STRING, page_id BIGINT, tf INT, terms ARRAY<STRING>"
+_POSTING = "term STRING, page_id BIGINT, tf INT, length INT, wording STRING"
 
 
 def _statistics_tables(index: str, collection: str) -> tuple[Table, Table]:
@@ -187,3 +187,22 @@ DEAD_TITLES = Table(
     key=("source_lang", "target_lang", "source_title"),
     live="dead",
 )
+
+# The tables that merges and streams add to, each in the layout that it gets when it is compacted.
+UPDATED_TABLES = (
+    PAGES,
+    LINKS_BY_PAIR,
+    DUMP_LEDGER,
+    TRANSLATIONS,
+    REJECTED_LINK_CHANGES,
+    TITLE_INDEX.documents,
+    TITLE_INDEX.postings,
+    TITLE_INDEX.vocabulary,
+    ANSWERS,
+    HOURLY_REQUESTS,
+    REQUEST_PICKS,
+    CALLER_ACTIVITY,
+    SESSIONS,
+    AUDITED_LINKS,
+    DEAD_TITLES,
+)
