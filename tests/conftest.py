@@ -2,7 +2,7 @@ import pytest
 
 from tests.odd_wiki import odd_tables
 from tests.support import write_inputs
-from titlebridge.session import local_session
+from titlebridge.session import configure, local_session
 from titlebridge.sources.store import Store
 
 
@@ -11,6 +11,24 @@ def spark():
     return local_session()
 
 
+@pytest.fixture(scope="session")
+def crowded_spark(spark):
+    """A session that treats small tables as a cluster treats huge ones: too large to broadcast or to give one task."""
+    session = spark.newSession()
+    settings = {
+        "autoBroadcastJoinThreshold": "-1",
+        # Equal rows compress so well that a hot key only stands out among many partitions.
+        "shuffle.partitions": "64",
+        "adaptive.coalescePartitions.minPartitionSize": "1k",
+        "adaptive.advisoryPartitionSizeInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for name, value in settings.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return configure(session)
+
+
 @pytest.fixture(scope="session")
 def odd_folder(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))

@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from datetime import datetime, timedelta, timezone
 from importlib import import_module
 from inspect import getmembers, isfunction, signature
@@ -12,6 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -93,6 +95,12 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(_in_order(table), key=lambda row: [(value is not None, value) for value in row])
 
 
+def largest_task_share(result: DataFrame) -> float:
+    """The greatest share of a result's rows that one task produces."""
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
 def _same(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,11 +1,13 @@
-"""The fuzzy join and the range join against brute force."""
+"""The fuzzy join and the range join against brute force, and the plans of measured and skewed joins."""
 
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import frame, rows
+from tests.support import frame, largest_task_share, rows
 from titlebridge.operators.fuzzy_join import fuzzy_join
+from titlebridge.operators.joins import measure, splittable
 from titlebridge.operators.range_join import range_join
 
 
@@ -64,3 +66,21 @@ def test_range_join_returns_each_value_inside_a_range_once(spark):
     )
     expected = [(low, high, value) for low, high in ranges for value in values if low <= value <= high]
     assert rows(found, "low", "high", "term") == sorted(expected)
+
+
+@pytest.mark.parametrize("max_bytes, broadcast", [(10_000, True), (100, False)])
+def test_only_rows_measured_as_small_are_broadcast(crowded_spark, monkeypatch, capsys, max_bytes, broadcast):
+    monkeypatch.setattr("titlebridge.operators.joins.MAX_BROADCAST_BYTES", max_bytes)
+    measured, table = measure(crowded_spark.range(90, 190)), crowded_spark.range(100)
+    for joined in measured.join(table, ["id"]), measured.rows.join(measured.narrow(table, ["id"]), "id"):
+        assert rows(joined) == [(number,) for number in range(90, 100)]
+        joined.explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
+
+
+def test_a_hot_key_is_shared_among_tasks_only_if_the_aggregate_is_splittable(crowded_spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
+    table = crowded_spark.range(60_000, numPartitions=16).select(key, F.md5(F.col("id").cast("string")).alias("text"))
+    totals = table.groupBy("key").count()
+    assert largest_task_share(table.join(totals, "key")) > 0.33
+    assert largest_task_share(table.join(splittable(totals), "key")) < 0.15

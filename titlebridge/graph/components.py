@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from titlebridge.operators.joins import splittable
 from titlebridge.scratch import materialize, materialize_counted
 from titlebridge.session import cores, spread
 
@@ -75,7 +76,8 @@ def with_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> D
     """Add to each edge its ``component`` and the number of ``component_edges``."""
     components = connected_components(edges, max_task_edges).withColumnRenamed("node", "src")
     labelled = materialize(edges.join(components, "src"))
-    return labelled.join(labelled.groupBy("component").agg(F.count("*").alias("component_edges")), "component")
+    sizes = labelled.groupBy("component").agg(F.count("*").alias("component_edges"))
+    return labelled.join(splittable(sizes), "component")
 
 
 def bundled(rows: DataFrame, key: str, total_rows: int, max_task_edges: int) -> GroupedData:

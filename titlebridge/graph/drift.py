@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from titlebridge.functions.titles import in_content_namespace
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs, reverse_pair
 from titlebridge.operators.backlinks import audited_links
+from titlebridge.operators.joins import splittable
 from titlebridge.scratch import materialize, materialize_measured
 
 _PAGE = [*PAIR, "page_id"]
@@ -22,7 +23,7 @@ def _trips(pages: DataFrame, links: DataFrame, main_langs: Langs) -> DataFrame:
     by_title = content.groupBy(F.col("lang").alias("target_lang"), F.col("title").alias("target_key"))
     steps = (
         audited_links(content, links, main_langs)
-        .join(by_title.agg(F.min("page_id").alias("abroad")), ["target_lang", "target_key"], "left")
+        .join(splittable(by_title.agg(F.min("page_id").alias("abroad"))), ["target_lang", "target_key"], "left")
         .select(*_PAGE, "abroad")
     )
     ways_back = reverse_pair(steps).toDF(*PAIR, "abroad", "reached")
@@ -85,7 +86,7 @@ def round_trip_drift(pages: DataFrame, links: DataFrame, main_langs: Langs = MAI
 
     # Whoever enters a ring at some page sees last the page whose trip leads to it.
     ring_sizes = rings.groupBy(*PAIR, "ring").agg(F.count("*").alias("ring_size"))
-    ring_entries = moves.join(rings, _PAGE).join(ring_sizes, [*PAIR, "ring"])
+    ring_entries = moves.join(rings, _PAGE).join(splittable(ring_sizes), [*PAIR, "ring"])
     ring_entries = ring_entries.select(*_REACHED, "ring_size", F.col("page_id").alias("last_on_ring"))
     resting = trips.where(F.col("reached") == F.col("page_id")).select(*_REACHED, F.lit(True).alias("rests"))
 

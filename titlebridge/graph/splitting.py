@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from titlebridge.graph.components import bundled, compose, connected_components, relabel
 from titlebridge.graph.titles import TitleGraph, with_node_numbers
+from titlebridge.operators.joins import splittable
 from titlebridge.scratch import materialize, materialize_counted, materialize_measured
 
 MAX_BLOCK_EDGES = 50_000
@@ -87,7 +88,7 @@ def _merge_groups(edges: pd.DataFrame) -> pd.DataFrame:
 
 def _mergeable_edges(graph: TitleGraph, edges: DataFrame, groups: DataFrame) -> DataFrame:
     """Edges between groups as one undirected edge per two groups that have no language in common."""
-    langs = graph.nodes.join(groups, "node").groupBy("label").agg(F.collect_list("lang"))
+    langs = splittable(graph.nodes.join(groups, "node").groupBy("label").agg(F.collect_list("lang")))
     return (
         edges.where(F.col("src") != F.col("dst"))
         .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
@@ -102,7 +103,7 @@ def _sized_components(edges: DataFrame, along: DataFrame) -> tuple[DataFrame, in
     """Each node's ``component`` under the edges ``along``, its ``load`` in ``edges``, and the greatest load."""
     components = materialize(connected_components(along))
     loads = edges.join(components.toDF("src", "component"), "src").groupBy("component").agg(F.count("*").alias("load"))
-    return materialize_measured(components.join(loads, "component"), F.max("load"))
+    return materialize_measured(components.join(splittable(loads), "component"), F.max("load"))
 
 
 def _blocks(edges: DataFrame, seed: int, max_block_edges: int) -> DataFrame:

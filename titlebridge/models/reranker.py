@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from titlebridge.functions.text import TITLE_ANALYZER
 from titlebridge.functions.titles import in_content_namespace
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.translations import SOURCE_PAGE, with_source_page
 from titlebridge.operators.usage import opened_pages
 from titlebridge.scratch import materialize_counted
@@ -33,7 +34,7 @@ def describe_hits(hits: DataFrame, pages: DataFrame, links: DataFrame) -> DataFr
     ]
     return (
         with_source_page(hits, pages, "namespace_id", "is_redirect", "page_len")
-        .join(links.groupBy(*SOURCE_PAGE).agg(F.count("*").alias("links")), SOURCE_PAGE, "left")
+        .join(splittable(links.groupBy(*SOURCE_PAGE).agg(F.count("*").alias("links"))), SOURCE_PAGE, "left")
         .join(links, LINK_KEY, "left")
         .select(
             "query_id",

@@ -21,6 +21,7 @@ from titlebridge.languages import (
     pair_table,
     reverse_pair,
 )
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.ranking import top_k
 from titlebridge.operators.translations import as_source, with_source_page
 from titlebridge.sources.schemas import LINK_KEY
@@ -59,8 +60,8 @@ def outcomes_of(audited: DataFrame, target_pages: DataFrame, links_back: DataFra
     linking_back = _as_backlinks(links_back).groupBy(*PAIR, "target_key").agg(F.count("*").alias("linking_back"))
     named = audited.groupBy(*AUDITED_TITLE, "target_key").agg(F.count("*").alias("links"))
     return (
-        named.join(namesakes, _NAMED)
-        .join(linking_back, [*PAIR, "target_key"], "left")
+        named.join(splittable(namesakes), _NAMED)
+        .join(splittable(linking_back), [*PAIR, "target_key"], "left")
         .fillna(0, ["linking_back"])
         .groupBy(*AUDITED_TITLE)
         .agg(
@@ -98,13 +99,14 @@ def backlink_paths(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_
     """Every path with the title of its link back, and its ``state``: working, masked or dead."""
     audited = audited_links(pages, links, main_langs)
     backlinks = _as_backlinks(audited)
-    alive = audited.join(backlinks.select(*PAIR, "target_key").distinct(), [*PAIR, "target_key"], "left_semi")
+    linking_back = backlinks.select(*PAIR, "target_key").distinct()
+    alive = audited.join(splittable(linking_back), [*PAIR, "target_key"], "left_semi")
     alive = alive.select(*AUDITED_TITLE).distinct().withColumn("alive", F.lit(True))
     targets = _as_targets(pages).withColumn("source_lang", each_other_language(main_langs, "target_lang"))
     ends = targets.join(backlinks.drop("target_key"), ["target_page_id", *PAIR], "left")
     state = F.when(F.col("back_title").isNotNull(), "working").when(F.col("alive"), "masked").otherwise("dead")
     return (
-        audited.join(alive, AUDITED_TITLE, "left")
+        audited.join(splittable(alive), AUDITED_TITLE, "left")
         .join(ends, ["target_key", *PAIR])
         .select(*PAIR, "page_id", "target_page_id", "source_title", "back_title", state.alias("state"))
     )
@@ -119,11 +121,11 @@ def round_trip_mismatches(pages: DataFrame, links: DataFrame, main_langs: Langs
     astray = audited.join(ways_home, [*target, "source_title"], "left_anti")
     # Titles are collected only for the targets that get reported.
     listed = (
-        ways_back.join(astray.select(*target).distinct(), target, "left_semi")
+        ways_back.join(splittable(astray.select(*target).distinct()), target, "left_semi")
         .groupBy(*target)
         .agg(F.sort_array(F.collect_list("back_title")).alias("back_titles"))
     )
-    return astray.join(listed, target).select(*PAIR, "page_id", "source_title", "back_titles")
+    return astray.join(splittable(listed), target).select(*PAIR, "page_id", "source_title", "back_titles")
 
 
 def namespaced_audit(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
@@ -136,7 +138,7 @@ def namespaced_audit(pages: DataFrame, links: DataFrame, main_langs: Langs = MAI
         {"source_title": F.col("target_key"), "target_key": F.col("source_title")}
     )
     return (
-        routes.join(existing.distinct().withColumn("resolves", F.lit(1)), [*_NAMED, "namespace_id"], "left")
+        routes.join(splittable(existing.distinct()).withColumn("resolves", F.lit(1)), [*_NAMED, "namespace_id"], "left")
         .join(ways_back.select(*route, F.lit(1).alias("returns")), route, "left")
         .groupBy(*PAIR, "namespace_id")
         .agg(

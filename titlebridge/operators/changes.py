@@ -64,7 +64,7 @@ def _dump_differences(
 ) -> DataFrame:
     wiki = key[0]
     dumped = materialize(dumped.select(*key, *values))
-    comparable = stored.join(dumped.select(wiki).distinct(), wiki, "left_semi")
+    comparable = stored.join(materialize(dumped.select(wiki).distinct()), wiki, "left_semi")
     return differences(comparable, dumped, key, values, ("added", "removed", changed))
 
 

@@ -1,8 +1,9 @@
-"""Joins of a table that is usually small, such as a batch of requests, with one that is always large.
+"""Two things that joins need at scale and that Spark does not arrange by itself.
 
-Spark cannot tell in advance how large the result of a join or an explode is, and shuffles the large table to be
-safe. Here the other side is written out and measured first: it is broadcast if it is small, and only otherwise are
-both sides shuffled.
+Spark cannot tell in advance how large the result of a join or an explode is, so to join a batch of requests with an
+index it would shuffle the index. :func:`measure` finds out first, and the batch is broadcast if it is small.
+
+Spark shares a hot join key among many tasks only in some plans. :func:`splittable` makes sure of it.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,8 @@ from titlebridge.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+_ALL_PARTITIONS = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -43,3 +46,13 @@ def measure(rows: DataFrame) -> Measured:
     """Write ``rows`` out, and measure them in the same pass."""
     size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
     return Measured(*materialize_measured(rows, F.count(F.lit(1)), size))
+
+
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined, on its own key, with rows of which very many may share one key.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. An aggregate is
+    already partitioned by its key, so the join would run inside its tasks, with a whole key in each. Coalescing
+    to no fewer partitions moves no row but makes Spark forget that partitioning.
+    """
+    return per_key.coalesce(_ALL_PARTITIONS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlebridge.languages import PAIR
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.ranking import best
 from titlebridge.scratch import materialize
 
@@ -40,7 +41,7 @@ def term_associations(documents: DataFrame, min_together: int) -> DataFrame:
         term = [*PAIR, f"{side}_term"]
         holders = wordings.withColumn(f"{side}_term", F.explode(f"{side}_terms")).groupBy(*term)
         frequencies = holders.agg(F.sum("copies").alias(f"{side}_df"))
-        candidates = candidates.join(frequencies.where(F.col(f"{side}_df") >= min_together), term)
+        candidates = candidates.join(splittable(frequencies.where(F.col(f"{side}_df") >= min_together)), term)
     dice = 2 * F.col("together") / (F.col("source_df") + F.col("target_df"))
     return candidates.select(*TERM_PAIR, "together", dice.alias("dice"))
 
@@ -66,6 +67,6 @@ def word_alignment(documents: DataFrame, iterations: int = 5) -> DataFrame:
         credited = materialize(shares.agg(F.sum("share").alias("credit")))
         totals = credited.groupBy(*SOURCE_TERM).agg(F.sum("credit").alias("total"))
         probability = F.col("credit") / F.col("total")
-        model = credited.join(totals, SOURCE_TERM).select(*TERM_PAIR, probability.alias("probability"))
+        model = credited.join(splittable(totals), SOURCE_TERM).select(*TERM_PAIR, probability.alias("probability"))
         weighted = cells.join(model, TERM_PAIR)
     return model

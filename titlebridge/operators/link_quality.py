@@ -10,6 +10,7 @@ from titlebridge.functions.titles import after_first_colon, display_title, has_p
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators.backlinks import audited_links
 from titlebridge.operators.fuzzy_join import fuzzy_join
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.ranking import best, most_common
 from titlebridge.operators.translations import SOURCE_PAGE, as_source, is_translation, with_source_page
 from titlebridge.scratch import materialize, materialize_counted
@@ -48,9 +49,9 @@ def link_faults(pages: DataFrame, links: DataFrame) -> DataFrame:
     dangling = (
         _into_stored_wikis(checked.where(F.col("fault").isNull()), pages)
         .withColumn("name", title_key("target_title"))
-        .join(titles(pages), named, "left_anti")
+        .join(splittable(titles(pages)), named, "left_anti")
         .withColumn("name", after_first_colon("name"))
-        .join(titles(pages.where(~in_content_namespace())), named, "left_anti")
+        .join(splittable(titles(pages.where(~in_content_namespace()))), named, "left_anti")
         .select(*links.columns, F.lit("dangling").alias("fault"))
     )
     return checked.where(F.col("fault").isNotNull()).unionByName(dangling)
@@ -167,7 +168,7 @@ def _winners_with_hubs(named: DataFrame, ballots: DataFrame, hubs: DataFrame) ->
         .groupBy(*SOURCE_PAGE, *choice)
         .agg(F.sum("votes").alias("other_votes"), F.sum("all_votes").alias("all_votes"))
         .join(hub_sets, SOURCE_PAGE, "left")
-        .join(hub_votes, ["hubs", *choice], "left")
+        .join(splittable(hub_votes), ["hubs", *choice], "left")
         .withColumn("votes", F.col("other_votes") + F.coalesce("votes", F.lit(0)))
     )
     return _winners(tallies, SOURCE_PAGE, "all_votes")
@@ -195,9 +196,9 @@ def dangling_link_repairs(pages: DataFrame, links: DataFrame, main_langs: Langs
     named = ["target_lang", "text"]
     titles = pages.select(F.col("lang").alias("target_lang"), F.col("title").alias("text")).distinct()
     audited = audited_links(content, links, main_langs).select(*LINK_KEY, F.col("target_key").alias("text"))
-    dangling = materialize(audited.where(F.col("text") != "").join(titles, named, "left_anti"))
+    dangling = materialize(audited.where(F.col("text") != "").join(splittable(titles), named, "left_anti"))
     words = content.select(F.col("lang").alias("target_lang"), F.col("title").alias("word")).distinct()
     nearest = best(fuzzy_join(dangling.select(*named).distinct(), words, ["target_lang"]), named, ["distance", "word"])
-    return dangling.join(nearest, named).select(
+    return dangling.join(splittable(nearest), named).select(
         *LINK_KEY, F.col("word").alias("repaired_title"), F.col("distance").alias("edit_distance")
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from titlebridge.functions.keys import digest
 from titlebridge.functions.text import occurrences
 from titlebridge.operators.indexing import Index, join_postings
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.ranking import top_k
 from titlebridge.scratch import materialize_measured
 
@@ -73,7 +74,8 @@ def _known_terms(searches: DataFrame, index: Index, model: Bm25) -> DataFrame:
     terms = searches.select("search_key", *index.scope, F.size("wanted").alias("size"), F.inline_outer("wanted"))
     # The corpus has one row per main language or title field.
     corpus = F.broadcast(index.corpus)
-    known = terms.distinct().join(index.vocabulary, ["term", index.collection]).join(corpus, index.collection)
+    indexed = terms.distinct().join(splittable(index.vocabulary), ["term", index.collection])
+    known = indexed.join(corpus, index.collection)
     weight = F.col("boost") * model.idf(F.col("df"), F.col("documents"))
     return known.groupBy("search_key", *index.scope, "size", "mean_terms").agg(
         F.sort_array(F.collect_list(F.struct("df", "term", "shards", weight.alias("weight")))).alias("known")
@@ -145,7 +147,7 @@ def rank_any_term(searches: DataFrame, index: Index, model: Bm25, k: int = TOP_H
     known, long_matches = _by_length(searches, index, model)
     parts, matches = _split_into_probes(known, index)
     finalists = _best_hits(matches.withColumn("score", model.score()), index, "probe_key", k)
-    documents = parts.join(finalists, "probe_key").groupBy("search_key", *index.scope, "page_id")
+    documents = parts.join(splittable(finalists), "probe_key").groupBy("search_key", *index.scope, "page_id")
     scored = documents.agg(F.max("score").alias("score"))
     if long_matches is not None:
         scored = scored.unionByName(long_matches.select(*scored.columns))
@@ -162,7 +164,7 @@ def count_matches(searches: DataFrame, index: Index) -> DataFrame:
         F.count_if(_shared_terms() == 1).alias("any_term_pages"),
     )
     all_terms_pages = F.when(F.col("whole"), F.col("with_all")).otherwise(0).alias("all_terms_pages")
-    counts = parts.join(per_probe, "probe_key").select("search_key", all_terms_pages, "any_term_pages")
+    counts = parts.join(splittable(per_probe), "probe_key").select("search_key", all_terms_pages, "any_term_pages")
     if long_matches is not None:
         counts = counts.union(long_matches.select("search_key", F.col("has_all").cast("int"), F.lit(1)))
     return counts.groupBy("search_key").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))

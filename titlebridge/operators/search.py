@@ -12,7 +12,7 @@ from titlebridge.functions.text import COMBINED_ANALYZER, TITLE_ANALYZER
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators import matching
 from titlebridge.operators.indexing import Index
-from titlebridge.operators.joins import Measured, measure
+from titlebridge.operators.joins import Measured, measure, splittable
 from titlebridge.operators.matching import COMBINED_BM25, TITLE_BM25, TOP_HITS
 from titlebridge.scratch import materialize
 from titlebridge.sources.schemas import LINK_KEY, PAGE_KEY
@@ -49,13 +49,13 @@ def unmatched_requests(requests: DataFrame, index: Index) -> DataFrame:
     """The requests for which no title holds all words."""
     searches = title_searches(requests, index)
     matched = matching.match_all_terms(searches, index).select("search_key").distinct()
-    return searches.join(matched, "search_key", "left_anti").select(*requests.columns)
+    return searches.join(splittable(matched), "search_key", "left_anti").select(*requests.columns)
 
 
 def count_title_matches(requests: DataFrame, index: Index) -> DataFrame:
     """For each request its number of distinct terms, and how many titles hold all and any of them."""
     searches = title_searches(requests, index)
-    counted = searches.join(matching.count_matches(searches, index), "search_key", "left")
+    counted = searches.join(splittable(matching.count_matches(searches, index)), "search_key", "left")
     columns = ["query_id", F.size("wanted").alias("query_terms"), "all_terms_pages", "any_term_pages"]
     return counted.select(*columns).fillna(0)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from titlebridge.functions.text import TITLE_ANALYZER, character_grams
 from titlebridge.languages import MAIN_LANGS, Langs
 from titlebridge.operators.coverage import untranslated_articles
+from titlebridge.operators.joins import splittable
 from titlebridge.scratch import materialize, materialize_counted
 from titlebridge.session import spread
 
@@ -24,6 +25,8 @@ MAX_TITLES_PER_BAND = 200
 _BANDS = 72
 _HASHES_PER_BAND = 4
 
+_NAMESAKE_SHARDS = 256
+
 _LANGS = ["lang_a", "lang_b"]
 
 
@@ -48,7 +51,7 @@ def _prefix_keys(texts: DataFrame) -> DataFrame:
     larger within a longer one. Either side may be the smaller, so there is one set of keys for each case.
     """
     grams = texts.select("text", "first", F.explode("grams").alias("gram")).distinct()
-    counted = grams.join(grams.groupBy("gram").count(), "gram").groupBy("text", "first")
+    counted = grams.join(splittable(grams.groupBy("gram").count()), "gram").groupBy("text", "first")
     ordered = counted.agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
     is_smaller = F.col("first") == F.col("first_is_smaller")
     shared = F.when(is_smaller, 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY)).otherwise(MIN_SIMILARITY) * F.size("grams")
@@ -101,6 +104,23 @@ def _similar_texts(texts: DataFrame, max_titles_per_band: int) -> DataFrame:
     return pairs.withColumn("similarity", _jaccard("grams_a", "grams_b")).where(F.col("similarity") >= MIN_SIMILARITY)
 
 
+def _pages_of(pairs: DataFrame, articles: DataFrame) -> DataFrame:
+    """From pairs of texts to pairs of articles.
+
+    Two texts with many namesakes each are little input but much output, which adaptive execution cannot foresee.
+    So the second side's articles are sharded, and the first side's are copied to the shards in use.
+    """
+    pages_a, pages_b = (_side(articles, side, _LANGS, ["text", "page_id"]) for side in "ab")
+    pages_b = pages_b.withColumn("shard", F.pmod(F.hash("page_id_b"), F.lit(_NAMESAKE_SHARDS)))
+    halves = (
+        pairs.select(*_LANGS, "text_a", "text_b", "similarity")
+        .join(pages_b.drop("page_id_b").distinct(), ["text_b", *_LANGS])
+        .join(pages_a, ["text_a", *_LANGS])
+    )
+    whole = spread(halves, "page_id_a").join(pages_b, ["text_b", "shard", *_LANGS])
+    return whole.select("lang_a", "page_id_a", "lang_b", "page_id_b", "similarity")
+
+
 def similar_unlinked_titles(
     pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN_LANGS, max_titles_per_band: int = MAX_TITLES_PER_BAND
 ) -> DataFrame:
@@ -120,7 +140,4 @@ def similar_unlinked_titles(
         )
     )
     pairs = _similar_texts(unlinked.where(F.length("text") >= 3).drop("page_id").distinct(), max_titles_per_band)
-    pages_a, pages_b = (_side(unlinked, side, _LANGS, ["text", "page_id"]) for side in "ab")
-    # Both titles of a pair may have many namesakes. Dealing out one side's pages lets all tasks share the result.
-    halves = spread(pairs.join(pages_a, ["text_a", *_LANGS]).drop("grams_a", "grams_b"), "page_id_a")
-    return halves.join(pages_b, ["text_b", *_LANGS]).select("lang_a", "page_id_a", "lang_b", "page_id_b", "similarity")
+    return _pages_of(pairs, unlinked)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from titlebridge.functions.keys import digest
 from titlebridge.functions.text import TITLE_ANALYZER
 from titlebridge.operators.fuzzy_join import fuzzy_join
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.ranking import best, top_k
 
 TYPED_TEXT = ["source_lang", "query_text"]
@@ -30,7 +31,7 @@ def suggest_spellings(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("word", "text").alias("term"))))
     return (
-        typed.join(corrections, term, "left")
+        typed.join(splittable(corrections), term, "left")
         .groupBy("text_key", "source_lang")
         .agg(
             F.max("query_text").alias("query_text"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from titlebridge.functions.text import TITLE_ANALYZER, character_grams, normalize_term, positions_of
 from titlebridge.operators import matching
 from titlebridge.operators.indexing import Index, join_postings
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.matching import TITLE_BM25, TOP_HITS
 from titlebridge.operators.range_join import range_join
 from titlebridge.operators.ranking import best
@@ -71,8 +72,9 @@ def _fitting_terms(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     term_grams = F.concat(*(character_grams(_edged("term"), size) for size in range(1, _LONGEST_GRAM + 1)))
     holders = vocabulary.select("lang", "term", "shards", F.explode(F.array_distinct(term_grams)).alias("gram"))
-    holders = materialize(holders.join(asked.select("lang", "gram").distinct(), ["lang", "gram"], "left_semi"))
-    sizes = holders.groupBy("lang", "gram").agg(F.count("*").alias("terms"))
+    asked_grams = splittable(asked.select("lang", "gram").distinct())
+    holders = materialize(holders.join(asked_grams, ["lang", "gram"], "left_semi"))
+    sizes = splittable(holders.groupBy("lang", "gram").agg(F.count("*").alias("terms")))
     tasks = F.ceil(F.col("terms") / _TERMS_PER_TASK)
 
     rarest = best(
@@ -144,7 +146,7 @@ def search_weighted(searches: DataFrame, index: Index, k: int = TOP_HITS) -> Dat
     hits = matching.rank_all_terms(asked, index, TITLE_BM25, k)
     return (
         asked.select("search_id", "search_key")
-        .join(hits, "search_key")
+        .join(splittable(hits), "search_key")
         .select("search_id", "hit_rank", "page_id", "score")
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators import lookup, usage
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.usage import SESSION_GAP
 from titlebridge.plans.indexes import open_title_index
 from titlebridge.plans.maintenance import supersede
@@ -102,7 +103,8 @@ def track_sessions(
 
     def near(rows: DataFrame, spans: DataFrame, margin: timedelta) -> DataFrame:
         overlaps = (F.col("last_at") >= F.col("since") - margin) & (F.col("first_at") <= F.col("until") + margin)
-        return rows.join(spans.toDF("caller_id", "since", "until"), "caller_id").where(overlaps).select(*rows.columns)
+        periods = spans.toDF("caller_id", "since", "until")
+        return rows.join(splittable(periods), "caller_id").where(overlaps).select(*rows.columns)
 
     def remake(batch: DataFrame) -> None:
         arrived = usage.time_span(store.add(CALLER_ACTIVITY, usage.caller_activity(batch, gap)), "caller_id")
