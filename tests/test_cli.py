@@ -86,9 +86,11 @@ def test_merged_edits_are_found_and_survive_compaction(spark, run, dumps, store,
     page_edits = [(1, "sk", 15, "set", 0, "Rieka_Dunaj", at(), at()), (2, "sk", 13, "delete", None, None, at(), at())]
     link_edits = [(1, "sk", 15, "de", "set", "Donau", at(), at()), (2, "sk", 10, "en", "delete", None, at(), at())]
     run("load", dumps, store.root)
+    run("index", store.root, "--combined-index")
     assert run("compact", store.root) == []
     run("merge-pages", store.root, write_table(spark, tmp_path / "page_edits", schemas.PAGE_CHANGES, page_edits))
     run("merge-links", store.root, write_table(spark, tmp_path / "link_edits", schemas.LINK_CHANGES, link_edits))
+    assert run("translate", store.root, "donau", "de", "sk", "--use-combined") == ["Donau\tRieka Dunaj"]
 
     before = Store(spark, store.root)
     obsolete = {Path(folder).name for folder in run("compact", store.root)}

@@ -46,9 +46,8 @@ def test_partial_loads_leave_the_other_table_alone(store, dumps, tmp_path):
     assert rows(store.read(MANIFEST), "all_langs") == ALL_LANGS
 
     ingest.load_dumps(store, newer, links_only=True)
-    assert stored_links(store) == sorted(
-        link for link in small_wiki.LINKS if link[0] != "sk"
-    ) + [("sk", 1, "nan", "New")]
+    kept = sorted(link for link in small_wiki.LINKS if link[0] != "sk")
+    assert stored_links(store) == [*kept, ("sk", 1, "nan", "New")]
     assert rows(store.read(TITLE_INDEX.postings), "term") == [("nova",)]
     assert rows(store.read(MANIFEST), "all_langs") == [(["nan"],)]
 
@@ -101,7 +100,6 @@ def test_tsv_lines_are_bare_and_unfit_rows_are_set_aside(spark, tmp_path):
     (file,) = tmp_path.glob("lines/source_lang=cs/target_lang=nan/*")
     assert sorted(file.read_text().splitlines()) == ['1\t "Q" \\ ', "2\t"]
     assert rows(spark.read.parquet(str(tmp_path / "rejected"))) == unfit
-    assert rows(
-        read_tsv(spark, LINK_TSV, str(tmp_path), source_lang="cs", target_lang="no")
-    ) == [("cs", "no", 3, "NULL")]
+    one_pair = read_tsv(spark, LINK_TSV, str(tmp_path), source_lang="cs", target_lang="no")
+    assert rows(one_pair) == [("cs", "no", 3, "NULL")]
     assert rows(read_tsv(spark, LINK_TSV, str(tmp_path), source_lang="cs", target_lang="xx")) == []

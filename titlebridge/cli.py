@@ -87,14 +87,17 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge_pages(spark: SparkSession, args: Namespace) -> None:
-    """Merge a Parquet feed of page edits into a store's pages and title index."""
+    """Merge a Parquet feed of page edits into a store's pages and indexes."""
     feed = spark.read.schema(schemas.PAGE_CHANGES).parquet(args.feed)
-    maintenance.merge_page_changes(Store(spark, args.store), feed, args.main_langs)
+    no_link_changes = literal_table(spark, [], schemas.LINK_CHANGES)
+    maintenance.merge_feeds(Store(spark, args.store), feed, no_link_changes, args.main_langs)
 
 
 def _merge_links(spark: SparkSession, args: Namespace) -> None:
-    """Merge a Parquet feed of link edits into a store's links."""
-    maintenance.merge_link_changes(Store(spark, args.store), spark.read.schema(schemas.LINK_CHANGES).parquet(args.feed))
+    """Merge a Parquet feed of link edits into a store's links and combined index."""
+    feed = spark.read.schema(schemas.LINK_CHANGES).parquet(args.feed)
+    no_page_changes = literal_table(spark, [], schemas.PAGE_CHANGES)
+    maintenance.merge_feeds(Store(spark, args.store), no_page_changes, feed, args.main_langs)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:

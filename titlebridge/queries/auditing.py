@@ -13,37 +13,56 @@ from titlebridge.sources.outputs import publish
 
 
 def backlink_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each ordered pair of main languages, count and write the titles that translate one way but not back."""
+    """Audit the links between the main wikis, write the findings, and return the counts of each ordered pair.
+
+    A translation that cannot be followed back usually means a missing or wrong link.
+    :mod:`titlebridge.operators.backlinks` defines working, masked and dead.
+    """
     return publish_audit(*Inputs(spark, sf_dir).wiki(), scratch_path(spark, "audit"))
 
 
 def dead_backlinks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The titles that lead to another main wiki from where no link leads back."""
+    """The audit's work list: source titles none of whose target pages links back, with the pages on both sides."""
     return backlinks.dead_titles(backlinks.title_outcomes(*Inputs(spark, sf_dir).wiki()))
 
 
 def backlink_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every link between main wikis traced to its target pages and back, marked working, masked or dead."""
+    """The audit in full detail: a row per link and page that it names, with the title of any link back.
+
+    Its ``state`` explains why a title was or was not reported as dead.
+    """
     return backlinks.backlink_paths(*Inputs(spark, sf_dir).wiki())
 
 
 def round_trip_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The links that pass the backlink audit although the way back ends at a different title."""
+    """Links whose target does link back, but to some other title.
+
+    The audit accepts any link back, so it cannot see that the two wikis disagree about which pages belong together.
+    """
     return backlinks.round_trip_mismatches(*Inputs(spark, sf_dir).wiki())
 
 
 def namespaced_backlink_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The strict audit per namespace, which also covers categories and templates."""
+    """Count per pair and namespace the links, those that reach a page, and those that return to their own.
+
+    Prefixes are understood here, so the links of categories and templates are audited too.
+    """
     return backlinks.namespaced_audit(*Inputs(spark, sf_dir).wiki())
 
 
 def audit_review_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A repeatable random sample of ten dead titles per language pair, for checking by hand."""
+    """Draw ten dead titles from each language pair, for someone to check by hand.
+
+    The same data always gives the same draw, and ``weight`` scales the findings up to the whole pair.
+    """
     return backlinks.review_sample(dead_backlinks(spark, sf_dir))
 
 
 def audit_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Audit the newer dumps as well as the stored tables, and show which dead titles are new, gone or still there."""
+    """Compare the dead titles of the dumps with those of the stored tables.
+
+    It shows, before the dumps are loaded, which faults editors have fixed, left or newly made.
+    """
     lines = Inputs(spark, sf_dir).dump_lines()
     dumped = concurrently(
         spark,
@@ -61,31 +80,49 @@ def audit_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def link_faults(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write and list the links that lack a source page, point at their own wiki, are empty or lead nowhere."""
+    """Write out the links that are of no use, a folder per fault, and return them.
+
+    A link is an orphan, a link to its own wiki, empty, or dangling because its target page does not exist.
+    """
     faults = link_quality.link_faults(*Inputs(spark, sf_dir).wiki())
     return publish(faults, scratch_path(spark, "faults"), partition_by=["fault"])
 
 
 def namespace_prefixes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each language calls each namespace, as the links show it."""
+    """Each language's word for each namespace, such as ``Luokka`` for a Finnish category.
+
+    The dumps do not state these, so the prefix that most links use is taken, along with its support.
+    """
     return link_quality.namespace_prefixes(*Inputs(spark, sf_dir).wiki())
 
 
 def translation_disagreements(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Mutually linked pages that give different titles for the same third language."""
+    """Pairs of pages that link to each other yet name different titles in a third language.
+
+    Both are about one subject, so one of the two links is probably wrong or out of date.
+    """
     return link_quality.translation_disagreements(*Inputs(spark, sf_dir).wiki())
 
 
 def shared_link_targets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Foreign titles that several pages of one wiki claim as their translation."""
+    """Foreign titles that more than one page of a wiki links to.
+
+    Translations should be one to one, so these point to duplicate pages or to links that are too general.
+    """
     return link_quality.shared_link_targets(Inputs(spark, sf_dir).links())
 
 
 def missing_link_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The links that a page lacks but its counterparts in other wikis have."""
+    """Suggest links by letting a page's counterparts in other wikis vote on the languages that it lacks.
+
+    ``votes`` against ``all_votes`` shows how far they agree.
+    """
     return link_quality.missing_link_suggestions(*Inputs(spark, sf_dir).wiki())
 
 
 def dangling_link_repairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For links that name no existing page, the nearly identical title that was probably meant."""
+    """Match links that name no page with the closest existing title, if that is at most two edits away.
+
+    Such links are mostly typos, and the match is the likely repair.
+    """
     return link_quality.dangling_link_repairs(*Inputs(spark, sf_dir).wiki())

@@ -15,18 +15,27 @@ MIN_PROBABILITY = 0.1
 
 
 def bilingual_dictionary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the title translations of every language pair, without namespace prefixes or repeats, a folder each."""
+    """Write a title dictionary for each language pair, a folder each, and return its entries.
+
+    Namespace prefixes are removed and equal entries merged, so it can serve as a glossary outside the wiki.
+    """
     entries = translations.bilingual_dictionary(translations.translation_documents(*Inputs(spark, sf_dir).wiki()))
     return publish(entries, scratch_path(spark, "dictionary"), partition_by=PAIR)
 
 
 def term_lexicon(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A word-for-word dictionary per language pair, from the terms that occur together in translated titles."""
+    """The most likely translation of each single word, for every language pair.
+
+    Words are paired by how often they stand in the two titles of a translation, so they need no page of their own.
+    """
     return lexicon.term_lexicon(workspace.analysed_translations(Inputs(spark, sf_dir)))
 
 
 def word_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The word translations between the main languages that have a probability of at least a tenth."""
+    """Word translations between the main languages, with every candidate that is at least a tenth likely.
+
+    Unlike :func:`term_lexicon`, it keeps the several meanings of an ambiguous word.
+    """
     pages, links = Inputs(spark, sf_dir).wiki()
     documents = translations.translation_documents(pages, links.where(between_languages(MAIN_LANGS)))
     return lexicon.word_alignment(analyse_translations(documents)).where(F.round("probability", 6) >= MIN_PROBABILITY)

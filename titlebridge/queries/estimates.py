@@ -10,28 +10,44 @@ from titlebridge.sources.outputs import publish
 
 
 def approx_distinct_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate the distinct titles of each language from stored sketches, one per language pair."""
+    """Estimate how many different titles of each language the links name.
+
+    One HyperLogLog sketch is stored per language pair, so a reloaded wiki can be counted in without reading the
+    others again.
+    """
     stored = publish(sketches.title_sketches(Inputs(spark, sf_dir).links()), scratch_path(spark, "sketches"))
     return sketches.distinct_titles(stored)
 
 
 def approx_frequent_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The terms that make up at least 1% of the link titles of each target language."""
+    """The terms that make up 1% or more of a language's link titles, with nearly exact counts.
+
+    They are candidates for its stop words and namespace names, found without shuffling its vocabulary.
+    """
     return sketches.frequent_terms(Inputs(spark, sf_dir).links(spread=True))
 
 
 def approx_links_per_page(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quantiles of the number of links per page, for each wiki and namespace."""
+    """The median, 90th and 99th percentile and maximum of a page's links, per wiki and namespace.
+
+    A few pages have hundreds of links and most have none, so a mean would mislead.
+    """
     return sketches.links_per_page(*Inputs(spark, sf_dir).wiki())
 
 
 def approx_dangling_screen(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The targets of freshly dumped links that a stored Bloom filter of the page titles proves unknown."""
+    """A quick check of new link dumps: the targets that a stored Bloom filter of the titles proves not to exist.
+
+    It never flags an existing title, and misses very few absent ones.
+    """
     inputs = Inputs(spark, sf_dir)
     stored = publish(sketches.title_filter(inputs.pages()), scratch_path(spark, "title-filter"))
     return sketches.unknown_targets(parse_links(inputs.dump_lines()), stored)
 
 
 def approx_similar_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Articles of different main wikis that have nearly the same title but no link."""
+    """Unlinked articles of two main wikis whose titles share at least half of their letter trigrams.
+
+    Names are spelled alike in many languages, so these are worth checking for a missing link.
+    """
     return similarity.similar_unlinked_titles(*Inputs(spark, sf_dir).wiki())

@@ -8,38 +8,60 @@ from titlebridge.sources.inputs import Inputs
 
 
 def concept_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the titles of all languages into concepts."""
+    """Put each title into the cluster of all titles that chains of links connect it with.
+
+    Ideally a cluster is one subject in all its languages. It is named by its smallest title.
+    """
     return concepts.concept_clusters(title_graph(*Inputs(spark, sf_dir).wiki()))
 
 
 def concept_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The concepts that wrong links have merged, shown by several titles of one language."""
+    """The clusters that hold several titles of one language, and the language that has the most.
+
+    A subject has one title per language, so some link in such a cluster joins two subjects.
+    """
     return concepts.concept_conflicts(title_graph(*Inputs(spark, sf_dir).wiki()))
 
 
 def concept_split(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The links to cut so that no concept keeps two titles of one language, with the groups on either side."""
+    """The links to cut so that no cluster keeps two titles of one language, with the groups on either side.
+
+    Few links are cut, and they are the ones most likely to be wrong.
+    """
     pages, links = Inputs(spark, sf_dir).wiki()
     graph = title_graph(pages, links)
     return splitting.cut_links(graph, graph_links(pages, links), splitting.split_concepts(graph))
 
 
 def concept_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The concepts that remain after :func:`concept_split`: every title in a group with one title per language."""
+    """Every title with the group that it is in once the links of :func:`concept_split` are cut.
+
+    Each group has one title per language, and so is an entry of a multilingual dictionary.
+    """
     graph = title_graph(*Inputs(spark, sf_dir).wiki())
     return splitting.group_members(graph, splitting.split_concepts(graph))
 
 
 def translation_hops(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Translate every known title into each main language along the shortest chain of links."""
+    """For every title, the nearest title of each other main language, following links in either direction.
+
+    This reaches translations that no single link gives; the more ``hops``, the less they can be trusted.
+    """
     return hops.translation_hops(title_graph(*Inputs(spark, sf_dir).wiki()))
 
 
 def round_trip_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Translate each title there and back repeatedly, to see whether it stays, drifts, circles or gets lost."""
+    """Follow each page to another main wiki and home again, over and over, and report where it ends.
+
+    Sound links leave a page stable. Drifting and circling reveal chains of wrong links that each look plausible
+    alone.
+    """
     return drift.round_trip_drift(*Inputs(spark, sf_dir).wiki())
 
 
 def title_centrality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rank all titles by their weight in the link graph, which exposes the hubs."""
+    """The PageRank of every title in the graph of links.
+
+    A title should be named by its own translations only, so an outstanding score marks a catch-all target.
+    """
     return centrality.title_centrality(title_graph(*Inputs(spark, sf_dir).wiki()))

@@ -26,7 +26,10 @@ def _is_held_out(number: Column) -> Column:
 
 
 def title_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Learn languages from the spelling of link titles, and predict those of the titles held out by their length."""
+    """Train a language identifier on link titles, and label the titles held out by their length.
+
+    The model is for requests that do not say which language their text is in.
+    """
     links = Inputs(spark, sf_dir).links().where(F.col("target_title") != "")
     examples = links.select(F.col("target_lang").alias("lang"), F.col("target_title").alias("title")).distinct()
     held_out, folder = _is_held_out(F.length("title")), scratch_path(spark, "model")
@@ -37,7 +40,10 @@ def title_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learned_reranking(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Learn from opened pages which hit is wanted, and reorder the hits of the requests held out by their id."""
+    """Train on the pages that callers opened, and reorder the hits of the requests held out by their id.
+
+    BM25 knows only the words of a title; the model also learns what kinds of page people want.
+    """
     inputs, folder = Inputs(spark, sf_dir), scratch_path(spark, "model")
     found = search_titles(main_language_requests(inputs), workspace.title_index(inputs))
     hits, held_out = materialize(reranker.describe_hits(found, *inputs.wiki())), _is_held_out(F.col("query_id"))
@@ -46,7 +52,10 @@ def learned_reranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learned_title_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Learn from links to match articles by title, and find the counterparts of the articles held out by their id."""
+    """Train a title matcher on existing links, and find the counterparts of the articles held out by their id.
+
+    It sees nothing but titles, so it also works for the articles that have no link yet.
+    """
     (pages, links), folder = Inputs(spark, sf_dir).wiki(), scratch_path(spark, "model")
     examples, held_out = materialize(linked_articles(pages, links)), _is_held_out(F.col("page_id"))
     tested = examples.where(held_out)
@@ -57,7 +66,10 @@ def learned_title_matching(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def translation_recommender(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hide one link of the well-linked pages held out by their id, learn from the rest, and recommend languages."""
+    """Recommend five languages to translate a page into next, from the languages that it already has.
+
+    To measure this, one link of each well-linked page held out by its id is hidden from training and from the page.
+    """
     pages = (
         Inputs(spark, sf_dir)
         .links()
@@ -74,7 +86,11 @@ def translation_recommender(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learned_title_generation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Learn words and spelling from linked titles, and propose a title wherever an article lacks a main language."""
+    """Propose a title wherever an article lacks one of the other main languages.
+
+    Words are translated, or else respelled, as linked titles have taught. ``confidence`` tells a translator which
+    drafts to trust.
+    """
     (pages, links), folder = Inputs(spark, sf_dir).wiki(), scratch_path(spark, "model")
     title_generator.train(linked_articles(pages, links), folder)
     wanted = untranslated_articles(pages, links).withColumnRenamed("title", "source_title")

@@ -33,22 +33,36 @@ def _loaded_store(spark: SparkSession, sf_dir: str, **switches: bool) -> Store:
 
 
 def ingest_dumps(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load all dumps into tables, title indexes and a manifest, and report their sizes per wiki."""
+    """Run a full load into a new store, and count what it then holds of each wiki.
+
+    Pages, links, target languages, terms and postings are counted from the stored tables, so the figures show what
+    a lookup or a report will really see.
+    """
     return ingest.load_summary(_loaded_store(spark, sf_dir))
 
 
 def ingest_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load only the page dumps, index their titles, and return the stored pages."""
+    """Run a pages-only load, which also rebuilds the title index, and return the stored pages.
+
+    Page dumps are far smaller than link dumps, so this is the cheap way to make new titles searchable.
+    """
     return _loaded_store(spark, sf_dir, pages_only=True).read(PAGES).select("lang", "page_id", "namespace_id", "title")
 
 
 def ingest_links(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load only the link dumps and return the stored links."""
+    """Run a links-only load and return the stored links.
+
+    It renews the translations and the manifest's languages without the cost of indexing any title.
+    """
     return _loaded_store(spark, sf_dir, links_only=True).read(LINKS).select(*LINK_KEY, "target_title")
 
 
 def ingest_dumps_combined(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load all dumps into the combined index and return its documents with the lengths of both titles."""
+    """Run a full load that builds the combined index in place of the title index.
+
+    Such a store can also translate into the main languages. Returns the indexed translations with the number of
+    terms in either title.
+    """
     documents = _loaded_store(spark, sf_dir, combined_index=True).read(COMBINED_INDEX.documents)
     return documents.select(
         *TRANSLATIONS.columns,
@@ -58,7 +72,11 @@ def ingest_dumps_combined(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reingest_replace_wikis(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the dumps over the stored tables and count each wiki's pages and each pair's links before and after."""
+    """Load the dumps over a store that is already filled, and compare its row counts before and after.
+
+    A dump is a wiki's complete state, so it replaces all that was stored of that wiki and table, and language pairs
+    that it lacks disappear. There is a row for each wiki's pages and each pair's links.
+    """
     inputs = Inputs(spark, sf_dir)
     store = new_store(spark, {PAGES: inputs.pages(), LINKS: inputs.links()})
     part = ["table_name", "lang", "target_lang"]
@@ -77,7 +95,11 @@ def reingest_replace_wikis(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load half of the dumps, stop, finish from the ledger in a second run, and return the ledger."""
+    """Load half of the dumps, stop, finish in a second run, and return the store's ledger of files.
+
+    The ledger lets a long load continue where it broke off, and shows of each file whether it was loaded or
+    ignored.
+    """
     folder, root = _dump_folder(spark, sf_dir), scratch_path(spark, "store")
     dumps = {(file.lang, file.table) for file in list_dump_folder(spark, folder) if file.table}
     ingest.resume_load(Store(spark, root), folder, max_dumps=len(dumps) // 2)
@@ -87,7 +109,10 @@ def ingest_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dump_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Set the damaged dump lines aside and list them with their faults."""
+    """Copy damaged dump lines to a quarantine folder, and list each with its fault and its size.
+
+    A load silently keeps whatever it can read, so this is how a broken download gets noticed beforehand.
+    """
     quarantined = ingest.quarantine_dumps(Inputs(spark, sf_dir).dump_lines(), scratch_path(spark, "quarantine"))
     return quarantined.select(
         "file_name", "line_no", "fault", F.length("line_bytes").cast("bigint").alias("byte_count")
@@ -95,7 +120,11 @@ def dump_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def manifest_update(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The manifest that a full, a pages-only and a links-only load of the dumps would each leave behind."""
+    """The manifest that a full, a pages-only and a links-only load of the dumps would each leave behind.
+
+    Clients learn from it which languages they can ask for. A pages-only load sees no link and so keeps the earlier
+    list.
+    """
     inputs = Inputs(spark, sf_dir)
     targets = materialize(link_tuples(inputs.dump_lines()).select("target_lang").distinct())
 
@@ -110,14 +139,20 @@ def manifest_update(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_pages_tsv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export the page titles as tab-separated files per language and read them back."""
+    """Export ids and titles as plain text, a folder per wiki, and return them as read back.
+
+    The files are for tools that do not read Parquet. Titles that would break a line are set aside.
+    """
     folder = scratch_path(spark, "pages")
     write_tsv(Inputs(spark, sf_dir).pages(), PAGE_TSV, folder)
     return read_tsv(spark, PAGE_TSV, folder)
 
 
 def export_links_tsv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export the links as tab-separated files per language pair and read them back."""
+    """Export the links as plain text, a folder per language pair, and return them as read back.
+
+    Whoever needs one pair can take its folder alone. Titles that would break a line are set aside.
+    """
     folder = scratch_path(spark, "links")
     write_tsv(Inputs(spark, sf_dir).links(), LINK_TSV, folder)
     return read_tsv(spark, LINK_TSV, folder).select(*LINK_KEY, "target_title")

@@ -10,47 +10,75 @@ from titlebridge.sources.inputs import Inputs
 
 
 def stats_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pages, duplicate titles and translation counts of each main language."""
+    """An overview with one row per main wiki.
+
+    It gives the wiki's pages, its repeated titles, how many languages it links to and how densely, and its links to
+    each other main wiki.
+    """
     return statistics.stats_report(*Inputs(spark, sf_dir).wiki())
 
 
 def top_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten most frequent title terms of each main language, from the stored title index."""
+    """The ten terms that occur most often in each main wiki's titles, read from the stored title index.
+
+    They expose naming conventions and mass-made pages.
+    """
     return statistics.top_terms(workspace.stored_title_index(Inputs(spark, sf_dir)).vocabulary)
 
 
 def repeated_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The terms that occur more than once within a single title, from the stored title index."""
+    """The terms that some title holds twice or more, such as ``bora``, read from the stored title index.
+
+    They are the only ones for which counting occurrences and counting pages give different results.
+    """
     return statistics.repeated_terms(workspace.stored_title_index(Inputs(spark, sf_dir)).vocabulary)
 
 
 def all_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the audit, the statistics and both term reports, and return their numbers in one long table."""
+    """Write the audit, the statistics and both term reports in one run, a folder each.
+
+    Returns all their numbers as one long table, in the shape that a metrics store takes.
+    """
     inputs = Inputs(spark, sf_dir)
     vocabulary = workspace.stored_title_index(inputs).vocabulary
     return report_figures(publish_reports(*inputs.wiki(), vocabulary, scratch_path(spark, "reports")))
 
 
 def language_pair_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The links from every main language to every known language, showing the pairs that have none."""
+    """The number of links from each main wiki to each language that any wiki links to.
+
+    A null marks a pair that cannot be translated at all.
+    """
     return statistics.language_pair_matrix(Inputs(spark, sf_dir).links())
 
 
 def duplicate_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The titles that several pages of a main wiki share, with their namespaces."""
+    """The titles that belong to several pages of a main wiki, and the namespaces in which they do.
+
+    A link names only a title, so these are where the audit and the lookups meet ambiguity.
+    """
     return statistics.duplicate_titles(Inputs(spark, sf_dir).pages())
 
 
 def translation_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each namespace of each wiki is translated into each language."""
+    """The share of pages that has a translation, by wiki, namespace and target language.
+
+    It tells how likely a lookup is to succeed. Redirects are not counted.
+    """
     return coverage.translation_coverage(*Inputs(spark, sf_dir).wiki())
 
 
 def most_wanted_translations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each pair of main languages, the hundred most widely translated articles that lack this translation."""
+    """A to-do list for translators: per pair of main languages, a hundred articles without that link.
+
+    They are ranked by the number of other languages that found them worth having.
+    """
     return coverage.most_wanted_translations(*Inputs(spark, sf_dir).wiki())
 
 
 def language_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far every two target languages cover the same pages."""
+    """For any two target languages, the pages that link to both and their Jaccard similarity.
+
+    A high overlap means that one can be translated well into the other by way of the stored pages.
+    """
     return coverage.language_overlap(Inputs(spark, sf_dir).links())

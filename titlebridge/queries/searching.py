@@ -14,51 +14,69 @@ def main_language_requests(inputs: Inputs, *columns: str) -> DataFrame:
 
 
 def search_titles_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every request, the ten best page titles that hold all its words."""
+    """Rank by BM25 the titles that contain every word of a request, and keep ten.
+
+    This is the search behind ``translate_titles``, with its scores and before any link is looked up.
+    """
     inputs = Inputs(spark, sf_dir)
     hits = search.search_titles(main_language_requests(inputs), workspace.title_index(inputs))
     return hits.select("query_id", "hit_rank", "page_id", "title", "score")
 
 
 def search_translations_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every request and direction, the ten best translations of its pair that hold any of its words."""
+    """Rank by BM25 the translations that share a word with a request, and keep ten per direction.
+
+    This is the search behind ``translate_two_way``, with its scores and with both directions side by side.
+    """
     inputs = Inputs(spark, sf_dir)
     requests = search.distinct_requests(inputs.requests(), "query_text", *PAIR)
     return search.search_translations(requests, workspace.combined_index(inputs))
 
 
 def search_match_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For every request, how many titles hold all its words and how many hold any."""
+    """Count the titles that contain all words of a request, and those that contain at least one.
+
+    A ranked search stops at ten hits; the counts tell whether a request was too broad or too strict.
+    """
     inputs = Inputs(spark, sf_dir)
     return search.count_title_matches(main_language_requests(inputs), workspace.title_index(inputs))
 
 
 def search_phrase(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The titles that hold each phrase's words next to each other and in order."""
+    """Answer the phrase searches: the pages whose terms include the phrase as an unbroken run.
+
+    Each row says where the first run starts and how many there are.
+    """
     inputs = Inputs(spark, sf_dir)
     return typed_search.search_phrases(inputs.typed_searches(), workspace.title_index(inputs))
 
 
 def search_wildcard(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The titles with a term that fits each prefix or wildcard pattern."""
+    """Answer the searches with ``*`` and ``?``, which help where the ending or spelling of a word is unsure.
+
+    Each row is a page with those of its terms that fit the pattern.
+    """
     inputs = Inputs(spark, sf_dir)
     return typed_search.search_wildcards(inputs.typed_searches(), workspace.title_index(inputs))
 
 
 def search_term_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The titles with a term inside each alphabetical range."""
+    """Answer the searches for all terms between two bounds, as when browsing an alphabetical list.
+
+    Each row is a page with its first term within the bounds and the number of such terms.
+    """
     inputs = Inputs(spark, sf_dir)
     return typed_search.search_term_ranges(inputs.typed_searches(), workspace.title_index(inputs))
 
 
 def search_id_range(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The indexed pages inside each range of ids."""
+    """Answer the searches by page id, which turn known ids back into titles. Both bounds are included."""
     inputs = Inputs(spark, sf_dir)
     index = indexing.index_titles(indexing.title_documents(inputs.pages()))
     return typed_search.search_id_ranges(inputs.typed_searches(), index)
 
 
 def search_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The ten best titles for each search that gives some words more weight than others."""
+    """Answer the searches that say how much each word matters, with the ten best titles that contain them all."""
     inputs = Inputs(spark, sf_dir)
     return typed_search.search_weighted(inputs.typed_searches(), workspace.title_index(inputs))

@@ -1,12 +1,7 @@
--- uses: translation_documents edited_pages merge_link_changes
-WITH fresh AS (
-    SELECT source_lang, target_lang, l.page_id, replace(title, '_', ' ') AS original_title, target_title AS translated
-    FROM merge_link_changes l JOIN edited_pages p ON p.lang = source_lang AND p.page_id = l.page_id
-    WHERE target_lang <> source_lang
-)
+-- uses: translation_documents edited_translations
 SELECT source_lang, target_lang, page_id,
     CASE WHEN o.translated IS NULL THEN 'insert' WHEN n.translated IS NULL THEN 'delete' ELSE 'update' END
         AS change_kind,
     n.original_title, n.translated
-FROM translation_documents o FULL JOIN fresh n USING (source_lang, target_lang, page_id)
+FROM translation_documents o FULL JOIN edited_translations n USING (source_lang, target_lang, page_id)
 WHERE (o.original_title, o.translated) IS DISTINCT FROM (n.original_title, n.translated)

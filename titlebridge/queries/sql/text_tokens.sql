@@ -5,6 +5,7 @@ WITH texts AS (
     UNION SELECT replace(title, '_', ' ') FROM page_changes
     UNION SELECT replace(title, '_', ' ') FROM ingest_pages
     UNION SELECT target_title FROM wiki_links
+    UNION SELECT target_title FROM link_changes
     UNION SELECT query_text FROM lookup_requests
     UNION SELECT unnest([search_text, term_from, term_to]) FROM typed_searches
     UNION SELECT unnest(boosts).word FROM typed_searches

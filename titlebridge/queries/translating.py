@@ -16,14 +16,22 @@ def _all_requests(inputs: Inputs) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Check each request's languages before any search, and write accepted and rejected requests apart."""
+    """Sort the requests into accepted and rejected ones by their language codes, and write both out.
+
+    No index is needed, so a caller can be told early that a pair is not served. Returns each request's backend,
+    status and number of deliveries.
+    """
     inputs = Inputs(spark, sf_dir)
     checked = sort_requests(inputs.requests(), inputs.links(), scratch_path(spark, "requests"))
     return checked.select("query_id", "backend", "status", "deliveries")
 
 
 def translate_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Translate full or partial titles from a main language, suggesting a spelling where nothing matches."""
+    """Translate each request through the title index: up to ten matching pages, each with its link's title.
+
+    Every request is answered. One that fails has a single row of rank 0, whose ``status`` says why and which may
+    carry a spelling ``suggestion``.
+    """
     inputs = Inputs(spark, sf_dir)
     index = workspace.stored_title_index(inputs)
     results = lookup.translate_titles(_all_requests(inputs), index, inputs.links(), suggest=True)
@@ -31,14 +39,22 @@ def translate_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def translate_two_way(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Translate from or into a main language through the combined index, falling back on opposite links."""
+    """Translate each request through the combined index, which needs a main language on one side only.
+
+    Links that lead the way of the request are preferred. Where none matches, links of the opposite pair are read
+    backwards, and ``direction`` says so.
+    """
     inputs = Inputs(spark, sf_dir)
     results = lookup.translate_two_way(_all_requests(inputs), workspace.stored_combined_index(inputs))
     return results.select("query_id", "hit_rank", "status", "direction", "page_id", "source_title", "target_title")
 
 
 def answer_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Route each request to the index it asks for, write all answers, and return the cleaned translations."""
+    """Serve a batch of requests as their switches demand, and return the translations that callers get.
+
+    These are stripped of namespace prefixes and repeats unless a request objects. Untranslated titles and failed
+    requests are written next to them.
+    """
     inputs = Inputs(spark, sf_dir)
     both = concurrently(
         spark, lambda: workspace.stored_title_index(inputs), lambda: workspace.stored_combined_index(inputs)
@@ -48,14 +64,21 @@ def answer_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def untranslated_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The matching pages without a translation, for callers who asked for them or got nothing else."""
+    """The titles that a request found but that have no link to the wanted language.
+
+    They tell a caller that the subject exists and only its translation is missing. They are listed on demand, or
+    where there is no translation to show.
+    """
     inputs = Inputs(spark, sf_dir)
     requests = main_language_requests(inputs, "use_combined", "show_not_found").where(~lookup.flag("use_combined"))
     return lookup.untranslated_titles(lookup.translate_titles(requests, workspace.title_index(inputs), inputs.links()))
 
 
 def did_you_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A corrected spelling from the title vocabulary for every request that finds no page."""
+    """Propose another spelling for each request without a hit, made of terms that titles really hold.
+
+    ``corrected_terms`` is 0 where no word could be improved, as when all are known but never occur together.
+    """
     inputs = Inputs(spark, sf_dir)
     index = workspace.title_index(inputs)
     misses = materialize(search.unmatched_requests(main_language_requests(inputs), index))
@@ -64,26 +87,39 @@ def did_you_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def translate_exact_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Translate whole titles by direct lookup, without ranking or partial matches."""
+    """Translate the requests whose text is a complete title, ignoring only case.
+
+    This needs no index and returns no near matches, which suits lists of titles that come from another program.
+    """
     inputs = Inputs(spark, sf_dir)
     return lookup.translate_exact_titles(inputs.requests(), inputs.pages(), inputs.links())
 
 
 def translate_typed_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Translate what the phrase, wildcard, range and weighted searches find into the other main languages."""
+    """Translate what the phrase, wildcard, range and weighted searches find into the other main languages.
+
+    There is a row per search, page and language; its ``target_title`` is null where the page has no such link.
+    """
     inputs = Inputs(spark, sf_dir)
     index = workspace.title_index(inputs)
     return lookup.translate_typed_searches(inputs.typed_searches(), index, inputs.links(), MAIN_LANGS)
 
 
 def translate_via_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Translate between two languages that are not main, through the stored pages that link to both."""
+    """Answer requests between two languages of which no wiki is indexed.
+
+    A stored page that links to both languages serves as a bridge, and ``pivots`` counts the pages that agree on an
+    answer.
+    """
     inputs = Inputs(spark, sf_dir)
     return lookup.translate_via_pivot(inputs.requests(), inputs.links())
 
 
 def search_backend_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Compare, request by request, the translations of the title index and of the combined index."""
+    """Run each request from a main language through both indexes, and count the answers that they share.
+
+    This shows what callers would gain or lose by being moved from one index to the other.
+    """
     inputs = Inputs(spark, sf_dir)
     requests = main_language_requests(inputs)
     results = concurrently(
@@ -95,14 +131,20 @@ def search_backend_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def search_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score the ranked title search against the pages that callers went on to open."""
+    """Measure per wiki how well the title search ranks, taking the pages that callers opened as the right answers.
+
+    Gives the requests whose page came first or within the top ten, and the mean reciprocal rank.
+    """
     inputs = Inputs(spark, sf_dir)
     requests = main_language_requests(inputs)
     return usage.search_quality(requests, search.search_titles(requests, workspace.title_index(inputs)), inputs.picks())
 
 
 def unmet_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The missing translations that callers actually ask for."""
+    """The pages that were a request's best hit but could not be translated, with the requests and callers let down.
+
+    Editors can start with the links that are missed most often.
+    """
     inputs = Inputs(spark, sf_dir)
     requests = main_language_requests(inputs, "caller_id", "requested_at")
     return usage.unmet_demand(lookup.translate_titles(requests, workspace.title_index(inputs), inputs.links(), k=1))

@@ -6,8 +6,8 @@ from titlebridge.operators import changes, history
 from titlebridge.operators.dumps import parse_links, parse_pages
 from titlebridge.operators.translations import translation_documents
 from titlebridge.plans import indexes, maintenance
-from titlebridge.queries.indexing import title_postings
-from titlebridge.queries.workspace import indexed_store, new_store
+from titlebridge.queries.indexing import title_postings, translation_postings
+from titlebridge.queries.workspace import analysed_translations, indexed_store, new_store
 from titlebridge.scratch import scratch_path
 from titlebridge.sources.inputs import Inputs
 from titlebridge.sources.outputs import publish
@@ -16,19 +16,28 @@ from titlebridge.sources.tables import LINKS, PAGES, TRANSLATIONS
 
 
 def dump_diff_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pages added, removed or moved between the stored tables and the newer dumps."""
+    """A preview of what loading the dumps would do to the pages: which are added, removed or moved.
+
+    Wikis without a page dump are not compared.
+    """
     inputs = Inputs(spark, sf_dir)
     return changes.page_differences(inputs.pages(), parse_pages(inputs.dump_lines()))
 
 
 def dump_diff_links(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The links added, removed or retitled between the stored tables and the newer dumps."""
+    """A preview of what loading the dumps would do to the links: which are added, removed or retitled.
+
+    Wikis without a link dump are not compared.
+    """
     inputs = Inputs(spark, sf_dir)
     return changes.link_differences(inputs.links(), parse_links(inputs.dump_lines()))
 
 
 def merge_link_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the feed of link edits into the stored links and return the whole table."""
+    """Apply the feed of link edits to a store, which keeps it current between dumps, and return all its links.
+
+    The latest valid edit of a link decides, and ``last_change_id`` names it.
+    """
     inputs = Inputs(spark, sf_dir)
     store = new_store(spark, {LINKS: inputs.links()})
     maintenance.merge_link_changes(store, inputs.link_changes())
@@ -36,21 +45,44 @@ def merge_link_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def merge_backlink_repairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Insert the missing link back wherever it is unambiguous, and return the inserted links."""
+    """Add links back to a store, and return the added ones.
+
+    An article gets one only if it has no link to that wiki and a single article there names it, so nothing is
+    guessed or overwritten.
+    """
     pages, links = Inputs(spark, sf_dir).wiki()
     return maintenance.repair_backlinks(new_store(spark, {LINKS: links}), pages).select(*LINK_KEY, "target_title")
 
 
 def refresh_title_index(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bring the stored pages and title index up to date from the feed of page edits, and return the postings."""
+    """Apply the feed of page edits to a store with a title index, and return the index's postings.
+
+    Only edited titles are analysed and written, yet the result is that of a rebuild.
+    """
     inputs = Inputs(spark, sf_dir)
     store = indexed_store(inputs)
     maintenance.merge_page_changes(store, inputs.page_changes())
     return title_postings(indexes.open_title_index(store))
 
 
+def refresh_combined_index(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply both feeds of edits to a store with a combined index, and return the index's postings.
+
+    This is the costliest index to rebuild. Only changed translations are analysed and written, with the same
+    result.
+    """
+    inputs = Inputs(spark, sf_dir)
+    store = new_store(spark, {PAGES: inputs.pages(), LINKS: inputs.links()})
+    indexes.build_translation_index(store, analysed_translations(inputs))
+    maintenance.merge_feeds(store, inputs.page_changes(), inputs.link_changes())
+    return translation_postings(indexes.open_translation_index(store))
+
+
 def refresh_translation_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bring the stored translations up to date from both feeds, and return what changed."""
+    """Apply both feeds of edits to the stored translations, and return the inserts, updates and deletes.
+
+    Systems that hold a copy of the translations can follow along from these alone.
+    """
     inputs = Inputs(spark, sf_dir)
     pages, links = inputs.wiki()
     store = new_store(spark, {PAGES: pages, LINKS: links, TRANSLATIONS: translation_documents(pages, links)})
@@ -58,6 +90,9 @@ def refresh_translation_documents(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def link_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the versions of every link with their periods of validity, and return them."""
+    """Write a table with a row for each period in which a link had one title, and return it.
+
+    It answers what a page was translated as at any moment since the snapshot.
+    """
     inputs = Inputs(spark, sf_dir)
     return publish(history.link_history(inputs.links(), inputs.link_changes()), scratch_path(spark, "history"))

@@ -134,11 +134,15 @@ def _translation_index(name: str) -> IndexTables:
         f"{_TRANSLATION}, original_title_terms ARRAY<STRING>, translated_terms ARRAY<STRING>",
         partition_by=("source_lang",),
         sort_by=("target_lang", "page_id"),
+        key=tuple(schemas.LINK_KEY),
+        live="translated IS NOT NULL",
     )
     postings = Table(
         f"{name}/postings",
         f"title_field STRING, source_lang STRING, target_lang STRING, {_POSTING}",
         sort_by=("term",),
+        key=("title_field", "term", *schemas.LINK_KEY),
+        live="tf IS NOT NULL",
     )
     return IndexTables(documents, postings, *_statistics_tables(name, "title_field"))
 
