@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions import dumps
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.ranking import latest
 from titlebridge.sources.schemas import LINK_KEY, PAGE_KEY
 
@@ -94,6 +95,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     copy = ["file_name", "digest"]
     statements = decoded.where(is_statement).select("file_name", "line_no", F.sha2("line_bytes", 256).alias("digest"))
     firsts = statements.groupBy(*copy).agg(F.min("line_no").alias("first"), F.count("*").alias("copies"))
-    repeats = statements.join(firsts.where(F.col("copies") > 1), copy).where(F.col("line_no") > F.col("first"))
+    copied = splittable(firsts.where(F.col("copies") > 1))
+    repeats = statements.join(copied, copy).where(F.col("line_no") > F.col("first"))
     repeated = lines.join(repeats, ["file_name", "line_no"], "left_semi").withColumn("fault", F.lit("repeated"))
     return damaged.unionByName(repeated)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from titlebridge.functions.literals import literal_table
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.ranking import latest
 from titlebridge.session import configure
 from titlebridge.sources.files import Files
@@ -120,7 +121,8 @@ class Store:
     def lookup(self, table: Table, keys: DataFrame, with_deleted: bool = False) -> DataFrame:
         """The rows that match ``keys``, whose columns are all or some of the table's key."""
         updates = self._folders("updates", table)
-        rows = self._scan(table, self._folders("base", table) + updates).join(keys, keys.columns, "left_semi")
+        rows = self._scan(table, self._folders("base", table) + updates)
+        rows = rows.join(splittable(keys), keys.columns, "left_semi")
         rows = self._merge(table, rows) if updates else rows.select(*table.columns)
         return rows.where("true" if with_deleted else table.live)
 

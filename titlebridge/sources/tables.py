@@ -202,6 +202,9 @@ UPDATED_TABLES = (
     TITLE_INDEX.documents,
     TITLE_INDEX.postings,
     TITLE_INDEX.vocabulary,
+    COMBINED_INDEX.documents,
+    COMBINED_INDEX.postings,
+    COMBINED_INDEX.vocabulary,
     ANSWERS,
     HOURLY_REQUESTS,
     REQUEST_PICKS,
