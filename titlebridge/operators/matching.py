@@ -40,16 +40,16 @@ class Bm25:
     k1: float = 1.2
     b: float = 0.75
 
-    def score(self) -> Column:
-        """The score of a posting's ``terms`` under a probe's ``weights``."""
-        damping = self.k1 * (1 - self.b + self.b * F.size("terms") / F.col("mean_terms"))
-
-        def add_share(total: Column, term: Column) -> Column:
-            tf = occurrences("terms", term)
-            share = F.try_element_at("weights", term) * tf * (self.k1 + 1) / (tf + damping)
-            return total + F.coalesce(share, F.lit(0.0))
+    def share(self, term: Column, tf: Column) -> Column:
+        """What a term of a probe's ``weights`` adds to the score of a title that holds it ``tf`` times."""
+        damping = self.k1 * (1 - self.b + self.b * F.col("length") / F.col("mean_terms"))
+        return F.element_at("weights", term) * tf * (self.k1 + 1) / (tf + damping)
 
-        return F.aggregate(F.array_distinct("terms"), F.lit(0.0), add_share)
+    def score(self) -> Column:
+        """The score of a title's ``terms`` under a probe's ``weights``."""
+        return F.aggregate(
+            _shared_terms(), F.lit(0.0), lambda total, term: total + self.share(term, occurrences("terms", term))
+        )
 
 
 TITLE_BM25 = Bm25(lambda df, n: F.log(n / (df + 1)) + 1)
@@ -95,7 +95,7 @@ def _probe(probes: DataFrame, index: Index) -> DataFrame:
 
 
 def _shared_terms() -> Column:
-    return F.size(F.array_intersect(F.map_keys("weights"), "terms"))
+    return F.array_intersect(F.map_keys("weights"), "terms")
 
 
 def _by_length(searches: DataFrame, index: Index, model: Bm25) -> tuple[DataFrame, DataFrame | None]:
@@ -106,8 +106,8 @@ def _by_length(searches: DataFrame, index: Index, model: Bm25) -> tuple[DataFram
         return known, None
     terms = known.where(is_long).withColumn("known", F.explode("known")).withColumn("known", F.array("known"))
     documents = _probe(terms, index).groupBy("search_key", *index.scope, "page_id", "size")
-    has_all = F.count("*") == F.col("size")
-    return known.where(~is_long), documents.agg(F.sum(model.score()).alias("score"), has_all.alias("has_all"))
+    score, has_all = F.sum(model.share(F.col("term"), F.col("tf"))), F.count("*") == F.col("size")
+    return known.where(~is_long), documents.agg(score.alias("score"), has_all.alias("has_all"))
 
 
 def _split_into_probes(known: DataFrame, index: Index) -> tuple[DataFrame, DataFrame]:
@@ -129,7 +129,7 @@ def _best_hits(scored: DataFrame, index: Index, key: str, k: int) -> DataFrame:
 def match_all_terms(searches: DataFrame, index: Index, model: Bm25 = TITLE_BM25) -> DataFrame:
     """``search_key, page_id, terms, score`` of every document that holds all terms of a search."""
     matches = _probe(_known_terms(searches, index, model).where(_is_whole()), index)
-    complete = matches.where(_shared_terms() == F.size("weights"))
+    complete = matches.where(F.size(_shared_terms()) == F.size("weights"))
     return complete.select("search_key", *index.scope, "page_id", "terms", model.score().alias("score"))
 
 
@@ -160,8 +160,8 @@ def count_matches(searches: DataFrame, index: Index) -> DataFrame:
     parts, matches = _split_into_probes(known, index)
     # A document holds exactly one term of the probe that starts with its most common term; it counts there.
     per_probe = matches.groupBy("probe_key").agg(
-        F.count_if(_shared_terms() == F.size("weights")).alias("with_all"),
-        F.count_if(_shared_terms() == 1).alias("any_term_pages"),
+        F.count_if(F.size(_shared_terms()) == F.size("weights")).alias("with_all"),
+        F.count_if(F.size(_shared_terms()) == 1).alias("any_term_pages"),
     )
     all_terms_pages = F.when(F.col("whole"), F.col("with_all")).otherwise(0).alias("all_terms_pages")
     counts = parts.join(splittable(per_probe), "probe_key").select("search_key", all_terms_pages, "any_term_pages")
