@@ -69,6 +69,8 @@ def local_session(threads: int | str = "*", memory: str = "8g") -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Every sort, aggregate and broadcast takes at least one page, which would otherwise be up to 64 MB.
+        .config("spark.buffer.pageSize", "4m")
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -6,6 +6,7 @@ from titlebridge.session import configure, cores
 from titlebridge.sources import schemas
 from titlebridge.sources.files import Files
 
+_BYTES_WORTH_A_SHUFFLE = 2 * 1024 * 1024
 _BYTES_THAT_OCCUPY_A_CORE = 32 * 1024 * 1024
 
 
@@ -13,7 +14,7 @@ class Inputs:
     """Opens the input tables with their fixed schemas.
 
     ``spread`` is for jobs that do much work per row. It deals a table out to all cores if it is too small to
-    be scanned by all of them; larger tables are never shuffled for this.
+    be scanned by all of them, yet more than a moment's work for one; other tables are never shuffled for this.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -23,8 +24,9 @@ class Inputs:
     def _read(self, name: str, schema: str, spread: bool = False) -> DataFrame:
         path = f"{self._folder}/{name}.parquet"
         rows = self.spark.read.schema(schema).parquet(path)
-        if spread and Files(self.spark).size(path) < cores(self.spark) * _BYTES_THAT_OCCUPY_A_CORE:
-            return rows.repartition(cores(self.spark))
+        tasks = cores(self.spark)
+        if spread and _BYTES_WORTH_A_SHUFFLE <= Files(self.spark).size(path) < tasks * _BYTES_THAT_OCCUPY_A_CORE:
+            return rows.repartition(tasks)
         return rows
 
     def dump_lines(self, spread: bool = True) -> DataFrame:
