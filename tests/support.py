@@ -113,3 +113,10 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     for row, expected_row in zip(_in_order(found), _in_order(expected)):
         assert all(map(_same, row, expected_row)), f"{row} != {expected_row}"
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows != {expected.num_rows}"
+
+
+def assert_same_index(refreshed, fresh) -> None:
+    """A refreshed index may list shards that a term has since left; all else must be equal."""
+    for table in ("documents", "postings", "vocabulary", "corpus"):
+        columns = [name for name in getattr(refreshed, table).columns if name != "shards"]
+        assert rows(getattr(refreshed, table), *columns) == rows(getattr(fresh, table), *columns), table

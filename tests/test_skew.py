@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import all_queries, at, largest_task_share, write_inputs
+from tests.support import all_queries, at, largest_task_share, rows, write_inputs
+from titlebridge.streaming.requests import thin_copies
 
 SIZE = 18_000
 
@@ -47,3 +48,10 @@ def skewed_folder(spark, tmp_path_factory):
 )
 def test_no_task_produces_a_quarter_of_the_result(crowded_spark, skewed_folder, name):
     assert largest_task_share(all_queries()[name](crowded_spark, skewed_folder)) < 0.25
+
+
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
+    flood = spark.range(SIZE, numPartitions=4).selectExpr("IF(id % 3 = 0, NULL, id) AS query_id", "'uzol' AS text")
+    thinned = rows(thin_copies(flood))
+    assert set(thinned) == set(rows(flood))
+    assert thinned.count((None, "uzol")) == 4

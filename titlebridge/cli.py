@@ -8,7 +8,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from titlebridge.functions.literals import literal_table
 from titlebridge.languages import MAIN_LANGS
 from titlebridge.operators.indexing import translation_index_documents
 from titlebridge.operators.lookup import translate_typed_searches
@@ -38,8 +37,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
-    """Load the dumps that a store has not finished yet, a few per commit, without indexing them."""
-    ingest.resume_load(Store(spark, args.store), args.dumps)
+    """Load the dumps that a store has not finished yet, a few per commit, and patch any indexes that it holds."""
+    ingest.resume_load(Store(spark, args.store), args.dumps, main_langs=args.main_langs)
 
 
 def _index(spark: SparkSession, args: Namespace) -> None:
@@ -90,15 +89,13 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 def _merge_pages(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet feed of page edits into a store's pages and indexes."""
     feed = spark.read.schema(schemas.PAGE_CHANGES).parquet(args.feed)
-    no_link_changes = literal_table(spark, [], schemas.LINK_CHANGES)
-    maintenance.merge_feeds(Store(spark, args.store), feed, no_link_changes, args.main_langs)
+    maintenance.merge_page_changes(Store(spark, args.store), feed, args.main_langs)
 
 
 def _merge_links(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet feed of link edits into a store's links and combined index."""
     feed = spark.read.schema(schemas.LINK_CHANGES).parquet(args.feed)
-    no_page_changes = literal_table(spark, [], schemas.PAGE_CHANGES)
-    maintenance.merge_feeds(Store(spark, args.store), no_page_changes, feed, args.main_langs)
+    maintenance.merge_link_changes(Store(spark, args.store), feed, args.main_langs)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:

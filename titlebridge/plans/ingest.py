@@ -11,6 +11,7 @@ from titlebridge.functions.literals import literal_table
 from titlebridge.languages import MAIN_LANGS, Langs
 from titlebridge.operators.dumps import faulty_lines, parse_links, parse_pages
 from titlebridge.operators.indexing import translation_index_documents
+from titlebridge.plans.derived import FROM_LINKS, FROM_PAGES, refresh_derived
 from titlebridge.plans.indexes import build_title_index, build_translation_index
 from titlebridge.plans.manifest import update_manifest
 from titlebridge.scratch import concurrently
@@ -53,7 +54,8 @@ def load_dumps(
     """Load a folder of dumps, index the stored titles and renew the manifest, all in one commit.
 
     Each dumped wiki is replaced whole and other wikis stay, so loading the same folder again changes nothing.
-    The load builds the combined index if asked to, or else the title index unless it loads only links.
+    The load builds the combined index if asked to, or else the title index unless it loads only links. Any other
+    index that the store holds is patched where the load has changed its documents.
 
     Raises:
         IndexExistsError: if that index exists and ``replace_index`` is not set. Nothing has been written then.
@@ -73,12 +75,15 @@ def load_dumps(
 
     with store.transaction():
         index = COMBINED_INDEX if combined_index else TITLE_INDEX
-        if (combined_index or not links_only) and store.holds(index.documents) and not replace_index:
+        built = [index.documents] if combined_index or not links_only else []
+        if any(map(store.holds, built)) and not replace_index:
             raise IndexExistsError(f"{store.root} already holds this index; set replace_index to rebuild it")
         _, loaded_links = concurrently(store.spark, pages_and_title_index, links)
         if combined_index:
             documents = translation_index_documents(store.read(PAGES), store.read(LINKS), main_langs)
             build_translation_index(store, documents)
+        affected = FROM_LINKS if links_only else FROM_PAGES
+        refresh_derived(store, main_langs=main_langs, tables=[table for table in affected if table not in built])
         update_manifest(store, loaded_links)
 
 
@@ -136,12 +141,19 @@ def _load_and_record(store: Store, files: Sequence[DumpFile]) -> None:
     _record(store, files)
 
 
-def resume_load(store: Store, dump_folder: str, dumps_per_commit: int = 16, max_dumps: int | None = None) -> bool:
+def resume_load(
+    store: Store,
+    dump_folder: str,
+    dumps_per_commit: int = 16,
+    max_dumps: int | None = None,
+    main_langs: Langs = MAIN_LANGS,
+) -> bool:
     """Load the dumps that the store's ledger does not list yet, and say whether the folder is now finished.
 
     A dump is one wiki's table, in one file or two. Its rows and its ledger entry are committed together, so a
     load may stop anywhere and be run again; ``max_dumps`` makes it stop early on purpose. The manifest is
-    written by the commit that finishes the folder, which also records the files that are no dumps.
+    written by the commit that finishes the folder, which also records the files that are no dumps and patches
+    whichever indexes the store holds.
     """
     files = list_dump_folder(store.spark, dump_folder)
     pending, strays = _unfinished(store, files)
@@ -158,6 +170,7 @@ def resume_load(store: Store, dump_folder: str, dumps_per_commit: int = 16, max_
         linked = [file.lang for file in files if file.table == LINK_TABLE]
         with store.transaction():
             _load_and_record(store, closing + strays)
+            refresh_derived(store, main_langs=main_langs)
             update_manifest(store, store.read(LINKS).where(F.col("source_lang").isin(linked)))
     return finishes
 

@@ -4,9 +4,11 @@ Each job remembers in Spark's state store which requests it has seen. By default
 too late. Where lateness has a known bound, pass it as ``horizon`` (say ``"7 days"``) and older state is dropped.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,8 +17,8 @@ from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators import lookup, usage
 from titlebridge.operators.joins import splittable
 from titlebridge.operators.usage import SESSION_GAP
+from titlebridge.plans.derived import supersede
 from titlebridge.plans.indexes import open_title_index
-from titlebridge.plans.maintenance import supersede
 from titlebridge.scratch import materialize
 from titlebridge.sources.store import Store
 from titlebridge.sources.tables import ANSWERS, CALLER_ACTIVITY, HOURLY_REQUESTS, REQUEST_PICKS, SESSIONS
@@ -26,7 +28,22 @@ LATE_AFTER = timedelta(hours=1)
 PICK_WINDOW = timedelta(minutes=30)
 
 
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Keep one of the equal rows of each Arrow batch, with no shuffle and no state.
+
+    A stream's ``dropDuplicates`` does not combine rows before it shuffles them, so without this a flood of
+    redeliveries of one request would all go to a single task.
+    """
+    return stream.mapInArrow(_distinct_in_batches, stream.schema)
+
+
 def _once(stream: DataFrame, time: str, identity: list[str], horizon: str | None) -> DataFrame:
+    stream = thin_copies(stream)
     watermarked = stream.withWatermark(time, horizon) if horizon else stream
     return watermarked.dropDuplicates([*identity, time])
 
