@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from titlebridge.languages import MAIN_LANGS
 from titlebridge.operators.indexing import translation_index_documents
-from titlebridge.operators.lookup import translate_typed_searches
+from titlebridge.operators.lookup import translate_compound_searches, translate_typed_searches
 from titlebridge.plans import indexes, ingest, maintenance, reports
 from titlebridge.plans.lookup import Translator
 from titlebridge.plans.manifest import current_manifest
@@ -74,7 +74,8 @@ def _search(spark: SparkSession, args: Namespace) -> None:
     """Run a Parquet table of phrase, wildcard, range and weighted searches, and translate what they find."""
     store = Store(spark, args.store)
     searches = spark.read.schema(schemas.TYPED_SEARCHES).parquet(args.searches)
-    found = translate_typed_searches(searches, indexes.open_title_index(store), store.read(LINKS), [args.target_lang])
+    translate = translate_compound_searches if args.compound else translate_typed_searches
+    found = translate(searches, indexes.open_title_index(store), store.read(LINKS), [args.target_lang])
     write_folder(found, args.output)
 
 
@@ -138,6 +139,7 @@ _ARGUMENTS = {
     "--use-combined": "search the combined index, which also translates into a main language",
     "--keep-namespaces": "leave prefixes such as Category: on the translations",
     "--show-not-found": "also list the matching titles that have no translation",
+    "--compound": "take rows with one search_id as clauses of one search, and keep its ten best pages",
     "--backlinks": "titles that translate one way but not back",
     "--stats": "pages, duplicate titles and translation counts",
     "--term-frequency": "the ten most frequent title terms",
@@ -169,7 +171,7 @@ def _parser() -> ArgumentParser:
     add("index", _index, "store --combined-index")
     add("translate", _translate, "store text source_lang target_lang --use-combined --keep-namespaces --show-not-found")
     add("answer", _answer, "store requests output")
-    add("search", _search, "store searches target_lang output")
+    add("search", _search, "store searches target_lang output --compound")
     add("report", _report, "store output --backlinks --stats --term-frequency --multiple-occurrences")
     add("merge-pages", _merge_pages, "store feed")
     add("merge-links", _merge_links, "store feed")

@@ -58,14 +58,18 @@ class Analyzer:
     min_length: int = 2
     fold: bool = True
 
+    def tokens(self, text: Column | str) -> Column:
+        """The tokens of ``text`` as they are written."""
+        token = f"{_WORD}(?:[{re.escape(self.joiners)}]{_WORD})*+" if self.joiners else _WORD
+        return F.regexp_extract_all(text, F.lit(token), 0)
+
     def terms(self, text: Column | str) -> Column:
         """The terms of ``text`` in order, repeats kept; an empty array for null.
 
         The tokens are handled as one space-separated string, which avoids array lambdas and so keeps the
         whole analysis inside generated code.
         """
-        token = f"{_WORD}(?:[{re.escape(self.joiners)}]{_WORD})*+" if self.joiners else _WORD
-        tokens = F.lower(F.concat_ws(" ", F.regexp_extract_all(text, F.lit(token), 0)))
+        tokens = F.lower(F.concat_ws(" ", self.tokens(text)))
         unwanted = [re.escape(word) for word in self.stop_words]
         if self.min_length > 1:
             unwanted.append(f"[^ ]{{1,{self.min_length - 1}}}")

@@ -6,22 +6,18 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.functions.text import (
-    ACCENT_KEEPING_ANALYZER,
-    COMBINED_ANALYZER,
-    TITLE_ANALYZER,
-    Analyzer,
-    occurrences,
-    positions_of,
-)
+from titlebridge.functions.text import ACCENT_KEEPING_ANALYZER, COMBINED_ANALYZER, TITLE_ANALYZER, Analyzer
 from titlebridge.functions.titles import display_title
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
-from titlebridge.operators.joins import measure
+from titlebridge.operators.joins import Measured
 from titlebridge.operators.translations import translation_documents
 
 # Each term's postings are spread over this many join keys, so that a very common term is not one task's work.
 SHARDS = 32
 
+# The most terms that fit into MediaWiki's 255 bytes. A title with more is *long*, and its postings do not repeat it.
+MAX_WORDING_TERMS = 128
+
 TITLE_SCOPE = ("lang",)
 TRANSLATION_SCOPE = ("title_field", *PAIR)
 
@@ -35,9 +31,9 @@ class Index:
 
     Attributes:
         documents: the indexed titles with their terms.
-        postings: one row per term and document. It repeats the title's number of terms as ``length`` and the terms
-            themselves, joined by spaces, as ``wording``. MediaWiki keeps titles within 255 bytes, and in return
-            a search can verify and score a match from the postings of a single term.
+        postings: one row per term and document. It repeats the title's number of terms as ``length`` and, unless the
+            title is long, the terms themselves, joined by spaces, as ``wording``. In return a search can verify
+            and score a match from the postings of a single term.
         vocabulary: per term, its documents ``df``, its occurrences ``cf`` and a bit mask of its ``shards``.
         corpus: the number of ``documents`` and their ``total_terms`` and ``mean_terms``.
         scope: the columns that a search must match exactly. Statistics are kept by the first of them.
@@ -59,40 +55,67 @@ class Index:
         return replace(self, **{table: getattr(self, table).where(keep) for table, keep in conditions.items()})
 
 
+def is_long_title() -> Column:
+    """True for the postings that have no ``wording``."""
+    return F.col("length") > MAX_WORDING_TERMS
+
+
 def page_shard() -> Column:
-    """The shard of a posting."""
-    return F.pmod(F.hash("page_id"), F.lit(SHARDS))
+    """The shard of a posting. Long titles have a second set of shards to themselves."""
+    return F.pmod(F.hash("page_id"), F.lit(SHARDS)) + F.when(is_long_title(), SHARDS).otherwise(0)
 
 
-def join_postings(terms: DataFrame, index: Index) -> DataFrame:
+def in_long_titles(shards: str) -> Column:
+    """Whether a long title may hold the term that has these ``shards`` in the vocabulary."""
+    return F.shiftright(shards, SHARDS) != 0
+
+
+def join_postings(terms: Measured, index: Index) -> DataFrame:
     """Join rows that hold a ``term`` and its ``shards`` from the vocabulary with that term's postings.
 
     Few rows are broadcast, and the postings stay where they are. Many are shuffled to each shard of their term.
     """
-    measured = measure(terms)
-    if measured.fits_broadcast():
-        return measured.join(index.postings, ["term", *index.scope]).drop("shards")
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(SHARDS - 1)))
-    sharded = measured.rows.withColumn("shard", every_shard).where(F.getbit("shards", F.col("shard")) == 1)
+    if terms.fits_broadcast():
+        return terms.join(index.postings, ["term", *index.scope]).drop("shards")
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(2 * SHARDS - 1)))
+    sharded = terms.rows.withColumn("shard", every_shard).where(F.getbit("shards", F.col("shard")) == 1)
     postings = index.postings.withColumn("shard", page_shard())
     return sharded.hint("merge").join(postings, ["term", "shard", *index.scope]).drop("shard", "shards")
 
 
-def _invert(documents: DataFrame, texts: DataFrame, scope: Sequence[str], *details: Column) -> Index:
+def _postings(texts: DataFrame) -> DataFrame:
+    """Each title once per distinct ``term``, with its ``tf``, ``positions``, ``length`` and ``wording``.
+
+    A title that repeats a term is sorted once, which turns the places of each term into one run.
+    """
+    terms, length, ordered, run = map(F.col, ("terms", "length", "ordered", "run"))
+    placed = F.arrays_zip(terms, F.sequence(F.lit(0), length - 1)).cast("ARRAY<STRUCT<term: STRING, place: INT>>")
+
+    def is_border(place: Column) -> Column:
+        return ~F.get(ordered, place)["term"].eqNullSafe(F.get(ordered, place - 1)["term"])
+
+    titles = (
+        texts.withColumn("length", F.size(terms))
+        .withColumn("ordered", F.when(F.size(F.array_distinct(terms)) < length, F.sort_array(placed)))
+        .select(
+            "*",
+            F.when(ordered.isNotNull(), F.filter(F.sequence(F.lit(0), length), is_border)).alias("borders"),
+            ordered["place"].alias("places"),
+            F.when(~is_long_title(), F.array_join(terms, " ")).alias("wording"),
+        )
+    )
+    runs = titles.select("*", F.posexplode(F.coalesce(F.array_distinct(ordered["term"]), terms)).alias("run", "term"))
+    start = F.get("borders", run)
+    tf = F.coalesce(F.get("borders", run + 1) - start, F.lit(1))
+    return runs.withColumns({"tf": tf, "positions": F.coalesce(F.slice("places", start + 1, tf), F.array(run))})
+
+
+def _invert(documents: DataFrame, texts: DataFrame, scope: Sequence[str], *details: str) -> Index:
     """Index ``texts``, which hold the scope, ``page_id`` and ``terms``; ``details`` are further posting columns.
 
     Each posting follows from a single title, so only the statistics need a shuffle.
     """
-    distinct = F.array_distinct("terms")
-    titles = texts.withColumns(
-        {"distinct_terms": F.size(distinct), "length": F.size("terms"), "wording": F.array_join("terms", " ")}
-    )
-    tf = F.when(F.col("distinct_terms") == F.col("length"), 1).otherwise(occurrences("terms", F.col("term")))
-    postings = (
-        titles.withColumn("term", F.explode(distinct))
-        .withColumn("tf", tf)
-        .select(*scope, "term", "page_id", "tf", "length", "wording", *details)
-    )
+    postings = _postings(texts).select(*scope, "term", "page_id", "tf", "length", "wording", *details)
     shard_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), page_shard())
     vocabulary = postings.groupBy(scope[0], "term").agg(
         F.count("*").alias("df"), F.sum("tf").alias("cf"), F.bit_or(shard_bit).alias("shards")
@@ -120,10 +143,7 @@ def title_documents(pages: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFra
 
 def index_titles(documents: DataFrame) -> Index:
     """The title index over :func:`title_documents`."""
-    terms, term = F.col("terms"), F.col("term")
-    only_place = F.array(F.array_position(terms, term).cast("int") - 1)
-    positions = F.when(F.col("tf") == 1, only_place).otherwise(positions_of(terms, term))
-    return _invert(documents, documents, TITLE_SCOPE, positions.alias("positions"))
+    return _invert(documents, documents, TITLE_SCOPE, "positions")
 
 
 def analyse_translations(translations: DataFrame, fields: Mapping[str, Analyzer] = COMBINED_FIELDS) -> DataFrame:

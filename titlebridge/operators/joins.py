@@ -9,7 +9,7 @@ Spark shares a hot join key among many tasks only in some plans. :func:`splittab
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.scratch import materialize_measured
@@ -21,11 +21,12 @@ _ALL_PARTITIONS = 2**31 - 1
 
 @dataclass(frozen=True)
 class Measured:
-    """A written table with its number of rows and its uncompressed size."""
+    """A written table with its number of rows, its uncompressed size and any further ``figures`` asked for."""
 
     rows: DataFrame
     count: int
     size_bytes: int
+    figures: Sequence[int] = ()
 
     def fits_broadcast(self, copies: int = 1) -> bool:
         """Whether the rows are small enough to be broadcast, if need be in several ``copies`` each."""
@@ -42,10 +43,11 @@ class Measured:
         return table.join(F.broadcast(self.rows.select(*key)), list(key), "left_semi")
 
 
-def measure(rows: DataFrame) -> Measured:
-    """Write ``rows`` out, and measure them in the same pass."""
+def measure(rows: DataFrame, *figures: Column) -> Measured:
+    """Write ``rows`` out, and measure them in the same pass; ``figures`` are further aggregates to take."""
     size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
-    return Measured(*materialize_measured(rows, F.count(F.lit(1)), size))
+    table, count, size_bytes, *taken = materialize_measured(rows, F.count(F.lit(1)), size, *figures)
+    return Measured(table, count, size_bytes, taken)
 
 
 def splittable(per_key: DataFrame) -> DataFrame:

@@ -9,18 +9,22 @@ things keep the work far below "every search times the postings of all its terms
   probe that starts with the rarest term it holds. Probes over common terms alone are shared by all the searches
   that end in them, so a common term's postings are not read again for every search that mentions it.
   The probes of a search grow with the square of its length, so a very long one is summed term by term instead.
+
+The postings of a long title do not repeat its other terms, so it too is summed term by term. The vocabulary tells
+whether any search can meet such a title, and the step is left out if none can.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions.keys import digest
 from titlebridge.functions.text import occurrences
-from titlebridge.operators.indexing import Index, join_postings
-from titlebridge.operators.joins import splittable
+from titlebridge.operators.indexing import Index, in_long_titles, is_long_title, join_postings
+from titlebridge.operators.joins import Measured, measure, splittable
 from titlebridge.operators.ranking import top_k
 from titlebridge.scratch import materialize_measured
 
@@ -78,7 +82,8 @@ def _known_terms(searches: DataFrame, index: Index, model: Bm25) -> DataFrame:
     known = indexed.join(corpus, index.collection)
     weight = F.col("boost") * model.idf(F.col("df"), F.col("documents"))
     return known.groupBy("search_key", *index.scope, "size", "mean_terms").agg(
-        F.sort_array(F.collect_list(F.struct("df", "term", "shards", weight.alias("weight")))).alias("known")
+        F.sort_array(F.collect_list(F.struct("df", "term", "shards", weight.alias("weight")))).alias("known"),
+        F.bool_or(in_long_titles("shards")).alias("meets_long_titles"),
     )
 
 
@@ -86,28 +91,47 @@ def _is_whole() -> Column:
     return F.size("known") == F.col("size")
 
 
-def _probe(probes: DataFrame, index: Index) -> DataFrame:
-    """Each probe with the postings of the first of its ``known`` terms, and the ``terms`` of their titles."""
+def _anchored(probes: DataFrame) -> DataFrame:
+    """Each probe with the first of its ``known`` terms as its ``term``, and the ``weights`` of them all."""
     rarest = F.col("known")[0]
     weights = F.map_from_arrays("known.term", "known.weight")
-    anchored = probes.withColumns({"term": rarest["term"], "shards": rarest["shards"], "weights": weights})
-    return join_postings(anchored.drop("known"), index).withColumn("terms", F.split("wording", " "))
+    return probes.withColumns({"term": rarest["term"], "shards": rarest["shards"], "weights": weights}).drop("known")
+
+
+def _probe(anchored: Measured, index: Index) -> DataFrame:
+    """Each probe with the postings of its term in titles of ordinary length, and the ``terms`` of those titles."""
+    postings = join_postings(anchored, index.narrowed(postings=~is_long_title()))
+    return postings.withColumn("terms", F.split("wording", " "))
 
 
 def _shared_terms() -> Column:
     return F.array_intersect(F.map_keys("weights"), "terms")
 
 
-def _by_length(searches: DataFrame, index: Index, model: Bm25) -> tuple[DataFrame, DataFrame | None]:
-    """The known terms of searches of ordinary length, and the matches of the very long ones if there are any."""
-    is_long = F.size("known") > MAX_PROBE_TERMS
-    known, long_searches = materialize_measured(_known_terms(searches, index, model), F.count_if(is_long))
-    if not long_searches:
-        return known, None
-    terms = known.where(is_long).withColumn("known", F.explode("known")).withColumn("known", F.array("known"))
-    documents = _probe(terms, index).groupBy("search_key", *index.scope, "page_id", "size")
+def _term_by_term(known: DataFrame, index: Index, model: Bm25, long_titles: bool) -> DataFrame:
+    """The ``score`` of each long title, or each other, that holds a term of a search, and whether it ``has_all``."""
+    terms = known.select("search_key", *index.scope, "size", "mean_terms", F.explode("known").alias("known"))
+    if long_titles:
+        terms = terms.where(in_long_titles("known.shards"))
+    titles = index.narrowed(postings=is_long_title() if long_titles else ~is_long_title())
+    postings = join_postings(measure(_anchored(terms.withColumn("known", F.array("known")))), titles)
     score, has_all = F.sum(model.share(F.col("term"), F.col("tf"))), F.count("*") == F.col("size")
-    return known.where(~is_long), documents.agg(score.alias("score"), has_all.alias("has_all"))
+    documents = postings.groupBy("search_key", *index.scope, "page_id", "size")
+    return documents.agg(score.alias("score"), has_all.alias("has_all"))
+
+
+def _by_length(searches: DataFrame, index: Index, model: Bm25) -> tuple[DataFrame, DataFrame | None]:
+    """The known terms of searches of ordinary length, and any matches in which the search or the title is long."""
+    is_long, meets_long_titles = F.size("known") > MAX_PROBE_TERMS, F.col("meets_long_titles")
+    known, long_searches, long_titles = materialize_measured(
+        _known_terms(searches, index, model), F.count_if(is_long), F.count_if(meets_long_titles)
+    )
+    matches = []
+    if long_searches:
+        matches.append(_term_by_term(known.where(is_long), index, model, long_titles=False))
+    if long_titles:
+        matches.append(_term_by_term(known.where(meets_long_titles), index, model, long_titles=True))
+    return known.where(~is_long), reduce(DataFrame.unionByName, matches) if matches else None
 
 
 def _split_into_probes(known: DataFrame, index: Index) -> tuple[DataFrame, DataFrame]:
@@ -118,7 +142,8 @@ def _split_into_probes(known: DataFrame, index: Index) -> tuple[DataFrame, DataF
         .withColumn("probe_key", digest(*index.scope, "known.term"))
     )
     distinct = probes.select("probe_key", *index.scope, "mean_terms", "known").distinct()
-    return probes.select("search_key", "probe_key", _is_whole().alias("whole")), _probe(distinct, index)
+    parts = probes.select("search_key", "probe_key", _is_whole().alias("whole"))
+    return parts, _probe(measure(_anchored(distinct)), index)
 
 
 def _best_hits(scored: DataFrame, index: Index, key: str, k: int) -> DataFrame:
@@ -127,10 +152,15 @@ def _best_hits(scored: DataFrame, index: Index, key: str, k: int) -> DataFrame:
 
 
 def match_all_terms(searches: DataFrame, index: Index, model: Bm25 = TITLE_BM25) -> DataFrame:
-    """``search_key, page_id, terms, score`` of every document that holds all terms of a search."""
-    matches = _probe(_known_terms(searches, index, model).where(_is_whole()), index)
-    complete = matches.where(F.size(_shared_terms()) == F.size("weights"))
-    return complete.select("search_key", *index.scope, "page_id", "terms", model.score().alias("score"))
+    """``search_key, page_id, terms, score`` of every page of a title index that holds all terms of a search."""
+    whole, page = _known_terms(searches, index, model).where(_is_whole()), [*index.scope, "page_id"]
+    probes = measure(_anchored(whole), F.count_if("meets_long_titles"))
+    complete = _probe(probes, index).where(F.size(_shared_terms()) == F.size("weights"))
+    found = complete.select("search_key", *page, "terms", model.score().alias("score"))
+    if not any(probes.figures):
+        return found
+    long_matches = _term_by_term(whole.where("meets_long_titles"), index, model, long_titles=True).where("has_all")
+    return found.unionByName(measure(long_matches).join(index.documents, page).select(*found.columns))
 
 
 def rank_all_terms(searches: DataFrame, index: Index, model: Bm25, k: int = TOP_HITS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from titlebridge.functions.text import TITLE_ANALYZER, character_grams, normalize_term, positions_of
 from titlebridge.operators import matching
 from titlebridge.operators.indexing import Index, join_postings
-from titlebridge.operators.joins import splittable
+from titlebridge.operators.joins import measure, splittable
 from titlebridge.operators.matching import TITLE_BM25, TOP_HITS
 from titlebridge.operators.range_join import range_join
 from titlebridge.operators.ranking import best
@@ -96,7 +96,7 @@ def search_wildcards(searches: DataFrame, index: Index) -> DataFrame:
     """Pages with a term that fits a pattern with ``*`` and ``?``, and their fitting terms."""
     asked = _of_kind(searches, "wildcard").select("search_id", "lang", normalize_term("search_text").alias("pattern"))
     terms = _fitting_terms(asked.select("lang", "pattern").distinct(), index.vocabulary)
-    pages = join_postings(terms, index).groupBy("lang", "pattern", "page_id")
+    pages = join_postings(measure(terms), index).groupBy("lang", "pattern", "page_id")
     found = pages.agg(F.sort_array(F.collect_list("term")).alias("matched_terms"))
     return asked.join(found, ["lang", "pattern"]).select("search_id", "page_id", "matched_terms")
 
@@ -109,7 +109,7 @@ def search_term_ranges(searches: DataFrame, index: Index) -> DataFrame:
     )
     vocabulary = index.vocabulary.select("lang", "term", "shards")
     terms = range_join(asked.select(*bounds).distinct(), vocabulary, ["lang"], "term")
-    pages = join_postings(terms, index).groupBy(*bounds, "page_id")
+    pages = join_postings(measure(terms), index).groupBy(*bounds, "page_id")
     found = pages.agg(F.min("term").alias("first_term"), F.count("*").cast("int").alias("terms_inside"))
     return asked.join(found, bounds).select("search_id", "page_id", "first_term", "terms_inside")
 
@@ -131,8 +131,8 @@ def search_id_ranges(searches: DataFrame, index: Index) -> DataFrame:
     return blocks.join(pages, ["lang", "block"]).where(inside).select("search_id", "page_id", "title")
 
 
-def search_weighted(searches: DataFrame, index: Index, k: int = TOP_HITS) -> DataFrame:
-    """The ``k`` best pages that hold all terms of a search, each term's share of the score times its boost."""
+def weighted_searches(searches: DataFrame, index: Index) -> DataFrame:
+    """The weighted searches with their ``wanted`` terms and ``search_key``. A repeated term keeps its highest boost."""
     boost = F.when(F.abs("boost") < float("inf"), F.col("boost")).otherwise(1.0)
     terms = (
         _of_kind(searches, "weighted")
@@ -142,7 +142,12 @@ def search_weighted(searches: DataFrame, index: Index, k: int = TOP_HITS) -> Dat
         .agg(F.max("boost").alias("boost"))
     )
     wanted = F.sort_array(F.collect_list(F.struct("term", "boost"))).alias("wanted")
-    asked = matching.with_search_key(terms.groupBy("search_id", "lang").agg(wanted), index)
+    return matching.with_search_key(terms.groupBy("search_id", "lang").agg(wanted), index)
+
+
+def search_weighted(searches: DataFrame, index: Index, k: int = TOP_HITS) -> DataFrame:
+    """The ``k`` best pages that hold all terms of a search, each term's share of the score times its boost."""
+    asked = weighted_searches(searches, index)
     hits = matching.rank_all_terms(asked, index, TITLE_BM25, k)
     return (
         asked.select("search_id", "search_key")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from titlebridge.languages import PAIR
-from titlebridge.operators import indexing, search, typed_search
+from titlebridge.operators import compound_search, indexing, search, typed_search
 from titlebridge.queries import workspace
 from titlebridge.sources.inputs import Inputs
 
@@ -80,3 +80,12 @@ def search_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer the searches that say how much each word matters, with the ten best titles that contain them all."""
     inputs = Inputs(spark, sf_dir)
     return typed_search.search_weighted(inputs.typed_searches(), workspace.title_index(inputs))
+
+
+def search_while_typing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best titles for each request if its last word is taken to be unfinished.
+
+    ``chemicky vz`` then finds ``Chemický vzorec``, so titles can be offered before a caller has typed them out.
+    """
+    inputs = Inputs(spark, sf_dir)
+    return compound_search.search_while_typing(main_language_requests(inputs), workspace.title_index(inputs))

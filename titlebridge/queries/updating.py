@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from titlebridge.operators import changes, history
 from titlebridge.operators.dumps import parse_links, parse_pages
 from titlebridge.operators.translations import translation_documents
-from titlebridge.plans import indexes, maintenance
+from titlebridge.plans import indexes, ingest, maintenance
+from titlebridge.plans.derived import refresh_derived
 from titlebridge.queries.indexing import title_postings, translation_postings
-from titlebridge.queries.workspace import analysed_translations, indexed_store, new_store
+from titlebridge.queries.workspace import combined_store, indexed_store, new_store
 from titlebridge.scratch import scratch_path
 from titlebridge.sources.inputs import Inputs
 from titlebridge.sources.outputs import publish
@@ -65,6 +66,20 @@ def refresh_title_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return title_postings(indexes.open_title_index(store))
 
 
+def patch_title_index_from_dumps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load newer page dumps over a store with a title index, patch the index, and return its postings.
+
+    Most titles stay the same from one dump to the next, so only those that differ are analysed and written. The
+    result is that of a rebuild, and no feed of edits is needed.
+    """
+    inputs = Inputs(spark, sf_dir)
+    store = indexed_store(inputs)
+    with store.transaction():
+        ingest.load_pages(store, inputs.dump_lines())
+        refresh_derived(store)
+    return title_postings(indexes.open_title_index(store))
+
+
 def refresh_combined_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply both feeds of edits to a store with a combined index, and return the index's postings.
 
@@ -72,8 +87,7 @@ def refresh_combined_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     result.
     """
     inputs = Inputs(spark, sf_dir)
-    store = new_store(spark, {PAGES: inputs.pages(), LINKS: inputs.links()})
-    indexes.build_translation_index(store, analysed_translations(inputs))
+    store = combined_store(inputs)
     maintenance.merge_feeds(store, inputs.page_changes(), inputs.link_changes())
     return translation_postings(indexes.open_translation_index(store))
 

@@ -12,7 +12,7 @@ from titlebridge.plans import indexes
 from titlebridge.scratch import concurrently, materialize, scratch_path
 from titlebridge.sources.inputs import Inputs
 from titlebridge.sources.store import Store, Table
-from titlebridge.sources.tables import PAGES
+from titlebridge.sources.tables import LINKS, PAGES
 
 
 def new_store(spark: SparkSession, contents: Mapping[Table, DataFrame] | None = None) -> Store:
@@ -41,6 +41,19 @@ def analysed_translations(inputs: Inputs, fields: Mapping[str, Analyzer] = COMBI
     return indexing.translation_index_documents(inputs.pages(spread=True), inputs.links(spread=True), fields=fields)
 
 
+def combined_store(inputs: Inputs) -> Store:
+    """A store in a scratch folder, holding the pages, the links and their combined index."""
+    store = new_store(inputs.spark)
+    with store.transaction():
+        concurrently(
+            store.spark,
+            lambda: store.replace(PAGES, inputs.pages()),
+            lambda: store.replace(LINKS, inputs.links()),
+            lambda: indexes.build_translation_index(store, analysed_translations(inputs)),
+        )
+    return store
+
+
 def stored_title_index(inputs: Inputs) -> Index:
     """The title index, written in full to a new store and opened from there."""
     return indexes.build_title_index(new_store(inputs.spark), inputs.pages(spread=True))
