@@ -10,11 +10,11 @@ from tests.support import assert_same_index, at, frame, rows
 from titlebridge.operators import indexing
 from titlebridge.operators.translations import translation_documents
 from titlebridge.plans import indexes, ingest, maintenance
-from titlebridge.plans.derived import FROM_PAGES, refresh_derived
+from titlebridge.plans.derived import refresh_derived
 from titlebridge.scratch import concurrently, materialize
 from titlebridge.sources import schemas
 from titlebridge.sources.store import Store
-from titlebridge.sources.tables import LINKS, PAGES, TRANSLATIONS
+from titlebridge.sources.tables import LINKS, PAGES, PER_FIELD_INDEX, TRANSLATIONS
 from titlebridge.streaming import wikis
 from titlebridge.streaming.replay import replay
 
@@ -86,4 +86,18 @@ def test_an_edit_takes_out_what_was_indexed_even_if_the_index_fell_behind(spark,
     rename = frame(spark, schemas.PAGE_CHANGES, [(2, "sk", 15, "set", 0, "Rieka", at(1), at(1))])
     maintenance.merge_page_changes(filled, rename)
     assert_current(filled)
-    assert {table: changed.count() for table, changed in refresh_derived(filled).items()} == dict.fromkeys(FROM_PAGES, 0)
+
+
+def test_a_refresh_of_some_wikis_leaves_the_others_indexed(filled):
+    assert [changed.count() for changed in refresh_derived(filled, main_langs=["fi"]).values()] == [0, 0, 0]
+
+
+def test_the_per_field_index_is_patched_with_its_own_analyzers(spark, store):
+    with store.transaction():
+        pages = store.replace(PAGES, frame(spark, schemas.PAGES, NEWER_PAGES))
+        indexes.build_translation_index(
+            store, indexing.translation_index_documents(pages, store.read(LINKS)), PER_FIELD_INDEX
+        )
+    maintenance.insert_links(store, frame(spark, schemas.LINKS, [("sk", 900, "cs", "Nová")]))
+    postings = store.read(PER_FIELD_INDEX.postings)
+    assert rows(postings, "title_field", "term") == [("original_title", "nova"), ("translated", "nová")]

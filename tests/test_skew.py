@@ -40,6 +40,7 @@ def skewed_folder(spark, tmp_path_factory):
         "translate_two_way",
         "search_match_counts",
         "search_weighted",
+        "search_while_typing",
         "round_trip_mismatches",
         "dangling_link_repairs",
         "link_faults",

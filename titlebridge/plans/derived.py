@@ -1,42 +1,49 @@
-"""Keeping what a store derives from its pages and links in step with them: both indexes and the translations.
+"""Keeping what a store derives from its pages and links in step with them: the indexes and the translations.
 
 A derived table is compared with what the stored pages and links now give, and only the documents that differ are
 analysed and written. What is taken out of an index is read from that index itself, so one that has fallen behind is
 healed, and a second run changes nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from titlebridge.functions.text import Analyzer
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators import changes, indexing
-from titlebridge.operators.indexing import Index
+from titlebridge.operators.indexing import ACCENTED_TRANSLATION_FIELDS, COMBINED_FIELDS, Index
 from titlebridge.operators.translations import translation_documents
 from titlebridge.scratch import concurrently, materialize
 from titlebridge.sources.schemas import LINK_KEY, PAGE_KEY
 from titlebridge.sources.store import Store, Table
-from titlebridge.sources.tables import COMBINED_INDEX, LINKS, PAGES, TITLE_INDEX, TRANSLATIONS, IndexTables
-
-FROM_LINKS = (COMBINED_INDEX.documents, TRANSLATIONS)
+from titlebridge.sources.tables import (
+    COMBINED_INDEX,
+    LINKS,
+    PAGES,
+    PER_FIELD_INDEX,
+    TITLE_INDEX,
+    TRANSLATIONS,
+    IndexTables,
+)
+
+FROM_LINKS = (COMBINED_INDEX.documents, PER_FIELD_INDEX.documents, TRANSLATIONS)
 FROM_PAGES = (TITLE_INDEX.documents, *FROM_LINKS)
 
 _TITLES = ["original_title", "translated"]
 _CHANGE_KINDS = ("insert", "delete", "update")
 
+# Gives those rows of a stored table that a refresh has to compare.
+_Reader = Callable[[Table], DataFrame]
+
 
 def supersede(store: Store, table: Table, old: DataFrame, new: DataFrame) -> None:
     """Upsert the ``new`` rows, and delete the ``old`` ones whose keys are not among them."""
     store.add(table, old.select(*table.key).join(new, list(table.key), "full"))
 
 
-def _rows_of(store: Store, table: Table, edited: DataFrame | None) -> DataFrame:
-    """The rows of the ``edited`` pages, or all rows, of a table whose key starts with a wiki and a page id."""
-    return store.read(table) if edited is None else store.lookup(table, edited.toDF(*table.key[:2]))
-
-
 def _negated(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: -F.col(name) for name in columns})
 
@@ -56,9 +63,8 @@ def _update_index(store: Store, tables: IndexTables, index_of: Callable[[str], I
     )
 
 
-def _refresh_title_index(store: Store, edited: DataFrame | None, main_langs: Langs) -> DataFrame:
-    old = _rows_of(store, TITLE_INDEX.documents, edited)
-    new = indexing.title_documents(_rows_of(store, PAGES, edited), main_langs)
+def _refresh_title_index(store: Store, read: _Reader, main_langs: Langs) -> DataFrame:
+    old, new = read(TITLE_INDEX.documents), indexing.title_documents(read(PAGES), main_langs)
     differences = materialize(changes.differences(old, new, PAGE_KEY, ["title"], _CHANGE_KINDS))
 
     def index_of(side: str) -> Index:
@@ -69,34 +75,38 @@ def _refresh_title_index(store: Store, edited: DataFrame | None, main_langs: Lan
     return differences
 
 
-def _translation_differences(store: Store, table: Table, edited: DataFrame | None, main_langs: Langs) -> DataFrame:
-    new = translation_documents(_rows_of(store, PAGES, edited), _rows_of(store, LINKS, edited), main_langs)
-    return materialize(changes.differences(_rows_of(store, table, edited), new, LINK_KEY, _TITLES, _CHANGE_KINDS))
+def _translation_differences(table: Table, read: _Reader, main_langs: Langs) -> DataFrame:
+    new = translation_documents(read(PAGES), read(LINKS), main_langs)
+    return materialize(changes.differences(read(table), new, LINK_KEY, _TITLES, _CHANGE_KINDS))
 
 
 def _translations_on(side: str, differences: DataFrame, *columns: str) -> DataFrame:
     return differences.select(*PAIR, "page_id", *columns, *(F.col(f"{side}_{name}").alias(name) for name in _TITLES))
 
 
-def _refresh_combined_index(store: Store, edited: DataFrame | None, main_langs: Langs) -> DataFrame:
-    differences = _translation_differences(store, COMBINED_INDEX.documents, edited, main_langs)
+def _refresh_translation_index(
+    tables: IndexTables, fields: Mapping[str, Analyzer], store: Store, read: _Reader, main_langs: Langs
+) -> DataFrame:
+    differences = _translation_differences(tables.documents, read, main_langs)
 
     def index_of(side: str) -> Index:
-        return indexing.index_translations(indexing.analyse_translations(_translations_on(side, differences).dropna()))
+        translations = _translations_on(side, differences).dropna()
+        return indexing.index_translations(indexing.analyse_translations(translations, fields))
 
-    _update_index(store, COMBINED_INDEX, index_of)
+    _update_index(store, tables, index_of)
     return differences
 
 
-def _refresh_translations(store: Store, edited: DataFrame | None, main_langs: Langs) -> DataFrame:
-    changed = _translations_on("new", _translation_differences(store, TRANSLATIONS, edited, main_langs), "change_kind")
+def _refresh_translations(store: Store, read: _Reader, main_langs: Langs) -> DataFrame:
+    changed = _translations_on("new", _translation_differences(TRANSLATIONS, read, main_langs), "change_kind")
     store.add(TRANSLATIONS, changed.drop("change_kind"))
     return changed
 
 
 _REFRESHES = {
     TITLE_INDEX.documents: _refresh_title_index,
-    COMBINED_INDEX.documents: _refresh_combined_index,
+    COMBINED_INDEX.documents: partial(_refresh_translation_index, COMBINED_INDEX, COMBINED_FIELDS),
+    PER_FIELD_INDEX.documents: partial(_refresh_translation_index, PER_FIELD_INDEX, ACCENTED_TRANSLATION_FIELDS),
     TRANSLATIONS: _refresh_translations,
 }
 
@@ -109,9 +119,16 @@ def refresh_derived(
     Args:
         edited: two columns, wiki and page id, of the pages that were written or whose links were. Only those are
             compared; without it, all pages are.
+        main_langs: the wikis to compare. What was derived from any other wiki is left as it is.
         tables: the derived tables. An index is named by its table of documents.
     """
+
+    def read(table: Table) -> DataFrame:
+        wiki, page_id, *_ = table.key
+        rows = store.read(table) if edited is None else store.lookup(table, edited.toDF(wiki, page_id))
+        return rows.where(F.col(wiki).isin(*main_langs))
+
     with store.transaction():
         held = [table for table in tables if store.holds(table)]
-        refreshes = [partial(_REFRESHES[table], store, edited, main_langs) for table in held]
+        refreshes = [partial(_REFRESHES[table], store, read, main_langs) for table in held]
         return dict(zip(held, concurrently(store.spark, *refreshes)))

@@ -14,7 +14,7 @@ from titlebridge.operators.indexing import translation_index_documents
 from titlebridge.plans.derived import FROM_LINKS, FROM_PAGES, refresh_derived
 from titlebridge.plans.indexes import build_title_index, build_translation_index
 from titlebridge.plans.manifest import update_manifest
-from titlebridge.scratch import concurrently
+from titlebridge.scratch import concurrently, materialize
 from titlebridge.sources.dump_folder import DumpFile, list_dump_folder, read_dump_lines
 from titlebridge.sources.outputs import publish
 from titlebridge.sources.store import Store, Table
@@ -70,21 +70,23 @@ def load_dumps(
             if not combined_index:
                 build_title_index(store, store.read(PAGES), main_langs)
 
-    def links() -> DataFrame | None:
-        return None if pages_only else load_links(store, _lines_of(store, files, LINK_TABLE))
+    def links_and_targets() -> DataFrame | None:
+        if pages_only:
+            return None
+        return materialize(load_links(store, _lines_of(store, files, LINK_TABLE)).select("target_lang").distinct())
 
     with store.transaction():
         index = COMBINED_INDEX if combined_index else TITLE_INDEX
         built = [index.documents] if combined_index or not links_only else []
         if any(map(store.holds, built)) and not replace_index:
             raise IndexExistsError(f"{store.root} already holds this index; set replace_index to rebuild it")
-        _, loaded_links = concurrently(store.spark, pages_and_title_index, links)
+        _, targets = concurrently(store.spark, pages_and_title_index, links_and_targets)
         if combined_index:
             documents = translation_index_documents(store.read(PAGES), store.read(LINKS), main_langs)
             build_translation_index(store, documents)
         affected = FROM_LINKS if links_only else FROM_PAGES
         refresh_derived(store, main_langs=main_langs, tables=[table for table in affected if table not in built])
-        update_manifest(store, loaded_links)
+        update_manifest(store, targets)
 
 
 def stored_titles(store: Store) -> DataFrame:

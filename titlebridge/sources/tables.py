@@ -205,6 +205,9 @@ UPDATED_TABLES = (
     COMBINED_INDEX.documents,
     COMBINED_INDEX.postings,
     COMBINED_INDEX.vocabulary,
+    PER_FIELD_INDEX.documents,
+    PER_FIELD_INDEX.postings,
+    PER_FIELD_INDEX.vocabulary,
     ANSWERS,
     HOURLY_REQUESTS,
     REQUEST_PICKS,
