@@ -45,6 +45,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The path with its file system spelt out, so that it means the same outside Hadoop."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of everything below a folder."""
         system, location = self._locate(path)
