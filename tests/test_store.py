@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support import frame, rows
@@ -5,6 +7,7 @@ from titlebridge.scratch import materialize, scratch_path, scratch_scope
 from titlebridge.sources import store as store_module
 from titlebridge.sources.files import Files
 from titlebridge.sources.store import Store, Table
+from titlebridge.sources.tables import LINKS, TITLE_INDEX
 
 NAMES = Table("names", "lang STRING, id INT, name STRING", ("lang",), key=("lang", "id"), live="name IS NOT NULL")
 
@@ -37,7 +40,7 @@ def test_replacing_partitions_drops_their_updates_and_keeps_the_others(store):
 
 
 def test_the_last_upsert_wins_through_any_compaction(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPDATE_FOLDERS", 2)
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
     write(store, store.replace, ("cs", 1, "old"), ("cs", 2, "doomed"), ("cs", 3, "kept"))
     write(store, store.add, ("cs", 2, None))
     for name in "cba":
@@ -49,6 +52,31 @@ def test_the_last_upsert_wins_through_any_compaction(store, monkeypatch):
     assert committed(store) == [("cs", 1, "a"), ("cs", 3, "kept")]
 
 
+@pytest.mark.parametrize("key", [(), ("id",)])
+def test_many_small_writes_are_rewritten_only_a_logarithmic_number_of_times(store, monkeypatch, key):
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
+    numbers = Table("numbers", "id BIGINT", key=key)
+    for number in range(17):
+        with store.transaction():
+            store.add(numbers, store.spark.range(number, number + 1, numPartitions=1))
+    assert rows(Store(store.spark, store.root).read(numbers)) == list(zip(range(17)))
+    assert len({Path(file).parent for file in store.read(numbers).inputFiles()}) == 2
+    assert store.spark.read.parquet(f"{store.root}/numbers/*").count() == 17 + 16 * 4
+
+
+@pytest.mark.parametrize("table", [LINKS, TITLE_INDEX.postings, TITLE_INDEX.vocabulary], ids=lambda table: table.name)
+def test_an_updated_table_is_scanned_and_shuffled_once_without_broadcasts(crowded_spark, tmp_path, capsys, table):
+    store = Store(crowded_spark, tmp_path)
+    row = frame(crowded_spark, table.schema, [{table.partition_by[0]: "cs"}])
+    with store.transaction():
+        base_folder = Path(store.replace(table, row).inputFiles()[0]).parents[1].name
+        store.add(table, row)
+    store.read(table).explain("formatted")
+    tree, *nodes = capsys.readouterr().out.split("\n\n")
+    (scan,) = [node.split()[0] for node in nodes if base_folder in node]
+    assert tree[: tree.index(scan)].count("Exchange") == 1
+
+
 def test_a_failed_transaction_leaves_no_trace(store):
     write(store, store.replace, ("cs", 1, "a"))
     with pytest.raises(ZeroDivisionError), store.transaction():

@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ from titlebridge.session import configure
 from titlebridge.sources.files import Files
 from titlebridge.sources.outputs import restore_empty_codes, write_folder
 
-MAX_UPDATE_FOLDERS = 16
+# So many folders of updates that stand for equally many writes are merged into one.
+MERGE_FAN_IN = 4
 
 
 @dataclass(frozen=True)
@@ -105,19 +107,27 @@ class Store:
         """Whether the table has ever been written, even if empty."""
         return table.name in self._state["base"] or table.name in self._state["updates"]
 
+    def revision(self, table: Table) -> int:
+        """A number that changes whenever the table is written."""
+        return crc32(json.dumps(self._folders("base", table) + self._folders("updates", table)).encode())
+
     def read(self, table: Table, with_deleted: bool = False) -> DataFrame:
-        """The table's rows; none if it was never written. Only keys with updates are shuffled to be merged."""
+        """The table's rows; none if it was never written. Each folder is scanned once and shuffled at most once."""
         base, updates = self._folders("base", table), self._folders("updates", table)
         if not (table.key and updates):
             rows = self._scan(table, base + updates)
-        elif not base:
-            rows = self._merge(table, self._scan(table, updates))
+        elif table.merge or not base:
+            rows = self._merge(table, self._scan(table, base + updates))
         else:
-            old, new, key = self._scan(table, base), self._scan(table, updates, len(base)), list(table.key)
-            merged = self._merge(table, old.join(new, key, "left_semi").unionByName(new))
-            rows = old.join(new, key, "left_anti").drop("write_no").unionByName(merged)
+            # Where the last write wins, an update needs nothing of the row that it replaces.
+            old, new = self._scan(table, base).drop("write_no"), self._scan(table, updates)
+            rows = old.join(new, list(table.key), "left_anti").unionByName(self._merge(table, new))
         return rows.select(*table.columns).where("true" if with_deleted else table.live)
 
+    def unmerged(self, table: Table) -> DataFrame:
+        """The table's rows along with some that updates have since replaced or deleted. This needs no shuffle."""
+        return self._scan(table, self._folders("base", table) + self._folders("updates", table)).drop("write_no")
+
     def lookup(self, table: Table, keys: DataFrame, with_deleted: bool = False) -> DataFrame:
         """The rows that match ``keys``, whose columns are all or some of the table's key."""
         updates = self._folders("updates", table)
@@ -146,11 +156,16 @@ class Store:
         return self._open(table, folder)
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append ``rows``, or upsert them if the table has a key, without rewriting what is already stored."""
+        """Append ``rows``, or upsert them if the table has a key.
+
+        Folders of updates are merged like the digits of a counter. After n writes there are about log n of them, and
+        no row has been rewritten more often than that.
+        """
         updates = self._folders("updates", table)
-        if len(updates) >= MAX_UPDATE_FOLDERS:
-            pending = self._scan(table, updates)
-            updates = [self._write(table, self._merge(table, pending) if table.key else pending)]
+        while len(updates) >= MERGE_FAN_IN and len({old.get("tier", 0) for old in updates[-MERGE_FAN_IN:]}) == 1:
+            pending = self._scan(table, updates[-MERGE_FAN_IN:])
+            merged = self._write(table, self._merge(table, pending) if table.key else pending.drop("write_no"))
+            updates = [*updates[:-MERGE_FAN_IN], merged | {"tier": updates[-1].get("tier", 0) + 1}]
         folder = self._write(table, rows)
         self._state["updates"][table.name] = [*updates, folder]
         return self._open(table, folder)
@@ -200,8 +215,8 @@ class Store:
             self._scans[identity] = restore_empty_codes(rows, folder["partition_by"]).select(*table.columns)
         return self._scans[identity]
 
-    def _scan(self, table: Table, folders: list[dict], first_no: int = 0) -> DataFrame:
-        numbered = enumerate(folders or [{"parts": []}], first_no)
+    def _scan(self, table: Table, folders: list[dict]) -> DataFrame:
+        numbered = enumerate(folders or [{"parts": []}])
         scans = [self._open(table, folder).withColumn("write_no", F.lit(no)) for no, folder in numbered]
         return reduce(DataFrame.unionByName, scans)
 
