@@ -86,10 +86,9 @@ def test_the_one_wrong_link_between_two_concepts_is_cut(spark, tmp_path):
     assert rows(graphs.concept_groups(spark, folder)) == members
 
 
-@pytest.mark.parametrize("max_block_edges", [40, 10_000])
-def test_split_groups_are_connected_conflict_free_and_cannot_grow(spark, odd_folder, max_block_edges):
+def test_split_groups_are_connected_conflict_free_and_cannot_grow(spark, odd_folder):
     graph = title_graph(*Inputs(spark, odd_folder).wiki())
-    labels, edges = dict(rows(split_concepts(graph, max_block_edges))), rows(graph.edges, "src", "dst")
+    labels, edges = dict(rows(split_concepts(graph))), rows(graph.edges, "src", "dst")
     langs = Counter((labels[node], lang) for lang, node in rows(graph.nodes, "lang", "node"))
     assert max(langs.values()) == 1
     kept = [(a, b) for a, b in edges if labels[a] == labels[b]]
@@ -108,7 +107,7 @@ def least_cut(nodes, edges, groups=()) -> int:
     )
 
 
-def test_splitting_cuts_nearly_as_few_links_as_possible(spark, tmp_path):
+def test_splitting_cuts_nearly_as_few_links_as_possible_however_the_graph_is_partitioned(spark, tmp_path):
     random, wikis = Random(0), ["cs", "fi", "sk"]
     tangles = [
         [
@@ -121,4 +120,9 @@ def test_splitting_cuts_nearly_as_few_links_as_possible(spark, tmp_path):
         for first in range(0, 80, 2)
     ]
     best = sum(least_cut(list({node for edge in edges for node in edge}), edges) for edges in tangles)
-    assert best <= graphs.concept_split(spark, wiki_from(tmp_path, sum(tangles, []))).count() <= 1.1 * best
+    folder, other_session = wiki_from(tmp_path, sum(tangles, [])), spark.newSession()
+    cut = rows(graphs.concept_split(spark, folder))
+    assert best <= len(cut) <= 1.1 * best
+    other_session.conf.set("spark.sql.shuffle.partitions", "3")
+    other_session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert rows(graphs.concept_split(other_session, folder)) == cut

@@ -1,143 +1,137 @@
 """Splitting merged concepts into groups with one title per language, cutting few links.
 
-The least cut is NP-hard to find, so groups are grown greedily: the two groups joined by the most links merge
-first, unless they share a language (greedy additive edge contraction; Keuper et al., 2015). Titles then change
-places between groups for as long as that saves links.
+The least cut is NP-hard to find, so groups are grown greedily, in the manner of additive edge contraction (Keuper
+et al., 2015). In each pass, two groups that are joined by more links to each other than to any third merge, unless
+they share a language, and take along the groups that prefer one of them. Titles then change places between groups for
+as long as that saves links.
 
-Spark cuts the graph into blocks of bounded size, tasks merge within their blocks, and the merged graph is cut
-into blocks again until no two neighbouring groups can merge. A cluster that fits one block needs one pass.
+Every pass is a few joins and aggregates over the whole graph, and ties are decided by hashes of the titles. So clusters
+of any size are treated alike, no task holds a cluster, and the cut does not depend on how the graph is partitioned.
 """
 
-import heapq
-from collections import defaultdict
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.graph.components import bundled, compose, connected_components, relabel
+from titlebridge.graph.components import connected_components, relabel
 from titlebridge.graph.titles import TitleGraph, with_node_numbers
 from titlebridge.operators.joins import splittable
-from titlebridge.scratch import materialize, materialize_counted, materialize_measured
-
-MAX_BLOCK_EDGES = 50_000
-
-Weights = dict[tuple[int, int], int]
-
-
-def _neighbours(weights: Weights) -> dict[int, dict[int, int]]:
-    neighbours = defaultdict(dict)
-    for (a, b), weight in weights.items():
-        neighbours[a][b] = neighbours[b][a] = weight
-    return neighbours
-
-
-def _grow(langs: dict[int, frozenset], weights: Weights) -> dict[int, int]:
-    """Label nodes by merging greedily. Among equal weights, ends with more common neighbours go first."""
-    langs, neighbours, members = dict(langs), _neighbours(weights), {node: [node] for node in langs}
-    queue = sorted((-weights[a, b], -len(neighbours[a].keys() & neighbours[b].keys()), a, b) for a, b in weights)
-    while queue:
-        *_, a, b = heapq.heappop(queue)
-        if a not in members or b not in members or not langs[a].isdisjoint(langs[b]):
-            continue
-        kept, gone = (a, b) if len(neighbours[a]) >= len(neighbours[b]) else (b, a)
-        members[kept] += members.pop(gone)
-        langs[kept] |= langs.pop(gone)
-        for other, weight in neighbours.pop(gone).items():
-            del neighbours[other][gone]
-            if other != kept:
-                neighbours[kept][other] = neighbours[other][kept] = neighbours[kept].get(other, 0) + weight
-                heapq.heappush(queue, (-neighbours[kept][other], 0, min(kept, other), max(kept, other)))
-    return {node: label for label, nodes in members.items() for node in nodes}
-
-
-def _exchange(langs: dict[int, frozenset], weights: Weights, labels: dict[int, int]) -> bool:
-    """Move nodes across cut edges, in exchange for those they clash with, where that saves links; say if any did."""
-    neighbours, groups, improved = _neighbours(weights), defaultdict(set), False
-    for node, label in labels.items():
-        groups[label].add(node)
-
-    def ties(nodes: set[int], group: set[int]) -> int:
-        return sum(neighbours[node].get(member, 0) for node in nodes for member in group)
-
-    cut = sorted((a, b) for a, b in weights if labels[a] != labels[b])
-    for node, other in cut + [(b, a) for a, b in cut]:
-        home, away = labels[node], labels[other]
-        rivals = {member for member in groups[away] if langs[member] & langs[node]}
-        left, joined = groups[home] - {node}, groups[away] - rivals
-        gain = ties({node}, joined) - ties({node}, left) + ties(rivals, left) - ties(rivals, joined)
-        if gain > 0 and not any(langs[rival] & langs[member] for rival in rivals for member in left):
-            groups[home], groups[away], improved = left | rivals, joined | {node}, True
-            labels |= dict.fromkeys(rivals, home) | {node: away}
-    return improved
-
-
-def _merge_groups(edges: pd.DataFrame) -> pd.DataFrame:
-    langs, weights = {}, {}
-    for edge in edges.itertuples():
-        langs[edge.src], langs[edge.dst] = frozenset(edge.src_langs), frozenset(edge.dst_langs)
-        weights[edge.src, edge.dst] = edge.links
-    labels, decisive = _grow(langs, weights), sum(weights.values())
-    while _exchange(langs, weights, labels):
-        # An exchange can leave a group in pieces, so the groups are grown again along the kept edges first.
-        kept_first = {(a, b): weights[a, b] + decisive * (labels[a] == labels[b]) for a, b in weights}
-        labels = _grow(langs, kept_first)
-    return pd.DataFrame(labels.items(), columns=["node", "label"], dtype="int64")
-
-
-def _mergeable_edges(graph: TitleGraph, edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """Edges between groups as one undirected edge per two groups that have no language in common."""
-    langs = splittable(graph.nodes.join(groups, "node").groupBy("label").agg(F.collect_list("lang")))
+from titlebridge.scratch import materialize, materialize_counted
+
+# How many min-hashes estimate the share of neighbours that two groups have in common.
+_NEIGHBOUR_HASHES = 16
+
+
+def _both_ways(edges: DataFrame, own: str, other: str) -> DataFrame:
+    return edges.select("src", "dst", "links").union(edges.select("dst", "src", "links")).toDF(own, other, "links")
+
+
+def _with_labels(groups: DataFrame, changes: DataFrame) -> DataFrame:
+    """Give a ``new_label`` to the rows of ``node, lang, lot, label`` that match the first column of ``changes``."""
+    changed = groups.join(changes, changes.columns[0], "left").withColumn("label", F.coalesce("new_label", "label"))
+    return materialize(changed.select(*groups.columns))
+
+
+def _mergeable_edges(edges: DataFrame, groups: DataFrame, traits: DataFrame) -> DataFrame:
+    """One undirected edge per two neighbouring groups that have no language in common."""
     return (
-        edges.where(F.col("src") != F.col("dst"))
+        relabel(edges.select("src", "dst", "links"), groups.select("node", "label"))
+        .where(F.col("src") != F.col("dst"))
         .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .agg(F.sum("links").alias("links"))
-        .join(langs.toDF("src", "src_langs"), "src")
-        .join(langs.toDF("dst", "dst_langs"), "dst")
+        .join(traits.toDF("src", "src_langs", "src_lot"), "src")
+        .join(traits.toDF("dst", "dst_langs", "dst_lot"), "dst")
         .where(~F.arrays_overlap("src_langs", "dst_langs"))
+        .drop("src_langs", "dst_langs")
     )
 
 
-def _sized_components(edges: DataFrame, along: DataFrame) -> tuple[DataFrame, int]:
-    """Each node's ``component`` under the edges ``along``, its ``load`` in ``edges``, and the greatest load."""
-    components = materialize(connected_components(along))
-    loads = edges.join(components.toDF("src", "component"), "src").groupBy("component").agg(F.count("*").alias("load"))
-    return materialize_measured(components.join(splittable(loads), "component"), F.max("load"))
+def _preferred_edges(edges: DataFrame, turn: int) -> DataFrame:
+    """``label, edge``: each group's edge with the most links, and among those the most common neighbours."""
+    end = F.explode(F.array("src", "dst")).alias("label")
+    hashes = [F.least(*(F.hash(lot, F.lit(seed)) for lot in ("src_lot", "dst_lot"))) for seed in range(_NEIGHBOUR_HASHES)]
+    signatures = splittable(edges.select("*", end).groupBy("label").agg(F.array(*map(F.min, hashes))))
+    signed = edges.join(signatures.toDF("src", "src_hashes"), "src").join(signatures.toDF("dst", "dst_hashes"), "dst")
+    common = F.size(F.array_intersect("src_hashes", "dst_hashes")).alias("common")
+    lot = F.xxhash64(F.col("src_lot").bitwiseXOR(F.col("dst_lot")), F.lit(turn)).alias("lot")
+    rated = signed.select(F.struct("links", common, lot, "src", "dst").alias("edge"), end)
+    return rated.groupBy("label").agg(F.max("edge").alias("edge"))
 
 
-def _blocks(edges: DataFrame, seed: int, max_block_edges: int) -> DataFrame:
-    """Assign each node to a block: its cluster if that is small, or else a part of it.
+def _merges(preferred: DataFrame, traits: DataFrame) -> DataFrame:
+    """``label, new_label`` for pairs that prefer each other, and for the groups that prefer one of such a pair.
 
-    A large cluster is parted along every node's heaviest edge. A part that is still too large, as around a hub,
-    is dealt out at random, keeping together the nodes that prefer each other so that every pass makes progress.
+    Where several of those bring the same language, the one with the best edge joins and the others wait.
     """
-    clusters, greatest_load = _sized_components(edges, edges)
-    whole = clusters.where(F.col("load") <= max_block_edges).select("node", F.col("component").alias("block"))
-    if greatest_load <= max_block_edges:
-        return whole
-    ends = edges.withColumn("node", F.explode(F.array("src", "dst"))).join(whole, "node", "left_anti")
-    preference = F.struct("links", F.xxhash64("src", "dst", F.lit(seed)).alias("lot"), "src", "dst")
-    heaviest = materialize(ends.groupBy("node").agg(F.max(preference).alias("edge")).select("node", "edge.*"))
-    parts, _ = _sized_components(edges, heaviest)
-    hand = F.pmod("lot", F.ceil(F.col("load") / max_block_edges))
-    return whole.unionByName(parts.join(heaviest, "node").select("node", F.xxhash64("component", hand).alias("block")))
-
-
-def split_concepts(graph: TitleGraph, max_block_edges: int = MAX_BLOCK_EDGES) -> DataFrame:
-    """``node, label`` for all nodes; those with one label are connected and all differ in language."""
-    groups, edges = graph.nodes.select("node", F.col("node").alias("label")), graph.edges
-    for seed in count():
-        edges, left = materialize_counted(_mergeable_edges(graph, edges, groups))
+    pairs = preferred.groupBy("edge.src", "edge.dst").count().where(F.col("count") == 2)
+    cores = pairs.select(F.explode(F.array("src", "dst")).alias("wanted"), F.col("src").alias("new_label"))
+    wanted = F.when(F.col("label") == F.col("edge.src"), F.col("edge.dst")).otherwise(F.col("edge.src"))
+    suitors = preferred.join(traits, "label").withColumn("wanted", wanted).join(cores, "wanted")
+    claim = F.struct("edge", "label", F.size("langs").alias("claims")).alias("claim")
+    seats = suitors.select("new_label", F.explode("langs").alias("lang"), claim).groupBy("new_label", "lang")
+    won = seats.agg(F.max("claim").alias("claim")).groupBy("claim.label", "new_label", "claim.claims").count()
+    return won.where(F.col("count") == F.col("claims")).select("label", "new_label")
+
+
+def _grow(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """Merge groups, each labelled with one of its nodes, until no two neighbours can merge."""
+    for turn in count():
+        traits = splittable(groups.groupBy("label").agg(F.collect_list("lang").alias("langs"), F.min("lot")))
+        edges, left = materialize_counted(_mergeable_edges(edges, groups, traits))
         if not left:
             return groups
-        blocks = _blocks(edges, seed, max_block_edges)
-        inner = edges.join(blocks.toDF("src", "block"), "src").join(blocks.toDF("dst", "block"), ["dst", "block"])
-        merges = bundled(inner, "block", left, max_block_edges).applyInPandas(
-            _merge_groups, "node BIGINT, label BIGINT"
-        )
-        groups = materialize(compose(groups, merges))
-        edges = relabel(edges.select("src", "dst", "links"), groups)
+        groups = _with_labels(groups, _merges(materialize(_preferred_edges(edges, turn)), traits))
+
+
+def _moves(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """``node, new_label`` for nodes that save links by changing places with their language's title in another group.
+
+    That place may also be empty. A group takes part in its best move only, so that the moves' savings add up.
+    """
+    labelled = _both_ways(edges, "node", "other").join(groups.select("node", "label").toDF("other", "away"), "other")
+    ties = materialize(labelled.groupBy("node", "away").agg(F.sum("links").alias("node_away")))
+    options = ties.join(groups.withColumnRenamed("label", "home"), "node").where(F.col("home") != F.col("away"))
+    options = options.join(groups.select("node", "lang", "label").toDF("rival", "lang", "away"), ["away", "lang"], "left")
+    for who, where in (("node", "home"), ("rival", "home"), ("rival", "away")):
+        options = options.join(ties.toDF(who, where, f"{who}_{where}"), [who, where], "left").fillna(0, f"{who}_{where}")
+    saved = F.col("node_away") - F.col("node_home") + F.col("rival_home") - F.col("rival_away")
+    lots = groups.groupBy("label").agg(F.min("lot")).toDF("away", "away_lot")
+    move = F.struct(saved.alias("saved"), "lot", "away_lot", "node", "away", "rival", "home").alias("move")
+    offers = options.where(saved > 0).join(lots, "away").select(move, F.explode(F.array("home", "away")).alias("label"))
+    agreed = offers.groupBy("label").agg(F.max("move").alias("move")).groupBy("move").count().where(F.col("count") == 2)
+    return agreed.select(F.stack(F.lit(2), "move.node", "move.away", "move.rival", "move.home").alias("node", "new_label"))
+
+
+def _exchange(edges: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """The groups after all moves that save links, or nothing if there is no such move."""
+    for turn in count():
+        moves, moved = materialize_counted(_moves(edges, groups))
+        if not moved:
+            return groups if turn else None
+        groups = _with_labels(groups, moves)
+
+
+def _connected_pieces(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    labels = groups.select("node", "label")
+    kept = edges.join(labels.toDF("src", "label"), "src").join(labels.toDF("dst", "label"), ["dst", "label"])
+    pieces = connected_components(materialize(kept)).toDF("node", "new_label")
+    return _with_labels(groups.withColumn("label", F.col("node")), pieces)
+
+
+def split_concepts(graph: TitleGraph) -> DataFrame:
+    """``node, label`` for all nodes; those with one label are connected and all differ in language."""
+    alone = graph.nodes.select("node", "lang", F.xxhash64("lang", "title").alias("lot"), F.col("node").alias("label"))
+    grown = _grow(graph.edges, alone)
+    # Only the groups at either end of a cut link can gain by a move.
+    cut = relabel(graph.edges, grown.select("node", "label")).where(F.col("src") != F.col("dst"))
+    groups = materialize(grown.join(cut.select(F.explode(F.array("src", "dst")).alias("label")).distinct(), "label"))
+    settled = grown.join(groups, "node", "left_anti")
+    edges = materialize(graph.edges.join(groups.select(F.col("node").alias("src")), "src", "left_semi"))
+    while exchanged := _exchange(edges, groups):
+        # A move can leave a group in pieces, or free the way for a merge.
+        groups = _grow(edges, _connected_pieces(edges, exchanged))
+    return settled.unionByName(groups).select("node", "label")
 
 
 def _first_of_group(groups: DataFrame) -> DataFrame:
