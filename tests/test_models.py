@@ -84,11 +84,20 @@ def test_recommendations_find_hidden_languages_more_often_than_popularity(spark)
 def test_rare_languages_are_still_recommended_until_languages_run_out(spark, tmp_path):
     codes = {1: ["de", "en"], 2: ["de", "en", "cs"], 3: ["en", "nan"], 4: ["en"]}
     links = frame(spark, schemas.LINKS, [("cs", page_id, code) for page_id in codes for code in codes[page_id]])
-    recommender.train(links, str(tmp_path / "model"), max_modelled_langs=2)
+    recommender.train(links, str(tmp_path / "model"))
     found = recommender.LanguageRecommender(spark, str(tmp_path / "model")).recommend(links.where("page_id = 4"))
     assert rows(found, "rec_rank", "recommended_lang") == [(1, "de"), (2, "nan")]
 
 
+def test_the_rarest_of_thousands_of_languages_give_and_receive_evidence(spark, tmp_path):
+    pages = [["en", f"x{number}"] for number in range(2100)] * 9 + [["rare", "kin"]] * 7 + [["rare"], ["kin"]]
+    links = frame(spark, schemas.LINKS, [("cs", number, code) for number, codes in enumerate(pages) for code in codes])
+    recommender.train(links, str(tmp_path / "model"))
+    asked = links.where(F.col("page_id") >= len(pages) - 2)
+    found = recommender.LanguageRecommender(spark, str(tmp_path / "model")).recommend(asked, k=2)
+    assert [code for *_, code in rows(found)] == ["en", "kin", "en", "rare"]
+
+
 def test_proposed_titles_are_much_closer_to_the_real_ones_than_the_originals_are(spark, tmp_path):
     examples = materialize(linked_articles(*Inputs(spark, sample_folder("sf0.1")).wiki()))
     held_out = F.col("page_id") % 5 == 0

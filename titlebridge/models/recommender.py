@@ -1,78 +1,76 @@
 """Recommending the next languages for a page from the languages it already links to.
 
-The model predicts each language from all the others by ridge regression, which has a closed form in the counts
-of shared pages (Steck, Embarrassingly Shallow Autoencoders, 2019). Spark computes those counts; only the small
-language-by-language system is solved in one place.
+Most of what two languages have in common is that well-linked pages have both. So a language's score starts from how
+often pages with that many links have it. Each language of the page then adds a weight for how much more often the two
+go together than the sizes of their pages explain: the slope of a ridge regression with page size partialled out.
+
+All of it follows from the counts of shared pages. The model is a sparse Spark table with a weight for every two
+languages that share a page, and pages are scored by a join with it.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from math import inf
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from titlebridge.functions.keys import digest
 from titlebridge.operators.coverage import shared_page_counts
+from titlebridge.operators.joins import splittable
+from titlebridge.operators.ranking import top_k
 from titlebridge.operators.translations import SOURCE_PAGE
-from titlebridge.scratch import materialize
+from titlebridge.scratch import concurrently, materialize, materialize_measured
+from titlebridge.session import spread
 from titlebridge.sources.outputs import write_folder
 
-# Bounds the weights to 32 MB. Rarer languages get no weights, and are recommended by their popularity alone.
-MAX_MODELLED_LANGS = 2000
-
-_MODEL = pa.schema({"lang": pa.string(), "popularity_rank": pa.int32(), "weights": pa.list_(pa.float64())})
-
-
-def train(links: DataFrame, folder: str, ridge: float = 50.0, max_modelled_langs: int = MAX_MODELLED_LANGS) -> None:
-    """Learn from the keys of ``links`` and save the model, one row per language, to a new folder."""
-    shared = materialize(shared_page_counts(links))
-    diagonal = shared.where(F.col("lang_a") == F.col("lang_b")).collect()
-    langs = [row.lang_a for row in sorted(diagonal, key=lambda row: (-row.shared_pages, row.lang_a))]
-    modelled = pd.Index(langs[:max_modelled_langs], dtype=object)
-    if len(modelled) < len(langs):
-        shared = shared.where(F.col("lang_a").isin(*modelled) & F.col("lang_b").isin(*modelled))
-
-    cells = shared.toArrow().to_pandas()
-    gram = ridge * np.eye(len(modelled))
-    gram[modelled.get_indexer(cells["lang_a"]), modelled.get_indexer(cells["lang_b"])] += cells["shared_pages"]
-    precision = np.linalg.inv(gram)
-    weights = np.eye(len(modelled)) - precision / np.diag(precision)
-
-    rows = weights.tolist() + [None] * (len(langs) - len(modelled))
-    write_folder(links.sparkSession.createDataFrame(pa.table([langs, range(len(langs)), rows], schema=_MODEL)), folder)
-
-
-def _recommend(model: Broadcast, k: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    langs, weights = model.value
-    for pages in batches:
-        # The last column takes the codes that the model does not know.
-        linked = np.zeros((len(pages), len(langs) + 1), bool)
-        page_of_link = np.repeat(np.arange(len(pages)), pages["langs"].map(len))
-        linked[page_of_link, langs.get_indexer(pages["langs"].explode())] = True
-        scores = np.zeros(linked.shape)
-        scores[:, : len(weights)] = linked[:, : len(weights)] @ weights
-        barred = linked.copy()
-        barred[np.arange(len(pages)), langs.get_indexer(pages["source_lang"])] = barred[:, -1] = True
-        # The languages are in order of popularity, which a stable sort keeps among equal scores.
-        order = np.argsort(np.where(barred, np.inf, -scores.round(9)), axis=1, kind="stable")[:, :k]
-        yield pages.assign(langs=[langs.values[top[~bars[top]]] for top, bars in zip(order, barred)])
+# A page's languages partly repeat each other's evidence, so each counts only this much.
+_DAMPING = 0.3
+
+
+def train(links: DataFrame, folder: str, ridge: float = 50.0) -> None:
+    """Learn from the keys of all ``links`` and save the model to a new folder."""
+    shared, total = materialize_measured(shared_page_counts(links), F.sum("shared_pages"))
+    languages = shared.groupBy(F.col("lang_a").alias("lang")).agg(
+        F.max("shared_pages").alias("pages"), (F.sum("shared_pages") / total).alias("rate")
+    )
+    pairs = shared.where(F.col("lang_a") != F.col("lang_b"))
+    for side in "ab":
+        pairs = pairs.join(languages.toDF(*(f"{name}_{side}" for name in languages.columns)), f"lang_{side}")
+    covariance = F.col("shared_pages") - total * F.col("rate_a") * F.col("rate_b")
+    variance = F.col("pages_a") - total * F.col("rate_a") ** 2
+    weights = pairs.select("lang_a", "lang_b", _DAMPING * covariance / (variance + ridge)).toDF("given", "lang", "weight")
+    ranked = languages.withColumn("place", F.row_number().over(Window.orderBy(F.desc("rate"), "lang")))
+    concurrently(
+        links.sparkSession,
+        lambda: write_folder(weights, f"{folder}/weights"),
+        lambda: write_folder(ranked.drop("pages"), f"{folder}/languages"),
+    )
 
 
 class LanguageRecommender:
     """A model that :func:`train` has saved."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        model = spark.read.parquet(folder).toArrow().sort_by("popularity_rank")
-        rows = model["weights"].drop_null().to_pylist()
-        weights = np.array(rows).reshape(len(rows), len(rows))
-        self._model = spark.sparkContext.broadcast((pd.Index(model["lang"].to_pylist(), dtype=object), weights))
+        self._weights = spark.read.parquet(f"{folder}/weights")
+        self._languages = spark.read.parquet(f"{folder}/languages")
 
     def recommend(self, links: DataFrame, k: int = 5) -> DataFrame:
-        """For each page of ``links``, the ``k`` best languages that are neither its own nor linked yet."""
-        pages = links.groupBy(*SOURCE_PAGE).agg(F.collect_set("target_lang").alias("langs"))
-        chosen = pages.mapInPandas(partial(_recommend, self._model, k), pages.schema)
-        listed = chosen.select(*SOURCE_PAGE, F.posexplode("langs").alias("place", "recommended_lang"))
-        return listed.select(*SOURCE_PAGE, (F.col("place") + 1).alias("rec_rank"), "recommended_lang")
+        """For each page of ``links``, the ``k`` best languages that are neither its own nor linked yet.
+
+        Pages of one wiki with the same languages share a profile, which is scored once.
+        """
+        pages = links.groupBy(*SOURCE_PAGE).agg(F.sort_array(F.collect_set("target_lang")).alias("langs"))
+        pages = materialize(pages.withColumns({"profile": digest("source_lang", "langs"), "size": F.size("langs")}))
+        profiles, profile = spread(pages.drop("page_id").distinct(), "profile"), ["profile", "size"]
+        evidence = profiles.select(*profile, F.explode("langs").alias("given")).join(self._weights, "given")
+        weighed = materialize(evidence.groupBy(*profile, "lang").agg(F.sum("weight").alias("weight")))
+        # A language without evidence can only pass more frequent ones that are barred or have evidence against them.
+        doubts = weighed.groupBy(*profile).agg(F.count_if(F.col("weight") < 0).alias("doubted"))
+        places = F.explode(F.sequence(F.lit(1), F.col("size") + 1 + F.col("doubted") + k)).alias("place")
+        frequent = profiles.join(doubts, profile, "left").fillna(0).select(*profile, places).join(self._languages, "place")
+        barred = profiles.select(*profile, F.explode(F.array_append("langs", F.col("source_lang"))), F.lit(-inf))
+        offered = weighed.union(frequent.select(*profile, "lang", F.lit(0.0))).union(barred)
+        candidates = offered.groupBy(*profile, "lang").agg(F.sum("weight").alias("weight")).where(F.col("weight") > -inf)
+        score = F.round(F.col("size") * F.col("rate") + F.col("weight"), 9)
+        chosen = top_k(candidates.join(self._languages, "lang"), ["profile"], [score.desc(), "lang"], k, "rec_rank")
+        listed = pages.join(splittable(chosen), "profile")
+        return listed.select(*SOURCE_PAGE, "rec_rank", F.col("lang").alias("recommended_lang"))

@@ -47,23 +47,26 @@ def most_wanted_translations(
 
 
 def _count_shared_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Multiply each batch's page-by-language matrix with itself."""
+    """Multiply each batch's sparse page-by-language matrix with itself, one language's row at a time."""
     for batch in batches:
         page_langs = batch.column("langs")
-        codes = page_langs.flatten().dictionary_encode()
-        covers = np.zeros((len(page_langs), len(codes.dictionary)), np.float32)
-        covers[np.repeat(np.arange(len(page_langs)), page_langs.value_lengths()), codes.indices] = 1
-        shared = covers.T @ covers
-        a, b = np.nonzero(shared)
-        columns = [codes.dictionary.take(a), codes.dictionary.take(b), pa.array(shared[a, b].astype(np.int64))]
-        yield pa.record_batch(columns, ["lang_a", "lang_b", "shared_pages"])
+        codes, lengths = page_langs.flatten().dictionary_encode(), page_langs.value_lengths().to_numpy()
+        pages = pa.ListArray.from_arrays(np.cumsum([0, *lengths]), codes.indices)
+        langs = codes.indices.to_numpy()
+        holders = np.repeat(np.arange(len(pages)), lengths)[np.argsort(langs, kind="stable")]
+        cells = []
+        for a, own in enumerate(np.split(holders, np.cumsum(np.bincount(langs))[:-1])):
+            b, shared = (column.to_numpy() for column in pages.take(own).flatten().value_counts().flatten())
+            cells.append((np.full(len(b), a), b, shared))
+        a, b, shared = map(np.concatenate, zip(*cells))
+        yield pa.record_batch([*map(codes.dictionary.take, (a, b)), shared], ["lang_a", "lang_b", "shared_pages"])
 
 
 def shared_page_counts(links: DataFrame) -> DataFrame:
     """For every ``lang_a`` and ``lang_b``, equal ones too, the number of pages that link to both.
 
     A page has at most one link per language, so its list is short. The language pairs of a page are never
-    spelled out: a task emits one matrix for a whole batch of pages.
+    spelled out: a task emits one sparse matrix for a whole batch of pages.
     """
     page_langs = links.groupBy(*SOURCE_PAGE).agg(F.collect_set("target_lang").alias("langs")).select("langs")
     partial = page_langs.mapInArrow(_count_shared_pages, "lang_a STRING, lang_b STRING, shared_pages BIGINT")
