@@ -3,6 +3,8 @@
 import pytest
 
 from tests.support import all_queries, at, largest_task_share, rows, write_inputs
+from titlebridge.models.words import linked_articles
+from titlebridge.sources.inputs import Inputs
 from titlebridge.streaming.requests import thin_copies
 
 SIZE = 18_000
@@ -51,6 +53,10 @@ def test_no_task_produces_a_quarter_of_the_result(crowded_spark, skewed_folder,
     assert largest_task_share(all_queries()[name](crowded_spark, skewed_folder)) < 0.25
 
 
+def test_the_links_to_a_hub_are_shared_among_tasks_for_training(crowded_spark, skewed_folder):
+    assert largest_task_share(linked_articles(*Inputs(crowded_spark, skewed_folder).wiki())) < 0.25
+
+
 def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark):
     flood = spark.range(SIZE, numPartitions=4).selectExpr("IF(id % 3 = 0, NULL, id) AS query_id", "'uzol' AS text")
     thinned = rows(thin_copies(flood))

@@ -89,6 +89,15 @@ def train(examples: DataFrame, folder: str) -> None:
     )
 
 
+def _evidence(weights: np.ndarray, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The summed weights of each title's features: first every title's first feature, then its second and so on."""
+    starts, evidence = np.cumsum(sizes) - sizes, np.zeros((len(sizes), weights.shape[1]), weights.dtype)
+    for place in range(sizes.max()):
+        titles = np.flatnonzero(sizes > place)
+        evidence[titles] += weights[features[starts[titles] + place]]
+    return evidence
+
+
 def _score_block(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Improve each row's ``predicted_lang`` and ``score`` with one block of languages."""
     langs, priors, feature_costs, buckets, columns, values = block.value
@@ -97,8 +106,7 @@ def _score_block(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
     for batch in batches:
         rows, features = _features(batch.column("spelling"))
         sizes = np.bincount(rows)
-        evidence = np.array([weights[held].sum(axis=0) for held in np.split(features, np.cumsum(sizes)[:-1])])
-        scores = priors + evidence - np.outer(sizes, feature_costs)
+        scores = priors + _evidence(weights, features, sizes) - np.outer(sizes, feature_costs)
         top, earlier = scores.max(axis=1), batch.column("score").to_numpy()
         predicted = np.where(top > earlier, langs[scores.argmax(axis=1)], batch.column("predicted_lang"))
         yield pa.record_batch([*batch.columns[:2], pa.array(predicted), np.maximum(top, earlier)], schema=batch.schema)

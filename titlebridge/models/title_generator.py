@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from titlebridge.functions.literals import literal_structs
 from titlebridge.functions.text import Analyzer
 from titlebridge.languages import PAIR
-from titlebridge.models.words import COGNATE_LIKENESS, corresponding_words, letter_changes, letters_of
+from titlebridge.models.words import COGNATE_LIKENESS, corresponding_words, letters_of, with_letter_changes
 from titlebridge.operators.indexing import COMBINED_FIELDS, analyse_translations
 from titlebridge.operators.lexicon import SOURCE_TERM
 from titlebridge.operators.ranking import best, most_common
@@ -54,9 +54,8 @@ def train(examples: DataFrame, folder: str) -> None:
     """Learn from linked articles (see :func:`titlebridge.models.words.linked_articles`) into a new folder."""
     analysed = analyse_translations(examples, dict.fromkeys(COMBINED_FIELDS, _WORDS))
     cognates = publish(corresponding_words(analysed), f"{folder}/lexicon").where(F.col("likeness") >= COGNATE_LIKENESS)
-    rewritten = letter_changes(F.col("source_term"), F.col("target_term"))["new"]
     rules = (
-        _in_context(cognates, rewritten, "new")
+        _in_context(with_letter_changes(cognates), F.col("changes.new"), "new")
         .groupBy(*_CONTEXT, "new")
         .count()
         .groupBy(*_CONTEXT)

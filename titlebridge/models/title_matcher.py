@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from titlebridge.functions.text import COMBINED_ANALYZER
 from titlebridge.functions.titles import is_article
 from titlebridge.languages import MAIN_LANGS, Langs
-from titlebridge.models.words import COGNATE_LIKENESS, corresponding_words, letter_changes
+from titlebridge.models.words import COGNATE_LIKENESS, corresponding_words, with_letter_changes
 from titlebridge.operators import indexing, matching
 from titlebridge.operators.lexicon import SOURCE_TERM
 from titlebridge.operators.translations import with_source_page
@@ -35,7 +35,8 @@ def train(examples: DataFrame, folder: str) -> None:
     lexicon = publish(corresponding_words(indexing.analyse_translations(examples)), f"{folder}/lexicon")
     cognates = lexicon.where(F.col("likeness") >= COGNATE_LIKENESS)
     old, new = F.col("old"), F.col("new")
-    changes = cognates.select(F.inline(letter_changes(_squeezed("source_term"), _squeezed("target_term"))))
+    squeezed = cognates.select(*(_squeezed(term).alias(term) for term in ("source_term", "target_term")))
+    changes = with_letter_changes(squeezed).select(F.inline("changes"))
     spellings = F.array(*(F.struct(F.length(side).alias("size"), side.alias("letters")) for side in (old, new)))
     counts = materialize(
         changes.where((old != "") & ~new.startswith(old))

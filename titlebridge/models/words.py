@@ -12,6 +12,7 @@ from titlebridge.functions.text import fold_accents
 from titlebridge.functions.titles import display_title, is_article
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators.backlinks import audited_links
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.lexicon import TERM_PAIR, term_associations
 from titlebridge.operators.ranking import best
 from titlebridge.scratch import materialize
@@ -25,7 +26,7 @@ def linked_articles(pages: DataFrame, links: DataFrame, main_langs: Langs = MAIN
     articles = pages.where(is_article())
     namesakes = articles.groupBy(F.col("lang").alias("target_lang"), F.col("title").alias("target_key"))
     counted = namesakes.agg(F.min("page_id").alias("target_page_id"), F.count("*").alias("found"))
-    sole = counted.where(F.col("found") == 1)
+    sole = splittable(counted.where(F.col("found") == 1))
     return audited_links(articles, links, main_langs).join(sole, ["target_lang", "target_key"]).select(
         *PAIR,
         "page_id",
@@ -70,14 +71,21 @@ def _align(source: Sequence[str], target: Sequence[str]) -> list[tuple[str, str]
     return changes
 
 
-def letter_changes(source: Column, target: Column) -> Column:
-    """For each of the :func:`letters_of` ``source`` and for its end, the ``old`` letters there and the ``new`` ones.
+def with_letter_changes(pairs: DataFrame) -> DataFrame:
+    """Add the ``changes`` that turn each ``source_term`` into its ``target_term``. Equal pairs are aligned once.
 
-    A changed word ending is given whole to the end, with no old letters, so that it is learned as one piece.
+    For each of the :func:`letters_of` the source and for its end, they give the ``old`` letters there and the ``new``
+    ones. A changed word ending is given whole to the end, with no old letters, so that it is learned as one piece.
     """
 
     @F.pandas_udf("ARRAY<STRUCT<old: STRING, new: STRING>>")
     def align(sources: pd.Series, targets: pd.Series) -> pd.Series:
         return pd.Series(map(_align, sources, targets))
 
-    return align(letters_of(source), letters_of(target))
+    words = ["source_term", "target_term"]
+    differing = pairs.select(*words).where(F.col("source_term") != F.col("target_term")).distinct()
+    aligned = differing.withColumn("changes", align(*map(letters_of, words)))
+    unchanged = F.transform(
+        F.array_append(letters_of("source_term"), ""), lambda letter: F.struct(letter.alias("old"), letter.alias("new"))
+    )
+    return pairs.join(aligned, words, "left").withColumn("changes", F.coalesce("changes", unchanged))
