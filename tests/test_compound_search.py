@@ -1,5 +1,7 @@
 """A page must meet all clauses of a search, whatever their kinds."""
 
+from math import log
+
 import pytest
 
 from tests import small_wiki
@@ -51,6 +53,26 @@ def test_only_the_last_word_may_be_unfinished(spark, index):
     assert rows(search_while_typing(requests, index), "query_id", "page_id") == [(0, 20), (2, 14), (2, 20)]
 
 
+def test_the_word_being_typed_is_never_dropped_and_ranks_the_hits(spark):
+    lists = [f"Seznam_ulic_Praha_část_{number}" for number in range(10, 22)]
+    titles = [*lists, "Prahasta", "Berlin", "Canada", "Tokio", "Hrad_Bezdez", "Hrad_Karlstejn", "Hradec", "Praha"]
+    pages = frame(spark, schemas.PAGES, [("cs", number, 0, title) for number, title in enumerate(titles)])
+    texts = ["be", "can", "to", "hrad be", "the hrad b", "praha"]
+    requests = frame(spark, schemas.REQUESTS, [(number, text, "cs") for number, text in enumerate(texts)])
+    hits = rows(search_while_typing(requests, indexing.index_titles(materialize(indexing.title_documents(pages)))))
+    *found, prague = ([titles[page_id] for asked, _, page_id, _ in hits if asked == number] for number in range(6))
+    assert found == [["Berlin", "Hrad_Bezdez"], ["Canada"], ["Tokio"], ["Hrad_Bezdez"], ["Hrad_Bezdez"]]
+    assert len(prague) == 10 and prague[0] == "Praha"
+
+
+def test_phrases_and_wildcards_are_scored_like_plain_words(spark, index):
+    clauses = [words(1, "vzorec"), clause(2, "phrase", search_text="vzorec"), clause(3, "wildcard", search_text="vz*")]
+    hits = rows(search_compound(frame(spark, schemas.TYPED_SEARCHES, clauses), index))
+    # Twelve titles have 18 terms, and two of them, with one term and two, hold the word.
+    scores = [(log(12 / 3) + 1) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * length / 1.5)) for length in (1, 2)]
+    assert [hit[2:] for hit in hits] == [(1, 16, pytest.approx(scores[0])), (2, 20, pytest.approx(scores[1]))] * 3
+
+
 def test_compound_searches_are_translated_from_the_command_line(spark, store, tmp_path):
     load_dumps(store, small_wiki.write_dumps(tmp_path / "dumps"))
     clauses = [words(1, "vzorec"), clause(1, "wildcard", search_text="chem*")]

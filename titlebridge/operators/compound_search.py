@@ -7,17 +7,21 @@ those pages up under the others, so a broad clause is not read again for every s
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions.keys import digest
 from titlebridge.functions.text import TITLE_ANALYZER
 from titlebridge.operators import typed_search
 from titlebridge.operators.indexing import Index
-from titlebridge.operators.joins import splittable
+from titlebridge.operators.joins import measure, splittable
 from titlebridge.operators.matching import SCORE_DECIMALS, TOP_HITS, match_all_terms
 from titlebridge.operators.ranking import top_k
 from titlebridge.scratch import concurrently, materialize, materialize_measured
+from titlebridge.sources.schemas import PAGE_KEY
+
+# The kinds of search that stand alone. An unfinished word, of the kind ``prefix``, is only ever a clause.
+TYPED_KINDS = ("phrase", "wildcard", "term_range", "id_range", "weighted")
 
 
 def _match_weighted(clauses: DataFrame, index: Index) -> DataFrame:
@@ -28,6 +32,7 @@ def _match_weighted(clauses: DataFrame, index: Index) -> DataFrame:
 _MATCHERS = {
     "phrase": typed_search.search_phrases,
     "wildcard": typed_search.search_wildcards,
+    "prefix": typed_search.search_prefixes,
     "term_range": typed_search.search_term_ranges,
     "id_range": typed_search.search_id_ranges,
     "weighted": _match_weighted,
@@ -36,20 +41,37 @@ _MATCHERS = {
 
 def _match_kind(kind: str, clauses: DataFrame, index: Index) -> DataFrame:
     found = _MATCHERS[kind](clauses.withColumn("search_id", F.col("clause")).distinct(), index)
-    score = F.col("score") if kind == "weighted" else F.lit(0.0)
-    return found.select(F.col("search_id").alias("clause"), "page_id", score.alias("score"))
+    return found.select(F.col("search_id").alias("clause"), "page_id", "score")
 
 
-def search_compound(clauses: DataFrame, index: Index, k: int = TOP_HITS) -> DataFrame:
-    """``search_id, lang, hit_rank, page_id, score`` of the ``k`` best pages that meet all clauses of a search.
-
-    Weighted clauses give the score and the others only filter. A clause of an unknown kind matches nothing.
-    """
+def _match_clauses(clauses: DataFrame, index: Index) -> tuple[DataFrame, DataFrame]:
+    """The clauses with the key ``clause`` that equal ones share, and ``clause, page_id, score`` of all matches."""
     keyed = clauses.withColumn("clause", digest(*clauses.drop("search_id").columns))
     keyed, *counts = materialize_measured(keyed, *(F.count_if(F.col("kind") == kind) for kind in _MATCHERS))
     kinds = [kind for kind, count in zip(_MATCHERS, counts) if count] or ["weighted"]
     by_kind = concurrently(clauses.sparkSession, *(partial(_match_kind, kind, keyed, index) for kind in kinds))
-    matches = materialize(reduce(DataFrame.unionByName, by_kind))
+    return keyed, reduce(DataFrame.unionByName, by_kind)
+
+
+def _best_pages(matches: DataFrame, key: str, k: int) -> DataFrame:
+    return splittable(top_k(matches, [key], [F.round("score", SCORE_DECIMALS).desc(), "page_id"], k, "hit_rank"))
+
+
+def search_ranked(searches: DataFrame, index: Index, k: int = TOP_HITS) -> DataFrame:
+    """``search_id, lang, hit_rank, page_id, title, score`` of the ``k`` best pages of searches with one clause each."""
+    keyed, matches = _match_clauses(searches.where(F.col("kind").isin(*TYPED_KINDS)), index)
+    hits = measure(keyed.select("clause", "lang").distinct().join(_best_pages(matches, "clause", k), "clause"))
+    titled = hits.join(index.documents, PAGE_KEY).select("clause", "hit_rank", "page_id", "title", "score")
+    return keyed.select("search_id", "lang", "clause").join(titled, "clause").drop("clause")
+
+
+def search_compound(clauses: DataFrame, index: Index, k: int = TOP_HITS) -> DataFrame:
+    """``search_id, lang, hit_rank, page_id, score`` of the ``k`` best pages that meet all clauses of a search.
+
+    A page's score is the sum of its scores under the clauses. A clause of an unknown kind matches nothing.
+    """
+    keyed, matches = _match_clauses(clauses, index)
+    matches = materialize(matches)
 
     sized = keyed.join(splittable(matches.groupBy("clause").count()), "clause", "left")
     rarest_first = F.sort_array(F.collect_set(F.struct("count", "clause")))["clause"].alias("clauses")
@@ -65,23 +87,21 @@ def search_compound(clauses: DataFrame, index: Index, k: int = TOP_HITS) -> Data
         .agg(F.sum("score").alias("score"), F.count("*").alias("met"))
         .where(F.col("met") == F.col("size"))
     )
-    hits = top_k(complete, ["search_key"], [F.round("score", SCORE_DECIMALS).desc(), "page_id"], k, "hit_rank")
-    return searches.join(splittable(hits), "search_key").select("search_id", "lang", "hit_rank", "page_id", "score")
+    hits = _best_pages(complete, "search_key", k)
+    return searches.join(hits, "search_key").select("search_id", "lang", "hit_rank", "page_id", "score")
 
 
 def search_while_typing(requests: DataFrame, index: Index, k: int = TOP_HITS) -> DataFrame:
-    """The ``k`` best pages that hold a request's earlier terms, and a term that begins with its last one."""
-
-    def plain(word: Column) -> Column:
-        return F.struct(word.alias("word"), F.lit(1.0).alias("boost"))
+    """The ``k`` best pages that hold a request's earlier terms, and a term that begins with its last word.
 
-    words = F.filter(TITLE_ANALYZER.tokens("query_text"), lambda token: F.size(TITLE_ANALYZER.terms(token)) > 0)
-    typed = materialize(requests.select("query_id", "source_lang", words).toDF("search_id", "lang", "words"))
-    unfinished = typed.where(F.size("words") > 0).withColumns(
-        {"kind": F.lit("wildcard"), "search_text": F.concat(F.element_at("words", -1), F.lit("*"))}
-    )
-    finished = typed.where(F.size("words") > 1).withColumns(
-        {"kind": F.lit("weighted"), "boosts": F.transform(F.slice("words", 1, F.size("words") - 1), plain)}
+    That word counts even if it is a single letter or spells a stop word, since it may not be finished.
+    """
+    typed = requests.select("query_id", "source_lang", TITLE_ANALYZER.tokens("query_text"))
+    typed = materialize(typed.toDF("search_id", "lang", "words")).where(F.size("words") > 0)
+    unfinished = typed.withColumns({"kind": F.lit("prefix"), "search_text": F.element_at("words", -1)})
+    earlier = F.array_join(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), " ")
+    finished = typed.where(F.size(TITLE_ANALYZER.terms(earlier)) > 0).withColumns(
+        {"kind": F.lit("weighted"), "boosts": F.array(F.struct(earlier.alias("word"), F.lit(1.0).alias("boost")))}
     )
     hits = search_compound(unfinished.unionByName(finished, allowMissingColumns=True).drop("words"), index, k)
     return hits.select(F.col("search_id").alias("query_id"), "hit_rank", "page_id", "score")

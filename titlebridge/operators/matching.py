@@ -44,10 +44,14 @@ class Bm25:
     k1: float = 1.2
     b: float = 0.75
 
-    def share(self, term: Column, tf: Column) -> Column:
-        """What a term of a probe's ``weights`` adds to the score of a title that holds it ``tf`` times."""
+    def weighted(self, weight: Column, tf: Column) -> Column:
+        """What a term of this weight adds to the score of a title of ``length`` terms that holds it ``tf`` times."""
         damping = self.k1 * (1 - self.b + self.b * F.col("length") / F.col("mean_terms"))
-        return F.element_at("weights", term) * tf * (self.k1 + 1) / (tf + damping)
+        return weight * tf * (self.k1 + 1) / (tf + damping)
+
+    def share(self, term: Column, tf: Column) -> Column:
+        """The same for a term of a probe's ``weights``."""
+        return self.weighted(F.element_at("weights", term), tf)
 
     def score(self) -> Column:
         """The score of a title's ``terms`` under a probe's ``weights``."""

@@ -1,4 +1,7 @@
-"""Title searches beyond plain words. Each function answers the rows of its own ``kind`` in a table of searches."""
+"""Title searches beyond plain words. Each function answers the rows of its own ``kind`` in a table of searches.
+
+Every match has a BM25 ``score``. Where any one of several terms may fit, the best of them gives it.
+"""
 
 from functools import partial, reduce
 
@@ -40,11 +43,11 @@ def search_phrases(searches: DataFrame, index: Index) -> DataFrame:
     )
     found = (
         distinct.join(matching.match_all_terms(phrases, index), "search_key")
-        .select("search_key", "phrase", "page_id", starts.alias("starts"))
+        .select("search_key", "phrase", "page_id", "score", starts.alias("starts"))
         .where(F.size("starts") > 0)
     )
     return phrases.join(found, ["search_key", "phrase"]).select(
-        "search_id", "page_id", F.get("starts", 0).alias("first_pos"), F.size("starts").alias("occurrences")
+        "search_id", "page_id", F.get("starts", 0).alias("first_pos"), F.size("starts").alias("occurrences"), "score"
     )
 
 
@@ -71,7 +74,7 @@ def _fitting_terms(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
     asked = pieces.select("lang", "pattern", F.explode(runs).alias("gram"))
 
     term_grams = F.concat(*(character_grams(_edged("term"), size) for size in range(1, _LONGEST_GRAM + 1)))
-    holders = vocabulary.select("lang", "term", "shards", F.explode(F.array_distinct(term_grams)).alias("gram"))
+    holders = vocabulary.select("lang", "term", "df", "shards", F.explode(F.array_distinct(term_grams)).alias("gram"))
     asked_grams = splittable(asked.select("lang", "gram").distinct())
     holders = materialize(holders.join(asked_grams, ["lang", "gram"], "left_semi"))
     sizes = splittable(holders.groupBy("lang", "gram").agg(F.count("*").alias("terms")))
@@ -89,16 +92,40 @@ def _fitting_terms(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
     dealt = holders.join(sizes, ["lang", "gram"]).withColumn("task", F.pmod(F.xxhash64("term"), tasks))
     fitting = tried.join(dealt, ["lang", "gram", "task"]).where(F.regexp_like("term", F.col("regex")))
-    return fitting.select("lang", "pattern", "term", "shards")
+    return fitting.select("lang", "pattern", "term", "df", "shards")
+
+
+def _scored_postings(terms: DataFrame, index: Index) -> DataFrame:
+    """The postings of some vocabulary rows, each with its term's ``share`` of the page's score."""
+    # The corpus has one row per main language.
+    postings = join_postings(measure(terms.join(F.broadcast(index.corpus), "lang")), index)
+    weight = TITLE_BM25.idf(F.col("df"), F.col("documents"))
+    return postings.withColumn("share", TITLE_BM25.weighted(weight, F.col("tf")))
 
 
 def search_wildcards(searches: DataFrame, index: Index) -> DataFrame:
     """Pages with a term that fits a pattern with ``*`` and ``?``, and their fitting terms."""
     asked = _of_kind(searches, "wildcard").select("search_id", "lang", normalize_term("search_text").alias("pattern"))
     terms = _fitting_terms(asked.select("lang", "pattern").distinct(), index.vocabulary)
-    pages = join_postings(measure(terms), index).groupBy("lang", "pattern", "page_id")
-    found = pages.agg(F.sort_array(F.collect_list("term")).alias("matched_terms"))
-    return asked.join(found, ["lang", "pattern"]).select("search_id", "page_id", "matched_terms")
+    pages = _scored_postings(terms, index).groupBy("lang", "pattern", "page_id")
+    found = pages.agg(F.sort_array(F.collect_list("term")).alias("matched_terms"), F.max("share").alias("score"))
+    return asked.join(found, ["lang", "pattern"]).select("search_id", "page_id", "matched_terms", "score")
+
+
+def search_prefixes(searches: DataFrame, index: Index) -> DataFrame:
+    """Pages with a term that completes an unfinished word.
+
+    That a completion is rare does not make it the one that was meant. So all weigh as much as the most common one,
+    and each counts by the share of its letters that has been typed, which puts the word itself first.
+    """
+    pattern = F.concat(normalize_term("search_text"), F.lit("*")).alias("pattern")
+    asked = _of_kind(searches, "prefix").select("search_id", "lang", pattern)
+    terms = materialize(_fitting_terms(asked.select("lang", "pattern").distinct(), index.vocabulary))
+    commonest = splittable(terms.groupBy("lang", "pattern").agg(F.max("df").alias("df")))
+    postings = _scored_postings(terms.drop("df").join(commonest, ["lang", "pattern"]), index)
+    typed_share = (F.length("pattern") - 1) / F.length("term")
+    found = postings.groupBy("lang", "pattern", "page_id").agg(F.max(F.col("share") * typed_share).alias("score"))
+    return asked.join(found, ["lang", "pattern"]).select("search_id", "page_id", "score")
 
 
 def search_term_ranges(searches: DataFrame, index: Index) -> DataFrame:
@@ -107,11 +134,12 @@ def search_term_ranges(searches: DataFrame, index: Index) -> DataFrame:
     asked = _of_kind(searches, "term_range").select(
         "search_id", "lang", normalize_term("term_from").alias("low"), normalize_term("term_to").alias("high")
     )
-    vocabulary = index.vocabulary.select("lang", "term", "shards")
+    vocabulary = index.vocabulary.select("lang", "term", "df", "shards")
     terms = range_join(asked.select(*bounds).distinct(), vocabulary, ["lang"], "term")
-    pages = join_postings(measure(terms), index).groupBy(*bounds, "page_id")
-    found = pages.agg(F.min("term").alias("first_term"), F.count("*").cast("int").alias("terms_inside"))
-    return asked.join(found, bounds).select("search_id", "page_id", "first_term", "terms_inside")
+    found = _scored_postings(terms, index).groupBy(*bounds, "page_id").agg(
+        F.min("term").alias("first_term"), F.count("*").cast("int").alias("terms_inside"), F.max("share").alias("score")
+    )
+    return asked.join(found, bounds).select("search_id", "page_id", "first_term", "terms_inside", "score")
 
 
 def _id_block(page_id: str) -> Column:
@@ -128,7 +156,8 @@ def search_id_ranges(searches: DataFrame, index: Index) -> DataFrame:
     pages = index.documents.select("lang", "page_id", "title", _id_block("page_id").alias("block"))
     blocks = range_join(asked, pages.select("lang", "block").distinct(), ["lang"], "block")
     inside = F.col("page_id").between(F.col("id_from"), F.col("id_to"))
-    return blocks.join(pages, ["lang", "block"]).where(inside).select("search_id", "page_id", "title")
+    found = blocks.join(pages, ["lang", "block"]).where(inside)
+    return found.select("search_id", "page_id", "title", F.lit(0.0).alias("score"))
 
 
 def weighted_searches(searches: DataFrame, index: Index) -> DataFrame:

@@ -48,7 +48,7 @@ def search_phrase(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each row says where the first run starts and how many there are.
     """
     inputs = Inputs(spark, sf_dir)
-    return typed_search.search_phrases(inputs.typed_searches(), workspace.title_index(inputs))
+    return typed_search.search_phrases(inputs.typed_searches(), workspace.title_index(inputs)).drop("score")
 
 
 def search_wildcard(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def search_wildcard(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each row is a page with those of its terms that fit the pattern.
     """
     inputs = Inputs(spark, sf_dir)
-    return typed_search.search_wildcards(inputs.typed_searches(), workspace.title_index(inputs))
+    return typed_search.search_wildcards(inputs.typed_searches(), workspace.title_index(inputs)).drop("score")
 
 
 def search_term_range(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,14 +66,14 @@ def search_term_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each row is a page with its first term within the bounds and the number of such terms.
     """
     inputs = Inputs(spark, sf_dir)
-    return typed_search.search_term_ranges(inputs.typed_searches(), workspace.title_index(inputs))
+    return typed_search.search_term_ranges(inputs.typed_searches(), workspace.title_index(inputs)).drop("score")
 
 
 def search_id_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer the searches by page id, which turn known ids back into titles. Both bounds are included."""
     inputs = Inputs(spark, sf_dir)
     index = indexing.index_titles(indexing.title_documents(inputs.pages()))
-    return typed_search.search_id_ranges(inputs.typed_searches(), index)
+    return typed_search.search_id_ranges(inputs.typed_searches(), index).drop("score")
 
 
 def search_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,6 +82,16 @@ def search_weighted(spark: SparkSession, sf_dir: str) -> DataFrame:
     return typed_search.search_weighted(inputs.typed_searches(), workspace.title_index(inputs))
 
 
+def search_typed_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten most relevant pages of every phrase, wildcard, range and weighted search.
+
+    A broad pattern can match much of a wiki. Ranked by BM25, short titles with a rare fitting term come first; the
+    pages of an id range have no score and stay in the order of their ids.
+    """
+    inputs = Inputs(spark, sf_dir)
+    return compound_search.search_ranked(inputs.typed_searches(), workspace.title_index(inputs)).drop("lang")
+
+
 def search_while_typing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten best titles for each request if its last word is taken to be unfinished.
 

@@ -16,7 +16,7 @@ WITH lowered AS (
     ], '') AS term
     FROM lowered
 )
-SELECT splitter, text, accented, term,
+SELECT splitter, text, accented, term, place AS token_place,
     row_number() OVER (PARTITION BY splitter, text ORDER BY place)::INT - 1 AS term_pos
 FROM text_tokens JOIN folded USING (token)
 WHERE splitter <> 'title' OR length(accented) > 1 AND NOT list_contains(string_split(

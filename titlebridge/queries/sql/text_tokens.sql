@@ -12,6 +12,8 @@ WITH texts AS (
 ), split AS (
     SELECT 'title' AS splitter, text, regexp_extract_all(text, '[\pL\pN_]+(?:\.[\pL\pN_]+)*') AS tokens FROM texts
     UNION ALL SELECT 'combined', text, regexp_extract_all(text, '[\pL\pN_]+(?:[.''’][\pL\pN_]+)*') FROM texts
+    UNION ALL SELECT DISTINCT 'typed', query_text, regexp_extract_all(query_text, '[\pL\pN_]+(?:\.[\pL\pN_]+)*')
+    FROM lookup_requests
     UNION ALL SELECT DISTINCT 'whole', text, [text] FROM (
         SELECT unnest([search_text, term_from, term_to]) AS text FROM typed_searches
     )
