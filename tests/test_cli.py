@@ -80,6 +80,15 @@ def test_searches_of_every_kind_are_translated(spark, run, dumps, store, tmp_pat
         (3, "Praha", "Kategorie:Praha"),
         (4, "Dunaj", "Dunaj"),
     ]
+    run("answer-searches", store.root, table, "cs", tmp_path / "answers")
+    assert rows(spark.read.parquet(str(tmp_path / "answers")), "search_id", "status", "target_title", "suggestion") == [
+        (0, "ok", "Chemický vzorec", None),
+        (1, "ok", "Chemický prvek", None),
+        (2, "untranslated", None, None),
+        (3, "ok", "Praha", None),
+        (4, "ok", "Dunaj", None),
+        (5, "no_match", None, "vzorec chemicky"),
+    ]
 
 
 def test_merged_edits_are_found_and_survive_compaction(spark, run, dumps, store, tmp_path):

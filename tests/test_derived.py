@@ -14,7 +14,15 @@ from titlebridge.plans.derived import refresh_derived
 from titlebridge.scratch import concurrently, materialize
 from titlebridge.sources import schemas
 from titlebridge.sources.store import Store
-from titlebridge.sources.tables import LINKS, PAGES, PER_FIELD_INDEX, TRANSLATIONS
+from titlebridge.sources.tables import (
+    COMBINED_INDEX,
+    LINKS,
+    MANIFEST,
+    PAGES,
+    PER_FIELD_INDEX,
+    REJECTED_PAGE_CHANGES,
+    TRANSLATIONS,
+)
 from titlebridge.streaming import wikis
 from titlebridge.streaming.replay import replay
 
@@ -92,6 +100,35 @@ def test_a_refresh_of_some_wikis_leaves_the_others_indexed(filled):
     assert [changed.count() for changed in refresh_derived(filled, main_langs=["fi"]).values()] == [0, 0, 0]
 
 
+def test_an_index_for_chosen_languages_keeps_to_them_until_it_is_rebuilt(spark, filled):
+    indexes.build_combined_index(filled, ["sk"], ["de", "sk", "lv"])
+    new = [("sk", 15, "de"), ("sk", 15, "en"), ("sk", 15, "sk"), ("cs", 103, "de")]
+    edits = frame(spark, schemas.LINK_CHANGES, [(1, *link, "set", "Donau", at(), at()) for link in new])
+    store = Store(spark, filled.root)
+    maintenance.merge_link_changes(store, edits)
+    index = indexes.open_translation_index(store)
+    assert rows(index.documents, *schemas.LINK_KEY) == [("sk", 15, "de"), ("sk", 20, "de")]
+    assert_same_index(index, indexing.index_translations(index.documents))
+    indexes.build_translation_index(store, index.documents)
+    assert indexes.chosen_languages(store, COMBINED_INDEX) is None
+
+
+def test_an_upkeep_run_leaves_everything_current(spark, filled):
+    page_edits = [(1, "cs", 101, "delete", None, None, at(), at()), (2, "cs", 100, "touch", None, None, at(), at())]
+    link_edits = frame(spark, schemas.LINK_CHANGES, [(1, "sk", 15, "fi", "delete", None, at(), at())])
+    figures = maintenance.maintain_store(filled, frame(spark, schemas.PAGE_CHANGES, page_edits), link_edits)
+    assert rows(figures.where("'fi' IN (source_lang, target_lang) OR target_lang = 'de'")) == [
+        ("cs", "fi", 1, 0, 0, 1, 5, 0, 0, 0),
+        ("fi", "cs", 1, 0, 0, 1, 5, 1, 2, 1),
+        ("fi", "sk", 2, 0, 0, 2, 20, 2, 6, 1),
+        ("sk", "de", 1, 0, 0, 1, 16, 1, 4, None),
+        ("sk", "fi", 1, 1, 1, 1, 17, 1, 4, 0),
+    ]
+    assert rows(filled.read(REJECTED_PAGE_CHANGES)) == page_edits[1:]
+    assert rows(filled.read(MANIFEST), "all_langs") == [(["cs", "de", "en", "fi", "sk"],)]
+    assert_current(filled)
+
+
 def test_the_per_field_index_is_patched_with_its_own_analyzers(spark, store):
     with store.transaction():
         pages = store.replace(PAGES, frame(spark, schemas.PAGES, NEWER_PAGES))

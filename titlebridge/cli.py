@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from titlebridge.languages import MAIN_LANGS
-from titlebridge.operators.indexing import translation_index_documents
 from titlebridge.operators.lookup import translate_compound_searches, translate_typed_searches
 from titlebridge.plans import indexes, ingest, maintenance, reports
 from titlebridge.plans.lookup import Translator
@@ -44,11 +43,10 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a store's title index, or its combined index."""
     store = Store(spark, args.store)
-    pages = store.read(PAGES)
-    if args.combined_index:
-        indexes.build_translation_index(store, translation_index_documents(pages, store.read(LINKS), args.main_langs))
+    if args.combined_index or args.target_langs:
+        indexes.build_combined_index(store, args.main_langs, args.target_langs)
     else:
-        indexes.build_title_index(store, pages, args.main_langs)
+        indexes.build_title_index(store, store.read(PAGES), args.main_langs)
 
 
 def _translate(spark: SparkSession, args: Namespace) -> None:
@@ -79,6 +77,13 @@ def _search(spark: SparkSession, args: Namespace) -> None:
     write_folder(found, args.output)
 
 
+def _answer_searches(spark: SparkSession, args: Namespace) -> None:
+    """Answer such a table with cleaned translations of the ten best pages, or a status and a spelling suggestion."""
+    searches = spark.read.schema(schemas.TYPED_SEARCHES).parquet(args.searches)
+    translator = Translator.open(Store(spark, args.store), args.main_langs)
+    write_folder(translator.answer_searches(searches, [args.target_lang], args.keep_namespaces), args.output)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the chosen reports, or all of them, into an output folder."""
     store = Store(spark, args.store)
@@ -99,6 +104,13 @@ def _merge_links(spark: SparkSession, args: Namespace) -> None:
     maintenance.merge_link_changes(Store(spark, args.store), feed, args.main_langs)
 
 
+def _maintain(spark: SparkSession, args: Namespace) -> None:
+    """Repair one-way links, merge both feeds of edits, audit the store, and write the run's figures."""
+    page_feed = spark.read.schema(schemas.PAGE_CHANGES).parquet(args.page_feed)
+    link_feed = spark.read.schema(schemas.LINK_CHANGES).parquet(args.link_feed)
+    write_folder(maintenance.maintain_store(Store(spark, args.store), page_feed, link_feed, args.main_langs), args.output)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export a store's pages and links as tab-separated files."""
     store = Store(spark, args.store)
@@ -129,12 +141,15 @@ _ARGUMENTS = {
     "requests": "Parquet table of requests",
     "searches": "Parquet table of typed searches",
     "feed": "Parquet table of edits",
+    "page_feed": "Parquet table of page edits",
+    "link_feed": "Parquet table of link edits",
     "text": "a title or some of its words",
     "source_lang": "language code of the text",
     "target_lang": "language code to translate into",
     "--pages-only": "leave the stored links as they are",
     "--links-only": "leave the stored pages and the title index as they are",
     "--combined-index": "build the two-way index of all translations in place of the title index",
+    "--target-langs": "confine the combined index to these languages, also when it is refreshed",
     "--replace-index": "allow an existing index to be rebuilt",
     "--use-combined": "search the combined index, which also translates into a main language",
     "--keep-namespaces": "leave prefixes such as Category: on the translations",
@@ -147,11 +162,15 @@ _ARGUMENTS = {
 }
 
 
+def _codes(listed: str) -> list[str]:
+    return listed.split(",")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="titlebridge", description=__doc__.splitlines()[0])
     parser.add_argument(
         "--main-langs",
-        type=lambda codes: codes.split(","),
+        type=_codes,
         default=MAIN_LANGS,
         metavar=",".join(MAIN_LANGS),
         help="the wikis to index and audit",
@@ -162,19 +181,24 @@ def _parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments.split():
-            action = "store_true" if argument.startswith("--") else "store"
-            command.add_argument(argument, action=action, help=_ARGUMENTS[argument])
+            if argument.endswith("-langs"):
+                command.add_argument(argument, type=_codes, metavar="de,en", help=_ARGUMENTS[argument])
+            else:
+                action = "store_true" if argument.startswith("--") else "store"
+                command.add_argument(argument, action=action, help=_ARGUMENTS[argument])
 
     add("check", _check, "dumps output")
     add("load", _load, "dumps store --pages-only --links-only --combined-index --replace-index")
     add("resume", _resume, "dumps store")
-    add("index", _index, "store --combined-index")
+    add("index", _index, "store --combined-index --target-langs")
     add("translate", _translate, "store text source_lang target_lang --use-combined --keep-namespaces --show-not-found")
     add("answer", _answer, "store requests output")
     add("search", _search, "store searches target_lang output --compound")
+    add("answer-searches", _answer_searches, "store searches target_lang output --keep-namespaces")
     add("report", _report, "store output --backlinks --stats --term-frequency --multiple-occurrences")
     add("merge-pages", _merge_pages, "store feed")
     add("merge-links", _merge_links, "store feed")
+    add("maintain", _maintain, "store page_feed link_feed output")
     add("export", _export, "store output")
     add("status", _status, "store")
     add("compact", _compact, "store")

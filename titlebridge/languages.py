@@ -32,6 +32,11 @@ def between_languages(langs: Langs) -> Column:
     return source.isin(*langs) & target.isin(*langs) & (source != target)
 
 
+def into_languages(langs: Langs | None) -> Column:
+    """True for rows whose target is among ``langs``, or for all rows if no languages are named."""
+    return F.lit(True) if langs is None else F.col("target_lang").isin(list(langs))
+
+
 def each_other_language(langs: Langs, own: str) -> Column:
     """A generator that repeats a row once for each of ``langs`` but the one in its column ``own``."""
     return F.explode(F.array_remove(F.lit(list(langs)), F.col(own)))

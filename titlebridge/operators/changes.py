@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from titlebridge.functions.titles import display_title, in_content_namespace, title_key
+from titlebridge.operators.joins import measure
 from titlebridge.operators.ranking import latest
 from titlebridge.scratch import materialize
 from titlebridge.sources.schemas import LINK_KEY, PAGE_KEY
@@ -16,16 +18,16 @@ def _is_valid(title: str) -> Column:
     return (F.col("op") == "delete") | ((F.col("op") == "set") & F.col(title).isNotNull())
 
 
-def _edits(changes: DataFrame, key: Sequence[str], title: str, *others: str) -> DataFrame:
+def _edits(changes: DataFrame, kept: Sequence[str], title: str, *others: str) -> DataFrame:
     values = (F.when(F.col("op") == "set", F.col(name)).alias(name) for name in (title, *others))
     return changes.where(_is_valid(title)).select(
-        *key, *values, "changed_at", F.col("change_id").alias("last_change_id")
+        *kept, *values, "changed_at", F.col("change_id").alias("last_change_id")
     )
 
 
-def link_edits(changes: DataFrame) -> DataFrame:
-    """The valid link changes as the rows they leave behind; a deleted link has a null title."""
-    return _edits(changes, LINK_KEY, "target_title")
+def link_edits(changes: DataFrame, *columns: str) -> DataFrame:
+    """The valid link changes as the rows they leave behind, with any further columns; a deleted link has a null title."""
+    return _edits(changes, [*LINK_KEY, *columns], "target_title")
 
 
 def invalid_link_changes(changes: DataFrame) -> DataFrame:
@@ -33,6 +35,11 @@ def invalid_link_changes(changes: DataFrame) -> DataFrame:
     return changes.where(~_is_valid("target_title").eqNullSafe(True))
 
 
+def invalid_page_changes(changes: DataFrame) -> DataFrame:
+    """The page changes that are neither a delete nor a set with a title."""
+    return changes.where(~_is_valid("title").eqNullSafe(True))
+
+
 def deciding_link_edits(changes: DataFrame) -> DataFrame:
     """The last valid edit of each link."""
     return latest(link_edits(changes), LINK_KEY, EDIT_ORDER)
@@ -43,6 +50,24 @@ def deciding_page_edits(changes: DataFrame) -> DataFrame:
     return latest(_edits(changes, PAGE_KEY, "title", "namespace_id"), PAGE_KEY, EDIT_ORDER)
 
 
+def links_broken_by_moves(pages: DataFrame, links: DataFrame, page_changes: DataFrame) -> DataFrame:
+    """The links that name a page of namespace 0 before the changes, but none after them.
+
+    Each comes with the first page that it named, the change that decided that page's fate, and a ``remedy``: to
+    ``retarget`` it to the page's ``new_title``, or to ``remove`` it if the page has left the namespace or is gone.
+    """
+    edits, title = materialize(deciding_page_edits(page_changes)), ["lang", "title"]
+    old = pages.where(in_content_namespace()).select(*PAGE_KEY, "title")
+    fates = edits.select(*PAGE_KEY, "last_change_id", F.when(in_content_namespace(), display_title("title")))
+    first = F.min(F.struct(F.col("page_id").alias("target_page_id"), "change_id", "new_title")).alias("first")
+    left = old.join(fates.toDF(*PAGE_KEY, "change_id", "new_title"), PAGE_KEY).groupBy(*title).agg(first)
+    held = old.join(edits, PAGE_KEY, "left_anti").select(*title).union(edits.where(in_content_namespace()).select(*title))
+    vacant = measure(left.join(held, title, "left_anti").toDF("target_lang", "target_key", "first"))
+    broken = vacant.join(links.withColumn("target_key", title_key("target_title")), ["target_lang", "target_key"])
+    remedy = F.when(F.col("first.new_title").isNull(), "remove").otherwise("retarget").alias("remedy")
+    return broken.select(*LINK_KEY, "target_title", "first.target_page_id", "first.change_id", remedy, "first.new_title")
+
+
 def differences(
     old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str], kinds: tuple[str, str, str]
 ) -> DataFrame:

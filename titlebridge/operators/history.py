@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlebridge.operators.changes import link_edits
+from titlebridge.operators.joins import splittable
 from titlebridge.operators.ranking import latest
 from titlebridge.scratch import materialize
 from titlebridge.sources.schemas import LINK_KEY
@@ -77,3 +78,42 @@ def link_history(links: DataFrame, changes: DataFrame) -> DataFrame:
     )
     untouched = links.join(states.select(*LINK_KEY).distinct(), LINK_KEY, "left_anti")
     return edited.unionByName(untouched.withColumn("version_no", F.lit(1)), allowMissingColumns=True)
+
+
+def edits_as_of(moments: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each distinct link and ``moment``, the ``edit`` that was in force then; null before the first.
+
+    An edit is a struct of ``changed_at, last_change_id, target_title, received_at``, whose title is null for a delete.
+    """
+    moments = moments.select(*LINK_KEY, "moment").distinct()
+    edit = F.struct("changed_at", "last_change_id", "target_title", "received_at").alias("edit")
+    edits = link_edits(changes, "received_at").join(splittable(moments.select(*LINK_KEY).distinct()), LINK_KEY, "left_semi")
+    edits = edits.groupBy(*LINK_KEY, F.col("changed_at").alias("moment")).agg(F.max(edit).alias("edit"))
+    events = edits.unionByName(moments, allowMissingColumns=True)
+    events = materialize(events.withColumn("hour", F.floor(F.unix_seconds("moment") / 3600)))
+    earlier_hours = Window.partitionBy(*LINK_KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = events.groupBy(*_HOUR).agg(F.max(F.max("edit")).over(earlier_hours).alias("inherited"))
+    so_far = events.withColumn("latest", F.max("edit").over(Window.partitionBy(*_HOUR).orderBy("moment")))
+    asked = so_far.where(F.col("edit").isNull()).join(inherited, _HOUR)
+    return asked.select(*LINK_KEY, "moment", F.coalesce("latest", "inherited").alias("edit"))
+
+
+def answer_freshness(hits: DataFrame, changes: DataFrame) -> DataFrame:
+    """Compare the ``target_title`` that each hit was served with the ``live_title`` of its link at ``requested_at``.
+
+    ``freshness`` is ``current`` if the two agree. Otherwise the deciding edit, ``change_id``, had been received but
+    was ``unmerged``, or it arrived too ``late`` for any merge to help.
+    """
+    hits = materialize(hits.withColumnsRenamed({"requested_at": "moment", "target_title": "served_title"}))
+    edit, served = F.col("edit"), F.col("served_title")
+    live = F.when(edit.isNull(), served).otherwise(edit["target_title"])
+    missed = F.when(edit["received_at"] <= F.col("moment"), "unmerged").otherwise("late")
+    return hits.join(edits_as_of(hits, changes), [*LINK_KEY, "moment"], "left").select(
+        "query_id",
+        "hit_rank",
+        "page_id",
+        served,
+        live.alias("live_title"),
+        edit["last_change_id"].alias("change_id"),
+        F.when(live.eqNullSafe(served), "current").otherwise(missed).alias("freshness"),
+    )

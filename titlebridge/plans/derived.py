@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions.text import Analyzer
-from titlebridge.languages import MAIN_LANGS, PAIR, Langs
+from titlebridge.languages import MAIN_LANGS, PAIR, Langs, into_languages
 from titlebridge.operators import changes, indexing
 from titlebridge.operators.indexing import ACCENTED_TRANSLATION_FIELDS, COMBINED_FIELDS, Index
 from titlebridge.operators.translations import translation_documents
+from titlebridge.plans.indexes import chosen_languages
 from titlebridge.scratch import concurrently, materialize
 from titlebridge.sources.schemas import LINK_KEY, PAGE_KEY
 from titlebridge.sources.store import Store, Table
@@ -35,8 +36,8 @@ FROM_PAGES = (TITLE_INDEX.documents, *FROM_LINKS)
 _TITLES = ["original_title", "translated"]
 _CHANGE_KINDS = ("insert", "delete", "update")
 
-# Gives those rows of a stored table that a refresh has to compare.
-_Reader = Callable[[Table], DataFrame]
+# Gives those rows of a stored table, within some wikis, that a refresh has to compare.
+_Reader = Callable[[Table, Langs], DataFrame]
 
 
 def supersede(store: Store, table: Table, old: DataFrame, new: DataFrame) -> None:
@@ -64,7 +65,7 @@ def _update_index(store: Store, tables: IndexTables, index_of: Callable[[str], I
 
 
 def _refresh_title_index(store: Store, read: _Reader, main_langs: Langs) -> DataFrame:
-    old, new = read(TITLE_INDEX.documents), indexing.title_documents(read(PAGES), main_langs)
+    old, new = read(TITLE_INDEX.documents, main_langs), indexing.analyse_titles(read(PAGES, main_langs))
     differences = materialize(changes.differences(old, new, PAGE_KEY, ["title"], _CHANGE_KINDS))
 
     def index_of(side: str) -> Index:
@@ -75,9 +76,9 @@ def _refresh_title_index(store: Store, read: _Reader, main_langs: Langs) -> Data
     return differences
 
 
-def _translation_differences(table: Table, read: _Reader, main_langs: Langs) -> DataFrame:
-    new = translation_documents(read(PAGES), read(LINKS), main_langs)
-    return materialize(changes.differences(read(table), new, LINK_KEY, _TITLES, _CHANGE_KINDS))
+def _translation_differences(table: Table, read: _Reader, wikis: Langs, targets: Langs | None = None) -> DataFrame:
+    new = translation_documents(read(PAGES, wikis), read(LINKS, wikis).where(into_languages(targets)), wikis)
+    return materialize(changes.differences(read(table, wikis), new, LINK_KEY, _TITLES, _CHANGE_KINDS))
 
 
 def _translations_on(side: str, differences: DataFrame, *columns: str) -> DataFrame:
@@ -87,7 +88,7 @@ def _translations_on(side: str, differences: DataFrame, *columns: str) -> DataFr
 def _refresh_translation_index(
     tables: IndexTables, fields: Mapping[str, Analyzer], store: Store, read: _Reader, main_langs: Langs
 ) -> DataFrame:
-    differences = _translation_differences(tables.documents, read, main_langs)
+    differences = _translation_differences(tables.documents, read, *(chosen_languages(store, tables) or [main_langs]))
 
     def index_of(side: str) -> Index:
         translations = _translations_on(side, differences).dropna()
@@ -119,14 +120,15 @@ def refresh_derived(
     Args:
         edited: two columns, wiki and page id, of the pages that were written or whose links were. Only those are
             compared; without it, all pages are.
-        main_langs: the wikis to compare. What was derived from any other wiki is left as it is.
+        main_langs: the wikis to compare. What was derived from any other wiki is left as it is. An index that was built
+            for a choice of languages is compared within that choice.
         tables: the derived tables. An index is named by its table of documents.
     """
 
-    def read(table: Table) -> DataFrame:
+    def read(table: Table, wikis: Langs) -> DataFrame:
         wiki, page_id, *_ = table.key
         rows = store.read(table) if edited is None else store.lookup(table, edited.toDF(wiki, page_id))
-        return rows.where(F.col(wiki).isin(*main_langs))
+        return rows.where(F.col(wiki).isin(*wikis))
 
     with store.transaction():
         held = [table for table in tables if store.holds(table)]

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from titlebridge.languages import MAIN_LANGS, Langs
+from titlebridge.functions.literals import literal_table
+from titlebridge.languages import MAIN_LANGS, Langs, into_languages
 from titlebridge.operators import indexing
 from titlebridge.operators.indexing import TITLE_SCOPE, TRANSLATION_SCOPE, Index
 from titlebridge.scratch import concurrently
 from titlebridge.sources.store import Store
-from titlebridge.sources.tables import COMBINED_INDEX, TITLE_INDEX, IndexTables
+from titlebridge.sources.tables import COMBINED_INDEX, LINKS, PAGES, TITLE_INDEX, IndexTables
 
 
 def _open(store: Store, tables: IndexTables, scope: Sequence[str]) -> Index:
@@ -53,4 +54,24 @@ def build_translation_index(store: Store, documents: DataFrame, tables: IndexTab
     with store.transaction():
         documents = store.replace(tables.documents, documents)
         _store_inverted(store, tables, indexing.index_translations(documents))
+        if store.holds(tables.languages):
+            store.replace(tables.languages, literal_table(store.spark, [], tables.languages.schema))
     return open_translation_index(store, tables)
+
+
+def build_combined_index(store: Store, source_langs: Langs = MAIN_LANGS, target_langs: Langs | None = None) -> Index:
+    """Index the stored translations from some wikis into some languages, or all, replacing any earlier index.
+
+    The choice is stored with the index, and every later refresh keeps to it.
+    """
+    choice = {"source_langs": list(source_langs), "target_langs": target_langs and list(target_langs)}
+    with store.transaction():
+        links = store.read(LINKS).where(into_languages(target_langs))
+        index = build_translation_index(store, indexing.translation_index_documents(store.read(PAGES), links, source_langs))
+        store.replace(COMBINED_INDEX.languages, literal_table(store.spark, [choice], COMBINED_INDEX.languages.schema))
+    return index
+
+
+def chosen_languages(store: Store, tables: IndexTables) -> tuple[Langs, Langs | None] | None:
+    """The source and target languages that an index of translations is confined to, if it is."""
+    return store.read(tables.languages).first() if store.holds(tables.languages) else None

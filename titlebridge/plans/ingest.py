@@ -13,7 +13,7 @@ from titlebridge.operators.dumps import faulty_lines, parse_links, parse_pages
 from titlebridge.operators.indexing import translation_index_documents
 from titlebridge.plans.derived import FROM_LINKS, FROM_PAGES, refresh_derived
 from titlebridge.plans.indexes import build_title_index, build_translation_index
-from titlebridge.plans.manifest import update_manifest
+from titlebridge.plans.manifest import record_pairs, update_manifest
 from titlebridge.scratch import concurrently, materialize
 from titlebridge.sources.dump_folder import DumpFile, list_dump_folder, read_dump_lines
 from titlebridge.sources.outputs import publish
@@ -73,7 +73,8 @@ def load_dumps(
     def links_and_targets() -> DataFrame | None:
         if pages_only:
             return None
-        return materialize(load_links(store, _lines_of(store, files, LINK_TABLE)).select("target_lang").distinct())
+        targets = load_links(store, _lines_of(store, files, LINK_TABLE)).select("target_lang").distinct()
+        return concurrently(store.spark, lambda: materialize(targets), lambda: record_pairs(store))[0]
 
     with store.transaction():
         index = COMBINED_INDEX if combined_index else TITLE_INDEX
@@ -105,8 +106,8 @@ def load_summary(store: Store) -> DataFrame:
         F.sum(F.when(is_link, F.col("count"))).alias("links"),
         F.count_if(is_link).alias("target_langs"),
     )
-    index = store.read(TITLE_INDEX.postings).groupBy("lang").agg(
-        F.count_distinct("term").alias("index_terms"), F.count("*").alias("postings")
+    index = store.read(TITLE_INDEX.vocabulary).groupBy("lang").agg(
+        F.count("*").alias("index_terms"), F.sum("df").alias("postings")
     )
     listed = store.read(MANIFEST).select(F.size("all_langs").cast("bigint")).scalar()
     return tables.join(index, "lang", "left").withColumn("manifest_langs", listed).fillna(0)
@@ -173,7 +174,7 @@ def resume_load(
         with store.transaction():
             _load_and_record(store, closing + strays)
             refresh_derived(store, main_langs=main_langs)
-            update_manifest(store, store.read(LINKS).where(F.col("source_lang").isin(linked)))
+            update_manifest(store, record_pairs(store).where(F.col("source_lang").isin(linked)))
     return finishes
 
 

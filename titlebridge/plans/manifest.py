@@ -1,10 +1,10 @@
-"""The manifest: a JSON record of when a store was last loaded and which target languages that load saw."""
+"""What a store records about itself: its language pairs, when it was last loaded and which languages that load saw."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.sources.store import Store
-from titlebridge.sources.tables import MANIFEST
+from titlebridge.sources.tables import LANGUAGE_PAIRS, LINKS, MANIFEST
 
 
 def current_manifest(manifests: DataFrame) -> DataFrame:
@@ -21,3 +21,15 @@ def update_manifest(store: Store, loaded_links: DataFrame | None) -> DataFrame:
         manifest = manifest.withColumn("all_langs", langs.scalar())
     with store.transaction():
         return store.replace(MANIFEST, manifest.withColumn("last_parse", F.current_timestamp()))
+
+
+def record_pairs(store: Store) -> DataFrame:
+    """Store the language pairs that have links, so that lookups need not scan the links for them; return the pairs."""
+    with store.transaction():
+        store.marks[LANGUAGE_PAIRS.name] = store.revision(LINKS)
+        return store.replace(LANGUAGE_PAIRS, store.read(LINKS).select(*LANGUAGE_PAIRS.columns).distinct())
+
+
+def recorded_pairs(store: Store) -> DataFrame | None:
+    """What :func:`record_pairs` stored, unless the links have been written since."""
+    return store.read(LANGUAGE_PAIRS) if store.marks.get(LANGUAGE_PAIRS.name) == store.revision(LINKS) else None

@@ -1,14 +1,17 @@
 """Answering the logged translation requests, and judging the answers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from titlebridge.languages import MAIN_LANGS, PAIR
-from titlebridge.operators import lookup, search, spelling, usage
+from titlebridge.operators import history, lookup, search, spelling, usage
+from titlebridge.plans.indexes import build_title_index
 from titlebridge.plans.lookup import Translator, sort_requests
 from titlebridge.queries import workspace
 from titlebridge.queries.searching import main_language_requests
 from titlebridge.scratch import concurrently, materialize, scratch_path
 from titlebridge.sources.inputs import Inputs
+from titlebridge.sources.tables import LINKS
 
 
 def _all_requests(inputs: Inputs) -> DataFrame:
@@ -105,6 +108,29 @@ def translate_typed_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lookup.translate_typed_searches(inputs.typed_searches(), index, inputs.links(), MAIN_LANGS)
 
 
+def answer_typed_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Serve the phrase, wildcard, range and weighted searches from a store, into the other main languages.
+
+    A caller gets the distinct translations of the ten best pages without namespace prefixes, or else those pages as
+    untranslated, or else a status that says why there are none, with a spelling suggestion where words were typed.
+    """
+    inputs = Inputs(spark, sf_dir)
+    store = workspace.new_store(spark, {LINKS: inputs.links()})
+    build_title_index(store, inputs.pages(spread=True))
+    return Translator.open(store).answer_searches(inputs.typed_searches(), MAIN_LANGS)
+
+
+def stale_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check each hit that the stored links serve against its link as editors had it at the moment of the request.
+
+    Stale answers are ``unmerged`` if merging the feed more often would have avoided them, and ``late`` if not.
+    """
+    inputs = Inputs(spark, sf_dir)
+    requests = main_language_requests(inputs, "requested_at")
+    results = lookup.translate_titles(requests, workspace.title_index(inputs), inputs.links())
+    return history.answer_freshness(results.where(F.col("status") == lookup.OK), inputs.link_changes())
+
+
 def translate_via_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer requests between two languages of which no wiki is indexed.
 

@@ -1,6 +1,7 @@
 """Differences between loads, and batch merges of edit feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from titlebridge.operators import changes, history
 from titlebridge.operators.dumps import parse_links, parse_pages
@@ -92,6 +93,46 @@ def refresh_combined_index(spark: SparkSession, sf_dir: str) -> DataFrame:
     return translation_postings(indexes.open_translation_index(store))
 
 
+def combined_index_for_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index only the translations from Slovak into Finnish, then merge both feeds of edits into the store.
+
+    A service for a few languages needs only a small index. The store remembers the choice, so the feeds need no
+    filter. Returns the index's vocabulary and size as ``built`` and as ``refreshed``.
+    """
+
+    def vocabulary(stage: str) -> DataFrame:
+        index = indexes.open_translation_index(store)
+        terms = index.vocabulary.join(index.corpus, "title_field")
+        return terms.select(F.lit(stage).alias("stage"), "title_field", "term", "df", "cf", "documents", "mean_terms")
+
+    inputs = Inputs(spark, sf_dir)
+    store = new_store(spark, {PAGES: inputs.pages(), LINKS: inputs.links()})
+    indexes.build_combined_index(store, source_langs=["sk"], target_langs=["fi"])
+    built = vocabulary("built")
+    maintenance.merge_feeds(store, inputs.page_changes(), inputs.link_changes())
+    return built.unionByName(vocabulary("refreshed"))
+
+
+def maintain_store(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run a store's whole upkeep: add missing links back, merge both feeds, keep both indexes current and audit.
+
+    Returns for each language pair what the run changed and what the store holds at the end.
+    """
+    inputs = Inputs(spark, sf_dir)
+    store = combined_store(inputs)
+    indexes.build_title_index(store, inputs.pages(spread=True))
+    return maintenance.maintain_store(store, inputs.page_changes(), inputs.link_changes())
+
+
+def links_broken_by_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The links that the feed's page renames and deletions leave pointing at nothing.
+
+    It is a work list for a bot: each link is to be retargeted to its page's new title, or removed.
+    """
+    inputs = Inputs(spark, sf_dir)
+    return changes.links_broken_by_moves(*inputs.wiki(), inputs.page_changes())
+
+
 def refresh_translation_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply both feeds of edits to the stored translations, and return the inserts, updates and deletes.
 

@@ -55,6 +55,8 @@ LINKS_BY_PAIR = replace(LINKS, partition_by=("source_lang", "target_lang"), sort
 
 MANIFEST = Table("manifest", f"{schemas.MANIFESTS}, previous_parse TIMESTAMP", file_format="json")
 
+LANGUAGE_PAIRS = Table("language_pairs", "source_lang STRING, target_lang STRING")
+
 DUMP_LEDGER = Table(
     "dump_ledger",
     "file_name STRING, lang STRING, table_name STRING, status STRING, line_count BIGINT, stored_rows BIGINT, "
@@ -74,16 +76,21 @@ TRANSLATIONS = _coarse_table(
 )
 
 REJECTED_LINK_CHANGES = Table("rejected_link_changes", schemas.LINK_CHANGES, key=("change_id",))
+REJECTED_PAGE_CHANGES = Table("rejected_page_changes", schemas.PAGE_CHANGES, key=("change_id",))
 
 
 @dataclass(frozen=True)
 class IndexTables:
-    """The four tables of an inverted index; see :class:`titlebridge.operators.indexing.Index`."""
+    """The four tables of an inverted index; see :class:`titlebridge.operators.indexing.Index`.
+
+    An index of translations may also have a row in ``languages``, which names those that it is confined to.
+    """
 
     documents: Table
     postings: Table
     vocabulary: Table
     corpus: Table
+    languages: Table | None = None
 
 
 _POSTING = "term STRING, page_id BIGINT, tf INT, length INT, wording STRING"
@@ -144,7 +151,8 @@ def _translation_index(name: str) -> IndexTables:
         key=("title_field", "term", *schemas.LINK_KEY),
         live="tf IS NOT NULL",
     )
-    return IndexTables(documents, postings, *_statistics_tables(name, "title_field"))
+    languages = Table(f"{name}/languages", "source_langs ARRAY<STRING>, target_langs ARRAY<STRING>", file_format="json")
+    return IndexTables(documents, postings, *_statistics_tables(name, "title_field"), languages)
 
 
 COMBINED_INDEX = _translation_index("combined_index")
@@ -199,6 +207,7 @@ UPDATED_TABLES = (
     DUMP_LEDGER,
     TRANSLATIONS,
     REJECTED_LINK_CHANGES,
+    REJECTED_PAGE_CHANGES,
     TITLE_INDEX.documents,
     TITLE_INDEX.postings,
     TITLE_INDEX.vocabulary,
