@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 # A path is content if its smoothed score reaches this share of the page's best.
 THRESHOLD = 0.5
 
-# The share of a container's score that reaches the container around it, and the bonus for holding an article.
+# The share of a container's score that reaches the container around it.
 _DECAY = 0.2
-_ARTICLE_BONUS = 4
+_LONGEST_DATA_CELL = 200
 _MAX_LINK_SHARE = 0.6
 
 # Elements by the part that they play in a page. All others are inline, and belong to the block around them.
@@ -57,8 +57,8 @@ class _Path:
     children: dict = field(default_factory=dict)
     blocks: int = 0
     length: int = 0
-    link_length: int = 0
     punctuation: int = 0
+    cells: int = 0
 
 
 class _Page(HTMLParser):
@@ -78,13 +78,22 @@ class _Page(HTMLParser):
         # Browsers read ``<![...>`` as a comment, where some versions of the base class raise an error.
         return self.parse_bogus_comment(start, report)
 
+    def _child(self, tag: str, name: str = "", suspect: bool = False) -> _Path:
+        parent, step = self._path, (tag, name, suspect)
+        if step not in parent.children:
+            parent.children[step] = _Path(parent, tag, suspect, parent.in_article or tag in ("article", "main"))
+            self.paths.append(parent.children[step])
+        return parent.children[step]
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             path = self._path
+            may_be_link = path.tag == "p" or path.tag in _HEADINGS and path.in_article
+            if self._link_length > _MAX_LINK_SHARE * len(text) and not may_be_link:
+                path = self._child("a", suspect=True)
             self.blocks.append((path, text))
             path.blocks += 1
-            path.length += len(text)
-            path.link_length += min(self._link_length, len(text))
+            path.length += max(len(text) - self._link_length, 0)
             path.punctuation += sum(map(text.count, _PUNCTUATION))
         self._pieces, self._link_length = [], 0
 
@@ -98,16 +107,16 @@ class _Page(HTMLParser):
         self._end_block()
         while self._path.tag == "p" or self._path.tag in _CLOSES.get(tag, ()):
             self._leave()
-        parent, names = self._path, " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        names = re.sub("(?<=[a-z])(?=[A-Z])", " ", names).lower() if attributes else ""
-        in_article = parent.in_article or tag in ("article", "main")
-        is_header = not in_article and (tag == "header" or bool(names and _HEADER_NAMES.search(names)))
-        suspect = is_header or tag == "form" or _is_hidden(attributes) or bool(names and _FURNITURE_NAMES.search(names))
-        step = tag, suspect, "" if tag in _PROSE else re.sub(r"\d+", "", names)
-        if step not in parent.children:
-            parent.children[step] = _Path(parent, tag, suspect, in_article)
-            self.paths.append(parent.children[step])
-        self._path = parent.children[step]
+        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+        names = names and re.sub(r"(?<=[a-z])(?=[A-Z])|\d+", " ", names).lower()
+        is_header = not self._path.in_article and (tag == "header" or _HEADER_NAMES.search(names))
+        suspect = bool(is_header or tag == "form" or _is_hidden(attributes) or _FURNITURE_NAMES.search(names))
+        if tag == "td":
+            # The columns of a layout table differ in nothing but their place.
+            self._path.cells += 1
+            names += str(self._path.cells)
+        self._path = self._child(tag, "" if tag in _PROSE else names, suspect)
+        self._path.cells = 0
         self._open[tag] += 1
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -145,10 +154,19 @@ def _is_hidden(attributes: dict) -> bool:
 
 def _fused(path: _Path) -> float:
     """The geometric mean of a path's text length and punctuation, each in all and per block."""
-    length, punctuation = path.length - path.link_length, path.punctuation + 1
+    length, punctuation = path.length, path.punctuation + 1
     return (length * (length / path.blocks) * punctuation * (punctuation / path.blocks)) ** 0.25
 
 
+def _is_container(path: _Path, outer: _Path) -> bool:
+    """Whether a path opens a part of the page of its own, instead of just structuring the text of the ``outer`` one."""
+    if path.tag == "article" or outer.tag == "article":
+        return path.tag == "article"
+    if path.tag == "td":
+        return bool(path.children) or path.length > _LONGEST_DATA_CELL * path.blocks
+    return path.tag not in _PROSE and path.tag not in _TABLES
+
+
 def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
     """The score of each path that has text and may be content."""
     # A name does not condemn a wrapper around the headline: whole pages sit in forms or in a "with-sidebar".
@@ -159,12 +177,13 @@ def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
     containers = {paths[0]: paths[0]}
     for path in paths[1:]:
         if path.parent in containers and path.tag not in _FURNITURE and (path in wrappers or not path.suspect):
-            is_part = path.tag in _PROSE or path.tag in _TABLES or containers[path.parent].tag == "article"
-            containers[path] = containers[path.parent] if is_part and path.tag != "article" else path
-    candidates = [path for path in containers if path.link_length < _MAX_LINK_SHARE * path.length]
+            containers[path] = path if _is_container(path, containers[path.parent]) else containers[path.parent]
+    candidates = [path for path in containers if path.blocks]
+    # Where the markup says which part is the article, nothing outside it competes.
+    candidates = [path for path in candidates if path.in_article] or candidates
     scores = Counter()
     for path in candidates:
-        scores[containers[path]] += _fused(path) * (_ARTICLE_BONUS if path.in_article else 1)
+        scores[containers[path]] += _fused(path)
     for path in reversed(containers):
         if path.parent and containers[path] is path:
             scores[containers[path.parent]] += _DECAY * scores[path]
@@ -178,8 +197,6 @@ def content_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
     """The blocks of one page's main text."""
     page = _Page(html)
     scores = _smoothed_scores(page.paths)
-    # Where the markup says which part is the article, nothing outside it competes.
-    scores = {path: score for path, score in scores.items() if path.in_article} or scores
     least = threshold * max(scores.values(), default=0)
     chosen = [path in scores and scores[path] >= least for path, _ in page.blocks]
     # A headline often stands just outside the container of the text that it leads.
