@@ -12,8 +12,6 @@ from titlebridge.llm.arrays import true_runs
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 FEATURES = 2**18
-# The number of a feature that is hidden; it never gets a weight.
-NO_FEATURE = 0
 
 _FORBIDDEN = -1e4
 
@@ -56,7 +54,7 @@ class Crf:
             errors = (expected_tags - np.eye(3)[right]).reshape(-1, 3)
             used, owners = np.unique(seen.ravel(), return_inverse=True)
             gradient = np.stack([np.bincount(owners, np.repeat(error, seen.shape[2])) for error in errors.T], axis=1)
-            gradient = (gradient + penalty * crf.weights[used]) * (used != NO_FEATURE)[:, None]
+            gradient += penalty * crf.weights[used]
             weight_history[used] += gradient**2
             crf.weights[used] -= 0.5 * gradient / np.sqrt(weight_history[used])
             gradient = expected_steps - np.bincount((3 * right[:, :-1] + right[:, 1:]).ravel(), minlength=9).reshape(3, 3)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlebridge.llm.arrays import covered, hash_ranges, list_array, ranges, scramble, text_slices
-from titlebridge.llm.crf import BEGIN, FEATURES, INSIDE, NO_FEATURE, OUTSIDE, Crf
+from titlebridge.llm.crf import BEGIN, FEATURES, INSIDE, OUTSIDE, Crf
 from titlebridge.llm.words import WHITE_SPACE, lower_bytes, utf8_lines
 from titlebridge.session import spread
 from titlebridge.sources.files import Files
@@ -41,6 +41,8 @@ _KINDS = [*PATTERNS, TAGGED]
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 _SLICE_BYTES = 1024 * 1024
 _WINDOW_TOKENS = 24
+# A window around a secret is so many times likelier than another to get into the sample.
+_SECRET_PREFERENCE = 16
 _NEIGHBOURS = (-4, -3, -2, -1, 1, 2)
 
 _WHITE, _SIGN, _LOWER, _UPPER, _DIGIT, _FOREIGN = 0, 1, 2, 4, 8, 16
@@ -89,7 +91,6 @@ class _Tokens:
         attached[self.offsets[:-1]] = False
         word = hash_ranges(lower_bytes(self.data), self.starts, self.ends)
         shape = 6 * kinds + size
-        own = [np.zeros_like(kinds), shape, unrest, np.where(kinds == _SIGN, word, 0) + attached]
         counts = np.diff(self.offsets)
         before = ranges(0, counts)
         after = np.repeat(counts, counts) - before - 1
@@ -97,12 +98,14 @@ class _Tokens:
         def neighbour(values: np.ndarray, step: int) -> np.ndarray:
             return np.where((before if step < 0 else after) >= abs(step), np.roll(values, -step), -1)
 
-        around = [neighbour(word, step) for step in _NEIGHBOURS] + [neighbour(2 * shape + attached, step) for step in (-1, 1)]
-        of_file = [self._share_of_file(self.classes == _DIGIT), self._share_of_file(self.classes == _SIGN)]
-        numbered = [
-            np.maximum((values + 7919 * template).astype(np.int32) & FEATURES - 1, NO_FEATURE + 1)
-            for template, values in enumerate(own + around + of_file, 1)
+        own = [np.zeros_like(kinds), shape, unrest, np.where(kinds == _SIGN, word, 0)]
+        context = [
+            attached,
+            *(neighbour(word, step) for step in _NEIGHBOURS),
+            *(neighbour(2 * shape + attached, step) for step in (-1, 1)),
+            *(self._share_of_file(self.classes == kind) for kind in (_DIGIT, _SIGN)),
         ]
+        numbered = [(values + 7919 * place).astype(np.int32) & FEATURES - 1 for place, values in enumerate(own + context)]
         return numbered[: len(own)], numbered[len(own) :]
 
     def code_points(self, places: np.ndarray) -> np.ndarray:
@@ -161,26 +164,28 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         secret = covered(len(tokens.starts), firsts, stops)
         tags = np.where(secret, np.where(np.roll(secret, 1), INSIDE, BEGIN), OUTSIDE).astype(np.int8)
         own, context = tokens.features()
-        features = np.stack(own + context, axis=1)
-        lots = scramble(np.repeat(batch["lot"].to_numpy(), np.diff(tokens.offsets)) + ranges(0, np.diff(tokens.offsets)))
-        unusual = (tokens.ends - tokens.starts >= 16) | (np.bitwise_or.reduceat(tokens.classes, tokens.starts) & _DIGIT > 0)
+        features, counts = np.stack(own + context, axis=1), np.diff(tokens.offsets)
+        lots = scramble(np.repeat(batch["lot"].to_numpy(), counts) + ranges(0, counts))
+        has_digit = np.bitwise_or.reduceat(tokens.classes, tokens.starts) & _DIGIT > 0
+        unusual = has_digit | (tokens.ends - tokens.starts >= 16)
         centres = np.flatnonzero((tags == BEGIN) | (lots % np.where(unusual, 4, 512) == 0))
-        rows = np.searchsorted(tokens.offsets, centres, "right")
+        lots, rows = lots[centres], np.searchsorted(tokens.offsets, centres, "right") - 1
         # A window that would leave its text repeats the token that ends it.
-        starts = np.maximum(centres - _WINDOW_TOKENS // 4, tokens.offsets[rows - 1])
-        windows = np.minimum(starts[:, None] + np.arange(_WINDOW_TOKENS), tokens.offsets[rows, None] - 1)
-        seen = features[windows]
-        # In every other window the context is hidden, so that the field learns to know a secret by its shape alone too.
-        hidden = seen.copy()
-        hidden[:, :, len(own) :] = NO_FEATURE
-        for view in (seen, hidden):
-            yield pa.record_batch(
-                {
-                    "lot": np.where(tags[centres] == BEGIN, lots[centres] >> 4, lots[centres]),
-                    "features": list_array(np.arange(len(view) + 1) * view.shape[1] * view.shape[2], view.ravel()),
-                    "tags": list_array(np.arange(len(view) + 1) * _WINDOW_TOKENS, tags[windows].ravel()),
-                }
-            )
+        starts = np.maximum(centres - _WINDOW_TOKENS // 4, tokens.offsets[rows])
+        windows = np.minimum(starts[:, None] + np.arange(_WINDOW_TOKENS), tokens.offsets[rows + 1, None] - 1)
+        seen, numbers = features[windows], np.arange(len(windows) + 1)
+        # Half of the one-token secrets are shown in the context of another token of their text. So the field also
+        # learns to know a secret by its shape, where nothing announces it.
+        moved = np.flatnonzero((tags[centres] == BEGIN) & (np.roll(tags, -1)[centres] == OUTSIDE) & (lots % 2 == 0))
+        hosts = (tokens.offsets[rows] + lots // 2 % counts[rows])[moved]
+        seen[moved, (centres - starts)[moved], len(own) :] = features[hosts, len(own) :]
+        yield pa.record_batch(
+            {
+                "lot": np.where(tags[centres] == BEGIN, lots // _SECRET_PREFERENCE, lots),
+                "features": list_array(numbers * _WINDOW_TOKENS * features.shape[1], seen.ravel()),
+                "tags": list_array(numbers * _WINDOW_TOKENS, tags[windows].ravel()),
+            }
+        )
 
 
 @dataclass(frozen=True)
