@@ -108,7 +108,8 @@ def _maintain(spark: SparkSession, args: Namespace) -> None:
     """Repair one-way links, merge both feeds of edits, audit the store, and write the run's figures."""
     page_feed = spark.read.schema(schemas.PAGE_CHANGES).parquet(args.page_feed)
     link_feed = spark.read.schema(schemas.LINK_CHANGES).parquet(args.link_feed)
-    write_folder(maintenance.maintain_store(Store(spark, args.store), page_feed, link_feed, args.main_langs), args.output)
+    figures = maintenance.maintain_store(Store(spark, args.store), page_feed, link_feed, args.main_langs)
+    write_folder(figures, args.output)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:

@@ -50,7 +50,8 @@ def _mergeable_edges(edges: DataFrame, groups: DataFrame, traits: DataFrame) ->
 def _preferred_edges(edges: DataFrame, turn: int) -> DataFrame:
     """``label, edge``: each group's edge with the most links, and among those the most common neighbours."""
     end = F.explode(F.array("src", "dst")).alias("label")
-    hashes = [F.least(*(F.hash(lot, F.lit(seed)) for lot in ("src_lot", "dst_lot"))) for seed in range(_NEIGHBOUR_HASHES)]
+    seeds = map(F.lit, range(_NEIGHBOUR_HASHES))
+    hashes = [F.least(F.hash("src_lot", seed), F.hash("dst_lot", seed)) for seed in seeds]
     signatures = splittable(edges.select("*", end).groupBy("label").agg(F.array(*map(F.min, hashes))))
     signed = edges.join(signatures.toDF("src", "src_hashes"), "src").join(signatures.toDF("dst", "dst_hashes"), "dst")
     common = F.size(F.array_intersect("src_hashes", "dst_hashes")).alias("common")
@@ -92,15 +93,18 @@ def _moves(edges: DataFrame, groups: DataFrame) -> DataFrame:
     labelled = _both_ways(edges, "node", "other").join(groups.select("node", "label").toDF("other", "away"), "other")
     ties = materialize(labelled.groupBy("node", "away").agg(F.sum("links").alias("node_away")))
     options = ties.join(groups.withColumnRenamed("label", "home"), "node").where(F.col("home") != F.col("away"))
-    options = options.join(groups.select("node", "lang", "label").toDF("rival", "lang", "away"), ["away", "lang"], "left")
+    rivals = groups.select("node", "lang", "label").toDF("rival", "lang", "away")
+    options = options.join(rivals, ["away", "lang"], "left")
     for who, where in (("node", "home"), ("rival", "home"), ("rival", "away")):
-        options = options.join(ties.toDF(who, where, f"{who}_{where}"), [who, where], "left").fillna(0, f"{who}_{where}")
+        tie = f"{who}_{where}"
+        options = options.join(ties.toDF(who, where, tie), [who, where], "left").fillna(0, tie)
     saved = F.col("node_away") - F.col("node_home") + F.col("rival_home") - F.col("rival_away")
     lots = groups.groupBy("label").agg(F.min("lot")).toDF("away", "away_lot")
     move = F.struct(saved.alias("saved"), "lot", "away_lot", "node", "away", "rival", "home").alias("move")
     offers = options.where(saved > 0).join(lots, "away").select(move, F.explode(F.array("home", "away")).alias("label"))
     agreed = offers.groupBy("label").agg(F.max("move").alias("move")).groupBy("move").count().where(F.col("count") == 2)
-    return agreed.select(F.stack(F.lit(2), "move.node", "move.away", "move.rival", "move.home").alias("node", "new_label"))
+    both_nodes = F.stack(F.lit(2), "move.node", "move.away", "move.rival", "move.home")
+    return agreed.select(both_nodes.alias("node", "new_label"))
 
 
 def _exchange(edges: DataFrame, groups: DataFrame) -> DataFrame | None:

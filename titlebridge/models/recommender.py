@@ -37,7 +37,8 @@ def train(links: DataFrame, folder: str, ridge: float = 50.0) -> None:
         pairs = pairs.join(languages.toDF(*(f"{name}_{side}" for name in languages.columns)), f"lang_{side}")
     covariance = F.col("shared_pages") - total * F.col("rate_a") * F.col("rate_b")
     variance = F.col("pages_a") - total * F.col("rate_a") ** 2
-    weights = pairs.select("lang_a", "lang_b", _DAMPING * covariance / (variance + ridge)).toDF("given", "lang", "weight")
+    weight = _DAMPING * covariance / (variance + ridge)
+    weights = pairs.select("lang_a", "lang_b", weight).toDF("given", "lang", "weight")
     ranked = languages.withColumn("place", F.row_number().over(Window.orderBy(F.desc("rate"), "lang")))
     concurrently(
         links.sparkSession,
@@ -66,10 +67,12 @@ class LanguageRecommender:
         # A language without evidence can only pass more frequent ones that are barred or have evidence against them.
         doubts = weighed.groupBy(*profile).agg(F.count_if(F.col("weight") < 0).alias("doubted"))
         places = F.explode(F.sequence(F.lit(1), F.col("size") + 1 + F.col("doubted") + k)).alias("place")
-        frequent = profiles.join(doubts, profile, "left").fillna(0).select(*profile, places).join(self._languages, "place")
+        reachable = profiles.join(doubts, profile, "left").fillna(0).select(*profile, places)
+        frequent = reachable.join(self._languages, "place")
         barred = profiles.select(*profile, F.explode(F.array_append("langs", F.col("source_lang"))), F.lit(-inf))
         offered = weighed.union(frequent.select(*profile, "lang", F.lit(0.0))).union(barred)
-        candidates = offered.groupBy(*profile, "lang").agg(F.sum("weight").alias("weight")).where(F.col("weight") > -inf)
+        candidates = offered.groupBy(*profile, "lang").agg(F.sum("weight").alias("weight"))
+        candidates = candidates.where(F.col("weight") > -inf)
         score = F.round(F.col("size") * F.col("rate") + F.col("weight"), 9)
         chosen = top_k(candidates.join(self._languages, "lang"), ["profile"], [score.desc(), "lang"], k, "rec_rank")
         listed = pages.join(splittable(chosen), "profile")

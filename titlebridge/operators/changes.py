@@ -26,7 +26,7 @@ def _edits(changes: DataFrame, kept: Sequence[str], title: str, *others: str) ->
 
 
 def link_edits(changes: DataFrame, *columns: str) -> DataFrame:
-    """The valid link changes as the rows they leave behind, with any further columns; a deleted link has a null title."""
+    """The valid link changes as the rows they leave behind, plus ``columns``; a deleted link has a null title."""
     return _edits(changes, [*LINK_KEY, *columns], "target_title")
 
 
@@ -61,11 +61,13 @@ def links_broken_by_moves(pages: DataFrame, links: DataFrame, page_changes: Data
     fates = edits.select(*PAGE_KEY, "last_change_id", F.when(in_content_namespace(), display_title("title")))
     first = F.min(F.struct(F.col("page_id").alias("target_page_id"), "change_id", "new_title")).alias("first")
     left = old.join(fates.toDF(*PAGE_KEY, "change_id", "new_title"), PAGE_KEY).groupBy(*title).agg(first)
-    held = old.join(edits, PAGE_KEY, "left_anti").select(*title).union(edits.where(in_content_namespace()).select(*title))
+    untouched = old.join(edits, PAGE_KEY, "left_anti")
+    held = untouched.select(*title).union(edits.where(in_content_namespace()).select(*title))
     vacant = measure(left.join(held, title, "left_anti").toDF("target_lang", "target_key", "first"))
     broken = vacant.join(links.withColumn("target_key", title_key("target_title")), ["target_lang", "target_key"])
     remedy = F.when(F.col("first.new_title").isNull(), "remove").otherwise("retarget").alias("remedy")
-    return broken.select(*LINK_KEY, "target_title", "first.target_page_id", "first.change_id", remedy, "first.new_title")
+    cause = "first.target_page_id", "first.change_id"
+    return broken.select(*LINK_KEY, "target_title", *cause, remedy, "first.new_title")
 
 
 def differences(

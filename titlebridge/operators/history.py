@@ -87,7 +87,8 @@ def edits_as_of(moments: DataFrame, changes: DataFrame) -> DataFrame:
     """
     moments = moments.select(*LINK_KEY, "moment").distinct()
     edit = F.struct("changed_at", "last_change_id", "target_title", "received_at").alias("edit")
-    edits = link_edits(changes, "received_at").join(splittable(moments.select(*LINK_KEY).distinct()), LINK_KEY, "left_semi")
+    asked_links = splittable(moments.select(*LINK_KEY).distinct())
+    edits = link_edits(changes, "received_at").join(asked_links, LINK_KEY, "left_semi")
     edits = edits.groupBy(*LINK_KEY, F.col("changed_at").alias("moment")).agg(F.max(edit).alias("edit"))
     events = edits.unionByName(moments, allowMissingColumns=True)
     events = materialize(events.withColumn("hour", F.floor(F.unix_seconds("moment") / 3600)))

@@ -67,7 +67,8 @@ def build_combined_index(store: Store, source_langs: Langs = MAIN_LANGS, target_
     choice = {"source_langs": list(source_langs), "target_langs": target_langs and list(target_langs)}
     with store.transaction():
         links = store.read(LINKS).where(into_languages(target_langs))
-        index = build_translation_index(store, indexing.translation_index_documents(store.read(PAGES), links, source_langs))
+        documents = indexing.translation_index_documents(store.read(PAGES), links, source_langs)
+        index = build_translation_index(store, documents)
         store.replace(COMBINED_INDEX.languages, literal_table(store.spark, [choice], COMBINED_INDEX.languages.schema))
     return index
 

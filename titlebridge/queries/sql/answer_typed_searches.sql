@@ -15,13 +15,15 @@ WITH asked AS (
             substr(l.target_title, instr(l.target_title, ':') + 1),
             l.target_title
         ) AS target_title
-    FROM asked JOIN search_typed_ranked USING (search_id) LEFT JOIN wiki_links l USING (source_lang, page_id, target_lang)
+    FROM asked JOIN search_typed_ranked USING (search_id)
+    LEFT JOIN wiki_links l USING (source_lang, page_id, target_lang)
     WHERE failure IS NULL
 )
 SELECT * FROM hits
 WHERE target_title IS NOT NULL OR status = 'untranslated'
 QUALIFY hit_rank = min(hit_rank) OVER (PARTITION BY search_id, target_lang, source_title, target_title)
 UNION ALL BY NAME
-SELECT search_id, target_lang, 0 AS hit_rank, failure AS status, if(failure = 'no_match', suggestion, NULL) AS suggestion
+SELECT search_id, target_lang, 0 AS hit_rank, failure AS status,
+    if(failure = 'no_match', suggestion, NULL) AS suggestion
 FROM asked LEFT JOIN typed_search_suggestions USING (search_id)
 WHERE failure IS NOT NULL

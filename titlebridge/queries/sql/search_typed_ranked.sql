@@ -3,7 +3,8 @@ WITH scored AS (
     SELECT search_id, page_id, sum(share) AS score
     FROM search_phrase
     JOIN (
-        SELECT DISTINCT search_id, lang, term FROM typed_searches JOIN text_terms ON splitter = 'title' AND text = search_text
+        SELECT DISTINCT search_id, lang, term
+        FROM typed_searches JOIN text_terms ON splitter = 'title' AND text = search_text
     ) USING (search_id)
     JOIN title_term_scores USING (lang, term, page_id)
     GROUP BY ALL

@@ -3,7 +3,8 @@
 WITH texts AS (
     SELECT search_id, lang, search_text AS text, 0 AS entry FROM typed_searches WHERE kind = 'phrase'
     UNION ALL
-    SELECT search_id, lang, unnest(boosts).word, generate_subscripts(boosts, 1) FROM typed_searches WHERE kind = 'weighted'
+    SELECT search_id, lang, unnest(boosts).word, generate_subscripts(boosts, 1)
+    FROM typed_searches WHERE kind = 'weighted'
 ), typed AS (
     SELECT search_id, lang, term, entry, term_pos
     FROM texts JOIN text_terms USING (text)
