@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every row, repeated or null, to token files in ``folder`` or a scratch folder, and report where each lies."""
+    """Write every row, even repeated or null, to token files in ``folder`` or scratch, and tell where each lies."""
     return token_report(docs, folder)
 
 
