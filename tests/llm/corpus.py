@@ -22,7 +22,8 @@ def prose(seed: int, length: int, vocabulary: int = 5000) -> str:
     """Words of two to four syllables, a few of them common and most of them rare."""
     random, syllables = Random(seed), "ka lo mi ne su ta vé rö bi do pa zu".split()
     numbers = (11 + int(vocabulary ** random.random()) for _ in range(length))
-    return " ".join("".join(syllables[number // 12**place % 12] for place in range(4) if number >= 12**place) for number in numbers)
+    spelt = ([syllables[number // 12**place % 12] for place in range(4) if number >= 12**place] for number in numbers)
+    return " ".join(map("".join, spelt))
 
 
 def split(text: str | None, pattern: str = r"[^\x20\x09-\x0D]+") -> list[str]:

@@ -18,8 +18,9 @@ LAYOUTS = {
         <section>{ARTICLE}</section><div class="ad-slot">{FIRST}</div><footer>Filed under: news.</footer></article>
         <section id="comments">{COMMENTS}</section></main><aside>{FIRST}</aside>
         <form><p>{SECOND}</p><input name="q"><button>Go</button></form><footer>{THIRD}</footer>""",
-    "named divs": f"""<form><div class="page with-sidebar"><div id="siteHeader">{FIRST}</div><div class="menu">{MENU}</div>
-        <div class="post"><h1>Headline</h1><div class="body">{ARTICLE}</div></div><div class="commentList">{COMMENTS}</div>
+    "named divs": f"""<form><div class="page with-sidebar"><div id="siteHeader">{FIRST}</div>
+        <div class="menu">{MENU}</div><div class="post"><h1>Headline</h1><div class="body">{ARTICLE}</div></div>
+        <div class="commentList">{COMMENTS}</div>
         <div class="sidebar"><p>{SECOND}</p></div></div></form>""",
     "nameless divs": f"""<div class="a"><div class="b">{MENU}</div></div><div class="c">Buy now, pay later!</div>
         <div class="d"><div class="e"><h1>Headline</h1>{ARTICLE}</div><div class="f"><div><p>Nice, thanks.</p></div>
@@ -46,6 +47,7 @@ def test_the_whole_article_and_nothing_else(layout):
         ('<p title="a>b">1 < 2, see <a href="x">it</a><span hidden>no</span>.', ["1 < 2, see it."]),
         ('<p>Long enough, surely.<p><a href="x">Link</a>', ["Long enough, surely.", "Link"]),
         ("<p>Text.<table><tr><th>a<th>b<tr><td>1<td>2</table>", ["Text.", "a", "b", "1", "2"]),
+        ("<div><button><div>Go</div>, unclosed</div><p>Seen again.", ["Seen again."]),
         ("<p>Same.<p>Same.<![if x]><![bogus[ y ]]>", ["Same.", "Same."]),
     ],
 )
@@ -55,7 +57,8 @@ def test_details_within_an_article(markup, blocks):
 
 def test_odd_rows_and_an_empty_table(spark):
     furniture, deep = f"<nav>{MENU}</nav><footer>{FIRST}</footer>", "<div>" * 20_000 + "deep"
-    cases = {None: "", "": "", "plain": "plain", furniture: "", deep: "deep", f"<p>{LONG_TEXT}<p>x": f"{LONG_TEXT}\n\nx"}
+    cases = {None: "", "": "", "plain": "plain", furniture: "", deep: "deep"}
+    cases[f"<p>{LONG_TEXT}<p>x"] = f"{LONG_TEXT}\n\nx"
     pages = with_clashing_columns(frame(spark, "html STRING", list(zip(cases)) * 2))
     found = rows(pages.select("html", main_text("html")))
     assert dict(found) == cases and len(found) == 2 * len(cases)

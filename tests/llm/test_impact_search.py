@@ -17,7 +17,8 @@ def test_a_shard_answers_exactly_even_among_ties(largest):
     shard = Shard.build(np.arange(600), matrix)
     for query in [*matrix[:40], -matrix[0], 0 * matrix[0]]:
         expected = np.argsort(-(matrix @ query), kind="stable")[:10]
-        assert [found.tolist() for found in shard.best(query, 10)] == [expected.tolist(), (matrix[expected] @ query).tolist()]
+        ids, scores = shard.best(query, 10)
+        assert ids.tolist() == expected.tolist() and scores.tolist() == (matrix[expected] @ query).tolist()
 
 
 def test_the_proof_spares_most_vectors_the_rescoring():
@@ -35,7 +36,7 @@ def test_odd_rows_over_many_shards_and_blocks(spark):
     found = search(index, vectors(spark, records, "query_id"), k=3, skip_own_id=True, block_queries=64)
     expected = []
     for query_id, query in sorted(usable.items()):
-        costs = [(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in usable.items() if vec_id != query_id]
+        costs = [(-sum(a * b for a, b in zip(query, usable[other])), other) for other in usable if other != query_id]
         expected += [(query_id, rank, vec_id, -cost) for rank, (cost, vec_id) in enumerate(sorted(costs)[:3], 1)]
     assert rows(found) == expected
 

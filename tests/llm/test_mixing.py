@@ -43,7 +43,8 @@ def test_shards_are_full_vary_by_chance_and_use_up_each_quota():
 def test_each_source_gives_its_target_and_all_three_views_agree(spark):
     result = mixed(spark, RECORDS)
     usage, blocks, docs = rows(result.usage()), rows(result.blocks()), result.documents()
-    assert Counter(row[:3] for row in usage) == Counter((doc_id, source, len(split(text))) for doc_id, text, source in RECORDS)
+    sizes = [(doc_id, source, len(split(text))) for doc_id, text, source in RECORDS]
+    assert Counter(row[:3] for row in usage) == Counter(sizes)
     assert all(taken <= 3 * size for _, _, size, _, _, taken in usage)
     targets = Counter({source: round(target) for _, source, _, _, target, _ in usage})
     assert targets.total() == pytest.approx(sum(row[2] for row in usage), abs=3) and targets["Z"] == 0

@@ -21,7 +21,8 @@ def example(seed):
     """A text with harmless numbers and, for an odd seed, a secret of several tokens that no pattern describes."""
     random = Random(seed)
     before = f"{prose(seed, random.randrange(30))} 😀 +1 555-{seed:04d} v1.{seed} {random.getrandbits(52)}\n"
-    secret = random.choice(["zq-live-", "zq_"]) + "".join(random.choices(ascii_letters + digits, k=random.randint(20, 40)))
+    secret = random.choice(["zq-live-", "zq_"])
+    secret += "".join(random.choices(ascii_letters + digits, k=random.randint(20, 40)))
     if seed % 2 == 0:
         return before + prose(-seed, 9), []
     before += random.choice(["Bearer ", "auth: ", ""])
@@ -35,7 +36,8 @@ def spans_in(spark, find, texts):
 
 @pytest.fixture(scope="module")
 def scanner(spark):
-    odd = [(None, None), ("", []), ("short", [{"start": 3, "end": 99}, {"start": None, "end": 1}, None]), (LONG_TEXT, None)]
+    unfit = [{"start": 3, "end": 99}, {"start": None, "end": 1}, None]
+    odd = [(None, None), ("", []), ("short", unfit), (LONG_TEXT, None)]
     return secret_scan.train(with_clashing_columns(frame(spark, LABELLED, [*map(example, range(400)), *odd * 2])))
 
 
@@ -60,7 +62,8 @@ def test_held_out_secrets_are_found_with_their_exact_bounds(spark, scanner, tmp_
 
 def test_a_field_that_learned_from_the_patterns_finds_more_than_they_do(spark):
     random = Random(0)
-    corpus = [(seed, f'{example(2 * seed)[0]} token = "{random.getrandbits(160):040x}" {prose(seed, 9)}') for seed in range(80)]
+    tokens = [f'token = "{random.getrandbits(160):040x}"' for _ in range(80)]
+    corpus = [(seed, f"{example(2 * seed)[0]} {token} {prose(seed, 9)}") for seed, token in enumerate(tokens)]
     scanner = secret_scan.train(documents(spark, corpus).select("text", pattern_spans("text").alias("spans")))
     found = spans_in(spark, scanner.spans, ["kalo q7x2m9k4z8w1v5n3t6r0p2y4u8 mine", example(0)[0]])
     assert found == [[("crf", 5, 31)], []]
@@ -87,7 +90,8 @@ def test_viterbi_and_forward_backward_agree_with_trying_every_tagging(seed):
     taggings = np.array(list(product(range(3), repeat=6)))
     scores = emissions[np.arange(6), taggings].sum(axis=1) + transitions[taggings[:, :-1], taggings[:, 1:]].sum(axis=1)
     likelihoods = np.exp(scores) / np.exp(scores).sum()
-    assert _marginals(emissions[None], transitions)[0][0] == pytest.approx(np.tensordot(likelihoods, np.eye(3)[taggings], 1))
+    marginals = np.tensordot(likelihoods, np.eye(3)[taggings], 1)
+    assert _marginals(emissions[None], transitions)[0][0] == pytest.approx(marginals)
     scores += transitions[OUTSIDE, taggings[:, 0]] + transitions[taggings[:, -1], OUTSIDE]
     scores[taggings[:, seed % 6] != OUTSIDE] = -np.inf
     assert Crf(None, transitions).decode(emissions, [seed % 6]).tolist() == taggings[scores.argmax()].tolist()

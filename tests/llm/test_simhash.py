@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -44,7 +45,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
         for doc_id, value in printed
     ]
     found = rows(near_duplicates(documents(spark, RECORDS)), "doc_id", "fingerprint", "component_id")
-    assert sorted([(doc_id, value % 2**64, first) for doc_id, value, first in found], key=str) == sorted(expected, key=str)
+    assert Counter((doc_id, value % 2**64, first) for doc_id, value, first in found) == Counter(expected)
 
 
 @pytest.mark.parametrize("radius", range(5))

@@ -44,7 +44,9 @@ def test_every_row_is_scored_by_its_whole_text_alone(spark, model, tmp_path):
     assert rows(docs.repartition(16).select("doc_id", reloaded.score("text"))) == scored
 
 
-@pytest.mark.parametrize("records, expected", [([], 1 / 4), ([("fine", 0), ("good", 0)], 1 / 6), ([("", 0), ("", 1)], 1 / 3)])
+@pytest.mark.parametrize(
+    "records, expected", [([], 1 / 4), ([("fine", 0), ("good", 0)], 1 / 6), ([("", 0), ("", 1)], 1 / 3)]
+)
 def test_without_evidence_every_text_gets_the_prior(spark, records, expected):
     model = train(spark, records)
     assert rows(documents(spark, [(1, "anything")]).select(model.score("text"))) == [(pytest.approx(expected),)]

@@ -57,7 +57,8 @@ class Crf:
             gradient += penalty * crf.weights[used]
             weight_history[used] += gradient**2
             crf.weights[used] -= 0.5 * gradient / np.sqrt(weight_history[used])
-            gradient = expected_steps - np.bincount((3 * right[:, :-1] + right[:, 1:]).ravel(), minlength=9).reshape(3, 3)
+            right_steps = np.bincount((3 * right[:, :-1] + right[:, 1:]).ravel(), minlength=9).reshape(3, 3)
+            gradient = expected_steps - right_steps
             transition_history += gradient**2
             crf.transitions[:] -= 0.5 * gradient / np.sqrt(transition_history)
         return crf

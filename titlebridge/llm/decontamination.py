@@ -145,4 +145,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
     """The rows in which no window of the benchmark occurs, with all their columns. Rows without an id go too."""
     leaks = measure(contamination(docs, benchmark, window_words).where(F.col("n_hit") > 0).select(*_ROW))
     rows = docs.dropna(subset="doc_id").select("doc_id", text_version(), F.struct("*").alias("row"))
-    return rows.join(F.broadcast(leaks.rows) if leaks.fits_broadcast() else leaks.rows, _ROW, "left_anti").select("row.*")
+    clean = rows.join(F.broadcast(leaks.rows) if leaks.fits_broadcast() else leaks.rows, _ROW, "left_anti")
+    return clean.select("row.*")

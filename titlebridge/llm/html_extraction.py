@@ -3,7 +3,7 @@
 The paragraphs of an article share their path of tags from the root, and are long and well punctuated. So text length
 and punctuation are summed for each path, and fused with their ratios per block into one score. Scores are smoothed over
 the tree of paths, which lets an article's headings, lists and quotes share in the score of its paragraphs. The blocks
-on paths above a threshold are the content. Text that the markup itself calls a link or page furniture counts for nothing.
+on paths above a threshold are the content. What the markup itself calls a link or page furniture counts for nothing.
 """
 
 import re
@@ -29,7 +29,8 @@ _PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption h
 _TABLES = set("table caption thead tbody tfoot tr td th".split())
 _FURNITURE = set("nav aside footer menu dialog search".split())
 _BLOCKS = _PROSE | _TABLES | _FURNITURE | set("div section article main header form fieldset center details".split())
-_UNSEEN = set("title script style noscript template svg canvas object iframe audio video select textarea button label".split())
+_CONTROLS = set("select textarea button label".split())
+_UNSEEN = _CONTROLS | set("title script style noscript template svg canvas object iframe audio video".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr html head body".split())
 # For elements whose end tag may be left out: the open elements that their start closes.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -69,7 +70,7 @@ class _Page(HTMLParser):
         self.paths, self.blocks = [_Path(None, "body")], []
         self._path, self._open = self.paths[0], Counter()
         self._pieces, self._link_length, self._in_link = [], 0, False
-        self._unseen_tag, self._unseen_depth = None, 0
+        self._unseen_tag, self._open_unseen = None, Counter()
         self.feed(html)
         self.close()
         self._end_block()
@@ -120,8 +121,8 @@ class _Page(HTMLParser):
         self._open[tag] += 1
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self._unseen_depth:
-            self._unseen_depth += tag == self._unseen_tag
+        if self._unseen_tag:
+            self._open_unseen[tag] += 1
         elif tag in _BLOCKS:
             self._enter(tag, dict(attrs))
         elif tag == "br":
@@ -129,21 +130,24 @@ class _Page(HTMLParser):
         elif tag == "hr":
             self._end_block()
         elif tag not in _EMPTY and (tag in _UNSEEN or _is_hidden(dict(attrs))):
-            self._unseen_tag, self._unseen_depth = tag, 1
+            self._unseen_tag, self._open_unseen = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in dict(attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
+        if self._unseen_tag and self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+            if not self._open_unseen[self._unseen_tag]:
+                self._unseen_tag = None
         elif tag == "a":
             self._in_link = False
         elif self._open[tag]:
+            self._unseen_tag = None
             while self._leave() != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
+        if not self._unseen_tag:
             self._pieces.append(data)
             self._link_length += self._in_link * len(data)
 

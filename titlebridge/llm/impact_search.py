@@ -160,10 +160,11 @@ def search(
 
     asked = settle(_usable(queries, "query_id").distinct())
     blocks, shards = max(ceil(asked.count() / block_queries), 1), (index.agg(F.max("shard")).first()[0] or 0) + 1
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).withColumn("shard", numbers_below(shards))
+    asked = asked.select("*", F.pmod(F.xxhash64("id"), blocks).alias("block"), numbers_below(shards).alias("shard"))
     meetings = index.withColumn("block", numbers_below(blocks)).groupBy("shard", "block")
     hits = meetings.cogroup(asked.groupBy("shard", "block"))
     hits = hits.applyInArrow(search_shard, "query_id BIGINT, vec_id BIGINT, score BIGINT")
     if skip_own_id:
         hits = hits.where(F.col("query_id") != F.col("vec_id"))
-    return top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank").select("query_id", "rank", "vec_id", "score")
+    ranked = top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "score")

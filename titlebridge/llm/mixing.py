@@ -185,7 +185,8 @@ def mix(
     never taken. Every row is a document of its own, even if it is repeated or has no id. Other columns are ignored.
     """
     spark = docs.sparkSession
-    sized = settle(docs.select(_identity().alias("identity"), "source", F.size(words("text")).cast("long").alias("size")))
+    size = F.size(words("text")).cast("long").alias("size")
+    sized = settle(docs.select(_identity().alias("identity"), "source", size))
     totals = sized.groupBy("source").agg(F.sum("size")).collect()
     sizes = dict(sorted(totals, key=lambda row: (row.source is None, row.source)))
     targets = target_sizes(sizes, weights, share * sum(sizes.values()), max_passes)
@@ -207,7 +208,8 @@ def mix(
     packed = placed.where(F.col("size") > 0).withColumn("block", F.explode(blocks))
     filled = packed.join(_slots(spark, sources, block_words, shard_blocks, seed), ["source_no", "block"])
     block_start = F.col("block") * block_words
-    span = {"start": F.greatest(first, block_start) - first, "stop": F.least(end, block_start + F.col("length")) - first}
+    block_end = block_start + F.col("length")
+    span = {"start": F.greatest(first, block_start) - first, "stop": F.least(end, block_end) - first}
     pieces = filled.withColumns(span).where(F.col("start") < F.col("stop"))
     kept = "shard", "slot", "source_no", "pass_no", "identity", "first_word", "size", "start", "stop"
     return Mix(docs, placed, pieces.select(*kept))

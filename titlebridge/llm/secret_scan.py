@@ -44,12 +44,16 @@ _WINDOW_TOKENS = 24
 # A window around a secret is so many times likelier than another to get into the sample.
 _SECRET_PREFERENCE = 16
 _NEIGHBOURS = (-4, -3, -2, -1, 1, 2)
+# Sets apart the numbers of features of different kinds that have equal values.
+_FEATURE_STRIDE = 7919
 
 _WHITE, _SIGN, _LOWER, _UPPER, _DIGIT, _FOREIGN = 0, 1, 2, 4, 8, 16
 _BYTE_CLASSES = np.full(256, _FOREIGN, np.uint8)
 _BYTE_CLASSES[:128] = _SIGN
-for _characters, _class in ((WHITE_SPACE, _WHITE), (ascii_lowercase, _LOWER), (ascii_uppercase, _UPPER), (digits, _DIGIT)):
-    _BYTE_CLASSES[list(_characters.encode())] = _class
+_BYTE_CLASSES[list(WHITE_SPACE.encode())] = _WHITE
+_BYTE_CLASSES[list(ascii_lowercase.encode())] = _LOWER
+_BYTE_CLASSES[list(ascii_uppercase.encode())] = _UPPER
+_BYTE_CLASSES[list(digits.encode())] = _DIGIT
 
 
 @dataclass(frozen=True)
@@ -79,7 +83,7 @@ class _Tokens:
         return np.repeat(np.searchsorted([0.02, 0.1, 0.3], shares), np.diff(self.offsets))
 
     def features(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Columns of feature numbers: those that describe each token itself, and those that describe where it stands."""
+        """Columns of feature numbers: those that describe each token itself, and those that say where it stands."""
         kinds = np.bitwise_or.reduceat(self.classes, self.starts).astype(np.int64)
         size = np.searchsorted([2, 4, 6, 12, 20], self.ends - self.starts, "right")
         # Random strings keep changing between digits, small letters and capitals. Words and numbers do not.
@@ -105,7 +109,8 @@ class _Tokens:
             *(neighbour(2 * shape + attached, step) for step in (-1, 1)),
             *(self._share_of_file(self.classes == kind) for kind in (_DIGIT, _SIGN)),
         ]
-        numbered = [(values + 7919 * place).astype(np.int32) & FEATURES - 1 for place, values in enumerate(own + context)]
+        shifted = (values + _FEATURE_STRIDE * place for place, values in enumerate(own + context))
+        numbered = [values.astype(np.int32) & FEATURES - 1 for values in shifted]
         return numbered[: len(own)], numbered[len(own) :]
 
     def code_points(self, places: np.ndarray) -> np.ndarray:
@@ -131,7 +136,8 @@ def _tagged(texts: pa.Array, crf: Crf) -> Iterator[tuple[int, int, int, int]]:
     tags = crf.decode(emissions, tokens.offsets[1:] - 1)
     firsts, lasts = np.flatnonzero(tags == BEGIN), np.flatnonzero((tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE))
     rows = np.searchsorted(tokens.offsets, firsts, "right") - 1
-    bases, starts, ends = tokens.code_points(np.stack([tokens.text_offsets[rows], tokens.starts[firsts], tokens.ends[lasts]]))
+    places = np.stack([tokens.text_offsets[rows], tokens.starts[firsts], tokens.ends[lasts]])
+    bases, starts, ends = tokens.code_points(places)
     return zip(rows.tolist(), (starts - bases).tolist(), [_KINDS.index(TAGGED)] * len(rows), (ends - bases).tolist())
 
 
@@ -220,7 +226,8 @@ def redacted(text: Column | str, spans: Column | str, mask: str = "[SECRET]") ->
 
     def skip(done: Column, span: Column) -> Column:
         before = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        masked = F.when(span["start"] >= done["end"], F.concat(done["text"], before, F.lit(mask))).otherwise(done["text"])
+        added = F.when(span["start"] < done["end"], "").otherwise(F.concat(before, F.lit(mask)))
+        masked = F.concat(done["text"], added)
         return F.struct(masked.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))

@@ -67,7 +67,7 @@ def _flips(max_distance: int) -> tuple[np.ndarray, int]:
 
 
 def links(distinct: DataFrame, count: int, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``src, dst``: verified pairs among ``count`` distinct values of ``fingerprint``, enough to connect all close ones.
+    """``src, dst``: enough verified pairs to connect all close ones of ``count`` distinct values of ``fingerprint``.
 
     The fingerprints that meet at a variant are each paired with the nearest of them, not with one another.
     """
@@ -125,6 +125,7 @@ def drop_near_duplicates(
     An id stays once, even if several rows have it; rows without an id go.
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(F.min("version").alias("kept"))
+    leaders = groups.where(F.col("doc_id") == F.col("component_id"))
+    firsts = leaders.groupBy("doc_id").agg(F.min("version").alias("kept"))
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id")
     return rows.where(F.col("kept") == text_version("row.text")).dropDuplicates(["doc_id"]).select("row.*")

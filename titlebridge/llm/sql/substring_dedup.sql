@@ -6,7 +6,8 @@ placed AS (
 ),
 windows AS (
     SELECT doc_id, place,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS text
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+            AS text
     FROM placed
     QUALIFY place + 12 <= n_words
 ),

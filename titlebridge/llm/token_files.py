@@ -148,7 +148,7 @@ class TokenFiles:
         files = settle(rows.mapInArrow(write_files, schema))
         for name, value in (("first_token", "n_tokens"), ("first_sequence", "n_sequences")):
             files = with_total_before(files, name, value, [], ["part", "number"])
-        write_folder(files.select("file", "first_token", "n_tokens", "first_sequence", "n_sequences"), f"{folder}/manifest")
+        write_folder(files.drop("part", "number"), f"{folder}/manifest")
         return cls.open(spark, folder)
 
     @classmethod

@@ -110,7 +110,7 @@ def _vectors(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) -> Dat
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log odds of being toxic are the ``intercept`` plus the weight of each of the ``ngrams`` that it holds."""
+    """A text's log odds of being toxic are the ``intercept`` plus the weights of the ``ngrams`` that it holds."""
 
     ngrams: np.ndarray
     weights: np.ndarray
