@@ -86,9 +86,9 @@ def _grow(edges: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _moves(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """``node, new_label`` for nodes that save links by changing places with their language's title in another group.
+    """``node, new_label, move``: nodes that save links by changing places with their language's title in another group.
 
-    That place may also be empty. A group takes part in its best move only, so that the moves' savings add up.
+    That place may also be empty. Each place takes part in its best move only.
     """
     labelled = _both_ways(edges, "node", "other").join(groups.select("node", "label").toDF("other", "away"), "other")
     ties = materialize(labelled.groupBy("node", "away").agg(F.sum("links").alias("node_away")))
@@ -100,11 +100,12 @@ def _moves(edges: DataFrame, groups: DataFrame) -> DataFrame:
         options = options.join(ties.toDF(who, where, tie), [who, where], "left").fillna(0, tie)
     saved = F.col("node_away") - F.col("node_home") + F.col("rival_home") - F.col("rival_away")
     lots = groups.groupBy("label").agg(F.min("lot")).toDF("away", "away_lot")
-    move = F.struct(saved.alias("saved"), "lot", "away_lot", "node", "away", "rival", "home").alias("move")
-    offers = options.where(saved > 0).join(lots, "away").select(move, F.explode(F.array("home", "away")).alias("label"))
-    agreed = offers.groupBy("label").agg(F.max("move").alias("move")).groupBy("move").count().where(F.col("count") == 2)
+    move = F.struct(saved.alias("saved"), "lot", "away_lot", "node", "away", "rival", "home")
+    offers = options.where(saved > 0).join(lots, "away").withColumn("label", F.explode(F.array("home", "away")))
+    best = offers.groupBy("label", "lang").agg(F.max(move).alias("move"))
+    agreed = best.groupBy("move").count().where(F.col("count") == 2)
     both_nodes = F.stack(F.lit(2), "move.node", "move.away", "move.rival", "move.home")
-    return agreed.select(both_nodes.alias("node", "new_label"))
+    return agreed.select(both_nodes.alias("node", "new_label"), "move")
 
 
 def _exchange(edges: DataFrame, groups: DataFrame) -> DataFrame | None:
@@ -113,7 +114,11 @@ def _exchange(edges: DataFrame, groups: DataFrame) -> DataFrame | None:
         moves, moved = materialize_counted(_moves(edges, groups))
         if not moved:
             return groups if turn else None
-        groups = _with_labels(groups, moves)
+        # Of two moves that shift neighbours, the lesser waits, so that the savings of all others add up.
+        movers = moves.select("node", "move")
+        clashes = edges.join(movers.toDF("src", "one"), "src").join(movers.toDF("dst", "other"), "dst")
+        waiting = clashes.select(F.least("one", "other").alias("move"))
+        groups = _with_labels(groups, moves.join(waiting, "move", "left_anti").select("node", "new_label"))
 
 
 def _connected_pieces(edges: DataFrame, groups: DataFrame) -> DataFrame:
