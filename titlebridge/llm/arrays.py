@@ -1,6 +1,6 @@
 """NumPy helpers for the work inside tasks. Many short lists are held as one flat array and its offsets."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,36 @@ def stable_order(numbers: np.ndarray) -> np.ndarray:
     return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
 
 
+def lexical_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The order that sorts rows of non-negative numbers, the first column counting most.
+
+    NumPy sorts values several times faster than it finds their order. So as many columns as fit, and each row's place,
+    are packed into one number, from the last columns to the first.
+    """
+    size = len(columns[0])
+    place_bits, order, waiting = size.bit_length(), None, list(columns)
+    while waiting:
+        keys = waiting.pop().astype(np.uint64)
+        span = int(keys.max(initial=0)) + 1
+        if span << place_bits > 2**64:
+            return np.lexsort(columns[::-1])
+        while waiting and (wider := span * (int(waiting[-1].max(initial=0)) + 1)) << place_bits <= 2**64:
+            keys += waiting.pop().astype(np.uint64) * np.uint64(span)
+            span = wider
+        keys = (keys if order is None else keys.take(order)) << np.uint64(place_bits) | np.arange(size, dtype=np.uint64)
+        keys.sort()
+        places = keys.view(np.int64) & 2**place_bits - 1
+        order = places if order is None else order.take(places)
+    return order
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and each value's place among them. Made for values that are often repeated."""
+    encoded = pa.array(values).dictionary_encode()
+    found, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return found, places.take(encoded.indices.to_numpy())
+
+
 def groups(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of some small non-negative numbers with the places where it occurs."""
     order = stable_order(numbers)
@@ -54,10 +84,14 @@ def covered(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
 
 def sums_by_key(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
     """The distinct keys in order, and for each of ``values`` its sum per key."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    firsts = run_offsets(keys)[:-1]
-    return [keys[firsts], *(np.add.reduceat(column[order], firsts) for column in values)]
+
+    def sum_runs(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+        firsts = run_offsets(keys)[:-1]
+        return [keys.take(firsts), *(np.add.reduceat(column, firsts) for column in values)]
+
+    columns = sum_runs(keys, *values)
+    order = np.argsort(columns[0], kind="stable")
+    return sum_runs(*(column.take(order) for column in columns))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -1,30 +1,32 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import json
-from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from titlebridge.llm.arrays import offsets_of, ranges
-from titlebridge.llm.words import Words
+from titlebridge.llm.arrays import distinct, hash_ranges, offsets_of, ranges
+from titlebridge.llm.words import is_white, lower_bytes, utf8_lines
 
 # The pattern by which word-level BPE vocabularies pick contractions, letters, digits and signs out of a text.
 _WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Steps of a tokenizer that never look across ASCII white space, and steps that split at it and drop it.
+# Steps of a tokenizer that never look across ASCII white space, and steps that drop it and part letters from signs.
 _WORDWISE_NORMALIZERS = [
     *({"type": kind} for kind in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _WORD_SPLITTERS = [
-    *({"type": kind} for kind in ("Whitespace", "WhitespaceSplit")),
+    {"type": "Whitespace"},
     {"type": "Split", "pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True},
 ]
 
 _REMEMBERED_BYTES = 96 * 1024 * 1024
-_STRINGS_AT_ONCE = 2048
+_STRINGS_AT_ONCE = 8
+_WORDS_PER_STRING = 256
+_MARK = b" \x01 "
 
 
 def _works_word_by_word(definition: dict) -> bool:
@@ -56,6 +58,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self.word_by_word = _works_word_by_word(json.loads(definition))
+        mark_ids = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
+        self._mark_id = mark_ids[0] if len(mark_ids) == 1 else -1
+        unbreakable = "'_" + "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._splitting_signs = np.isin(np.arange(256), [ord(sign) for sign in punctuation if sign not in unbreakable])
         self._forget()
 
     def _forget(self) -> None:
@@ -63,22 +69,41 @@ class Encoder:
         self._ids = np.zeros(0, np.min_scalar_type(self.largest_id))
 
     def _encode_each(self, strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [self._ids[:0]], []
+        parts = [self._ids[:0]]
         for start in range(0, len(strings), _STRINGS_AT_ONCE):
             some = [string.decode(errors="replace") for string in strings[start : start + _STRINGS_AT_ONCE]]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(np.fromiter(chain.from_iterable(ids), self._ids.dtype))
-            lengths += map(len, ids)
-        return np.concatenate(parts), np.array(lengths, np.int64)
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts += [np.array(encoding.ids, self._ids.dtype) for encoding in encodings]
+        return np.concatenate(parts), np.array([len(part) for part in parts[1:]], np.int64)
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words per string, each followed by a mark, since a string costs the library more than a word."""
+        lines = [words[start : start + _WORDS_PER_STRING] for start in range(0, len(words), _WORDS_PER_STRING)]
+        ids, sizes = self._encode_each([_MARK.join(line) + _MARK for line in lines])
+        encoded = [self._encode_each([])]
+        for line, own in zip(lines, np.split(ids, np.cumsum(sizes))):
+            marks = np.flatnonzero(own == self._mark_id)
+            if len(marks) == len(line):
+                encoded.append((np.delete(own, marks), np.diff(marks, prepend=-1) - 1))
+            else:
+                encoded.append(self._encode_each(line))
+        return tuple(map(np.concatenate, zip(*encoded)))
 
     def _remember(self, hashes: np.ndarray, words: list[bytes]) -> None:
-        ids, lengths = self._encode_each(words)
+        ids, lengths = self._encode_words(words)
         places = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, places, hashes)
         self._starts = np.insert(self._starts, places, len(self._ids) + offsets_of(lengths)[:-1])
         self._lengths = np.insert(self._lengths, places, lengths)
         self._ids = np.append(self._ids, ids)
 
+    def _words(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The byte ranges of words. Signs after a letter are split off, so ``word`` and ``word,`` share an entry."""
+        inside = ~is_white(data)
+        parts = (lower_bytes(data[:-1]) - np.uint8(ord("a")) < 26) & self._splitting_signs[data[1:]]
+        apart = np.append(parts | ~(inside[:-1] & inside[1:]), True)
+        return np.flatnonzero(inside & np.roll(apart, 1)), np.flatnonzero(inside & apart) + 1
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts, end to end, and their offsets. A null text is empty."""
         if not self.word_by_word:
@@ -86,13 +111,14 @@ class Encoder:
             return ids, offsets_of(lengths)
         if 3 * self._hashes.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
             self._forget()
-        found = Words.of(texts)
-        distinct, inverse = np.unique(found.hashes(), return_inverse=True)
-        examples = np.empty(len(distinct), np.int64)
+        data, text_offsets = utf8_lines(texts)
+        starts, ends = self._words(data)
+        hashes, inverse = distinct(hash_ranges(data, starts, ends))
+        examples = np.empty(len(hashes), np.int64)
         examples[inverse] = np.arange(len(inverse))
-        new = np.searchsorted(self._hashes, distinct) == np.searchsorted(self._hashes, distinct, "right")
-        data, spans = found.data.tobytes(), zip(found.starts[examples[new]].tolist(), found.ends[examples[new]].tolist())
-        self._remember(distinct[new], [data[start:end] for start, end in spans])
-        entries = np.searchsorted(self._hashes, distinct)
-        starts, lengths = self._starts[entries][inverse], self._lengths[entries][inverse]
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[found.offsets]
+        new = np.searchsorted(self._hashes, hashes) == np.searchsorted(self._hashes, hashes, "right")
+        raw, spans = data.tobytes(), zip(starts[examples[new]].tolist(), ends[examples[new]].tolist())
+        self._remember(hashes[new], [raw[start:end] for start, end in spans])
+        entries = np.searchsorted(self._hashes, hashes)
+        firsts, lengths = (column.take(entries).take(inverse) for column in (self._starts, self._lengths))
+        return self._ids.take(ranges(firsts, lengths)), offsets_of(lengths)[np.searchsorted(starts, text_offsets)]
