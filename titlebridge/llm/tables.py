@@ -29,6 +29,14 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def in_fixed_order(docs: DataFrame) -> DataFrame:
+    """Sort each partition, for tasks that route a record by what else is in its slice.
+
+    A task that is run again after the loss of an executor then sends every record to the same place.
+    """
+    return docs.sortWithinPartitions("doc_id", "text")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
