@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from titlebridge.llm.arrays import covered, list_array, offsets_of, ranges, run_offsets, scramble, text_slices
 from titlebridge.llm.parcels import PARCELS, Columns, joined, pack, per_shard
-from titlebridge.llm.tables import settle, shard_count, text_bytes
+from titlebridge.llm.tables import in_fixed_order, settle, shard_count, text_bytes
 from titlebridge.llm.words import Words, text_version, words
 from titlebridge.operators.joins import splittable
 
@@ -78,17 +78,19 @@ def _sieve(docs: DataFrame, window: int) -> DataFrame:
     def repeated_edges(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
         fingerprints, doc_ids, positions = joined(parts)
         passed = _twins(fingerprints)[0] | (fingerprints == _KNOWN_REPEAT)
-        doc_ids, positions = doc_ids[passed], positions[passed].astype(np.int32)
-        offsets = run_offsets(doc_ids)
-        yield pa.record_batch({"doc_id": doc_ids[offsets[:-1]], "positions": list_array(offsets, positions)})
+        yield pack(scramble(doc_ids[passed]) % shards, doc_ids[passed], positions[passed])
 
-    def run_ends(step: int) -> Column:
-        return F.filter("positions", lambda at, place: ~F.get("positions", place + step).eqNullSafe(at + step))
+    def edge_runs(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+        doc_ids, positions = joined(parts)
+        doc_ids, numbers = np.unique(doc_ids, return_inverse=True)
+        places = np.sort(numbers << 32 | positions)
+        opens = np.diff(places, prepend=-2) > 1
+        firsts, lasts = places[opens], places[np.roll(opens, -1)]
+        runs = pa.StructArray.from_arrays([firsts.astype(np.int32), lasts.astype(np.int32)], ["first", "last"])
+        yield pa.record_batch({"doc_id": doc_ids, "runs": list_array(run_offsets(firsts >> 32), runs)})
 
-    passed = per_shard(docs.mapInArrow(edges, PARCELS), repeated_edges, "doc_id BIGINT, positions ARRAY<INT>")
-    positions = F.sort_array(F.array_distinct(F.flatten(F.collect_list("positions"))))
-    runs = F.arrays_zip(run_ends(-1).alias("first"), run_ends(1).alias("last"))
-    return passed.groupBy("doc_id").agg(positions.alias("positions")).select("doc_id", runs.alias("runs"))
+    passed = per_shard(in_fixed_order(docs).mapInArrow(edges, PARCELS), repeated_edges, PARCELS)
+    return per_shard(passed, edge_runs, "doc_id BIGINT, runs ARRAY<STRUCT<first: INT, last: INT>>")
 
 
 def _digest(text: Column | str) -> Column:
@@ -183,5 +185,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     spans = repeated_spans(docs, window).groupBy("doc_id", "version")
     spans = settle(spans.agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    marked = docs.select(F.col("doc_id").cast("long"), "text", text_version()).join(spans, ["doc_id", "version"], "left")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", text_version())
+    marked = rows.join(spans, ["doc_id", "version"], "left")
     return marked.mapInArrow(_cut_spans, "doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT")
