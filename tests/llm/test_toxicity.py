@@ -1,3 +1,4 @@
+from math import log
 from random import Random
 
 import pytest
@@ -17,8 +18,10 @@ def text(seed, endings):
     return " ".join([prose(seed, random.randrange(100)), *insults, prose(-seed, 5)])
 
 
-def train(spark, records):
-    return toxicity.train(with_clashing_columns(frame(spark, "text STRING, toxic INT", records)))
+def train(spark, records, **settings):
+    numbered = [(number, *record) for number, record in enumerate(records)] + [(None, "nameless", 1)] * bool(records)
+    labelled = with_clashing_columns(frame(spark, "doc_id BIGINT, text STRING, toxic INT", numbered))
+    return toxicity.train(labelled, labelled, **settings)
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +54,8 @@ def test_without_evidence_every_text_gets_the_prior(spark, records, expected):
     model = train(spark, records)
     assert rows(documents(spark, [(1, "anything")]).select(model.score("text"))) == [(pytest.approx(expected),)]
     assert rows(model.drop_toxic(documents(spark, []))) == []
+
+
+def test_no_more_labels_are_used_than_the_bound_allows(spark):
+    model = train(spark, [(prose(seed, 5), 0) for seed in range(50)], max_examples=7)
+    assert model.intercept == pytest.approx(log(1 / (7 + 3)))

@@ -81,7 +81,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
         scaled = component.cast("double") * 1024
         return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
 
-    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", F.transform("embedding", quantised).alias("vector"))
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", F.transform("embedding", quantised).alias("vector"))
     asked = vectors.where(F.col("vec_id") % 100 == 0).withColumnRenamed("vec_id", "query_id")
     return impact_search.search(impact_search.build_index(vectors), asked, k=10, skip_own_id=True)
 
@@ -93,9 +94,8 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be toxic, by a model that has not seen the labels of a held-out fifth."""
-    docs, held_out = read_table(spark, sf_dir, "documents").select("doc_id", "text"), _in_fold(0, 5)
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id").where(~held_out))
+    docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(0, 5)
+    model = toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 

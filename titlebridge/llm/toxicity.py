@@ -2,7 +2,7 @@
 
 The scaling (Wang and Manning, 2012) makes weight cheap for n-grams that tell the classes apart by themselves, so the
 model rests on those, and finds a few abusive words, in any inflection, within a long text. Spark counts the n-grams
-and fits the regression over all labelled rows; only the model, of a fixed greatest size, reaches the application.
+and fits the regression on a bounded sample of labelled rows. Scoring needs no shuffle.
 """
 
 import json
@@ -26,6 +26,7 @@ from titlebridge.scratch import materialize_measured
 from titlebridge.sources.files import Files
 
 NGRAM_LENGTHS = (3, 4, 5)
+MAX_EXAMPLES = 500_000
 MAX_FEATURES = 16_384
 THRESHOLD = 0.5
 
@@ -71,12 +72,15 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
     """The n-grams whose ratio is most surely far from zero, in order, and their ratios."""
     shards = shuffle_partitions(examples.sparkSession)
 
+    def counts_in(batch: pa.RecordBatch) -> Columns:
+        rows, hashes = _distinct_pairs(_ngrams(batch["text"]))
+        keys, counts = np.unique((2 * hashes + batch["label"].to_numpy()[rows]).astype(np.int32), return_counts=True)
+        hashes, toxic = np.divmod(keys, 2)
+        return [hashes, counts * toxic, counts * (1 - toxic)]
+
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            rows, hashes = _distinct_pairs(_ngrams(batch["text"]))
-            keys, counts = np.unique(2 * hashes + batch["label"].to_numpy()[rows], return_counts=True)
-            hashes, toxic = np.divmod(keys, 2)
-            yield pack(hashes % shards, hashes, counts * toxic, counts * (1 - toxic))
+        if counts := aggregated(map(counts_in, text_slices(batches, _SLICE_BYTES)), sums_by_key):
+            yield pack(counts[0] % shards, *counts)
 
     def total_ngrams(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
         hashes, toxic, clean = aggregated(parts, sums_by_key)
@@ -141,16 +145,26 @@ class ToxicityModel:
         return docs.where(self.score("text") < threshold)
 
 
-def train(labelled: DataFrame, max_features: int = MAX_FEATURES, penalty: float = 1.0) -> ToxicityModel:
-    """Learn from ``text, toxic``, where ``toxic`` is 0 or 1. ``penalty`` is the cost of a unit of weight.
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_features: int = MAX_FEATURES,
+    penalty: float = 1.0,
+) -> ToxicityModel:
+    """Learn from the rows of ``doc_id, text`` that have ``labels`` (``doc_id, toxic``), where ``toxic`` is 0 or 1.
+
+    At most ``max_examples`` labels are used, chosen by a hash of the id. They are broadcast, so the corpus is not
+    shuffled. ``penalty`` is the cost of a unit of weight.
 
-    Rows without a label are skipped, a null text is empty, and copies of a text count once for each label that
-    they have. Without examples of both classes, all texts get the smoothed share of toxic examples, which is 1/4
-    if there are none at all. Other columns are ignored.
+    Labels with a null are skipped, a null text is empty, and copies of a text count once for each label that they
+    have. Without examples of both classes, all texts get the smoothed share of toxic examples, which is 1/4 if there
+    are none at all. Other columns are ignored.
     """
-    label = (F.col("toxic").cast("long") != 0).cast("long").alias("label")
-    rows = labelled.select(F.coalesce("text", F.lit("")).alias("text"), label).dropna()
-    with freeing_shuffles(labelled.sparkSession):
+    usable = labels.select("doc_id", (F.col("toxic").cast("long") != 0).cast("long").alias("label")).dropna()
+    sample = F.broadcast(usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(sample, "doc_id").drop("doc_id")
+    with freeing_shuffles(docs.sparkSession):
         examples, count, toxic = materialize_measured(rows.distinct(), F.count("*"), F.sum("label"))
     ngrams, ratios = _log_count_ratios(examples, max_features)
     if toxic in (0, count) or not len(ngrams):
@@ -159,6 +173,6 @@ def train(labelled: DataFrame, max_features: int = MAX_FEATURES, penalty: float
     regression = LogisticRegression(
         regParam=penalty / count, elasticNetParam=0.5, standardization=False, maxIter=50, tol=1e-4
     )
-    fitted = regression.fit(vectors.repartition(max(ceil(entries / _ENTRIES_PER_TASK), 1)))
+    fitted = regression.fit(vectors.coalesce(max(ceil(entries / _ENTRIES_PER_TASK), 1)))
     weights = fitted.coefficients.toArray() * ratios
     return ToxicityModel(ngrams[weights != 0], weights[weights != 0], fitted.intercept)
