@@ -22,8 +22,7 @@ from titlebridge.llm.tables import read_table, settle
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones rejects. Each row is judged by its text; null is empty."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id")).drop_toxic(docs)
+    return toxicity.train(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
