@@ -17,8 +17,8 @@ _SET_BITS = np.argsort(np.arange(256)[:, None] >> np.arange(8) & 1 == 0, axis=1,
 def _select(bits: np.ndarray, directory: np.ndarray, ranks: np.ndarray, zeros: bool = False) -> np.ndarray:
     """The places of the ones, or zeros, of the given ranks; ``directory`` counts them before each word."""
     word_no = np.searchsorted(directory, ranks.astype(directory.dtype), "right") - 1
-    word = ~bits[word_no] if zeros else bits[word_no]
-    rank, place = (ranks - directory[word_no]).astype(np.uint8), np.zeros(len(ranks), np.uint8)
+    word = ~bits.take(word_no) if zeros else bits.take(word_no)
+    rank, place = (ranks - directory.take(word_no)).astype(np.uint8), np.zeros(len(ranks), np.uint8)
     for half in (32, 16, 8):
         below = np.bitwise_count(word & np.uint64(2**half - 1))
         beyond = rank >= below
@@ -26,7 +26,7 @@ def _select(bits: np.ndarray, directory: np.ndarray, ranks: np.ndarray, zeros: b
         skipped = beyond * np.uint8(half)
         word >>= skipped
         place += skipped
-    return 64 * word_no + (place + _SET_BITS[word.astype(np.uint8), rank])
+    return 64 * word_no + (place + _SET_BITS.take(8 * (word.view(np.int64) & 255) + rank))
 
 
 @dataclass(frozen=True)
@@ -67,34 +67,34 @@ class EliasFano:
         return _select(self.highs, self.ones_before, places) - places - 1 << self.header[0] | self._lows_at(places)
 
     def successor(self, targets: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """In each range, the first place with a value of at least the target (else its stop), and whether it is equal."""
+        """Each range's first place with a value of at least the target, or its stop; and whether that is equal."""
         width, last = self.header
         targets = np.minimum(targets, last + 1)
         high, low = targets >> width, targets & 2**width - 1
-        left, end = (
-            np.clip(_select(self.highs, self.zeros_before, bucket, zeros=True) - bucket, starts, stops)
-            for bucket in (high, high + 1)
-        )
-        right = end.copy()
-        undecided = np.flatnonzero(left < right)
-        while len(undecided):
-            lower, upper = left[undecided], right[undecided]
-            middle = lower + upper >> 1
-            too_small = self._lows_at(middle) < low[undecided]
-            left[undecided] = lower = np.where(too_small, middle + 1, lower)
-            right[undecided] = upper = np.where(too_small, upper, middle)
-            undecided = undecided[lower < upper]
+        runs = run_offsets(high)
+        buckets = high.take(runs[:-1])
+        borders = (_select(self.highs, self.zeros_before, rank, zeros=True) - rank for rank in (buckets, buckets + 1))
+        left, end = (np.repeat(border, np.diff(runs)).clip(starts, stops) for border in borders)
+        # With the fullest buckets last, those that still need a step of binary search are always a tail.
+        steps = np.frexp(end - left)[1].astype(np.uint8)
+        order = np.argsort(steps, kind="stable")
+        places, last_places, wanted = left.take(order), end.take(order) - 1, low.take(order)
+        for step, done in reversed(list(enumerate(np.cumsum(np.bincount(steps))[:-1]))):
+            probes = np.minimum(places[done:] + (2**step - 1), last_places[done:])
+            places[done:] += (self._lows_at(probes) < wanted[done:]) * (probes + 1 - places[done:])
+        left[order] = places
         return left, (left < end) & (self._lows_at(left) == low)
 
 
-def distinct_paths(columns: Sequence[np.ndarray]) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """Merge rows of ids into a tree: the parents and ids of each level's nodes in order, and each row's leaf."""
-    levels, nodes = [], 0
+def tree_of(columns: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Merge sorted rows of ids into a tree: the parents and ids of each level's nodes in order."""
+    levels, nodes, opens = [], np.zeros_like(columns[0]), np.arange(len(columns[0])) == 0
     for ids in columns:
-        span = ids.max(initial=0) + 1
-        keys, nodes = np.unique(nodes * span + ids, return_inverse=True)
-        levels.append(np.divmod(keys, span))
-    return levels, nodes
+        opens[1:] |= ids[1:] != ids[:-1]
+        firsts = np.flatnonzero(opens)
+        levels.append((nodes.take(firsts), ids.take(firsts)))
+        nodes = np.cumsum(opens) - 1
+    return levels
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,7 @@ class TrieLevel:
 
     @classmethod
     def encode(cls, parents: np.ndarray, ids: np.ndarray) -> "TrieLevel":
-        """Compress a level of :func:`distinct_paths`."""
+        """Compress a level of :func:`tree_of`."""
         pointers = run_offsets(parents)
         gaps = np.diff(ids, prepend=0)
         gaps[pointers[:-1]] = ids[pointers[:-1]] + 1
@@ -130,7 +130,8 @@ class TrieLevel:
 
     def arrays(self, prefix: str) -> dict[str, np.ndarray]:
         """All that the level holds, by name."""
-        return {f"{prefix}.{part}.{name}": array for part, own in vars(self).items() for name, array in vars(own).items()}
+        parts = vars(self).items()
+        return {f"{prefix}.{part}.{name}": array for part, sequence in parts for name, array in vars(sequence).items()}
 
     @classmethod
     def from_arrays(cls, arrays: Mapping[str, np.ndarray], prefix: str) -> "TrieLevel":

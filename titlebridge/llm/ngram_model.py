@@ -19,11 +19,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlebridge.llm.arrays import groups, ranges, scramble, sums_by_key, text_slices
-from titlebridge.llm.elias_fano import TrieLevel, distinct_paths
+from titlebridge.llm.arrays import (
+    groups,
+    lexical_order,
+    offsets_of,
+    ranges,
+    run_offsets,
+    scramble,
+    sums_by_key,
+    text_slices,
+)
+from titlebridge.llm.elias_fano import TrieLevel, tree_of
 from titlebridge.llm.parcels import PARCELS, Columns, aggregated, in_chunks, pack, per_shard
 from titlebridge.llm.shared_files import exists, map_arrays, new_folder, write_arrays
-from titlebridge.llm.tables import settle, shard_count, shuffle_partitions, text_bytes
+from titlebridge.llm.tables import in_fixed_order, settle, shard_count, shuffle_partitions, text_bytes
 from titlebridge.llm.vocabulary import NO_WORD, UNKNOWN_WORD, Vocabulary, count_vocabulary, token_hashes
 from titlebridge.sources.files import Files
 
@@ -32,41 +41,57 @@ DISCOUNT = 0.9
 
 # A stored byte b stands for the probability 10 ** (-b * LOG10_STEP).
 LOG10_STEP = 0.05
+_PROBABILITIES = 10 ** (-LOG10_STEP * np.arange(256))
 
 _TEXT_BYTES_PER_SHARD = 6 * 1024 * 1024
-_QUERIES_AT_ONCE = 750_000
+_QUERIES_AT_ONCE = 1_000_000
+_QUERIES_IN_CACHE = 65_536
+_QUERIES_WORTH_A_MOVE = 1000
+_SCATTERING_PRIME = 2_654_435_761
 # Log probabilities are added as integers, so that a score does not depend on the order of its terms.
-_FIXED_POINT = 2**24
+_FIXED_POINT = 2**30
 
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
     return np.minimum(np.rint(-np.log10(probabilities) / LOG10_STEP), 255).astype(np.uint8)
 
 
-def _restored(codes: np.ndarray) -> np.ndarray:
-    return (10.0 ** (-LOG10_STEP * np.arange(256)))[codes]
+def _cost(log_probabilities: np.ndarray) -> np.ndarray:
+    # Quantising can lift a probability a little above 1.
+    return np.rint(-np.minimum(log_probabilities, 0) * _FIXED_POINT).astype(np.int64)
 
 
-def _with_shorter_contexts(path: Columns) -> Iterator[Columns]:
-    """The paths of the same tokens as bigrams, trigrams and so on."""
-    padding = np.full(len(path[0]), NO_WORD)
-    for length in range(1, len(path)):
-        yield [*path[:length], *[padding] * (len(path) - length - 1), path[-1]]
+def _with_context(path: Columns, length: int) -> Columns:
+    """The same n-grams with only the ``length`` nearest words of their context."""
+    return [*path[:length], *[np.full_like(path[0], NO_WORD)] * (len(path) - length - 1), path[-1]]
+
+
+def _distinct_paths(path: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
+    """The distinct paths in order, the order that sorts all paths, and the offsets of equal ones in that."""
+    order = lexical_order(path)
+    path = [ids.take(order) for ids in path]
+    firsts = np.flatnonzero(np.append(True, np.logical_or.reduce([ids[1:] != ids[:-1] for ids in path])))
+    return [ids.take(firsts) for ids in path], order, np.append(firsts, len(order))
 
 
 def _summed(*columns: np.ndarray) -> Columns:
     """The distinct paths in order; the last column holds counts, which are added up."""
-    levels, leaves = distinct_paths(columns[:-1])
-    summed, nodes = [np.bincount(leaves, columns[-1]).astype(np.int64)], slice(None)
-    for parents, ids in reversed(levels):
-        summed.insert(0, ids[nodes])
-        nodes = parents[nodes]
-    return summed
+    path, order, offsets = _distinct_paths(columns[:-1])
+    return [*path, np.diff(offsets_of(columns[-1].take(order)).take(offsets))]
+
+
+def _relieved(homes: np.ndarray, shards: int) -> np.ndarray:
+    """Pass on to the next shards what a very common context brings to one beyond twice its share. Any can answer."""
+    loads, most = np.bincount(homes), 2 * len(homes) // shards + _QUERIES_WORTH_A_MOVE
+    routes = homes.copy()
+    for shard in np.flatnonzero(loads > most):
+        routes[homes == shard] += np.arange(loads[shard]) // most
+    return routes % shards
 
 
 def _trie_arrays(path: Columns, counts: np.ndarray, discount: float) -> dict[str, np.ndarray]:
     """The levels of the trie of distinct sorted paths, each n-gram's own share and each context's backoff weight."""
-    levels, _ = distinct_paths(path)
+    levels = tree_of(path)
     contexts = levels[-1][0]
     totals = np.bincount(contexts, counts)
     arrays = {
@@ -79,25 +104,20 @@ def _trie_arrays(path: Columns, counts: np.ndarray, discount: float) -> dict[str
 
 
 def _look_up(arrays: dict[str, np.ndarray], path: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The share and the backoff weight for each path: 0 for an unseen n-gram, and 1 for an unseen context."""
-    levels, leaves = distinct_paths(path)
+    """The share and the backoff weight for distinct sorted paths: 0 for an unseen n-gram, 1 for an unseen context."""
+    levels = tree_of(path)
     nodes = np.zeros(1, np.int64)
     for depth, (parents, ids) in enumerate(levels):
         contexts = nodes[parents]
         nodes = TrieLevel.from_arrays(arrays, f"level{depth}").children(contexts, ids)
-    shares = np.where(nodes >= 0, _restored(arrays["shares"][nodes]), 0)
-    backoffs = np.where(contexts >= 0, _restored(arrays["backoffs"][contexts]), 1)
-    return shares[leaves], backoffs[leaves]
+    shares = np.where(nodes >= 0, _PROBABILITIES[arrays["shares"][nodes]], 0)
+    backoffs = np.where(contexts >= 0, _PROBABILITIES[arrays["backoffs"][contexts]], 1)
+    return shares, backoffs
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model stored in a folder. Its tokens are a text's words, with A to Z lower-cased, and then one end.
-
-    A null text is empty and so has one token. Both ways of scoring take ``doc_id, text``, ignore other columns and
-    return a row per id: the figures of rows that share an id are added up, and rows without an id are left out.
-    A model trained on nothing gives every text the score 0.
-    """
+    """A model stored in a folder. Its tokens are a text's words, with A to Z lower-cased, and then one end."""
 
     vocabulary: Vocabulary
     order: int
@@ -121,67 +141,67 @@ class NgramModel:
 
     def _homes(self, path: Columns) -> np.ndarray:
         """The shard of each path's context. No word's longer contexts fill more than a quarter of a mean shard."""
-        nearest, older = path[0], np.zeros(len(path[0]), np.int64)
+        runs, older = run_offsets(path[0]), 0
         for ids in path[1:-1]:
-            older = scramble(older + ids)
+            older = older * _SCATTERING_PRIME + ids
         tokens_per_part = self.vocabulary.tokens // (4 * self.shards) + 1
-        parts = np.minimum(self.vocabulary.counts(nearest) // tokens_per_part + 1, self.shards)
-        return (scramble(nearest) % self.shards + older % parts) % self.shards
-
-    def _probabilities(self, longest: Columns) -> np.ndarray:
-        probabilities = self.vocabulary.probabilities(longest[-1])
-        for path in _with_shorter_contexts(longest):
-            for shard, own in groups(self._homes(path)):
-                if exists(self._trie_file(shard)):
-                    shares, backoffs = _look_up(map_arrays(self._trie_file(shard)), [ids[own] for ids in path])
-                    probabilities[own] = shares + backoffs * probabilities[own]
-        return np.minimum(probabilities, 1)
+        parts = np.minimum(self.vocabulary.counts(path[0][runs[:-1]]) // tokens_per_part + 1, self.shards)
+        return (path[0] * _SCATTERING_PRIME + older % np.repeat(parts, np.diff(runs))) % self.shards
+
+    def _probabilities(self, path: Columns, length: int) -> np.ndarray:
+        """The probabilities of n-grams that have ``length`` words of context. Equal ones are looked up once."""
+        if not length:
+            return self.vocabulary.probabilities(path[-1])
+        path, order, offsets = _distinct_paths(path)
+        mixed = self._probabilities(_with_context(path, length - 1), length - 1)
+        for shard, own in groups(self._homes(path)):
+            if exists(self._trie_file(shard)):
+                trie = map_arrays(self._trie_file(shard))
+                for some in np.array_split(own, len(own) // _QUERIES_IN_CACHE + 1):
+                    shares, backoffs = _look_up(trie, [ids.take(some) for ids in path])
+                    mixed[some] = shares + backoffs * mixed.take(some)
+        probabilities = np.empty(len(order))
+        probabilities[order] = np.repeat(mixed, np.diff(offsets))
+        return probabilities
 
     def scores(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, score``: the log10 probability of each text."""
+        """``doc_id, n_tokens, n_known, base_score, score`` for the rows of ``doc_id, text``.
+
+        ``score`` is a text's log10 probability, and ``base_score`` that by word counts alone. A null text is empty and
+        so has one token. The figures of rows that share an id are added up, rows without an id are left out, and
+        other columns are ignored. A model trained on nothing gives every text the score 0.
+        """
+
+        # The numbers after those of the model's shards stand for shares of the documents.
+        def to_documents(doc_ids: np.ndarray, *figures: np.ndarray) -> pa.RecordBatch:
+            return pack(self.shards + scramble(doc_ids) % partitions, doc_ids, *np.broadcast_arrays(*figures))
 
         def ask_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                path, lengths = self._paths(batch["text"])
-                yield pack(self._homes(path), np.repeat(batch["doc_id"].to_numpy(), lengths), *path)
-
-        def score_ngrams(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-            for doc_ids, *path in in_chunks(parts, _QUERIES_AT_ONCE):
-                costs = np.rint(-np.log10(self._probabilities(path)) * _FIXED_POINT).astype(np.int64)
-                doc_ids, costs = sums_by_key(doc_ids, costs)
-                yield pack(scramble(doc_ids) % partitions, doc_ids, costs)
+                (path, lengths), doc_ids = self._paths(batch["text"]), batch["doc_id"].to_numpy()
+                yield pack(_relieved(self._homes(path), self.shards), np.repeat(doc_ids, lengths), *path)
+                firsts = offsets_of(lengths)[:-1]
+                known = np.add.reduceat(path[-1] != UNKNOWN_WORD, firsts, dtype=np.int64)
+                base = np.add.reduceat(np.log10(self.vocabulary.probabilities(path[-1])), firsts)
+                yield to_documents(doc_ids, lengths, known, _cost(base), 0)
+
+        def score_ngrams(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+            for doc_ids, *columns in in_chunks(parts, _QUERIES_AT_ONCE):
+                if shard < self.shards:
+                    doc_ids, costs = sums_by_key(doc_ids, _cost(np.log10(self._probabilities(columns, self.order - 1))))
+                    columns = 0, 0, 0, costs
+                yield to_documents(doc_ids, *columns)
 
         def total_scores(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-            doc_ids, costs = aggregated(parts, sums_by_key)
-            yield pa.record_batch({"doc_id": doc_ids, "score": -costs / _FIXED_POINT})
+            doc_ids, tokens, known, base_costs, costs = aggregated(parts, sums_by_key)
+            scores = {"base_score": -base_costs / _FIXED_POINT, "score": -costs / _FIXED_POINT}
+            yield pa.record_batch({"doc_id": doc_ids, "n_tokens": tokens, "n_known": known} | scores)
 
         partitions = shuffle_partitions(docs.sparkSession)
-        partial = per_shard(_identified(docs).mapInArrow(ask_shards, PARCELS), score_ngrams, PARCELS, divisible=True)
-        return per_shard(partial, total_scores, "doc_id BIGINT, score DOUBLE")
-
-    def unigram_scores(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, n_tokens, n_known, base_score``: the log10 probability of each text by word counts alone."""
-
-        def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches):
-                hashes, offsets = token_hashes(batch["text"])
-                ids = self.vocabulary.ids(hashes)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"],
-                        "n_tokens": np.diff(offsets),
-                        "n_known": np.add.reduceat(ids != UNKNOWN_WORD, offsets[:-1], dtype=np.int64),
-                        "base_score": np.add.reduceat(np.log10(self.vocabulary.probabilities(ids)), offsets[:-1]),
-                    }
-                )
-
-        schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE"
-        scored = _identified(docs).mapInArrow(score_words, schema)
-        return scored.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in scored.columns[1:]))
-
-
-def _identified(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
+        identified = in_fixed_order(docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id"))
+        partial = per_shard(identified.mapInArrow(ask_shards, PARCELS), score_ngrams, PARCELS)
+        schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
+        return per_shard(partial, total_scores, schema)
 
 
 def train(docs: DataFrame, folder: str, order: int = ORDER, discount: float = DISCOUNT) -> NgramModel:
@@ -195,8 +215,10 @@ def train(docs: DataFrame, folder: str, order: int = ORDER, discount: float = DI
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            for path in _with_shorter_contexts(model._paths(batch["text"])[0]):
-                *path, counts = _summed(*path, np.ones(len(path[0])))
+            path, lengths = model._paths(batch["text"])
+            counts = np.ones(lengths.sum(), np.int8)
+            for length in range(order - 1, 0, -1):
+                *path, counts = _summed(*_with_context(path, length), counts)
                 yield pack(model._homes(path), *path, counts)
 
     def build_trie(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:

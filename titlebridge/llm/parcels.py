@@ -23,22 +23,21 @@ Columns = list[np.ndarray]
 _MERGE_RECORDS = 2_000_000
 
 
-def _byte_planes(column: np.ndarray) -> np.ndarray:
-    """The lowest bytes of all values, then the next ones and so on, as far as any is not zero."""
-    column = np.ascontiguousarray(column, "<i8")
-    width = (int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8
-    return column.view(np.uint8).reshape(-1, 8)[:, :width].T
+def _byte_planes(column: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
+    """The lowest bytes of all values in an order, then the next ones and so on, as far as any is not zero."""
+    column = column.astype(np.int64, copy=False).view(np.uint64)
+    largest = int(column.max(initial=0))
+    narrow = column.astype(np.min_scalar_type(largest)).take(order)
+    return [(narrow >> shift).astype(np.uint8) for shift in range(0, largest.bit_length(), 8)]
 
 
 def pack(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One parcel for each shard, holding its records in their given order."""
     order = stable_order(shards)
-    shards = shards[order]
-    planes = [_byte_planes(column[order]) for column in columns]
-    widths = bytes(map(len, planes))
-    planes = np.ascontiguousarray(np.concatenate(planes))
-    cuts = run_offsets(shards)
-    data = [pa.compress(planes[:, start:stop].tobytes(), "zstd", asbytes=True) for start, stop in zip(cuts, cuts[1:])]
+    shards, planes = shards[order], [_byte_planes(column, order) for column in columns]
+    widths, cuts, codec = bytes(map(len, planes)), run_offsets(shards), pa.Codec("zstd")
+    spans = map(slice, cuts[:-1].tolist(), cuts[1:].tolist())
+    data = [codec.compress(b"".join(plane[span] for own in planes for plane in own), asbytes=True) for span in spans]
     return pa.record_batch(
         {
             "shard": pa.array(shards[cuts[:-1]], pa.int64()),
@@ -59,15 +58,9 @@ def _unpack(records: int, widths: bytes, data: bytes) -> Columns:
 
 
 def per_shard(
-    parcels: DataFrame,
-    handle: Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]],
-    schema: str,
-    divisible: bool = False,
+    parcels: DataFrame, handle: Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Shuffle parcels, and pass each shard's number and the contents of its parcels, one by one, to ``handle``.
-
-    If the work is ``divisible``, a shard that turns out large is shared among several tasks.
-    """
+    """Shuffle parcels, and pass each shard's number and the contents of its parcels, one by one, to ``handle``."""
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
@@ -75,10 +68,7 @@ def per_shard(
             yield from handle(shard, (_unpack(*row[1:]) for row in own))
 
     shards.__name__ = handle.__name__
-    if divisible:
-        dealt = parcels.hint("rebalance", "shard")
-    else:
-        dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), F.col("shard").cast("int"))
+    dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), F.col("shard").cast("int"))
     return dealt.sortWithinPartitions("shard").mapInArrow(shards, schema)
 
 

@@ -63,9 +63,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_path(spark, "model")
     ngram_model.train(docs.where(~held_out), folder)
     model = NgramModel.open(spark, folder)
-    scored = model.unigram_scores(docs).join(model.scores(docs), "doc_id")
     train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    figures = "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return model.scores(docs).select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.llm.arrays import groups, run_offsets, sums_by_key, text_slices
+from titlebridge.llm.arrays import distinct, groups, sums_by_key, text_slices
 from titlebridge.llm.parcels import PARCELS, Columns, aggregated, pack, per_shard
 from titlebridge.llm.shared_files import map_arrays, write_arrays
 from titlebridge.llm.tables import freeing_shuffles, settle
@@ -51,10 +51,10 @@ class Vocabulary:
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
         """The ids of some tokens."""
-        distinct, inverse = np.unique(hashes, return_inverse=True)
-        ids = np.full(len(distinct), UNKNOWN_WORD)
-        for number, own in groups(distinct % self.files) if self.files else ():
-            file, asked = self._file(number), distinct[own]
+        hashes, inverse = distinct(hashes)
+        ids = np.full(len(hashes), UNKNOWN_WORD)
+        for number, own in groups(hashes % self.files) if self.files else ():
+            file, asked = self._file(number), hashes[own]
             places = np.minimum(np.searchsorted(file["hashes"], asked), len(file["hashes"]) - 1)
             found = _FIRST_ID + file["ranks"][places].astype(np.int64) * self.files + number
             ids[own] = np.where(file["hashes"][places] == asked, found, UNKNOWN_WORD)
@@ -62,11 +62,11 @@ class Vocabulary:
 
     def counts(self, ids: np.ndarray) -> np.ndarray:
         """How often the tokens with these ids were seen."""
-        counts, known = np.zeros(len(ids), np.int64), np.flatnonzero(ids >= _FIRST_ID)
-        ranks, numbers = np.divmod(ids[known] - _FIRST_ID, max(self.files, 1))
-        for number, own in groups(numbers):
-            counts[known[own]] = self._file(number)["counts"][ranks[own]]
-        return counts
+        counts, places = np.zeros(len(ids), np.int64), np.maximum(ids - _FIRST_ID, 0)
+        ranks = places // max(self.files, 1)
+        for number, own in groups(places - ranks * self.files) if self.files else ():
+            counts[own] = self._file(number)["counts"][ranks[own]]
+        return counts * (ids >= _FIRST_ID)
 
     def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """Unigram probabilities with add-one smoothing; all unknown words count as one further word."""
