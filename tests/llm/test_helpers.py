@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -46,7 +47,9 @@ def test_rows_are_sorted_however_wide_their_columns(table):
     assert [table[place] for place in lexical_order(list(np.array(table).T))] == sorted(table)
 
 
-def test_parcels_reach_their_shards_whatever_their_values(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [7, 300])
+def test_parcels_reach_their_shards_whatever_their_values_in_one_hop_or_three(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(parcels, "_FAN_OUT", fan_out)
     monkeypatch.setattr(parcels, "_MERGE_RECORDS", 7)
     keys = np.array([0, 1, 255, 256, -1, 2**63 - 1, -(2**63)])
 
@@ -60,7 +63,7 @@ def test_parcels_reach_their_shards_whatever_their_values(spark, monkeypatch):
         yield pa.record_batch({"key": own, "shard": np.full(len(own), shard), "ones": ones, "zeros": zeros})
 
     sent = spark.range(5, numPartitions=5).mapInArrow(send, parcels.PARCELS)
-    received = parcels.per_shard(sent, receive, "key BIGINT, shard BIGINT, ones BIGINT, zeros BIGINT")
+    received = parcels.per_shard(sent, 300, receive, "key BIGINT, shard BIGINT, ones BIGINT, zeros BIGINT")
     assert rows(received) == [(key, key % 300, 5, 0) for key in sorted(keys.tolist())]
 
 

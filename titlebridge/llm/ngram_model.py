@@ -6,8 +6,8 @@ add-one unigrams, and stored as one byte each on a logarithmic scale.
 An n-gram's path through a trie is its context from the nearest word back, then the predicted word. A shorter context
 is padded with ``NO_WORD``, so all orders share the levels. The model is cut into shards by the nearest context word;
 the contexts of a frequent word are spread over as many shards as its count calls for. To score texts, their n-grams
-are shuffled to the shards, so a task maps only a few of them however large the model is. The number of shards has no
-effect on the scores.
+are shuffled to the shards, so besides the vocabulary a task maps only a few of them, however large the model is. The
+number of shards has no effect on the scores.
 """
 
 import json
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlebridge.llm.arrays import (
+    distinct,
     groups,
     lexical_order,
     offsets_of,
@@ -46,7 +47,7 @@ _PROBABILITIES = 10 ** (-LOG10_STEP * np.arange(256))
 _TEXT_BYTES_PER_SHARD = 6 * 1024 * 1024
 _QUERIES_AT_ONCE = 1_000_000
 _QUERIES_IN_CACHE = 65_536
-_QUERIES_WORTH_A_MOVE = 1000
+_QUERIES_BY_CHANCE = 16
 _SCATTERING_PRIME = 2_654_435_761
 # Log probabilities are added as integers, so that a score does not depend on the order of its terms.
 _FIXED_POINT = 2**30
@@ -80,13 +81,13 @@ def _summed(*columns: np.ndarray) -> Columns:
     return [*path, np.diff(offsets_of(columns[-1].take(order)).take(offsets))]
 
 
-def _relieved(homes: np.ndarray, shards: int) -> np.ndarray:
-    """Pass on to the next shards what a very common context brings to one beyond twice its share. Any can answer."""
-    loads, most = np.bincount(homes), 2 * len(homes) // shards + _QUERIES_WORTH_A_MOVE
-    routes = homes.copy()
-    for shard in np.flatnonzero(loads > most):
-        routes[homes == shard] += np.arange(loads[shard]) // most
-    return routes % shards
+def _relieved(homes: np.ndarray, doc_ids: np.ndarray, shards: int) -> np.ndarray:
+    """Where to send queries. Any shard can answer them, so n times a shard's share is spread over n shards."""
+    _, places = distinct(homes)
+    shares = (np.maximum(np.bincount(places) - _QUERIES_BY_CHANCE, 0) * shards // len(homes)).take(places)
+    routes, crowded = homes.copy(), np.flatnonzero(shares > 1)
+    routes[crowded] = (homes[crowded] + scramble(doc_ids[crowded]) % shares[crowded]) % shards
+    return routes
 
 
 def _trie_arrays(path: Columns, counts: np.ndarray, discount: float) -> dict[str, np.ndarray]:
@@ -179,7 +180,8 @@ class NgramModel:
         def ask_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 (path, lengths), doc_ids = self._paths(batch["text"]), batch["doc_id"].to_numpy()
-                yield pack(_relieved(self._homes(path), self.shards), np.repeat(doc_ids, lengths), *path)
+                askers = np.repeat(doc_ids, lengths)
+                yield pack(_relieved(self._homes(path), askers, self.shards), askers, *path)
                 firsts = offsets_of(lengths)[:-1]
                 known = np.add.reduceat(path[-1] != UNKNOWN_WORD, firsts, dtype=np.int64)
                 base = np.add.reduceat(np.log10(self.vocabulary.probabilities(path[-1])), firsts)
@@ -198,10 +200,11 @@ class NgramModel:
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": tokens, "n_known": known} | scores)
 
         partitions = shuffle_partitions(docs.sparkSession)
+        addresses = self.shards + partitions
         identified = in_fixed_order(docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id"))
-        partial = per_shard(identified.mapInArrow(ask_shards, PARCELS), score_ngrams, PARCELS)
+        partial = per_shard(identified.mapInArrow(ask_shards, PARCELS), addresses, score_ngrams, PARCELS)
         schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
-        return per_shard(partial, total_scores, schema)
+        return per_shard(partial, addresses, total_scores, schema)
 
 
 def train(docs: DataFrame, folder: str, order: int = ORDER, discount: float = DISCOUNT) -> NgramModel:
@@ -226,7 +229,7 @@ def train(docs: DataFrame, folder: str, order: int = ORDER, discount: float = DI
         write_arrays(model._trie_file(shard), _trie_arrays(path, counts, discount))
         yield pa.record_batch({"shard": [shard]})
 
-    settle(per_shard(texts.mapInArrow(count_ngrams, PARCELS), build_trie, "shard BIGINT"))
+    settle(per_shard(texts.mapInArrow(count_ngrams, PARCELS), shards, build_trie, "shard BIGINT"))
     words = {name: getattr(model.vocabulary, name) for name in ("files", "types", "tokens")}
     Files(spark).publish_text(f"{folder}/model.json", json.dumps({"words": words, "order": order, "shards": shards}))
     return model

@@ -2,10 +2,14 @@
 
 As a Spark row, a record of a few bytes costs tens of bytes and most of a microsecond in a shuffle. So a task sorts
 a slice of its records by shard and sends each shard one compressed row, a parcel.
+
+Among millions of shards, a slice would have a single record for each. So a parcel is addressed by only the last digit
+of its shard in base ``_FAN_OUT``, and is repacked on its way for each further digit that shard numbers have.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from functools import wraps
+from itertools import count, groupby, takewhile
 from operator import itemgetter
 
 import numpy as np
@@ -19,7 +23,9 @@ from titlebridge.llm.tables import shuffle_partitions
 PARCELS = "shard BIGINT, records BIGINT, widths BINARY, data BINARY"
 
 Columns = list[np.ndarray]
+Handler = Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]]
 
+_FAN_OUT = 16_384
 _MERGE_RECORDS = 2_000_000
 
 
@@ -27,14 +33,15 @@ def _byte_planes(column: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
     """The lowest bytes of all values in an order, then the next ones and so on, as far as any is not zero."""
     column = column.astype(np.int64, copy=False).view(np.uint64)
     largest = int(column.max(initial=0))
-    narrow = column.astype(np.min_scalar_type(largest)).take(order)
+    narrow = column.astype(np.min_scalar_type(largest)).take(order) if largest else None
     return [(narrow >> shift).astype(np.uint8) for shift in range(0, largest.bit_length(), 8)]
 
 
-def pack(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each shard, holding its records in their given order."""
+def pack(shards: np.ndarray, *columns: np.ndarray, digits: int = 1) -> pa.RecordBatch:
+    """Parcels of records, addressed by the last ``digits`` of their shards. The others travel as a first column."""
+    others, shards = np.divmod(shards, _FAN_OUT**digits)
     order = stable_order(shards)
-    shards, planes = shards[order], [_byte_planes(column, order) for column in columns]
+    shards, planes = shards.take(order), [_byte_planes(column, order) for column in (others, *columns)]
     widths, cuts, codec = bytes(map(len, planes)), run_offsets(shards), pa.Codec("zstd")
     spans = map(slice, cuts[:-1].tolist(), cuts[1:].tolist())
     data = [codec.compress(b"".join(plane[span] for own in planes for plane in own), asbytes=True) for span in spans]
@@ -57,19 +64,37 @@ def _unpack(records: int, widths: bytes, data: bytes) -> Columns:
     return list(columns.view("<i8")[:, :, 0])
 
 
-def per_shard(
-    parcels: DataFrame, handle: Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
-    """Shuffle parcels, and pass each shard's number and the contents of its parcels, one by one, to ``handle``."""
-
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _unpacked(parcels: DataFrame, handle: Handler, schema: str) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns))
         for shard, own in groupby(rows, itemgetter(0)):
             yield from handle(shard, (_unpack(*row[1:]) for row in own))
 
-    shards.__name__ = handle.__name__
+    unpack.__name__ = handle.__name__
+    return parcels.sortWithinPartitions("shard").mapInArrow(unpack, schema)
+
+
+def _relayed(parcels: DataFrame, digits: int) -> DataFrame:
+    """Repack parcels that are addressed by so many digits for one more. Spark splits an address among many tasks."""
+
+    def relay(address: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+        for others, *columns in in_chunks(parts, _MERGE_RECORDS):
+            yield pack(others * _FAN_OUT**digits + address, *columns, digits=digits + 1)
+
+    return _unpacked(parcels.hint("rebalance", "shard"), relay, PARCELS)
+
+
+def per_shard(parcels: DataFrame, shards: int, handle: Handler, schema: str) -> DataFrame:
+    """Shuffle parcels to their ``shards``, and pass each one's number and records, parcel by parcel, to ``handle``."""
+
+    @wraps(handle)
+    def deliver(shard: int, parts: Iterator[Columns]) -> Iterable[pa.RecordBatch]:
+        return handle(shard, (columns for _, *columns in parts))
+
+    for digits in takewhile(lambda digits: _FAN_OUT**digits < shards, count(1)):
+        parcels = _relayed(parcels, digits)
     dealt = parcels.repartitionById(shuffle_partitions(parcels.sparkSession), F.col("shard").cast("int"))
-    return dealt.sortWithinPartitions("shard").mapInArrow(shards, schema)
+    return _unpacked(dealt, deliver, schema)
 
 
 def joined(parts: Iterable[Columns]) -> Columns:

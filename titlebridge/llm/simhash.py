@@ -96,7 +96,7 @@ def links(distinct: DataFrame, count: int, max_distance: int = MAX_DISTANCE) ->
         yield from pairs.group_by(["src", "dst"], use_threads=False).aggregate([]).to_batches()
 
     emitted = spread(distinct.select("fingerprint", F.bit_count("fingerprint").alias("bits")), "fingerprint")
-    pairs = per_shard(emitted.mapInArrow(variants, PARCELS), collisions, "src BIGINT, dst BIGINT").distinct()
+    pairs = per_shard(emitted.mapInArrow(variants, PARCELS), shards, collisions, "src BIGINT, dst BIGINT").distinct()
     return pairs.where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance)
 
 

@@ -89,8 +89,8 @@ def _sieve(docs: DataFrame, window: int) -> DataFrame:
         runs = pa.StructArray.from_arrays([firsts.astype(np.int32), lasts.astype(np.int32)], ["first", "last"])
         yield pa.record_batch({"doc_id": doc_ids, "runs": list_array(run_offsets(firsts >> 32), runs)})
 
-    passed = per_shard(in_fixed_order(docs).mapInArrow(edges, PARCELS), repeated_edges, PARCELS)
-    return per_shard(passed, edge_runs, "doc_id BIGINT, runs ARRAY<STRUCT<first: INT, last: INT>>")
+    passed = per_shard(in_fixed_order(docs).mapInArrow(edges, PARCELS), shards, repeated_edges, PARCELS)
+    return per_shard(passed, shards, edge_runs, "doc_id BIGINT, runs ARRAY<STRUCT<first: INT, last: INT>>")
 
 
 def _digest(text: Column | str) -> Column:

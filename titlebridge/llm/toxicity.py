@@ -87,7 +87,7 @@ def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarra
         yield pa.record_batch({"ngram": hashes, "toxic": toxic + 1, "clean": clean + 1})
 
     parcels = examples.mapInArrow(count_ngrams, PARCELS)
-    smoothed = per_shard(parcels, total_ngrams, "ngram BIGINT, toxic BIGINT, clean BIGINT")
+    smoothed = per_shard(parcels, shards, total_ngrams, "ngram BIGINT, toxic BIGINT, clean BIGINT")
     smoothed, all_toxic, all_clean = materialize_measured(smoothed, F.sum("toxic"), F.sum("clean"))
     ratio = F.log(F.col("toxic") / all_toxic) - F.log(F.col("clean") / all_clean)
     surely = F.abs(ratio) - 2 * F.sqrt(1 / F.col("toxic") + 1 / F.col("clean"))

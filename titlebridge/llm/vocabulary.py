@@ -93,7 +93,8 @@ def count_vocabulary(docs: DataFrame, folder: str, shards: int) -> Vocabulary:
         write_arrays(f"{folder}/words-{words['file'][0]}.arrow", arrays)
         return words.select(["file"]).slice(0, 1)
 
-    counted = per_shard(docs.select("text").mapInArrow(count_words, PARCELS), total_words, "hash BIGINT, count BIGINT")
+    parcels = docs.select("text").mapInArrow(count_words, PARCELS)
+    counted = per_shard(parcels, shards, total_words, "hash BIGINT, count BIGINT")
     with freeing_shuffles(docs.sparkSession):
         counted, types, tokens = materialize_measured(counted, F.count("*"), F.sum("count"))
     files = ceil(types / _WORDS_PER_FILE)
