@@ -108,7 +108,8 @@ def _slots(spark: SparkSession, sources: pa.Table, block_words: int, shard_block
 
     names = ["shard", "slot", "source_no", "pass_no", "block", "length"]
     shards = spark.range(-(-int(quotas.sum()) // shard_blocks))
-    return shards.mapInArrow(fill_shards, ", ".join(f"{name} BIGINT" for name in names))
+    # Spark would take the slots to be as few as the shards, and broadcast them.
+    return shards.mapInArrow(fill_shards, ", ".join(f"{name} BIGINT" for name in names)).hint("merge")
 
 
 def _identity() -> Column:
