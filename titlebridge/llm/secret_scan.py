@@ -41,6 +41,8 @@ _KINDS = [*PATTERNS, TAGGED]
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
 _SLICE_BYTES = 1024 * 1024
 _WINDOW_TOKENS = 24
+# Besides the secrets, one in so many unusual tokens and plain ones is the centre of a window.
+_UNUSUAL_STEP, _PLAIN_STEP = 4, 512
 # A window around a secret is so many times likelier than another to get into the sample.
 _SECRET_PREFERENCE = 16
 _NEIGHBOURS = (-4, -3, -2, -1, 1, 2)
@@ -174,7 +176,7 @@ def _training_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         lots = scramble(np.repeat(batch["lot"].to_numpy(), counts) + ranges(0, counts))
         has_digit = np.bitwise_or.reduceat(tokens.classes, tokens.starts) & _DIGIT > 0
         unusual = has_digit | (tokens.ends - tokens.starts >= 16)
-        centres = np.flatnonzero((tags == BEGIN) | (lots % np.where(unusual, 4, 512) == 0))
+        centres = np.flatnonzero((tags == BEGIN) | (lots % np.where(unusual, _UNUSUAL_STEP, _PLAIN_STEP) == 0))
         lots, rows = lots[centres], np.searchsorted(tokens.offsets, centres, "right") - 1
         # A window that would leave its text repeats the token that ends it.
         starts = np.maximum(centres - _WINDOW_TOKENS // 4, tokens.offsets[rows])

@@ -155,7 +155,7 @@ def train(
     """Learn from the rows of ``doc_id, text`` that have ``labels`` (``doc_id, toxic``), where ``toxic`` is 0 or 1.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id. They are broadcast, so the corpus is not
-    shuffled. ``penalty`` is the cost of a unit of weight.
+    shuffled. The model weighs the ``max_features`` most telling n-grams, at a ``penalty`` per unit of weight.
 
     Labels with a null are skipped, a null text is empty, and copies of a text count once for each label that they
     have. Without examples of both classes, all texts get the smoothed share of toxic examples, which is 1/4 if there
