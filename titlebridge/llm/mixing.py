@@ -113,7 +113,8 @@ def _slots(spark: SparkSession, sources: pa.Table, block_words: int, shard_block
 
 
 def _identity() -> Column:
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text", "source").alias("version"))
+    """What tells input rows apart, even without an id. It has the type that it gets when stored, to spare a shuffle."""
+    return F.struct("doc_id", F.xxhash64("text", "source")).cast("struct<doc_id: bigint, version: bigint>")
 
 
 def _words_between(start: Column, stop: Column) -> Column:

@@ -126,6 +126,6 @@ def drop_near_duplicates(
     """
     groups = near_duplicates(docs, shingle_words, max_distance)
     leaders = groups.where(F.col("doc_id") == F.col("component_id"))
-    firsts = leaders.groupBy("doc_id").agg(F.min("version").alias("kept"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id")
-    return rows.where(F.col("kept") == text_version("row.text")).dropDuplicates(["doc_id"]).select("row.*")
+    firsts = leaders.groupBy("doc_id").agg(F.min("version").alias("version"))
+    rows = docs.select(F.col("doc_id").cast("long"), text_version(), F.struct("*").alias("row"))
+    return rows.join(firsts, firsts.columns).dropDuplicates(firsts.columns).select("row.*")
