@@ -1,6 +1,8 @@
 """All pages here are made up for the tests."""
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, prose, with_clashing_columns
 from tests.support import frame, rows
@@ -11,6 +13,10 @@ ARTICLE = f"<p>{FIRST}</p><h2>Part two</h2><p>{SECOND}<ul><li>one<li>two</ul><bl
 BLOCKS = ["Headline", FIRST, "Part two", SECOND, "one", "two", "Quite.", THIRD]
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">{prose(number, 2)}</a>' for number in range(30)) + "</ul>"
 COMMENTS = "".join(f'<div class="c{number}"><b>Reader</b><p>{FIRST} {SECOND}</p></div>' for number in range(9))
+POSTS = f'<div><div><a href="/reader">Reader</a>, 3 May</div><p>{FIRST} {SECOND}</p></div>' * 9
+TEASERS = f'<article><h3><a href="/other">Another story</a></h3><p>{SECOND}</p></article>' * 3
+TAGS = "div p h1 h2 article main section li td table title nav button script".split()
+SCRAPS = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["<a href=x>", "Comments", "Yes.", *" <>&'"]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><p>All the news, every day.</p></header><nav>{MENU}</nav>
@@ -30,6 +36,14 @@ LAYOUTS = {
     "flat": f"{MENU}<h1>Headline</h1>{ARTICLE}",
     "teasers": f"""<main><article><h1>Headline</h1>{ARTICLE}<section><article><p>Nice, thanks.</article>
         </section></article><div><article><p>{prose(1, 9)}.</p></article></div><p>Page 1 of 2.</main>""",
+    "only teasers are articles": f'<div class="a"><h1>Headline</h1>{ARTICLE}</div><div class="b">{TEASERS}</div>',
+    "nameless prose around": f"""<div class="a"><p>{FIRST} {SECOND}</div><div class="b"><h1>Headline</h1>{ARTICLE}</div>
+        <div class="c"><h3>About</h3><p>{THIRD} {FIRST}</div><div class="d">{COMMENTS}</div>""",
+    "signed posts inside": f'<div class="a"><h1>Headline</h1>{ARTICLE}<div class="b">{POSTS}</div></div>',
+    "comments under a heading": f"<article><h1>Headline</h1>{ARTICLE}<section><h2>9 Comments</h2>{COMMENTS}</article>",
+    "class of traits": f'<h1>Headline</h1><article class="post has-comments tag-social">{ARTICLE}</article>',
+    "site name as heading": f"""<div class="a"><h1>Site</h1><p>All the news, every day.</div>
+        <div class="b"><h1>Headline</h1>{ARTICLE}</div><div class="c">{COMMENTS}</div>""",
 }
 
 
@@ -39,10 +53,34 @@ def test_the_whole_article_and_nothing_else(layout):
     assert content_blocks(f"{head}<body><!-- <p>no</p> -->{LAYOUTS[layout]}") == BLOCKS
 
 
+def test_a_short_lead_and_a_headline_known_by_the_title_stay_with_the_body():
+    head = '<div class="a"><h2>A made-up headline</h2><p>In short.</p></div>'
+    page = f'<div class="b">{head}<div class="c">{ARTICLE}</div></div><div class="d">{COMMENTS}</div>'
+    found = content_blocks(f"<title>A made-up headline | Site</title>{page}")
+    assert found == ["A made-up headline", "In short.", *BLOCKS[1:]]
+
+
+def test_sections_whose_headings_link_to_themselves_are_no_posts():
+    sections = f'<section><h2><a href="#part">Part</a></h2><p>{SECOND}</section>' * 2
+    assert content_blocks(f"<article><p>{FIRST}{sections}") == [FIRST, "Part", SECOND, "Part", SECOND]
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", "</", '<a b="', "<script>", "<a b= "])
+def test_a_flood_of_unfinished_markup_ends_the_page(unfinished):
+    assert content_blocks("<p>Text." + unfinished * 200_000) == ["Text."]
+
+
+@given(st.lists(st.sampled_from(SCRAPS), max_size=60))
+def test_any_jumble_of_markup_gives_trimmed_blocks(scraps):
+    assert all(block and block == " ".join(block.split()) for block in content_blocks("".join(scraps)))
+
+
 @pytest.mark.parametrize(
     "markup, blocks",
     [
         ("<p> a &amp;amp;\n\tb&#233;&#x1F600;&lt;p&gt; &am </p>", ["a &amp; bé😀<p> &am"]),
+        pytest.param(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;", ["\ufffd A"], id="endless numbers"),
+        ("<P CLASS=a>One<BR/>two<svg/> <SCRIPT>if (a<b) '<p>'</Script >three<!-->.", ["One two three."]),
         ("<p><b>un<i>clo</i>sed<br>line<p>next</b></div></p></p>", ["unclosed line", "next"]),
         ('<p title="a>b">1 < 2, see <a href="x">it</a><span hidden>no</span>.', ["1 < 2, see it."]),
         ('<p>Long enough, surely.<p><a href="x">Link</a>', ["Long enough, surely.", "Link"]),

@@ -3,23 +3,32 @@
 The paragraphs of an article share their path of tags from the root, and are long and well punctuated. So text length
 and punctuation are summed for each path, and fused with their ratios per block into one score. Scores are smoothed over
 the tree of paths, which lets an article's headings, lists and quotes share in the score of its paragraphs. The blocks
-on paths above a threshold are the content. What the markup itself calls a link or page furniture counts for nothing.
+on paths above a threshold are the content.
+
+Comments and sidebars can be as long and as well punctuated as an article. So some paths do not compete: those that the
+markup calls links or page furniture, those of repeated posts with a byline, and those outside the part of the page that
+holds both the headline and a body of text.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from titlebridge.llm import markup
+
 # A path is content if its smoothed score reaches this share of the page's best.
 THRESHOLD = 0.5
 
 # The share of a container's score that reaches the container around it.
 _DECAY = 0.2
+# The text around a headline is a body if it has so many paragraphs, and this share of the best path's score.
+_BODY_PARAGRAPHS, _BODY_SHARE = 2, 1 / 3
+_SHORTEST_HEADLINE = 12
+_LONGEST_BYLINE = 80
 _LONGEST_DATA_CELL = 200
 _MAX_LINK_SHARE = 0.6
 
@@ -29,6 +38,7 @@ _PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption h
 _TABLES = set("table caption thead tbody tfoot tr td th".split())
 _FURNITURE = set("nav aside footer menu dialog search".split())
 _BLOCKS = _PROSE | _TABLES | _FURNITURE | set("div section article main header form fieldset center details".split())
+_POSTS = {"div", "section", "article", "li"}
 _CONTROLS = set("select textarea button label".split())
 _UNSEEN = _CONTROLS | set("title script style noscript template svg canvas object iframe audio video".split())
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr html head body".split())
@@ -42,42 +52,60 @@ _FURNITURE_NAMES = re.compile(
     r"|masthead|footer|contentinfo|side-?bar|complementary|widgets?|related|share|sharing|social|comments?|replies"
     r"|cookies?|consent|notice|alert|dialog|modal|popup|newsletter|subscribe|copyright)(?![a-z])"
 )
+# Classes that tell what an element has or is about, not what it is.
+_TRAIT_NAMES = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S+")
 _HEADER_NAMES = re.compile(r"(?<![a-z])(header|topbar)(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Headings that open the readers' part of a page, in English, German, French and Spanish.
+_COMMENT_HEADING = re.compile(r"[\W\d]*(reader |user )?(comments|replies|kommentare|commentaires|comentarios)[\W\d]*")
+_DATE_OR_SPEAKER = re.compile(r"\d\D+\d|\d \w+ ago|:$")
+_SENTENCE_ENDS = tuple(".!?…。！？")
 _PUNCTUATION = ".,;:!?。，、！？"
 
 
 @dataclass(eq=False, slots=True)
 class _Path:
-    """A path of block elements from the root, with the figures of all text blocks that end it."""
+    """A path of block elements from the root, with the figures of all text blocks that end it.
+
+    ``paragraphs`` are the blocks that end like a sentence. ``elements`` counts the path's elements with any text
+    inside, and ``signed`` those of them that open with a byline and go on.
+    """
 
     parent: "_Path | None"
     tag: str
     suspect: bool = False
     in_article: bool = False
+    headline: bool = False
     children: dict = field(default_factory=dict)
     blocks: int = 0
+    paragraphs: int = 0
     length: int = 0
     punctuation: int = 0
+    elements: int = 0
+    signed: int = 0
     cells: int = 0
 
 
-class _Page(HTMLParser):
+class _Page:
     """The text ``blocks`` of a page in order, each with its path, and all ``paths``, parents first."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.paths, self.blocks = [_Path(None, "body")], []
         self._path, self._open = self.paths[0], Counter()
         self._pieces, self._link_length, self._in_link = [], 0, False
         self._unseen_tag, self._open_unseen = None, Counter()
-        self.feed(html)
-        self.close()
+        self._title, self._bylines, self._first_blocks = [], set(), []
+        for kind, value, attributes in markup.events(html):
+            if kind == markup.TEXT:
+                self._text(value)
+            elif kind == markup.START:
+                self._start(value, attributes)
+            else:
+                self._end(value)
+        while self._path.parent:
+            self._leave()
         self._end_block()
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        # Browsers read ``<![...>`` as a comment, where some versions of the base class raise an error.
-        return self.parse_bogus_comment(start, report)
+        self._mark_headlines()
 
     def _child(self, tag: str, name: str = "", suspect: bool = False) -> _Path:
         parent, step = self._path, (tag, name, suspect)
@@ -86,30 +114,56 @@ class _Page(HTMLParser):
             self.paths.append(parent.children[step])
         return parent.children[step]
 
+    def _mark_headlines(self) -> None:
+        """A headline is a heading of the first rank, or one with which the page's title starts or ends."""
+        title = " ".join("".join(self._title).split())
+        for path, text in self.blocks:
+            if path.tag in _HEADINGS:
+                in_title = len(text) >= _SHORTEST_HEADLINE and (title.startswith(text) or title.endswith(text))
+                path.headline |= path.tag == "h1" or in_title
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
+            is_sentence = text.rstrip("\"'”’»)").endswith(_SENTENCE_ENDS)
+            if len(text) <= _LONGEST_BYLINE and not is_sentence:
+                self._note_label(text)
             path = self._path
             may_be_link = path.tag == "p" or path.tag in _HEADINGS and path.in_article
             if self._link_length > _MAX_LINK_SHARE * len(text) and not may_be_link:
                 path = self._child("a", suspect=True)
             self.blocks.append((path, text))
             path.blocks += 1
+            path.paragraphs += is_sentence and path.tag not in _HEADINGS
             path.length += max(len(text) - self._link_length, 0)
             path.punctuation += sum(map(text.count, _PUNCTUATION))
         self._pieces, self._link_length = [], 0
 
+    def _note_label(self, text: str) -> None:
+        """Record whether a short block is a byline, or a heading that declares its container to hold comments."""
+        path, place = self._path, len(self.blocks)
+        if self._link_length or path.tag not in _HEADINGS and _DATE_OR_SPEAKER.search(text):
+            self._bylines.add(place)
+        elif path.tag in _HEADINGS and self._first_blocks[-2:] == [place, place]:
+            if _COMMENT_HEADING.fullmatch(text.lower()):
+                self._path = path.parent.parent
+                self._path = self._child(path.parent.tag, "comments", suspect=True)
+                self._path = self._child(path.tag)
+
     def _leave(self) -> str:
         self._end_block()
-        tag, self._path, self._in_link = self._path.tag, self._path.parent, False
-        self._open[tag] -= 1
-        return tag
+        left, first = self._path, self._first_blocks.pop()
+        left.elements += first < len(self.blocks)
+        left.signed += first in self._bylines and first + 1 < len(self.blocks)
+        self._path, self._in_link = left.parent, False
+        self._open[left.tag] -= 1
+        return left.tag
 
     def _enter(self, tag: str, attributes: dict) -> None:
         self._end_block()
         while self._path.tag == "p" or self._path.tag in _CLOSES.get(tag, ()):
             self._leave()
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        names = names and re.sub(r"(?<=[a-z])(?=[A-Z])|\d+", " ", names).lower()
+        names = names and re.sub(r"(?<=[a-z])(?=[A-Z])|\d+", " ", _TRAIT_NAMES.sub("", names)).lower()
         is_header = not self._path.in_article and (tag == "header" or _HEADER_NAMES.search(names))
         suspect = bool(is_header or tag == "form" or _is_hidden(attributes) or _FURNITURE_NAMES.search(names))
         if tag == "td":
@@ -118,23 +172,26 @@ class _Page(HTMLParser):
             names += str(self._path.cells)
         self._path = self._child(tag, "" if tag in _PROSE else names, suspect)
         self._path.cells = 0
+        self._first_blocks.append(len(self.blocks))
         self._open[tag] += 1
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _start(self, tag: str, attributes: dict) -> None:
         if self._unseen_tag:
             self._open_unseen[tag] += 1
         elif tag in _BLOCKS:
-            self._enter(tag, dict(attrs))
+            self._enter(tag, attributes)
         elif tag == "br":
             self._pieces.append(" ")
         elif tag == "hr":
             self._end_block()
-        elif tag not in _EMPTY and (tag in _UNSEEN or _is_hidden(dict(attrs))):
+        elif tag not in _EMPTY and (tag in _UNSEEN or _is_hidden(attributes)):
             self._unseen_tag, self._open_unseen = tag, Counter([tag])
         elif tag == "a":
-            self._in_link = "href" in dict(attrs)
+            target = attributes.get("href")
+            # A heading that links to its own place in the page is plain text.
+            self._in_link = target is not None and not (target.startswith("#") and self._path.tag in _HEADINGS)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self._unseen_tag and self._open_unseen[tag]:
             self._open_unseen[tag] -= 1
             if not self._open_unseen[self._unseen_tag]:
@@ -146,10 +203,12 @@ class _Page(HTMLParser):
             while self._leave() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
         if not self._unseen_tag:
             self._pieces.append(data)
             self._link_length += self._in_link * len(data)
+        elif self._unseen_tag == "title":
+            self._title.append(data)
 
 
 def _is_hidden(attributes: dict) -> bool:
@@ -171,20 +230,62 @@ def _is_container(path: _Path, outer: _Path) -> bool:
     return path.tag not in _PROSE and path.tag not in _TABLES
 
 
-def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
-    """The score of each path that has text and may be content."""
-    # A name does not condemn a wrapper around the headline: whole pages sit in forms or in a "with-sidebar".
+def _containers(paths: list[_Path]) -> dict[_Path, _Path]:
+    """The container of each path that is neither page furniture nor part of a thread of posts, parents first."""
+    # A name does not condemn a wrapper around the headline: whole pages sit in forms or in a "sidebar-left".
     wrappers = set()
     for path in reversed(paths):
         if path in wrappers or path.tag in ("h1", "main"):
             wrappers |= {path, path.parent}
-    containers = {paths[0]: paths[0]}
+    containers, after_prose = {paths[0]: paths[0]}, False
     for path in paths[1:]:
-        if path.parent in containers and path.tag not in _FURNITURE and (path in wrappers or not path.suspect):
+        is_thread = after_prose and path.tag in _POSTS and path.signed == path.elements > 1
+        condemned = path.tag in _FURNITURE or (path.suspect or is_thread) and path not in wrappers
+        if path.parent in containers and not condemned:
             containers[path] = path if _is_container(path, containers[path.parent]) else containers[path.parent]
+            after_prose |= path.paragraphs > 0
+    return containers
+
+
+def _around_headline(paths: list[_Path], candidates: list[_Path]) -> list[_Path]:
+    """The candidates in the smallest parts of the page that hold a headline and a body; none if there is no such part.
+
+    An ``article`` element is never taken apart.
+    """
+    scores = Counter({path: _fused(path) for path in candidates if not path.headline})
+    paragraphs = Counter({path: path.paragraphs for path in candidates})
+    least = _BODY_SHARE * max(scores.values(), default=0)
+    headed = {path for path in candidates if path.headline}
+    in_articles, parts, around_parts = set(), set(), set()
+    for path in paths[1:]:
+        if path.parent.tag == "article" or path.parent in in_articles:
+            in_articles.add(path)
+    for path in reversed(paths):
+        scores[path.parent] += scores[path]
+        paragraphs[path.parent] += paragraphs[path]
+        has_body = paragraphs[path] >= _BODY_PARAGRAPHS and scores[path] >= least
+        if path in headed and has_body and path not in in_articles and path not in around_parts:
+            parts.add(path)
+        if path in parts or path in around_parts:
+            around_parts.add(path.parent)
+        if path in headed:
+            headed.add(path.parent)
+    for path in paths:
+        if path.parent in parts:
+            parts.add(path)
+    return [path for path in candidates if path in parts]
+
+
+def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
+    """The score of each path that has text and may be content."""
+    containers = _containers(paths)
     candidates = [path for path in containers if path.blocks]
+    if any(path.headline and path.in_article for path in candidates):
+        candidates = [path for path in candidates if path.in_article]
+    candidates = _around_headline(list(containers), candidates) or candidates
     # Where the markup says which part is the article, nothing outside it competes.
-    candidates = [path for path in candidates if path.in_article] or candidates
+    if any(path.in_article for path in candidates):
+        candidates = [path for path in candidates if path.in_article or path.headline]
     scores = Counter()
     for path in candidates:
         scores[containers[path]] += _fused(path)
@@ -203,10 +304,16 @@ def content_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
     scores = _smoothed_scores(page.paths)
     least = threshold * max(scores.values(), default=0)
     chosen = [path in scores and scores[path] >= least for path, _ in page.blocks]
-    # A headline often stands just outside the container of the text that it leads.
-    for place in range(len(chosen) - 1):
+    # A headline and a lead often stand outside the container of the text that follows.
+    lead = []
+    for place in reversed(range(chosen.index(True) if any(chosen) else 0)):
         path = page.blocks[place][0]
-        chosen[place] |= chosen[place + 1] and path.tag == "h1" and path in scores
+        if path in scores and (path.headline or path.tag == "p" and path.paragraphs):
+            lead.append(place)
+        if path in scores and path.tag in _HEADINGS:
+            for member in lead if path.headline else ():
+                chosen[member] = True
+            break
     return [text for (_, text), keep in zip(page.blocks, chosen) if keep]
 
 
@@ -219,7 +326,7 @@ def main_text(html: Column | str, threshold: float = THRESHOLD) -> Column:
     """
 
     def extract_text(pages: pa.Array) -> pa.Array:
-        markup = ((page.as_py() or b"").decode(errors="replace") for page in pages.cast(pa.large_binary()))
-        return pa.array(["\n\n".join(content_blocks(page, threshold)) for page in markup], pa.string())
+        decoded = ((page.as_py() or b"").decode(errors="replace") for page in pages.cast(pa.large_binary()))
+        return pa.array(["\n\n".join(content_blocks(page, threshold)) for page in decoded], pa.string())
 
     return F.arrow_udf(extract_text, "string")(html)
