@@ -82,6 +82,12 @@ def test_overlapping_secrets_are_masked_once(spark):
     assert rows(masked) == [(1, "é token=[SECRET], [SECRET]"), (2, "clean"), (3, None)]
 
 
+def test_a_huge_text_full_of_secrets_is_learned_from_and_masked(spark):
+    docs = documents(spark, [(1, "é password=abcdef1234 " * 50_000)]).withColumn("spans", pattern_spans("text"))
+    masked = docs.select(redacted("text", secret_scan.train(docs).spans("text")))
+    assert rows(masked) == [("é password=[SECRET] " * 50_000,)]
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_viterbi_and_forward_backward_agree_with_trying_every_tagging(seed):
     generator = np.random.default_rng(seed)

@@ -39,6 +39,7 @@ MAX_WINDOWS = 20_000
 
 _KINDS = [*PATTERNS, TAGGED]
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>"
+_BYTES = pa.large_binary()
 _SLICE_BYTES = 1024 * 1024
 _WINDOW_TOKENS = 24
 # Besides the secrets, one in so many unusual tokens and plain ones is the centre of a window.
@@ -122,7 +123,7 @@ class _Tokens:
 
 def _matches(texts: pa.Array) -> Iterator[tuple[int, int, int, int]]:
     """Row, start, number of the kind and end of all that the patterns find."""
-    raw = texts.cast(pa.large_binary()).fill_null(b"")
+    raw = texts.cast(_BYTES).fill_null(b"")
     for kind, (pattern, group, shortest) in enumerate(PATTERNS.values()):
         # Arrow's automaton passes over the many texts without a match far faster than Python's engine.
         for row in pc.indices_nonzero(pc.match_substring_regex(raw, pattern)).to_pylist():
@@ -224,16 +225,25 @@ class SecretScanner:
 
 
 def redacted(text: Column | str, spans: Column | str, mask: str = "[SECRET]") -> Column:
-    """The text with ``mask`` in place of each span, or run of overlapping spans. A null text stays null."""
+    """The text with ``mask`` in place of each span, or run of overlapping spans.
 
-    def skip(done: Column, span: Column) -> Column:
-        before = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        added = F.when(span["start"] < done["end"], "").otherwise(F.concat(before, F.lit(mask)))
-        masked = F.concat(done["text"], added)
-        return F.struct(masked.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    The spans may come in any order, and null means none. A null text stays null.
+    """
+
+    def masked(whole: str, secrets: list[dict]) -> str:
+        pieces, done = [], 0
+        for start, end in sorted((span["start"], span["end"]) for span in secrets):
+            if start >= done:
+                pieces += [whole[done:start], mask]
+            done = max(done, end)
+        return "".join(pieces) + whole[done:]
+
+    def redact(texts: pa.Array, secrets: pa.Array) -> pa.Array:
+        decoded = (None if raw is None else raw.decode(errors="replace") for raw in texts.cast(_BYTES).to_pylist())
+        pairs = zip(decoded, secrets.to_pylist())
+        return pa.array([masked(whole, own) if whole and own else whole for whole, own in pairs], pa.string())
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(spans, nothing, skip, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    return F.arrow_udf(redact, "string")(text, spans)
 
 
 def train(labelled: DataFrame, max_texts: int = MAX_TEXTS, max_windows: int = MAX_WINDOWS) -> SecretScanner:
@@ -244,10 +254,11 @@ def train(labelled: DataFrame, max_texts: int = MAX_TEXTS, max_windows: int = MA
     so do spans that lie outside their text. A scanner that has seen no secret finds only what the patterns do.
     """
 
-    def fits(span: Column) -> Column:
-        return (span["start"] >= 0) & (span["start"] < span["end"]) & (span["end"] <= F.length("text"))
+    def within(length: Column) -> Column:
+        return F.filter("spans", lambda span: (span.start >= 0) & (span.start < span.end) & (span.end <= length))
 
-    spans = F.coalesce(F.filter("spans", fits), F.array())
+    # Bound to a variable, the length is counted once for a text and not again for each of its spans.
+    spans = F.coalesce(F.transform(F.array(F.length("text")), within)[0], F.array())
     rows = labelled.select("text", spans.alias("spans"), F.xxhash64("text").alias("lot")).dropna(subset="text")
     has_secret = F.size("spans") > 0
     sizes = dict(rows.groupBy(has_secret).agg(F.approx_count_distinct("lot")).collect())
