@@ -57,7 +57,8 @@ def brute_force(records, items, containment):
         for length in set(map(len, windows)):
             for at in range(len(words) - length + 1):
                 for window in contained(words[at : at + length]):
-                    hit, ids = hit | set(range(at, at + length)), ids | windows[window]
+                    hit.update(range(at, at + length))
+                    ids.update(windows[window])
         yield doc_id, len(words), len(hit), sorted(ids - {None})
 
 
@@ -85,6 +86,12 @@ def test_common_shingles_and_a_benchmark_too_large_to_broadcast(spark, monkeypat
     check(spark, list(enumerate(texts[:60])), list(enumerate(texts[60:])), containment)
 
 
+def test_huge_texts_that_are_hit_all_over(spark):
+    records = [(1, "yes no " * 100_000), (2, "a " * 200_000)]
+    found = check(spark, records, [(1, "Yes!"), (2, "a " * 12)])
+    assert rows(found.selectExpr("doc_id", "size(spans)")) == [(1, 100_000), (2, 1)]
+
+
 def test_contaminated_rows_go_and_the_others_keep_their_columns(spark):
     docs = documents(spark, RECORDS)
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))

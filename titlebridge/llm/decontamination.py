@@ -8,7 +8,7 @@ verified word for word. All of it is DataFrame functions; no Python runs on the
 Words are runs of ASCII letters, digits and anything beyond ASCII, with A to Z lower-cased.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlebridge.llm.tables import settle
@@ -65,32 +65,40 @@ def _prefixes(shingles: DataFrame, occurrences: DataFrame) -> DataFrame:
     return prefixes.where(F.col("frequency") > 0).drop("frequency")
 
 
-def _verified(docs: DataFrame, candidates: DataFrame, windows: DataFrame) -> DataFrame:
-    """The candidates whose words bear them out. Each text meets all its candidates in a single row."""
-    claim = F.struct("start", "window_id", "window", "width", "may_lack")
-    claims = candidates.join(windows, "window_id").groupBy(*_ROW).agg(F.collect_list(claim).alias("claims"))
+def _stretches(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``doc_id, version, start, length, stretch``: the words of a document wherever a candidate would lie.
+
+    A text meets its places in one row. They are bounded by its length, however many windows claim each.
+    """
+    places = candidates.groupBy(*_ROW).agg(F.collect_set(F.struct("start", "length")).alias("places"))
     suspects = measure(candidates.select("doc_id").distinct()).narrow(docs, ["doc_id"])
-    texts = suspects.select("doc_id", text_version(), "text").join(claims, _ROW).select(*_ROW, _words(), "claims")
-    start, length, width = F.col("start"), F.size("window"), F.col("width")
+    texts = suspects.select("doc_id", text_version(), "text").join(places, _ROW).select(*_ROW, _words(), "places")
+    stretch = F.slice("words", F.col("start") + 1, F.col("length")).alias("stretch")
+    return texts.select(*_ROW, "words", F.inline("places")).select(*_ROW, "start", "length", stretch)
+
+
+def _verified(docs: DataFrame, candidates: DataFrame, windows: DataFrame) -> DataFrame:
+    """``doc_id, version, window_id, start, stop`` for the candidates whose words bear them out."""
+    claims = _stretches(docs, candidates).join(candidates, [*_ROW, "start", "length"])
+    start, length, width = F.col("start"), F.col("length"), F.col("width")
     lacking = F.filter(
         F.sequence(F.lit(1), length - width + 1),
-        lambda at: F.slice("words", start + at, width) != F.slice("window", at, width),
+        lambda at: F.slice("stretch", at, width) != F.slice("window", at, width),
     )
-    contained = (F.slice("words", start + 1, length) == F.col("window")) | (F.size(lacking) <= F.col("may_lack"))
-    borne_out = texts.select(*_ROW, "words", F.inline("claims")).where(contained)
+    contained = (F.col("stretch") == F.col("window")) | (F.size(lacking) <= F.col("may_lack"))
+    borne_out = claims.join(windows.drop("length"), "window_id").where(contained)
     return borne_out.select(*_ROW, "window_id", "start", (start + length).alias("stop"))
 
 
-def _merged(spans: Column) -> Column:
-    """Join the spans of a sorted array that overlap or touch."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("stop", F.greatest(last["stop"], span["stop"]))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span["start"] <= last["stop"], extended).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(spans, F.array().cast("array<struct<start: int, stop: int>>"), add)
+def _covered(hits: DataFrame) -> DataFrame:
+    """``doc_id, version, spans``: each document's hits in order, joined where they overlap or touch."""
+    in_order = Window.partitionBy(*_ROW).orderBy("start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    longest = hits.groupBy(*_ROW, "start").agg(F.max("stop").alias("stop"))
+    marked = longest.withColumn("opening", F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start")))
+    grouped = marked.select(*_ROW, F.max("opening").over(in_order).alias("start"), "stop")
+    spans = grouped.groupBy(*_ROW, "start").agg(F.max("stop").alias("stop"))
+    return spans.groupBy(*_ROW).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
 
 
 def contamination(
@@ -127,15 +135,13 @@ def contamination(
     start = F.col("at") - F.col("offset")
     fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
     candidates = occurrences.join(_prefixes(shingles, occurrences), "shingle").where(fits)
-    candidates = settle(candidates.select(*_ROW, "window_id", start.alias("start")).distinct())
+    candidates = settle(candidates.select(*_ROW, "window_id", start.alias("start"), "length").distinct())
     hits = settle(_verified(docs, candidates, windows))
 
-    spans = _merged(F.sort_array(F.collect_set(F.struct("start", "stop"))))
-    covered = hits.groupBy(*_ROW).agg(spans.alias("spans"))
     leaked = hits.select(*_ROW, "window_id").distinct().join(items.drop("window"), "window_id")
     leaked = leaked.groupBy(*_ROW).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     lengths = occurrences.where(F.col("at") < 0).groupBy(*_ROW).agg(F.max("n_words").alias("n_words"))
-    report = lengths.join(covered, _ROW, "left").join(leaked, _ROW, "left")
+    report = lengths.join(_covered(hits), _ROW, "left").join(leaked, _ROW, "left")
     report = report.withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "item_ids")})
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return report.select(*_ROW, "n_words", n_hit.alias("n_hit"), "spans", "item_ids")
