@@ -71,3 +71,9 @@ def test_no_words(spark, records):
     result = mixed(spark, records)
     assert rows(result.usage()) == [(1, None, 0, 0, 0, 0)] * len(records)
     assert rows(result.blocks()) == rows(result.documents()) == []
+
+
+def test_a_row_that_is_repeated_very_often_is_taken_as_often(spark):
+    docs = documents(spark, [(7, "same two", "a")] * 50_000 + [(8, "other", "a")])
+    taken = mix(docs, {"a": 1}).documents()
+    assert rows(taken.groupBy("doc_id", "text").count()) == [(7, "same two", 50_000), (8, "other", 1)]

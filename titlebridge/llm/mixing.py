@@ -141,10 +141,13 @@ class Mix:
         return used.select("identity.doc_id", "source", "size", "source_size", "target", "taken")
 
     def _with_rows(self, uses: DataFrame, *columns: str) -> DataFrame:
-        """Add the input ``row`` and its ``words`` to each use of it. A text is shuffled and split only once."""
+        """Add the input ``row`` and its ``words`` to each use of it. A text is shuffled and split only once.
+
+        Uses are listed for each copy of a repeated row apart, so no list outgrows the pieces of one text.
+        """
         rows = self.docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
-        listed = uses.groupBy("identity").agg(F.collect_list(F.struct(*columns)).alias("uses"))
-        used = rows.join(listed, "identity").dropDuplicates(["identity"])
+        listed = uses.groupBy("identity", "first_word").agg(F.collect_list(F.struct(*columns)).alias("uses"))
+        used = listed.join(rows.dropDuplicates(["identity"]), "identity")
         return used.withColumn("words", words("row.text")).select("row", "words", F.inline("uses"))
 
     def blocks(self) -> DataFrame:
