@@ -1,6 +1,8 @@
 """Small corpora for the tests. All their text is made up."""
 
 import re
+from collections.abc import Callable
+from itertools import combinations
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
 
@@ -14,7 +16,7 @@ DOCUMENTS = "doc_id BIGINT, text STRING, source STRING"
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "words version at row size start stop spans score label lot part shard block name identity kept id rank count "
-    "fingerprint window length n_words"
+    "fingerprint window length n_words bucket component path depth place number key"
 ).split()
 
 
@@ -34,6 +36,22 @@ def lower(text: str | None) -> str:
     return (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
 
 
+def shingles(text: str | None, size: int) -> list[str]:
+    """The runs of so many lower-cased words; a shorter text is its only one."""
+    words = split(lower(text))
+    return [" ".join(words[start : start + size]) for start in range(max(len(words) - size + 1, bool(words)))]
+
+
+def components(values: dict, linked: Callable) -> dict:
+    """For each key, the smallest that a chain of ``linked`` values leads to, by comparing all pairs."""
+    names = {key: key for key in values}
+    for one, other in combinations(values, 2):
+        if names[one] != names[other] and linked(values[one], values[other]):
+            merged = names[one], names[other]
+            names = {key: min(merged) if name in merged else name for key, name in names.items()}
+    return names
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("clash") for name in CLASHING_NAMES if name not in rows.columns})
 

@@ -7,30 +7,30 @@ from titlebridge.llm.impact_search import Shard, build_index, search
 
 
 def vectors(spark, records, id_column="vec_id"):
-    return with_clashing_columns(frame(spark, f"{id_column} BIGINT, vector ARRAY<BIGINT>", records))
+    return with_clashing_columns(frame(spark, f"{id_column} BIGINT, vector ARRAY<DOUBLE>", records))
 
 
 @pytest.mark.parametrize("largest", [1, 300, 10**8])
 def test_a_shard_answers_exactly_even_among_ties(largest):
     matrix = np.random.default_rng(largest).integers(-largest, largest + 1, (600, 12))
     matrix[::3] = matrix[0]
-    shard = Shard.build(np.arange(600), matrix)
+    shard = Shard.build(np.arange(600), matrix.astype(float))
     for query in [*matrix[:40], -matrix[0], 0 * matrix[0]]:
         expected = np.argsort(-(matrix @ query), kind="stable")[:10]
-        ids, scores = shard.best(query, 10)
+        ids, scores = shard.best(query.astype(float), 10)
         assert ids.tolist() == expected.tolist() and scores.tolist() == (matrix[expected] @ query).tolist()
 
 
 def test_the_proof_spares_most_vectors_the_rescoring():
-    matrix = np.random.default_rng(0).normal(0, 128, (5000, 64)).astype(np.int64)
+    matrix = np.random.default_rng(0).normal(0, 128, (5000, 64)).round()
     shard = Shard.build(np.arange(5000), matrix)
     assert all(len(shard.possible_members(query, 10)) <= 5000 / 8 for query in matrix[:10])
 
 
 def test_odd_rows_over_many_shards_and_blocks(spark):
     usable = dict(enumerate(np.random.default_rng(1).integers(-3, 4, (200, 5)).tolist()))
-    usable |= {-1: [], 201: [9], 202: [1] * 7, 203: [0, 5]}
-    odd = [(None, [9] * 5), (204, None), (205, [1, None]), (206, [2**40] * 5), (203, [1, 5]), (201, [9])]
+    usable |= {-1: [], 201: [9], 202: [1] * 7, 203: [0, 5], 206: [2**40] * 5}
+    odd = [(None, [9] * 5), (204, None), (205, [1, None]), (207, [float("inf")]), (203, [1, 5]), (201, [9])]
     records = [*usable.items(), *odd]
     index = build_index(vectors(spark, records), shard_postings=100)
     found = search(index, vectors(spark, records, "query_id"), k=3, skip_own_id=True, block_queries=64)
@@ -46,3 +46,21 @@ def test_fewer_vectors_than_wanted(spark, stored, asked, expected):
     records = [(7, [2, -3])]
     found = search(build_index(vectors(spark, records * stored)), vectors(spark, records * asked, "query_id"))
     assert rows(found) == expected
+
+
+def test_small_blocks_of_queries_move_neither_the_index_nor_themselves(spark, capsys):
+    records = list(enumerate(np.random.default_rng(2).integers(-50, 50, (300, 4)).tolist()))
+    index, asked = build_index(vectors(spark, records)), vectors(spark, records, "query_id")
+    found = search(index, asked, block_queries=5)
+    found.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert len(shuffles) == 1 and "hashpartitioning(query_id" in shuffles[0]
+    assert rows(found) == rows(search(index, asked))
+
+
+def test_only_a_score_that_is_returned_has_to_fit_a_long(spark):
+    index = build_index(vectors(spark, [(1, [2.0**100, -(2.0**100), 3]), (2, [-(2.0**100)])]))
+    asked = vectors(spark, [(0, [1, 1, 5])], "query_id")
+    assert rows(search(index, asked, k=1)) == [(0, 1, 1, 15)]
+    with pytest.raises(Exception, match="does not fit 64 bits"):
+        rows(search(index, asked, k=2))

@@ -5,51 +5,41 @@ quantised component. A query processes the segments of all dimensions together,
 What it has seen, plus the most that the remaining segments could add, bounds each vector's score from above. It stops
 only once that bound proves all but a few vectors to lie below k exact scores, and rescores those few exactly.
 
-Queries travel in blocks, and each block meets each shard in a task of bounded size.
+A search leaves the shards where they are stored, and streams blocks of queries past them from the shared folder.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.llm.arrays import list_array, offsets_of, ranges, run_offsets
-from titlebridge.llm.tables import settle
+from titlebridge.llm.arrays import offsets_of, ranges, run_offsets
+from titlebridge.llm.vectors import (
+    BLOCK_QUERIES,
+    SHARD_COMPONENTS,
+    Blocks,
+    checked,
+    exact_products,
+    matrix_of,
+    score_column,
+    usable,
+    with_width,
+    write_queries,
+    write_shards,
+)
 from titlebridge.operators.ranking import top_k
-from titlebridge.session import cores
 
 IMPACT_LEVELS = 64
-SHARD_POSTINGS = 1_000_000
-BLOCK_QUERIES = 1024
 
 # After these shares of a shard's postings, a query tries to prove that it can stop.
 _CHECKPOINTS = (0.5, 0.65, 0.8, 0.9)
 # Rescoring this share of a shard's vectors is cheaper than going on to the next checkpoint.
 _RESCORED_SHARE = 1 / 8
 
-_SHARD_COLUMNS = "ids", "components", "postings", "offsets", "dimensions", "lowest", "highest"
-_HITS = pa.schema(dict.fromkeys(["query_id", "vec_id", "score"], pa.int64()))
-
-
-def _usable(rows: DataFrame, id_column: str) -> DataFrame:
-    vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
-    return vectors.where(F.col("id").isNotNull() & (squared_length < 2.0**62))
-
-
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in order and the smallest vector of each, padded with zeros to one length."""
-    ids, vectors = rows["id"].to_numpy(), rows["vector"].combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(ids), lengths.max(initial=1)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    order = np.lexsort([*matrix.T[::-1], ids])
-    firsts = order[run_offsets(ids[order])[:-1]]
-    return ids[firsts], matrix[firsts]
-
 
 @dataclass(frozen=True)
 class Shard:
@@ -72,16 +62,24 @@ class Shard:
         dimensions, members = np.nonzero(matrix.T)
         values = matrix[members, dimensions]
         steps = 2 * np.abs(matrix).max(axis=0) // IMPACT_LEVELS + 1
-        segments = dimensions * IMPACT_LEVELS + values // steps[dimensions]
+        segments = dimensions * 2 * IMPACT_LEVELS + (values // steps[dimensions]).astype(np.int64)
         order = np.argsort(segments, kind="stable")
         offsets, values = run_offsets(segments[order]), values[order]
         bounds = (extreme.reduceat(values, offsets[:-1]) for extreme in (np.minimum, np.maximum))
-        return cls(ids, matrix.ravel(), members[order], offsets, dimensions[order[offsets[:-1]]], *bounds)
+        postings = members[order].astype(np.int32)
+        return cls(ids, matrix.ravel(), postings, offsets, dimensions[order[offsets[:-1]]], *bounds)
 
     @property
     def matrix(self) -> np.ndarray:
         return self.components.reshape(len(self.ids), -1)
 
+    @cached_property
+    def norms(self) -> np.ndarray:
+        return np.linalg.norm(self.matrix, axis=1)
+
+    def _scores(self, places: np.ndarray, query: np.ndarray) -> np.ndarray:
+        return exact_products(self.matrix[places], self.norms[places], query)
+
     def possible_members(self, query: np.ndarray, k: int) -> np.ndarray:
         """The places of vectors among which the ``k`` best, and all that tie with them, are proven to be."""
         if len(self.ids) <= k:
@@ -102,7 +100,7 @@ class Shard:
             to_gain = np.zeros(len(query))
             np.maximum.at(to_gain, self.dimensions[waiting], gains[waiting])
             leaders = np.argpartition(seen, -k)[-k:]
-            possible = np.flatnonzero(seen + to_gain.sum() + rounding >= (self.matrix[leaders] @ query).min())
+            possible = np.flatnonzero(seen + to_gain.sum() + rounding >= float(self._scores(leaders, query).min()))
             if len(possible) <= max(k, _RESCORED_SHARE * len(seen)):
                 break
             done = stop
@@ -110,61 +108,52 @@ class Shard:
 
     def best(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the ``k`` best vectors, ties going to the smaller id."""
-        width = self.matrix.shape[1]
-        query = np.pad(query[:width], (0, max(width - len(query), 0)))
         possible = self.possible_members(query, k)
-        scores = self.matrix[possible] @ query
+        scores = self._scores(possible, query)
         chosen = np.argsort(-scores, kind="stable")[:k]
         return self.ids[possible[chosen]], scores[chosen]
 
 
-def build_index(vectors: DataFrame, shard_postings: int = SHARD_POSTINGS) -> DataFrame:
-    """Index every row of ``vec_id, vector``, where a vector is an array of integers. Returns a row per shard.
+def build_index(rows: DataFrame, shard_postings: int = SHARD_COMPONENTS) -> Blocks:
+    """Index every row of ``vec_id, vector``, where a vector is an array of whole numbers of any size.
 
-    Rows with a null id, vector or component take no part, nor do vectors of length 2 ** 31 or more, whose products
-    could overflow. Missing components count as 0. Of rows that share an id, the smallest vector counts, once. Other
-    columns are ignored. The same holds for the queries of :func:`search`.
+    Rows with a null id or vector, or a null or non-finite component, take no part. Missing components count as 0. Of
+    rows that share an id, the smallest vector counts, once. Other columns are ignored. The same holds for the queries
+    of :func:`search`.
     """
 
-    def index_shard(rows: pa.Table) -> pa.Table:
-        arrays = vars(Shard.build(*_matrix(rows)))
-        lists = {name: list_array([0, len(values)], values) for name, values in arrays.items()}
-        return pa.table({"shard": rows["shard"][:1]} | lists)
+    def index_shard(shard: pa.Table) -> dict[str, np.ndarray]:
+        return vars(Shard.build(shard["id"].to_numpy(), matrix_of(shard)))
 
-    postings = vectors.agg(F.count("*") * F.max(F.size("vector"))).first()[0] or 0
-    shards = max(ceil(postings / shard_postings), cores(vectors.sparkSession))
-    dealt = _usable(vectors, "vec_id").distinct().withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
-    schema = ", ".join(["shard BIGINT", *(f"{name} ARRAY<BIGINT>" for name in _SHARD_COLUMNS)])
-    return settle(dealt.groupBy("shard").applyInArrow(index_shard, schema))
+    return write_shards(usable(rows, "vec_id"), index_shard, shard_postings)
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 10, skip_own_id: bool = False, block_queries: int = BLOCK_QUERIES
+    index: Blocks, queries: DataFrame, k: int = 10, skip_own_id: bool = False, block_queries: int = BLOCK_QUERIES
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` greatest inner products of each ``query_id, vector``, or all.
 
-    Ties go to the smaller ``vec_id``. With ``skip_own_id``, no query finds the vector that has its id.
+    Ties go to the smaller ``vec_id``. With ``skip_own_id``, no query finds the vector that has its id. It is an error
+    if a score that is to be returned does not fit 64 bits.
     """
 
-    def search_shard(stored: pa.Table, block: pa.Table) -> pa.Table:
-        hits = []
-        if len(stored) and len(block):
-            shard = Shard(*(stored[name][0].values.to_numpy() for name in _SHARD_COLUMNS))
-            for query_id, query in zip(*_matrix(block)):
-                ids, scores = shard.best(query, k + skip_own_id)
-                hits.append(pa.record_batch([np.full(len(ids), query_id), ids, scores], _HITS))
-        return pa.Table.from_batches(hits, _HITS).combine_chunks()
-
-    def numbers_below(count: int):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    asked = settle(_usable(queries, "query_id").distinct())
-    blocks, shards = max(ceil(asked.count() / block_queries), 1), (index.agg(F.max("shard")).first()[0] or 0) + 1
-    asked = asked.select("*", F.pmod(F.xxhash64("id"), blocks).alias("block"), numbers_below(shards).alias("shard"))
-    meetings = index.withColumn("block", numbers_below(blocks)).groupBy("shard", "block")
-    hits = meetings.cogroup(asked.groupBy("shard", "block"))
-    hits = hits.applyInArrow(search_shard, "query_id BIGINT, vec_id BIGINT, score BIGINT")
-    if skip_own_id:
-        hits = hits.where(F.col("query_id") != F.col("vec_id"))
-    ranked = top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    def query_arrays(block: pa.Table) -> dict[str, np.ndarray]:
+        return {"ids": block["id"].to_numpy(), "components": matrix_of(block).ravel()}
+
+    def hits_of(shard: Shard, query_id: int, query: np.ndarray) -> tuple[np.ndarray, ...]:
+        ids, scores = shard.best(query, k + skip_own_id)
+        kept = np.flatnonzero((ids != query_id) | (not skip_own_id))[:k]
+        return np.full(len(kept), query_id), ids[kept], scores[kept]
+
+    def search_shard(stored: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        shard = Shard(**stored)
+        for block in blocks:
+            asked = with_width(block["components"].reshape(len(block["ids"]), -1), shard.matrix.shape[1])
+            hits = [hits_of(shard, *query) for query in zip(block["ids"], asked)]
+            query_ids, ids, scores = map(np.concatenate, zip(*hits))
+            yield pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": score_column(scores)})
+
+    blocks = write_queries(usable(queries, "query_id"), query_arrays, block_queries)
+    found = index.flat_map(queries.sparkSession, search_shard, "query_id BIGINT, vec_id BIGINT, score BIGINT")
+    ranked = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", checked("score"))

@@ -5,21 +5,25 @@ The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic),
 """
 
 import os
+from fractions import Fraction
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from titlebridge.llm import impact_search, ngram_model, secret_scan, toxicity
+from titlebridge.llm import impact_search, minhash, ngram_model, secret_scan, toxicity
 from titlebridge.llm.decontamination import contamination
+from titlebridge.llm.digests import id_digests
 from titlebridge.llm.html_extraction import main_text
 from titlebridge.llm.mixing import mix
 from titlebridge.llm.ngram_model import NgramModel
+from titlebridge.llm.prefix_trie import PrefixTrie
 from titlebridge.llm.secret_scan import PATTERNS, TAGGED, pattern_spans
 from titlebridge.llm.simhash import near_duplicates
 from titlebridge.llm.substring_dedup import remove_repeats
 from titlebridge.llm.tables import read_table
 from titlebridge.llm.token_files import TokenFiles
+from titlebridge.llm.vectors import quantised
 from titlebridge.llm.words import words
 from titlebridge.scratch import scratch_path
 
@@ -45,6 +49,14 @@ def token_report(docs: DataFrame, folder: str | None = None, tokenizer_folder: s
     return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, with a byte counted as a token, and a digest of the conversations that end at each."""
+    passed = trie.nodes.where(F.col("end_id").isNull()).withColumn("sha256", F.sha2(F.lit(""), 256))
+    nodes = trie.nodes.join(id_digests(trie.ends.select("end_id", "conv_id")), "end_id").unionByName(passed)
+    figures = "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"
+    return nodes.select(*figures, F.col("saved_bytes").alias("saved_tokens"), F.col("sha256").alias("ends_sha256"))
+
+
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to passages that an earlier one holds, and a digest of the words it keeps."""
     kept = F.sha2(F.array_join(words("text"), " "), 256).alias("kept_sha256")
@@ -76,13 +88,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the greatest inner product in units of 1/1024 squared."""
-
-    def quantised(component: Column) -> Column:
-        scaled = component.cast("double") * 1024
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
-
-    embeddings = read_table(spark, sf_dir, "embeddings")
-    vectors = embeddings.select("vec_id", F.transform("embedding", quantised).alias("vector"))
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", quantised("embedding", 1024).alias("vector"))
     asked = vectors.where(F.col("vec_id") % 100 == 0).withColumnRenamed("vec_id", "query_id")
     return impact_search.search(impact_search.build_index(vectors), asked, k=10, skip_own_id=True)
 
@@ -134,3 +140,9 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint, and the smallest id in its group of near duplicates."""
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return near_duplicates(read_table(spark, sf_dir, "documents")).select("doc_id", fingerprint, "component_id")
+
+
+def minhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, which share 85% of their three-word shingles, and the one to keep."""
+    groups = minhash.near_duplicates(read_table(spark, sf_dir, "documents"), 3, Fraction(85, 100))
+    return groups.drop("version").withColumn("kept", F.col("doc_id") == F.col("component_id"))
