@@ -1,12 +1,18 @@
-"""All pages here are made up for the tests."""
+"""Apart from the sample pages, all pages here are made up for the tests."""
 
+import re
+from html import unescape
+from math import sqrt
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG_TEXT, prose, with_clashing_columns
-from tests.support import frame, rows
-from titlebridge.llm.html_extraction import content_blocks, main_text
+from tests.support import frame, rows, sample_folder
+from titlebridge.llm.html_extraction import ScoredPage, content_blocks, main_text
+from titlebridge.llm.page_tree import Page
 
 FIRST, SECOND, THIRD = (", ".join(prose(seed + part, 12) for part in range(4)) + "." for seed in (10, 20, 30))
 ARTICLE = f"<p>{FIRST}</p><h2>Part two</h2><p>{SECOND}<ul><li>one<li>two</ul><blockquote>Quite.</blockquote><p>{THIRD}"
@@ -41,6 +47,10 @@ LAYOUTS = {
         <div class="c"><h3>About</h3><p>{THIRD} {FIRST}</div><div class="d">{COMMENTS}</div>""",
     "signed posts inside": f'<div class="a"><h1>Headline</h1>{ARTICLE}<div class="b">{POSTS}</div></div>',
     "comments under a heading": f"<article><h1>Headline</h1>{ARTICLE}<section><h2>9 Comments</h2>{COMMENTS}</article>",
+    "comments in any language": f"<article><h1>Headline</h1>{ARTICLE}<section><h2>Komentáře</h2>{COMMENTS}</article>",
+    "comments without a wrapper": f"<article><h1>Headline</h1>{ARTICLE}<h2>コメント</h2>{POSTS}</article>",
+    "nothing but divs": f"<div>{MENU}</div><div><h1>Headline</h1>{ARTICLE}</div><div><p>All rights reserved.</div>",
+    "flat with links below": f"<h1>Headline</h1>{ARTICLE}{MENU}",
     "class of traits": f'<h1>Headline</h1><article class="post has-comments tag-social">{ARTICLE}</article>',
     "site name as heading": f"""<div class="a"><h1>Site</h1><p>All the news, every day.</div>
         <div class="b"><h1>Headline</h1>{ARTICLE}</div><div class="c">{COMMENTS}</div>""",
@@ -53,6 +63,80 @@ def test_the_whole_article_and_nothing_else(layout):
     assert content_blocks(f"{head}<body><!-- <p>no</p> -->{LAYOUTS[layout]}") == BLOCKS
 
 
+@pytest.fixture(scope="module")
+def sample_pages():
+    """Each sample page with the blocks of its article element."""
+    pages = pq.read_table(f"{sample_folder('sf0.1')}/pages.parquet")["html"].to_pylist()
+    articles = (re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", page)[1]) for page in pages)
+    words = ([unescape(re.sub("<[^>]*>", " ", block)).split() for block in article] for article in articles)
+    return {page: [" ".join(block) for block in article if block] for page, article in zip(pages, words)}
+
+
+def without_hints(page):
+    return re.sub(r"<(/?)(article|nav|aside|footer)>", r"<\1div>", re.sub(' class="[^"]*"', "", page))
+
+
+def test_sample_pages_come_out_exactly_even_with_no_hint_in_their_markup(sample_pages):
+    for page, blocks in sample_pages.items():
+        assert content_blocks(page) == content_blocks(without_hints(page)) == blocks
+
+
+def test_it_is_the_threshold_that_keeps_furniture_out(sample_pages):
+    for page, blocks in sample_pages.items():
+        assert blocks not in (content_blocks(page, threshold=0), content_blocks(without_hints(page), threshold=0))
+
+
+def test_a_path_scores_by_its_length_and_punctuation_in_all_and_per_block():
+    page = Page('<div><p>One, two.</p><h2>Three</h2></div><div><p>Four! <a href="x">five</a></p></div>')
+    scores, (paragraph, heading, other_paragraph) = ScoredPage(page).paths, (block.element for block in page.blocks)
+    assert paragraph.path == other_paragraph.path
+    assert scores == pytest.approx({paragraph.path: (15 * 15 / 2 * 4 * 4 / 2) ** 0.25, heading.path: sqrt(5)})
+
+
+def labelled(tag, *labels):
+    markup = "".join(f"<{tag}>{label}<p>{SECOND}</p></{tag}>" for label in labels)
+    return markup, [block for label in labels for block in (re.sub("<[^>]*>", "", label), SECOND)]
+
+
+PASSAGES = {
+    "steps": (f"<ol>{labelled('li', 'Step one:', 'Step two:')[0]}</ol>", labelled("li", "Step one:", "Step two:")[1]),
+    "bold steps": (f"<ol>{labelled('li', '<b>Mix</b>', '<b>Bake</b>')[0]}</ol>", labelled("li", "Mix", "Bake")[1]),
+    "nested lists": ("<ul><li>Fruit:<ul><li>fig</ul><li>Nuts:<ul><li>pecan</ul></ul>", ["Fruit:", "fig", "Nuts:", "pecan"]),
+    "interview": labelled("div", "<b>Question:</b>", "<div>Answer:</div>"),
+    "years": labelled("div", "<div>1914-1918</div>", "<div>1939-1945</div>"),
+    "linked items": ('<ul><li><a href="a">One</a><li><a href="b">Two</a></ul>', ["One", "Two"]),
+    "linked cell": ('<table><tr><td><a href="a">One</a><td>1</table>', ["One", "1"]),
+    "inline advert": ('<p>Read <span class="ad">Buy <span>now</span>!</span> on.</p>', ["Read on."]),
+    "coloured code": ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
+    "buttons": ('<div><a href="a">Tell</a> <a href="b">Print</a></div><p class="ad">Buy now.</p>', []),
+} | {
+    name: (f'<section id="{name}"><h2>Part</h2><p>In brief.</section>', ["Part", "In brief."])
+    for name in ("related-work", "social-history", "market-share")
+}
+
+
+@pytest.mark.parametrize("passage", PASSAGES)
+@pytest.mark.parametrize("opening", ['<article class="post social-policy"><h2>', '<div class="a"><h1>'])
+@pytest.mark.parametrize("ending", [[], [THIRD]], ids=["last", "within"])
+def test_no_passage_of_an_article_is_lost_and_no_advert_kept(passage, opening, ending):
+    markup, blocks = PASSAGES[passage]
+    page = f"<div>{MENU}</div>{opening}Headline</h1></h2><p>{FIRST}</p>{markup}<p>{''.join(ending)}"
+    assert content_blocks(page) == ["Headline", FIRST, *blocks, *ending]
+
+
+@pytest.mark.parametrize("names", [("", ""), ("text", "text"), ("intro", "rest")])
+@pytest.mark.parametrize("advert", ['<div class="ad"><p>Buy now, pay later!</p></div>', "<div>Buy now!</div>"])
+@pytest.mark.parametrize("paragraphs", [1, 4, 40])
+def test_a_body_goes_on_after_an_advert(names, advert, paragraphs):
+    halves = f"<h1>Headline</h1><p>{FIRST}<p>{SECOND}", f"<p>{THIRD}" * paragraphs
+    page = advert.join(f'<div class="{name}">{half}</div>' for name, half in zip(names, halves))
+    assert content_blocks(page) == ["Headline", FIRST, SECOND, *[THIRD] * paragraphs]
+
+
+def test_a_name_alone_deletes_no_prose():
+    assert content_blocks(f'<div class="sidebar"><p>{FIRST}<p>{SECOND}</div><div>Fin</div>') == [FIRST, SECOND]
+
+
 def test_a_short_lead_and_a_headline_known_by_the_title_stay_with_the_body():
     head = '<div class="a"><h2>A made-up headline</h2><p>In short.</p></div>'
     page = f'<div class="b">{head}<div class="c">{ARTICLE}</div></div><div class="d">{COMMENTS}</div>'

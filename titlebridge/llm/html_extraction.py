@@ -1,328 +1,254 @@
 """The main text of web pages, by tag-path ratios (Wu, Li, Hu and Wu, 2013).
 
-The paragraphs of an article share their path of tags from the root, and are long and well punctuated. So text length
-and punctuation are summed for each path, and fused with their ratios per block into one score. Scores are smoothed over
-the tree of paths, which lets an article's headings, lists and quotes share in the score of its paragraphs. The blocks
-on paths above a threshold are the content.
-
-Comments and sidebars can be as long and as well punctuated as an article. So some paths do not compete: those that the
-markup calls links or page furniture, those of repeated posts with a byline, and those outside the part of the page that
-holds both the headline and a body of text.
+The paragraphs of an article share their path of tags from the root, and are long and well punctuated. So:
+
+1. Text length, links left out, and punctuation are summed for each path, and *fused* with their ratios per block.
+2. The score is *weighed* by what else speaks against the text: a name for page furniture, the shape of a thread of
+   posts, the lack of any text element around it, or its distance from the part of the page that has the headline.
+3. Scores are *smoothed*. The paths that meet in one box, such as a ``div``, add up, and a box hands its score to those
+   inside it. Headings, lists, tables and short sections so share in the score of the paragraphs around them.
+4. What reaches a *threshold* is the content.
+
+Only hidden elements, and those that HTML itself defines as furniture, score nothing. A name merely lowers a score.
 """
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
+from collections import Counter, defaultdict
+from dataclasses import dataclass
+from itertools import accumulate
+from math import sqrt
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from titlebridge.llm import markup
+from titlebridge.llm.page_tree import HEADINGS, PROSE, Block, Element, Furniture, Page
 
-# A path is content if its smoothed score reaches this share of the page's best.
+# Text is content if its smoothed score reaches this share of the page's best.
 THRESHOLD = 0.5
 
-# The share of a container's score that reaches the container around it.
-_DECAY = 0.2
-# The text around a headline is a body if it has so many paragraphs, and this share of the best path's score.
+# The weights of what looks like furniture or a reader's post, of text outside any text element, and of each step away
+# from the headline's part of the page.
+_DOUBTFUL, _BARE, _AWAY = 0.1, 0.2, 1 / 3
+
+# The text around a headline is a body if it has so many paragraphs, and this share of the best paragraphs' score.
 _BODY_PARAGRAPHS, _BODY_SHARE = 2, 1 / 3
 _SHORTEST_HEADLINE = 12
-_LONGEST_BYLINE = 80
-_LONGEST_DATA_CELL = 200
-_MAX_LINK_SHARE = 0.6
-
-# Elements by the part that they play in a page. All others are inline, and belong to the block around them.
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_PROSE = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption hgroup address summary".split())
-_TABLES = set("table caption thead tbody tfoot tr td th".split())
-_FURNITURE = set("nav aside footer menu dialog search".split())
-_BLOCKS = _PROSE | _TABLES | _FURNITURE | set("div section article main header form fieldset center details".split())
-_POSTS = {"div", "section", "article", "li"}
-_CONTROLS = set("select textarea button label".split())
-_UNSEEN = _CONTROLS | set("title script style noscript template svg canvas object iframe audio video".split())
-_EMPTY = set("area base br col embed hr img input link meta param source track wbr html head body".split())
-# For elements whose end tag may be left out: the open elements that their start closes.
-_CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_CLOSES |= {"tr": {"td", "th", "tr"}}
-
-# Words by which classes, ids and roles announce page furniture.
-_FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|menubar|breadcrumbs?|pagination"
-    r"|masthead|footer|contentinfo|side-?bar|complementary|widgets?|related|share|sharing|social|comments?|replies"
-    r"|cookies?|consent|notice|alert|dialog|modal|popup|newsletter|subscribe|copyright)(?![a-z])"
-)
-# Classes that tell what an element has or is about, not what it is.
-_TRAIT_NAMES = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S+")
-_HEADER_NAMES = re.compile(r"(?<![a-z])(header|topbar)(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# Headings that open the readers' part of a page, in English, German, French and Spanish.
-_COMMENT_HEADING = re.compile(r"[\W\d]*(reader |user )?(comments|replies|kommentare|commentaires|comentarios)[\W\d]*")
-_DATE_OR_SPEAKER = re.compile(r"\d\D+\d|\d \w+ ago|:$")
-_SENTENCE_ENDS = tuple(".!?…。！？")
+_DATE = re.compile(r"\d\D+\d|\d \w+ ago")
 _PUNCTUATION = ".,;:!?。，、！？"
 
 
-@dataclass(eq=False, slots=True)
-class _Path:
-    """A path of block elements from the root, with the figures of all text blocks that end it.
-
-    ``paragraphs`` are the blocks that end like a sentence. ``elements`` counts the path's elements with any text
-    inside, and ``signed`` those of them that open with a byline and go on.
-    """
+@dataclass(slots=True)
+class _Figures:
+    """The sums over some blocks."""
 
-    parent: "_Path | None"
-    tag: str
-    suspect: bool = False
-    in_article: bool = False
-    headline: bool = False
-    children: dict = field(default_factory=dict)
     blocks: int = 0
-    paragraphs: int = 0
     length: int = 0
     punctuation: int = 0
-    elements: int = 0
-    signed: int = 0
-    cells: int = 0
-
-
-class _Page:
-    """The text ``blocks`` of a page in order, each with its path, and all ``paths``, parents first."""
-
-    def __init__(self, html: str):
-        self.paths, self.blocks = [_Path(None, "body")], []
-        self._path, self._open = self.paths[0], Counter()
-        self._pieces, self._link_length, self._in_link = [], 0, False
-        self._unseen_tag, self._open_unseen = None, Counter()
-        self._title, self._bylines, self._first_blocks = [], set(), []
-        for kind, value, attributes in markup.events(html):
-            if kind == markup.TEXT:
-                self._text(value)
-            elif kind == markup.START:
-                self._start(value, attributes)
-            else:
-                self._end(value)
-        while self._path.parent:
-            self._leave()
-        self._end_block()
-        self._mark_headlines()
-
-    def _child(self, tag: str, name: str = "", suspect: bool = False) -> _Path:
-        parent, step = self._path, (tag, name, suspect)
-        if step not in parent.children:
-            parent.children[step] = _Path(parent, tag, suspect, parent.in_article or tag in ("article", "main"))
-            self.paths.append(parent.children[step])
-        return parent.children[step]
-
-    def _mark_headlines(self) -> None:
+
+    def add(self, length: int, punctuation: int) -> None:
+        self.blocks += 1
+        self.length += length
+        self.punctuation += punctuation
+
+    def fused(self) -> float:
+        """The geometric mean of text length and punctuation, each in all and per block."""
+        return sqrt(self.length * (self.punctuation + 1) / self.blocks)
+
+
+class _Sums:
+    """A figure of each block, summed over any element."""
+
+    def __init__(self, figures):
+        self._before = list(accumulate(figures, initial=0))
+
+    def __getitem__(self, element: Element) -> float:
+        return self.between(element.first, element.stop)
+
+    def between(self, first: int, stop: int) -> float:
+        return self._before[stop] - self._before[first]
+
+
+def _is_signed(element: Element, blocks: list[Block]) -> bool:
+    """Whether an element opens with a byline and goes on. A label that ends in a colon introduces text instead."""
+    if element.tag not in ("div", "section", "article", "li") or element.stop - element.first < 2:
+        return False
+    opening = blocks[element.first]
+    if opening.is_sentence or opening.element.tag in HEADINGS or not any(map(str.isalpha, opening.text)):
+        return False
+    is_label = opening.element.tag not in PROSE and not opening.text.endswith(":")
+    is_dated = opening.element is not element and _DATE.search(opening.text)
+    return bool(is_dated or element.tag != "li" and (is_label or opening.link_length))
+
+
+class ScoredPage:
+    """A page with the fused score of each of its ``paths``, and the smoothed ``scores`` of its blocks."""
+
+    def __init__(self, page: Page):
+        self._elements, self._blocks = page.elements, page.blocks
+        self._sentences = _Sums(block.is_sentence for block in page.blocks)
+        self._length = _Sums(len(block.text) for block in page.blocks)
+        self._prose = _Sums((len(block.text) - block.link_length) * (block.element.tag in PROSE) for block in page.blocks)
+        self._headlines = [place for place, block in enumerate(page.blocks) if self._is_headline(block, page.title)]
+        self._factors = self._markup_factors()
+        self._boxes, self._weights = {None: None}, {None: 1.0}
+        for element in page.elements:
+            self._boxes[element] = element if self._is_box(element) else self._boxes[element.parent]
+            self._weights[element] = self._weights[element.parent] * self._factors[element]
+
+        on_paths, self._in_boxes = defaultdict(_Figures), defaultdict(_Figures)
+        for block in page.blocks:
+            figures = max(len(block.plain) - block.link_length, 0), sum(map(block.plain.count, _PUNCTUATION))
+            on_paths[block.element.path].add(*figures)
+            self._in_boxes[self._boxes[block.element], block.element.path, block.element.tag in PROSE].add(*figures)
+        self.paths = {path: figures.fused() for path, figures in on_paths.items()}
+        self.scores = self._smoothed()
+
+    @staticmethod
+    def _is_headline(block: Block, title: str) -> bool:
         """A headline is a heading of the first rank, or one with which the page's title starts or ends."""
-        title = " ".join("".join(self._title).split())
-        for path, text in self.blocks:
-            if path.tag in _HEADINGS:
-                in_title = len(text) >= _SHORTEST_HEADLINE and (title.startswith(text) or title.endswith(text))
-                path.headline |= path.tag == "h1" or in_title
-
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            is_sentence = text.rstrip("\"'”’»)").endswith(_SENTENCE_ENDS)
-            if len(text) <= _LONGEST_BYLINE and not is_sentence:
-                self._note_label(text)
-            path = self._path
-            may_be_link = path.tag == "p" or path.tag in _HEADINGS and path.in_article
-            if self._link_length > _MAX_LINK_SHARE * len(text) and not may_be_link:
-                path = self._child("a", suspect=True)
-            self.blocks.append((path, text))
-            path.blocks += 1
-            path.paragraphs += is_sentence and path.tag not in _HEADINGS
-            path.length += max(len(text) - self._link_length, 0)
-            path.punctuation += sum(map(text.count, _PUNCTUATION))
-        self._pieces, self._link_length = [], 0
-
-    def _note_label(self, text: str) -> None:
-        """Record whether a short block is a byline, or a heading that declares its container to hold comments."""
-        path, place = self._path, len(self.blocks)
-        if self._link_length or path.tag not in _HEADINGS and _DATE_OR_SPEAKER.search(text):
-            self._bylines.add(place)
-        elif path.tag in _HEADINGS and self._first_blocks[-2:] == [place, place]:
-            if _COMMENT_HEADING.fullmatch(text.lower()):
-                self._path = path.parent.parent
-                self._path = self._child(path.parent.tag, "comments", suspect=True)
-                self._path = self._child(path.tag)
-
-    def _leave(self) -> str:
-        self._end_block()
-        left, first = self._path, self._first_blocks.pop()
-        left.elements += first < len(self.blocks)
-        left.signed += first in self._bylines and first + 1 < len(self.blocks)
-        self._path, self._in_link = left.parent, False
-        self._open[left.tag] -= 1
-        return left.tag
-
-    def _enter(self, tag: str, attributes: dict) -> None:
-        self._end_block()
-        while self._path.tag == "p" or self._path.tag in _CLOSES.get(tag, ()):
-            self._leave()
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        names = names and re.sub(r"(?<=[a-z])(?=[A-Z])|\d+", " ", _TRAIT_NAMES.sub("", names)).lower()
-        is_header = not self._path.in_article and (tag == "header" or _HEADER_NAMES.search(names))
-        suspect = bool(is_header or tag == "form" or _is_hidden(attributes) or _FURNITURE_NAMES.search(names))
-        if tag == "td":
-            # The columns of a layout table differ in nothing but their place.
-            self._path.cells += 1
-            names += str(self._path.cells)
-        self._path = self._child(tag, "" if tag in _PROSE else names, suspect)
-        self._path.cells = 0
-        self._first_blocks.append(len(self.blocks))
-        self._open[tag] += 1
-
-    def _start(self, tag: str, attributes: dict) -> None:
-        if self._unseen_tag:
-            self._open_unseen[tag] += 1
-        elif tag in _BLOCKS:
-            self._enter(tag, attributes)
-        elif tag == "br":
-            self._pieces.append(" ")
-        elif tag == "hr":
-            self._end_block()
-        elif tag not in _EMPTY and (tag in _UNSEEN or _is_hidden(attributes)):
-            self._unseen_tag, self._open_unseen = tag, Counter([tag])
-        elif tag == "a":
-            target = attributes.get("href")
-            # A heading that links to its own place in the page is plain text.
-            self._in_link = target is not None and not (target.startswith("#") and self._path.tag in _HEADINGS)
-
-    def _end(self, tag: str) -> None:
-        if self._unseen_tag and self._open_unseen[tag]:
-            self._open_unseen[tag] -= 1
-            if not self._open_unseen[self._unseen_tag]:
-                self._unseen_tag = None
-        elif tag == "a":
-            self._in_link = False
-        elif self._open[tag]:
-            self._unseen_tag = None
-            while self._leave() != tag:
-                pass
-
-    def _text(self, data: str) -> None:
-        if not self._unseen_tag:
-            self._pieces.append(data)
-            self._link_length += self._in_link * len(data)
-        elif self._unseen_tag == "title":
-            self._title.append(data)
-
-
-def _is_hidden(attributes: dict) -> bool:
-    return "hidden" in attributes or bool(attributes.get("style") and _HIDING_STYLE.search(attributes["style"]))
-
-
-def _fused(path: _Path) -> float:
-    """The geometric mean of a path's text length and punctuation, each in all and per block."""
-    length, punctuation = path.length, path.punctuation + 1
-    return (length * (length / path.blocks) * punctuation * (punctuation / path.blocks)) ** 0.25
-
-
-def _is_container(path: _Path, outer: _Path) -> bool:
-    """Whether a path opens a part of the page of its own, instead of just structuring the text of the ``outer`` one."""
-    if path.tag == "article" or outer.tag == "article":
-        return path.tag == "article"
-    if path.tag == "td":
-        return bool(path.children) or path.length > _LONGEST_DATA_CELL * path.blocks
-    return path.tag not in _PROSE and path.tag not in _TABLES
-
-
-def _containers(paths: list[_Path]) -> dict[_Path, _Path]:
-    """The container of each path that is neither page furniture nor part of a thread of posts, parents first."""
-    # A name does not condemn a wrapper around the headline: whole pages sit in forms or in a "sidebar-left".
-    wrappers = set()
-    for path in reversed(paths):
-        if path in wrappers or path.tag in ("h1", "main"):
-            wrappers |= {path, path.parent}
-    containers, after_prose = {paths[0]: paths[0]}, False
-    for path in paths[1:]:
-        is_thread = after_prose and path.tag in _POSTS and path.signed == path.elements > 1
-        condemned = path.tag in _FURNITURE or (path.suspect or is_thread) and path not in wrappers
-        if path.parent in containers and not condemned:
-            containers[path] = path if _is_container(path, containers[path.parent]) else containers[path.parent]
-            after_prose |= path.paragraphs > 0
-    return containers
-
-
-def _around_headline(paths: list[_Path], candidates: list[_Path]) -> list[_Path]:
-    """The candidates in the smallest parts of the page that hold a headline and a body; none if there is no such part.
-
-    An ``article`` element is never taken apart.
-    """
-    scores = Counter({path: _fused(path) for path in candidates if not path.headline})
-    paragraphs = Counter({path: path.paragraphs for path in candidates})
-    least = _BODY_SHARE * max(scores.values(), default=0)
-    headed = {path for path in candidates if path.headline}
-    in_articles, parts, around_parts = set(), set(), set()
-    for path in paths[1:]:
-        if path.parent.tag == "article" or path.parent in in_articles:
-            in_articles.add(path)
-    for path in reversed(paths):
-        scores[path.parent] += scores[path]
-        paragraphs[path.parent] += paragraphs[path]
-        has_body = paragraphs[path] >= _BODY_PARAGRAPHS and scores[path] >= least
-        if path in headed and has_body and path not in in_articles and path not in around_parts:
-            parts.add(path)
-        if path in parts or path in around_parts:
-            around_parts.add(path.parent)
-        if path in headed:
-            headed.add(path.parent)
-    for path in paths:
-        if path.parent in parts:
-            parts.add(path)
-    return [path for path in candidates if path in parts]
-
-
-def _smoothed_scores(paths: list[_Path]) -> dict[_Path, float]:
-    """The score of each path that has text and may be content."""
-    containers = _containers(paths)
-    candidates = [path for path in containers if path.blocks]
-    if any(path.headline and path.in_article for path in candidates):
-        candidates = [path for path in candidates if path.in_article]
-    candidates = _around_headline(list(containers), candidates) or candidates
-    # Where the markup says which part is the article, nothing outside it competes.
-    if any(path.in_article for path in candidates):
-        candidates = [path for path in candidates if path.in_article or path.headline]
-    scores = Counter()
-    for path in candidates:
-        scores[containers[path]] += _fused(path)
-    for path in reversed(containers):
-        if path.parent and containers[path] is path:
-            scores[containers[path.parent]] += _DECAY * scores[path]
-    for path in list(containers)[1:]:
-        inherited = scores[path.parent] * (_DECAY if path.tag == "article" else 1)
-        scores[path] = max(scores[path], inherited)
-    return {path: scores[path] for path in candidates}
+        in_title = len(block.text) >= _SHORTEST_HEADLINE and (title.startswith(block.text) or title.endswith(block.text))
+        return block.element.tag == "h1" or block.element.tag in HEADINGS and in_title
+
+    def _with_ancestors(self, elements: set[Element]) -> set[Element]:
+        for element in reversed(self._elements):
+            if element in elements:
+                elements.add(element.parent)
+        return elements
+
+    def _posts(self) -> set[Element]:
+        """Signed siblings that follow other text and end their parent, with the heading that announces them."""
+        signed, posts = defaultdict(list), set()
+        for element in self._elements:
+            if _is_signed(element, self._blocks) or element.tag == "article" and element.parent.in_article:
+                signed[element.parent].append(element)
+        for parent, (first, *others) in signed.items():
+            before = self._blocks[first.first - 1].element if self._sentences.between(0, first.first) else None
+            is_announced = before is not None and before.tag in HEADINGS
+            is_apart = is_announced or before is not None and not self._sentences.between(parent.first, first.first)
+            is_last = not self._sentences.between((first, *others)[-1].stop, parent.stop)
+            if is_apart and is_last and (others or first.tag == "article"):
+                posts.update([first, *others, *[before] * is_announced])
+        return posts
+
+    def _reads_as_prose(self, element: Element) -> bool:
+        is_passage = element.stop - element.first > 1 or element.tag in ("section", "article")
+        return element.tag in HEADINGS or is_passage and 2 * self._prose[element] > self._length[element]
+
+    def _markup_factors(self) -> dict[Element, float]:
+        """By how much each element lowers the weight of all inside it. Whole pages sit in forms or in a "sidebar"."""
+        mains = {element for element in self._elements if element.tag == "main"}
+        wrappers = self._with_ancestors(mains | {self._blocks[place].element for place in self._headlines})
+        posts, factors = self._posts(), {}
+        for element in self._elements:
+            is_hinted = element.furniture == Furniture.HINTED and not self._reads_as_prose(element)
+            is_doubtful = element.furniture == Furniture.NAMED or is_hinted or element in posts
+            factor = _DOUBTFUL if is_doubtful and element not in wrappers else 1.0
+            factors[element] = factor * (element.furniture != Furniture.DECLARED)
+        return factors
+
+    def _is_box(self, element: Element) -> bool:
+        """Whether an element is a part of the page of its own, instead of just structuring the text around it."""
+        if element.tag not in PROSE or self._factors[element] < 1:
+            return True
+        return element.tag == "td" or element.tag in ("ul", "ol") and not element.parent.parent
+
+    def _parts(self) -> set[Element]:
+        """The smallest elements that hold a headline and a body, or else those that the markup calls the article."""
+        headlines = {self._blocks[place].element for place in self._headlines}
+        headed = self._with_ancestors({element for element in headlines if self._weights[element]})
+        if not headed:
+            return {element for element in self._elements if element.tag in ("article", "main") and self._prose[element]}
+        held, paragraphs = Counter(), {element.path for element in self._elements if element.tag == "p"}
+        headline_paths, best = {element.path for element in headlines}, 0
+        for (box, path, is_prose), figures in self._in_boxes.items():
+            score = figures.fused() * self._weights[box] * (1 if is_prose else _BARE) * (path not in headline_paths)
+            held[box] += score
+            best = max(best, score * (path in paragraphs))
+        parts, around = set(), set()
+        for element in reversed(self._elements):
+            held[element.parent] += held[element]
+            needed = best * (_BODY_SHARE if self._sentences[element] >= _BODY_PARAGRAPHS else 1)
+            is_whole = not (element.parent and element.parent.in_article)
+            if element in headed and element not in around and is_whole and 0 < held[element] >= needed:
+                parts.add(element)
+            if element in parts or element in around:
+                around.add(element.parent)
+        return parts
+
+    def _nearness(self) -> dict[Element, float]:
+        """1 within a part and in a sibling that carries on with a paragraph; less beside it, and less again below."""
+        parts = self._parts() or {self._elements[0]}
+        around, continued, nearness = self._with_ancestors({part.parent for part in parts}), set(), {None: _AWAY}
+        for element in self._elements:
+            opening = self._blocks[element.first].element if element.first < element.stop else element
+            if element in parts:
+                continued.add(element.parent)
+            carries_on = element.parent in continued and opening.tag == "p" and opening.parent is element
+            if element in parts or carries_on or nearness[element.parent] == 1:
+                nearness[element] = 1
+            else:
+                box = self._boxes[element]
+                nearness[element] = _AWAY if box in around or box.parent in around else _AWAY**2
+            if element.tag == "article":
+                continued.discard(element.parent)
+        return nearness
+
+    def _box_scores(self, nearness: dict[Element, float]) -> Counter:
+        """Each box's paths added up, every one of them halfway between its score in the page and in that box alone."""
+        nearest, scores = Counter(), Counter()
+        for box, path, _ in self._in_boxes:
+            nearest[path] = max(nearest[path], nearness[box])
+        for (box, path, is_prose), figures in self._in_boxes.items():
+            weight = self._weights[box] * nearest[path] * (1 if is_prose else _BARE)
+            scores[box] += weight * sqrt(self.paths[path] * figures.fused())
+        return scores
+
+    def _smoothed(self) -> list[float]:
+        nearness = self._nearness()
+        scores, boxes = self._box_scores(nearness), [box for box in self._elements[1:] if self._boxes[box] is box]
+        for box in reversed(boxes):
+            if box.parent.in_article or box.tag == "section" and nearness[box.parent] == 1:
+                outer = self._boxes[box.parent]
+                scores[outer] = max(scores[outer], scores[box])
+        links = _Sums(block.link_length for block in self._blocks)
+        bare_links = _Sums(block.link_length * (block.element.tag not in PROSE) for block in self._blocks)
+        for box in boxes:
+            outer = self._boxes[box.parent]
+            # The links of lists and tables are text like any other in an article, or after the first sentence of a box.
+            follows_text = self._sentences.between(outer.first, box.first)
+            is_embedded = box.in_article or follows_text and (outer.parent or self._sentences.between(box.stop, -1))
+            link_share = (bare_links if is_embedded else links)[box] / max(self._length[box], 1)
+            scores[box] = max(scores[box], scores[outer] * self._factors[box] * (1 - link_share))
+        return self._with_lead([scores[self._boxes[block.element]] for block in self._blocks], nearness)
+
+    def _with_lead(self, scores: list[float], nearness: dict[Element, float]) -> list[float]:
+        """Hand the best score back to its headline, which often stands outside its box together with a lead."""
+        body = scores.index(max(scores)) if scores else 0
+        near = [place for place in self._headlines if place < body and nearness[self._blocks[place].element] == 1]
+        for place in range(near[-1] if near and body not in self._headlines else body, body):
+            block = self._blocks[place]
+            unlinked = 1 if place == near[-1] else 1 - block.link_length / len(block.text)
+            weight = self._weights[block.element] * unlinked * (1 if block.element.tag in PROSE else _BARE)
+            scores[place] = max(scores[place], scores[body] * weight)
+        return scores
 
 
 def content_blocks(html: str, threshold: float = THRESHOLD) -> list[str]:
     """The blocks of one page's main text."""
-    page = _Page(html)
-    scores = _smoothed_scores(page.paths)
-    least = threshold * max(scores.values(), default=0)
-    chosen = [path in scores and scores[path] >= least for path, _ in page.blocks]
-    # A headline and a lead often stand outside the container of the text that follows.
-    lead = []
-    for place in reversed(range(chosen.index(True) if any(chosen) else 0)):
-        path = page.blocks[place][0]
-        if path in scores and (path.headline or path.tag == "p" and path.paragraphs):
-            lead.append(place)
-        if path in scores and path.tag in _HEADINGS:
-            for member in lead if path.headline else ():
-                chosen[member] = True
-            break
-    return [text for (_, text), keep in zip(page.blocks, chosen) if keep]
+    page = Page(html)
+    scores = ScoredPage(page).scores
+    least = threshold * max(scores, default=0)
+    chosen = [(block, score) for block, score in zip(page.blocks, scores) if 0 < score >= least]
+    return [text for block, score in chosen if (text := block.text if score * _DOUBTFUL >= least else block.plain)]
 
 
 def main_text(html: Column | str, threshold: float = THRESHOLD) -> Column:
     """The article of a whole page, without menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by an empty
-    line. Broken markup is read as far as it makes sense. A page that is null, empty or all furniture gives an empty
-    text. The result depends on the page alone.
+    line. A page of any length is read whole, and broken markup as far as it makes sense. A page that is null, empty or
+    all furniture gives an empty text. The result depends on the page alone.
     """
 
     def extract_text(pages: pa.Array) -> pa.Array:
