@@ -1,5 +1,7 @@
-from math import log
+from collections import Counter
+from math import exp, log
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
@@ -24,10 +26,55 @@ def train(spark, records, **settings):
     return toxicity.train(labelled, labelled, **settings)
 
 
+def ngrams(text):
+    """The hashes of a text's runs of three to five characters, one character at a time."""
+    spaced = [char if char.isalnum() or not char.isascii() else " " for char in f" {(text or '').lower()} "]
+    found = set()
+    for start in range(len(spaced)):
+        state = 0
+        for length, char in enumerate(spaced[start : start + 5], 1):
+            state = (state ^ state >> 15 ^ ord(char)) * 0x9E3779B1 % 2**32
+            found |= {state >> 8} if length >= 3 else set()
+    return found
+
+
+def plain_ratios(labelled):
+    clean, toxic = (Counter(gram for text, own in labelled if own == label for gram in ngrams(text)) for label in (0, 1))
+    seen = clean.keys() | toxic.keys()
+    odds = (toxic.total() + len(seen)) / (clean.total() + len(seen))
+    return {gram: log((toxic[gram] + 1) / (clean[gram] + 1) / odds) for gram in seen}
+
+
+LABELLED = [(text(seed, ["er", "ing", "o", "ish"] * (seed % 5 == 0)), int(seed % 5 == 0)) for seed in range(600)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    labelled = [(text(seed, ["er", "ing", "o", "ish"] * (seed % 5 == 0)), int(seed % 5 == 0)) for seed in range(600)]
-    return train(spark, labelled + labelled[:1] * 300 + [(None, 0), ("", 1), ("grumbler", None), (LONG_TEXT, 0)])
+    return train(spark, LABELLED + LABELLED[:1] * 300 + [(None, 0), ("", 1), ("grumbler", None), (LONG_TEXT, 0)])
+
+
+def test_ratios_equal_those_of_plain_counting(spark):
+    labelled = LABELLED[:100] + [(text or "", 1) for _, text, _ in ODD_ROWS[:6]]
+    found = toxicity.log_count_ratios(frame(spark, "text STRING, label BIGINT", labelled).repartition(3))
+    assert dict(rows(found, "ngram", "ratio")) == pytest.approx(plain_ratios(labelled))
+
+
+def test_scores_add_up_the_weights_of_a_texts_distinct_ngrams(spark, model):
+    weights = Counter(dict(zip(model.ngrams.tolist(), model.weights.tolist())))
+    docs = documents(spark, ODD_ROWS + [(number, text) for number, (text, _) in enumerate(LABELLED[:20])])
+    for scored_text, score in rows(docs.select("text", model.score("text"))):
+        assert score == pytest.approx(1 / (1 + exp(-model.intercept - sum(map(weights.__getitem__, ngrams(scored_text))))))
+
+
+def test_a_rare_insult_is_learned_among_tens_of_thousands_of_stronger_ngrams(spark):
+    # A made-up passage that only clean texts have, and one that only toxic texts have.
+    passages = ["".join(Random(label).choices(ascii_lowercase, k=5000)) for label in (0, 1)]
+    telling = [(f"{prose(seed, 9)} {passages[seed % 2]}", seed % 2) for seed in range(60)]
+    rare = [(f"{prose(seed, 9)} quoxxy", 1) for seed in range(60, 64)]
+    assert len(ngrams(" ".join(passages))) > 20_000
+    model = train(spark, telling + rare + [(prose(seed, 9), 0) for seed in range(64, 300)])
+    docs = documents(spark, [(1, f"{prose(999, 9)} quoxxy"), (2, prose(999, 9))])
+    assert rows(model.drop_toxic(docs), "doc_id") == [(2,)]
 
 
 def test_unseen_inflections_are_caught_and_clean_texts_left_alone(spark, model):

@@ -3,10 +3,14 @@
 The scaling (Wang and Manning, 2012) makes weight cheap for n-grams that tell the classes apart by themselves, so the
 model rests on those, and finds a few abusive words, in any inflection, within a long text. Spark counts the n-grams
 and fits the regression on a bounded sample of labelled rows. Scoring needs no shuffle.
+
+Every n-gram is hashed into one fixed space of features, and the penalty alone decides which get a weight. Most get none,
+so the regression is solved on a working set: after a fit, one pass takes the slope of the loss for all features, and any
+that would pay its penalty joins the set for another fit. When none would, the fit is that over the whole space.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil, log
 
@@ -19,20 +23,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from titlebridge.llm.arrays import list_array, run_offsets, sums_by_key, text_slices
+from titlebridge.llm.arrays import list_array, ranges, run_offsets, sums_by_key, text_slices
 from titlebridge.llm.parcels import PARCELS, Columns, aggregated, pack, per_shard
-from titlebridge.llm.tables import freeing_shuffles, shuffle_partitions
+from titlebridge.llm.tables import freeing_shuffles, settle, shuffle_partitions
 from titlebridge.scratch import materialize_measured
 from titlebridge.sources.files import Files
 
 NGRAM_LENGTHS = (3, 4, 5)
 MAX_EXAMPLES = 500_000
-MAX_FEATURES = 16_384
 THRESHOLD = 0.5
 
 _HASH_BITS = 24
 _SLICE_BYTES = 1024 * 1024
 _ENTRIES_PER_TASK = 4_000_000
+# The share of the penalty that is on the absolute weights, and so keeps them at zero; the rest is on their squares.
+_LASSO_SHARE = 0.5
+# Slopes are added as integers, so that they do not depend on the order of their terms.
+_FIXED_POINT = 2**30
 # Lower-case letters and digits stay; all other ASCII characters count as a space.
 _ASCII_CLASSES = np.array([code if chr(code).isalnum() else ord(" ") for code in range(128)], np.uint32)
 
@@ -68,31 +75,52 @@ def _present(batches: Iterator[pa.RecordBatch], ngrams: np.ndarray) -> Iterator[
         yield batch, rows, np.searchsorted(ngrams, hashes)
 
 
-def _log_count_ratios(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams whose ratio is most surely far from zero, in order, and their ratios."""
+def _sums_per_ngram(examples: DataFrame, figures: Callable[..., Columns], *names: str) -> DataFrame:
+    """Each ``ngram`` with sums over the examples that hold it.
+
+    ``figures`` gives the integers of some examples from their labels and the pairs of a row and an n-gram that it holds.
+    """
     shards = shuffle_partitions(examples.sparkSession)
 
-    def counts_in(batch: pa.RecordBatch) -> Columns:
-        rows, hashes = _distinct_pairs(_ngrams(batch["text"]))
-        keys, counts = np.unique((2 * hashes + batch["label"].to_numpy()[rows]).astype(np.int32), return_counts=True)
-        hashes, toxic = np.divmod(keys, 2)
-        return [hashes, counts * toxic, counts * (1 - toxic)]
+    def sums_in(batch: pa.RecordBatch) -> Columns:
+        hashes, rows = _distinct_pairs(pair[::-1] for pair in _ngrams(batch["text"]))
+        firsts, columns = run_offsets(hashes)[:-1], figures(batch["label"].to_numpy(), rows, hashes)
+        return [hashes[firsts], *(np.add.reduceat(column[rows], firsts) for column in columns)]
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if counts := aggregated(map(counts_in, text_slices(batches, _SLICE_BYTES)), sums_by_key):
-            yield pack(counts[0] % shards, *counts)
+        if sums := aggregated(map(sums_in, text_slices(batches, _SLICE_BYTES)), sums_by_key):
+            yield pack(sums[0] % shards, *sums)
 
     def total_ngrams(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-        hashes, toxic, clean = aggregated(parts, sums_by_key)
-        yield pa.record_batch({"ngram": hashes, "toxic": toxic + 1, "clean": clean + 1})
+        yield pa.record_batch(aggregated(parts, sums_by_key), ["ngram", *names])
+
+    schema = ", ".join(f"{name} BIGINT" for name in ("ngram", *names))
+    return per_shard(examples.mapInArrow(count_ngrams, PARCELS), shards, total_ngrams, schema)
+
+
+def log_count_ratios(examples: DataFrame) -> DataFrame:
+    """``ngram, ratio`` and the ratio's standard ``error``, for every n-gram of the examples' ``text, label``."""
+    counts = _sums_per_ngram(examples, lambda labels, *_: [labels, 1 - labels], "toxic", "clean")
+    toxic, clean = F.col("toxic") + 1, F.col("clean") + 1
+    counts, all_toxic, all_clean = materialize_measured(counts, F.sum(toxic), F.sum(clean))
+    ratio = F.log(toxic / all_toxic) - F.log(clean / all_clean)
+    return counts.select("ngram", ratio.alias("ratio"), F.sqrt(1 / toxic + 1 / clean).alias("error"))
+
 
-    parcels = examples.mapInArrow(count_ngrams, PARCELS)
-    smoothed = per_shard(parcels, shards, total_ngrams, "ngram BIGINT, toxic BIGINT, clean BIGINT")
-    smoothed, all_toxic, all_clean = materialize_measured(smoothed, F.sum("toxic"), F.sum("clean"))
-    ratio = F.log(F.col("toxic") / all_toxic) - F.log(F.col("clean") / all_clean)
-    surely = F.abs(ratio) - 2 * F.sqrt(1 / F.col("toxic") + 1 / F.col("clean"))
-    chosen = smoothed.orderBy(surely.desc(), "ngram").limit(max_features).select("ngram", ratio.alias("ratio"))
-    return tuple(column.to_numpy() for column in chosen.toArrow().sort_by("ngram").columns)
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def _slopes(examples: DataFrame, ngrams: np.ndarray, weights: np.ndarray, intercept: float) -> DataFrame:
+    """``ngram, slope``: how the summed loss of a model changes with each n-gram's weight."""
+
+    def residuals(labels: np.ndarray, rows: np.ndarray, hashes: np.ndarray) -> Columns:
+        starts = np.searchsorted(hashes, ngrams)
+        holders = np.searchsorted(hashes, ngrams, "right") - starts
+        log_odds = intercept + np.bincount(rows[ranges(starts, holders)], np.repeat(weights, holders), len(labels))
+        return [np.rint((_logistic(log_odds) - labels) * _FIXED_POINT).astype(np.int64)]
+
+    return _sums_per_ngram(examples, residuals, "slope").withColumn("slope", F.col("slope") / _FIXED_POINT)
 
 
 def _vectors(examples: DataFrame, ngrams: np.ndarray, ratios: np.ndarray) -> DataFrame:
@@ -130,13 +158,13 @@ class ToxicityModel:
         return cls(np.array(ngrams, np.int64), np.array(weights, float), intercept)
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. It depends on nothing else, and a null text is empty."""
+        """The probability that a text, however long, is toxic. It depends on nothing else; a null text is empty."""
 
         def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in columns:
                 slices = _present([pa.record_batch({"text": texts})], self.ngrams)
                 sums = [np.bincount(rows, self.weights[places], len(batch)) for batch, rows, places in slices]
-                yield pa.array(np.exp(-np.logaddexp(0, -self.intercept - np.concatenate([[], *sums]))))
+                yield pa.array(_logistic(self.intercept + np.concatenate([[], *sums])))
 
         return F.arrow_udf(toxicity, "double")(text)
 
@@ -145,17 +173,23 @@ class ToxicityModel:
         return docs.where(self.score("text") < threshold)
 
 
-def train(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
-    penalty: float = 1.0,
-) -> ToxicityModel:
+def _fit(examples: DataFrame, features: pa.Table, penalty_per_example: float) -> ToxicityModel:
+    """The regression on some features, given by ``ngram`` and ``ratio``."""
+    ngrams, ratios = (column.to_numpy() for column in features.sort_by("ngram").columns)
+    vectors, entries = materialize_measured(_vectors(examples, ngrams, ratios), F.sum("entries"))
+    regression = LogisticRegression(
+        regParam=penalty_per_example, elasticNetParam=_LASSO_SHARE, standardization=False, maxIter=50, tol=1e-4
+    )
+    fitted = regression.fit(vectors.coalesce(max(ceil(entries / _ENTRIES_PER_TASK), 1)))
+    weights = fitted.coefficients.toArray() * ratios
+    return ToxicityModel(ngrams[weights != 0], weights[weights != 0], fitted.intercept)
+
+
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, penalty: float = 1.0) -> ToxicityModel:
     """Learn from the rows of ``doc_id, text`` that have ``labels`` (``doc_id, toxic``), where ``toxic`` is 0 or 1.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id. They are broadcast, so the corpus is not
-    shuffled. The model weighs the ``max_features`` most telling n-grams, at a ``penalty`` per unit of weight.
+    shuffled. Any n-gram may get a weight, at a ``penalty`` per unit.
 
     Labels with a null are skipped, a null text is empty, and copies of a text count once for each label that they
     have. Without examples of both classes, all texts get the smoothed share of toxic examples, which is 1/4 if there
@@ -166,13 +200,16 @@ def train(
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(sample, "doc_id").drop("doc_id")
     with freeing_shuffles(docs.sparkSession):
         examples, count, toxic = materialize_measured(rows.distinct(), F.count("*"), F.sum("label"))
-    ngrams, ratios = _log_count_ratios(examples, max_features)
-    if toxic in (0, count) or not len(ngrams):
-        return ToxicityModel(ngrams[:0], ratios[:0], log((toxic + 1) / (count - toxic + 3)))
-    vectors, entries = materialize_measured(_vectors(examples, ngrams, ratios), F.sum("entries"))
-    regression = LogisticRegression(
-        regParam=penalty / count, elasticNetParam=0.5, standardization=False, maxIter=50, tol=1e-4
-    )
-    fitted = regression.fit(vectors.coalesce(max(ceil(entries / _ENTRIES_PER_TASK), 1)))
-    weights = fitted.coefficients.toArray() * ratios
-    return ToxicityModel(ngrams[weights != 0], weights[weights != 0], fitted.intercept)
+    model = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), log((toxic + 1) / (count - toxic + 3)))
+    if toxic in (0, count):
+        return model
+    ratio, pull = F.abs("ratio"), F.abs(F.col("ratio") * F.col("slope")) / (penalty * _LASSO_SHARE)
+    # Any start leads to the same model. This one, and admitting features that come close, saves passes.
+    features = log_count_ratios(examples).select("ngram", "ratio", (ratio > 1 + F.col("error")).alias("working"))
+    while True:
+        if working := features.where("working").select("ngram", "ratio").toArrow():
+            model = _fit(examples, working, penalty / count)
+        sloped = settle(features.join(_slopes(examples, model.ngrams, model.weights, model.intercept), "ngram"))
+        if sloped.where(~F.col("working") & (pull > 1)).isEmpty():
+            return model
+        features = sloped.select("ngram", "ratio", (F.col("working") | (pull > 0.5)).alias("working"))
