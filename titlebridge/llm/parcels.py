@@ -3,8 +3,10 @@
 As a Spark row, a record of a few bytes costs tens of bytes and most of a microsecond in a shuffle. So a task sorts
 a slice of its records by shard and sends each shard one compressed row, a parcel.
 
-Among millions of shards, a slice would have a single record for each. So a parcel is addressed by only the last digit
-of its shard in base ``_FAN_OUT``, and is repacked on its way for each further digit that shard numbers have.
+Among many thousands of shards, a slice would have too few records for each to be worth a parcel. So a parcel is addressed
+by only the last digit of its shard in base ``_FAN_OUT``, and is repacked on its way for each further digit.
+
+A shard gets its parcels in a fixed order, so a task that is run again after the loss of an executor does the same again.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -25,7 +27,7 @@ PARCELS = "shard BIGINT, records BIGINT, widths BINARY, data BINARY"
 Columns = list[np.ndarray]
 Handler = Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]]
 
-_FAN_OUT = 16_384
+_FAN_OUT = 1024
 _MERGE_RECORDS = 2_000_000
 
 
@@ -71,7 +73,8 @@ def _unpacked(parcels: DataFrame, handle: Handler, schema: str) -> DataFrame:
             yield from handle(shard, (_unpack(*row[1:]) for row in own))
 
     unpack.__name__ = handle.__name__
-    return parcels.sortWithinPartitions("shard").mapInArrow(unpack, schema)
+    ordered = parcels.withColumn("order", F.xxhash64("data")).sortWithinPartitions("shard", "order").drop("order")
+    return ordered.mapInArrow(unpack, schema)
 
 
 def _relayed(parcels: DataFrame, digits: int) -> DataFrame:
