@@ -1,11 +1,16 @@
 from collections import Counter, defaultdict
+from dataclasses import replace
 from math import log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, lower, prose, split
-from tests.support import rows
+from tests.support import rows, sample_folder
 from titlebridge.llm import ngram_model, vocabulary
+from titlebridge.llm.arrays import text_slices
+from titlebridge.llm.contexts import count_contexts
 from titlebridge.llm.ngram_model import DISCOUNT, LOG10_STEP, NgramModel
 
 TRAINING = ODD_ROWS + [(number, prose(number, 80, 60).replace(" ", " of the ", 20)) for number in range(40)]
@@ -45,13 +50,13 @@ def brute_force(order):
 
 
 @pytest.mark.parametrize(
-    "order, shard_bytes, file_words", [(2, 10**9, 10**6), (3, 10**9, 10**6), (3, 4000, 500), (4, 20_000, 500)]
+    "order, shard_bytes, frequent_words", [(2, 10**9, 10**6), (3, 10**9, 10**6), (3, 4000, 500), (4, 8000, 20)]
 )
 def test_scores_equal_those_of_plain_counting_however_the_model_is_sharded(
-    spark, tmp_path, monkeypatch, order, shard_bytes, file_words
+    spark, tmp_path, monkeypatch, order, shard_bytes, frequent_words
 ):
     monkeypatch.setattr(ngram_model, "_TEXT_BYTES_PER_SHARD", shard_bytes)
-    monkeypatch.setattr(vocabulary, "_WORDS_PER_FILE", file_words)
+    monkeypatch.setattr(vocabulary, "FREQUENT_WORDS", frequent_words)
     ngram_model.train(documents(spark, TRAINING), str(tmp_path / "a model"), order)
     found = rows(NgramModel.open(spark, str(tmp_path / "a model")).scores(documents(spark, SCORED)))
     assert found == [pytest.approx(row, rel=1e-6) for row in brute_force(order)]
@@ -63,3 +68,26 @@ def test_empty_tables_and_an_existing_folder(spark, tmp_path):
     assert rows(model.scores(documents(spark, []))) == []
     with pytest.raises(FileExistsError):
         ngram_model.train(documents(spark, []), str(tmp_path))
+
+
+@pytest.mark.parametrize("hot_pairs", [0, 300_000])
+def test_no_shard_among_thousands_gets_over_four_times_its_share(spark, tmp_path, hot_pairs):
+    sample = spark.read.parquet(f"{sample_folder('sf0.1')}/documents.parquet").select("text")
+    hot = [(start, " ".join(f"of the w{start + step}" for step in range(1000))) for start in range(0, hot_pairs, 1000)]
+    texts, load = sample.union(documents(spark, hot).select("text")), np.zeros(5000)
+    words = replace(vocabulary.count_vocabulary(texts, str(tmp_path), 8), shards=len(load))
+    contexts = count_contexts(texts, words, 3)
+    for batch in text_slices(texts.toArrow().to_batches()):
+        for *path, _ in ngram_model.counted_ngrams(batch["text"], words, 3):
+            load += np.bincount(contexts.locate(path)[0], minlength=len(load))
+    assert load.max() <= 4 * load.mean()
+
+
+def test_coding_texts_needs_one_bounded_file_and_a_count_only_that_of_its_word(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vocabulary, "FREQUENT_WORDS", 50)
+    words = vocabulary.count_vocabulary(documents(spark, TRAINING), str(tmp_path), 16)
+    opened, map_arrays = [], vocabulary.map_arrays
+    monkeypatch.setattr(vocabulary, "map_arrays", lambda path: opened.append(path) or map_arrays(path))
+    codes = words.codes(vocabulary.token_hashes(pa.array(["one of", *(text for _, text, *_ in SCORED)]))[0])
+    assert 0 < words.frequent <= 50 < words.types and len(opened) == 1
+    assert words.counts(codes[:2]).tolist() == [1, 800] and len(opened) == 2

@@ -63,6 +63,14 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, places.take(encoded.indices.to_numpy())
 
 
+def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value in a sorted array, or -1."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    places = np.searchsorted(ordered, values)
+    return np.where(ordered.take(places, mode="clip") == values, places, -1)
+
+
 def groups(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of some small non-negative numbers with the places where it occurs."""
     order = stable_order(numbers)

@@ -3,16 +3,16 @@
 Every n-gram of the training texts is kept. Probabilities are smoothed by interpolated absolute discounting down to
 add-one unigrams, and stored as one byte each on a logarithmic scale.
 
-An n-gram's path through a trie is its context from the nearest word back, then the predicted word. A shorter context
-is padded with ``NO_WORD``, so all orders share the levels. The model is cut into shards by the nearest context word;
-the contexts of a frequent word are spread over as many shards as its count calls for. To score texts, their n-grams
-are shuffled to the shards, so besides the vocabulary a task maps only a few of them, however large the model is. The
-number of shards has no effect on the scores.
+The model is cut into shards, each a trie in which all orders share the levels; :mod:`titlebridge.llm.contexts` says
+which n-gram lies where. To score texts, their n-grams are shuffled to their homes. There each is looked up, shortened and
+looked up again, and only sent on where the shorter n-gram, or the count of a rare word, lies elsewhere. So a task maps
+the frequent words and few other files, however large the model is. The number of shards has no effect on the scores.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,37 +24,40 @@ from titlebridge.llm.arrays import (
     groups,
     lexical_order,
     offsets_of,
-    ranges,
-    run_offsets,
+    places_in,
     scramble,
     sums_by_key,
     text_slices,
 )
+from titlebridge.llm.contexts import Contexts, count_contexts, paths_of, with_context
 from titlebridge.llm.elias_fano import TrieLevel, tree_of
 from titlebridge.llm.parcels import PARCELS, Columns, aggregated, in_chunks, pack, per_shard
 from titlebridge.llm.shared_files import exists, map_arrays, new_folder, write_arrays
 from titlebridge.llm.tables import in_fixed_order, settle, shard_count, shuffle_partitions, text_bytes
-from titlebridge.llm.vocabulary import NO_WORD, UNKNOWN_WORD, Vocabulary, count_vocabulary, token_hashes
+from titlebridge.llm.vocabulary import FREQUENT_WORDS, Vocabulary, count_vocabulary, is_rare
 from titlebridge.sources.files import Files
 
 ORDER = 3
 DISCOUNT = 0.9
 
-# A stored byte b stands for the probability 10 ** (-b * LOG10_STEP).
+# A stored byte b stands for the probability 10 ** (-b * LOG10_STEP), and the last one for 0.
 LOG10_STEP = 0.05
-_PROBABILITIES = 10 ** (-LOG10_STEP * np.arange(256))
+_NEVER = 255
+_PROBABILITIES = np.append(10 ** (-LOG10_STEP * np.arange(_NEVER)), 0)
 
 _TEXT_BYTES_PER_SHARD = 6 * 1024 * 1024
 _QUERIES_AT_ONCE = 1_000_000
 _QUERIES_IN_CACHE = 65_536
 _QUERIES_BY_CHANCE = 16
-_SCATTERING_PRIME = 2_654_435_761
+_OPEN_FILES = 8
 # Log probabilities are added as integers, so that a score does not depend on the order of its terms.
 _FIXED_POINT = 2**30
 
+_Arrays = dict[str, np.ndarray]
+
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
-    return np.minimum(np.rint(-np.log10(probabilities) / LOG10_STEP), 255).astype(np.uint8)
+    return np.minimum(np.rint(-np.log10(probabilities) / LOG10_STEP), _NEVER - 1).astype(np.uint8)
 
 
 def _cost(log_probabilities: np.ndarray) -> np.ndarray:
@@ -62,9 +65,21 @@ def _cost(log_probabilities: np.ndarray) -> np.ndarray:
     return np.rint(-np.minimum(log_probabilities, 0) * _FIXED_POINT).astype(np.int64)
 
 
-def _with_context(path: Columns, length: int) -> Columns:
-    """The same n-grams with only the ``length`` nearest words of their context."""
-    return [*path[:length], *[np.full_like(path[0], NO_WORD)] * (len(path) - length - 1), path[-1]]
+def _taken(columns: Columns, rows: np.ndarray) -> Columns:
+    return columns if len(rows) == len(columns[0]) else [column.take(rows) for column in columns]
+
+
+def _rare_words(path: Columns) -> np.ndarray:
+    return np.unique(np.concatenate([codes[is_rare(codes)] for codes in path]))
+
+
+def _numbered(path: Columns, rare_words: np.ndarray) -> Columns:
+    """Paths of small ids: the sorted ``rare_words`` are numbered on after the ranks, and one id stands for all others."""
+    numbered = [codes.copy() for codes in path]
+    for ids in numbered:
+        rare = np.flatnonzero(is_rare(ids))
+        ids[rare] = FREQUENT_WORDS + 2 + places_in(rare_words, ids[rare])
+    return numbered
 
 
 def _distinct_paths(path: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
@@ -77,8 +92,17 @@ def _distinct_paths(path: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
 
 def _summed(*columns: np.ndarray) -> Columns:
     """The distinct paths in order; the last column holds counts, which are added up."""
-    path, order, offsets = _distinct_paths(columns[:-1])
-    return [*path, np.diff(offsets_of(columns[-1].take(order)).take(offsets))]
+    *path, counts = columns
+    _, order, offsets = _distinct_paths(_numbered(path, _rare_words(path)))
+    firsts = order.take(offsets[:-1])
+    return [*(codes.take(firsts) for codes in path), np.diff(offsets_of(counts.take(order)).take(offsets))]
+
+
+def _packed(addresses: np.ndarray, other: np.ndarray, path: Columns) -> Iterator[pa.RecordBatch]:
+    """Parcels of n-grams with one ``other`` column. Those with rare words travel apart, as their codes are wide."""
+    wide = np.logical_or.reduce(list(map(is_rare, path)))
+    for rows in map(np.flatnonzero, (wide, ~wide)):
+        yield pack(*_taken([addresses, other, *path], rows))
 
 
 def _relieved(homes: np.ndarray, doc_ids: np.ndarray, shards: int) -> np.ndarray:
@@ -90,13 +114,18 @@ def _relieved(homes: np.ndarray, doc_ids: np.ndarray, shards: int) -> np.ndarray
     return routes
 
 
-def _trie_arrays(path: Columns, counts: np.ndarray, discount: float) -> dict[str, np.ndarray]:
-    """The levels of the trie of distinct sorted paths, each n-gram's own share and each context's backoff weight."""
-    levels = tree_of(path)
+def _trie_arrays(path: Columns, counts: np.ndarray, split_totals: np.ndarray, discount: float) -> _Arrays:
+    """The levels of the trie of distinct sorted paths, each n-gram's own share and each context's backoff weight.
+
+    ``split_totals`` has the count of the context for n-grams whose context is split, and 0 for the others.
+    """
+    rare_words = _rare_words(path)
+    levels = tree_of(_numbered(path, rare_words))
     contexts = levels[-1][0]
     totals = np.bincount(contexts, counts)
     arrays = {
-        "shares": _quantised((counts - discount) / totals[contexts]),
+        "rare_words": rare_words,
+        "shares": _quantised((counts - discount) / np.maximum(totals[contexts], split_totals)),
         "backoffs": _quantised(discount * np.bincount(contexts) / totals),
     }
     for depth, level in enumerate(levels):
@@ -104,16 +133,14 @@ def _trie_arrays(path: Columns, counts: np.ndarray, discount: float) -> dict[str
     return arrays
 
 
-def _look_up(arrays: dict[str, np.ndarray], path: Columns) -> tuple[np.ndarray, np.ndarray]:
-    """The share and the backoff weight for distinct sorted paths: 0 for an unseen n-gram, 1 for an unseen context."""
-    levels = tree_of(path)
+def _look_up(trie: _Arrays, path: Columns) -> np.ndarray:
+    """Two bytes for each of some distinct sorted paths: its share, if it was seen, and its context's backoff weight."""
     nodes = np.zeros(1, np.int64)
-    for depth, (parents, ids) in enumerate(levels):
+    for depth, (parents, ids) in enumerate(tree_of(path)):
         contexts = nodes[parents]
-        nodes = TrieLevel.from_arrays(arrays, f"level{depth}").children(contexts, ids)
-    shares = np.where(nodes >= 0, _PROBABILITIES[arrays["shares"][nodes]], 0)
-    backoffs = np.where(contexts >= 0, _PROBABILITIES[arrays["backoffs"][contexts]], 1)
-    return shares, backoffs
+        nodes = TrieLevel.from_arrays(trie, f"level{depth}").children(contexts, ids)
+    shares = np.where(nodes >= 0, trie["shares"][nodes], _NEVER).astype(np.int64)
+    return shares << 8 | np.where(contexts >= 0, trie["backoffs"][contexts], 0)
 
 
 @dataclass(frozen=True)
@@ -121,115 +148,142 @@ class NgramModel:
     """A model stored in a folder. Its tokens are a text's words, with A to Z lower-cased, and then one end."""
 
     vocabulary: Vocabulary
+    contexts: Contexts
     order: int
-    shards: int
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "NgramModel":
         files = Files(spark)
-        stored = json.loads(files.read_text(f"{folder}/model.json"))
-        return cls(Vocabulary(files.qualified(folder), **stored["words"]), stored["order"], stored["shards"])
-
-    def _trie_file(self, shard: int) -> str:
-        return f"{self.vocabulary.folder}/trie-{shard}.arrow"
-
-    def _paths(self, texts: pa.Array) -> tuple[Columns, np.ndarray]:
-        """The longest n-gram that ends at each token, and each text's number of tokens. Ends precede every text."""
-        hashes, offsets = token_hashes(texts)
-        ids, lengths = self.vocabulary.ids(hashes), np.diff(offsets)
-        places = ranges(0, lengths)
-        return [*(np.where(places >= back, np.roll(ids, back), ids[-1]) for back in range(1, self.order)), ids], lengths
-
-    def _homes(self, path: Columns) -> np.ndarray:
-        """The shard of each path's context. No word's longer contexts fill more than a quarter of a mean shard."""
-        runs, older = run_offsets(path[0]), 0
-        for ids in path[1:-1]:
-            older = older * _SCATTERING_PRIME + ids
-        tokens_per_part = self.vocabulary.tokens // (4 * self.shards) + 1
-        parts = np.minimum(self.vocabulary.counts(path[0][runs[:-1]]) // tokens_per_part + 1, self.shards)
-        return (path[0] * _SCATTERING_PRIME + older % np.repeat(parts, np.diff(runs))) % self.shards
-
-    def _probabilities(self, path: Columns, length: int) -> np.ndarray:
-        """The probabilities of n-grams that have ``length`` words of context. Equal ones are looked up once."""
-        if not length:
-            return self.vocabulary.probabilities(path[-1])
-        path, order, offsets = _distinct_paths(path)
-        mixed = self._probabilities(_with_context(path, length - 1), length - 1)
-        for shard, own in groups(self._homes(path)):
-            if exists(self._trie_file(shard)):
-                trie = map_arrays(self._trie_file(shard))
-                for some in np.array_split(own, len(own) // _QUERIES_IN_CACHE + 1):
-                    shares, backoffs = _look_up(trie, [ids.take(some) for ids in path])
-                    mixed[some] = shares + backoffs * mixed.take(some)
-        probabilities = np.empty(len(order))
-        probabilities[order] = np.repeat(mixed, np.diff(offsets))
-        return probabilities
+        stored, folder = json.loads(files.read_text(f"{folder}/model.json")), files.qualified(folder)
+        vocabulary = Vocabulary(folder, **stored["words"])
+        return cls(vocabulary, Contexts(folder, vocabulary.shards, stored["common"]), stored["order"])
+
+    def _file(self, name: str) -> _Arrays | None:
+        path = f"{self.vocabulary.folder}/{name}.arrow"
+        return map_arrays(path) if exists(path) else None
+
+    def _entries(self, path: Columns, located: Columns, file: Callable[[str], _Arrays | None]) -> np.ndarray:
+        """What :func:`_look_up` says of some n-grams, wherever they are ``located``. Equal ones are looked up once."""
+        (homes, split, places), entries = located, np.full(len(path[0]), _NEVER << 8)
+        for shard, own in groups(homes):
+            if trie := file(f"trie-{shard}"):
+                asked, order, offsets = _distinct_paths(_numbered(_taken(path, own), trie["rare_words"]))
+                lots = (np.array_split(ids, len(ids) // _QUERIES_IN_CACHE + 1) for ids in asked)
+                found = np.concatenate([_look_up(trie, some) for some in zip(*lots)])
+                entries[own.take(order)] = np.repeat(found, np.diff(offsets))
+        entries[split] = entries[split] >> 8 << 8 | file("backoffs")["backoffs"][places]
+        return entries
+
+    def _figures(self, *columns: np.ndarray) -> Columns:
+        """Per token, from its entries and word: whether it is rare and known, its base cost if rare, and its cost."""
+        *entries, word = columns
+        counts, rare = self.vocabulary.counts(word), is_rare(word)
+        probabilities, base_costs = self.vocabulary.probabilities(counts), np.zeros_like(word)
+        base_costs[rare] = _cost(np.log10(probabilities[rare]))
+        for entry in entries:
+            probabilities = _PROBABILITIES.take(entry >> 8) + _PROBABILITIES.take(entry & 255) * probabilities
+        return [np.minimum(counts, rare), base_costs, _cost(np.log10(probabilities))]
 
     def scores(self, docs: DataFrame) -> DataFrame:
         """``doc_id, n_tokens, n_known, base_score, score`` for the rows of ``doc_id, text``.
 
         ``score`` is a text's log10 probability, and ``base_score`` that by word counts alone. A null text is empty and
-        so has one token. The figures of rows that share an id are added up, rows without an id are left out, and
-        other columns are ignored. A model trained on nothing gives every text the score 0.
+        so has one token, and a very long one is scored whole. The figures of rows that share an id are added up, rows
+        without an id are left out, and other columns are ignored. A model trained on nothing gives all the score 0.
         """
+        shards, partitions = self.vocabulary.shards, shuffle_partitions(docs.sparkSession)
 
-        # The numbers after those of the model's shards stand for shares of the documents.
+        # An address tells a shard and how many words of context are left; the last ones are shares of the documents.
         def to_documents(doc_ids: np.ndarray, *figures: np.ndarray) -> pa.RecordBatch:
-            return pack(self.shards + scramble(doc_ids) % partitions, doc_ids, *np.broadcast_arrays(*figures))
+            return pack(self.order * shards + scramble(doc_ids) % partitions, doc_ids, *np.broadcast_arrays(*figures))
 
         def ask_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
-                (path, lengths), doc_ids = self._paths(batch["text"]), batch["doc_id"].to_numpy()
+                path, lengths = paths_of(batch["text"], self.vocabulary, self.order)
+                doc_ids, firsts, frequent = batch["doc_id"].to_numpy(), offsets_of(lengths)[:-1], ~is_rare(path[-1])
                 askers = np.repeat(doc_ids, lengths)
-                yield pack(_relieved(self._homes(path), askers, self.shards), askers, *path)
-                firsts = offsets_of(lengths)[:-1]
-                known = np.add.reduceat(path[-1] != UNKNOWN_WORD, firsts, dtype=np.int64)
-                base = np.add.reduceat(np.log10(self.vocabulary.probabilities(path[-1])), firsts)
-                yield to_documents(doc_ids, lengths, known, _cost(base), 0)
-
-        def score_ngrams(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-            for doc_ids, *columns in in_chunks(parts, _QUERIES_AT_ONCE):
-                if shard < self.shards:
-                    doc_ids, costs = sums_by_key(doc_ids, _cost(np.log10(self._probabilities(columns, self.order - 1))))
-                    columns = 0, 0, 0, costs
-                yield to_documents(doc_ids, *columns)
+                routes = _relieved(self.contexts.locate(path)[0], askers, shards)
+                yield from _packed((self.order - 1) * shards + routes, askers, path)
+                base = np.log10(self.vocabulary.probabilities(self.vocabulary.counts(path[-1] * frequent))) * frequent
+                known = np.add.reduceat(frequent, firsts, dtype=np.int64)
+                yield to_documents(doc_ids, lengths, known, _cost(np.add.reduceat(base, firsts)), 0)
+
+        def answer(length: int, file: Callable, doc_ids: np.ndarray, *columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+            """In a query, each word of the context gives way to the entry of the n-gram that reaches back to it."""
+            if not length:
+                doc_ids, *figures = sums_by_key(doc_ids, *self._figures(*columns))
+                yield to_documents(doc_ids, 0, *figures)
+                return
+            path = with_context(columns, length)
+            located = self.contexts.locate(path)
+            columns = [*columns[: length - 1], self._entries(path, located, file), *columns[length:]]
+            if length > 1:
+                homes = self.contexts.locate(with_context(columns, length - 1))[0]
+            else:
+                homes = np.where(is_rare(path[-1]), self.vocabulary.homes(path[-1]), located[0])
+            leaving, staying = np.flatnonzero(homes != located[0]), np.flatnonzero(homes == located[0])
+            routes = _relieved(homes.take(leaving), doc_ids.take(leaving), shards)
+            yield from _packed((length - 1) * shards + routes, doc_ids.take(leaving), _taken(columns, leaving))
+            yield from answer(length - 1, file, *_taken([doc_ids, *columns], staying))
+
+        def score_ngrams(address: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+            length, file = address // shards, lru_cache(_OPEN_FILES)(self._file)
+            if length >= self.order:
+                yield to_documents(*aggregated(parts, sums_by_key))
+                return
+            for chunk in in_chunks(parts, _QUERIES_AT_ONCE):
+                yield from answer(length, file, *chunk)
 
         def total_scores(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
             doc_ids, tokens, known, base_costs, costs = aggregated(parts, sums_by_key)
             scores = {"base_score": -base_costs / _FIXED_POINT, "score": -costs / _FIXED_POINT}
             yield pa.record_batch({"doc_id": doc_ids, "n_tokens": tokens, "n_known": known} | scores)
 
-        partitions = shuffle_partitions(docs.sparkSession)
-        addresses = self.shards + partitions
+        addresses = self.order * shards + partitions
         identified = in_fixed_order(docs.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id"))
-        partial = per_shard(identified.mapInArrow(ask_shards, PARCELS), addresses, score_ngrams, PARCELS)
+        parcels = identified.mapInArrow(ask_shards, PARCELS)
+        for _ in range(self.order):
+            parcels = per_shard(parcels, addresses, score_ngrams, PARCELS)
         schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
-        return per_shard(partial, addresses, total_scores, schema)
+        return per_shard(parcels, addresses, total_scores, schema)
+
+
+def counted_ngrams(texts: pa.Array, vocabulary: Vocabulary, order: int) -> Iterator[Columns]:
+    """For each order above 1, the distinct n-grams of some texts, and their counts as a last column."""
+    path, lengths = paths_of(texts, vocabulary, order)
+    counts = np.ones(lengths.sum(), np.int8)
+    for length in range(order - 1, 0, -1):
+        *path, counts = _summed(*with_context(path, length), counts)
+        yield [*path, counts]
 
 
 def train(docs: DataFrame, folder: str, order: int = ORDER, discount: float = DISCOUNT) -> NgramModel:
-    """Learn from every row's ``text``, repeated ones included, and store the model in a new folder."""
+    """Learn from every row's whole ``text``, repeated ones included, and store the model in a new folder."""
     if order < 2 or not 0 < discount < 1:
         raise ValueError("the order must be at least 2, and the discount between 0 and 1")
     spark, texts = docs.sparkSession, docs.select("text")
     folder = new_folder(spark, folder)
     shards = shard_count(spark, text_bytes(texts) * (order - 1) // 2, _TEXT_BYTES_PER_SHARD)
-    model = NgramModel(count_vocabulary(texts, folder, shards), order, shards)
+    vocabulary = count_vocabulary(texts, folder, shards)
+    contexts = count_contexts(texts, vocabulary, order)
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            path, lengths = model._paths(batch["text"])
-            counts = np.ones(lengths.sum(), np.int8)
-            for length in range(order - 1, 0, -1):
-                *path, counts = _summed(*_with_context(path, length), counts)
-                yield pack(model._homes(path), *path, counts)
+            for *path, counts in counted_ngrams(batch["text"], vocabulary, order):
+                yield from _packed(contexts.locate(path)[0], counts, path)
 
     def build_trie(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-        *path, counts = aggregated(parts, _summed)
-        write_arrays(model._trie_file(shard), _trie_arrays(path, counts, discount))
-        yield pa.record_batch({"shard": [shard]})
-
-    settle(per_shard(texts.mapInArrow(count_ngrams, PARCELS), shards, build_trie, "shard BIGINT"))
-    words = {name: getattr(model.vocabulary, name) for name in ("files", "types", "tokens")}
-    Files(spark).publish_text(f"{folder}/model.json", json.dumps({"words": words, "order": order, "shards": shards}))
-    return model
+        *path, counts = aggregated(([*path, counts] for counts, *path in parts), _summed)
+        (_, split, places), split_totals = contexts.locate(path), np.zeros_like(counts)
+        split_totals[split] = contexts.crowded["totals"][places]
+        write_arrays(f"{folder}/trie-{shard}.arrow", _trie_arrays(path, counts, split_totals, discount))
+        yield pa.record_batch(list(np.unique(places, return_counts=True)), ["place", "followers"])
+
+    parts = per_shard(texts.mapInArrow(count_ngrams, PARCELS), shards, build_trie, "place BIGINT, followers BIGINT")
+    followers = settle(parts).groupBy("place").sum("followers").toArrow().sort_by("place")[1].to_numpy()
+    backoffs = _quantised(discount * followers / map_arrays(f"{folder}/contexts.arrow")["totals"])
+    write_arrays(f"{folder}/backoffs.arrow", {"backoffs": backoffs})
+    words = {name: getattr(vocabulary, name) for name in ("shards", "types", "frequent", "tokens")}
+    stored = {"words": words, "common": contexts.common, "order": order}
+    Files(spark).publish_text(f"{folder}/model.json", json.dumps(stored))
+    return NgramModel(vocabulary, contexts, order)

@@ -1,76 +1,93 @@
-"""The words of a corpus with their counts and small ids, in memory-mapped files.
+"""The words of a corpus with their counts, in memory-mapped files of which no task needs more than a few.
 
-A word is known by a 63-bit hash of it after lower-casing A to Z. Each file holds a share of the hashes and numbers its
-words by falling count; the numbers of all files are interleaved, so frequent words get small ids without a global sort.
+A word is known by a 62-bit hash of it after lower-casing A to Z, and its count lies in the file of its hash's shard. A
+bounded number of *frequent* words are also in one file that every task maps. Their *code* is their rank by falling count,
+which keeps most records small. Any other word, seen or not, is *rare*, and its code is its hash.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from math import ceil
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.llm.arrays import distinct, groups, sums_by_key, text_slices
+from titlebridge.llm.arrays import distinct, groups, places_in, sums_by_key, text_slices
 from titlebridge.llm.parcels import PARCELS, Columns, aggregated, pack, per_shard
-from titlebridge.llm.shared_files import map_arrays, write_arrays
-from titlebridge.llm.tables import freeing_shuffles, settle
+from titlebridge.llm.shared_files import exists, map_arrays, write_arrays
+from titlebridge.llm.tables import freeing_shuffles
 from titlebridge.llm.words import Words
 from titlebridge.scratch import materialize_measured
 
 NO_WORD = 0
-UNKNOWN_WORD = 1
+FREQUENT_WORDS = 2**21 - 1
 
-_FIRST_ID = 2
+# Set in every hash, and in no rank.
+_RARE = 2**62
 _END_HASH = 0
-_WORDS_PER_FILE = 1_000_000
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of some texts, which are each text's words and then an end, and their offsets."""
     found = Words.of(texts, lower=True)
-    return np.insert(found.hashes(), found.offsets[1:], _END_HASH), found.offsets + np.arange(len(found.offsets))
+    hashes = np.insert(found.hashes(), found.offsets[1:], _END_HASH) | _RARE
+    return hashes, found.offsets + np.arange(len(found.offsets))
+
+
+def is_rare(codes: np.ndarray) -> np.ndarray:
+    return codes >= _RARE
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """``types`` distinct tokens, seen ``tokens`` times in all. Files are mapped when they are first needed."""
+    """``types`` distinct tokens, of which ``frequent`` have a rank, seen ``tokens`` times in all."""
 
     folder: str
-    files: int
+    shards: int
     types: int
+    frequent: int
     tokens: int
-    _mapped: dict = field(default_factory=dict, compare=False)
-
-    def _file(self, number: int) -> dict[str, np.ndarray]:
-        if number not in self._mapped:
-            self._mapped[number] = map_arrays(f"{self.folder}/words-{number}.arrow")
-        return self._mapped[number]
-
-    def ids(self, hashes: np.ndarray) -> np.ndarray:
-        """The ids of some tokens."""
-        hashes, inverse = distinct(hashes)
-        ids = np.full(len(hashes), UNKNOWN_WORD)
-        for number, own in groups(hashes % self.files) if self.files else ():
-            file, asked = self._file(number), hashes[own]
-            places = np.minimum(np.searchsorted(file["hashes"], asked), len(file["hashes"]) - 1)
-            found = _FIRST_ID + file["ranks"][places].astype(np.int64) * self.files + number
-            ids[own] = np.where(file["hashes"][places] == asked, found, UNKNOWN_WORD)
-        return ids[inverse]
-
-    def counts(self, ids: np.ndarray) -> np.ndarray:
-        """How often the tokens with these ids were seen."""
-        counts, places = np.zeros(len(ids), np.int64), np.maximum(ids - _FIRST_ID, 0)
-        ranks = places // max(self.files, 1)
-        for number, own in groups(places - ranks * self.files) if self.files else ():
-            counts[own] = self._file(number)["counts"][ranks[own]]
-        return counts * (ids >= _FIRST_ID)
-
-    def probabilities(self, ids: np.ndarray) -> np.ndarray:
+
+    @property
+    def _frequent_file(self) -> str:
+        return f"{self.folder}/frequent-words.arrow"
+
+    @cached_property
+    def _frequent(self) -> dict[str, np.ndarray]:
+        return map_arrays(self._frequent_file)
+
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        """The codes of some tokens."""
+        codes, inverse = distinct(hashes)
+        places = places_in(self._frequent["hashes"], codes)
+        codes[places >= 0] = self._frequent["ranks"][places[places >= 0]]
+        return codes[inverse]
+
+    def seen_more_than(self, count: int) -> int:
+        """The last rank of a word with a higher count."""
+        return int(np.count_nonzero(map_arrays(self._frequent_file)["counts"] > count))
+
+    def homes(self, codes: np.ndarray) -> np.ndarray:
+        """The shards that know the counts of some rare words."""
+        return codes % self.shards
+
+    def counts(self, codes: np.ndarray) -> np.ndarray:
+        """How often some tokens were seen. This opens the file of each rare one's home."""
+        rare = np.flatnonzero(is_rare(codes))
+        counts = self._frequent["counts"].take(codes, mode="clip")
+        counts[rare] = 0
+        for shard, own in groups(self.homes(codes[rare])):
+            if exists(path := f"{self.folder}/words-{shard}.arrow"):
+                file = map_arrays(path)
+                places = places_in(file["hashes"], codes[rare[own]])
+                counts[rare[own]] = file["counts"][places] * (places >= 0)
+        return counts
+
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
         """Unigram probabilities with add-one smoothing; all unknown words count as one further word."""
-        return (self.counts(ids) + 1) / (self.tokens + self.types + 1)
+        return (counts + 1) / (self.tokens + self.types + 1)
 
 
 def count_vocabulary(docs: DataFrame, folder: str, shards: int) -> Vocabulary:
@@ -81,22 +98,22 @@ def count_vocabulary(docs: DataFrame, folder: str, shards: int) -> Vocabulary:
             hashes, counts = np.unique(token_hashes(batch["text"])[0], return_counts=True)
             yield pack(hashes % shards, hashes, counts)
 
-    def total_words(_: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch(aggregated(parts, sums_by_key), ["hash", "count"])
-
-    def write_file(words: pa.Table) -> pa.Table:
-        words = words.sort_by("hash")
-        counts = words["count"].to_numpy()
-        by_count = np.argsort(-counts, kind="stable")
-        ranks = np.argsort(by_count).astype(np.uint32)
-        arrays = {"hashes": words["hash"].to_numpy(), "ranks": ranks, "counts": counts[by_count]}
-        write_arrays(f"{folder}/words-{words['file'][0]}.arrow", arrays)
-        return words.select(["file"]).slice(0, 1)
+    def total_words(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = aggregated(parts, sums_by_key)
+        write_arrays(f"{folder}/words-{shard}.arrow", {"hashes": hashes, "counts": counts})
+        yield pa.record_batch({"hash": hashes, "count": counts})
 
     parcels = docs.select("text").mapInArrow(count_words, PARCELS)
-    counted = per_shard(parcels, shards, total_words, "hash BIGINT, count BIGINT")
+    counted, count = per_shard(parcels, shards, total_words, "hash BIGINT, count BIGINT"), F.col("count")
     with freeing_shuffles(docs.sparkSession):
-        counted, types, tokens = materialize_measured(counted, F.count("*"), F.sum("count"))
-    files = ceil(types / _WORDS_PER_FILE)
-    settle(counted.withColumn("file", F.col("hash") % files).groupBy("file").applyInArrow(write_file, "file BIGINT"))
-    return Vocabulary(folder, files, types, tokens)
+        counted, types, tokens = materialize_measured(counted, F.count("*"), F.sum(count))
+    least, frequent = 1, types
+    while frequent > FREQUENT_WORDS:
+        least *= 2
+        frequent = counted.where(count >= least).count()
+    hashes, counts = (column.to_numpy() for column in counted.where(count >= least).toArrow().sort_by("hash").columns)
+    by_count = np.argsort(-counts, kind="stable")
+    ranks, counts = 1 + np.argsort(by_count).astype(np.int32), np.append(0, counts[by_count])
+    vocabulary = Vocabulary(folder, shards, types, frequent, tokens)
+    write_arrays(vocabulary._frequent_file, {"hashes": hashes, "ranks": ranks, "counts": counts})
+    return vocabulary
