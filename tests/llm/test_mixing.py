@@ -36,8 +36,12 @@ def test_shards_are_full_vary_by_chance_and_use_up_each_quota():
     befores, counts = map(np.array, zip(*(shard_counts(shard, quotas, 100, seed=3) for shard in range(401))))
     assert counts.sum(axis=1).tolist() == [100] * 400 + [7]
     assert (befores == counts.cumsum(axis=0) - counts).all() and (counts.sum(axis=0) == quotas).all()
-    # A shard's own draw has the multinomial's variance, and the draws above it add a half, a quarter and so on.
-    assert counts[:400, 0].var() == pytest.approx(2 * 100 * 0.75 * 0.25, rel=0.25)
+    assert counts[:400, 0].var() == pytest.approx(100 * 0.75 * 0.25, rel=0.2)
+
+
+def test_shards_vary_like_a_multinomial_among_billions_of_blocks_too():
+    counts = [shard_counts(10**5 * shard, np.array([3, 1]) * 10**10, 100, seed=3)[1][0] for shard in range(300)]
+    assert np.var(counts) == pytest.approx(100 * 0.75 * 0.25, rel=0.25)
 
 
 def test_each_source_gives_its_target_and_all_three_views_agree(spark):

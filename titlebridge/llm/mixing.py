@@ -59,12 +59,19 @@ def permuted(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
 
 
 def _multinomial(generator: np.random.Generator, slots: int, quotas: np.ndarray) -> np.ndarray:
-    """Draw sources for some slots in proportion to their quotas; draws beyond a quota are made again."""
+    """Draw sources for some slots from a multinomial, given that all slots together use up exactly the ``quotas``.
+
+    That is a multivariate hypergeometric draw. It is made by halving, since NumPy's own ends at a billion items: every
+    item joins the slots by the toss of a coin, and whichever side has too many gives some back in the same way.
+    """
     drawn = np.zeros_like(quotas)
-    while unfilled := slots - drawn.sum():
-        left = quotas - drawn
-        drawn += np.minimum(generator.multinomial(unfilled, left / left.sum()), left)
-    return drawn
+    while 0 < slots < quotas.sum():
+        heads = generator.binomial(quotas, 0.5)
+        if heads.sum() <= slots:
+            drawn, slots, quotas = drawn + heads, slots - heads.sum(), quotas - heads
+        else:
+            quotas = heads
+    return drawn + quotas * (slots > 0)
 
 
 def shard_counts(shard: int, quotas: np.ndarray, shard_blocks: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -187,7 +194,8 @@ def mix(
     the last block of a pass over a source can be short. The result depends on the rows and the seed alone.
 
     A null source is a source like any other, with the weight of ``None``. Null and empty texts have no words and are
-    never taken. Every row is a document of its own, even if it is repeated or has no id. Other columns are ignored.
+    never taken, and a very long one is spread over as many blocks as it fills. Every row is a document of its own, even
+    if it is repeated or has no id. Other columns are ignored.
     """
     spark = docs.sparkSession
     size = F.size(words("text")).cast("long").alias("size")
