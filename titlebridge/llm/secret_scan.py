@@ -146,7 +146,9 @@ def _tagged(texts: pa.Array, crf: Crf) -> Iterator[tuple[int, int, int, int]]:
 
 def _span_finder(crf: Crf | None):
     def spans_of(texts: pa.Array) -> pa.Array:
-        found = sorted([*_matches(texts), *(_tagged(texts, crf) if crf else ())])
+        matched, tagged = list(_matches(texts)), _tagged(texts, crf) if crf else ()
+        known = {(row, start, end) for row, start, _, end in matched}
+        found = sorted([*matched, *(span for span in tagged if (*span[:2], span[3]) not in known)])
         rows, starts, kinds, ends = np.array(found, np.int64).reshape(-1, 4).T
         spans = pa.StructArray.from_arrays([pa.array(_KINDS).take(kinds), starts, ends], ["kind", "start", "end"])
         return list_array(np.searchsorted(rows, np.arange(len(texts) + 1)), spans)
@@ -217,9 +219,9 @@ class SecretScanner:
         return cls(Crf(weights, np.array(transitions)))
 
     def spans(self, text: Column | str) -> Column:
-        """The spans of the patterns and, with the kind ``crf``, those of the field, by start and then kind.
+        """The spans of the patterns and, with the kind ``crf``, any others of the field, by start and then kind.
 
-        They depend on the text alone. A null or empty text has none.
+        They depend on the text alone, which is scanned whole however long it is. A null or empty text has none.
         """
         return _span_finder(self.crf)(text)
 
