@@ -115,8 +115,8 @@ def contamination(
     ranges of words that occurrences cover, ``n_hit`` is their length, and ``item_ids`` is sorted and distinct.
 
     A null text has no words, and an item without words never occurs. An item without an id hits words but is not
-    listed. Different texts under one ``doc_id`` get a row each, and documents without an id get none. Other columns
-    are ignored.
+    listed. Different texts under one ``doc_id`` get a row each, and documents without an id get none. A very long
+    text is searched whole, in time and memory that follow its length. Other columns are ignored.
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")

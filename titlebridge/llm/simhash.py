@@ -105,7 +105,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
 
     ``component_id`` is the smallest id that a chain of fingerprints, each within ``max_distance`` bits of the next,
     leads to. Null and empty texts have the fingerprint 0 and are linked like any other. Different texts under one
-    id get a row each. A row without an id is linked too, but never names a component. Other columns are ignored.
+    id get a row each. A row without an id is linked too, but never names a component. Every shingle of a text votes,
+    however long it is. Other columns are ignored.
     """
     printed = settle(fingerprints(docs, shingle_words))
     distinct, count = materialize_counted(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

@@ -180,8 +180,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     All windows are judged on the input, and the words that stay keep their layout. A null text becomes empty. A
     repeat within one document stays, as do texts shorter than a window. Rows that share an id do not count against
-    each other, and each gets its own result. Rows without an id take no part and are returned whole. Other columns
-    are ignored.
+    each other, and each gets its own result. Rows without an id take no part and are returned whole. A very long
+    text is searched whole, as a slice of its own. Other columns are ignored.
     """
     spans = repeated_spans(docs, window).groupBy("doc_id", "version")
     spans = settle(spans.agg(F.collect_list(F.struct("start", "stop")).alias("spans")))

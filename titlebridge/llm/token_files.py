@@ -110,7 +110,8 @@ class TokenFiles:
         """Encode every row of ``doc_id, text`` into a new folder. ``tokenizer_file`` is needed on this machine only.
 
         A null or empty text is just the end id. Repeated rows are all written; rows that share an id are ordered by a
-        hash of their text, and rows without an id come last. No rows give no files. Other columns are ignored.
+        hash of their text, and rows without an id come last. A very long text is encoded whole and runs on over as many
+        sequences as it needs. No rows give no files. Other columns are ignored.
         """
         spark = docs.sparkSession
         with open(tokenizer_file, encoding="utf-8") as file:
