@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 
@@ -21,6 +22,7 @@ PLAIN_SPELLINGS = {"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "ł": "l", "đ
 _LAST_ACCENTED = 0x212B
 
 _WORD = r"[\p{L}\p{N}_]++"
+_WORD_WITH_MARKS = r"[\p{L}\p{M}\p{N}_]++"
 
 
 @cache
@@ -30,9 +32,9 @@ def accent_table() -> dict[str, str]:
     return {char: base for char, base in bases.items() if base.isascii() and base.isalpha()}
 
 
-def fold_accents(text: Column) -> Column:
+def fold_accents(text: Column, further: tuple[tuple[str, str], ...] = ()) -> Column:
     """Spell the Latin letters of lower-case text in ASCII; other scripts stay as they are."""
-    spellings = accent_table() | PLAIN_SPELLINGS
+    spellings = accent_table() | PLAIN_SPELLINGS | dict(further)
     single = {letter: spelling for letter, spelling in spellings.items() if len(spelling) == 1}
     folded = F.translate(text, "".join(single), "".join(single.values()))
     for letter in sorted(spellings.keys() - single.keys()):
@@ -51,17 +53,26 @@ class Analyzer:
 
     A token is a run of letters, numbers and underscores that may continue across single ``joiners``. Stop
     words and tokens under ``min_length`` are dropped before accents are folded, so ``Ôn`` survives as ``on``.
+
+    Attributes:
+        marks: whether combining marks count as letters, instead of ending a token.
+        spellings: further letters to fold, each with its plain spelling.
+        prepare: rewrites the text before it is split.
     """
 
     joiners: str = "."
     stop_words: tuple[str, ...] = STOP_WORDS
     min_length: int = 2
     fold: bool = True
+    marks: bool = False
+    spellings: tuple[tuple[str, str], ...] = ()
+    prepare: Callable[[Column | str], Column] | None = None
 
     def tokens(self, text: Column | str) -> Column:
         """The tokens of ``text`` as they are written."""
-        token = f"{_WORD}(?:[{re.escape(self.joiners)}]{_WORD})*+" if self.joiners else _WORD
-        return F.regexp_extract_all(text, F.lit(token), 0)
+        word = _WORD_WITH_MARKS if self.marks else _WORD
+        token = f"{word}(?:[{re.escape(self.joiners)}]{word})*+" if self.joiners else word
+        return F.regexp_extract_all(self.prepare(text) if self.prepare else text, F.lit(token), 0)
 
     def terms(self, text: Column | str) -> Column:
         """The terms of ``text`` in order, repeats kept; an empty array for null.
@@ -78,7 +89,7 @@ class Analyzer:
             too_long = max([self.min_length, *map(len, self.stop_words)]) + 1
             tokens = F.regexp_replace(tokens, rf"(?:^| )(?![^ ]{{{too_long}}})(?:{'|'.join(unwanted)})(?= |\z)", "")
         if self.fold:
-            tokens = fold_accents(tokens)
+            tokens = fold_accents(tokens, self.spellings)
         return F.array_remove(F.split(tokens, " "), "")
 
 
