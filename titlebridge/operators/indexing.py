@@ -37,6 +37,10 @@ class Index:
         vocabulary: per term, its documents ``df``, its occurrences ``cf`` and a bit mask of its ``shards``.
         corpus: the number of ``documents`` and their ``total_terms`` and ``mean_terms``.
         scope: the columns that a search must match exactly. Statistics are kept by the first of them.
+        analyzer: how the text of a request is split for an index of titles.
+        stored: whether the tables come from a store, which clusters them by term so that scans can skip.
+        deletions, rotations, champions: optional tables that speed up spelling suggestions, wildcards and broad ranked
+            searches; see the modules ``deletions``, ``permuterm`` and ``champions``.
     """
 
     documents: DataFrame
@@ -44,6 +48,11 @@ class Index:
     vocabulary: DataFrame
     corpus: DataFrame
     scope: Sequence[str]
+    analyzer: Analyzer = TITLE_ANALYZER
+    stored: bool = False
+    deletions: DataFrame | None = None
+    rotations: DataFrame | None = None
+    champions: DataFrame | None = None
 
     @property
     def collection(self) -> str:
@@ -73,10 +82,12 @@ def in_long_titles(shards: str) -> Column:
 def join_postings(terms: Measured, index: Index) -> DataFrame:
     """Join rows that hold a ``term`` and its ``shards`` from the vocabulary with that term's postings.
 
-    Few rows are broadcast, and the postings stay where they are. Many are shuffled to each shard of their term.
+    Few rows are broadcast, and the postings stay where they are; for very few, only their own are read. Many are
+    shuffled to each shard of their term.
     """
     if terms.fits_broadcast():
-        return terms.join(index.postings, ["term", *index.scope]).drop("shards")
+        postings = terms.skip_to(index.postings, "term") if index.stored else index.postings
+        return terms.join(postings, ["term", *index.scope]).drop("shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(2 * SHARDS - 1)))
     sharded = terms.rows.withColumn("shard", every_shard).where(F.getbit("shards", F.col("shard")) == 1)
     postings = index.postings.withColumn("shard", page_shard())
@@ -136,9 +147,9 @@ def analyse_titles(pages: DataFrame, analyzer: Analyzer = TITLE_ANALYZER) -> Dat
     return titled.withColumn("terms", analyzer.terms("title"))
 
 
-def title_documents(pages: DataFrame, main_langs: Langs = MAIN_LANGS) -> DataFrame:
+def title_documents(pages: DataFrame, main_langs: Langs = MAIN_LANGS, analyzer: Analyzer = TITLE_ANALYZER) -> DataFrame:
     """The documents of the title index: all pages of the main languages, redirects and every namespace."""
-    return analyse_titles(pages.where(F.col("lang").isin(*main_langs)))
+    return analyse_titles(pages.where(F.col("lang").isin(*main_langs)), analyzer)
 
 
 def index_titles(documents: DataFrame) -> Index:

@@ -1,13 +1,16 @@
 """Two things that joins need at scale and that Spark does not arrange by itself.
 
 Spark cannot tell in advance how large the result of a join or an explode is, so to join a batch of requests with an
-index it would shuffle the index. :func:`measure` finds out first, and the batch is broadcast if it is small.
+index it would shuffle the index. :func:`measure` finds out first, and the batch is broadcast if it is small. A
+very small one also becomes a filter, with which the scan of a clustered table skips nearly all of it.
 
 Spark shares a hot join key among many tasks only in some plans. :func:`splittable` makes sure of it.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,10 @@ from titlebridge.scratch import materialize_measured
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# The keys of at most so many rows become a scan filter. Prefixes are tested one by one, so they must be fewer.
+MAX_FILTER_VALUES = 1000
+MAX_FILTER_PREFIXES = 100
+
 _ALL_PARTITIONS = 2**31 - 1
 
 
@@ -36,11 +43,32 @@ class Measured:
         """The inner join with a large ``table``, which stays where it is if the rows fit a broadcast."""
         return (F.broadcast(self.rows) if self.fits_broadcast() else self.rows).join(table, list(key))
 
+    def matching(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows of a large ``table`` that have one of these rows' keys."""
+        keys = self.rows.select(*key)
+        keys = F.broadcast(keys) if self.fits_broadcast() else splittable(keys.distinct())
+        return table.join(keys, list(key), "left_semi")
+
     def narrow(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
         """A large ``table`` ready for an outer join: cut down to the rows' keys, if those fit a broadcast."""
-        if not self.fits_broadcast():
+        return self.matching(table, key) if self.fits_broadcast() else table
+
+    def _few_values(self, column: str, most: int) -> list | None:
+        if self.count > most or not self.fits_broadcast():
+            return None
+        return sorted({value for value, in self.rows.select(column).dropna().collect()}) if self.count else []
+
+    def skip_to(self, table: DataFrame, column: str) -> DataFrame:
+        """A ``table`` that is clustered by ``column``, ready for a join: if the rows are few, only theirs are read."""
+        values = self._few_values(column, MAX_FILTER_VALUES)
+        return table if values is None else table.where(F.col(column).isin(values))
+
+    def skip_to_prefixes(self, table: DataFrame, column: str, prefix: str) -> DataFrame:
+        """Like :meth:`skip_to`, for the ranges of ``column`` that start with a row's ``prefix``."""
+        prefixes = self._few_values(prefix, MAX_FILTER_PREFIXES)
+        if prefixes is None:
             return table
-        return table.join(F.broadcast(self.rows.select(*key)), list(key), "left_semi")
+        return table.where(reduce(or_, map(F.col(column).startswith, prefixes)) if prefixes else F.lit(False))
 
 
 def measure(rows: DataFrame, *figures: Column) -> Measured:

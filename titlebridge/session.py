@@ -14,6 +14,8 @@ _JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Unlike the default encoding, this one lets scans skip rows by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Look each asked term up in the index of a Parquet file's pages, instead of reading all from the first to the last.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
     # Keep streaming state on disk, and upload only its changes after each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,6 +51,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def broadcast_threshold(spark: SparkSession) -> int:
+    """The size in bytes up to which Spark broadcasts a table of its own accord; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
     """Deal rows out to all shuffle partitions, ahead of a step that multiplies them or works hard on each.
 

@@ -10,6 +10,13 @@ _NO_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs
 # By default JSON would cut timestamps down to milliseconds.
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# A lookup reads whole pages and tests whole row groups, so a table for lookups has smaller ones than usual.
+_LOOKUP_LAYOUT = {
+    "parquet.page.row.count.limit": 2000,
+    "parquet.block.size": 32 * 1024 * 1024,
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 
 def write_folder(
     rows: DataFrame,
@@ -18,19 +25,26 @@ def write_folder(
     sort_by: Sequence[str] = (),
     file_format: str = "parquet",
     rebalance: bool = True,
+    clustered: bool = False,
 ) -> None:
     """Write ``rows`` to a new folder; an existing one is an error and is left untouched.
 
     With ``rebalance``, a small partition becomes one file while a large one is split over as many tasks as it
     needs. Where there are only a few partitions, every task may write to each, which saves that shuffle.
     Sorting lets later scans skip most of each file.
+
+    In a ``clustered`` table, each file holds one range of the sort order, and has Bloom filters on the first column of
+    that. A scan for a few of its values then passes over most files, and reads a few pages of the others.
     """
-    if partition_by and rebalance:
+    options = dict(_NO_SIDE_FILES, timestampFormat=_TIMESTAMP_FORMAT)
+    if clustered:
+        rows = rows.repartitionByRange(*partition_by, *sort_by)
+        options |= _LOOKUP_LAYOUT | {f"parquet.bloom.filter.enabled#{sort_by[0]}": "true"}
+    elif partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     if sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
-    writer = rows.write.format(file_format).options(timestampFormat=_TIMESTAMP_FORMAT, **_NO_SIDE_FILES)
-    writer.partitionBy(*partition_by).save(path)
+    rows.write.format(file_format).options(**options).partitionBy(*partition_by).save(path)
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from uuid import uuid4
 from zlib import crc32
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from titlebridge.functions.literals import literal_table
 from titlebridge.operators.joins import splittable
 from titlebridge.operators.ranking import latest
-from titlebridge.session import configure
+from titlebridge.session import broadcast_threshold, configure
 from titlebridge.sources.files import Files
 from titlebridge.sources.outputs import restore_empty_codes, write_folder
 
@@ -51,6 +51,7 @@ class Table:
     live: str = "true"
     file_format: str = "parquet"
     rebalance: bool = True
+    clustered: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -112,16 +113,23 @@ class Store:
         return crc32(json.dumps(self._folders("base", table) + self._folders("updates", table)).encode())
 
     def read(self, table: Table, with_deleted: bool = False) -> DataFrame:
-        """The table's rows; none if it was never written. Each folder is scanned once and shuffled at most once."""
-        base, updates = self._folders("base", table), self._folders("updates", table)
-        if not (table.key and updates):
-            rows = self._scan(table, base + updates)
-        elif table.merge or not base:
-            rows = self._merge(table, self._scan(table, base + updates))
-        else:
-            # Where the last write wins, an update needs nothing of the row that it replaces.
+        """The table's rows; none if it was never written.
+
+        Updates that Spark can broadcast are merged with the rows of their own keys only, so the others are not shuffled.
+        Beyond that size, the rows that they update are shuffled once.
+        """
+        base, updates, key = self._folders("base", table), self._folders("updates", table), list(table.key)
+        rows = self._scan(table, base + updates)
+        if key and updates:
             old, new = self._scan(table, base).drop("write_no"), self._scan(table, updates)
-            rows = old.join(new, list(table.key), "left_anti").unionByName(self._merge(table, new))
+            if base and not table.merge:
+                # Where the last write wins, an update needs nothing of the row that it replaces.
+                rows = old.join(new, key, "left_anti").unionByName(self._merge(table, new))
+            elif base and self._can_broadcast(updates):
+                edited = old.join(new, key, "left_semi").unionByName(new.drop("write_no"))
+                rows = old.join(new, key, "left_anti").unionByName(self._merge(table, edited))
+            else:
+                rows = self._merge(table, rows)
         return rows.select(*table.columns).where("true" if with_deleted else table.live)
 
     def unmerged(self, table: Table) -> DataFrame:
@@ -161,7 +169,8 @@ class Store:
         Folders of updates are merged like the digits of a counter. After n writes there are about log n of them, and
         no row has been rewritten more often than that.
         """
-        updates = self._folders("updates", table)
+        # Updates are too small to be worth clustering.
+        table, updates = replace(table, clustered=False), self._folders("updates", table)
         while len(updates) >= MERGE_FAN_IN and len({old.get("tier", 0) for old in updates[-MERGE_FAN_IN:]}) == 1:
             pending = self._scan(table, updates[-MERGE_FAN_IN:])
             merged = self._write(table, self._merge(table, pending) if table.key else pending.drop("write_no"))
@@ -191,6 +200,10 @@ class Store:
     def _folders(self, kind: str, table: Table) -> list[dict]:
         return self._state[kind].get(table.name, [])
 
+    def _can_broadcast(self, folders: list[dict]) -> bool:
+        size = sum(self._files.size(f"{self.root}/{folder['name']}") for folder in folders)
+        return size <= broadcast_threshold(self.spark)
+
     def _write(self, table: Table, rows: DataFrame) -> dict:
         if not self._writing:
             raise RuntimeError("tables can only be written inside store.transaction()")
@@ -200,7 +213,8 @@ class Store:
         name = f"{table.name}/{uuid4().hex}"
         path = f"{self.root}/{name}"
         columns = [F.col(field.name).cast(field.dataType) for field in schema if field.name in rows.columns]
-        write_folder(rows.select(*columns), path, table.partition_by, table.sort_by, table.file_format, table.rebalance)
+        layout = table.partition_by, table.sort_by, table.file_format, table.rebalance, table.clustered
+        write_folder(rows.select(*columns), path, *layout)
         parts = [entry.name for entry in self._files.entries(path) if entry.is_folder] if table.partition_by else [""]
         return {"name": name, "parts": parts, "partition_by": table.partition_by}
 

@@ -114,26 +114,66 @@ def _statistics_tables(index: str, collection: str) -> tuple[Table, Table]:
     return vocabulary, corpus
 
 
-TITLE_INDEX = IndexTables(
-    _coarse_table(
-        "title_index/documents",
-        "lang STRING, page_id BIGINT, title STRING, terms ARRAY<STRING>",
+_TITLE = "lang STRING, page_id BIGINT, title STRING, terms ARRAY<STRING>"
+
+
+def _title_index(name: str) -> IndexTables:
+    documents = _coarse_table(
+        f"{name}/documents",
+        _TITLE,
         partition_by=("lang",),
         sort_by=("page_id",),
         key=tuple(schemas.PAGE_KEY),
         live="title IS NOT NULL",
-    ),
-    _coarse_table(
-        "title_index/postings",
+    )
+    postings = _coarse_table(
+        f"{name}/postings",
         f"lang STRING, {_POSTING}, positions ARRAY<INT>",
         partition_by=("lang",),
-        sort_by=("term",),
+        sort_by=("term", "page_id"),
         key=("lang", "term", "page_id"),
         live="tf IS NOT NULL",
-    ),
-    *_statistics_tables("title_index", "lang"),
+        clustered=True,
+    )
+    return IndexTables(documents, postings, *_statistics_tables(name, "lang"))
+
+
+TITLE_INDEX = _title_index("title_index")
+
+# The same over titles whose Unicode form has been made plain.
+PLAIN_TITLE_INDEX = _title_index("plain_title_index")
+
+
+def _dictionary(name: str, lookup: str, kind: str) -> Table:
+    schema = f"lang STRING, term STRING, length INT, {lookup} {kind}"
+    return Table(name, schema, sort_by=(lookup, "term"), key=(lookup, "term", "lang"), live="length > 0", clustered=True)
+
+
+DELETIONS = _dictionary("title_index/deletions", "variant", "BIGINT")
+ROTATIONS = _dictionary("title_index/rotations", "rotation", "STRING")
+CHAMPION_LISTS = Table(
+    "title_index/champions",
+    "lang STRING, term STRING, champions ARRAY<STRUCT<page_id: BIGINT, tf: INT, length: INT>>",
+    sort_by=("term",),
+    key=("term", "lang"),
+    live="champions IS NOT NULL",
+    clustered=True,
 )
 
+# The optional tables of the title index, by their names in an opened index.
+SEARCH_AIDS = {"deletions": DELETIONS, "rotations": ROTATIONS, "champions": CHAMPION_LISTS}
+
+
+def _link_title_index(name: str) -> IndexTables:
+    """Links name hundreds of languages, most of them small, so these tables have no folder for each."""
+    vocabulary, corpus = _statistics_tables(name, "lang")
+    postings = Table(f"{name}/postings", f"lang STRING, {_POSTING}", sort_by=("term", "page_id"), clustered=True)
+    return IndexTables(Table(f"{name}/documents", _TITLE), postings, replace(vocabulary, partition_by=()), corpus)
+
+
+LINK_TITLE_INDEX = _link_title_index("link_title_index")
+LINK_BIGRAM_INDEX = _link_title_index("link_bigram_index")
+
 
 def _translation_index(name: str) -> IndexTables:
     documents = _coarse_table(
@@ -147,9 +187,10 @@ def _translation_index(name: str) -> IndexTables:
     postings = Table(
         f"{name}/postings",
         f"title_field STRING, source_lang STRING, target_lang STRING, {_POSTING}",
-        sort_by=("term",),
+        sort_by=("term", "page_id"),
         key=("title_field", "term", *schemas.LINK_KEY),
         live="tf IS NOT NULL",
+        clustered=True,
     )
     languages = Table(f"{name}/languages", "source_langs ARRAY<STRING>, target_langs ARRAY<STRING>", file_format="json")
     return IndexTables(documents, postings, *_statistics_tables(name, "title_field"), languages)
@@ -211,6 +252,10 @@ UPDATED_TABLES = (
     TITLE_INDEX.documents,
     TITLE_INDEX.postings,
     TITLE_INDEX.vocabulary,
+    *SEARCH_AIDS.values(),
+    PLAIN_TITLE_INDEX.documents,
+    PLAIN_TITLE_INDEX.postings,
+    PLAIN_TITLE_INDEX.vocabulary,
     COMBINED_INDEX.documents,
     COMBINED_INDEX.postings,
     COMBINED_INDEX.vocabulary,
