@@ -38,18 +38,25 @@ _MATCHERS = {
     "weighted": _match_weighted,
 }
 
+# The kinds that can tell which pages are not among the best without scoring them.
+_STOP_EARLY = ("wildcard", "term_range", "id_range")
 
-def _match_kind(kind: str, clauses: DataFrame, index: Index) -> DataFrame:
-    found = _MATCHERS[kind](clauses.withColumn("search_id", F.col("clause")).distinct(), index)
+
+def _match_kind(kind: str, clauses: DataFrame, index: Index, k: int | None) -> DataFrame:
+    match = partial(_MATCHERS[kind], k=k) if kind in _STOP_EARLY else _MATCHERS[kind]
+    found = match(clauses.withColumn("search_id", F.col("clause")).distinct(), index)
     return found.select(F.col("search_id").alias("clause"), "page_id", "score")
 
 
-def _match_clauses(clauses: DataFrame, index: Index) -> tuple[DataFrame, DataFrame]:
-    """The clauses with the key ``clause`` that equal ones share, and ``clause, page_id, score`` of all matches."""
+def _match_clauses(clauses: DataFrame, index: Index, k: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The clauses with the key ``clause`` that equal ones share, and ``clause, page_id, score`` of their matches.
+
+    Those are all matches, or at least the ``k`` best of each clause.
+    """
     keyed = clauses.withColumn("clause", digest(*clauses.drop("search_id").columns))
     keyed, *counts = materialize_measured(keyed, *(F.count_if(F.col("kind") == kind) for kind in _MATCHERS))
     kinds = [kind for kind, count in zip(_MATCHERS, counts) if count] or ["weighted"]
-    by_kind = concurrently(clauses.sparkSession, *(partial(_match_kind, kind, keyed, index) for kind in kinds))
+    by_kind = concurrently(clauses.sparkSession, *(partial(_match_kind, kind, keyed, index, k) for kind in kinds))
     return keyed, reduce(DataFrame.unionByName, by_kind)
 
 
@@ -59,7 +66,7 @@ def _best_pages(matches: DataFrame, key: str, k: int) -> DataFrame:
 
 def search_ranked(searches: DataFrame, index: Index, k: int = TOP_HITS) -> DataFrame:
     """``search_id, lang, hit_rank, page_id, title, score`` of the ``k`` best pages of searches with one clause each."""
-    keyed, matches = _match_clauses(searches.where(F.col("kind").isin(*TYPED_KINDS)), index)
+    keyed, matches = _match_clauses(searches.where(F.col("kind").isin(*TYPED_KINDS)), index, k)
     hits = measure(keyed.select("clause", "lang").distinct().join(_best_pages(matches, "clause", k), "clause"))
     titled = hits.join(index.documents, PAGE_KEY).select("clause", "hit_rank", "page_id", "title", "score")
     return keyed.select("search_id", "lang", "clause").join(titled, "clause").drop("clause")

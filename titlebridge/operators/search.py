@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions.keys import digest
-from titlebridge.functions.text import COMBINED_ANALYZER, TITLE_ANALYZER
+from titlebridge.functions.text import COMBINED_ANALYZER
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators import matching
 from titlebridge.operators.indexing import Index
@@ -33,7 +33,7 @@ def from_main_language(main_langs: Langs = MAIN_LANGS) -> Column:
 
 def title_searches(requests: DataFrame, index: Index) -> DataFrame:
     """The requests as searches of the title index: with their ``lang``, ``wanted`` terms and ``search_key``."""
-    wanted = matching.equally_wanted(TITLE_ANALYZER.terms("query_text"))
+    wanted = matching.equally_wanted(index.analyzer.terms("query_text"))
     return matching.with_search_key(requests.withColumns({"lang": F.col("source_lang"), "wanted": wanted}), index)
 
 

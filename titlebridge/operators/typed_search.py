@@ -1,6 +1,7 @@
 """Title searches beyond plain words. Each function answers the rows of its own ``kind`` in a table of searches.
 
-Every match has a BM25 ``score``. Where any one of several terms may fit, the best of them gives it.
+Every match has a BM25 ``score``. Where any one of several terms may fit, the best of them gives it. A function
+that is given ``k`` may leave out any page that cannot be among the ``k`` best, and terms that do not decide a score.
 """
 
 from functools import partial, reduce
@@ -8,20 +9,17 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.functions.text import TITLE_ANALYZER, character_grams, normalize_term, positions_of
-from titlebridge.operators import matching
-from titlebridge.operators.indexing import Index, join_postings
+from titlebridge.functions.text import TITLE_ANALYZER, normalize_term
+from titlebridge.operators import matching, permuterm
+from titlebridge.operators.champions import scored_postings
+from titlebridge.operators.indexing import Index
 from titlebridge.operators.joins import measure, splittable
 from titlebridge.operators.matching import TITLE_BM25, TOP_HITS
+from titlebridge.operators.proximity import search_proximity
 from titlebridge.operators.range_join import range_join
-from titlebridge.operators.ranking import best
+from titlebridge.operators.ranking import top_k
 from titlebridge.scratch import concurrently, materialize
 
-# Stands before and after a term, so that a piece of a pattern can be tied to its start or end. No term holds it.
-_EDGE = " "
-_LONGEST_GRAM = 4
-_TERMS_PER_TASK = 100_000
-
 _ID_BLOCK_BITS = 8
 
 
@@ -31,83 +29,22 @@ def _of_kind(searches: DataFrame, kind: str) -> DataFrame:
 
 def search_phrases(searches: DataFrame, index: Index) -> DataFrame:
     """Pages whose terms hold the phrase's terms next to each other, with the first place and the count."""
-    phrase = F.col("phrase")
-    phrases = _of_kind(searches, "phrase").select(
-        "search_id", "lang", TITLE_ANALYZER.terms("search_text").alias("phrase")
-    )
-    phrases = matching.with_search_key(phrases.withColumn("wanted", matching.equally_wanted(phrase)), index)
-    distinct = phrases.select("search_key", "phrase").distinct()
-    starts = F.filter(
-        positions_of(F.col("terms"), F.get(phrase, 0)),
-        lambda place: F.slice("terms", place + 1, F.size(phrase)) == phrase,
-    )
-    found = (
-        distinct.join(matching.match_all_terms(phrases, index), "search_key")
-        .select("search_key", "phrase", "page_id", "score", starts.alias("starts"))
-        .where(F.size("starts") > 0)
-    )
-    return phrases.join(found, ["search_key", "phrase"]).select(
-        "search_id", "page_id", F.get("starts", 0).alias("first_pos"), F.size("starts").alias("occurrences"), "score"
-    )
-
-
-def _edged(text: str) -> Column:
-    return F.concat(F.lit(_EDGE), text, F.lit(_EDGE))
-
-
-def _as_regex(pattern: str) -> Column:
-    """A wildcard pattern as a regular expression that takes the first fit after each star and never backtracks."""
-    literal = F.regexp_replace(pattern, r"[\p{Punct}&&[^*?]]", r"\\$0")
-    anchored = F.concat(F.lit(r"\A"), F.replace(literal, F.lit("?"), F.lit(".")), F.lit(r"\z"))
-    return F.regexp_replace(anchored, r"\*+([^*]*)", "(?>.*?$1)")
-
-
-def _fitting_terms(patterns: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The vocabulary rows that fit each distinct pattern.
-
-    A pattern is only tried on the terms that hold its rarest run of up to four literal characters. Where even
-    that run is common, its terms are dealt out to several tasks.
-    """
-    piece = F.col("piece")
-    pieces = patterns.withColumn("piece", F.explode(F.array_remove(F.split(_edged("pattern"), r"[*?]"), "")))
-    runs = F.when(F.length(piece) > _LONGEST_GRAM, character_grams(piece, _LONGEST_GRAM)).otherwise(F.array(piece))
-    asked = pieces.select("lang", "pattern", F.explode(runs).alias("gram"))
-
-    term_grams = F.concat(*(character_grams(_edged("term"), size) for size in range(1, _LONGEST_GRAM + 1)))
-    holders = vocabulary.select("lang", "term", "df", "shards", F.explode(F.array_distinct(term_grams)).alias("gram"))
-    asked_grams = splittable(asked.select("lang", "gram").distinct())
-    holders = materialize(holders.join(asked_grams, ["lang", "gram"], "left_semi"))
-    sizes = splittable(holders.groupBy("lang", "gram").agg(F.count("*").alias("terms")))
-    tasks = F.ceil(F.col("terms") / _TERMS_PER_TASK)
-
-    rarest = best(
-        asked.join(sizes, ["lang", "gram"], "left"), ["lang", "pattern"], [F.asc_nulls_first("terms"), "gram"]
-    )
-    tried = rarest.select(
-        "lang",
-        "pattern",
-        "gram",
-        _as_regex("pattern").alias("regex"),
-        F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task"),
-    )
-    dealt = holders.join(sizes, ["lang", "gram"]).withColumn("task", F.pmod(F.xxhash64("term"), tasks))
-    fitting = tried.join(dealt, ["lang", "gram", "task"]).where(F.regexp_like("term", F.col("regex")))
-    return fitting.select("lang", "pattern", "term", "df", "shards")
+    phrases = _of_kind(searches, "phrase").select("search_id", "lang", "search_text")
+    return search_proximity(phrases, index, max_gap=0).select("search_id", "page_id", "first_pos", "occurrences", "score")
 
 
-def _scored_postings(terms: DataFrame, index: Index) -> DataFrame:
-    """The postings of some vocabulary rows, each with its term's ``share`` of the page's score."""
-    # The corpus has one row per main language.
-    postings = join_postings(measure(terms.join(F.broadcast(index.corpus), "lang")), index)
-    weight = TITLE_BM25.idf(F.col("df"), F.col("documents"))
-    return postings.withColumn("share", TITLE_BM25.weighted(weight, F.col("tf")))
+def _fitting_terms(patterns: DataFrame, index: Index) -> DataFrame:
+    """The vocabulary rows that fit each distinct pattern. An index that stores no rotations has them derived."""
+    rotations = materialize(permuterm.rotation_table(index.vocabulary)) if index.rotations is None else index.rotations
+    fitting = measure(permuterm.fitting_terms(patterns, rotations))
+    return fitting.join(index.vocabulary, ["term", "lang"]).select("lang", "pattern", "term", "df", "shards")
 
 
-def search_wildcards(searches: DataFrame, index: Index) -> DataFrame:
+def search_wildcards(searches: DataFrame, index: Index, k: int | None = None) -> DataFrame:
     """Pages with a term that fits a pattern with ``*`` and ``?``, and their fitting terms."""
     asked = _of_kind(searches, "wildcard").select("search_id", "lang", normalize_term("search_text").alias("pattern"))
-    terms = _fitting_terms(asked.select("lang", "pattern").distinct(), index.vocabulary)
-    pages = _scored_postings(terms, index).groupBy("lang", "pattern", "page_id")
+    terms = _fitting_terms(asked.select("lang", "pattern").distinct(), index)
+    pages = scored_postings(terms, index, k).groupBy("lang", "pattern", "page_id")
     found = pages.agg(F.sort_array(F.collect_list("term")).alias("matched_terms"), F.max("share").alias("score"))
     return asked.join(found, ["lang", "pattern"]).select("search_id", "page_id", "matched_terms", "score")
 
@@ -120,15 +57,15 @@ def search_prefixes(searches: DataFrame, index: Index) -> DataFrame:
     """
     pattern = F.concat(normalize_term("search_text"), F.lit("*")).alias("pattern")
     asked = _of_kind(searches, "prefix").select("search_id", "lang", pattern)
-    terms = materialize(_fitting_terms(asked.select("lang", "pattern").distinct(), index.vocabulary))
+    terms = materialize(_fitting_terms(asked.select("lang", "pattern").distinct(), index))
     commonest = splittable(terms.groupBy("lang", "pattern").agg(F.max("df").alias("df")))
-    postings = _scored_postings(terms.drop("df").join(commonest, ["lang", "pattern"]), index)
+    postings = scored_postings(terms.drop("df").join(commonest, ["lang", "pattern"]), index)
     typed_share = (F.length("pattern") - 1) / F.length("term")
     found = postings.groupBy("lang", "pattern", "page_id").agg(F.max(F.col("share") * typed_share).alias("score"))
     return asked.join(found, ["lang", "pattern"]).select("search_id", "page_id", "score")
 
 
-def search_term_ranges(searches: DataFrame, index: Index) -> DataFrame:
+def search_term_ranges(searches: DataFrame, index: Index, k: int | None = None) -> DataFrame:
     """Pages with a term between two bounds, with the smallest such term and their number."""
     bounds = ["lang", "low", "high"]
     asked = _of_kind(searches, "term_range").select(
@@ -136,7 +73,7 @@ def search_term_ranges(searches: DataFrame, index: Index) -> DataFrame:
     )
     vocabulary = index.vocabulary.select("lang", "term", "df", "shards")
     terms = range_join(asked.select(*bounds).distinct(), vocabulary, ["lang"], "term")
-    found = _scored_postings(terms, index).groupBy(*bounds, "page_id").agg(
+    found = scored_postings(terms, index, k).groupBy(*bounds, "page_id").agg(
         F.min("term").alias("first_term"), F.count("*").cast("int").alias("terms_inside"), F.max("share").alias("score")
     )
     return asked.join(found, bounds).select("search_id", "page_id", "first_term", "terms_inside", "score")
@@ -148,13 +85,16 @@ def _id_block(page_id: str) -> Column:
     return F.lpad(F.hex(block), (64 - _ID_BLOCK_BITS) // 4, "0")
 
 
-def search_id_ranges(searches: DataFrame, index: Index) -> DataFrame:
+def search_id_ranges(searches: DataFrame, index: Index, k: int | None = None) -> DataFrame:
     """Indexed pages whose id lies between two bounds. Only blocks of ids in use are visited, however wide a range."""
     asked = _of_kind(searches, "id_range").select(
         "search_id", "lang", "id_from", "id_to", _id_block("id_from").alias("low"), _id_block("id_to").alias("high")
     )
     pages = index.documents.select("lang", "page_id", "title", _id_block("page_id").alias("block"))
     blocks = range_join(asked, pages.select("lang", "block").distinct(), ["lang"], "block")
+    if k is not None:
+        # Only the first block can lack pages of the range while later ones have some.
+        blocks = top_k(blocks, ["search_id"], ["block"], k + 1, "block_rank")
     inside = F.col("page_id").between(F.col("id_from"), F.col("id_to"))
     found = blocks.join(pages, ["lang", "block"]).where(inside)
     return found.select("search_id", "page_id", "title", F.lit(0.0).alias("score"))
