@@ -109,3 +109,20 @@ def test_merged_edits_are_found_and_survive_compaction(spark, run, dumps, store,
         assert all(obsolete & set(Path(file).parts) for file in before.read(table).inputFiles())
         assert not any(obsolete & set(Path(file).parts) for file in after.read(table).inputFiles())
     assert run("translate", store.root, "rieka", "sk", "de") == ["Rieka Dunaj\tDonau"]
+
+
+def test_foreign_and_oddly_typed_requests_near_phrases_and_alerts(spark, run, dumps, store, tmp_path):
+    def written(command, *inputs, columns, switches=()):
+        run(command, store.root, *inputs, tmp_path / command, *switches)
+        return rows(spark.read.parquet(str(tmp_path / command)), *columns.split())
+
+    asked = [(0, "formel", "de", "fi"), (1, "Ｄunaj", "sk", "cs")]
+    requests = write_table(spark, tmp_path / "requests", schemas.REQUESTS, asked)
+    searches = write_table(spark, tmp_path / "searches", schemas.TYPED_SEARCHES, [(7, "sk", "phrase", "hviezdne iv")])
+    feed = write_table(spark, tmp_path / "feed", schemas.PAGE_CHANGES, [(1, "sk", 18, "set", 0, "Hviezdne_IV", at(), at())])
+    run("load", dumps, store.root, "--no-aids")
+    run("colocate", store.root)
+    assert written("answer-foreign", requests, columns="query_id target_title") == [(0, "Kemiallinen kaava")]
+    assert written("recover", requests, columns="query_id target_title") == [(1, "Dunaj")]
+    assert written("near", searches, columns="page_id gap", switches=["--gap", 1]) == [(18, 1)]
+    assert written("watch", searches, requests, feed, columns="search_id pages_before pages_after") == [(7, [], [18])]

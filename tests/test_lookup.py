@@ -118,3 +118,12 @@ def test_only_the_selected_reports_are_published(spark, loaded, tmp_path):
         ("fi", 3, 0, ["Kemiallinen_kaava", "Praha", "Tonava"], 1, 2, 1.5, 2, "sk", 1, None, 2),
         ("sk", 12, 2, ["Praha"], 3, 4, 3.0, 8, "cs", 8, 1, None),
     ]
+
+
+@pytest.mark.parametrize("keep_namespaces, titles", [(False, ["Praha"]), (True, ["Praha", "Kategorie:Praha"])])
+def test_a_single_typed_search_is_answered_with_or_without_prefixes(loaded, keep_namespaces, titles):
+    search = {"lang": "sk", "kind": "wildcard", "search_text": "*aha"}
+    found = Translator.open(loaded).answer_searches(search, ["cs", "sk"], keep_namespaces)
+    assert rows(found, "hit_rank", "target_lang", "status", "source_title", "target_title") == [
+        (rank, "cs", "ok", "Praha", title) for rank, title in enumerate(titles, 1)
+    ]

@@ -10,18 +10,23 @@ from pyspark.sql import SparkSession
 
 from titlebridge.languages import MAIN_LANGS
 from titlebridge.operators.lookup import translate_compound_searches, translate_typed_searches
-from titlebridge.plans import indexes, ingest, maintenance, reports
-from titlebridge.plans.lookup import Translator
+from titlebridge.operators.proximity import MAX_GAP, search_proximity
+from titlebridge.plans import alerts, colocation, indexes, ingest, maintenance, reports
+from titlebridge.plans.lookup import Translator, recover_misses, translate_foreign
 from titlebridge.plans.manifest import current_manifest
 from titlebridge.session import configure
 from titlebridge.sources import schemas
 from titlebridge.sources.dump_folder import list_dump_folder, number_lines, read_dump_lines
 from titlebridge.sources.outputs import write_folder
-from titlebridge.sources.store import Store
-from titlebridge.sources.tables import LINKS, MANIFEST, PAGES
+from titlebridge.sources.store import Store, Table
+from titlebridge.sources.tables import LINKS, MANIFEST, PAGES, SEARCH_AIDS
 from titlebridge.sources.tsv import LINK_TSV, PAGE_TSV, write_tsv
 
 
+def _aids(args: Namespace) -> list[Table]:
+    return [] if args.no_aids else list(SEARCH_AIDS.values())
+
+
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Copy the damaged lines of a dump folder to a quarantine folder."""
     lines = number_lines(read_dump_lines(spark, list_dump_folder(spark, args.dumps)))
@@ -32,7 +37,7 @@ def _check(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Load a dump folder into a store and index it."""
     switches = {name: getattr(args, name) for name in ("pages_only", "links_only", "combined_index", "replace_index")}
-    ingest.load_dumps(Store(spark, args.store), args.dumps, main_langs=args.main_langs, **switches)
+    ingest.load_dumps(Store(spark, args.store), args.dumps, main_langs=args.main_langs, aids=_aids(args), **switches)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
@@ -41,12 +46,19 @@ def _resume(spark: SparkSession, args: Namespace) -> None:
 
 
 def _index(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild a store's title index, or its combined index."""
+    """Rebuild a store's title index, its combined index, or its index of plain titles."""
     store = Store(spark, args.store)
     if args.combined_index or args.target_langs:
         indexes.build_combined_index(store, args.main_langs, args.target_langs)
+    elif args.plain_index:
+        indexes.build_plain_title_index(store, store.read(PAGES), args.main_langs)
     else:
-        indexes.build_title_index(store, store.read(PAGES), args.main_langs)
+        indexes.build_title_index(store, store.read(PAGES), args.main_langs, _aids(args))
+
+
+def _colocate(spark: SparkSession, args: Namespace) -> None:
+    """Bucket a store's pages and links alike, so that reports and index builds join them without a shuffle."""
+    colocation.colocate(Store(spark, args.store))
 
 
 def _translate(spark: SparkSession, args: Namespace) -> None:
@@ -68,6 +80,32 @@ def _answer(spark: SparkSession, args: Namespace) -> None:
     Translator.open(Store(spark, args.store), args.main_langs).answer(requests).publish(args.output)
 
 
+def _answer_foreign(spark: SparkSession, args: Namespace) -> None:
+    """Answer the requests from outside the main languages, in any script, by the titles that links name."""
+    store, requests = Store(spark, args.store), spark.read.schema(schemas.REQUESTS).parquet(args.requests)
+    write_folder(translate_foreign(store, requests, args.main_langs, partial_words=args.partial_words), args.output)
+
+
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Answer the requests that the title index has no hit for from the index of plain titles."""
+    requests = spark.read.schema(schemas.REQUESTS).parquet(args.requests)
+    write_folder(recover_misses(Store(spark, args.store), requests, args.main_langs), args.output)
+
+
+def _near(spark: SparkSession, args: Namespace) -> None:
+    """Run the phrases of a Parquet table of searches, allowing other words between theirs."""
+    phrases = spark.read.schema(schemas.TYPED_SEARCHES).parquet(args.searches).where("kind = 'phrase'")
+    index = indexes.open_title_index(Store(spark, args.store))
+    write_folder(search_proximity(phrases.select("search_id", "lang", "search_text"), index, args.gap), args.output)
+
+
+def _watch(spark: SparkSession, args: Namespace) -> None:
+    """Merge a feed of page edits, and write an alert for each saved search or request whose answer changes."""
+    paths = {schemas.TYPED_SEARCHES: args.searches, schemas.REQUESTS: args.requests, schemas.PAGE_CHANGES: args.feed}
+    tables = [spark.read.schema(schema).parquet(path) for schema, path in paths.items()]
+    alerts.watch_searches(Store(spark, args.store), *tables, args.output, args.main_langs)
+
+
 def _search(spark: SparkSession, args: Namespace) -> None:
     """Run a Parquet table of phrase, wildcard, range and weighted searches, and translate what they find."""
     store = Store(spark, args.store)
@@ -89,7 +127,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     store = Store(spark, args.store)
     selected = [name for name in reports.REPORTS if getattr(args, name)]
     vocabulary = indexes.open_title_index(store).vocabulary
-    reports.publish_reports(store.read(PAGES), store.read(LINKS), vocabulary, args.output, selected, args.main_langs)
+    reports.publish_reports(*colocation.pages_and_links(store), vocabulary, args.output, selected, args.main_langs)
 
 
 def _merge_pages(spark: SparkSession, args: Namespace) -> None:
@@ -150,6 +188,10 @@ _ARGUMENTS = {
     "--pages-only": "leave the stored links as they are",
     "--links-only": "leave the stored pages and the title index as they are",
     "--combined-index": "build the two-way index of all translations in place of the title index",
+    "--plain-index": "build the index of titles made plain, which recovers requests in odd Unicode forms",
+    "--no-aids": "build the title index without its tables for spelling, wildcards and broad searches",
+    "--partial-words": "ask for all words of a request, and take any part of a word in scripts without spaces",
+    "--gap": "the most other words that may stand between two of a phrase",
     "--target-langs": "confine the combined index to these languages, also when it is refreshed",
     "--replace-index": "allow an existing index to be rebuilt",
     "--use-combined": "search the combined index, which also translates into a main language",
@@ -184,16 +226,23 @@ def _parser() -> ArgumentParser:
         for argument in arguments.split():
             if argument.endswith("-langs"):
                 command.add_argument(argument, type=_codes, metavar="de,en", help=_ARGUMENTS[argument])
+            elif argument == "--gap":
+                command.add_argument(argument, type=int, default=MAX_GAP, help=_ARGUMENTS[argument])
             else:
                 action = "store_true" if argument.startswith("--") else "store"
                 command.add_argument(argument, action=action, help=_ARGUMENTS[argument])
 
     add("check", _check, "dumps output")
-    add("load", _load, "dumps store --pages-only --links-only --combined-index --replace-index")
+    add("load", _load, "dumps store --pages-only --links-only --combined-index --replace-index --no-aids")
     add("resume", _resume, "dumps store")
-    add("index", _index, "store --combined-index --target-langs")
+    add("index", _index, "store --combined-index --target-langs --plain-index --no-aids")
+    add("colocate", _colocate, "store")
     add("translate", _translate, "store text source_lang target_lang --use-combined --keep-namespaces --show-not-found")
     add("answer", _answer, "store requests output")
+    add("answer-foreign", _answer_foreign, "store requests output --partial-words")
+    add("recover", _recover, "store requests output")
+    add("near", _near, "store searches output --gap")
+    add("watch", _watch, "store searches requests feed output")
     add("search", _search, "store searches target_lang output --compound")
     add("answer-searches", _answer_searches, "store searches target_lang output --keep-namespaces")
     add("report", _report, "store output --backlinks --stats --term-frequency --multiple-occurrences")

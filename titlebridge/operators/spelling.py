@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from titlebridge.functions.keys import digest
 from titlebridge.functions.text import TITLE_ANALYZER
+from titlebridge.operators.deletions import close_terms
 from titlebridge.operators.fuzzy_join import fuzzy_join
-from titlebridge.operators.joins import splittable
+from titlebridge.operators.indexing import Index
+from titlebridge.operators.joins import measure, splittable
 from titlebridge.operators.ranking import best, top_k
 
 TYPED_TEXT = ["source_lang", "query_text"]
 
 
-def suggest_spellings(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def suggest_spellings(requests: DataFrame, index: Index) -> DataFrame:
     """``source_lang, query_text, suggestion, corrected_terms`` for each distinct text that has terms.
 
     A term that no title of the wiki holds is replaced by the nearest one that some title does, if that is
-    within two edits. Ties go to the most frequent term.
+    within two edits. Ties go to the most frequent term. An index with a table of ``deletions`` is only probed; without
+    one, its whole vocabulary is cut up for the occasion.
     """
     texts = requests.select(*TYPED_TEXT).distinct().withColumn("text_key", digest(*TYPED_TEXT))
     terms = F.posexplode(TITLE_ANALYZER.terms("query_text")).alias("place", "text")
@@ -24,9 +27,13 @@ def suggest_spellings(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     typed = texts.select("*", terms).withColumn("query_text", F.when(F.col("place") == 0, F.col("query_text")))
 
     term = ["source_lang", "text"]
-    known = vocabulary.select("lang", "term", "cf")
+    known = index.vocabulary.select("lang", "term", "cf")
     unknown = typed.select(*term).distinct().join(known.toDF(*term, "cf"), term, "left_anti")
-    close = fuzzy_join(unknown, known.toDF("source_lang", "word", "cf"), ["source_lang"])
+    words = known.toDF("source_lang", "word", "cf")
+    if index.deletions is None:
+        close = fuzzy_join(unknown, words, ["source_lang"])
+    else:
+        close = measure(close_terms(unknown, index.deletions)).join(words, ["word", "source_lang"])
     corrections = best(close, term, ["distance", F.desc("cf"), "word"])
 
     in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("word", "text").alias("term"))))

@@ -11,12 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.functions.text import Analyzer
+from titlebridge.functions.text import TITLE_ANALYZER, Analyzer
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs, into_languages
 from titlebridge.operators import changes, indexing
 from titlebridge.operators.indexing import ACCENTED_TRANSLATION_FIELDS, COMBINED_FIELDS, Index
 from titlebridge.operators.translations import translation_documents
-from titlebridge.plans.indexes import chosen_languages
+from titlebridge.operators.unicode_forms import PLAIN_TITLE_ANALYZER
+from titlebridge.plans.indexes import chosen_languages, open_title_index
+from titlebridge.plans.search_aids import refresh_aids
 from titlebridge.scratch import concurrently, materialize
 from titlebridge.sources.schemas import LINK_KEY, PAGE_KEY
 from titlebridge.sources.store import Store, Table
@@ -25,13 +27,15 @@ from titlebridge.sources.tables import (
     LINKS,
     PAGES,
     PER_FIELD_INDEX,
+    PLAIN_TITLE_INDEX,
+    SEARCH_AIDS,
     TITLE_INDEX,
     TRANSLATIONS,
     IndexTables,
 )
 
 FROM_LINKS = (COMBINED_INDEX.documents, PER_FIELD_INDEX.documents, TRANSLATIONS)
-FROM_PAGES = (TITLE_INDEX.documents, *FROM_LINKS)
+FROM_PAGES = (TITLE_INDEX.documents, PLAIN_TITLE_INDEX.documents, *FROM_LINKS)
 
 _TITLES = ["original_title", "translated"]
 _CHANGE_KINDS = ("insert", "delete", "update")
@@ -55,24 +59,28 @@ def _update_index(store: Store, tables: IndexTables, index_of: Callable[[str], I
     vocabulary = new.vocabulary.unionByName(_negated(old.vocabulary, "df", "cf"))
     growth = new.corpus.unionByName(_negated(old.corpus, "documents", "total_terms"))
     corpus = indexing.sum_corpus(store.read(tables.corpus).unionByName(growth), new.collection)
-    concurrently(
+    vocabulary, *_ = concurrently(
         store.spark,
+        lambda: store.add(tables.vocabulary, vocabulary),
         lambda: supersede(store, tables.documents, old.documents, new.documents),
         lambda: supersede(store, tables.postings, old.postings, new.postings),
-        lambda: store.add(tables.vocabulary, vocabulary),
         lambda: store.replace(tables.corpus, corpus),
     )
+    if tables == TITLE_INDEX and any(map(store.holds, SEARCH_AIDS.values())):
+        refresh_aids(store, open_title_index(store), vocabulary)
 
 
-def _refresh_title_index(store: Store, read: _Reader, main_langs: Langs) -> DataFrame:
-    old, new = read(TITLE_INDEX.documents, main_langs), indexing.analyse_titles(read(PAGES, main_langs))
+def _refresh_title_index(
+    tables: IndexTables, analyzer: Analyzer, store: Store, read: _Reader, main_langs: Langs
+) -> DataFrame:
+    old, new = read(tables.documents, main_langs), indexing.analyse_titles(read(PAGES, main_langs))
     differences = materialize(changes.differences(old, new, PAGE_KEY, ["title"], _CHANGE_KINDS))
 
     def index_of(side: str) -> Index:
         pages = differences.select(*PAGE_KEY, F.col(f"{side}_title").alias("title")).dropna()
-        return indexing.index_titles(indexing.analyse_titles(pages))
+        return indexing.index_titles(indexing.analyse_titles(pages, analyzer))
 
-    _update_index(store, TITLE_INDEX, index_of)
+    _update_index(store, tables, index_of)
     return differences
 
 
@@ -105,7 +113,8 @@ def _refresh_translations(store: Store, read: _Reader, main_langs: Langs) -> Dat
 
 
 _REFRESHES = {
-    TITLE_INDEX.documents: _refresh_title_index,
+    TITLE_INDEX.documents: partial(_refresh_title_index, TITLE_INDEX, TITLE_ANALYZER),
+    PLAIN_TITLE_INDEX.documents: partial(_refresh_title_index, PLAIN_TITLE_INDEX, PLAIN_TITLE_ANALYZER),
     COMBINED_INDEX.documents: partial(_refresh_translation_index, COMBINED_INDEX, COMBINED_FIELDS),
     PER_FIELD_INDEX.documents: partial(_refresh_translation_index, PER_FIELD_INDEX, ACCENTED_TRANSLATION_FIELDS),
     TRANSLATIONS: _refresh_translations,

@@ -1,26 +1,46 @@
 """Building indexes into a store, and opening them."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from titlebridge.functions.literals import literal_table
+from titlebridge.functions.scripts import ANY_SCRIPT_ANALYZER, BIGRAM_ANALYZER, PLAIN_ANALYZER
 from titlebridge.languages import MAIN_LANGS, Langs, into_languages
-from titlebridge.operators import indexing
+from titlebridge.operators import foreign_titles, indexing
 from titlebridge.operators.indexing import TITLE_SCOPE, TRANSLATION_SCOPE, Index
+from titlebridge.operators.unicode_forms import PLAIN_TITLE_ANALYZER
+from titlebridge.plans.colocation import pages_and_links
+from titlebridge.plans.search_aids import build_aids
 from titlebridge.scratch import concurrently
-from titlebridge.sources.store import Store
-from titlebridge.sources.tables import COMBINED_INDEX, LINKS, PAGES, TITLE_INDEX, IndexTables
-
-
-def _open(store: Store, tables: IndexTables, scope: Sequence[str]) -> Index:
+from titlebridge.sources.store import Store, Table
+from titlebridge.sources.tables import (
+    COMBINED_INDEX,
+    LINK_BIGRAM_INDEX,
+    LINK_TITLE_INDEX,
+    LINKS,
+    PLAIN_TITLE_INDEX,
+    SEARCH_AIDS,
+    TITLE_INDEX,
+    IndexTables,
+)
+
+
+def _open(store: Store, tables: IndexTables, scope: Sequence[str], **details) -> Index:
     parts = tables.documents, tables.postings, tables.vocabulary, tables.corpus
-    return Index(*map(store.read, parts), scope)
+    return Index(*map(store.read, parts), scope, stored=True, **details)
 
 
 def open_title_index(store: Store) -> Index:
-    """The stored title index. Filtering its tables by ``lang`` reads only that language's files."""
-    return _open(store, TITLE_INDEX, TITLE_SCOPE)
+    """The stored title index with its search aids. Filtering its tables by ``lang`` reads only that language's files."""
+    aids = {name: store.read(aid) for name, aid in SEARCH_AIDS.items() if store.holds(aid)}
+    return _open(store, TITLE_INDEX, TITLE_SCOPE, **aids)
+
+
+def open_plain_title_index(store: Store) -> Index:
+    """The stored index of plain titles, which makes the requests put to it plain as well."""
+    return _open(store, PLAIN_TITLE_INDEX, TITLE_SCOPE, analyzer=PLAIN_ANALYZER)
 
 
 def open_translation_index(store: Store, tables: IndexTables = COMBINED_INDEX) -> Index:
@@ -28,23 +48,52 @@ def open_translation_index(store: Store, tables: IndexTables = COMBINED_INDEX) -
     return _open(store, tables, TRANSLATION_SCOPE)
 
 
-def _store_inverted(store: Store, tables: IndexTables, index: Index) -> None:
+def _store_inverted(store: Store, tables: IndexTables, index: Index, aids: Collection[Table] = ()) -> None:
     concurrently(
         store.spark,
         lambda: store.replace(tables.postings, index.postings),
-        lambda: store.replace(tables.vocabulary, index.vocabulary),
+        lambda: build_aids(store, replace(index, vocabulary=store.replace(tables.vocabulary, index.vocabulary)), aids),
         lambda: store.replace(tables.corpus, index.corpus),
     )
 
 
-def build_title_index(store: Store, pages: DataFrame, main_langs: Langs = MAIN_LANGS) -> Index:
-    """Index the titles of the main languages, replacing any earlier title index."""
+def build_title_index(
+    store: Store, pages: DataFrame, main_langs: Langs = MAIN_LANGS, aids: Collection[Table] = ()
+) -> Index:
+    """Index the titles of the main languages, replacing any earlier title index.
+
+    It gets the search ``aids`` named, and those that the earlier one had; see :mod:`titlebridge.plans.search_aids`.
+    """
     with store.transaction():
         documents = store.replace(TITLE_INDEX.documents, indexing.title_documents(pages, main_langs))
-        _store_inverted(store, TITLE_INDEX, indexing.index_titles(documents))
+        aids = {*aids, *filter(store.holds, SEARCH_AIDS.values())}
+        _store_inverted(store, TITLE_INDEX, indexing.index_titles(documents), aids)
     return open_title_index(store)
 
 
+def build_plain_title_index(store: Store, pages: DataFrame, main_langs: Langs = MAIN_LANGS) -> Index:
+    """Index the titles of the main languages in a form that hides Unicode's variants, replacing any earlier index."""
+    with store.transaction():
+        documents = indexing.title_documents(pages, main_langs, PLAIN_TITLE_ANALYZER)
+        documents = store.replace(PLAIN_TITLE_INDEX.documents, documents)
+        _store_inverted(store, PLAIN_TITLE_INDEX, indexing.index_titles(documents))
+    return open_plain_title_index(store)
+
+
+def link_title_index(store: Store, bigrams: bool = False) -> Index:
+    """The index of the titles that the stored links name. It is built first if it is missing or older than the links.
+
+    Han and Hiragana are indexed by single characters; with ``bigrams``, all unspaced scripts by ones and twos.
+    """
+    tables, analyzer = (LINK_BIGRAM_INDEX, BIGRAM_ANALYZER) if bigrams else (LINK_TITLE_INDEX, ANY_SCRIPT_ANALYZER)
+    if store.marks.get(tables.documents.name) != store.revision(LINKS):
+        with store.transaction():
+            store.marks[tables.documents.name] = store.revision(LINKS)
+            documents = store.replace(tables.documents, foreign_titles.link_title_documents(store.read(LINKS), analyzer))
+            _store_inverted(store, tables, foreign_titles.index_link_titles(documents, analyzer))
+    return _open(store, tables, TITLE_SCOPE, analyzer=analyzer)
+
+
 def build_translation_index(store: Store, documents: DataFrame, tables: IndexTables = COMBINED_INDEX) -> Index:
     """Index :func:`~titlebridge.operators.indexing.translation_index_documents`, replacing any earlier index.
 
@@ -66,8 +115,8 @@ def build_combined_index(store: Store, source_langs: Langs = MAIN_LANGS, target_
     """
     choice = {"source_langs": list(source_langs), "target_langs": target_langs and list(target_langs)}
     with store.transaction():
-        links = store.read(LINKS).where(into_languages(target_langs))
-        documents = indexing.translation_index_documents(store.read(PAGES), links, source_langs)
+        pages, links = pages_and_links(store)
+        documents = indexing.translation_index_documents(pages, links.where(into_languages(target_langs)), source_langs)
         index = build_translation_index(store, documents)
         store.replace(COMBINED_INDEX.languages, literal_table(store.spark, [choice], COMBINED_INDEX.languages.schema))
     return index

@@ -1,6 +1,6 @@
 """Loading folders of SQL dumps into a store."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -50,12 +50,13 @@ def load_dumps(
     combined_index: bool = False,
     replace_index: bool = False,
     main_langs: Langs = MAIN_LANGS,
+    aids: Collection[Table] = (),
 ) -> None:
     """Load a folder of dumps, index the stored titles and renew the manifest, all in one commit.
 
     Each dumped wiki is replaced whole and other wikis stay, so loading the same folder again changes nothing.
     The load builds the combined index if asked to, or else the title index unless it loads only links. Any other
-    index that the store holds is patched where the load has changed its documents.
+    index that the store holds is patched where the load has changed its documents. A title index gets the search ``aids``.
 
     Raises:
         IndexExistsError: if that index exists and ``replace_index`` is not set. Nothing has been written then.
@@ -68,7 +69,7 @@ def load_dumps(
         if not links_only:
             load_pages(store, _lines_of(store, files, PAGE_TABLE))
             if not combined_index:
-                build_title_index(store, store.read(PAGES), main_langs)
+                build_title_index(store, store.read(PAGES), main_langs, aids)
 
     def links_and_targets() -> DataFrame | None:
         if pages_only:

@@ -1,11 +1,17 @@
 """Ranked, counted and typed searches."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from titlebridge.functions.text import TITLE_ANALYZER
 from titlebridge.languages import PAIR
-from titlebridge.operators import compound_search, indexing, search, typed_search
+from titlebridge.operators import compound_search, foreign_titles, indexing, proximity, search, typed_search
+from titlebridge.plans.alerts import REQUEST, TYPED, watch_searches
+from titlebridge.plans.indexes import link_title_index
 from titlebridge.queries import workspace
+from titlebridge.scratch import scratch_path
 from titlebridge.sources.inputs import Inputs
+from titlebridge.sources.tables import CHAMPION_LISTS, LINKS, ROTATIONS, SEARCH_AIDS
 
 
 def main_language_requests(inputs: Inputs, *columns: str) -> DataFrame:
@@ -51,13 +57,30 @@ def search_phrase(spark: SparkSession, sf_dir: str) -> DataFrame:
     return typed_search.search_phrases(inputs.typed_searches(), workspace.title_index(inputs)).drop("score")
 
 
+def search_proximity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The titles that hold the words of a phrase search or of a request in order, with up to two others after each.
+
+    ``Chemický vzorec`` then finds ``Chemický sumární vzorec`` too. ``gap`` tells how close the words stand, so callers
+    can put true phrases first.
+    """
+    inputs = Inputs(spark, sf_dir)
+    phrases = inputs.typed_searches().where(F.col("kind") == "phrase")
+    requests = main_language_requests(inputs).where(F.size(TITLE_ANALYZER.terms("query_text")) > 1)
+    texts = phrases.select(F.lit(TYPED).alias("origin"), "search_id", "lang", "search_text").union(
+        requests.select(F.lit(REQUEST), "query_id", "source_lang", "query_text")
+    )
+    return proximity.search_proximity(texts, workspace.stored_title_index(inputs)).drop("lang", "search_text", "score")
+
+
 def search_wildcard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer the searches with ``*`` and ``?``, which help where the ending or spelling of a word is unsure.
 
-    Each row is a page with those of its terms that fit the pattern.
+    Each row is a page with those of its terms that fit the pattern. They come from the index's stored dictionary of
+    rotated terms, so a leading star costs no more than a trailing one.
     """
     inputs = Inputs(spark, sf_dir)
-    return typed_search.search_wildcards(inputs.typed_searches(), workspace.title_index(inputs)).drop("score")
+    index = workspace.stored_title_index(inputs, ROTATIONS)
+    return typed_search.search_wildcards(inputs.typed_searches(), index).drop("score")
 
 
 def search_term_range(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,10 +109,12 @@ def search_typed_ranked(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most relevant pages of every phrase, wildcard, range and weighted search.
 
     A broad pattern can match much of a wiki. Ranked by BM25, short titles with a rare fitting term come first; the
-    pages of an id range have no score and stay in the order of their ids.
+    pages of an id range have no score and stay in the order of their ids. Of each fitting term, only the ten stored
+    champions are read.
     """
     inputs = Inputs(spark, sf_dir)
-    return compound_search.search_ranked(inputs.typed_searches(), workspace.title_index(inputs)).drop("lang")
+    index = workspace.stored_title_index(inputs, ROTATIONS, CHAMPION_LISTS)
+    return compound_search.search_ranked(inputs.typed_searches(), index).drop("lang")
 
 
 def search_while_typing(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -99,3 +124,27 @@ def search_while_typing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, sf_dir)
     return compound_search.search_while_typing(main_language_requests(inputs), workspace.title_index(inputs))
+
+
+def search_title_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each request from a foreign language, the ten best link titles that contain all of its text.
+
+    Chinese, Japanese and Thai put no spaces between words, so there any run of letters finds a title: ``東京`` finds
+    ``東京都庁`` but not ``京東``. Words with vowel signs, as in Hindi, stay whole.
+    """
+    inputs = Inputs(spark, sf_dir)
+    index = link_title_index(workspace.new_store(spark, {LINKS: inputs.links()}), bigrams=True)
+    requests = search.distinct_requests(inputs.requests().where(~search.from_main_language()), "query_text", *PAIR)
+    hits = foreign_titles.search_link_titles(requests, index, all_terms=True)
+    return hits.select("query_id", "hit_rank", "source_title", "score")
+
+
+def saved_search_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the feed of page edits to a stored title index, and report the searches whose answers that changes.
+
+    Every typed search and logged request counts as saved. Its owner hears when its ten best pages, their order or its
+    spelling suggestion are no longer the same.
+    """
+    inputs = Inputs(spark, sf_dir)
+    store, folder = workspace.indexed_store(inputs, *SEARCH_AIDS.values()), scratch_path(spark, "alerts")
+    return watch_searches(store, inputs.typed_searches(), inputs.requests(), inputs.page_changes(), folder)

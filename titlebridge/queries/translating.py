@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlebridge.languages import MAIN_LANGS, PAIR
-from titlebridge.operators import history, lookup, search, spelling, usage
-from titlebridge.plans.indexes import build_title_index
-from titlebridge.plans.lookup import Translator, sort_requests
+from titlebridge.operators import history, lookup, search, spelling, unicode_forms, usage
+from titlebridge.plans.indexes import build_plain_title_index, build_title_index
+from titlebridge.plans.lookup import Translator, recover_misses, sort_requests, translate_foreign
 from titlebridge.queries import workspace
 from titlebridge.queries.searching import main_language_requests
 from titlebridge.scratch import concurrently, materialize, scratch_path
 from titlebridge.sources.inputs import Inputs
-from titlebridge.sources.tables import LINKS
+from titlebridge.sources.tables import DELETIONS, LINKS, PAGES, SEARCH_AIDS
 
 
 def _all_requests(inputs: Inputs) -> DataFrame:
@@ -80,12 +80,13 @@ def untranslated_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def did_you_mean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Propose another spelling for each request without a hit, made of terms that titles really hold.
 
-    ``corrected_terms`` is 0 where no word could be improved, as when all are known but never occur together.
+    ``corrected_terms`` is 0 where no word could be improved, as when all are known but never occur together. The
+    candidates come from the spelling table that is stored with the index.
     """
     inputs = Inputs(spark, sf_dir)
-    index = workspace.title_index(inputs)
+    index = workspace.stored_title_index(inputs, DELETIONS)
     misses = materialize(search.unmatched_requests(main_language_requests(inputs), index))
-    suggestions = spelling.suggest_spellings(misses, index.vocabulary)
+    suggestions = spelling.suggest_spellings(misses, index)
     return misses.join(suggestions, spelling.TYPED_TEXT).select("query_id", "suggestion", "corrected_terms")
 
 
@@ -98,6 +99,44 @@ def translate_exact_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lookup.translate_exact_titles(inputs.requests(), inputs.pages(), inputs.links())
 
 
+def translate_collated_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Translate the requests whose text is a complete title but for case, accents, spacing or its Unicode form.
+
+    The rows that are not ``exact`` are those that ``translate_exact_titles`` misses.
+    """
+    inputs = Inputs(spark, sf_dir)
+    return unicode_forms.translate_collated_titles(inputs.requests(), *inputs.wiki())
+
+
+def recover_unicode_misses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give the requests that found nothing a second lookup, in which texts and titles have been made plain.
+
+    That recovers those that missed through decomposed accents, ligatures, invisible characters or letters such as ``þ``.
+    One that misses again has a single row of rank 0.
+    """
+    inputs = Inputs(spark, sf_dir)
+    store = workspace.new_store(spark)
+    with store.transaction():
+        concurrently(
+            spark,
+            lambda: store.replace(LINKS, inputs.links()),
+            lambda: build_title_index(store, inputs.pages(spread=True)),
+            lambda: build_plain_title_index(store, inputs.pages(spread=True)),
+        )
+    return recover_misses(store, inputs.requests())
+
+
+def translate_any_script(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Translate from a language of which no wiki is indexed, by any part of a title that links name.
+
+    Chinese and Japanese titles are found by single characters, and words with vowel signs stay whole. The pages that
+    link to a hit vote on its translation.
+    """
+    inputs = Inputs(spark, sf_dir)
+    store = workspace.new_store(spark, {PAGES: inputs.pages(), LINKS: inputs.links()})
+    return translate_foreign(store, inputs.requests())
+
+
 def translate_typed_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Translate what the phrase, wildcard, range and weighted searches find into the other main languages.
 
@@ -116,7 +155,7 @@ def answer_typed_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, sf_dir)
     store = workspace.new_store(spark, {LINKS: inputs.links()})
-    build_title_index(store, inputs.pages(spread=True))
+    build_title_index(store, inputs.pages(spread=True), aids=SEARCH_AIDS.values())
     return Translator.open(store).answer_searches(inputs.typed_searches(), MAIN_LANGS)
 
 

@@ -24,14 +24,14 @@ def new_store(spark: SparkSession, contents: Mapping[Table, DataFrame] | None =
     return store
 
 
-def indexed_store(inputs: Inputs) -> Store:
-    """A store in a scratch folder, holding the pages and their title index."""
+def indexed_store(inputs: Inputs, *aids: Table) -> Store:
+    """A store in a scratch folder, holding the pages and their title index with the given search aids."""
     store = new_store(inputs.spark)
     with store.transaction():
         concurrently(
             store.spark,
             lambda: store.replace(PAGES, inputs.pages()),
-            lambda: indexes.build_title_index(store, inputs.pages(spread=True)),
+            lambda: indexes.build_title_index(store, inputs.pages(spread=True), aids=aids),
         )
     return store
 
@@ -54,9 +54,9 @@ def combined_store(inputs: Inputs) -> Store:
     return store
 
 
-def stored_title_index(inputs: Inputs) -> Index:
-    """The title index, written in full to a new store and opened from there."""
-    return indexes.build_title_index(new_store(inputs.spark), inputs.pages(spread=True))
+def stored_title_index(inputs: Inputs, *aids: Table) -> Index:
+    """The title index with the given search aids, written in full to a new store and opened from there."""
+    return indexes.build_title_index(new_store(inputs.spark), inputs.pages(spread=True), aids=aids)
 
 
 def stored_combined_index(inputs: Inputs) -> Index:
