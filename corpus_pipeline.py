@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null source is a source of its own, repeated rows are documents of their own, and texts without words go. A column
     named ``n_chars`` is taken to be the length of the text, and is counted anew.
     """
-    mixed = mix(docs, source_weights(docs)).documents()
+    mixed = mix(docs, source_weights).documents()
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 

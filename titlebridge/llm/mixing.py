@@ -6,7 +6,7 @@ permutation, a new one for each pass over the source, gives for n. Slots and blo
 no source is ever gathered in one place, and texts are moved only if they are asked for.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -23,6 +23,8 @@ BLOCK_WORDS = 2048
 SHARD_BLOCKS = 4096
 MAX_PASSES = 3
 
+Weights = Mapping[str | None, float]
+
 _FEISTEL_ROUNDS = 4
 
 
@@ -181,7 +183,7 @@ class Mix:
 
 def mix(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Weights | Callable[[list[str | None]], Weights],
     share: float = 1.0,
     max_passes: int = MAX_PASSES,
     block_words: int = BLOCK_WORDS,
@@ -190,6 +192,8 @@ def mix(
 ) -> Mix:
     """Take ``share`` of as many words as ``doc_id, text, source`` holds, divided among the sources by ``weights``.
 
+    The weights may also be a function of the list of sources, which come by code point with null last.
+
     Each source gives its :func:`target_sizes` to the word, and no word is taken more than ``max_passes`` times. Only
     the last block of a pass over a source can be short. The result depends on the rows and the seed alone.
 
@@ -202,6 +206,7 @@ def mix(
     sized = settle(docs.select(_identity().alias("identity"), "source", size))
     totals = sized.groupBy("source").agg(F.sum("size")).collect()
     sizes = dict(sorted(totals, key=lambda row: (row.source is None, row.source)))
+    weights = weights(list(sizes)) if callable(weights) else weights
     targets = target_sizes(sizes, weights, share * sum(sizes.values()), max_passes)
     sources = pa.table(
         {

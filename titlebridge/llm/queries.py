@@ -36,10 +36,9 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def source_weights(docs: DataFrame) -> dict[str | None, int]:
-    """``SOURCE_WEIGHTS``, over and over, for the sources in the order of their code points with null last."""
-    sources = [row.source for row in docs.select("source").distinct().collect()]
-    return dict(zip(sorted(sources, key=lambda source: (source is None, source)), cycle(SOURCE_WEIGHTS)))
+def source_weights(sources: list[str | None]) -> dict[str | None, int]:
+    """``SOURCE_WEIGHTS``, over and over."""
+    return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
 
 
 def token_report(docs: DataFrame, folder: str | None = None, tokenizer_folder: str | None = None) -> DataFrame:
@@ -83,7 +82,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, weighted by :func:`source_weights`."""
     docs = read_table(spark, sf_dir, "documents")
-    return mix(docs, source_weights(docs)).usage().select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mix(docs, source_weights).usage().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
