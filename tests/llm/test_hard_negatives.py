@@ -53,7 +53,8 @@ def test_triples_equal_brute_force_on_odd_rows_over_many_shards_and_blocks(spark
     matrix = generator.integers(-largest, largest + 1, (300, 6)).astype(float)
     matrix[::4] = matrix[0]
     usable = [(number - 30, number % 3, vector) for number, vector in enumerate(matrix.tolist())]
-    usable += [(400, 0, []), (410, 1, [2.0] * 9), (420, 7, [1.0]), (430, 8, [1.0]), (431, 8, [-1.0]), (440, 2, [0.0, 1])]
+    usable += [(400, 0, []), (410, 1, [2.0] * 9), (420, 7, [1.0])]
+    usable += [(430, 8, [1.0]), (431, 8, [-1.0]), (440, 2, [0.0, 1])]
     odd = [(None, 0, [1.0]), (450, None, [1.0]), (460, 0, None), (470, 0, [None]), (480, 0, [float("nan")])]
     table = vectors(spark, usable + odd + [(490, 0, [float("inf")]), (440, 0, [1.0, 1]), usable[0]])
     found = mine(table, table.where("vec_id % 10 = 0"), shard_components=200, block_anchors=8)

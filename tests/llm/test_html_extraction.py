@@ -101,7 +101,7 @@ def labelled(tag, *labels):
 PASSAGES = {
     "steps": (f"<ol>{labelled('li', 'Step one:', 'Step two:')[0]}</ol>", labelled("li", "Step one:", "Step two:")[1]),
     "bold steps": (f"<ol>{labelled('li', '<b>Mix</b>', '<b>Bake</b>')[0]}</ol>", labelled("li", "Mix", "Bake")[1]),
-    "nested lists": ("<ul><li>Fruit:<ul><li>fig</ul><li>Nuts:<ul><li>pecan</ul></ul>", ["Fruit:", "fig", "Nuts:", "pecan"]),
+    "sublists": ("<ul><li>Fruit:<ul><li>fig</ul><li>Nuts:<ul><li>pine</ul></ul>", ["Fruit:", "fig", "Nuts:", "pine"]),
     "interview": labelled("div", "<b>Question:</b>", "<div>Answer:</div>"),
     "years": labelled("div", "<div>1914-1918</div>", "<div>1939-1945</div>"),
     "linked items": ('<ul><li><a href="a">One</a><li><a href="b">Two</a></ul>', ["One", "Two"]),

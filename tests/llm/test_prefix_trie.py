@@ -48,8 +48,9 @@ def made_up_turns():
         said = ["Be brief."] * (conv_id % 3 > 0) + random.choices(["yes", "né", "", None], k=random.randint(1, 4))
         said = ["again"] * (conv_id % 16) * (conv_id > 110) + said
         records += [(conv_id * 701, turn, "ab"[turn % 2], text) for turn, text in enumerate(said)]
-    odd = [(1, None, "z", "first"), (1, 0, None, LONG_TEXT), (1, 0, "a", "tie"), (1, 0, "a", "other"), (None, 0, "a", "")]
-    return records + odd + [(2, 5, "z", "first"), (2, 9, "", LONG_TEXT), (3, 0, "zf", "irst"), *[(4, 0, "a", "yes")] * 2]
+    odd = [(1, None, "z", "first"), (1, 0, None, LONG_TEXT), (1, 0, "a", "tie"), (1, 0, "a", "other")]
+    odd += [(2, 5, "z", "first"), (2, 9, "", LONG_TEXT), (3, 0, "zf", "irst"), (None, 0, "a", "")]
+    return records + odd + [(4, 0, "a", "yes")] * 2
 
 
 @pytest.mark.parametrize("container_suffixes", [1, 6, 1024])

@@ -39,7 +39,7 @@ def ngrams(text):
 
 
 def plain_ratios(labelled):
-    clean, toxic = (Counter(gram for text, own in labelled if own == label for gram in ngrams(text)) for label in (0, 1))
+    clean, toxic = (Counter(gram for text, own in labelled if own == kind for gram in ngrams(text)) for kind in (0, 1))
     seen = clean.keys() | toxic.keys()
     odds = (toxic.total() + len(seen)) / (clean.total() + len(seen))
     return {gram: log((toxic[gram] + 1) / (clean[gram] + 1) / odds) for gram in seen}
@@ -63,7 +63,8 @@ def test_scores_add_up_the_weights_of_a_texts_distinct_ngrams(spark, model):
     weights = Counter(dict(zip(model.ngrams.tolist(), model.weights.tolist())))
     docs = documents(spark, ODD_ROWS + [(number, text) for number, (text, _) in enumerate(LABELLED[:20])])
     for scored_text, score in rows(docs.select("text", model.score("text"))):
-        assert score == pytest.approx(1 / (1 + exp(-model.intercept - sum(map(weights.__getitem__, ngrams(scored_text))))))
+        log_odds = model.intercept + sum(weights[gram] for gram in ngrams(scored_text))
+        assert score == pytest.approx(1 / (1 + exp(-log_odds)))
 
 
 def test_a_rare_insult_is_learned_among_tens_of_thousands_of_stronger_ngrams(spark):

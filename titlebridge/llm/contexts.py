@@ -1,9 +1,9 @@
 """N-grams as paths of word codes, and the shard at which each is at home.
 
 A path is an n-gram's context from the nearest word back, then the predicted word. A shorter context is padded with
-``NO_WORD``. A context is *crowded* if it occurs more often than a shard's share of all tokens. An n-gram is at home with
-the shortest ending of its context that is not crowded, so that most lie next to the shorter n-grams that they back off
-to. If the whole context is crowded, it is split by the predicted word into as many parts as its count calls for.
+``NO_WORD``. A context is *crowded* if it occurs more often than a shard's share of all tokens. An n-gram is at home
+with the shortest ending of its context that is not crowded, so that most lie next to the shorter n-grams that they back
+off to. If the whole context is crowded, it is split by the predicted word into as many parts as its count calls for.
 """
 
 from collections.abc import Iterator

@@ -1,10 +1,10 @@
 """Hard negatives for training an embedding model, found with bounds along a spanning tree of the anchors.
 
-By the Cauchy-Schwarz inequality, a candidate's score at one anchor lies within the distance to another anchor, times the
-candidate's norm, of its score there. So the anchors of a block are joined by a minimum spanning tree, and a walk down
-the tree hands an interval for each candidate from parent to child, widened by the edge. A candidate is rescored only if
-its interval overlaps the window of wanted scores, and that shrinks the interval to a point again. The result is exact;
-the closer anchors lie together, the less is rescored.
+By the Cauchy-Schwarz inequality, a candidate's score at one anchor lies within the distance to another anchor, times
+the candidate's norm, of its score there. So the anchors of a block are joined by a minimum spanning tree, and a walk
+down the tree hands an interval for each candidate from parent to child, widened by the edge. A candidate is rescored
+only if its interval overlaps the window of wanted scores, and that shrinks the interval to a point again. The result is
+exact; the closer anchors lie together, the less is rescored.
 
 Candidates stay in their shards, and the blocks of anchors are streamed past them twice: once to find the positives, and
 once for the negatives in the windows that those set.

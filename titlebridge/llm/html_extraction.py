@@ -76,7 +76,7 @@ def _is_signed(element: Element, blocks: list[Block]) -> bool:
     opening = blocks[element.first]
     if opening.is_sentence or opening.element.tag in HEADINGS or not any(map(str.isalpha, opening.text)):
         return False
-    is_label = opening.element.tag not in PROSE and not opening.text.endswith(":")
+    is_label = not opening.is_prose and not opening.text.endswith(":")
     is_dated = opening.element is not element and _DATE.search(opening.text)
     return bool(is_dated or element.tag != "li" and (is_label or opening.link_length))
 
@@ -88,7 +88,7 @@ class ScoredPage:
         self._elements, self._blocks = page.elements, page.blocks
         self._sentences = _Sums(block.is_sentence for block in page.blocks)
         self._length = _Sums(len(block.text) for block in page.blocks)
-        self._prose = _Sums((len(block.text) - block.link_length) * (block.element.tag in PROSE) for block in page.blocks)
+        self._prose = _Sums((len(block.text) - block.link_length) * block.is_prose for block in page.blocks)
         self._headlines = [place for place, block in enumerate(page.blocks) if self._is_headline(block, page.title)]
         self._factors = self._markup_factors()
         self._boxes, self._weights = {None: None}, {None: 1.0}
@@ -100,15 +100,16 @@ class ScoredPage:
         for block in page.blocks:
             figures = max(len(block.plain) - block.link_length, 0), sum(map(block.plain.count, _PUNCTUATION))
             on_paths[block.element.path].add(*figures)
-            self._in_boxes[self._boxes[block.element], block.element.path, block.element.tag in PROSE].add(*figures)
+            self._in_boxes[self._boxes[block.element], block.element.path, block.is_prose].add(*figures)
         self.paths = {path: figures.fused() for path, figures in on_paths.items()}
         self.scores = self._smoothed()
 
     @staticmethod
     def _is_headline(block: Block, title: str) -> bool:
         """A headline is a heading of the first rank, or one with which the page's title starts or ends."""
-        in_title = len(block.text) >= _SHORTEST_HEADLINE and (title.startswith(block.text) or title.endswith(block.text))
-        return block.element.tag == "h1" or block.element.tag in HEADINGS and in_title
+        text, tag = block.text, block.element.tag
+        in_title = len(text) >= _SHORTEST_HEADLINE and (title.startswith(text) or title.endswith(text))
+        return tag == "h1" or tag in HEADINGS and in_title
 
     def _with_ancestors(self, elements: set[Element]) -> set[Element]:
         for element in reversed(self._elements):
@@ -158,7 +159,7 @@ class ScoredPage:
         headlines = {self._blocks[place].element for place in self._headlines}
         headed = self._with_ancestors({element for element in headlines if self._weights[element]})
         if not headed:
-            return {element for element in self._elements if element.tag in ("article", "main") and self._prose[element]}
+            return {part for part in self._elements if part.tag in ("article", "main") and self._prose[part]}
         held, paragraphs = Counter(), {element.path for element in self._elements if element.tag == "p"}
         headline_paths, best = {element.path for element in headlines}, 0
         for (box, path, is_prose), figures in self._in_boxes.items():
@@ -212,7 +213,7 @@ class ScoredPage:
                 outer = self._boxes[box.parent]
                 scores[outer] = max(scores[outer], scores[box])
         links = _Sums(block.link_length for block in self._blocks)
-        bare_links = _Sums(block.link_length * (block.element.tag not in PROSE) for block in self._blocks)
+        bare_links = _Sums(block.link_length * (not block.is_prose) for block in self._blocks)
         for box in boxes:
             outer = self._boxes[box.parent]
             # The links of lists and tables are text like any other in an article, or after the first sentence of a box.
@@ -229,7 +230,7 @@ class ScoredPage:
         for place in range(near[-1] if near and body not in self._headlines else body, body):
             block = self._blocks[place]
             unlinked = 1 if place == near[-1] else 1 - block.link_length / len(block.text)
-            weight = self._weights[block.element] * unlinked * (1 if block.element.tag in PROSE else _BARE)
+            weight = self._weights[block.element] * unlinked * (1 if block.is_prose else _BARE)
             scores[place] = max(scores[place], scores[body] * weight)
         return scores
 

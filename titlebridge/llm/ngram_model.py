@@ -4,9 +4,10 @@ Every n-gram of the training texts is kept. Probabilities are smoothed by interp
 add-one unigrams, and stored as one byte each on a logarithmic scale.
 
 The model is cut into shards, each a trie in which all orders share the levels; :mod:`titlebridge.llm.contexts` says
-which n-gram lies where. To score texts, their n-grams are shuffled to their homes. There each is looked up, shortened and
-looked up again, and only sent on where the shorter n-gram, or the count of a rare word, lies elsewhere. So a task maps
-the frequent words and few other files, however large the model is. The number of shards has no effect on the scores.
+which n-gram lies where. To score texts, their n-grams are shuffled to their homes. There each is looked up, shortened
+and looked up again, and only sent on where the shorter n-gram, or the count of a rare word, lies elsewhere. So a task
+maps the frequent words and few other files, however large the model is. The number of shards has no effect on the
+scores.
 """
 
 import json
@@ -74,7 +75,7 @@ def _rare_words(path: Columns) -> np.ndarray:
 
 
 def _numbered(path: Columns, rare_words: np.ndarray) -> Columns:
-    """Paths of small ids: the sorted ``rare_words`` are numbered on after the ranks, and one id stands for all others."""
+    """Paths of small ids: the sorted ``rare_words`` follow the ranks, and one id stands for all other words."""
     numbered = [codes.copy() for codes in path]
     for ids in numbered:
         rare = np.flatnonzero(is_rare(ids))

@@ -64,6 +64,11 @@ class Block:
     plain: str
     link_length: int
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether it stands in an element that is meant for text, and not bare in a ``div`` or the like."""
+        return self.element.tag in PROSE
+
     @property
     def is_sentence(self) -> bool:
         return self.element.tag not in HEADINGS and self.text.rstrip("\"'”’»)").endswith(_SENTENCE_ENDS)

@@ -3,10 +3,11 @@
 As a Spark row, a record of a few bytes costs tens of bytes and most of a microsecond in a shuffle. So a task sorts
 a slice of its records by shard and sends each shard one compressed row, a parcel.
 
-Among many thousands of shards, a slice would have too few records for each to be worth a parcel. So a parcel is addressed
-by only the last digit of its shard in base ``_FAN_OUT``, and is repacked on its way for each further digit.
+Among many thousands of shards, a slice would have too few records for each to be worth a parcel. So a parcel is
+addressed by only the last digit of its shard in base ``_FAN_OUT``, and is repacked on its way for each further digit.
 
-A shard gets its parcels in a fixed order, so a task that is run again after the loss of an executor does the same again.
+A shard gets its parcels in a fixed order, so a task that is run again after the loss of an executor does the same
+again.
 """
 
 from collections.abc import Callable, Iterable, Iterator

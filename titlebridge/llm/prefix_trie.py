@@ -190,7 +190,8 @@ def _heads(placed: DataFrame, tops: DataFrame) -> DataFrame:
     size = F.substring("path", (depth - 1) * _TURN_BYTES + _DIGEST_BYTES + 1, _TURN_BYTES - _DIGEST_BYTES)
     text_bytes = F.when(depth > 0, F.conv(F.hex(size), 16, 10).cast("long")).otherwise(0)
     passages = placed.select("*", F.posexplode("heads").alias("depth", "key"))
-    heads = passages.groupBy("key", F.get("heads", depth - 1).alias("parent"), depth, text_bytes.alias("text_bytes")).agg(
+    parent = F.get("heads", depth - 1).alias("parent")
+    heads = passages.groupBy("key", parent, depth, text_bytes.alias("text_bytes")).agg(
         F.min("conv_id").alias("conv_id"),
         F.sum("copies").alias("n_convs"),
         F.min(F.when(F.col("length") == depth, F.col("conv_id"))).alias("end_id"),

@@ -94,7 +94,7 @@ class Linkage:
         return listed.where(self._is_enough(F.size("shared"), F.col("size"), F.size("shared")))
 
     def _stars(self, members: DataFrame, edges_per_member: float) -> DataFrame:
-        """The members of the buckets that are not done, marked if they are in the ``largest`` component or a ``centre``."""
+        """The members of unfinished buckets, marked if they are in the ``largest`` component or a ``centre``."""
         members = settle(self.labelled(members))
         parts = members.groupBy("bucket", "component").agg(
             F.count("*").alias("members"), F.count_if("leads").alias("leaders")
@@ -108,7 +108,8 @@ class Linkage:
         pairs = F.col("leaders") * size - main["leaders"] * main["members"].cast("double")
         typical = F.max_by("id", F.struct(F.col("rest") / F.col("size"), "id")).alias("typical")
         hubs = members.where("leads").groupBy("bucket").agg(typical)
-        drawn = F.pmod(F.xxhash64("id", F.lit(edges_per_member)), F.lit(_LOTS)) * pairs < edges_per_member * _LOTS * size
+        lot = F.pmod(F.xxhash64("id", F.lit(edges_per_member)), F.lit(_LOTS)) / _LOTS
+        drawn = lot * pairs < edges_per_member * size
         return members.join(splittable(buckets.where(pairs > 0).join(hubs, "bucket")), "bucket").select(
             *members.columns,
             (F.col("component") == main["component"]).alias("largest"),

@@ -5,7 +5,8 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), sets AS (
     SELECT doc_id, list_distinct([
-        array_to_string(words[place:place + 2], ' ') FOR place IN range(1, greatest(len(words) - 1, 2)) IF len(words) > 0
+        array_to_string(words[place:place + 2], ' ')
+        FOR place IN range(1, greatest(len(words) - 1, 2)) IF len(words) > 0
     ]) AS shingles
     FROM worded
 ), held AS (

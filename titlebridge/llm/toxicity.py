@@ -4,9 +4,9 @@ The scaling (Wang and Manning, 2012) makes weight cheap for n-grams that tell th
 model rests on those, and finds a few abusive words, in any inflection, within a long text. Spark counts the n-grams
 and fits the regression on a bounded sample of labelled rows. Scoring needs no shuffle.
 
-Every n-gram is hashed into one fixed space of features, and the penalty alone decides which get a weight. Most get none,
-so the regression is solved on a working set: after a fit, one pass takes the slope of the loss for all features, and any
-that would pay its penalty joins the set for another fit. When none would, the fit is that over the whole space.
+Every n-gram is hashed into one fixed space of features, and the penalty alone decides which get a weight. Most get
+none, so the regression is solved on a working set: after a fit, one pass takes the slope of the loss for all features,
+and any that would pay its penalty joins the set for another fit. When none would, the fit is that over the whole space.
 """
 
 import json
@@ -78,7 +78,8 @@ def _present(batches: Iterator[pa.RecordBatch], ngrams: np.ndarray) -> Iterator[
 def _sums_per_ngram(examples: DataFrame, figures: Callable[..., Columns], *names: str) -> DataFrame:
     """Each ``ngram`` with sums over the examples that hold it.
 
-    ``figures`` gives the integers of some examples from their labels and the pairs of a row and an n-gram that it holds.
+    ``figures`` gives the integers of some examples from their labels and the pairs of a row and an n-gram that it
+    holds.
     """
     shards = shuffle_partitions(examples.sparkSession)
 

@@ -1,8 +1,8 @@
 """The words of a corpus with their counts, in memory-mapped files of which no task needs more than a few.
 
 A word is known by a 62-bit hash of it after lower-casing A to Z, and its count lies in the file of its hash's shard. A
-bounded number of *frequent* words are also in one file that every task maps. Their *code* is their rank by falling count,
-which keeps most records small. Any other word, seen or not, is *rare*, and its code is its hash.
+bounded number of *frequent* words are also in one file that every task maps. Their *code* is their rank by falling
+count, which keeps most records small. Any other word, seen or not, is *rare*, and its code is its hash.
 """
 
 from collections.abc import Iterator
