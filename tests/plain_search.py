@@ -18,8 +18,11 @@ def combined_idf(df: int, documents: int) -> float:
 
 
 def folded(token: str) -> str:
-    bases = ((char, unicodedata.normalize("NFD", char)[0]) for char in token)
-    return "".join(base if base.isascii() and base.isalpha() else PLAIN_SPELLINGS.get(char, char) for char, base in bases)
+    def plain(char: str) -> str:
+        base = unicodedata.normalize("NFD", char)[0]
+        return base if base.isascii() and base.isalpha() else PLAIN_SPELLINGS.get(char, char)
+
+    return "".join(map(plain, token))
 
 
 def title_terms(text: str | None) -> list[str]:

@@ -119,7 +119,8 @@ def test_foreign_and_oddly_typed_requests_near_phrases_and_alerts(spark, run, du
     asked = [(0, "formel", "de", "fi"), (1, "Ｄunaj", "sk", "cs")]
     requests = write_table(spark, tmp_path / "requests", schemas.REQUESTS, asked)
     searches = write_table(spark, tmp_path / "searches", schemas.TYPED_SEARCHES, [(7, "sk", "phrase", "hviezdne iv")])
-    feed = write_table(spark, tmp_path / "feed", schemas.PAGE_CHANGES, [(1, "sk", 18, "set", 0, "Hviezdne_IV", at(), at())])
+    renaming = 1, "sk", 18, "set", 0, "Hviezdne_IV", at(), at()
+    feed = write_table(spark, tmp_path / "feed", schemas.PAGE_CHANGES, [renaming])
     run("load", dumps, store.root, "--no-aids")
     run("colocate", store.root)
     assert written("answer-foreign", requests, columns="query_id target_title") == [(0, "Kemiallinen kaava")]

@@ -41,8 +41,9 @@ def index(spark):
     """An index of 60,000 made-up titles, in a session whose plans are fixed before they run."""
     session = configure(spark.newSession())
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    title = F.format_string("wiki_a%d_b%d", F.col("id") % 9973, F.col("id") % 5003).alias("title")
-    pages = session.range(60_000, numPartitions=8).select(F.lit("cs").alias("lang"), F.col("id").alias("page_id"), title)
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    title = F.format_string("wiki_a%d_b%d", F.col("id") % 9973, F.col("id") % 5003)
+    pages = session.range(60_000, numPartitions=8).select(F.lit("cs"), "id", title).toDF("lang", "page_id", "title")
     return build_title_index(new_store(session), pages, aids=[DELETIONS, ROTATIONS])
 
 

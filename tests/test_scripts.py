@@ -1,26 +1,45 @@
 """Searching in all scripts and across Unicode forms, against hand-worked cases and plain Python."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 from unicodedata import normalize
 
 import pyarrow.parquet as pq
 import pytest
 import regex
+from pytest import approx
 
 from tests.plain_search import Collection, combined_idf, folded, title_terms
-from tests.support import assert_same_index, at, frame, rows, sample_folder, write_inputs
-from titlebridge.functions.scripts import ANY_SCRIPT_ANALYZER, BIGRAM_ANALYZER, PLAIN_ANALYZER, RARER_SPELLINGS
+from tests.support import (
+    assert_same_index,
+    assert_same_rows,
+    at,
+    frame,
+    rows,
+    sample_folder,
+    sql_connection,
+    write_inputs,
+)
+from titlebridge.functions.scripts import (
+    ANY_SCRIPT_ANALYZER,
+    BIGRAM_ANALYZER,
+    PLAIN_ANALYZER,
+    RARER_SPELLINGS,
+    UNSPACED_SCRIPTS,
+)
 from titlebridge.languages import MAIN_LANGS
 from titlebridge.plans import indexes, maintenance
 from titlebridge.plans.lookup import translate_foreign
 from titlebridge.queries import searching, translating
+from titlebridge.queries.sql import statement
 from titlebridge.queries.workspace import new_store
 from titlebridge.sources import schemas
 from titlebridge.sources.inputs import Inputs
 from titlebridge.sources.tables import LINKS, PAGES
 
 # A wiki that is made up for the tests. Pages 4 and 5 are stored with a decomposed accent and a soft hyphen.
-TITLES = ["Tokio", "Radnice_Tokia", "Film", "Žilina", "Kos\u030cice", "Brati\xadslava", "Þingvellir", "Hindština", "Bangkok"]
+TITLES = ["Tokio", "Radnice_Tokia", "Film", "Žilina", "Kos\u030cice", "Brati\xadslava"]
+TITLES += ["Þingvellir", "Hindština", "Bangkok"]
 WIKI = {
     "wiki_pages": [("cs", number, 0, title, False, 1) for number, title in enumerate(TITLES)],
     "wiki_links": [
@@ -46,7 +65,8 @@ def ask(spark, tmp_path, query, requests, *columns):
             {"東京都庁": "東 京 都 庁", "हिन्दी भाषा": "हिन्दी भाषा", "ｶﾞｽの火2": "ガス の 火 2", "L'E\u0301TÉ": "l'ete"},
         ),
         (BIGRAM_ANALYZER, {"東京都": "東 東京 京 京都 都", "A型、B": "a 型 b", "กรุง": "ก กรุ รุ รุง ง", "भाषा": "भाषा"}),
-        (PLAIN_ANALYZER, {"Z\u030cilina": "zilina", "ﬁ\u200blm the": "film", "Þórður Ｘ１": "thordur x1", "q\u0307a": "qa"}),
+        (PLAIN_ANALYZER, {"Z\u030cilina": "zilina", "ﬁ\u200blm the": "film"}),
+        (PLAIN_ANALYZER, {"Þórður Ｘ１": "thordur x1", "q\u0307a": "qa"}),
     ],
 )
 def test_terms(spark, analyzer, cases):
@@ -101,7 +121,8 @@ def test_requests_that_miss_through_their_unicode_form_are_recovered(spark, tmp_
 
 def test_whole_titles_meet_on_their_collation_keys(spark, tmp_path):
     requests = [(text, "cs", "en") for text in [*ODDLY_TYPED, " radnice\xa0 tokia"]] + [("FILM", "cs", None)]
-    assert ask(spark, tmp_path, translating.translate_collated_titles, requests, "page_id", "target_title", "exact") == [
+    columns = "page_id", "target_title", "exact"
+    assert ask(spark, tmp_path, translating.translate_collated_titles, requests, *columns) == [
         (0, 2, "Film", False),
         (1, 3, None, False),
         (2, 4, None, False),
@@ -128,7 +149,7 @@ def test_both_indexes_follow_edits(spark, tmp_path):
     assert rows(found, "source_title", "target_title") == [("京都", "Kjo\u0301to ﬁlm")]
 
 
-@pytest.fixture(params=["odd", pytest.param("sf0.01", marks=pytest.mark.exhaustive)])
+@pytest.fixture(params=["odd", "sf0.001", pytest.param("sf0.01", marks=pytest.mark.exhaustive)])
 def folder(request, odd_folder):
     return odd_folder if request.param == "odd" else sample_folder(request.param)
 
@@ -144,11 +165,41 @@ def tables_of(folder):
     return {row[:-1]: row[-1] for row in pages}, {row[:-1]: row[-1] for row in links}, sorted(requests)
 
 
+def words_with_marks(text):
+    tokens = regex.findall(r"[\p{L}\p{M}\p{N}_]+(?:[.'’][\p{L}\p{M}\p{N}_]+)*", text)
+    return [folded(token.lower()) for token in tokens]
+
+
+def test_the_exact_ones_of_the_collated_titles_are_those_found_without_a_collation(spark, folder):
+    found = translating.translate_collated_titles(spark, folder).where("exact").drop("exact").toArrow()
+    assert_same_rows(found, sql_connection(folder).sql(statement("translate_exact_titles")).to_arrow_table())
+
+
+def test_searches_by_parts_equal_plain_python(spark, folder):
+    def is_unspaced(letter):
+        in_script = any(regex.match(rf"ー|\p{{{script}}}", letter) for script in UNSPACED_SCRIPTS)
+        return in_script and regex.match(r"[\p{L}\p{Nl}]", letter)
+
+    def terms(text):
+        letters = regex.findall(r"(?s).\p{M}*", normalize("NFKC", text or ""))
+        spaced = [f" {letter} " if is_unspaced(letter) else letter for letter in letters]
+        bigrams = ["".join(two) for two in pairwise(letters) if all(map(is_unspaced, two))]
+        return words_with_marks("".join(spaced)) + bigrams
+
+    _, links, requests = tables_of(folder)
+    titles = defaultdict(dict)
+    for (*_, lang), title in links.items():
+        titles[lang] |= {title: terms(title)} if title and lang not in MAIN_LANGS else {}
+    assert rows(searching.search_title_parts(spark, folder)) == [
+        (query_id, rank, title, approx(score))
+        for query_id, text, lang, _ in requests
+        for rank, title, score in Collection(titles[lang], combined_idf).best(terms(text), all_terms=True)
+    ]
+
+
 def test_lookups_in_any_script_equal_plain_python(spark, folder):
     def terms(text):
-        spaced = regex.sub(r"[\p{Han}\p{Hiragana}]", r" \g<0> ", normalize("NFKC", text or ""))
-        tokens = regex.findall(r"[\p{L}\p{M}\p{N}_]+(?:[.'’][\p{L}\p{M}\p{N}_]+)*", spaced)
-        return [folded(token.lower()) for token in tokens]
+        return words_with_marks(regex.sub(r"[\p{Han}\p{Hiragana}]", r" \g<0> ", normalize("NFKC", text or "")))
 
     pages, links, requests = tables_of(folder)
     bearers, expected = defaultdict(lambda: defaultdict(list)), []
@@ -163,7 +214,7 @@ def test_lookups_in_any_script_equal_plain_python(spark, folder):
                 for page in bearers[source][title]
             )
             winner = min(filter(None, offers), key=lambda offer: (-offers[offer], offer), default=None)
-            expected.append((query_id, rank, title, winner, pytest.approx(score)))
+            expected.append((query_id, rank, title, winner, approx(score)))
     assert rows(translating.translate_any_script(spark, folder)) == expected
 
 
@@ -175,8 +226,10 @@ def test_second_lookups_equal_plain_python(spark, folder):
         return [term.translate(str.maketrans(dict(RARER_SPELLINGS))) for term in title_terms(text)]
 
     def collections(prepare, terms):
-        analysed = {page: terms(prepare(title).replace("_", " ")) for page, title in pages.items()}
-        return {lang: Collection({page: own for page, own in analysed.items() if page[0] == lang}) for lang in MAIN_LANGS}
+        wikis = defaultdict(dict)
+        for page, title in pages.items():
+            wikis[page[0]][page] = terms(prepare(title).replace("_", " "))
+        return {lang: Collection(documents) for lang, documents in wikis.items()}
 
     pages, links, requests = tables_of(folder)
     first, second, expected = collections(str, title_terms), collections(plain, plain_terms), []
@@ -184,7 +237,7 @@ def test_second_lookups_equal_plain_python(spark, folder):
     for query_id, text, source, target in requests:
         if (source, target) in served and not first[source].best(title_terms(text), all_terms=True):
             expected += [
-                (query_id, rank, page[1], pages[page].replace("_", " "), links.get((*page, target)), pytest.approx(score))
+                (query_id, rank, page[1], pages[page].replace("_", " "), links.get((*page, target)), approx(score))
                 for rank, page, score in second[source].best(plain_terms(plain(text)), all_terms=True)
             ] or [(query_id, 0, None, None, None, None)]
     assert rows(translating.recover_unicode_misses(spark, folder)) == expected

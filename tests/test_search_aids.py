@@ -1,4 +1,4 @@
-"""The stored search structures against brute force, as built and after page edits. The wiki is made up for the tests."""
+"""The stored search structures against brute force, as built and after page edits."""
 
 from collections import Counter
 from dataclasses import replace
@@ -23,6 +23,7 @@ from titlebridge.queries.workspace import new_store
 from titlebridge.sources import schemas
 from titlebridge.sources.tables import PAGES, SEARCH_AIDS
 
+# The wiki is made up for the tests.
 RANDOM = Random(0)
 LONG_WORD = "dlouhatanskeslovo" * 2
 WORDS = ["".join(RANDOM.choices("kopř𐐨", k=RANDOM.randint(2, 10))) for _ in range(120)]
@@ -41,8 +42,9 @@ def mistyped(word, signs):
     return word
 
 
-# Which titles with "echo" rank first hangs on the mean title length, which the edits raise without touching any of them.
-BUILT = dict(enumerate([*WORDS, *(made_up_text(6) for _ in range(200)), *["echo", "echo echo ka ke ki"] * 10, "zanikle"]))
+# Which titles with "echo" rank first hangs on the mean title length, which the edits raise without touching them.
+ECHOES = ["echo", "echo echo ka ke ki"] * 10
+BUILT = dict(enumerate([*WORDS, *(made_up_text(6) for _ in range(200)), *ECHOES, "zanikle"]))
 EDITS = {page_id: RANDOM.choice([None, made_up_text(4)]) for page_id in RANDOM.sample(range(300), 90)}
 EDITS |= {max(BUILT): None, 500: "novinka", 501: " ".join(f"vata{number % 50}" for number in range(6000))}
 WIKIS = {"built": BUILT, "refreshed": {page_id: title for page_id, title in (BUILT | EDITS).items() if title}}
@@ -55,6 +57,10 @@ SEARCHES += [{"kind": "term_range", "term_from": low, "term_to": high} for low,
 TEXTS = [*(made_up_text(3) for _ in range(60)), *TYPOS[::4], "zanikle", "zanikly", "novinka", "echo", None]
 
 
+def czech(spark, lang, column, texts):
+    return frame(spark, f"{lang} STRING, {column} STRING", [("cs", text) for text in texts])
+
+
 def typed_searches(spark):
     numbered = [search | {"search_id": number, "lang": "cs"} for number, search in enumerate(SEARCHES)]
     return frame(spark, schemas.TYPED_SEARCHES, numbered)
@@ -80,7 +86,8 @@ def best_pages(wiki, search, k=10):
 def suggestion(wiki, text):
     counts = Counter(term for terms in wiki.documents.values() for term in terms)
     nearest = [min((edit_distance(typed, term), -counts[term], term) for term in counts) for typed in title_terms(text)]
-    return " ".join(term if edits <= 2 else typed for typed, (edits, _, term) in zip(title_terms(text), nearest)) or None
+    chosen = (term if edits <= 2 else typed for typed, (edits, _, term) in zip(title_terms(text), nearest))
+    return " ".join(chosen) or None
 
 
 @pytest.fixture(scope="module")
@@ -89,10 +96,10 @@ def watched(spark, tmp_path_factory):
     pages = frame(spark, schemas.PAGES, [("cs", page_id, 0, title, False, 1) for page_id, title in BUILT.items()])
     store = new_store(spark, {PAGES: pages.union(pages.limit(9).withColumn("lang", F.lit("fi")))})
     built = build_title_index(store, store.read(PAGES), aids=SEARCH_AIDS.values())
-    edits = [(page_id, "cs", page_id, "set" if title else "delete", 0, title, at(), at()) for page_id, title in EDITS.items()]
+    edits = [(page, "cs", page, "set" if title else "delete", 0, title, at(), at()) for page, title in EDITS.items()]
     requests = frame(spark, schemas.REQUESTS, [(number, text, "cs") for number, text in enumerate(TEXTS)] * 2)
-    folder = str(tmp_path_factory.mktemp("watch") / "alerts")
-    alerts = watch_searches(store, typed_searches(spark), requests, frame(spark, schemas.PAGE_CHANGES, edits * 2), folder)
+    feed, folder = frame(spark, schemas.PAGE_CHANGES, edits * 2), str(tmp_path_factory.mktemp("watch") / "alerts")
+    alerts = watch_searches(store, typed_searches(spark), requests, feed, folder)
     return {"store": store, "built": built, "refreshed": open_title_index(store), "alerts": alerts}
 
 
@@ -104,7 +111,7 @@ def stage(request, watched):
 def test_the_spelling_table_alone_gives_all_terms_within_two_edits(spark, stage):
     index, wiki = stage
     texts = sorted(set(map(plain, TYPOS)))
-    found = close_terms(frame(spark, "source_lang STRING, text STRING", [("cs", text) for text in texts]), index.deletions)
+    found = close_terms(czech(spark, "source_lang", "text", texts), index.deletions)
     distances = ((text, term, edit_distance(text, term)) for text in texts for term in sorted(wiki.df))
     assert rows(found, "text", "word", "distance") == [row for row in distances if row[2] <= 2]
 
@@ -119,7 +126,7 @@ def test_a_single_typo_is_corrected_from_the_current_terms(spark, stage):
 def test_the_rotation_table_alone_gives_all_fitting_terms(spark, stage, patterns):
     index, wiki = stage
     patterns = sorted(set(map(plain, patterns)))
-    asked = frame(spark, "lang STRING, pattern STRING", [("cs", pattern) for pattern in patterns])
+    asked = czech(spark, "lang", "pattern", patterns)
     expected = [(pattern, term) for pattern in patterns for term in sorted(wiki.df) if fnmatchcase(term, pattern)]
     assert rows(permuterm.fitting_terms(asked, index.rotations), "pattern", "term") == expected
 
@@ -144,7 +151,7 @@ def test_more_hits_than_champions_come_from_the_postings(spark, watched):
 def test_gaps_equal_those_of_trying_all_positions(spark, stage):
     index, wiki = stage
     texts = sorted({*TEXTS[:60], "echo ke", "echo echo", "ki echo", "the", "vata0 vata4", "vata0 vata5"})
-    found = search_proximity(frame(spark, "lang STRING, search_text STRING", [("cs", text) for text in texts]), index, 3)
+    found = search_proximity(czech(spark, "lang", "search_text", texts), index, max_gap=3)
     expected = []
     for text, phrase in zip(texts, map(title_terms, texts)):
         for page_id, terms in sorted(wiki.documents.items()) if phrase else ():

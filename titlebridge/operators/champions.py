@@ -18,9 +18,9 @@ _TERM = ["term", "lang"]
 
 
 def _with_share(postings: DataFrame, index: Index) -> DataFrame:
-    weight = TITLE_BM25.idf(F.col("df"), F.col("documents"))
+    share = TITLE_BM25.weighted(TITLE_BM25.idf(F.col("df"), F.col("documents")), F.col("tf"))
     # The corpus has one row per main language.
-    return postings.join(F.broadcast(index.corpus), "lang").withColumn("share", TITLE_BM25.weighted(weight, F.col("tf")))
+    return postings.join(F.broadcast(index.corpus), "lang").withColumn("share", share)
 
 
 def champion_table(index: Index) -> DataFrame:

@@ -1,8 +1,8 @@
 """A spelling index: the deletion neighbourhood of every term (Mor and Fraenkel, 1982).
 
 Two strings are within two edits only if deleting at most two characters from each makes them equal. The table lists a
-hash of each such *variant* of each term, so the terms close to a typed word are an equi-join away, and the vocabulary is
-not touched. A variant leaves only two characters open, so no key is hot however large the vocabulary is.
+hash of each such *variant* of each term, so the terms close to a typed word are an equi-join away, and the vocabulary
+is not touched. A variant leaves only two characters open, so no key is hot however large the vocabulary is.
 
 A term has variants by the square of its length. The rare *long* terms are therefore listed once, without a variant, and
 matched by :mod:`titlebridge.operators.fuzzy_join` if a long word is typed.
@@ -36,8 +36,8 @@ def deletion_table(vocabulary: DataFrame) -> DataFrame:
 
 
 def close_terms(texts: DataFrame, deletions: DataFrame) -> DataFrame:
-    """``source_lang, text, word, distance``: each text with the terms of its language within two edits, once."""
-    variants = _with_variants(texts.select("source_lang", "text"), "source_lang", "text", LONGEST_LISTED_TERM + MAX_EDITS)
+    """Each row of ``source_lang, text`` with every ``word`` of its language within a ``distance`` of two, once."""
+    variants = _with_variants(texts, "source_lang", "text", LONGEST_LISTED_TERM + MAX_EDITS)
     may_meet_long_term = F.length("text") + MAX_EDITS > LONGEST_LISTED_TERM
     asked = measure(variants, F.count_if(may_meet_long_term))
     listed = deletions.select("lang", "term", "variant").toDF("source_lang", "word", "variant")

@@ -1,8 +1,8 @@
 """Words in order with few others between them, matched by intersecting the position lists of the title index.
 
-The pages that hold all terms of a text come from its rarest term. For those alone, the stored positions of each term are
-fetched. From the last term back to the first, a position stays if one of the next term's lies just after it. What is
-left of the first term's are the places at which a match starts.
+The pages that hold all terms of a text come from its rarest term. For those alone, the stored positions of each term
+are fetched. From the last term back to the first, a position stays if one of the next term's lies just after it. What
+is left of the first term's are the places at which a match starts.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -30,7 +30,7 @@ def _of_kind(searches: DataFrame, kind: str) -> DataFrame:
 def search_phrases(searches: DataFrame, index: Index) -> DataFrame:
     """Pages whose terms hold the phrase's terms next to each other, with the first place and the count."""
     phrases = _of_kind(searches, "phrase").select("search_id", "lang", "search_text")
-    return search_proximity(phrases, index, max_gap=0).select("search_id", "page_id", "first_pos", "occurrences", "score")
+    return search_proximity(phrases, index, max_gap=0).drop("lang", "search_text", "gap")
 
 
 def _fitting_terms(patterns: DataFrame, index: Index) -> DataFrame:

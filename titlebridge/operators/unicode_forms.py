@@ -1,7 +1,7 @@
 """Second lookups for requests that miss only through the Unicode form of their text or of a title.
 
-Keyboards, PDF files and other programs deliver decomposed accents, ligatures, wide letters and invisible characters. Such
-a text looks right, yet is another string.
+Keyboards, PDF files and other programs deliver decomposed accents, ligatures, wide letters and invisible characters.
+Such a text looks right, yet is another string.
 """
 
 from dataclasses import replace
@@ -39,7 +39,8 @@ def translate_plainly(requests: DataFrame, plain_index: Index, links: DataFrame,
     ranked = rank_all_terms(searches, plain_index, TITLE_BM25, k)
     hits = measure(searches.select(*question).distinct().join(ranked, "search_key"))
     linked = hits.join(plain_index.documents, PAGE_KEY).join(hits.narrow(links, LINK_KEY), LINK_KEY, "left")
-    answers = linked.select(*question, "hit_rank", "page_id", F.col("title").alias("source_title"), "target_title", "score")
+    titles = F.col("title").alias("source_title"), "target_title"
+    answers = linked.select(*question, "hit_rank", "page_id", *titles, "score")
     return searches.join(answers, question, "left").fillna(0, ["hit_rank"]).drop("search_key", "lang", "wanted")
 
 

@@ -28,7 +28,8 @@ def _answers(typed: DataFrame, worded: DataFrame, index: Index) -> DataFrame:
     """``question, pages, suggestion`` for the distinct questions that have hits or a suggestion."""
 
     def of_typed() -> DataFrame:
-        return materialize(_hit_lists(search_ranked(typed.withColumnRenamed("question", "search_id"), index), "search_id"))
+        hits = search_ranked(typed.withColumnRenamed("question", "search_id"), index)
+        return materialize(_hit_lists(hits, "search_id"))
 
     def of_worded() -> DataFrame:
         found = materialize(_hit_lists(search.search_titles(worded, index), "question"))
@@ -59,9 +60,9 @@ def watch_searches(
 ) -> DataFrame:
     """Merge a feed of page edits into a store, and write an alert for each saved search whose answer that changes.
 
-    An alert has the ``origin`` (a typed search or a request) and ``search_id``, the ids of the ten best pages before and
-    after, and for a request without hits its spelling suggestions. Equal searches are answered and compared once. The
-    edits are committed only after the alerts are in the new ``folder``, so a run that stops loses no alert.
+    An alert has the ``origin`` (a typed search or a request) and ``search_id``, the ids of the ten best pages before
+    and after, and for a request without hits its spelling suggestions. Equal searches are answered and compared once.
+    The edits are committed only after the alerts are in the new ``folder``, so a run that stops loses no alert.
     """
     typed = searches.where(F.col("lang").isin(*main_langs))
     worded = requests.where(search.from_main_language(main_langs))

@@ -1,7 +1,7 @@
 """A copy of a store's pages and links in which every page lies in the same bucket as its links.
 
-Translations, the combined index and the audits all join links to their pages. Beyond the size of a broadcast, each of those
-joins shuffles both tables. The copy costs that shuffle once, and serves every job until pages or links change.
+Translations, the combined index and the audits all join links to their pages. Beyond the size of a broadcast, each of
+those joins shuffles both tables. The copy costs that shuffle once, and serves every job until pages or links change.
 """
 
 from functools import partial

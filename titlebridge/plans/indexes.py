@@ -33,7 +33,7 @@ def _open(store: Store, tables: IndexTables, scope: Sequence[str], **details) ->
 
 
 def open_title_index(store: Store) -> Index:
-    """The stored title index with its search aids. Filtering its tables by ``lang`` reads only that language's files."""
+    """The stored title index with its search aids. Filtering it by ``lang`` reads only that language's files."""
     aids = {name: store.read(aid) for name, aid in SEARCH_AIDS.items() if store.holds(aid)}
     return _open(store, TITLE_INDEX, TITLE_SCOPE, **aids)
 
@@ -89,7 +89,8 @@ def link_title_index(store: Store, bigrams: bool = False) -> Index:
     if store.marks.get(tables.documents.name) != store.revision(LINKS):
         with store.transaction():
             store.marks[tables.documents.name] = store.revision(LINKS)
-            documents = store.replace(tables.documents, foreign_titles.link_title_documents(store.read(LINKS), analyzer))
+            documents = foreign_titles.link_title_documents(store.read(LINKS), analyzer)
+            documents = store.replace(tables.documents, documents)
             _store_inverted(store, tables, foreign_titles.index_link_titles(documents, analyzer))
     return _open(store, tables, TITLE_SCOPE, analyzer=analyzer)
 

@@ -56,7 +56,8 @@ def load_dumps(
 
     Each dumped wiki is replaced whole and other wikis stay, so loading the same folder again changes nothing.
     The load builds the combined index if asked to, or else the title index unless it loads only links. Any other
-    index that the store holds is patched where the load has changed its documents. A title index gets the search ``aids``.
+    index that the store holds is patched where the load has changed its documents. A title index gets the search
+    ``aids``.
 
     Raises:
         IndexExistsError: if that index exists and ``replace_index`` is not set. Nothing has been written then.

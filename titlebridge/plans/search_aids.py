@@ -51,9 +51,10 @@ def refresh_aids(store: Store, index: Index, growth: DataFrame) -> None:
         store.add(aid, rows_of(new).unionByName(rows_of(gone).select(*aid.key), allowMissingColumns=True))
 
     def choose_champions() -> None:
-        open_terms = edited.dropna(subset="df").drop("gain").unionByName(index.vocabulary.where(depends_on_other_titles()))
-        terms = measure(open_terms.distinct())
-        contest = replace(index, vocabulary=terms.rows, postings=terms.narrow(terms.skip_to(index.postings, "term"), _TERM))
+        swaying = index.vocabulary.where(depends_on_other_titles())
+        terms = measure(edited.dropna(subset="df").drop("gain").unionByName(swaying).distinct())
+        postings = terms.narrow(terms.skip_to(index.postings, "term"), _TERM)
+        contest = replace(index, vocabulary=terms.rows, postings=postings)
         store.add(CHAMPION_LISTS, champion_table(contest).unionByName(gone.select(*_TERM), allowMissingColumns=True))
 
     patches = {aid: partial(patch_dictionary, aid) for aid in _DICTIONARIES} | {CHAMPION_LISTS: choose_champions}

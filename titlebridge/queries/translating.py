@@ -111,8 +111,8 @@ def translate_collated_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recover_unicode_misses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give the requests that found nothing a second lookup, in which texts and titles have been made plain.
 
-    That recovers those that missed through decomposed accents, ligatures, invisible characters or letters such as ``þ``.
-    One that misses again has a single row of rank 0.
+    That recovers those that missed through decomposed accents, ligatures, invisible characters or letters such as
+    ``þ``. One that misses again has a single row of rank 0.
     """
     inputs = Inputs(spark, sf_dir)
     store = workspace.new_store(spark)

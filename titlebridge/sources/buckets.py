@@ -1,7 +1,7 @@
 """Bucketed Parquet folders. Two that are bucketed alike are joined bucket by bucket, with no shuffle.
 
-Spark knows of buckets only through its catalog, so a folder is entered there as an external table when it is opened. The
-session's own catalog is enough, and dropping the entry leaves the files alone.
+Spark knows of buckets only through its catalog, so a folder is entered there as an external table when it is opened.
+The session's own catalog is enough, and dropping the entry leaves the files alone.
 """
 
 from collections.abc import Sequence

@@ -115,8 +115,8 @@ class Store:
     def read(self, table: Table, with_deleted: bool = False) -> DataFrame:
         """The table's rows; none if it was never written.
 
-        Updates that Spark can broadcast are merged with the rows of their own keys only, so the others are not shuffled.
-        Beyond that size, the rows that they update are shuffled once.
+        Updates that Spark can broadcast are merged with the rows of their own keys only, so the others are not
+        shuffled. Beyond that size, the rows that they update are shuffled once.
         """
         base, updates, key = self._folders("base", table), self._folders("updates", table), list(table.key)
         rows = self._scan(table, base + updates)

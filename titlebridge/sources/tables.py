@@ -145,8 +145,8 @@ PLAIN_TITLE_INDEX = _title_index("plain_title_index")
 
 
 def _dictionary(name: str, lookup: str, kind: str) -> Table:
-    schema = f"lang STRING, term STRING, length INT, {lookup} {kind}"
-    return Table(name, schema, sort_by=(lookup, "term"), key=(lookup, "term", "lang"), live="length > 0", clustered=True)
+    schema, key = f"lang STRING, term STRING, length INT, {lookup} {kind}", (lookup, "term", "lang")
+    return Table(name, schema, sort_by=(lookup, "term"), key=key, live="length > 0", clustered=True)
 
 
 DELETIONS = _dictionary("title_index/deletions", "variant", "BIGINT")
