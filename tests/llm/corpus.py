@@ -3,16 +3,26 @@
 import re
 from collections.abc import Callable
 from itertools import combinations
+from pathlib import Path
 from random import Random
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import arrow_table, frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING, source STRING"
 
+SCHEMAS = {
+    "documents": DOCUMENTS,
+    "labels": "doc_id BIGINT, toxic INT",
+    "benchmark": "item_id BIGINT, text STRING",
+    "pages": "page_id BIGINT, url STRING, html STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
+}
+
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "words version at row size start stop spans score label lot part shard block name identity kept id rank count "
@@ -61,6 +71,13 @@ def documents(spark: SparkSession, records) -> DataFrame:
     return with_clashing_columns(frame(spark, DOCUMENTS, records).repartition(3))
 
 
+def write_tables(folder: Path, **tables) -> str:
+    """Write a folder of input tables; those not given are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 LONG_TEXT = prose(1, 30_000)
 
 # Nulls in each column, empty and very long texts, odd white space, a repeated row and two texts under one id.

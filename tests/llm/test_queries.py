@@ -5,30 +5,15 @@ from html import unescape
 from statistics import mean
 
 import duckdb
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, ODD_ROWS, documents, prose, split
-from tests.support import arrow_table, assert_same_rows, rows, sample_folder
+from tests.llm.corpus import ODD_ROWS, SCHEMAS, documents, prose, split, write_tables
+from tests.support import assert_same_rows, rows, sample_folder
 from titlebridge.llm import queries
 from titlebridge.llm.sql import statement
 from titlebridge.llm.tables import settle
 
-SCHEMAS = {
-    "documents": DOCUMENTS,
-    "labels": "doc_id BIGINT, toxic INT",
-    "benchmark": "item_id BIGINT, text STRING",
-    "pages": "page_id BIGINT, url STRING, html STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
-}
-
-
-def write_tables(folder, **tables):
-    for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
-    return str(folder)
-
 
 def run_sql(folder, sql):
     connection = duckdb.connect()
@@ -37,7 +22,7 @@ def run_sql(folder, sql):
     return connection.sql(sql).to_arrow_table()
 
 
-@pytest.mark.parametrize("name", ["substring_dedup", "benchmark_overlap", "nearest_vectors"])
+@pytest.mark.parametrize("name", ["substring_dedup", "benchmark_overlap", "nearest_vectors", "minhash_groups"])
 def test_a_query_returns_what_its_sql_does(spark, name):
     folder = sample_folder("sf0.001")
     assert_same_rows(getattr(queries, name)(spark, folder).toArrow(), run_sql(folder, statement(name)))
