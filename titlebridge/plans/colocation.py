@@ -4,13 +4,13 @@ Translations, the combined index and the audits all join links to their pages. B
 those joins shuffles both tables. The copy costs that shuffle once, and serves every job until pages or links change.
 """
 
-from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from titlebridge.scratch import concurrently
+from titlebridge.session import shuffle_partitions
 from titlebridge.sources import schemas
 from titlebridge.sources.buckets import BucketedFolder
 from titlebridge.sources.files import Files
@@ -29,30 +29,43 @@ def _is_current(store: Store) -> bool:
     return _revisions(store).items() <= store.marks.items()
 
 
-def _folder(store: Store, table: Table) -> BucketedFolder:
+def _folder(spark: SparkSession, folder: str, buckets: int, table: Table) -> BucketedFolder:
     wiki, page_id, *_ = table.key
-    path = Files(store.spark).qualified(f"{store.root}/{_COPY}/{store.marks[_COPY]:032x}/{table.name}")
-    return BucketedFolder(path, (wiki, page_id), store.marks[_BUCKETS])
+    return BucketedFolder(Files(spark).qualified(f"{folder}/{table.name}"), (wiki, page_id), buckets)
 
 
-def colocate(store: Store, buckets: int | None = None) -> None:
-    """Make the copy, unless a current one exists. By default it has a bucket for each shuffle partition."""
+def open_colocated(spark: SparkSession, folder: str, buckets: int) -> tuple[DataFrame, ...]:
+    """The pages and links that :func:`write_colocated` wrote in so many buckets."""
+    return tuple(_folder(spark, folder, buckets, table).read(spark, schema) for table, schema in _SCHEMAS.items())
+
+
+def write_colocated(pages: DataFrame, links: DataFrame, folder: str, buckets: int) -> tuple[DataFrame, ...]:
+    """Write pages and links to a new folder, both bucketed by wiki and page id, and return them as written."""
+
+    def write(table: Table, rows: DataFrame) -> None:
+        _folder(spark, folder, buckets, table).write(rows.select(*StructType.fromDDL(_SCHEMAS[table]).names))
 
-    def write(table: Table) -> None:
-        _folder(store, table).write(store.read(table).select(*StructType.fromDDL(_SCHEMAS[table]).names))
+    spark = pages.sparkSession
+    concurrently(spark, lambda: write(PAGES, pages), lambda: write(LINKS, links))
+    return open_colocated(spark, folder, buckets)
 
+
+def _copy(store: Store) -> tuple[str, int]:
+    return f"{store.root}/{_COPY}/{store.marks[_COPY]:032x}", store.marks[_BUCKETS]
+
+
+def colocate(store: Store, buckets: int | None = None) -> None:
+    """Give a store the copy, unless it has a current one. By default there is a bucket for each shuffle partition."""
     with store.transaction():
         if not _is_current(store) or buckets not in (None, store.marks[_BUCKETS]):
-            buckets = buckets or int(store.spark.conf.get("spark.sql.shuffle.partitions"))
-            store.marks.update(_revisions(store) | {_COPY: uuid4().int, _BUCKETS: buckets})
-            concurrently(store.spark, *(partial(write, table) for table in _SCHEMAS))
+            layout = {_COPY: uuid4().int, _BUCKETS: buckets or shuffle_partitions(store.spark)}
+            store.marks.update(_revisions(store) | layout)
+            write_colocated(store.read(PAGES), store.read(LINKS), *_copy(store))
 
 
 def pages_and_links(store: Store) -> tuple[DataFrame, ...]:
     """The stored pages and links, for jobs that join them: from the copy if it is current, and else as they are."""
-    if not _is_current(store):
-        return tuple(map(store.read, _SCHEMAS))
-    return tuple(_folder(store, table).read(store.spark, schema) for table, schema in _SCHEMAS.items())
+    return open_colocated(store.spark, *_copy(store)) if _is_current(store) else tuple(map(store.read, _SCHEMAS))
 
 
 def obsolete_copies(store: Store) -> list[str]:

@@ -1,7 +1,8 @@
 """Plain, unoptimised DuckDB SQL that states what the queries return. The tests compare the two.
 
 ``NAME.sql`` states the query ``NAME`` or a step that several share. A file reads the input tables under their
-own names, and the files listed in its ``-- uses:`` line as if they were tables.
+own names, and the files listed in its ``-- uses:`` line as if they were tables. There, ``NAME_after_edits`` is
+what ``NAME`` gives once the feed of page edits has been applied to the pages.
 """
 
 import re
@@ -14,6 +15,8 @@ def statement_names() -> set[str]:
 
 
 def _steps(name: str) -> dict[str, str]:
+    if (plain := name.removesuffix("_after_edits")) != name:
+        return _steps("edited_pages") | {name: f"WITH wiki_pages AS (FROM edited_pages) FROM ({statement(plain)})"}
     text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     steps = {}
     for used in " ".join(re.findall(r"^-- uses: (.*)$", text, re.MULTILINE)).split():

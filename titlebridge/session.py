@@ -51,6 +51,10 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_threshold(spark: SparkSession) -> int:
     """The size in bytes up to which Spark broadcasts a table of its own accord; negative if it never does."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -61,7 +65,7 @@ def spread(rows: DataFrame, *key: Column | str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input bytes, and would pack such rows into too few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *key)
 
 
 def local_session(threads: int | str = "*", memory: str = "8g") -> SparkSession:
