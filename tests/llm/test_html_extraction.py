@@ -50,6 +50,9 @@ LAYOUTS = {
     "comments in any language": f"<article><h1>Headline</h1>{ARTICLE}<section><h2>Komentáře</h2>{COMMENTS}</article>",
     "comments without a wrapper": f"<article><h1>Headline</h1>{ARTICLE}<h2>コメント</h2>{POSTS}</article>",
     "nothing but divs": f"<div>{MENU}</div><div><h1>Headline</h1>{ARTICLE}</div><div><p>All rights reserved.</div>",
+    "unsigned comments": f"<article><h1>Headline</h1>{ARTICLE}<div><h2>1 Comment</h2><p>{FIRST}</article>",
+    "only the site has an h1": f'<header><h1>Site</h1><p>All the news.</header><div><h2>Headline</h2>{ARTICLE}</div>',
+    "notice below": f'<div><h1>Headline</h1>{ARTICLE}</div><div class="cookie-bar"><p>{FIRST}<p>{THIRD}</div>',
     "flat with links below": f"<h1>Headline</h1>{ARTICLE}{MENU}",
     "class of traits": f'<h1>Headline</h1><article class="post has-comments tag-social">{ARTICLE}</article>',
     "site name as heading": f"""<div class="a"><h1>Site</h1><p>All the news, every day.</div>
@@ -106,6 +109,10 @@ PASSAGES = {
     "years": labelled("div", "<div>1914-1918</div>", "<div>1939-1945</div>"),
     "linked items": ('<ul><li><a href="a">One</a><li><a href="b">Two</a></ul>', ["One", "Two"]),
     "linked cell": ('<table><tr><td><a href="a">One</a><td>1</table>', ["One", "1"]),
+    "short divs": ('<div class="x">Yes</div><div id="end"><h2>End</h2><p>No.</div>', ["Yes", "End", "No."]),
+    "subjects as names": ('<h2 id="social">Social</h2><div id="market-share"><p>Up.</div>', ["Social", "Up."]),
+    "attribution": ("<blockquote><p>Quite.<footer>Someone</footer></blockquote>", ["Quite.", "Someone"]),
+    "wordy advert": (f'<div class="ad-slot"><h3>Offer</h3><p>{FIRST}<p>{THIRD}</div>', []),
     "inline advert": ('<p>Read <span class="ad">Buy <span>now</span>!</span> on.</p>', ["Read on."]),
     "coloured code": ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
     "buttons": ('<div><a href="a">Tell</a> <a href="b">Print</a></div><p class="ad">Buy now.</p>', []),

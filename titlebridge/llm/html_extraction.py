@@ -5,8 +5,9 @@ The paragraphs of an article share their path of tags from the root, and are lon
 1. Text length, links left out, and punctuation are summed for each path, and *fused* with their ratios per block.
 2. The score is *weighed* by what else speaks against the text: a name for page furniture, the shape of a thread of
    posts, the lack of any text element around it, or its distance from the part of the page that has the headline.
-3. Scores are *smoothed*. The paths that meet in one box, such as a ``div``, add up, and a box hands its score to those
-   inside it. Headings, lists, tables and short sections so share in the score of the paragraphs around them.
+3. Scores are *smoothed*. The paths that meet in one box, such as a ``div``, add up. A box hands its score to those
+   inside it and, within the headline's part, to the one around it. Headings, lists, tables and short sections so share
+   in the score of the paragraphs near them.
 4. What reaches a *threshold* is the content.
 
 Only hidden elements, and those that HTML itself defines as furniture, score nothing. A name merely lowers a score.
@@ -74,7 +75,7 @@ def _is_signed(element: Element, blocks: list[Block]) -> bool:
     if element.tag not in ("div", "section", "article", "li") or element.stop - element.first < 2:
         return False
     opening = blocks[element.first]
-    if opening.is_sentence or opening.element.tag in HEADINGS or not any(map(str.isalpha, opening.text)):
+    if opening.is_sentence or opening.element.tag in HEADINGS or not opening.text.lstrip("@")[:1].isalpha():
         return False
     is_label = not opening.is_prose and not opening.text.endswith(":")
     is_dated = opening.element is not element and _DATE.search(opening.text)
@@ -89,7 +90,7 @@ class ScoredPage:
         self._sentences = _Sums(block.is_sentence for block in page.blocks)
         self._length = _Sums(len(block.text) for block in page.blocks)
         self._prose = _Sums((len(block.text) - block.link_length) * block.is_prose for block in page.blocks)
-        self._headlines = [place for place, block in enumerate(page.blocks) if self._is_headline(block, page.title)]
+        self._headlines = self._find_headlines(page.title)
         self._factors = self._markup_factors()
         self._boxes, self._weights = {None: None}, {None: 1.0}
         for element in page.elements:
@@ -104,12 +105,24 @@ class ScoredPage:
         self.paths = {path: figures.fused() for path, figures in on_paths.items()}
         self.scores = self._smoothed()
 
-    @staticmethod
-    def _is_headline(block: Block, title: str) -> bool:
-        """A headline is a heading of the first rank, or one with which the page's title starts or ends."""
-        text, tag = block.text, block.element.tag
-        in_title = len(text) >= _SHORTEST_HEADLINE and (title.startswith(text) or title.endswith(text))
-        return tag == "h1" or tag in HEADINGS and in_title
+    def _find_headlines(self, title: str) -> list[int]:
+        """The places of the headings of the first rank, and of those with which the page's title starts or ends.
+
+        One in a short piece of furniture is the site's name, if the text that follows has a heading of its own.
+        """
+        in_furniture, headlines, heading_follows = {None: False}, [], False
+        for element in self._elements:
+            is_short = element.furniture >= Furniture.NAMED and self._sentences[element] < _BODY_PARAGRAPHS
+            in_furniture[element] = in_furniture[element.parent] or is_short
+        for place, block in reversed(list(enumerate(self._blocks))):
+            text, tag = block.text, block.element.tag
+            ends_of_title = (title[: len(text)], title[-len(text) :]) if len(text) >= _SHORTEST_HEADLINE else ()
+            is_site_name = in_furniture[block.element] and heading_follows and text not in ends_of_title[:1]
+            if (tag == "h1" or tag in HEADINGS and text in ends_of_title) and not is_site_name:
+                headlines.append(place)
+            if not in_furniture[block.element] and (tag in HEADINGS or block.is_sentence):
+                heading_follows = tag in HEADINGS
+        return headlines[::-1]
 
     def _with_ancestors(self, elements: set[Element]) -> set[Element]:
         for element in reversed(self._elements):
@@ -132,17 +145,13 @@ class ScoredPage:
                 posts.update([first, *others, *[before] * is_announced])
         return posts
 
-    def _reads_as_prose(self, element: Element) -> bool:
-        is_passage = element.stop - element.first > 1 or element.tag in ("section", "article")
-        return element.tag in HEADINGS or is_passage and 2 * self._prose[element] > self._length[element]
-
     def _markup_factors(self) -> dict[Element, float]:
         """By how much each element lowers the weight of all inside it. Whole pages sit in forms or in a "sidebar"."""
         mains = {element for element in self._elements if element.tag == "main"}
         wrappers = self._with_ancestors(mains | {self._blocks[place].element for place in self._headlines})
         posts, factors = self._posts(), {}
         for element in self._elements:
-            is_hinted = element.furniture == Furniture.HINTED and not self._reads_as_prose(element)
+            is_hinted = element.furniture == Furniture.HINTED and 2 * self._prose[element] <= self._length[element]
             is_doubtful = element.furniture == Furniture.NAMED or is_hinted or element in posts
             factor = _DOUBTFUL if is_doubtful and element not in wrappers else 1.0
             factors[element] = factor * (element.furniture != Furniture.DECLARED)
@@ -177,16 +186,15 @@ class ScoredPage:
                 around.add(element.parent)
         return parts
 
-    def _nearness(self) -> dict[Element, float]:
-        """1 within a part and in a sibling that carries on with a paragraph; less beside it, and less again below."""
-        parts = self._parts() or {self._elements[0]}
+    def _nearness(self, parts: set[Element]) -> dict[Element, float]:
+        """1 within a part and in a sibling that carries on with paragraphs; less beside it, and less again below."""
         around, continued, nearness = self._with_ancestors({part.parent for part in parts}), set(), {None: _AWAY}
         for element in self._elements:
             opening = self._blocks[element.first].element if element.first < element.stop else element
             if element in parts:
                 continued.add(element.parent)
             carries_on = element.parent in continued and opening.tag == "p" and opening.parent is element
-            if element in parts or carries_on or nearness[element.parent] == 1:
+            if element in parts or carries_on and not element.furniture or nearness[element.parent] == 1:
                 nearness[element] = 1
             else:
                 box = self._boxes[element]
@@ -201,15 +209,19 @@ class ScoredPage:
         for box, path, _ in self._in_boxes:
             nearest[path] = max(nearest[path], nearness[box])
         for (box, path, is_prose), figures in self._in_boxes.items():
-            weight = self._weights[box] * nearest[path] * (1 if is_prose else _BARE)
+            weight = self._weights[box] * sqrt(nearest[path] * nearness[box]) * (1 if is_prose else _BARE)
             scores[box] += weight * sqrt(self.paths[path] * figures.fused())
         return scores
 
     def _smoothed(self) -> list[float]:
-        nearness = self._nearness()
+        parts = self._parts() or {self._elements[0]}
+        nearness, inside = self._nearness(parts), set()
+        for element in self._elements[1:]:
+            if element in parts or element.tag == "article" or element.parent in inside:
+                inside.add(element)
         scores, boxes = self._box_scores(nearness), [box for box in self._elements[1:] if self._boxes[box] is box]
         for box in reversed(boxes):
-            if box.parent.in_article or box.tag == "section" and nearness[box.parent] == 1:
+            if box.parent in inside or box.tag == "section" and nearness[box.parent] == 1:
                 outer = self._boxes[box.parent]
                 scores[outer] = max(scores[outer], scores[box])
         links = _Sums(block.link_length for block in self._blocks)
@@ -218,7 +230,8 @@ class ScoredPage:
             outer = self._boxes[box.parent]
             # The links of lists and tables are text like any other in an article, or after the first sentence of a box.
             follows_text = self._sentences.between(outer.first, box.first)
-            is_embedded = box.in_article or follows_text and (outer.parent or self._sentences.between(box.stop, -1))
+            is_embedded = follows_text and (outer.parent or self._sentences.between(box.stop, -1))
+            is_embedded = is_embedded or box.in_article or box.tag == "td" and box in inside
             link_share = (bare_links if is_embedded else links)[box] / max(self._length[box], 1)
             scores[box] = max(scores[box], scores[outer] * self._factors[box] * (1 - link_share))
         return self._with_lead([scores[self._boxes[block.element]] for block in self._blocks], nearness)

@@ -20,12 +20,15 @@ _EMPTY = set("area base br col embed hr img input link meta param source track w
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CLOSES |= {"tr": {"td", "th", "tr"}}
 
-# Words by which classes, ids and roles announce page furniture.
+# Words by which classes, ids and roles announce page furniture, and those of them that an article may also be about.
 _FURNITURE_WORD = re.compile(
-    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menu|menubar|breadcrumbs?|pagination|topbar"
-    r"|masthead|footer|contentinfo|sidebar|complementary|widgets?|related|share|sharing|social|comments?|replies"
-    r"|cookies?|consent|notice|alert|dialog|modal|popup|newsletter|subscribe|copyright"
+    r"ads?|advert\w*|sponsor\w*|promo|nav|navbar|menubar|breadcrumbs?|pagination|topbar|masthead|footer|contentinfo"
+    r"|sidebar|comments?|replies|popup|newsletter|subscribe"
+    r"|(?P<topical>banner|navigation|menu|complementary|widgets?|related|share|sharing|social|cookies?|consent|notice"
+    r"|alert|dialog|modal|copyright)"
 )
+# A name that starts with one of these tells what an element has or is about, not what it is.
+_TRAIT_WORDS = {"has", "with", "no", "tag", "category"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _SENTENCE_ENDS = tuple(".!?…。！？")
@@ -35,7 +38,7 @@ class Furniture(IntEnum):
     """How plainly the markup calls an element page furniture."""
 
     NO = 0
-    # One word of a longer name does, as in "ad-slot" but also in "market-share".
+    # A name does that could also be a subject, as "share-bar" but also "market-share".
     HINTED = 1
     NAMED = 2
     DECLARED = 3
@@ -78,18 +81,26 @@ def _is_hidden(attributes: dict) -> bool:
     return "hidden" in attributes or bool(attributes.get("style") and _HIDING_STYLE.search(attributes["style"]))
 
 
-def _names(attributes: dict) -> list[list[str]]:
-    """The words of each class, id and role."""
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).split()
-    return [words for name in names if (words := list(map(str.lower, _NAME_WORD.findall(name))))]
+def _words(name: str) -> list[str]:
+    return list(map(str.lower, _NAME_WORD.findall(name)))
 
 
-def _named(names: list[list[str]], in_article: bool) -> Furniture:
-    def judged(words: list[str]) -> Furniture:
-        telling = [_FURNITURE_WORD.fullmatch(word) or word == "header" and not in_article for word in words]
-        return Furniture(any(telling) + all(telling))
+def _judged(name: str, names_a_kind: bool, is_page_wide: bool = False) -> Furniture:
+    """A name is plain if two things hold of three: it has a sure word, it has no other words, and it names a kind."""
+    words = _words(name)
+    found = [_FURNITURE_WORD.fullmatch("masthead" if word == "header" and is_page_wide else word) for word in words]
+    if not any(found) or words[0] in _TRAIT_WORDS:
+        return Furniture.NO
+    is_sure = any(match and not match["topical"] for match in found)
+    return Furniture.NAMED if is_sure + all(found) + names_a_kind >= 2 else Furniture.HINTED
 
-    return max(map(judged, names), default=Furniture.NO)
+
+def _named(tag: str, attributes: dict, is_page_wide: bool = False) -> Furniture:
+    """An id, and any name of a passage, often just repeats its subject; other classes and roles name a kind."""
+    is_passage = tag in HEADINGS or tag in ("section", "article")
+    kinds = {"id": False, "class": not is_passage, "role": True}
+    names = ((name, kind) for attribute, kind in kinds.items() for name in attributes.get(attribute, "").split())
+    return max((_judged(*name, is_page_wide) for name in names), default=Furniture.NO)
 
 
 def _collapsed(pieces: list[str]) -> str:
@@ -121,6 +132,11 @@ class Page:
         if text := _collapsed(self._pieces):
             plain = text if len(self._plain_pieces) == len(self._pieces) else _collapsed(self._plain_pieces)
             self.blocks.append(Block(self._element, text, plain, min(self._link_length, len(text))))
+            outer = self._element.parent
+            # A heading such as "3 comments" names the element that it opens.
+            if self._element.tag in HEADINGS and outer.first == len(self.blocks) - 1:
+                if _judged(text, names_a_kind=False) == Furniture.NAMED:
+                    outer.furniture = max(outer.furniture, Furniture.NAMED)
         self._pieces, self._plain_pieces, self._link_length = [], [], 0
 
     def _leave(self) -> str:
@@ -136,15 +152,16 @@ class Page:
         self._end_block()
         while self._element.tag == "p" or self._element.tag in _CLOSES.get(tag, ()):
             self._leave()
-        parent, names = self._element, _names(attributes)
-        furniture = _named(names, parent.in_article)
-        if tag in _FURNITURE or _is_hidden(attributes):
+        parent, is_page_wide = self._element, not any(self._open[outer] for outer in ("article", "main", "section"))
+        furniture = _named(tag, attributes, is_page_wide)
+        if tag in _FURNITURE and parent.tag != "blockquote" or _is_hidden(attributes):
             furniture = Furniture.DECLARED
-        elif tag == "form" or tag == "header" and not parent.in_article or self._open_named:
+        elif tag == "form" or tag == "header" and is_page_wide or self._open_named:
             furniture = Furniture.NAMED
         # Divisions differ in nothing but their names, and the columns of a layout table in nothing but their place.
         parent.cells += tag == "td"
-        step = parent.path, tag, str(names) if tag == "div" else parent.cells, furniture >= Furniture.NAMED
+        names = _words(attributes.get("class") or attributes.get("id", "")) if tag == "div" else ()
+        step = parent.path, tag, parent.cells, furniture >= Furniture.NAMED, *names
         path = self._paths.setdefault(step, len(self._paths) + 1)
         self._element = Element(parent, tag, path, furniture, parent.in_article or tag == "article", len(self.blocks))
         self.elements.append(self._element)
@@ -173,7 +190,7 @@ class Page:
         if self._open_named:
             self._open_named += tag == self._named_tag
         # Within source code, a class such as "comment" only picks a colour.
-        elif not (self._in_code or self._open["pre"]) and _named(_names(attributes), True) == Furniture.NAMED:
+        elif not (self._in_code or self._open["pre"]) and _named(tag, attributes) == Furniture.NAMED:
             self._named_tag, self._open_named, self._around_named = tag, 1, self._element
 
     def _end(self, tag: str) -> None:
