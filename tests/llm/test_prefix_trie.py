@@ -56,7 +56,8 @@ def made_up_turns():
 @pytest.mark.parametrize("container_suffixes", [1, 6, 1024])
 def test_nodes_equal_those_of_listing_every_opening_however_containers_burst(spark, container_suffixes):
     records = made_up_turns()
-    turnless = frame(spark, "conv_id BIGINT, turn_ids ARRAY<BINARY>", [(5, []), (6, None), (None, [])])
+    again = (5, []), (5, [bytes(20)])
+    turnless = frame(spark, "conv_id BIGINT, turn_ids ARRAY<BINARY>", [(5, []), (6, None), (None, []), *again])
     sequences = with_clashing_columns(conversations(spark, records).union(turnless))
     assert rows(trie_report(prefix_trie(sequences, container_suffixes))) == sorted(brute_force(records, [5, 6]))
 

@@ -212,11 +212,13 @@ def _heads(placed: DataFrame, tops: DataFrame) -> DataFrame:
 def prefix_trie(sequences: DataFrame, container_suffixes: int = CONTAINER_SUFFIXES) -> PrefixTrie:
     """The trie of ``conv_id, turn_ids``, as from :func:`turn_sequences`. No size of containers changes the result.
 
-    A conversation whose turns are null or none is a member of the root alone. Every row counts as a conversation, even
-    a repeated one, unless it has no id. Other columns are ignored, and an empty table has no nodes, not even a root.
+    A conversation whose turns are null or none is a member of the root alone. Rows that share an id count once, with
+    the smallest turn ids, and rows without an id not at all. Other columns are ignored, and an empty table has no
+    nodes, not even a root.
     """
-    path = F.unhex(F.concat_ws("", F.transform("turn_ids", F.hex))).alias("path")
-    members = settle(sequences.dropna(subset="conv_id").select(F.col("conv_id").cast("long"), path))
+    path = F.unhex(F.concat_ws("", F.transform("turn_ids", F.hex)))
+    identified = sequences.dropna(subset="conv_id").withColumn("conv_id", F.col("conv_id").cast("long"))
+    members = settle(identified.groupBy("conv_id").agg(F.min(path).alias("path")))
     paths = members.groupBy("path").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
     placed = _burst(paths.withColumn("length", (F.length("path") / _TURN_BYTES).cast("int")), container_suffixes)
 
