@@ -23,7 +23,7 @@ from titlebridge.llm.tables import settle
 from titlebridge.operators.joins import splittable
 from titlebridge.scratch import materialize_counted, materialize_measured
 
-CONTAINER_SUFFIXES = 1024
+CONTAINER_SUFFIXES = 64
 
 # A turn's place in a path: its digest, and then the number of bytes in its text.
 _DIGEST_BYTES, _TURN_BYTES = 16, 20
