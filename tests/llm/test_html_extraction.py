@@ -50,6 +50,7 @@ LAYOUTS = {
     "comments in any language": f"<article><h1>Headline</h1>{ARTICLE}<section><h2>Komentáře</h2>{COMMENTS}</article>",
     "comments without a wrapper": f"<article><h1>Headline</h1>{ARTICLE}<h2>コメント</h2>{POSTS}</article>",
     "nothing but divs": f"<div>{MENU}</div><div><h1>Headline</h1>{ARTICLE}</div><div><p>All rights reserved.</div>",
+    "a thousand comments": f"<article><h1>Headline</h1>{ARTICLE}<div>{POSTS * 111}</div></article>",
     "unsigned comments": f"<article><h1>Headline</h1>{ARTICLE}<div><h2>1 Comment</h2><p>{FIRST}</article>",
     "only the site has an h1": f'<header><h1>Site</h1><p>All the news.</header><div><h2>Headline</h2>{ARTICLE}</div>',
     "notice below": f'<div><h1>Headline</h1>{ARTICLE}</div><div class="cookie-bar"><p>{FIRST}<p>{THIRD}</div>',

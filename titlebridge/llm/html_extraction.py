@@ -174,7 +174,7 @@ class ScoredPage:
         for (box, path, is_prose), figures in self._in_boxes.items():
             score = figures.fused() * self._weights[box] * (1 if is_prose else _BARE) * (path not in headline_paths)
             held[box] += score
-            best = max(best, score * (path in paragraphs))
+            best = max(best, score * (path in paragraphs and self._weights[box] == 1))
         parts, around = set(), set()
         for element in reversed(self._elements):
             held[element.parent] += held[element]
@@ -203,7 +203,7 @@ class ScoredPage:
                 continued.discard(element.parent)
         return nearness
 
-    def _box_scores(self, nearness: dict[Element, float]) -> Counter:
+    def _box_scores(self, nearness: dict[Element, float], inside: set[Element]) -> Counter:
         """Each box's paths added up, every one of them halfway between its score in the page and in that box alone."""
         nearest, scores = Counter(), Counter()
         for box, path, _ in self._in_boxes:
@@ -211,6 +211,12 @@ class ScoredPage:
         for (box, path, is_prose), figures in self._in_boxes.items():
             weight = self._weights[box] * sqrt(nearest[path] * nearness[box]) * (1 if is_prose else _BARE)
             scores[box] += weight * sqrt(self.paths[path] * figures.fused())
+        # However long a thread grows, it counts for no more than the article that it hangs on.
+        with_sentences = inside & {self._boxes[block.element] for block in self._blocks if block.is_sentence}
+        article = max((scores[box] for box in with_sentences if self._weights[box] == nearness[box] == 1), default=0)
+        for box in scores:
+            if article and self._weights[box] < 1:
+                scores[box] = min(scores[box], article * self._weights[box])
         return scores
 
     def _smoothed(self) -> list[float]:
@@ -219,7 +225,8 @@ class ScoredPage:
         for element in self._elements[1:]:
             if element in parts or element.tag == "article" or element.parent in inside:
                 inside.add(element)
-        scores, boxes = self._box_scores(nearness), [box for box in self._elements[1:] if self._boxes[box] is box]
+        scores = self._box_scores(nearness, inside)
+        boxes = [box for box in self._elements[1:] if self._boxes[box] is box]
         for box in reversed(boxes):
             if box.parent in inside or box.tag == "section" and nearness[box.parent] == 1:
                 outer = self._boxes[box.parent]
