@@ -47,6 +47,13 @@ def test_rows_are_sorted_however_wide_their_columns(table):
     assert [table[place] for place in lexical_order(list(np.array(table).T))] == sorted(table)
 
 
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(0, 9) | st.integers(-(2**63), 2**63 - 1)), min_size=1))
+def test_a_column_that_is_stored_as_changes_comes_back_whatever_its_values(records):
+    packed = parcels.pack(*np.array(records).T, steady=0).to_pylist()
+    found = [(row["shard"], value) for row in packed for value in parcels._unpack(*list(row.values())[1:])[1]]
+    assert found == sorted(records, key=lambda record: record[0])
+
+
 @pytest.mark.parametrize("fan_out", [7, 300])
 def test_parcels_reach_their_shards_whatever_their_values_in_one_hop_or_three(spark, monkeypatch, fan_out):
     monkeypatch.setattr(parcels, "_FAN_OUT", fan_out)

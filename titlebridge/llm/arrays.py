@@ -63,6 +63,11 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, places.take(encoded.indices.to_numpy())
 
 
+def remainders(numbers: np.ndarray, divisor: int) -> np.ndarray:
+    """``numbers % divisor``, by way of a division, which NumPy does several times faster."""
+    return numbers - numbers // divisor * divisor
+
+
 def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in a sorted array, or -1."""
     if not len(ordered):

@@ -1,9 +1,10 @@
 """N-grams as paths of word codes, and the shard at which each is at home.
 
 A path is an n-gram's context from the nearest word back, then the predicted word. A shorter context is padded with
-``NO_WORD``. A context is *crowded* if it occurs more often than a shard's share of all tokens. An n-gram is at home
-with the shortest ending of its context that is not crowded, so that most lie next to the shorter n-grams that they back
-off to. If the whole context is crowded, it is split by the predicted word into as many parts as its count calls for.
+``NO_WORD``. Most n-grams are at home with the nearest word of their context, next to the shorter ones that they back
+off to. But a context is *crowded* if it occurs more often than a shard's share of all tokens. It gets as many *parts*,
+in neighbouring shards, as its count calls for. Its own n-grams are dealt to those by the predicted word, and its longer
+contexts by the word that they add, unless they are crowded themselves.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.llm.arrays import offsets_of, places_in, ranges, scramble, text_slices
+from titlebridge.llm.arrays import offsets_of, places_in, remainders, scramble, text_slices
 from titlebridge.llm.parcels import Columns
 from titlebridge.llm.shared_files import map_arrays, write_arrays
 from titlebridge.llm.vocabulary import NO_WORD, Vocabulary, token_hashes
@@ -30,8 +31,11 @@ def paths_of(texts: pa.Array, vocabulary: Vocabulary, order: int) -> tuple[Colum
     """The longest n-gram that ends at each token, and each text's number of tokens. Ends precede every text."""
     hashes, offsets = token_hashes(texts)
     codes, lengths = vocabulary.codes(hashes), np.diff(offsets)
-    places = ranges(0, lengths)
-    return [*(np.where(places >= back, np.roll(codes, back), codes[-1]) for back in range(1, order)), codes], lengths
+    path = [codes]
+    for _ in range(1, order):
+        path.append(np.roll(path[-1], 1))
+        path[-1][offsets[:-1]] = codes[-1]
+    return [*path[1:], codes], lengths
 
 
 def with_context(path: Columns, length: int) -> Columns:
@@ -57,19 +61,20 @@ class Contexts:
         """Their ``keys`` in order, their ``totals``, and the ``offsets`` of their parts."""
         return map_arrays(f"{self.folder}/contexts.arrow")
 
+    def parts(self, places: np.ndarray) -> np.ndarray:
+        """The numbers of parts of some crowded contexts."""
+        return self.crowded["offsets"][places + 1] - self.crowded["offsets"][places]
+
     def locate(self, path: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each n-gram's home; the numbers of those whose context is split, and its place among the crowded ones."""
-        homes, rows = path[0] * _SCATTERING_PRIME % self.shards, np.flatnonzero(path[0] <= self.common)
-        keys = path[0][rows]
-        for older in path[1:-1]:
-            crowded = places_in(self.crowded["keys"], keys) >= 0
-            rows = rows[crowded]
-            keys = _longer(keys[crowded], older[rows])
-            homes[rows] = keys % self.shards
-        places = places_in(self.crowded["keys"], keys)
-        rows, places = rows[places >= 0], places[places >= 0]
-        first, stop = self.crowded["offsets"][places], self.crowded["offsets"][places + 1]
-        homes[rows] = (first + scramble(path[-1][rows]) % (stop - first)) % self.shards
+        homes, rows = remainders(path[0] * _SCATTERING_PRIME, self.shards), np.flatnonzero(path[0] <= self.common)
+        keys, word = path[0][rows], path[-1]
+        for length in range(1, len(path)):
+            places = places_in(self.crowded["keys"], keys)
+            rows, keys, places = (column[places >= 0] for column in (rows, keys, places))
+            added = path[length][rows]
+            part = scramble(np.where(added == NO_WORD, word[rows], added)) % self.parts(places)
+            homes[rows], keys = remainders(self.crowded["offsets"][places] + part, self.shards), _longer(keys, added)
         return homes, rows, places
 
 

@@ -27,6 +27,7 @@ from titlebridge.llm.arrays import (
     offsets_of,
     places_in,
     scramble,
+    stable_order,
     sums_by_key,
     text_slices,
 )
@@ -50,7 +51,11 @@ _TEXT_BYTES_PER_SHARD = 6 * 1024 * 1024
 _QUERIES_AT_ONCE = 1_000_000
 _QUERIES_IN_CACHE = 65_536
 _QUERIES_BY_CHANCE = 16
-_OPEN_FILES = 8
+# A task looks into the tries of so many shards on either side itself, instead of sending queries there.
+_NEIGHBOURS = 3
+_OPEN_FILES = 16
+# Within a trie, the ids of its rare words follow the ranks, after one that stands for all other words.
+_FIRST_RARE_ID = FREQUENT_WORDS + 2
 # Log probabilities are added as integers, so that a score does not depend on the order of its terms.
 _FIXED_POINT = 2**30
 
@@ -70,17 +75,15 @@ def _taken(columns: Columns, rows: np.ndarray) -> Columns:
     return columns if len(rows) == len(columns[0]) else [column.take(rows) for column in columns]
 
 
-def _rare_words(path: Columns) -> np.ndarray:
-    return np.unique(np.concatenate([codes[is_rare(codes)] for codes in path]))
-
-
-def _numbered(path: Columns, rare_words: np.ndarray) -> Columns:
-    """Paths of small ids: the sorted ``rare_words`` follow the ranks, and one id stands for all other words."""
-    numbered = [codes.copy() for codes in path]
-    for ids in numbered:
-        rare = np.flatnonzero(is_rare(ids))
-        ids[rare] = FREQUENT_WORDS + 2 + places_in(rare_words, ids[rare])
-    return numbered
+def _numbered(path: Columns, rare_words: np.ndarray | None = None) -> tuple[Columns, np.ndarray]:
+    """Paths of small ids in place of codes, and the sorted rare words that have one: those given, or else all."""
+    numbered, places = [codes.astype(np.int32) for codes in path], [np.flatnonzero(is_rare(codes)) for codes in path]
+    found, inverse = distinct(np.concatenate(list(map(np.take, path, places))))
+    rare_words = found if rare_words is None else rare_words
+    rare_ids = (_FIRST_RARE_ID + places_in(rare_words, found)).take(inverse)
+    for ids, own, first in zip(numbered, places, offsets_of(list(map(len, places)))):
+        ids[own] = rare_ids[first : first + len(own)]
+    return numbered, rare_words
 
 
 def _distinct_paths(path: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
@@ -93,23 +96,33 @@ def _distinct_paths(path: Columns) -> tuple[Columns, np.ndarray, np.ndarray]:
 
 def _summed(*columns: np.ndarray) -> Columns:
     """The distinct paths in order; the last column holds counts, which are added up."""
-    *path, counts = columns
-    _, order, offsets = _distinct_paths(_numbered(path, _rare_words(path)))
-    firsts = order.take(offsets[:-1])
-    return [*(codes.take(firsts) for codes in path), np.diff(offsets_of(counts.take(order)).take(offsets))]
+    numbered, rare_words = _numbered(columns[:-1])
+    path, order, offsets = _distinct_paths(numbered)
+    path = [ids.astype(np.int64) for ids in path]
+    for codes in path:
+        rare = np.flatnonzero(codes >= _FIRST_RARE_ID)
+        codes[rare] = rare_words.take(codes.take(rare) - _FIRST_RARE_ID)
+    return [*path, np.diff(offsets_of(columns[-1].take(order)).take(offsets))]
+
 
+def _packed(addresses: np.ndarray, columns: Columns) -> Iterator[pa.RecordBatch]:
+    """Parcels of records that come in the order of their first column.
+
+    Those with rare words travel apart, as their codes are wide, and sorted by where in the record those stand.
+    """
+    shapes = sum(is_rare(column).view(np.uint8) << min(place, 7) for place, column in enumerate(columns))
+    wide = np.flatnonzero(shapes)
+    for rows in wide.take(stable_order(shapes.take(wide))), np.flatnonzero(shapes == 0):
+        yield pack(*_taken([addresses, *columns], rows), steady=0)
 
-def _packed(addresses: np.ndarray, other: np.ndarray, path: Columns) -> Iterator[pa.RecordBatch]:
-    """Parcels of n-grams with one ``other`` column. Those with rare words travel apart, as their codes are wide."""
-    wide = np.logical_or.reduce(list(map(is_rare, path)))
-    for rows in map(np.flatnonzero, (wide, ~wide)):
-        yield pack(*_taken([addresses, other, *path], rows))
 
+def _relieved(homes: np.ndarray, doc_ids: np.ndarray, among: int, shards: int) -> np.ndarray:
+    """Where to send queries that ought to be even ``among`` so many homes.
 
-def _relieved(homes: np.ndarray, doc_ids: np.ndarray, shards: int) -> np.ndarray:
-    """Where to send queries. Any shard can answer them, so n times a shard's share is spread over n shards."""
+    Any shard can answer them, so n times a home's share is spread over n shards.
+    """
     _, places = distinct(homes)
-    shares = (np.maximum(np.bincount(places) - _QUERIES_BY_CHANCE, 0) * shards // len(homes)).take(places)
+    shares = (np.maximum(np.bincount(places) - _QUERIES_BY_CHANCE, 0) * among // len(homes)).take(places)
     routes, crowded = homes.copy(), np.flatnonzero(shares > 1)
     routes[crowded] = (homes[crowded] + scramble(doc_ids[crowded]) % shares[crowded]) % shards
     return routes
@@ -120,8 +133,8 @@ def _trie_arrays(path: Columns, counts: np.ndarray, split_totals: np.ndarray, di
 
     ``split_totals`` has the count of the context for n-grams whose context is split, and 0 for the others.
     """
-    rare_words = _rare_words(path)
-    levels = tree_of(_numbered(path, rare_words))
+    numbered, rare_words = _numbered(path)
+    levels = tree_of(numbered)
     contexts = levels[-1][0]
     totals = np.bincount(contexts, counts)
     arrays = {
@@ -168,7 +181,7 @@ class NgramModel:
         (homes, split, places), entries = located, np.full(len(path[0]), _NEVER << 8)
         for shard, own in groups(homes):
             if trie := file(f"trie-{shard}"):
-                asked, order, offsets = _distinct_paths(_numbered(_taken(path, own), trie["rare_words"]))
+                asked, order, offsets = _distinct_paths(_numbered(_taken(path, own), trie["rare_words"])[0])
                 lots = (np.array_split(ids, len(ids) // _QUERIES_IN_CACHE + 1) for ids in asked)
                 found = np.concatenate([_look_up(trie, some) for some in zip(*lots)])
                 entries[own.take(order)] = np.repeat(found, np.diff(offsets))
@@ -196,15 +209,16 @@ class NgramModel:
 
         # An address tells a shard and how many words of context are left; the last ones are shares of the documents.
         def to_documents(doc_ids: np.ndarray, *figures: np.ndarray) -> pa.RecordBatch:
-            return pack(self.order * shards + scramble(doc_ids) % partitions, doc_ids, *np.broadcast_arrays(*figures))
+            shares = self.order * shards + scramble(doc_ids) % partitions
+            return pack(shares, doc_ids, *np.broadcast_arrays(*figures), steady=0)
 
         def ask_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 path, lengths = paths_of(batch["text"], self.vocabulary, self.order)
                 doc_ids, firsts, frequent = batch["doc_id"].to_numpy(), offsets_of(lengths)[:-1], ~is_rare(path[-1])
                 askers = np.repeat(doc_ids, lengths)
-                routes = _relieved(self.contexts.locate(path)[0], askers, shards)
-                yield from _packed((self.order - 1) * shards + routes, askers, path)
+                routes = _relieved(self.contexts.locate(path)[0], askers, shards, shards)
+                yield from _packed((self.order - 1) * shards + routes, [askers, *path])
                 base = np.log10(self.vocabulary.probabilities(self.vocabulary.counts(path[-1] * frequent))) * frequent
                 known = np.add.reduceat(frequent, firsts, dtype=np.int64)
                 yield to_documents(doc_ids, lengths, known, _cost(np.add.reduceat(base, firsts)), 0)
@@ -219,12 +233,13 @@ class NgramModel:
             located = self.contexts.locate(path)
             columns = [*columns[: length - 1], self._entries(path, located, file), *columns[length:]]
             if length > 1:
-                homes = self.contexts.locate(with_context(columns, length - 1))[0]
+                homes, _, places = self.contexts.locate(with_context(columns, length - 1))
+                among, is_far = self.contexts.parts(places).max(initial=1), np.abs(homes - located[0]) > _NEIGHBOURS
             else:
-                homes = np.where(is_rare(path[-1]), self.vocabulary.homes(path[-1]), located[0])
-            leaving, staying = np.flatnonzero(homes != located[0]), np.flatnonzero(homes == located[0])
-            routes = _relieved(homes.take(leaving), doc_ids.take(leaving), shards)
-            yield from _packed((length - 1) * shards + routes, doc_ids.take(leaving), _taken(columns, leaving))
+                homes, among, is_far = self.vocabulary.homes(path[-1]), shards, is_rare(path[-1])
+            leaving, staying = np.flatnonzero(is_far), np.flatnonzero(~is_far)
+            routes = _relieved(homes.take(leaving), doc_ids.take(leaving), among, shards)
+            yield from _packed((length - 1) * shards + routes, _taken([doc_ids, *columns], leaving))
             yield from answer(length - 1, file, *_taken([doc_ids, *columns], staying))
 
         def score_ngrams(address: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
@@ -271,10 +286,10 @@ def train(docs: DataFrame, folder: str, order: int = ORDER, discount: float = DI
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             for *path, counts in counted_ngrams(batch["text"], vocabulary, order):
-                yield from _packed(contexts.locate(path)[0], counts, path)
+                yield from _packed(contexts.locate(path)[0], [*path, counts])
 
     def build_trie(shard: int, parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:
-        *path, counts = aggregated(([*path, counts] for counts, *path in parts), _summed)
+        *path, counts = aggregated(parts, _summed)
         (_, split, places), split_totals = contexts.locate(path), np.zeros_like(counts)
         split_totals[split] = contexts.crowded["totals"][places]
         write_arrays(f"{folder}/trie-{shard}.arrow", _trie_arrays(path, counts, split_totals, discount))

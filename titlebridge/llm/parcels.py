@@ -12,7 +12,7 @@ again.
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import wraps
-from itertools import count, groupby, takewhile
+from itertools import accumulate, count, groupby, takewhile
 from operator import itemgetter
 
 import numpy as np
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.llm.arrays import offsets_of, run_offsets, stable_order
+from titlebridge.llm.arrays import offsets_of, remainders, run_offsets, stable_order
 from titlebridge.llm.tables import shuffle_partitions
 
 PARCELS = "shard BIGINT, records BIGINT, widths BINARY, data BINARY"
@@ -30,22 +30,37 @@ Handler = Callable[[int, Iterator[Columns]], Iterable[pa.RecordBatch]]
 
 _FAN_OUT = 1024
 _MERGE_RECORDS = 2_000_000
+# Added to the width of a column that holds the changes between its values.
+_CHANGES = 128
 
 
-def _byte_planes(column: np.ndarray, order: np.ndarray) -> list[np.ndarray]:
-    """The lowest bytes of all values in an order, then the next ones and so on, as far as any is not zero."""
+def _byte_planes(column: np.ndarray, order: np.ndarray, restarts: np.ndarray | None = None) -> list[np.ndarray]:
+    """The lowest bytes of all values in an order, then the next ones and so on, as far as any is not zero.
+
+    Given ``restarts``, only the values at those places stay, and each other becomes the bits by which it has changed.
+    """
     column = column.astype(np.int64, copy=False).view(np.uint64)
     largest = int(column.max(initial=0))
     narrow = column.astype(np.min_scalar_type(largest)).take(order) if largest else None
+    if largest and restarts is not None:
+        earlier = np.roll(narrow, 1)
+        earlier[restarts] = 0
+        narrow ^= earlier
     return [(narrow >> shift).astype(np.uint8) for shift in range(0, largest.bit_length(), 8)]
 
 
-def pack(shards: np.ndarray, *columns: np.ndarray, digits: int = 1) -> pa.RecordBatch:
-    """Parcels of records, addressed by the last ``digits`` of their shards. The others travel as a first column."""
-    others, shards = np.divmod(shards, _FAN_OUT**digits)
+def pack(shards: np.ndarray, *columns: np.ndarray, digits: int = 1, steady: int | None = None) -> pa.RecordBatch:
+    """Parcels of records, addressed by the last ``digits`` of their shards. The others travel as a first column.
+
+    ``steady`` is the number of a column that changes little from record to record. It is stored as those changes, which
+    stay cheap however many shards its runs of equal values are scattered over.
+    """
+    others, shards = shards // _FAN_OUT**digits, remainders(shards, _FAN_OUT**digits)
     order = stable_order(shards)
-    shards, planes = shards.take(order), [_byte_planes(column, order) for column in (others, *columns)]
-    widths, cuts, codec = bytes(map(len, planes)), run_offsets(shards), pa.Codec("zstd")
+    shards, codec = shards.take(order), pa.Codec("zstd")
+    cuts, is_steady = run_offsets(shards), [number == steady for number in range(-1, len(columns))]
+    planes = [_byte_planes(own, order, cuts[:-1] if flag else None) for own, flag in zip((others, *columns), is_steady)]
+    widths = bytes(len(own) + _CHANGES * flag for own, flag in zip(planes, is_steady))
     spans = map(slice, cuts[:-1].tolist(), cuts[1:].tolist())
     data = [codec.compress(b"".join(plane[span] for own in planes for plane in own), asbytes=True) for span in spans]
     return pa.record_batch(
@@ -59,12 +74,13 @@ def pack(shards: np.ndarray, *columns: np.ndarray, digits: int = 1) -> pa.Record
 
 
 def _unpack(records: int, widths: bytes, data: bytes) -> Columns:
+    steady, widths = zip(*(divmod(width, _CHANGES) for width in widths))
     planes = np.frombuffer(pa.decompress(data, records * sum(widths), "zstd"), np.uint8).reshape(-1, records)
     columns = np.zeros((len(widths), records, 8), np.uint8)
-    for column, first, width in zip(columns, offsets_of(list(widths)), widths):
+    for column, first, width in zip(columns, accumulate(widths, initial=0), widths):
         for place in range(width):
             column[:, place] = planes[first + place]
-    return list(columns.view("<i8")[:, :, 0])
+    return [np.bitwise_xor.accumulate(own) if flag else own for own, flag in zip(columns.view("<i8")[:, :, 0], steady)]
 
 
 def _unpacked(parcels: DataFrame, handle: Handler, schema: str) -> DataFrame:

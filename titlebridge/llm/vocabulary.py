@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.llm.arrays import distinct, groups, places_in, sums_by_key, text_slices
+from titlebridge.llm.arrays import distinct, groups, places_in, remainders, sums_by_key, text_slices
 from titlebridge.llm.parcels import PARCELS, Columns, aggregated, pack, per_shard
 from titlebridge.llm.shared_files import exists, map_arrays, write_arrays
 from titlebridge.llm.tables import freeing_shuffles
@@ -71,7 +71,7 @@ class Vocabulary:
 
     def homes(self, codes: np.ndarray) -> np.ndarray:
         """The shards that know the counts of some rare words."""
-        return codes % self.shards
+        return remainders(codes, self.shards)
 
     def counts(self, codes: np.ndarray) -> np.ndarray:
         """How often some tokens were seen. This opens the file of each rare one's home."""
