@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from titlebridge.functions.dumps import LINK_TABLE, PAGE_TABLE
 from titlebridge.functions.literals import literal_table
-from titlebridge.languages import MAIN_LANGS, Langs
+from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators.dumps import faulty_lines, parse_links, parse_pages
 from titlebridge.operators.indexing import translation_index_documents
 from titlebridge.plans.derived import FROM_LINKS, FROM_PAGES, refresh_derived
@@ -75,8 +75,9 @@ def load_dumps(
     def links_and_targets() -> DataFrame | None:
         if pages_only:
             return None
-        targets = load_links(store, _lines_of(store, files, LINK_TABLE)).select("target_lang").distinct()
-        return concurrently(store.spark, lambda: materialize(targets), lambda: record_pairs(store))[0]
+        pairs = materialize(load_links(store, _lines_of(store, files, LINK_TABLE)).select(*PAIR).distinct())
+        record_pairs(store, pairs)
+        return pairs
 
     with store.transaction():
         index = COMBINED_INDEX if combined_index else TITLE_INDEX

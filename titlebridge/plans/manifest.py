@@ -23,11 +23,18 @@ def update_manifest(store: Store, loaded_links: DataFrame | None) -> DataFrame:
         return store.replace(MANIFEST, manifest.withColumn("last_parse", F.current_timestamp()))
 
 
-def record_pairs(store: Store) -> DataFrame:
-    """Store the language pairs that have links, so that lookups need not scan the links for them; return the pairs."""
+def record_pairs(store: Store, known: DataFrame | None = None) -> DataFrame:
+    """Store the language pairs that have links, so that lookups need not scan the links for them; return the pairs.
+
+    If all pairs of some wikis are ``known``, only the links of the other wikis are scanned.
+    """
     with store.transaction():
+        pairs = store.read(LINKS).select(*LANGUAGE_PAIRS.columns)
+        if known is not None:
+            wikis = [wiki for wiki, in known.select("source_lang").distinct().collect()]
+            pairs = pairs.where(~F.col("source_lang").isin(wikis)).unionByName(known)
         store.marks[LANGUAGE_PAIRS.name] = store.revision(LINKS)
-        return store.replace(LANGUAGE_PAIRS, store.read(LINKS).select(*LANGUAGE_PAIRS.columns).distinct())
+        return store.replace(LANGUAGE_PAIRS, pairs.distinct())
 
 
 def recorded_pairs(store: Store) -> DataFrame | None:
