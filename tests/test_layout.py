@@ -63,6 +63,11 @@ def test_a_small_batch_reads_a_small_share_of_the_postings(index):
     assert 0 < share_read(matching.match_all_terms(searches, index), index.postings) < 0.07
 
 
+def test_a_few_terms_read_a_small_share_of_the_vocabulary(index):
+    asked = measure(frame(index.postings.sparkSession, "term STRING", [("a5000",), ("a5001",), ("absent",)]))
+    assert 0 < share_read(index.fetch(asked, index.vocabulary, ["term"]), index.vocabulary) < 0.3
+
+
 def test_a_typo_and_a_pattern_read_a_small_share_of_their_tables(index):
     asked = frame(index.postings.sparkSession, "source_lang STRING, text STRING", [("cs", "a12x")])
     assert 0 < share_read(close_terms(asked, index.deletions), index.deletions) < 0.15
@@ -83,7 +88,7 @@ def test_colocated_pages_and_links_are_joined_without_a_shuffle(crowded_spark, o
     assert rows(joined) == rows(join(*wiki))
 
 
-def test_one_edit_outdates_the_copy_and_shuffles_no_other_link(spark, odd_folder):
+def test_one_edit_shuffles_no_other_link_and_outdates_the_copy_until_compaction(spark, odd_folder):
     store = new_store(spark, dict(zip((PAGES, LINKS), Inputs(spark, odd_folder).wiki())))
     before = rows(store.read(LINKS), *schemas.LINK_KEY)
     for _ in range(2):
@@ -95,3 +100,7 @@ def test_one_edit_outdates_the_copy_and_shuffles_no_other_link(spark, odd_folder
 
     untouched = plan_of(store.read(LINKS)).executedPlan().children().apply(0)
     assert "LeftAnti" in str(untouched) and "Exchange hashpartitioning" not in str(untouched)
+
+    maintenance.compact_store(store)
+    _, links = pages_and_links(store)
+    assert links.count() == len(before) + 1 and all("colocated" in file for file in links.inputFiles())

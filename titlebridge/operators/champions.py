@@ -47,5 +47,5 @@ def scored_postings(terms: DataFrame, index: Index, k: int | None = None) -> Dat
     asked = measure(terms)
     if index.champions is None or k is None or k > CHAMPIONS:
         return _with_share(join_postings(asked, index), index)
-    listed = asked.join(asked.skip_to(index.champions, "term"), _TERM)
+    listed = index.fetch(asked, index.champions, _TERM)
     return _with_share(listed.select(*terms.columns, F.inline("champions")), index)

@@ -68,7 +68,7 @@ def search_ranked(searches: DataFrame, index: Index, k: int = TOP_HITS) -> DataF
     """``search_id, lang, hit_rank, page_id, title, score`` of the ``k`` best pages of searches with one clause each."""
     keyed, matches = _match_clauses(searches.where(F.col("kind").isin(*TYPED_KINDS)), index, k)
     hits = measure(keyed.select("clause", "lang").distinct().join(_best_pages(matches, "clause", k), "clause"))
-    titled = hits.join(index.documents, PAGE_KEY).select("clause", "hit_rank", "page_id", "title", "score")
+    titled = index.fetch(hits, index.documents, PAGE_KEY).select("clause", "hit_rank", "page_id", "title", "score")
     return keyed.select("search_id", "lang", "clause").join(titled, "clause").drop("clause")
 
 

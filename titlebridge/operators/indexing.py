@@ -63,6 +63,10 @@ class Index:
         """The index with the named tables filtered, so that scans can skip the rest."""
         return replace(self, **{table: getattr(self, table).where(keep) for table, keep in conditions.items()})
 
+    def fetch(self, asked: Measured, table: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Join rows with one of the index's tables. Of a stored one, a few rows read only their terms or pages."""
+        return asked.join(asked.skip_to(table, "term" if "term" in key else "page_id") if self.stored else table, key)
+
 
 def is_long_title() -> Column:
     """True for the postings that have no ``wording``."""
@@ -86,8 +90,7 @@ def join_postings(terms: Measured, index: Index) -> DataFrame:
     shuffled to each shard of their term.
     """
     if terms.fits_broadcast():
-        postings = terms.skip_to(index.postings, "term") if index.stored else index.postings
-        return terms.join(postings, ["term", *index.scope]).drop("shards")
+        return index.fetch(terms, index.postings, ["term", *index.scope]).drop("shards")
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(2 * SHARDS - 1)))
     sharded = terms.rows.withColumn("shard", every_shard).where(F.getbit("shards", F.col("shard")) == 1)
     postings = index.postings.withColumn("shard", page_shard())

@@ -82,7 +82,11 @@ def _known_terms(searches: DataFrame, index: Index, model: Bm25) -> DataFrame:
     terms = searches.select("search_key", *index.scope, F.size("wanted").alias("size"), F.inline_outer("wanted"))
     # The corpus has one row per main language or title field.
     corpus = F.broadcast(index.corpus)
-    indexed = terms.distinct().join(splittable(index.vocabulary), ["term", index.collection])
+    terms, key = terms.distinct(), ["term", index.collection]
+    if index.stored:
+        indexed = index.fetch(measure(terms), index.vocabulary, key)
+    else:
+        indexed = terms.join(splittable(index.vocabulary), key)
     known = indexed.join(corpus, index.collection)
     weight = F.col("boost") * model.idf(F.col("df"), F.col("documents"))
     return known.groupBy("search_key", *index.scope, "size", "mean_terms").agg(

@@ -43,9 +43,9 @@ def search_proximity(texts: DataFrame, index: Index, max_gap: int = MAX_GAP) ->
 
     pages = matching.match_all_terms(asked, index).join(asked.select("search_key", "wanted").distinct(), "search_key")
     needed = measure(pages.select("search_key", "lang", "page_id", "score", F.explode("wanted.term").alias("term")))
-    postings = needed.skip_to(index.postings, "term") if index.stored else index.postings
+    postings = index.fetch(needed, index.postings, ["page_id", "term", "lang"])
     lists = F.map_from_entries(F.collect_list(F.struct("term", "positions"))).alias("positions")
-    placed = needed.join(postings, ["page_id", "term", "lang"]).groupBy("search_key", "page_id", "score").agg(lists)
+    placed = postings.groupBy("search_key", "page_id", "score").agg(lists)
 
     gaps = F.sequence(F.lit(0), F.least(F.lit(max_gap), F.array_max(F.flatten(F.map_values("positions")))))
     trials = F.transform(gaps, lambda gap: F.struct(gap.alias("gap"), _starts(gap).alias("starts")))

@@ -41,7 +41,7 @@ def search_titles(requests: DataFrame, index: Index, k: int = TOP_HITS) -> DataF
     """Each request with the ``k`` best titles that hold all its words: ``hit_rank, page_id, title, score``."""
     searches = title_searches(requests, index)
     ranked = measure(matching.rank_all_terms(searches, index, TITLE_BM25, k))
-    hits = ranked.join(index.documents, PAGE_KEY).select("search_key", "hit_rank", "page_id", "title", "score")
+    hits = index.fetch(ranked, index.documents, PAGE_KEY).select("search_key", "hit_rank", "page_id", "title", "score")
     return searches.join(hits, "search_key").drop("search_key", "lang", "wanted")
 
 
@@ -81,7 +81,7 @@ def _rank_both_ways(asked: DataFrame, index: Index, main_langs: Langs, k: int) -
 
 def _translation_hits(ranked: Measured, index: Index) -> DataFrame:
     direction = F.when(F.col("title_field") == "original_title", FORWARD).otherwise(REVERSE).alias("direction")
-    documents = ranked.join(index.documents, LINK_KEY)
+    documents = index.fetch(ranked, index.documents, LINK_KEY)
     return documents.select("search_key", direction, "hit_rank", "page_id", "original_title", "translated", "score")
 
 

@@ -37,7 +37,7 @@ def _fitting_terms(patterns: DataFrame, index: Index) -> DataFrame:
     """The vocabulary rows that fit each distinct pattern. An index that stores no rotations has them derived."""
     rotations = materialize(permuterm.rotation_table(index.vocabulary)) if index.rotations is None else index.rotations
     fitting = measure(permuterm.fitting_terms(patterns, rotations))
-    return fitting.join(index.vocabulary, ["term", "lang"]).select("lang", "pattern", "term", "df", "shards")
+    return index.fetch(fitting, index.vocabulary, ["term", "lang"]).select("lang", "pattern", "term", "df", "shards")
 
 
 def search_wildcards(searches: DataFrame, index: Index, k: int | None = None) -> DataFrame:

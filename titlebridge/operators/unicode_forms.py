@@ -38,7 +38,8 @@ def translate_plainly(requests: DataFrame, plain_index: Index, links: DataFrame,
     searches, question = materialize(title_searches(requests, plain_index)), ["search_key", *PAIR]
     ranked = rank_all_terms(searches, plain_index, TITLE_BM25, k)
     hits = measure(searches.select(*question).distinct().join(ranked, "search_key"))
-    linked = hits.join(plain_index.documents, PAGE_KEY).join(hits.narrow(links, LINK_KEY), LINK_KEY, "left")
+    titled = plain_index.fetch(hits, plain_index.documents, PAGE_KEY)
+    linked = titled.join(hits.narrow(links, LINK_KEY), LINK_KEY, "left")
     titles = F.col("title").alias("source_title"), "target_title"
     answers = linked.select(*question, "hit_rank", "page_id", *titles, "score")
     return searches.join(answers, question, "left").fillna(0, ["hit_rank"]).drop("search_key", "lang", "wanted")

@@ -63,6 +63,12 @@ def colocate(store: Store, buckets: int | None = None) -> None:
             write_colocated(store.read(PAGES), store.read(LINKS), *_copy(store))
 
 
+def renew_copy(store: Store) -> None:
+    """Bring the copy up to date, if the store has ever had one."""
+    if _COPY in store.marks:
+        colocate(store, store.marks[_BUCKETS])
+
+
 def pages_and_links(store: Store) -> tuple[DataFrame, ...]:
     """The stored pages and links, for jobs that join them: from the copy if it is current, and else as they are."""
     return open_colocated(store.spark, *_copy(store)) if _is_current(store) else tuple(map(store.read, _SCHEMAS))

@@ -54,7 +54,7 @@ def search_phrase(spark: SparkSession, sf_dir: str) -> DataFrame:
     Each row says where the first run starts and how many there are.
     """
     inputs = Inputs(spark, sf_dir)
-    return typed_search.search_phrases(inputs.typed_searches(), workspace.title_index(inputs)).drop("score")
+    return typed_search.search_phrases(inputs.typed_searches(), workspace.stored_title_index(inputs)).drop("score")
 
 
 def search_proximity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -123,7 +123,8 @@ def search_while_typing(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``chemicky vz`` then finds ``Chemický vzorec``, so titles can be offered before a caller has typed them out.
     """
     inputs = Inputs(spark, sf_dir)
-    return compound_search.search_while_typing(main_language_requests(inputs), workspace.title_index(inputs))
+    index = workspace.stored_title_index(inputs, ROTATIONS)
+    return compound_search.search_while_typing(main_language_requests(inputs), index)
 
 
 def search_title_parts(spark: SparkSession, sf_dir: str) -> DataFrame:

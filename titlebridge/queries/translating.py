@@ -11,7 +11,7 @@ from titlebridge.queries import workspace
 from titlebridge.queries.searching import main_language_requests
 from titlebridge.scratch import concurrently, materialize, scratch_path
 from titlebridge.sources.inputs import Inputs
-from titlebridge.sources.tables import DELETIONS, LINKS, PAGES, SEARCH_AIDS
+from titlebridge.sources.tables import DELETIONS, LINKS, PAGES, ROTATIONS, SEARCH_AIDS
 
 
 def _all_requests(inputs: Inputs) -> DataFrame:
@@ -143,7 +143,7 @@ def translate_typed_searches(spark: SparkSession, sf_dir: str) -> DataFrame:
     There is a row per search, page and language; its ``target_title`` is null where the page has no such link.
     """
     inputs = Inputs(spark, sf_dir)
-    index = workspace.title_index(inputs)
+    index = workspace.stored_title_index(inputs, ROTATIONS)
     return lookup.translate_typed_searches(inputs.typed_searches(), index, inputs.links(), MAIN_LANGS)
 
 

@@ -106,6 +106,7 @@ def _statistics_tables(index: str, collection: str) -> tuple[Table, Table]:
         key=(collection, "term"),
         merge=_folded(df=F.sum, cf=F.sum, shards=F.bit_or),
         live="df > 0",
+        clustered=True,
     )
     corpus = Table(
         f"{index}/corpus",
