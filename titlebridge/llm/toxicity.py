@@ -6,7 +6,8 @@ and fits the regression on a bounded sample of labelled rows. Scoring needs no s
 
 Every n-gram is hashed into one fixed space of features, and the penalty alone decides which get a weight. Most get
 none, so the regression is solved on a working set: after a fit, one pass takes the slope of the loss for all features,
-and any that would pay its penalty joins the set for another fit. When none would, the fit is that over the whole space.
+and those that would pay their penalty join the set for another fit. Once none would, up to a tolerance, the fit is
+that over the whole space.
 """
 
 import json
@@ -38,6 +39,8 @@ _SLICE_BYTES = 1024 * 1024
 _ENTRIES_PER_TASK = 4_000_000
 # The share of the penalty that is on the absolute weights, and so keeps them at zero; the rest is on their squares.
 _LASSO_SHARE = 0.5
+# A fit is final if no other feature's slope passes its penalty by more than this, per unit of the feature's norm.
+_TOLERANCE = 0.1
 # Slopes are added as integers, so that they do not depend on the order of their terms.
 _FIXED_POINT = 2**30
 # Lower-case letters and digits stay; all other ASCII characters count as a space.
@@ -100,12 +103,13 @@ def _sums_per_ngram(examples: DataFrame, figures: Callable[..., Columns], *names
 
 
 def log_count_ratios(examples: DataFrame) -> DataFrame:
-    """``ngram, ratio`` and the ratio's standard ``error``, for every n-gram of the examples' ``text, label``."""
+    """Every ``ngram`` of the examples' ``text, label`` with its ``holders``, ``ratio`` and that one's ``error``."""
     counts = _sums_per_ngram(examples, lambda labels, *_: [labels, 1 - labels], "toxic", "clean")
     toxic, clean = F.col("toxic") + 1, F.col("clean") + 1
     counts, all_toxic, all_clean = materialize_measured(counts, F.sum(toxic), F.sum(clean))
     ratio = F.log(toxic / all_toxic) - F.log(clean / all_clean)
-    return counts.select("ngram", ratio.alias("ratio"), F.sqrt(1 / toxic + 1 / clean).alias("error"))
+    figures = counts.select("ngram", toxic + clean - 2, ratio, F.sqrt(1 / toxic + 1 / clean))
+    return figures.toDF("ngram", "holders", "ratio", "error")
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -204,13 +208,15 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
     model = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), log((toxic + 1) / (count - toxic + 3)))
     if toxic in (0, count):
         return model
-    ratio, pull = F.abs("ratio"), F.abs(F.col("ratio") * F.col("slope")) / (penalty * _LASSO_SHARE)
-    # Any start leads to the same model. This one, and admitting features that come close, saves passes.
-    features = log_count_ratios(examples).select("ngram", "ratio", (ratio > 1 + F.col("error")).alias("working"))
+    ratio, working = F.abs("ratio"), F.col("working")
+    surplus = ratio * F.abs("slope") - penalty * _LASSO_SHARE
+    # Any start would do. This one saves passes, and so does taking in rare features that come close to paying.
+    joins = surplus > -penalty * _LASSO_SHARE / (2 * F.sqrt("holders"))
+    features = log_count_ratios(examples).withColumn("working", ratio > 1 + F.col("error"))
     while True:
-        if working := features.where("working").select("ngram", "ratio").toArrow():
-            model = _fit(examples, working, penalty / count)
+        if chosen := features.where(working).select("ngram", "ratio").toArrow():
+            model = _fit(examples, chosen, penalty / count)
         sloped = settle(features.join(_slopes(examples, model.ngrams, model.weights, model.intercept), "ngram"))
-        if sloped.where(~F.col("working") & (pull > 1)).isEmpty():
+        if sloped.where(~working & (surplus > _TOLERANCE * ratio * F.sqrt("holders"))).isEmpty():
             return model
-        features = sloped.select("ngram", "ratio", (F.col("working") | (pull > 0.5)).alias("working"))
+        features = sloped.withColumn("working", working | joins).drop("slope")
