@@ -144,7 +144,7 @@ def near_duplicates(
     stars = settle(star_edges(distinct.select("id", F.explode("buckets").alias("bucket"))))
     compared = distinct.join(stars.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "id")
     their_texts = best(measure(compared.select("id", "version")).join(texts, ["id", "version"]), ["id"], ["version"])
-    linkage = _linked(stars, Linkage.of(settle(_sets(their_texts, shingle_words)), similarity))
+    linkage = _linked(stars, Linkage.of(_sets(their_texts, shingle_words), similarity))
 
     named = sketches.join(linkage.labelled(distinct).select(*_SET_KEY, "component"), _SET_KEY, "left")
     found = named.select("id", "version", "size", F.coalesce("component", "id"))

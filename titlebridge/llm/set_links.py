@@ -13,24 +13,49 @@ exactly, without comparing all pairs of them:
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import count
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.graph.components import connected_components
+from titlebridge.llm.arrays import groups, offsets_of, ranges
 from titlebridge.llm.tables import freeing_shuffles, settle
-from titlebridge.operators.joins import splittable
-from titlebridge.scratch import materialize_counted
+from titlebridge.operators.joins import measure, splittable
+from titlebridge.scratch import materialize_measured
 from titlebridge.session import spread
 
 # The first pass draws about so many edges for each member of a bucket, and each further pass so many times more.
 _EDGES_PER_MEMBER = 8
 _LOTS = 2**40
 
+_ELEMENTS_PER_BLOCK = 2_000_000
+_PAIRS_PER_BLOCK = 500_000
 
-def _settle_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+
+def _settle_counted(rows: DataFrame, *measures: Column) -> tuple:
     with freeing_shuffles(rows.sparkSession):
-        return materialize_counted(rows)
+        return materialize_measured(rows, F.count("*"), *measures)
+
+
+def _intersections(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """Some pairs with the sizes of both their ``sets`` and the number of elements that those have in common."""
+    sets = sets.sort_by("id")
+    lists = sets["elements"].combine_chunks()
+    sizes, numbered = lists.value_lengths().to_numpy(), lists.flatten().dictionary_encode()
+    offsets, elements = offsets_of(sizes), numbered.indices.to_numpy()
+    centres, members = (np.searchsorted(sets["id"].to_numpy(), pairs[end].to_numpy()) for end in ("src", "dst"))
+    shared, in_centre = np.zeros(len(pairs), np.int32), np.zeros(len(numbered.dictionary), np.int32)
+    for centre, own in groups(centres):
+        marked, counts = elements[offsets[centre] : offsets[centre + 1]], sizes[members[own]]
+        in_centre[marked] = 1
+        theirs = elements[ranges(offsets[members[own]], counts)]
+        shared[own] = np.add.reduceat(in_centre[theirs], offsets_of(counts)[:-1])
+        in_centre[marked] = 0
+    figures = {"shared": shared, "size": sizes[centres], "other_size": sizes[members]}
+    return pa.table({"from": pairs["from"], "to": pairs["to"]} | figures)
 
 
 @dataclass(frozen=True)
@@ -41,14 +66,16 @@ class Linkage:
     """
 
     sets: DataFrame
+    mean_size: float
     similarity: Fraction
     labels: DataFrame
 
     @classmethod
     def of(cls, sets: DataFrame, similarity: Fraction | float) -> "Linkage":
-        """No links yet."""
+        """The sets, written out, with no links yet."""
+        sets, _, mean_size = _settle_counted(sets, F.avg(F.size("elements")))
         labels = sets.select("id", F.col("id").alias("component")).limit(0)
-        return cls(sets, Fraction(similarity).limit_denominator(10**6), labels)
+        return cls(sets, mean_size, Fraction(similarity).limit_denominator(10**6), labels)
 
     def labelled(self, rows: DataFrame, id_column: str = "id", name: str = "component") -> DataFrame:
         """Add the component of each row's set."""
@@ -73,15 +100,24 @@ class Linkage:
         earlier = renamed.labelled(self.labels.where(F.col("id") != F.col("component")), "component", "name")
         return replace(self, labels=settle(earlier.select("id", "name").union(renamed.labels).toDF("id", "component")))
 
+    def _block(self, pairs: int, centres: int, members: int) -> Column:
+        """Cut pairs into blocks that each need few sets: the cells of a grid over both ends, sparse ones merged."""
+        sets_per_side = ceil(_ELEMENTS_PER_BLOCK / self.mean_size)
+        rows = ceil(centres / sets_per_side)
+        columns = ceil(max(members / sets_per_side, pairs / _PAIRS_PER_BLOCK / rows))
+        cell = F.pmod(F.xxhash64("src"), F.lit(rows)) * columns + F.pmod(F.xxhash64("dst"), F.lit(columns))
+        return cell % ceil(pairs / sets_per_side)
+
     def with_confirmed(self, pairs: DataFrame) -> "Linkage":
-        """Add those pairs of ``src, dst`` whose sets are similar enough. Any number of them may share a ``src``."""
-        crossing, any_crossing = _settle_counted(self._crossing(pairs))
-        if not any_crossing:
+        """Add those pairs of ``src, dst`` whose sets are similar enough. A set travels once per block, not per pair."""
+        crossing, *counts = _settle_counted(self._crossing(pairs), *map(F.approx_count_distinct, ("src", "dst")))
+        if not any(counts):
             return self
-        compared = spread(crossing, "dst").join(self.sets.toDF("dst", "own"), "dst")
-        compared = compared.join(self.sets.toDF("src", "other"), "src")
-        shared = F.size(F.array_intersect("own", "other"))
-        return self._merged(compared.where(self._is_enough(shared, F.size("own"), F.size("other"))))
+        crossing = crossing.withColumn("block", self._block(*counts))
+        needed = measure(crossing.select("block", F.explode(F.array("src", "dst")).alias("id")).distinct())
+        blocks = crossing.groupBy("block").cogroup(needed.join(self.sets, ["id"]).groupBy("block"))
+        compared = blocks.applyInArrow(_intersections, "from BIGINT, to BIGINT, shared INT, size INT, other_size INT")
+        return self._merged(compared.where(self._is_enough(*map(F.col, ("shared", "size", "other_size")))))
 
     def _shared_elements(self, ids: DataFrame) -> DataFrame:
         """``id, size, shared``: the elements that another of these sets has too, rarest first, if they are enough."""
