@@ -56,6 +56,7 @@ def test_scores_equal_those_of_plain_counting_however_the_model_is_sharded(
     spark, tmp_path, monkeypatch, order, shard_bytes, frequent_words
 ):
     monkeypatch.setattr(ngram_model, "_TEXT_BYTES_PER_SHARD", shard_bytes)
+    monkeypatch.setattr(ngram_model, "_PARTS_READ", 1)
     monkeypatch.setattr(vocabulary, "FREQUENT_WORDS", frequent_words)
     ngram_model.train(documents(spark, TRAINING), str(tmp_path / "a model"), order)
     found = rows(NgramModel.open(spark, str(tmp_path / "a model")).scores(documents(spark, SCORED)))

@@ -2,9 +2,10 @@
 
 A path is an n-gram's context from the nearest word back, then the predicted word. A shorter context is padded with
 ``NO_WORD``. Most n-grams are at home with the nearest word of their context, next to the shorter ones that they back
-off to. But a context is *crowded* if it occurs more often than a shard's share of all tokens. It gets as many *parts*,
-in neighbouring shards, as its count calls for. Its own n-grams are dealt to those by the predicted word, and its longer
-contexts by the word that they add, unless they are crowded themselves.
+off to. But a context is *crowded* if it occurs more often than fits a *slot*, a quarter of a shard's share of all
+tokens. It gets as many slots, in successive shards, as its count calls for. Its longer contexts are dealt to those by
+the word that they add, unless they are crowded themselves. Its own n-grams are split by the predicted word into
+*parts*, of which those that others back off to take only every fourth slot.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from titlebridge.llm.vocabulary import NO_WORD, Vocabulary, token_hashes
 # Every task maps the list of crowded contexts, so it has only the most crowded. That decides no score.
 LISTED_CONTEXTS = 2**21
 
+_SLOTS_PER_SHARD = 4
 _SCATTERING_PRIME = 2_654_435_761
 
 
@@ -61,10 +63,13 @@ class Contexts:
         """Their ``keys`` in order, their ``totals``, and the ``offsets`` of their parts."""
         return map_arrays(f"{self.folder}/contexts.arrow")
 
-    def parts(self, places: np.ndarray) -> np.ndarray:
-        """The numbers of parts of some crowded contexts."""
+    def _slots(self, places: np.ndarray) -> np.ndarray:
         return self.crowded["offsets"][places + 1] - self.crowded["offsets"][places]
 
+    def parts(self, places: np.ndarray) -> np.ndarray:
+        """The numbers of parts of some crowded contexts that others back off to."""
+        return -(-self._slots(places) // _SLOTS_PER_SHARD)
+
     def locate(self, path: Columns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each n-gram's home; the numbers of those whose context is split, and its place among the crowded ones."""
         homes, rows = remainders(path[0] * _SCATTERING_PRIME, self.shards), np.flatnonzero(path[0] <= self.common)
@@ -73,14 +78,15 @@ class Contexts:
             places = places_in(self.crowded["keys"], keys)
             rows, keys, places = (column[places >= 0] for column in (rows, keys, places))
             added = path[length][rows]
-            part = scramble(np.where(added == NO_WORD, word[rows], added)) % self.parts(places)
-            homes[rows], keys = remainders(self.crowded["offsets"][places] + part, self.shards), _longer(keys, added)
+            slot = scramble(np.where(added == NO_WORD, word[rows], added)) % self._slots(places)
+            slot -= remainders(slot, _SLOTS_PER_SHARD) * (added == NO_WORD)
+            homes[rows], keys = remainders(self.crowded["offsets"][places] + slot, self.shards), _longer(keys, added)
         return homes, rows, places
 
 
 def count_contexts(texts: DataFrame, vocabulary: Vocabulary, order: int) -> Contexts:
     """Find the crowded contexts and their exact counts. Only those of common words alone can be."""
-    limit = vocabulary.tokens // vocabulary.shards + 1
+    limit = vocabulary.tokens // (_SLOTS_PER_SHARD * vocabulary.shards) + 1
     common = vocabulary.seen_more_than(limit)
 
     def count_common_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

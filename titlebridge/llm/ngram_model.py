@@ -5,9 +5,8 @@ add-one unigrams, and stored as one byte each on a logarithmic scale.
 
 The model is cut into shards, each a trie in which all orders share the levels; :mod:`titlebridge.llm.contexts` says
 which n-gram lies where. To score texts, their n-grams are shuffled to their homes. There each is looked up, shortened
-and looked up again, and only sent on where the shorter n-gram, or the count of a rare word, lies elsewhere. So a task
-maps the frequent words and few other files, however large the model is. The number of shards has no effect on the
-scores.
+and looked up again, and only sent on for a rare word's count or to a context of very many parts. So a task maps the
+frequent words and few other files, however large the model is. The number of shards has no effect on the scores.
 """
 
 import json
@@ -51,8 +50,8 @@ _TEXT_BYTES_PER_SHARD = 6 * 1024 * 1024
 _QUERIES_AT_ONCE = 1_000_000
 _QUERIES_IN_CACHE = 65_536
 _QUERIES_BY_CHANCE = 16
-# A task looks into the tries of so many shards on either side itself, instead of sending queries there.
-_NEIGHBOURS = 3
+# A task looks into so many parts of a context itself. Where there are more, it sends the queries there.
+_PARTS_READ = 8
 _OPEN_FILES = 16
 # Within a trie, the ids of its rare words follow the ranks, after one that stands for all other words.
 _FIRST_RARE_ID = FREQUENT_WORDS + 2
@@ -233,8 +232,9 @@ class NgramModel:
             located = self.contexts.locate(path)
             columns = [*columns[: length - 1], self._entries(path, located, file), *columns[length:]]
             if length > 1:
-                homes, _, places = self.contexts.locate(with_context(columns, length - 1))
-                among, is_far = self.contexts.parts(places).max(initial=1), np.abs(homes - located[0]) > _NEIGHBOURS
+                homes, split, places = self.contexts.locate(with_context(columns, length - 1))
+                parts, is_far = self.contexts.parts(places), np.zeros(len(homes), bool)
+                among, is_far[split] = parts.max(initial=1), parts > _PARTS_READ
             else:
                 homes, among, is_far = self.vocabulary.homes(path[-1]), shards, is_rare(path[-1])
             leaving, staying = np.flatnonzero(is_far), np.flatnonzero(~is_far)
