@@ -72,13 +72,8 @@ def watch_searches(
     saved = typed.select(F.lit(TYPED).alias("origin"), "search_id", "question").union(
         worded.select(F.lit(REQUEST), "search_id", "question")
     )
-
-    def after_the_edits() -> DataFrame:
-        merge_page_changes(store, page_changes, main_langs)
-        return _answers(*questions, open_title_index(store))
-
     with store.transaction():
-        # Stored folders never change, so the earlier index can be searched while it is being refreshed.
-        earlier = open_title_index(store)
-        changed = _changed(*concurrently(store.spark, lambda: _answers(*questions, earlier), after_the_edits))
+        before = _answers(*questions, open_title_index(store))
+        merge_page_changes(store, page_changes, main_langs)
+        changed = _changed(before, _answers(*questions, open_title_index(store)))
         return publish(saved.join(splittable(changed), "question").drop("question"), folder)
