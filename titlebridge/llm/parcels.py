@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.llm.arrays import offsets_of, remainders, run_offsets, stable_order
+from titlebridge.llm.arrays import remainders, run_offsets, stable_order
 from titlebridge.llm.tables import shuffle_partitions
 
 PARCELS = "shard BIGINT, records BIGINT, widths BINARY, data BINARY"
