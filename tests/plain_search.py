@@ -31,6 +31,9 @@ def title_terms(text: str | None) -> list[str]:
 
 
 def edit_distance(one: str, other: str) -> int:
+    """The number of edits between two strings, or just how much their lengths differ if that is far."""
+    if abs(len(one) - len(other)) > 3:
+        return abs(len(one) - len(other))
     costs = list(range(len(other) + 1))
     for row, char in enumerate(one, 1):
         above, costs = costs, [row]

@@ -46,7 +46,8 @@ def mistyped(word, signs):
 ECHOES = ["echo", "echo echo ka ke ki"] * 10
 BUILT = dict(enumerate([*WORDS, *(made_up_text(6) for _ in range(200)), *ECHOES, "zanikle"]))
 EDITS = {page_id: RANDOM.choice([None, made_up_text(4)]) for page_id in RANDOM.sample(range(300), 90)}
-EDITS |= {max(BUILT): None, 500: "novinka", 501: " ".join(f"vata{number % 50}" for number in range(6000))}
+EDITS |= {max(BUILT): None, 499: f"{'x' * 300}inka", 500: "novinka"}
+EDITS |= {501: " ".join(f"vata{number % 50}" for number in range(6000))}
 WIKIS = {"built": BUILT, "refreshed": {page_id: title for page_id, title in (BUILT | EDITS).items() if title}}
 
 TYPOS = sorted({*(mistyped(word, ["", "k", "x"]) for word in WORDS + WORDS[-4:] * 5), "zanikly", "novinky"} - {""})

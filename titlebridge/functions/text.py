@@ -103,11 +103,6 @@ def occurrences(terms: Column | str, term: Column) -> Column:
     return F.size(terms) - F.size(F.array_remove(terms, term))
 
 
-def positions_of(terms: Column, term: Column) -> Column:
-    """The places, counted from 0, at which ``term`` occurs in a non-empty array of terms."""
-    return F.filter(F.sequence(F.lit(0), F.size(terms) - 1), lambda place: F.get(terms, place) == term)
-
-
 def character_grams(text: Column, size: int) -> Column:
     """All runs of ``size`` characters in order, repeats kept."""
     return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{size}}}))."), 1)

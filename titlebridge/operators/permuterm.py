@@ -4,7 +4,8 @@ Bent into a ring with a mark between its end and its start, ``praha`` reads ``ah
 pattern is bent likewise, so ``pr*aha`` has that one literal piece, and ``*raha`` has ``raha␣``. The terms that hold a
 piece are those with a rotation that starts with it: one range of the table, wherever the stars stand.
 
-A rotation keeps only its first few characters, so the table grows linearly with the length of a term.
+A rotation keeps only its first few characters, but each names its term. So a term that is longer than MediaWiki allows
+is listed once, under the empty rotation, and rotated when it is searched.
 """
 
 from functools import reduce
@@ -19,18 +20,27 @@ from titlebridge.scratch import materialize
 # The lengths of the keys by which the table is read. Each one that a batch uses is an equi-join of its own.
 KEY_LENGTHS = (1, 2, 4, 6, 8)
 
+LONGEST_ROTATED_TERM = 255
+
 # No term holds this mark.
 _EDGE = " "
 _TERMS_PER_TASK = 100_000
 
 
+def _rotated(terms: DataFrame, ring: Column) -> DataFrame:
+    starts = F.regexp_extract_all(F.repeat(ring, 2), F.lit(f"(?s)(?=(.{{1,{KEY_LENGTHS[-1]}}}))."), 1)
+    rotations = F.explode_outer(F.array_distinct(F.slice(starts, 1, F.length(ring)))).alias("rotation")
+    rotated = terms.select("lang", "term", F.length("term").alias("length")).select("*", rotations)
+    return rotated.withColumn("rotation", F.coalesce(F.left("rotation", F.col("length") + 1), F.lit("")))
+
+
+def _ring() -> Column:
+    return F.concat("term", F.lit(_EDGE))
+
+
 def rotation_table(vocabulary: DataFrame) -> DataFrame:
     """``lang, term, length, rotation`` for each distinct rotation of the terms of a vocabulary."""
-    ring = F.concat("term", F.lit(_EDGE))
-    starts = F.regexp_extract_all(F.repeat(ring, 2), F.lit(f"(?s)(?=(.{{1,{KEY_LENGTHS[-1]}}}))."), 1)
-    rotations = F.explode(F.array_distinct(F.slice(starts, 1, F.length(ring)))).alias("rotation")
-    rotated = vocabulary.select("lang", "term", F.length("term").alias("length"), rotations)
-    return rotated.withColumn("rotation", F.left("rotation", F.col("length") + 1))
+    return _rotated(vocabulary, F.when(F.length("term") <= LONGEST_ROTATED_TERM, _ring()))
 
 
 def _as_regex(pattern: str) -> Column:
@@ -54,7 +64,9 @@ def _keys(patterns: DataFrame) -> DataFrame:
 
 def _holders(asked: Measured, rotations: DataFrame) -> DataFrame:
     """``lang, key, term`` for the terms with a rotation that starts with an asked key."""
-    ranges = asked.skip_to_prefixes(rotations, "rotation", "key")
+    ranges, long_terms = asked.skip_to_prefixes(rotations, "rotation", "key"), rotations.where(F.col("rotation") == "")
+    if not long_terms.isEmpty():
+        ranges = ranges.unionByName(_rotated(long_terms, _ring()))
     used = [length for length, count in zip(KEY_LENGTHS, asked.figures) if count] or KEY_LENGTHS[:1]
     keyed = (ranges.select("lang", F.left("rotation", F.lit(length)).alias("key"), "term") for length in used)
     return asked.matching(reduce(DataFrame.union, keyed), ["key", "lang"]).distinct()

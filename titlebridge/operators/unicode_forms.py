@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions.scripts import PLAIN_ANALYZER, collation_key, plain_text
-from titlebridge.functions.titles import display_title
+from titlebridge.functions.titles import display_title, title_key
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators.indexing import Index
 from titlebridge.operators.joins import measure, splittable
@@ -60,9 +60,9 @@ def translate_collated_titles(
     question = ["query_text", *PAIR]
     asked = requests.where(from_main_language(main_langs)).select("query_id", F.struct(*question).alias("question"))
     distinct = asked.select("question").distinct().select("question", "question.*", _whole_title("question.query_text"))
-    titles = as_source(pages, display_title("title").alias("source_title"), _whole_title("title"))
+    titles = as_source(pages, "title", display_title("title").alias("source_title"), _whole_title("title"))
     found = measure(distinct.join(titles, ["collated", "source_lang"]).drop("collated"))
     answers = found.rows.join(found.narrow(links, LINK_KEY), LINK_KEY, "left")
-    exact = F.lower(display_title("query_text")) == F.lower("source_title")
+    exact = F.lower(title_key("query_text")) == F.lower("title")
     columns = "query_id", "page_id", "source_title", "target_title", exact.alias("exact")
     return asked.distinct().join(answers, "question").select(*columns)

@@ -42,9 +42,9 @@ def _answers(typed: DataFrame, worded: DataFrame, index: Index) -> DataFrame:
 
 
 def _changed(before: DataFrame, after: DataFrame) -> DataFrame:
-    rounds = {"before": before, "after": after}
-    before, after = (rows.toDF("question", f"pages_{name}", f"suggestion_{name}") for name, rows in rounds.items())
-    lists = {f"pages_{name}": F.coalesce(f"pages_{name}", F.array()) for name in rounds}
+    sides = {"before": before, "after": after}
+    before, after = (rows.toDF("question", f"pages_{name}", f"suggestion_{name}") for name, rows in sides.items())
+    lists = {f"pages_{name}": F.coalesce(f"pages_{name}", F.array()) for name in sides}
     both = before.join(after, "question", "full").withColumns(lists)
     same = (F.col("pages_before") == F.col("pages_after")) & F.equal_null("suggestion_before", "suggestion_after")
     return both.where(~same).select("question", *lists, "suggestion_before", "suggestion_after")
