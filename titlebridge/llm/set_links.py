@@ -31,7 +31,7 @@ from titlebridge.session import spread
 _EDGES_PER_MEMBER = 8
 _LOTS = 2**40
 
-_ELEMENTS_PER_BLOCK = 2_000_000
+_ELEMENTS_PER_BLOCK = 250_000
 _PAIRS_PER_BLOCK = 500_000
 
 
