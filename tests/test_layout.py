@@ -88,7 +88,7 @@ def test_colocated_pages_and_links_are_joined_without_a_shuffle(crowded_spark, o
     assert rows(joined) == rows(join(*wiki))
 
 
-def test_one_edit_shuffles_no_other_link_and_outdates_the_copy_until_compaction(spark, odd_folder):
+def test_one_edit_shuffles_no_other_link_and_the_copy_lasts_until_compaction(spark, odd_folder):
     store = new_store(spark, dict(zip((PAGES, LINKS), Inputs(spark, odd_folder).wiki())))
     before = rows(store.read(LINKS), *schemas.LINK_KEY)
     for _ in range(2):
@@ -96,7 +96,7 @@ def test_one_edit_shuffles_no_other_link_and_outdates_the_copy_until_compaction(
     assert obsolete_copies(store) == []
     maintenance.merge_link_changes(store, frame(spark, schemas.LINK_CHANGES, ONE_EDIT))
     assert rows(pages_and_links(store)[1], *schemas.LINK_KEY) == sorted([*before, ("cs", 1, "zz")])
-    assert len(obsolete_copies(store)) == 1
+    assert obsolete_copies(store) == []
 
     untouched = plan_of(store.read(LINKS)).executedPlan().children().apply(0)
     assert "LeftAnti" in str(untouched) and "Exchange hashpartitioning" not in str(untouched)
@@ -104,3 +104,34 @@ def test_one_edit_shuffles_no_other_link_and_outdates_the_copy_until_compaction(
     maintenance.compact_store(store)
     _, links = pages_and_links(store)
     assert links.count() == len(before) + 1 and all("colocated" in file for file in links.inputFiles())
+    assert len(obsolete_copies(store)) == 1
+
+
+def test_only_the_edits_are_shuffled_to_join_an_edited_copy(spark, crowded_spark, odd_folder):
+    inputs = Inputs(spark, odd_folder)
+    store = new_store(spark, dict(zip((PAGES, LINKS), inputs.wiki())))
+    feeds, early = (inputs.page_changes(), inputs.link_changes()), F.col("change_id") % 2 == 0
+    # The copy is made between the halves of the feeds, so some edits that follow it are older than rows that it holds.
+    maintenance.merge_feeds(store, *(feed.where(early) for feed in feeds))
+    maintenance.compact_store(store)
+    colocate(store, buckets=5)
+    maintenance.merge_feeds(store, *(feed.where(~early) for feed in feeds))
+
+    copies, stored = pages_and_links(Store(crowded_spark, store.root)), [store.read(PAGES), store.read(LINKS)]
+    for copy, table in zip(copies, stored):
+        assert rows(copy) == rows(table, *copy.columns)
+    joined = translation_documents(*copies)
+    assert joined.collect()
+    shuffles = [line for line in str(plan_of(joined).executedPlan()).splitlines() if "Exchange" in line]
+    assert len(shuffles) == 2 and all("REPARTITION_BY_NUM" in line for line in shuffles)
+    assert rows(joined) == rows(translation_documents(*stored))
+
+
+def test_a_reload_outdates_the_copy(spark, odd_folder):
+    pages, links = Inputs(spark, odd_folder).wiki()
+    store = new_store(spark, {PAGES: pages, LINKS: links})
+    colocate(store, buckets=2)
+    with store.transaction():
+        store.replace_partitions(LINKS, frame(spark, schemas.LINKS, [("cs", 1, "en", "Only")]))
+    assert rows(pages_and_links(store)[1].where("source_lang = 'cs'"), "target_title") == [("Only",)]
+    assert len(obsolete_copies(store)) == 1

@@ -1,9 +1,11 @@
 """A copy of a store's pages and links in which every page lies in the same bucket as its links.
 
 Translations, the combined index and the audits all join links to their pages. Beyond the size of a broadcast, each of
-those joins shuffles both tables. The copy costs that shuffle once, and serves every job until pages or links change.
+those joins shuffles both tables. The copy costs that shuffle once, and serves every job until a table is loaded anew.
+Edits do not outdate it: they are dealt into the same buckets when it is read, so they alone are shuffled.
 """
 
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,7 @@ _SCHEMAS = {PAGES: schemas.PAGES, LINKS: schemas.LINKS}
 
 
 def _revisions(store: Store) -> dict[str, int]:
-    return {f"{_COPY}/{table.name}": store.revision(table) for table in _SCHEMAS}
+    return {f"{_COPY}/{table.name}/base": store.revision(table, with_updates=False) for table in _SCHEMAS}
 
 
 def _is_current(store: Store) -> bool:
@@ -34,6 +36,10 @@ def _folder(spark: SparkSession, folder: str, buckets: int, table: Table) -> Buc
     return BucketedFolder(Files(spark).qualified(f"{folder}/{table.name}"), (wiki, page_id), buckets)
 
 
+def _contents(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.select(*StructType.fromDDL(_SCHEMAS[table]).names)
+
+
 def open_colocated(spark: SparkSession, folder: str, buckets: int) -> tuple[DataFrame, ...]:
     """The pages and links that :func:`write_colocated` wrote in so many buckets."""
     return tuple(_folder(spark, folder, buckets, table).read(spark, schema) for table, schema in _SCHEMAS.items())
@@ -43,15 +49,30 @@ def write_colocated(pages: DataFrame, links: DataFrame, folder: str, buckets: in
     """Write pages and links to a new folder, both bucketed by wiki and page id, and return them as written."""
 
     def write(table: Table, rows: DataFrame) -> None:
-        _folder(spark, folder, buckets, table).write(rows.select(*StructType.fromDDL(_SCHEMAS[table]).names))
+        _folder(spark, folder, buckets, table).write(_contents(rows, table))
 
     spark = pages.sparkSession
     concurrently(spark, lambda: write(PAGES, pages), lambda: write(LINKS, links))
     return open_colocated(spark, folder, buckets)
 
 
-def _copy(store: Store) -> tuple[str, int]:
-    return f"{store.root}/{_COPY}/{store.marks[_COPY]:032x}", store.marks[_BUCKETS]
+def _copy(store: Store, table: Table) -> BucketedFolder:
+    return _folder(store.spark, f"{store.root}/{_COPY}/{store.marks[_COPY]:032x}", store.marks[_BUCKETS], table)
+
+
+def _write_copy(store: Store, table: Table) -> None:
+    """Deleted rows and the times of edits are copied too, so that an edit which comes late cannot undo a newer one."""
+    _copy(store, table).write(store.read(table, with_deleted=True))
+
+
+def _read_copy(store: Store, table: Table) -> DataFrame:
+    """The newest origin decides a row, so it does no harm that the copy may already hold some of the updates."""
+    copy, updates = _copy(store, table), store.updates(table)
+    rows = copy.read(store.spark, table.schema)
+    if updates is not None:
+        # A union of parts that are partitioned alike stays so, unless its first part is a filtered scan.
+        rows = table.merge(copy.dealt(updates).unionByName(rows), list(table.key))
+    return _contents(rows.where(table.live), table)
 
 
 def colocate(store: Store, buckets: int | None = None) -> None:
@@ -60,7 +81,7 @@ def colocate(store: Store, buckets: int | None = None) -> None:
         if not _is_current(store) or buckets not in (None, store.marks[_BUCKETS]):
             layout = {_COPY: uuid4().int, _BUCKETS: buckets or shuffle_partitions(store.spark)}
             store.marks.update(_revisions(store) | layout)
-            write_colocated(store.read(PAGES), store.read(LINKS), *_copy(store))
+            concurrently(store.spark, *(partial(_write_copy, store, table) for table in _SCHEMAS))
 
 
 def renew_copy(store: Store) -> None:
@@ -71,7 +92,7 @@ def renew_copy(store: Store) -> None:
 
 def pages_and_links(store: Store) -> tuple[DataFrame, ...]:
     """The stored pages and links, for jobs that join them: from the copy if it is current, and else as they are."""
-    return open_colocated(store.spark, *_copy(store)) if _is_current(store) else tuple(map(store.read, _SCHEMAS))
+    return tuple(map(partial(_read_copy, store) if _is_current(store) else store.read, _SCHEMAS))
 
 
 def obsolete_copies(store: Store) -> list[str]:

@@ -23,9 +23,13 @@ class BucketedFolder:
     def _name(self) -> str:
         return f"titlebridge_{sha256(self.path.encode()).hexdigest()[:32]}"
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows in one partition for each bucket."""
+        return rows.repartition(self.buckets, *self.key)
+
     def write(self, rows: DataFrame) -> None:
         """Write the rows to the folder, which must be new."""
-        writer = rows.repartition(self.buckets, *self.key).write.bucketBy(self.buckets, *self.key).sortBy(*self.key)
+        writer = self.dealt(rows).write.bucketBy(self.buckets, *self.key).sortBy(*self.key)
         writer.saveAsTable(self._name, "parquet", path=self.path)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:

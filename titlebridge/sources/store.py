@@ -108,9 +108,15 @@ class Store:
         """Whether the table has ever been written, even if empty."""
         return table.name in self._state["base"] or table.name in self._state["updates"]
 
-    def revision(self, table: Table) -> int:
-        """A number that changes whenever the table is written."""
-        return crc32(json.dumps(self._folders("base", table) + self._folders("updates", table)).encode())
+    def revision(self, table: Table, with_updates: bool = True) -> int:
+        """A number that changes whenever the table is written; or only when it, or a partition, is replaced."""
+        updates = self._folders("updates", table) if with_updates else []
+        return crc32(json.dumps(self._folders("base", table) + updates).encode())
+
+    def updates(self, table: Table) -> DataFrame | None:
+        """The rows that were added since the table was last replaced, if any."""
+        folders = self._folders("updates", table)
+        return self._scan(table, folders).drop("write_no") if folders else None
 
     def read(self, table: Table, with_deleted: bool = False) -> DataFrame:
         """The table's rows; none if it was never written.
