@@ -5,10 +5,11 @@ et al., 2015). In each pass, two groups that are joined by more links to each ot
 they share a language, and take along the groups that prefer one of them. Titles then change places between groups for
 as long as that saves links.
 
-Every pass is a few joins and aggregates over the whole graph, and ties are decided by hashes of the titles. So clusters
-of any size are treated alike, no task holds a cluster, and the cut does not depend on how the graph is partitioned.
+A pass is a few joins and aggregates over the groups that can still grow, and hashes of the titles decide ties. So
+clusters of any size are treated alike, no task holds one, and the cut does not depend on how the graph is partitioned.
 """
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -75,14 +76,31 @@ def _merges(preferred: DataFrame, traits: DataFrame) -> DataFrame:
     return won.where(F.col("count") == F.col("claims")).select("label", "new_label")
 
 
+def _merged(groups: DataFrame, preferred: DataFrame, merges: DataFrame) -> DataFrame:
+    """``label, members`` after a pass, with the former labels as ``parts``; a group is ``open`` if it had an edge."""
+    marked = groups.join(preferred, "label", "left").join(merges, "label", "left")
+    merged = marked.groupBy(F.coalesce("new_label", "label").alias("label"), F.col("edge").isNotNull().alias("open"))
+    return merged.agg(F.flatten(F.collect_list("members")).alias("members"), F.collect_list("label").alias("parts"))
+
+
 def _grow(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """Merge groups, each labelled with one of its nodes, until no two neighbours can merge."""
+    """Merge groups, each labelled with one of its nodes, until no two neighbours can merge.
+
+    A group that can merge with no neighbour never will, and is set aside. So a cluster without conflicts leaves after
+    its first few passes. A group is one row, as it has at most one member for each language.
+    """
+    members = F.collect_list(F.struct("node", "lang", "lot")).alias("members")
+    growing, labels, closed = materialize(groups.groupBy("label").agg(members)), groups.select("node", "label"), []
     for turn in count():
-        traits = splittable(groups.groupBy("label").agg(F.collect_list("lang").alias("langs"), F.min("lot")))
-        edges, left = materialize_counted(_mergeable_edges(edges, groups, traits))
+        traits = growing.select("label", F.col("members.lang").alias("langs"), F.array_min("members.lot").alias("lot"))
+        edges, left = materialize_counted(_mergeable_edges(edges, labels, traits))
         if not left:
-            return groups
-        groups = _with_labels(groups, _merges(materialize(_preferred_edges(edges, turn)), traits))
+            return materialize(reduce(DataFrame.union, closed, growing).select(F.inline("members"), "label"))
+        preferred = materialize(_preferred_edges(edges, turn))
+        merged = materialize(_merged(growing, preferred, _merges(preferred, traits)))
+        closed.append(merged.where(~F.col("open")).select(*growing.columns))
+        growing = merged.where("open").select(*growing.columns)
+        labels = merged.where("open").select(F.explode("parts").alias("node"), "label")
 
 
 def _moves(edges: DataFrame, groups: DataFrame) -> DataFrame:
