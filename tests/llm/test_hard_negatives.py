@@ -3,7 +3,7 @@ import pytest
 
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows
-from titlebridge.llm.hard_negatives import Labelled, mine, spanning_tree, walk
+from titlebridge.llm.hard_negatives import Labelled, anchor_blocks, mine, spanning_tree, walk
 
 
 def vectors(spark, records):
@@ -47,6 +47,35 @@ def test_bounds_hold_every_score_and_spare_most_rescoring_among_close_anchors():
     assert rescored < 200 * 2000 / 4
 
 
+def blocks_of(spark, matrix, size):
+    records = [(number, 0, vector) for number, vector in enumerate(matrix.astype(float).tolist())]
+    return list(anchor_blocks(frame(spark, "id BIGINT, label BIGINT, vector ARRAY<DOUBLE>", records), size))
+
+
+def share_rescored(blocks, candidates):
+    everyone, rescored = np.ones(len(candidates.ids), bool), []
+    for anchors in map(labelled, blocks):
+        visits = walk(anchors, spanning_tree(anchors.matrix), candidates)
+        rescored += [len(bounds.rescore(everyone, 50_000, 70_000)[0]) for _, bounds in visits]
+    return np.mean(rescored) / len(everyone)
+
+
+def test_near_anchors_share_blocks_so_that_bounds_work_among_many_clusters(spark):
+    generator = np.random.default_rng(0)
+    candidates = labelled(generator.integers(-100, 100, (500, 64)))
+    anchors = np.tile(generator.integers(-100, 100, (200, 64)), (20, 1)) + generator.integers(-2, 3, (4000, 64))
+    blocks = [block["ids"] for block in blocks_of(spark, anchors, 100)]
+    assert sorted(np.concatenate(blocks)) == list(range(4000))
+    near = share_rescored([anchors[ids] for ids in blocks], candidates)
+    at_random = share_rescored(np.split(generator.permutation(anchors), 40), candidates)
+    assert near < at_random / 3
+
+
+def test_copies_of_one_anchor_fill_many_blocks(spark):
+    sizes = [len(block["ids"]) for block in blocks_of(spark, np.ones((1000, 4)), 100)]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+
+
 @pytest.mark.parametrize("largest", [2, 300, 10**9])
 def test_triples_equal_brute_force_on_odd_rows_over_many_shards_and_blocks(spark, largest):
     generator = np.random.default_rng(largest)

@@ -4,7 +4,8 @@ By the Cauchy-Schwarz inequality, a candidate's score at one anchor lies within
 the candidate's norm, of its score there. So the anchors of a block are joined by a minimum spanning tree, and a walk
 down the tree hands an interval for each candidate from parent to child, widened by the edge. A candidate is rescored
 only if its interval overlaps the window of wanted scores, and that shrinks the interval to a point again. The result is
-exact; the closer anchors lie together, the less is rescored.
+exact; the closer anchors lie together, the less is rescored. Near anchors are therefore put into the same block, so
+that the edges get shorter as the anchors get more.
 
 Candidates stay in their shards, and the blocks of anchors are streamed past them twice: once to find the positives, and
 once for the negatives in the windows that those set.
@@ -149,6 +150,11 @@ def _anchor_arrays(block: pa.Table) -> Arrays:
     return arrays
 
 
+def anchor_blocks(anchors: DataFrame, block_anchors: int = BLOCK_QUERIES) -> Blocks:
+    """Store ``id, label, vector`` in blocks of near anchors, each with its :func:`spanning_tree`."""
+    return write_queries(anchors, _anchor_arrays, block_anchors, by_nearness=True)
+
+
 # Given a block, an anchor's place in it and its bounds: lists of candidates, each as a key, their ids and their scores.
 _Chooser = Callable[[Arrays, int, Bounds], Iterable[tuple[int, np.ndarray, np.ndarray]]]
 
@@ -166,7 +172,7 @@ def _best_candidates(shards: Blocks, asked: DataFrame, block_anchors: int, choos
             owners = (np.repeat(column, list(map(len, ids))) for column in (anchor_ids, keys))
             yield pa.record_batch([*owners, np.concatenate(ids), score_column(np.concatenate(scores))], names)
 
-    blocks, names = write_queries(asked, _anchor_arrays, block_anchors), ["anchor_id", "key", "vec_id", "score"]
+    blocks, names = anchor_blocks(asked, block_anchors), ["anchor_id", "key", "vec_id", "score"]
     found = shards.flat_map(asked.sparkSession, search_shard, ", ".join(f"{name} BIGINT" for name in names))
     ranked = top_k(found, ["anchor_id", "key"], [F.desc("score"), "vec_id"], count, "rank")
     return ranked.select("anchor_id", "key", "rank", "vec_id", checked("score"))

@@ -21,6 +21,9 @@ from titlebridge.session import cores, spread
 SHARD_COMPONENTS = 1_000_000
 BLOCK_QUERIES = 1024
 
+# So many random planes through the origin cut the space into the cells by which near vectors are brought together.
+_PLANES = 32
+
 Arrays = dict[str, np.ndarray]
 
 # Below this, doubles count in steps of one or less.
@@ -114,7 +117,26 @@ class Blocks:
         return spark.range(self.count, numPartitions=tasks).mapInArrow(handle_blocks, schema)
 
 
-def _write_blocks(rows: DataFrame, arrays_of: Callable[[pa.Table], Arrays], count: int) -> Blocks:
+def _cell() -> Column:
+    """On which side of each plane a vector lies. The smaller the angle between two, the longer their lists agree."""
+
+    def side(plane: Column) -> Column:
+        terms = F.transform("vector", lambda component, place: component * F.hash(plane, place))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) > 0
+
+    return F.transform(F.sequence(F.lit(1), F.lit(_PLANES)), side)
+
+
+def _dealt(rows: DataFrame, count: int, by_nearness: bool) -> DataFrame:
+    """Add the ``number`` of each row's block. Ids cut a crowded cell, so copies of one vector fill many blocks."""
+    if by_nearness:
+        return rows.repartitionByRange(count, _cell(), "id").withColumn("number", F.spark_partition_id().cast("long"))
+    return rows.withColumn("number", F.pmod(F.xxhash64("id"), F.lit(count)))
+
+
+def _write_blocks(
+    rows: DataFrame, arrays_of: Callable[[pa.Table], Arrays], count: int, by_nearness: bool = False
+) -> Blocks:
     """Store what ``arrays_of`` makes of each block, sorted by ``id``. Of rows with one id, the smallest counts."""
     blocks = Blocks(new_folder(rows.sparkSession, scratch_path(rows.sparkSession, "vectors")), count)
 
@@ -122,7 +144,7 @@ def _write_blocks(rows: DataFrame, arrays_of: Callable[[pa.Table], Arrays], coun
         write_arrays(blocks.file(block["number"][0]), arrays_of(block.sort_by("id")))
         return block.select(["number"]).slice(0, 1)
 
-    dealt = best(rows, ["id"], rows.columns[::-1]).withColumn("number", F.pmod(F.xxhash64("id"), F.lit(count)))
+    dealt = _dealt(best(rows, ["id"], rows.columns[::-1]), count, by_nearness)
     settle(spread(dealt, "number").groupBy("number").applyInArrow(write_block, "number BIGINT"))
     return blocks
 
@@ -133,7 +155,9 @@ def write_shards(rows: DataFrame, arrays_of: Callable[[pa.Table], Arrays], shard
     return _write_blocks(rows, arrays_of, max(ceil(components / shard_components), cores(rows.sparkSession)))
 
 
-def write_queries(rows: DataFrame, arrays_of: Callable[[pa.Table], Arrays], block_queries: int) -> Blocks:
-    """Store :func:`usable` rows in blocks of about so many."""
+def write_queries(
+    rows: DataFrame, arrays_of: Callable[[pa.Table], Arrays], block_queries: int, by_nearness: bool = False
+) -> Blocks:
+    """Store :func:`usable` rows in blocks of about so many; ``by_nearness``, near vectors tend to share a block."""
     rows, count = materialize_counted(rows)
-    return _write_blocks(rows, arrays_of, max(ceil(count / block_queries), 1))
+    return _write_blocks(rows, arrays_of, max(ceil(count / block_queries), 1), by_nearness)
