@@ -29,6 +29,7 @@ from titlebridge.functions.scripts import (
 )
 from titlebridge.languages import MAIN_LANGS
 from titlebridge.plans import indexes, maintenance
+from titlebridge.plans.link_titles import link_title_index
 from titlebridge.plans.lookup import translate_foreign
 from titlebridge.queries import searching, translating
 from titlebridge.queries.sql import statement
@@ -138,8 +139,8 @@ def test_both_indexes_follow_edits(spark, tmp_path):
     pages, links = Inputs(spark, write_inputs(tmp_path, **WIKI)).wiki()
     store = new_store(spark, {PAGES: pages, LINKS: links})
     indexes.build_plain_title_index(store, pages)
-    files = indexes.link_title_index(store).postings.inputFiles()
-    assert indexes.link_title_index(store).postings.inputFiles() == files
+    files = link_title_index(store).postings.inputFiles()
+    assert link_title_index(store).postings.inputFiles() == files
     page_edits = [(1, "cs", 3, "set", 0, "Kjo\u0301to_ﬁlm", at(), at()), (2, "cs", 4, "delete", None, None, at(), at())]
     link_edits = frame(spark, schemas.LINK_CHANGES, [(1, "cs", 3, "ja", "set", "京都", at(), at())])
     maintenance.merge_feeds(store, frame(spark, schemas.PAGE_CHANGES, page_edits), link_edits)

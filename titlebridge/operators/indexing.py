@@ -18,6 +18,9 @@ SHARDS = 32
 # The most terms that fit into MediaWiki's 255 bytes. A title with more is *long*, and its postings do not repeat it.
 MAX_WORDING_TERMS = 128
 
+# Where an index numbers its own documents, the bits of an id from this one on tell its generation.
+GENERATION_BIT = 56
+
 TITLE_SCOPE = ("lang",)
 TRANSLATION_SCOPE = ("title_field", *PAIR)
 
@@ -39,6 +42,7 @@ class Index:
         scope: the columns that a search must match exactly. Statistics are kept by the first of them.
         analyzer: how the text of a request is split for an index of titles.
         stored: whether the tables come from a store, which clusters them by term so that scans can skip.
+        generations: in how many batches the documents were numbered. Ids settle ties only within one of them.
         deletions, rotations, champions: optional tables that speed up spelling suggestions, wildcards and broad ranked
             searches; see the modules ``deletions``, ``permuterm`` and ``champions``.
     """
@@ -50,6 +54,7 @@ class Index:
     scope: Sequence[str]
     analyzer: Analyzer = TITLE_ANALYZER
     stored: bool = False
+    generations: int = 1
     deletions: DataFrame | None = None
     rotations: DataFrame | None = None
     champions: DataFrame | None = None
@@ -68,6 +73,11 @@ class Index:
         return asked.join(asked.skip_to(table, "term" if "term" in key else "page_id") if self.stored else table, key)
 
 
+def generation() -> Column:
+    """The batch in which a document was numbered, in an index with several ``generations``."""
+    return F.shiftright("page_id", GENERATION_BIT)
+
+
 def is_long_title() -> Column:
     """True for the postings that have no ``wording``."""
     return F.col("length") > MAX_WORDING_TERMS

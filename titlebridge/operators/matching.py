@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from titlebridge.functions.keys import digest
 from titlebridge.functions.text import occurrences
-from titlebridge.operators.indexing import Index, in_long_titles, is_long_title, join_postings
+from titlebridge.operators.indexing import Index, generation, in_long_titles, is_long_title, join_postings
 from titlebridge.operators.joins import Measured, measure, splittable
 from titlebridge.operators.ranking import top_k
 from titlebridge.scratch import materialize_measured
@@ -155,8 +155,10 @@ def _split_into_probes(known: DataFrame, index: Index) -> tuple[DataFrame, DataF
 
 
 def _best_hits(scored: DataFrame, index: Index, key: str, k: int) -> DataFrame:
+    """The ``k`` best documents for each ``key``; in an index of several generations, the ``k`` best of each."""
     order = [F.round("score", SCORE_DECIMALS).desc(), "page_id"]
-    return top_k(scored.select(key, *index.scope, "page_id", "score"), [key], order, k, "hit_rank")
+    contest = [key, generation()] if index.generations > 1 else [key]
+    return top_k(scored.select(key, *index.scope, "page_id", "score"), contest, order, k, "hit_rank")
 
 
 def match_all_terms(searches: DataFrame, index: Index, model: Bm25 = TITLE_BM25) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
+def top_k(
+    rows: DataFrame, group: Sequence[Column | str], order: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
     """The ``k`` first rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies the limit in every task before it shuffles, so a group of any size contributes at most ``k``

@@ -53,7 +53,7 @@ def _negated(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: -F.col(name) for name in columns})
 
 
-def _update_index(store: Store, tables: IndexTables, index_of: Callable[[str], Index]) -> None:
+def update_index(store: Store, tables: IndexTables, index_of: Callable[[str], Index]) -> None:
     """Take the index of the ``old`` documents out of a stored index, and put that of the ``new`` ones in."""
     old, new = index_of("old"), index_of("new")
     vocabulary = new.vocabulary.unionByName(_negated(old.vocabulary, "df", "cf"))
@@ -80,7 +80,7 @@ def _refresh_title_index(
         pages = differences.select(*PAGE_KEY, F.col(f"{side}_title").alias("title")).dropna()
         return indexing.index_titles(indexing.analyse_titles(pages, analyzer))
 
-    _update_index(store, tables, index_of)
+    update_index(store, tables, index_of)
     return differences
 
 
@@ -102,7 +102,7 @@ def _refresh_translation_index(
         translations = _translations_on(side, differences).dropna()
         return indexing.index_translations(indexing.analyse_translations(translations, fields))
 
-    _update_index(store, tables, index_of)
+    update_index(store, tables, index_of)
     return differences
 
 

@@ -6,28 +6,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from titlebridge.functions.literals import literal_table
-from titlebridge.functions.scripts import ANY_SCRIPT_ANALYZER, BIGRAM_ANALYZER, PLAIN_ANALYZER
+from titlebridge.functions.scripts import PLAIN_ANALYZER
 from titlebridge.languages import MAIN_LANGS, Langs, into_languages
-from titlebridge.operators import foreign_titles, indexing
+from titlebridge.operators import indexing
 from titlebridge.operators.indexing import TITLE_SCOPE, TRANSLATION_SCOPE, Index
 from titlebridge.operators.unicode_forms import PLAIN_TITLE_ANALYZER
 from titlebridge.plans.colocation import pages_and_links
 from titlebridge.plans.search_aids import build_aids
 from titlebridge.scratch import concurrently
 from titlebridge.sources.store import Store, Table
-from titlebridge.sources.tables import (
-    COMBINED_INDEX,
-    LINK_BIGRAM_INDEX,
-    LINK_TITLE_INDEX,
-    LINKS,
-    PLAIN_TITLE_INDEX,
-    SEARCH_AIDS,
-    TITLE_INDEX,
-    IndexTables,
-)
-
-
-def _open(store: Store, tables: IndexTables, scope: Sequence[str], **details) -> Index:
+from titlebridge.sources.tables import COMBINED_INDEX, PLAIN_TITLE_INDEX, SEARCH_AIDS, TITLE_INDEX, IndexTables
+
+
+def open_index(store: Store, tables: IndexTables, scope: Sequence[str], **details) -> Index:
+    """The index that a store holds in ``tables``; ``details`` are its further attributes."""
     parts = tables.documents, tables.postings, tables.vocabulary, tables.corpus
     return Index(*map(store.read, parts), scope, stored=True, **details)
 
@@ -35,20 +27,21 @@ def _open(store: Store, tables: IndexTables, scope: Sequence[str], **details) ->
 def open_title_index(store: Store) -> Index:
     """The stored title index with its search aids. Filtering it by ``lang`` reads only that language's files."""
     aids = {name: store.read(aid) for name, aid in SEARCH_AIDS.items() if store.holds(aid)}
-    return _open(store, TITLE_INDEX, TITLE_SCOPE, **aids)
+    return open_index(store, TITLE_INDEX, TITLE_SCOPE, **aids)
 
 
 def open_plain_title_index(store: Store) -> Index:
     """The stored index of plain titles, which makes the requests put to it plain as well."""
-    return _open(store, PLAIN_TITLE_INDEX, TITLE_SCOPE, analyzer=PLAIN_ANALYZER)
+    return open_index(store, PLAIN_TITLE_INDEX, TITLE_SCOPE, analyzer=PLAIN_ANALYZER)
 
 
 def open_translation_index(store: Store, tables: IndexTables = COMBINED_INDEX) -> Index:
     """The stored combined index, or another index of translations."""
-    return _open(store, tables, TRANSLATION_SCOPE)
+    return open_index(store, tables, TRANSLATION_SCOPE)
 
 
-def _store_inverted(store: Store, tables: IndexTables, index: Index, aids: Collection[Table] = ()) -> None:
+def store_inverted(store: Store, tables: IndexTables, index: Index, aids: Collection[Table] = ()) -> None:
+    """Write all of an index but its documents, within the caller's transaction."""
     concurrently(
         store.spark,
         lambda: store.replace(tables.postings, index.postings),
@@ -67,7 +60,7 @@ def build_title_index(
     with store.transaction():
         documents = store.replace(TITLE_INDEX.documents, indexing.title_documents(pages, main_langs))
         aids = {*aids, *filter(store.holds, SEARCH_AIDS.values())}
-        _store_inverted(store, TITLE_INDEX, indexing.index_titles(documents), aids)
+        store_inverted(store, TITLE_INDEX, indexing.index_titles(documents), aids)
     return open_title_index(store)
 
 
@@ -76,25 +69,10 @@ def build_plain_title_index(store: Store, pages: DataFrame, main_langs: Langs =
     with store.transaction():
         documents = indexing.title_documents(pages, main_langs, PLAIN_TITLE_ANALYZER)
         documents = store.replace(PLAIN_TITLE_INDEX.documents, documents)
-        _store_inverted(store, PLAIN_TITLE_INDEX, indexing.index_titles(documents))
+        store_inverted(store, PLAIN_TITLE_INDEX, indexing.index_titles(documents))
     return open_plain_title_index(store)
 
 
-def link_title_index(store: Store, bigrams: bool = False) -> Index:
-    """The index of the titles that the stored links name. It is built first if it is missing or older than the links.
-
-    Han and Hiragana are indexed by single characters; with ``bigrams``, all unspaced scripts by ones and twos.
-    """
-    tables, analyzer = (LINK_BIGRAM_INDEX, BIGRAM_ANALYZER) if bigrams else (LINK_TITLE_INDEX, ANY_SCRIPT_ANALYZER)
-    if store.marks.get(tables.documents.name) != store.revision(LINKS):
-        with store.transaction():
-            store.marks[tables.documents.name] = store.revision(LINKS)
-            documents = foreign_titles.link_title_documents(store.read(LINKS), analyzer)
-            documents = store.replace(tables.documents, documents)
-            _store_inverted(store, tables, foreign_titles.index_link_titles(documents, analyzer))
-    return _open(store, tables, TITLE_SCOPE, analyzer=analyzer)
-
-
 def build_translation_index(store: Store, documents: DataFrame, tables: IndexTables = COMBINED_INDEX) -> Index:
     """Index :func:`~titlebridge.operators.indexing.translation_index_documents`, replacing any earlier index.
 
@@ -103,7 +81,7 @@ def build_translation_index(store: Store, documents: DataFrame, tables: IndexTab
     """
     with store.transaction():
         documents = store.replace(tables.documents, documents)
-        _store_inverted(store, tables, indexing.index_translations(documents))
+        store_inverted(store, tables, indexing.index_translations(documents))
         if store.holds(tables.languages):
             store.replace(tables.languages, literal_table(store.spark, [], tables.languages.schema))
     return open_translation_index(store, tables)

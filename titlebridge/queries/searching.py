@@ -7,7 +7,7 @@ from titlebridge.functions.text import TITLE_ANALYZER
 from titlebridge.languages import PAIR
 from titlebridge.operators import compound_search, foreign_titles, indexing, proximity, search, typed_search
 from titlebridge.plans.alerts import REQUEST, TYPED, watch_searches
-from titlebridge.plans.indexes import link_title_index
+from titlebridge.plans.link_titles import link_title_index
 from titlebridge.queries import workspace
 from titlebridge.scratch import scratch_path
 from titlebridge.sources.inputs import Inputs

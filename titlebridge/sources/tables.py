@@ -168,8 +168,16 @@ SEARCH_AIDS = {"deletions": DELETIONS, "rotations": ROTATIONS, "champions": CHAM
 def _link_title_index(name: str) -> IndexTables:
     """Links name hundreds of languages, most of them small, so these tables have no folder for each."""
     vocabulary, corpus = _statistics_tables(name, "lang")
-    postings = Table(f"{name}/postings", f"lang STRING, {_POSTING}", sort_by=("term", "page_id"), clustered=True)
-    return IndexTables(Table(f"{name}/documents", _TITLE), postings, replace(vocabulary, partition_by=()), corpus)
+    documents = Table(f"{name}/documents", _TITLE, key=tuple(schemas.PAGE_KEY), live="title IS NOT NULL")
+    postings = Table(
+        f"{name}/postings",
+        f"lang STRING, {_POSTING}",
+        sort_by=("term", "page_id"),
+        key=("lang", "term", "page_id"),
+        live="tf IS NOT NULL",
+        clustered=True,
+    )
+    return IndexTables(documents, postings, replace(vocabulary, partition_by=()), corpus)
 
 
 LINK_TITLE_INDEX = _link_title_index("link_title_index")
@@ -257,6 +265,12 @@ UPDATED_TABLES = (
     PLAIN_TITLE_INDEX.documents,
     PLAIN_TITLE_INDEX.postings,
     PLAIN_TITLE_INDEX.vocabulary,
+    LINK_TITLE_INDEX.documents,
+    LINK_TITLE_INDEX.postings,
+    LINK_TITLE_INDEX.vocabulary,
+    LINK_BIGRAM_INDEX.documents,
+    LINK_BIGRAM_INDEX.postings,
+    LINK_BIGRAM_INDEX.vocabulary,
     COMBINED_INDEX.documents,
     COMBINED_INDEX.postings,
     COMBINED_INDEX.vocabulary,
