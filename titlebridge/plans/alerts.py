@@ -1,5 +1,7 @@
 """Watching saved searches: telling their owners when page edits have changed what they find."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from titlebridge.operators.joins import splittable
 from titlebridge.operators.spelling import TYPED_TEXT, suggest_spellings
 from titlebridge.plans.indexes import open_title_index
 from titlebridge.plans.maintenance import merge_page_changes
-from titlebridge.scratch import concurrently, materialize
+from titlebridge.scratch import materialize
 from titlebridge.sources.outputs import publish
 from titlebridge.sources.store import Store
 
@@ -26,19 +28,12 @@ def _hit_lists(hits: DataFrame, question: str) -> DataFrame:
 
 def _answers(typed: DataFrame, worded: DataFrame, index: Index) -> DataFrame:
     """``question, pages, suggestion`` for the distinct questions that have hits or a suggestion."""
-
-    def of_typed() -> DataFrame:
-        hits = search_ranked(typed.withColumnRenamed("question", "search_id"), index)
-        return materialize(_hit_lists(hits, "search_id"))
-
-    def of_worded() -> DataFrame:
-        found = materialize(_hit_lists(search.search_titles(worded, index), "question"))
-        misses = worded.join(found, "question", "left_anti")
-        suggested = misses.join(suggest_spellings(misses, index), TYPED_TEXT).select("question", "suggestion")
-        return found.unionByName(materialize(suggested), allowMissingColumns=True)
-
-    by_kind, by_words = concurrently(typed.sparkSession, of_typed, of_worded)
-    return by_words.unionByName(by_kind, allowMissingColumns=True)
+    hits = search_ranked(typed.withColumnRenamed("question", "search_id"), index)
+    by_kind = materialize(_hit_lists(hits, "search_id"))
+    by_words = materialize(_hit_lists(search.search_titles(worded, index), "question"))
+    misses = materialize(worded.join(by_words, "question", "left_anti"))
+    suggested = misses.join(suggest_spellings(misses, index), TYPED_TEXT).select("question", "suggestion")
+    return by_words.unionByName(by_kind).unionByName(materialize(suggested), allowMissingColumns=True)
 
 
 def _changed(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -75,5 +70,7 @@ def watch_searches(
     with store.transaction():
         before = _answers(*questions, open_title_index(store))
         merge_page_changes(store, page_changes, main_langs)
-        changed = _changed(before, _answers(*questions, open_title_index(store)))
+        index = open_title_index(store)
+        # Nearly every step reads the vocabulary, and would merge its updates in again.
+        changed = _changed(before, _answers(*questions, replace(index, vocabulary=materialize(index.vocabulary))))
         return publish(saved.join(splittable(changed), "question").drop("question"), folder)
