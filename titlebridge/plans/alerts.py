@@ -15,6 +15,7 @@ from titlebridge.operators.spelling import TYPED_TEXT, suggest_spellings
 from titlebridge.plans.indexes import open_title_index
 from titlebridge.plans.maintenance import merge_page_changes
 from titlebridge.scratch import materialize
+from titlebridge.session import reading_all_languages
 from titlebridge.sources.outputs import publish
 from titlebridge.sources.store import Store
 
@@ -67,7 +68,7 @@ def watch_searches(
     saved = typed.select(F.lit(TYPED).alias("origin"), "search_id", "question").union(
         worded.select(F.lit(REQUEST), "search_id", "question")
     )
-    with store.transaction():
+    with store.transaction(), reading_all_languages(store.spark):
         before = _answers(*questions, open_title_index(store))
         merge_page_changes(store, page_changes, main_langs)
         index = open_title_index(store)

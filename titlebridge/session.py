@@ -1,9 +1,13 @@
 """Session settings that the jobs rely on, and the parallelism that follows from them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
 _MIN_CLUSTER_PARTITIONS = 200
 _TASKS_PER_CORE = 3
+_DYNAMIC_PRUNING = "spark.sql.optimizer.dynamicPartitionPruning.enabled"
 
 _JOB_SETTINGS = {
     # Split a hot join key over many tasks even where that costs an extra shuffle.
@@ -41,6 +45,21 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def reading_all_languages(spark: SparkSession) -> Iterator[None]:
+    """Keep the session from looking for language folders to skip while a job runs that needs them all.
+
+    To find those, Spark plans the whole other side of a join again for every scan, and a table with updates is
+    several scans.
+    """
+    before = spark.conf.get(_DYNAMIC_PRUNING)
+    spark.conf.set(_DYNAMIC_PRUNING, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DYNAMIC_PRUNING, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on this machine."""
     return spark.sparkContext.master.startswith("local")
