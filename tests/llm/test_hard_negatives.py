@@ -76,6 +76,13 @@ def test_copies_of_one_anchor_fill_many_blocks(spark):
     assert sum(sizes) == 1000 and max(sizes) < 200
 
 
+def test_no_anchor_is_lost_however_many_ranges_are_cut(spark, monkeypatch):
+    table_type = type(spark.range(0))
+    cut = table_type.repartitionByRange
+    monkeypatch.setattr(table_type, "repartitionByRange", lambda table, count, *order: cut(table, 7 * count, *order))
+    assert sum(len(block["ids"]) for block in blocks_of(spark, np.eye(50), 100)) == 50
+
+
 @pytest.mark.parametrize("largest", [2, 300, 10**9])
 def test_triples_equal_brute_force_on_odd_rows_over_many_shards_and_blocks(spark, largest):
     generator = np.random.default_rng(largest)

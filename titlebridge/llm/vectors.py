@@ -4,7 +4,7 @@ Components are held as doubles, which represent every quantised float exactly, h
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 
 import numpy as np
@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from titlebridge.llm.shared_files import exists, map_arrays, new_folder, write_arrays
-from titlebridge.llm.tables import settle, shuffle_partitions
+from titlebridge.llm.tables import freeing_shuffles, shuffle_partitions
 from titlebridge.operators.ranking import best
-from titlebridge.scratch import materialize_counted, scratch_path
+from titlebridge.scratch import materialize_counted, materialize_measured, scratch_path
 from titlebridge.session import cores, spread
 
 SHARD_COMPONENTS = 1_000_000
@@ -145,8 +145,11 @@ def _write_blocks(
         return block.select(["number"]).slice(0, 1)
 
     dealt = _dealt(best(rows, ["id"], rows.columns[::-1]), count, by_nearness)
-    settle(spread(dealt, "number").groupBy("number").applyInArrow(write_block, "number BIGINT"))
-    return blocks
+    written = spread(dealt, "number").groupBy("number").applyInArrow(write_block, "number BIGINT")
+    with freeing_shuffles(rows.sparkSession):
+        _, last = materialize_measured(written, F.max("number"))
+    # Ranges need not come in the number that was asked for.
+    return replace(blocks, count=last + 1)
 
 
 def write_shards(rows: DataFrame, arrays_of: Callable[[pa.Table], Arrays], shard_components: int) -> Blocks:
