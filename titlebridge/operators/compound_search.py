@@ -48,16 +48,16 @@ def _match_kind(kind: str, clauses: DataFrame, index: Index, k: int | None) -> D
     return found.select(F.col("search_id").alias("clause"), "page_id", "score")
 
 
-def _match_clauses(clauses: DataFrame, index: Index, k: int | None = None) -> tuple[DataFrame, DataFrame]:
+def _match_clauses(clauses: DataFrame, index: Index, k: int | None = None) -> tuple[DataFrame, list[DataFrame]]:
     """The clauses with the key ``clause`` that equal ones share, and ``clause, page_id, score`` of their matches.
 
-    Those are all matches, or at least the ``k`` best of each clause.
+    Those come in a table for each kind. They are all matches, or at least the ``k`` best of each clause.
     """
     keyed = clauses.withColumn("clause", digest(*clauses.drop("search_id").columns))
     keyed, *counts = materialize_measured(keyed, *(F.count_if(F.col("kind") == kind) for kind in _MATCHERS))
     kinds = [kind for kind, count in zip(_MATCHERS, counts) if count] or ["weighted"]
     by_kind = concurrently(clauses.sparkSession, *(partial(_match_kind, kind, keyed, index, k) for kind in kinds))
-    return keyed, reduce(DataFrame.unionByName, by_kind)
+    return keyed, by_kind
 
 
 def _best_pages(matches: DataFrame, key: str, k: int) -> DataFrame:
@@ -66,8 +66,10 @@ def _best_pages(matches: DataFrame, key: str, k: int) -> DataFrame:
 
 def search_ranked(searches: DataFrame, index: Index, k: int = TOP_HITS) -> DataFrame:
     """``search_id, lang, hit_rank, page_id, title, score`` of the ``k`` best pages of searches with one clause each."""
-    keyed, matches = _match_clauses(searches.where(F.col("kind").isin(*TYPED_KINDS)), index, k)
-    hits = measure(keyed.select("clause", "lang").distinct().join(_best_pages(matches, "clause", k), "clause"))
+    keyed, by_kind = _match_clauses(searches.where(F.col("kind").isin(*TYPED_KINDS)), index, k)
+    # One plan for all kinds would keep the broadcasts of them all in memory at once.
+    ranked = reduce(DataFrame.unionByName, (materialize(_best_pages(matches, "clause", k)) for matches in by_kind))
+    hits = measure(keyed.select("clause", "lang").distinct().join(ranked, "clause"))
     titled = index.fetch(hits, index.documents, PAGE_KEY).select("clause", "hit_rank", "page_id", "title", "score")
     return keyed.select("search_id", "lang", "clause").join(titled, "clause").drop("clause")
 
@@ -77,8 +79,8 @@ def search_compound(clauses: DataFrame, index: Index, k: int = TOP_HITS) -> Data
 
     A page's score is the sum of its scores under the clauses. A clause of an unknown kind matches nothing.
     """
-    keyed, matches = _match_clauses(clauses, index)
-    matches = materialize(matches)
+    keyed, by_kind = _match_clauses(clauses, index)
+    matches = materialize(reduce(DataFrame.unionByName, by_kind))
 
     sized = keyed.join(splittable(matches.groupBy("clause").count()), "clause", "left")
     rarest_first = F.sort_array(F.collect_set(F.struct("count", "clause")))["clause"].alias("clauses")
