@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, lower, prose, split
 from tests.support import rows, sample_folder
-from titlebridge.llm import ngram_model, vocabulary
+from titlebridge.llm import ngram_model, parcels, vocabulary
 from titlebridge.llm.arrays import text_slices
 from titlebridge.llm.contexts import count_contexts
 from titlebridge.llm.ngram_model import DISCOUNT, LOG10_STEP, NgramModel
@@ -63,6 +63,14 @@ def test_scores_equal_those_of_plain_counting_however_the_model_is_sharded(
     assert found == [pytest.approx(row, rel=1e-6) for row in brute_force(order)]
 
 
+def test_scores_stay_the_same_among_more_shards_than_one_hop_reaches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parcels, "_FAN_OUT", 8)
+    monkeypatch.setattr(ngram_model, "shard_count", lambda *_: 11)
+    monkeypatch.setattr(vocabulary, "FREQUENT_WORDS", 500)
+    model = ngram_model.train(documents(spark, TRAINING), str(tmp_path / "model"))
+    assert rows(model.scores(documents(spark, SCORED))) == [pytest.approx(row, rel=1e-6) for row in brute_force(3)]
+
+
 def test_empty_tables_and_an_existing_folder(spark, tmp_path):
     model = ngram_model.train(documents(spark, []), str(tmp_path / "model"))
     assert rows(model.scores(documents(spark, [(1, "two words"), (2, None)]))) == [(1, 3, 0, 0, 0), (2, 1, 0, 0, 0)]
