@@ -8,6 +8,7 @@ import pytest
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import frame, rows
 from titlebridge.llm import toxicity
+from titlebridge.llm.arrays import sums_by_key
 from titlebridge.llm.toxicity import ToxicityModel
 
 # Made-up insults.
@@ -59,6 +60,20 @@ def test_ratios_equal_those_of_plain_counting(spark):
     assert dict(rows(found, "ngram", "ratio")) == pytest.approx(plain_ratios(labelled))
 
 
+def test_a_task_sends_its_sums_on_before_they_outgrow_their_bound(spark, monkeypatch):
+    def bounded_sums(keys, *values):
+        assert len(keys) < 3000
+        return sums_by_key(keys, *values)
+
+    labelled = [("".join(Random(seed).choices(ascii_lowercase, k=60)), seed % 2) for seed in range(60)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    for name, value in {"sums_by_key": bounded_sums, "_SLICE_BYTES": 100, "_HELD_SUMS": 1000}.items():
+        monkeypatch.setattr(toxicity, name, value)
+    found = toxicity.log_count_ratios(frame(session, "text STRING, label BIGINT", labelled).coalesce(1))
+    assert dict(rows(found, "ngram", "ratio")) == pytest.approx(plain_ratios(labelled))
+
+
 def test_scores_add_up_the_weights_of_a_texts_distinct_ngrams(spark, model):
     weights = Counter(dict(zip(model.ngrams.tolist(), model.weights.tolist())))
     docs = documents(spark, ODD_ROWS + [(number, text) for number, (text, _) in enumerate(LABELLED[:20])])
