@@ -122,7 +122,7 @@ def secret_spans():
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     for doc_id, text in TEXTS.items():
         spans = sorted(
-            (found.start(group), number, f"{kind}:{found.start(group)}:{found.end(group)}")
+            (found.start(), number, f"{kind}:{found.start()}:{found.end()}")
             for number, (kind, pattern, group, shortest) in enumerate(kinds)
             for found in re.finditer(pattern, text)
             if len(found[group]) >= shortest

@@ -69,7 +69,7 @@ def test_sources_weigh_five_two_one_by_code_point_with_null_last(spark, tmp_path
 def test_secrets_are_counted_and_listed_by_kind(spark, tmp_path):
     made_up_secret = "token=" + "a1" * 12
     found = rows(queries.secret_spans(spark, write_tables(tmp_path, documents=[(1, made_up_secret), (2, None)])))
-    listed = "assign:6:30,hex:6:30"
+    listed = "assign:0:30,hex:6:30"
     assert found[0][:5] == (1, 1, 0, 1, sha256(listed.encode()).hexdigest()) and found[0][5].startswith(listed)
     assert found[1] == (2, 0, 0, 0, sha256().hexdigest(), "")
 

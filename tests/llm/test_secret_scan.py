@@ -53,6 +53,13 @@ def test_patterns_count_code_points_and_drop_short_matches(spark):
     assert spans_in(spark, pattern_spans, list(cases)) == list(cases.values())
 
 
+def test_a_whole_match_begins_at_the_name_but_is_judged_by_its_value(spark):
+    untrained = secret_scan.train(frame(spark, LABELLED, []))
+    texts = [f'😀é API_Key" : \'{HEX}\'', "token=abc12 passwd:abc123"]
+    found = spans_in(spark, lambda text: untrained.spans(text, whole_matches=True), texts)
+    assert found == [[("assign", 3, 39), ("hex", 15, 39)], [("assign", 12, 25)]]
+
+
 def test_held_out_secrets_are_found_with_their_exact_bounds(spark, scanner, tmp_path):
     scanner.save(spark, str(tmp_path / "field.json"))
     texts, labels = zip(*map(example, range(1000, 1200)))
