@@ -84,3 +84,11 @@ def test_a_hot_key_is_shared_among_tasks_only_if_the_aggregate_is_splittable(cro
     totals = table.groupBy("key").count()
     assert largest_task_share(table.join(totals, "key")) > 0.33
     assert largest_task_share(table.join(splittable(totals), "key")) < 0.15
+
+
+def test_rows_too_many_to_broadcast_still_keep_most_of_a_table_out_of_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr("titlebridge.operators.joins.MAX_BROADCAST_BYTES", 20_000)
+    asked, table = measure(spark.range(0, 50_000, 50).withColumn("text", F.lit("x" * 50))), spark.range(50_000)
+    kept = set(rows(asked.narrow(table, ["id"])))
+    assert not asked.fits_broadcast() and set(rows(asked.rows, "id")) <= kept and len(kept) < 3000
+    assert asked.join(table.select(F.col("id").cast("int")), ["id"]).count() == 1000

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from titlebridge.functions.text import ACCENT_KEEPING_ANALYZER, COMBINED_ANALYZER, TITLE_ANALYZER, Analyzer
 from titlebridge.functions.titles import display_title
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
-from titlebridge.operators.joins import Measured
+from titlebridge.operators.joins import Measured, measure
 from titlebridge.operators.translations import translation_documents
 
 # Each term's postings are spread over this many join keys, so that a very common term is not one task's work.
 SHARDS = 32
 
+# A join makes use of those keys only for a term that may give more matches than this.
+MAX_MATCHES_PER_KEY = 1_000_000
+
 # The most terms that fit into MediaWiki's 255 bytes. A title with more is *long*, and its postings do not repeat it.
 MAX_WORDING_TERMS = 128
 
@@ -93,18 +96,27 @@ def in_long_titles(shards: str) -> Column:
     return F.shiftright(shards, SHARDS) != 0
 
 
-def join_postings(terms: Measured, index: Index) -> DataFrame:
-    """Join rows that hold a ``term`` and its ``shards`` from the vocabulary with that term's postings.
+def join_postings(terms: Measured, index: Index, *further_key: str) -> DataFrame:
+    """Join rows that hold a ``term`` and its ``df`` and ``shards`` from the vocabulary with that term's postings.
 
     Few rows are broadcast, and the postings stay where they are; for very few, only their own are read. Many are
-    shuffled to each shard of their term.
+    shuffled along with the postings that they ask for: once, or to each shard of a term that has very many matches.
     """
+    key = ["term", *index.scope, *further_key]
     if terms.fits_broadcast():
-        return index.fetch(terms, index.postings, ["term", *index.scope]).drop("shards")
-    every_shard = F.explode(F.sequence(F.lit(0), F.lit(2 * SHARDS - 1)))
-    sharded = terms.rows.withColumn("shard", every_shard).where(F.getbit("shards", F.col("shard")) == 1)
-    postings = index.postings.withColumn("shard", page_shard())
-    return sharded.hint("merge").join(postings, ["term", "shard", *index.scope]).drop("shard", "shards")
+        return index.fetch(terms, index.postings, key).drop("shards")
+    asked, postings = terms.rows, terms.screen(index.postings, key)
+    matches = asked.groupBy(F.xxhash64(*key).alias("crowded")).agg(F.sum("df").alias("matches"))
+    crowded = measure(matches.where(F.col("matches") > MAX_MATCHES_PER_KEY).select("crowded"))
+    if crowded.count:
+        marks = F.broadcast(crowded.rows) if crowded.fits_broadcast() else crowded.rows
+        asked, postings = (rows.join(marks, F.xxhash64(*key) == F.col("crowded"), "left") for rows in (asked, postings))
+        is_whole, every_shard = F.col("crowded").isNull(), F.sequence(F.lit(0), F.lit(2 * SHARDS - 1))
+        asked = asked.withColumn("shard", F.explode(F.when(is_whole, F.lit([0])).otherwise(every_shard)))
+        asked = asked.where(is_whole | (F.getbit("shards", F.col("shard")) == 1)).drop("crowded")
+        postings = postings.withColumn("shard", F.when(is_whole, 0).otherwise(page_shard())).drop("crowded")
+        key.append("shard")
+    return asked.hint("merge").join(postings, key).drop("shard", "shards")
 
 
 def _postings(texts: DataFrame) -> DataFrame:

@@ -103,7 +103,8 @@ def _anchored(probes: DataFrame) -> DataFrame:
     """Each probe with the first of its ``known`` terms as its ``term``, and the ``weights`` of them all."""
     rarest = F.col("known")[0]
     weights = F.map_from_arrays("known.term", "known.weight")
-    return probes.withColumns({"term": rarest["term"], "shards": rarest["shards"], "weights": weights}).drop("known")
+    anchor = {name: rarest[name] for name in ("term", "df", "shards")}
+    return probes.withColumns(anchor | {"weights": weights}).drop("known")
 
 
 def _probe(anchored: Measured, index: Index) -> DataFrame:
