@@ -26,3 +26,8 @@ def test_combined_postings_are_sorted_and_written_by_the_tasks_that_make_them(sp
     stored = new_store(spark, {COMBINED_INDEX.postings: postings}).read(COMBINED_INDEX.postings)
     files = [pq.read_table(file.removeprefix("file:"))["term"].to_pylist() for file in stored.inputFiles()]
     assert files == [sorted("0123456789" * 100)] * 3
+
+
+def test_written_tables_are_compressed_with_zstandard(spark):
+    [file] = materialize(spark.range(10, numPartitions=1)).inputFiles()
+    assert pq.read_metadata(file.removeprefix("file:")).row_group(0).column(0).compression == "ZSTD"
