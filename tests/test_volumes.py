@@ -31,3 +31,14 @@ def test_combined_postings_are_sorted_and_written_by_the_tasks_that_make_them(sp
 def test_written_tables_are_compressed_with_zstandard(spark):
     [file] = materialize(spark.range(10, numPartitions=1)).inputFiles()
     assert pq.read_metadata(file.removeprefix("file:")).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_only_clusters_with_a_conflict_are_grown_pass_by_pass(spark, monkeypatch):
+    grown, grow = set(), splitting._grow
+    monkeypatch.setattr(splitting, "_grow", lambda edges, own: grown.update(rows(own, "node")) or grow(edges, own))
+    titles = [("cs", "A", 0), ("cs", "B", 1), ("cs", "C", 2), ("sk", "A", 3), ("sk", "B", 4)]
+    nodes = frame(spark, "lang STRING, title STRING, node BIGINT", titles)
+    edges = frame(spark, "src BIGINT, dst BIGINT, links BIGINT", [(0, 3, 1), (1, 4, 2), (2, 4, 1)])
+    labels = dict(rows(splitting.split_concepts(TitleGraph(nodes, edges, 5))))
+    assert labels[0] == labels[3] and labels[1] == labels[4] and len(set(labels.values())) == 3
+    assert grown == {(1,), (2,), (4,)}

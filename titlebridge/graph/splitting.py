@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from titlebridge.graph.components import connected_components, relabel
 from titlebridge.graph.titles import TitleGraph, with_node_numbers
-from titlebridge.operators.joins import splittable
+from titlebridge.operators.joins import measure, sift, splittable
 from titlebridge.scratch import materialize, materialize_counted
 
 # How many min-hashes estimate the share of neighbours that two groups have in common.
@@ -86,8 +86,8 @@ def _merged(groups: DataFrame, preferred: DataFrame, merges: DataFrame) -> DataF
 def _grow(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """Merge groups, each labelled with one of its nodes, until no two neighbours can merge.
 
-    A group that can merge with no neighbour never will, and is set aside. So a cluster without conflicts leaves after
-    its first few passes. A group is one row, as it has at most one member for each language.
+    A group that can merge with no neighbour never will, and is set aside. A group is one row, as it has at most one
+    member for each language.
     """
     members = F.collect_list(F.struct("node", "lang", "lot")).alias("members")
     growing, labels, closed = materialize(groups.groupBy("label").agg(members)), groups.select("node", "label"), []
@@ -146,21 +146,36 @@ def _connected_pieces(edges: DataFrame, groups: DataFrame) -> DataFrame:
     return _with_labels(groups.withColumn("label", F.col("node")), pieces)
 
 
-def split_concepts(graph: TitleGraph) -> DataFrame:
-    """``node, label`` for all nodes; those with one label are connected and all differ in language."""
-    alone = graph.nodes.select("node", "lang", F.xxhash64("lang", "title").alias("lot"), F.col("node").alias("label"))
-    grown = _grow(graph.edges, alone)
+def _split(edges: DataFrame, titles: DataFrame) -> DataFrame:
+    """``node, label`` for the ``node, lang, lot`` of some whole clusters."""
+    grown = _grow(edges, titles.withColumn("label", F.col("node")))
     # Only the groups at either end of a cut link can gain by a move.
-    cut = relabel(graph.edges, grown.select("node", "label")).where(F.col("src") != F.col("dst"))
+    cut = relabel(edges, grown.select("node", "label")).where(F.col("src") != F.col("dst"))
     groups = materialize(grown.join(cut.select(F.explode(F.array("src", "dst")).alias("label")).distinct(), "label"))
     settled = grown.join(groups, "node", "left_anti")
-    edges = materialize(graph.edges.join(groups.select(F.col("node").alias("src")), "src", "left_semi"))
+    edges = materialize(edges.join(groups.select(F.col("node").alias("src")), "src", "left_semi"))
     while exchanged := _exchange(edges, groups):
         # A move can leave a group in pieces, or free the way for a merge.
         groups = _grow(edges, _connected_pieces(edges, exchanged))
     return settled.unionByName(groups).select("node", "label")
 
 
+def split_concepts(graph: TitleGraph) -> DataFrame:
+    """``node, label`` for all nodes; those with one label are connected and all differ in language.
+
+    A cluster that has no language twice would grow into one group, so it becomes that at once and takes no pass.
+    """
+    titles = graph.nodes.select("node", "lang", F.xxhash64("lang", "title").alias("lot"))
+    clustered = titles.join(connected_components(graph.edges), "node", "left")
+    clustered = materialize(clustered.select(*titles.columns, F.coalesce("component", "node").alias("label")))
+    repeated = clustered.groupBy("label", "lang").count().where(F.col("count") > 1)
+    conflicts = materialize(repeated.select("label").distinct())
+    contested = measure(clustered.join(conflicts, "label", "left_semi").select(*titles.columns))
+    edges = contested.matching(graph.edges.withColumn("node", F.col("src")), ["node"]).drop("node")
+    sound = clustered.join(conflicts, "label", "left_anti").select("node", "label")
+    return materialize(sound.union(_split(materialize(edges), contested.rows)))
+
+
 def _first_of_group(groups: DataFrame) -> DataFrame:
     firsts = groups.groupBy("label").agg(F.min("node").alias("first"), F.count("*").alias("group_size"))
     return groups.join(firsts, "label").select("node", "first", "group_size")
