@@ -42,3 +42,17 @@ def test_only_clusters_with_a_conflict_are_grown_pass_by_pass(spark, monkeypatch
     labels = dict(rows(splitting.split_concepts(TitleGraph(nodes, edges, 5))))
     assert labels[0] == labels[3] and labels[1] == labels[4] and len(set(labels.values())) == 3
     assert grown == {(1,), (2,), (4,)}
+
+
+def test_only_the_titles_that_a_cut_concerns_are_joined_to_name_it(spark, monkeypatch):
+    joined, numbered = [], splitting.with_node_numbers
+    monkeypatch.setattr(splitting, "with_node_numbers", lambda links, own: joined.append(own) or numbered(links, own))
+    titles = [("cs", "A", 0), ("cs", "B", 1), ("cs", "C", 2), ("sk", "A", 3), ("sk", "B", 4)]
+    nodes = frame(spark, "lang STRING, title STRING, node BIGINT", titles)
+    edges = frame(spark, "src BIGINT, dst BIGINT, links BIGINT", [(0, 3, 1), (1, 4, 1), (2, 4, 1)])
+    groups = frame(spark, "node BIGINT, label BIGINT", list(enumerate([0, 1, 2, 0, 1])))
+    links = frame(spark, "page_id INT, source_title STRING, target_title STRING", list(zip(range(3), "ABC", "ABB")))
+    links = links.selectExpr("*", "'cs' AS source_lang", "'sk' AS target_lang", "target_title AS target_key")
+    cut = splitting.cut_links(TitleGraph(nodes, edges, 5), links, groups)
+    assert rows(cut) == [("cs", 2, "sk", "C", "B", "cs", "C", "cs", "B")]
+    assert rows(joined[0], "node") == [(1,), (2,), (4,)]

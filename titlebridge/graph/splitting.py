@@ -189,12 +189,15 @@ def group_members(graph: TitleGraph, groups: DataFrame) -> DataFrame:
 
 def cut_links(graph: TitleGraph, links: DataFrame, groups: DataFrame) -> DataFrame:
     """The graph's ``links`` that run between two ``groups``, each group named by its smallest title."""
-    firsts = _first_of_group(groups).drop("group_size")
+    firsts = materialize(_first_of_group(groups).drop("group_size"))
     cut = graph.edges.join(firsts.toDF("src", "source_group"), "src").join(firsts.toDF("dst", "target_group"), "dst")
-    cut = cut.where(F.col("source_group") != F.col("target_group"))
-    names = []
+    cut = materialize(cut.where(F.col("source_group") != F.col("target_group")).drop("links"))
+    # Few links are cut, so only the titles and links that those concern are shuffled to name them.
+    concerned = measure(cut.select(F.explode(F.array(*cut.columns)).alias("node")).distinct())
+    nodes, names = measure(concerned.matching(graph.nodes, ["node"]).select(*graph.nodes.columns)), []
     for group in ("source_group", "target_group"):
         names += [f"{group}_lang", f"{group}_title"]
-        cut = cut.join(graph.named(group, *names[-2:]), group)
-    listed = with_node_numbers(links, graph.nodes).join(cut, ["src", "dst"])
+        cut = cut.join(nodes.rows.toDF(*names[-2:], group), group)
+    links, _ = sift(links, nodes.rows.select("lang", "title").toDF("target_lang", "target_key"), nodes.count)
+    listed = with_node_numbers(links, nodes.rows).join(cut, ["src", "dst"])
     return listed.select("source_lang", "page_id", "target_lang", "source_title", "target_title", *names)
