@@ -56,3 +56,9 @@ def test_only_the_titles_that_a_cut_concerns_are_joined_to_name_it(spark, monkey
     cut = splitting.cut_links(TitleGraph(nodes, edges, 5), links, groups)
     assert rows(cut) == [("cs", 2, "sk", "C", "B", "cs", "C", "cs", "B")]
     assert rows(joined[0], "node") == [(1,), (2,), (4,)]
+
+
+def test_a_table_is_not_shuffled_to_look_up_measured_keys(crowded_spark):
+    table = Table("numbers", "id BIGINT", key=("id",))
+    found = new_store(crowded_spark, {table: crowded_spark.range(100)}).lookup(table, measure(crowded_spark.range(2)))
+    assert not shuffles(found) and rows(found) == [(0,), (1,)]

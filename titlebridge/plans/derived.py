@@ -6,6 +6,7 @@ healed, and a second run changes nothing.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from titlebridge.functions.text import TITLE_ANALYZER, Analyzer
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs, into_languages
 from titlebridge.operators import changes, indexing
 from titlebridge.operators.indexing import ACCENTED_TRANSLATION_FIELDS, COMBINED_FIELDS, Index
+from titlebridge.operators.joins import measure
 from titlebridge.operators.translations import translation_documents
 from titlebridge.operators.unicode_forms import PLAIN_TITLE_ANALYZER
 from titlebridge.plans.indexes import chosen_languages, open_title_index
@@ -136,10 +138,11 @@ def refresh_derived(
 
     def read(table: Table, wikis: Langs) -> DataFrame:
         wiki, page_id, *_ = table.key
-        rows = store.read(table) if edited is None else store.lookup(table, edited.toDF(wiki, page_id))
+        rows = store.lookup(table, replace(pages, rows=pages.rows.toDF(wiki, page_id))) if pages else store.read(table)
         return rows.where(F.col(wiki).isin(*wikis))
 
     with store.transaction():
         held = [table for table in tables if store.holds(table)]
+        pages = measure(edited.distinct()) if held and edited is not None else None
         refreshes = [partial(_REFRESHES[table], store, read, main_langs) for table in held]
         return dict(zip(held, concurrently(store.spark, *refreshes)))
