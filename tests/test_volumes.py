@@ -62,3 +62,15 @@ def test_a_table_is_not_shuffled_to_look_up_measured_keys(crowded_spark):
     table = Table("numbers", "id BIGINT", key=("id",))
     found = new_store(crowded_spark, {table: crowded_spark.range(100)}).lookup(table, measure(crowded_spark.range(2)))
     assert not shuffles(found) and rows(found) == [(0,), (1,)]
+
+
+def test_most_rows_pass_by_updates_that_are_too_large_to_broadcast(crowded_spark):
+    table, numbers = Table("numbers", "id BIGINT, value INT", key=("id",)), crowded_spark.range(20_000)
+    store = new_store(crowded_spark, {table: numbers.selectExpr("id", "0 AS value")})
+    with store.transaction():
+        store.add(table, numbers.where("id % 100 = 0").selectExpr("id", "1 AS value"))
+    merged = store.read(table)
+    assert sorted(merged.collect()) == [(number, int(number % 100 == 0)) for number in range(20_000)]
+    leaves = merged._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    stages = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "ShuffleQueryStage"]
+    assert 0 < sum(stage.shuffle().metrics().apply("shuffleRecordsWritten").value() for stage in stages) < 3000
