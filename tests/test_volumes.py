@@ -74,3 +74,8 @@ def test_most_rows_pass_by_updates_that_are_too_large_to_broadcast(crowded_spark
     leaves = merged._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
     stages = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "ShuffleQueryStage"]
     assert 0 < sum(stage.shuffle().metrics().apply("shuffleRecordsWritten").value() for stage in stages) < 3000
+
+
+def test_pages_and_links_are_shuffled_once_to_be_analysed(crowded_spark, odd_folder, monkeypatch):
+    monkeypatch.setattr("titlebridge.sources.inputs._BYTES_WORTH_A_SHUFFLE", 0)
+    assert len(shuffles(analysed_translations(Inputs(crowded_spark, odd_folder)))) == 2
