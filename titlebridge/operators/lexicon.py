@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from titlebridge.languages import PAIR
 from titlebridge.operators.joins import splittable
 from titlebridge.operators.ranking import best
-from titlebridge.scratch import materialize
+from titlebridge.scratch import materialize, materialize_counted
 
 SOURCE_TERM = [*PAIR, "source_term"]
 TERM_PAIR = [*PAIR, "source_term", "target_term"]
 
+# The most cells of one source term that are sent to a single task.
+MAX_WINDOW_CELLS = 500_000
+
 
 def _wordings(documents: DataFrame) -> DataFrame:
     """The distinct term sets of the documents, how many ``copies`` share them, and one of those as their id."""
@@ -51,22 +54,39 @@ def term_lexicon(documents: DataFrame, min_together: int = 3) -> DataFrame:
     return best(term_associations(documents, min_together), SOURCE_TERM, [F.desc("dice"), "target_term"])
 
 
+def _by_windows(cells: DataFrame) -> DataFrame:
+    """Add each cell's ``probability``: the ``share`` of all cells of its term pair over that of its source term's."""
+    credit, total = (F.sum("share").over(Window.partitionBy(*key)) for key in (TERM_PAIR, SOURCE_TERM))
+    return cells.repartition(*SOURCE_TERM).withColumn("probability", credit / total)
+
+
+def _by_joins(cells: DataFrame) -> DataFrame:
+    """The same for source terms that have too many cells for one task."""
+    credited = materialize(cells.groupBy(*TERM_PAIR).agg(F.sum("share").alias("credit")))
+    totals = credited.groupBy(*SOURCE_TERM).agg(F.sum("credit").alias("total"))
+    probability = (F.col("credit") / F.col("total")).alias("probability")
+    return cells.join(credited.join(splittable(totals), SOURCE_TERM).select(*TERM_PAIR, probability), TERM_PAIR)
+
+
 def word_alignment(documents: DataFrame, iterations: int = 5) -> DataFrame:
     """The ``probability`` that a source term is translated by a target term, by expectation maximisation.
 
-    This is Model 1 of Brown et al. (1993) without the empty word. The only window covers the terms of a single
-    title; totals per source term, which can be very common, are aggregated and joined back.
+    This is Model 1 of Brown et al. (1993) without the empty word. A cell is one pair of terms in one document. In each
+    iteration it is shuffled twice: to its rivals within the title, and to the other cells of its source term. Only
+    for very common source terms are the totals aggregated and joined back.
     """
-    cells = materialize(_term_pairs(_wordings(documents)))
-    rivals = Window.partitionBy("page_id", "target_term", *PAIR)
-    weighted = cells.withColumn("probability", F.lit(1.0))
-    model = weighted.select(*TERM_PAIR, "probability").distinct()
+    wordings = materialize(_wordings(documents))
+    by_source = wordings.withColumn("source_term", F.explode("source_terms")).groupBy(*SOURCE_TERM)
+    sizes = by_source.agg((F.sum(F.size("target_terms")) > MAX_WINDOW_CELLS).alias("common"))
+    common, common_terms = materialize_counted(sizes.where("common"))
+    cells = _term_pairs(wordings).join(common, SOURCE_TERM, "left").withColumn("probability", F.lit(1.0))
+    rivals, is_common = Window.partitionBy("page_id", "target_term", *PAIR), F.col("common").isNotNull()
+    share = F.col("copies") * F.col("probability") / F.sum("probability").over(rivals)
     for _ in range(iterations):
-        share = F.col("copies") * F.col("probability") / F.sum("probability").over(rivals)
-        shares = weighted.withColumn("share", share).groupBy(*TERM_PAIR)
-        credited = materialize(shares.agg(F.sum("share").alias("credit")))
-        totals = credited.groupBy(*SOURCE_TERM).agg(F.sum("credit").alias("total"))
-        probability = F.col("credit") / F.col("total")
-        model = credited.join(splittable(totals), SOURCE_TERM).select(*TERM_PAIR, probability.alias("probability"))
-        weighted = cells.join(model, TERM_PAIR)
-    return model
+        shares = cells.withColumn("share", share).drop("probability")
+        if common_terms:
+            shares = materialize(shares)
+            cells = _by_windows(shares.where(~is_common)).unionByName(_by_joins(shares.where(is_common)))
+        else:
+            cells = _by_windows(shares)
+    return cells.groupBy(*TERM_PAIR).agg(F.max("probability").alias("probability"))
