@@ -32,3 +32,12 @@ def test_common_and_rare_source_terms_are_aligned_alike(spark, monkeypatch):
         model = {pair: credit / totals[pair[0]] for pair, credit in credits.items()}
     found = rows(lexicon.word_alignment(documents(spark, titles), 2), "source_term", "target_term", "probability")
     assert len(found) == len(model) and {row[:2]: row[2] for row in found} == pytest.approx(model)
+
+
+def test_terms_too_rare_for_an_entry_are_not_paired(spark, monkeypatch):
+    paired, screen = [], joins.Measured.screen
+    monkeypatch.setattr(joins.Measured, "screen", lambda *given: paired.append(screen(*given)) or paired[-1])
+    titles = [(["list", f"s{page}"], ["zoznam", f"t{page}"]) for page in range(200)] + [(["list"], ["hárok"])] * 3
+    found = rows(lexicon.term_associations(documents(spark, titles), 3), "target_term", "together", "dice")
+    assert found == [("hárok", 3, 6 / 206), ("zoznam", 200, 400 / 403)]
+    assert paired[-1].count() < 250

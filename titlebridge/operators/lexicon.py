@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlebridge.languages import PAIR
-from titlebridge.operators.joins import splittable
+from titlebridge.operators.joins import measure, splittable
 from titlebridge.operators.ranking import best
 from titlebridge.scratch import materialize, materialize_counted
 
@@ -18,6 +18,8 @@ TERM_PAIR = [*PAIR, "source_term", "target_term"]
 # The most cells of one source term that are sent to a single task.
 MAX_WINDOW_CELLS = 500_000
 
+_SIDES = {"source": "original_title_terms", "target": "translated_terms"}
+
 
 def _wordings(documents: DataFrame) -> DataFrame:
     """The distinct term sets of the documents, how many ``copies`` share them, and one of those as their id."""
@@ -37,14 +39,19 @@ def _term_pairs(wordings: DataFrame) -> DataFrame:
 
 def term_associations(documents: DataFrame, min_together: int) -> DataFrame:
     """Source and target terms that are ``together`` in enough documents, with their ``dice`` coefficient."""
-    wordings = materialize(_wordings(documents))
-    candidates = _term_pairs(wordings).groupBy(*TERM_PAIR).agg(F.sum("copies").alias("together"))
-    candidates = candidates.where(F.col("together") >= min_together)
-    for side in ("source", "target"):
+    sides = {side: F.array_distinct(terms).alias(f"{side}_terms") for side, terms in _SIDES.items()}
+    wordings = materialize(documents.select(*PAIR, *sides.values()))
+    pairs, frequent = wordings, {}
+    for side in sides:
         term = [*PAIR, f"{side}_term"]
         holders = wordings.withColumn(f"{side}_term", F.explode(f"{side}_terms")).groupBy(*term)
-        frequencies = holders.agg(F.sum("copies").alias(f"{side}_df"))
-        candidates = candidates.join(splittable(frequencies.where(F.col(f"{side}_df") >= min_together)), term)
+        frequencies = holders.agg(F.count("*").alias(f"{side}_df"))
+        frequent[side] = measure(frequencies.where(F.col(f"{side}_df") >= min_together))
+        # No pair is in more documents than either of its terms, so most need not be counted.
+        pairs = frequent[side].screen(pairs.withColumn(f"{side}_term", F.explode(f"{side}_terms")), term)
+    candidates = pairs.groupBy(*TERM_PAIR).agg(F.count("*").alias("together")).where(F.col("together") >= min_together)
+    for side, terms in frequent.items():
+        candidates = candidates.join(terms.rows, [*PAIR, f"{side}_term"])
     dice = 2 * F.col("together") / (F.col("source_df") + F.col("target_df"))
     return candidates.select(*TERM_PAIR, "together", dice.alias("dice"))
 
