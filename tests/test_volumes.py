@@ -79,3 +79,12 @@ def test_most_rows_pass_by_updates_that_are_too_large_to_broadcast(crowded_spark
 def test_pages_and_links_are_shuffled_once_to_be_analysed(crowded_spark, odd_folder, monkeypatch):
     monkeypatch.setattr("titlebridge.sources.inputs._BYTES_WORTH_A_SHUFFLE", 0)
     assert len(shuffles(analysed_translations(Inputs(crowded_spark, odd_folder)))) == 2
+
+
+def test_the_tasks_that_parse_a_dump_grow_in_number_with_its_size(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(dump_folder, "_PARSED_BYTES_PER_TASK", 1000)
+    text = "".join(f"INSERT INTO `langlinks` VALUES ({page},'en','Title');\n" for page in range(600))
+    (tmp_path / "cswiki-latest-langlinks.sql").write_text(text)
+    [file] = dump_folder.list_dump_folder(spark, str(tmp_path))
+    sizes = rows(ingest._lines_of(store, [file], file.table).selectExpr("spark_partition_id() AS task"))
+    assert len(sizes) == 600 and max(map(sizes.count, sizes)) < 50

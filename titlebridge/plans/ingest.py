@@ -15,7 +15,8 @@ from titlebridge.plans.derived import FROM_LINKS, FROM_PAGES, refresh_derived
 from titlebridge.plans.indexes import build_title_index, build_translation_index
 from titlebridge.plans.manifest import record_pairs, update_manifest
 from titlebridge.scratch import concurrently, materialize
-from titlebridge.sources.dump_folder import DumpFile, list_dump_folder, read_dump_lines
+from titlebridge.session import cores
+from titlebridge.sources.dump_folder import DumpFile, list_dump_folder, parsing_tasks, read_dump_lines
 from titlebridge.sources.outputs import publish
 from titlebridge.sources.store import Store, Table
 from titlebridge.sources.tables import COMBINED_INDEX, DUMP_LEDGER, LINKS, LINKS_BY_PAIR, MANIFEST, PAGES, TITLE_INDEX
@@ -38,7 +39,9 @@ def load_links(store: Store, lines: DataFrame, layout: Table = LINKS_BY_PAIR) ->
 
 
 def _lines_of(store: Store, files: Sequence[DumpFile], table: str) -> DataFrame:
-    return read_dump_lines(store.spark, [file for file in files if file.table == table])
+    files = [file for file in files if file.table == table]
+    lines, tasks = read_dump_lines(store.spark, files), parsing_tasks(store.spark, files)
+    return lines.repartition(max(tasks, cores(store.spark)), "line_no") if tasks > 1 else lines
 
 
 def load_dumps(

@@ -22,6 +22,10 @@ _SPLIT_PREFIX = "file_name="
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _LINES = "file_name STRING, line_no STRUCT<part: STRING, offset: BIGINT, serial: BIGINT>, line_bytes BINARY"
 
+# As rows that know their position, the tuples of a line take about ten times its bytes.
+_PARSED_BYTES_PER_TASK = 8 * 1024 * 1024
+_GZIP_RATIO = 4
+
 
 @dataclass(frozen=True)
 class DumpFile:
@@ -76,6 +80,13 @@ def read_dump_lines(spark: SparkSession, files: Sequence[DumpFile]) -> DataFrame
     return reduce(DataFrame.unionByName, scans) if scans else literal_table(spark, [], _LINES)
 
 
+def parsing_tasks(spark: SparkSession, files: Sequence[DumpFile]) -> int:
+    """How many tasks should share the lines of ``files``, so that none holds too many of their tuples."""
+    sizes = (Files(spark).size(file.entry.path) if file.entry.is_folder else file.entry.size for file in files)
+    unpacked = sum(size * (_GZIP_RATIO if file.name.endswith(".gz") else 1) for file, size in zip(files, sizes))
+    return unpacked // _PARSED_BYTES_PER_TASK + 1
+
+
 def _scan(spark: SparkSession, paths: list[str], file_name: Column, schema: str = "value STRING") -> DataFrame:
     reader = spark.read.schema(schema).option("basePath", paths[0].rsplit("/", 1)[0])
     lines = reader.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths], lineSep="\n")
