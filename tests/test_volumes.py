@@ -28,6 +28,12 @@ def test_combined_postings_are_sorted_and_written_by_the_tasks_that_make_them(sp
     assert files == [sorted("0123456789" * 100)] * 3
 
 
+def test_the_variants_of_a_term_are_made_distinct_without_being_shuffled(spark):
+    table = deletion_table(frame(spark, "lang STRING, term STRING", [("cs", "aab"), ("cs", "b")]))
+    assert not any("variant" in line for line in shuffles(table))
+    assert rows(table.groupBy("term").count()) == [("aab", 5), ("b", 2)]
+
+
 def test_written_tables_are_compressed_with_zstandard(spark):
     [file] = materialize(spark.range(10, numPartitions=1)).inputFiles()
     assert pq.read_metadata(file.removeprefix("file:")).row_group(0).column(0).compression == "ZSTD"

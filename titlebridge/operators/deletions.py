@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from titlebridge.operators.fuzzy_join import MAX_EDITS, fuzzy_join
 from titlebridge.operators.joins import measure
+from titlebridge.session import spread
 
 LONGEST_LISTED_TERM = 24
 
@@ -31,7 +32,8 @@ def _with_variants(rows: DataFrame, lang: str, text: str, longest: int) -> DataF
 
 def deletion_table(vocabulary: DataFrame) -> DataFrame:
     """``lang, term, length, variant`` for the terms of a vocabulary; a long term has the variant 0."""
-    terms = vocabulary.select("lang", "term", F.length("term").alias("length"))
+    # With the terms dealt out first, their repeated variants are dropped without a shuffle of all variants.
+    terms = spread(vocabulary.select("lang", "term", F.length("term").alias("length")), "term")
     return _with_variants(terms, "lang", "term", LONGEST_LISTED_TERM).fillna(0, ["variant"]).distinct()
 
 
