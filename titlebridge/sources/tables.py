@@ -199,9 +199,9 @@ def _translation_index(name: str) -> IndexTables:
         sort_by=("term", "page_id"),
         key=("title_field", "term", *schemas.LINK_KEY),
         live="tf IS NOT NULL",
-        # Shuffling these would cost more than all the rest of the index.
-        rebalance=False,
         clustered=True,
+        # Dealing these out by range would be the largest shuffle of the index.
+        overlapping=True,
     )
     languages = Table(f"{name}/languages", "source_langs ARRAY<STRING>, target_langs ARRAY<STRING>", file_format="json")
     return IndexTables(documents, postings, *_statistics_tables(name, "title_field"), languages)
