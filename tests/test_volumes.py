@@ -70,9 +70,11 @@ def test_a_table_is_not_shuffled_to_look_up_measured_keys(crowded_spark):
     assert not shuffles(found) and rows(found) == [(0,), (1,)]
 
 
-def test_most_rows_pass_by_updates_that_are_too_large_to_broadcast(crowded_spark):
-    table, numbers = Table("numbers", "id BIGINT, value INT", key=("id",)), crowded_spark.range(20_000)
-    store = new_store(crowded_spark, {table: numbers.selectExpr("id", "0 AS value")})
+def test_most_rows_pass_by_updates_that_are_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 1)
+    table, numbers = Table("numbers", "id BIGINT, value INT", key=("id",)), session.range(20_000)
+    store = new_store(session, {table: numbers.selectExpr("id", "0 AS value")})
     with store.transaction():
         store.add(table, numbers.where("id % 100 = 0").selectExpr("id", "1 AS value"))
     merged = store.read(table)
