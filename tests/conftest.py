@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_wiki import odd_tables
-from tests.support import write_inputs
+from tests.support import shuffled_rows, write_inputs
 from titlebridge.session import configure, local_session
 from titlebridge.sources.store import Store
 
@@ -34,6 +35,19 @@ def odd_folder(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
 
 
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The number of rows in each shuffle of the tables that are written during a test."""
+    sizes, save = [], DataFrameWriter.save
+
+    def counted(writer, *arguments):
+        sizes.extend(shuffled_rows(writer._df))
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", counted)
+    return sizes
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")

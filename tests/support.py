@@ -101,6 +101,24 @@ def largest_task_share(result: DataFrame) -> float:
     return max(Counter(tasks).values()) / len(tasks)
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Compute a result, and tell how many rows each of its shuffles took."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    sizes, steps = [], [execution.executedPlan()]
+    while steps:
+        step = steps.pop()
+        name, children = step.nodeName(), step.children()
+        steps += map(children.apply, range(children.size()))
+        if name == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            steps.append(step.plan())
+        elif name == "Exchange":
+            sizes.append(step.metrics().apply("shuffleRecordsWritten").value())
+    return sizes
+
+
 def _same(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-12)

@@ -30,10 +30,10 @@ def _with_variants(rows: DataFrame, lang: str, text: str, longest: int) -> DataF
     return variants.select(*rows.columns, F.when(rest.isNotNull(), F.xxhash64(lang, rest)).alias("variant"))
 
 
-def deletion_table(vocabulary: DataFrame) -> DataFrame:
+def deletion_table(vocabulary: DataFrame, tasks: int | None = None) -> DataFrame:
     """``lang, term, length, variant`` for the terms of a vocabulary; a long term has the variant 0."""
     # With the terms dealt out first, their repeated variants are dropped without a shuffle of all variants.
-    terms = spread(vocabulary.select("lang", "term", F.length("term").alias("length")), "term")
+    terms = spread(vocabulary.select("lang", "term", F.length("term").alias("length")), "term", tasks=tasks)
     return _with_variants(terms, "lang", "term", LONGEST_LISTED_TERM).fillna(0, ["variant"]).distinct()
 
 

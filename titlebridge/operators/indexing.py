@@ -48,6 +48,7 @@ class Index:
         generations: in how many batches the documents were numbered. Ids settle ties only within one of them.
         deletions, rotations, champions: optional tables that speed up spelling suggestions, wildcards and broad ranked
             searches; see the modules ``deletions``, ``permuterm`` and ``champions``.
+        unmerged: by name, the stored ``deletions`` and ``rotations`` without their updates merged in.
     """
 
     documents: DataFrame
@@ -61,12 +62,20 @@ class Index:
     deletions: DataFrame | None = None
     rotations: DataFrame | None = None
     champions: DataFrame | None = None
+    unmerged: Mapping[str, DataFrame] | None = None
 
     @property
     def collection(self) -> str:
         """The column by which ``vocabulary`` and ``corpus`` are kept."""
         return self.scope[0]
 
+    def dictionary(self, name: str) -> DataFrame:
+        """``deletions`` or ``rotations`` as a plain scan, which may repeat rows and list terms that have vanished.
+
+        Looking the terms found up in the vocabulary is far cheaper than merging the updates of the whole table.
+        """
+        return (self.unmerged or {}).get(name, getattr(self, name))
+
     def narrowed(self, **conditions: Column) -> "Index":
         """The index with the named tables filtered, so that scans can skip the rest."""
         return replace(self, **{table: getattr(self, table).where(keep) for table, keep in conditions.items()})

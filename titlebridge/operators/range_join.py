@@ -3,6 +3,7 @@
 Think of the values as a trie. A value inside a range follows one of the two bounds for a while and then
 branches off between them, and from there its whole subtree is inside. So a range only has to look at the
 branches along its two bounds, and the work grows with the result instead of with ranges times values.
+The other branches are screened out before any shuffle.
 """
 
 from collections.abc import Sequence
@@ -10,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from titlebridge.operators.joins import measure
+
 
 def _depths(length: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), length))
@@ -28,7 +31,7 @@ def range_join(ranges: DataFrame, values: DataFrame, scope: Sequence[str], value
     edge = ["branch", "stem", *scope]
 
     bounds_have_parted = (F.left(low, depth + 1) != F.left(high, depth + 1)) | (depth == F.length(low))
-    stems = (
+    stems = measure(
         ranges.where(low <= high)
         .withColumn("depth", _depths(F.greatest(F.length(low), F.length(high))))
         .where(bounds_have_parted)
@@ -38,5 +41,6 @@ def range_join(ranges: DataFrame, values: DataFrame, scope: Sequence[str], value
     )
     off_the_bounds = ~low.startswith(branch) & ~high.startswith(branch)
     inside = branch.between(low, high) & (off_the_bounds | (branch == F.col("stem")))
-    covered = stems.join(steps.select(*edge).distinct().hint("merge"), ["stem", *scope]).where(inside)
-    return covered.join(steps.hint("merge"), edge).drop("stem", "branch")
+    branches = stems.screen(steps.select(*edge), ["stem", *scope]).distinct()
+    covered = measure(stems.rows.join(branches.hint("merge"), ["stem", *scope]).where(inside))
+    return covered.rows.join(covered.screen(steps, edge).hint("merge"), edge).drop("stem", "branch")

@@ -33,7 +33,7 @@ def suggest_spellings(requests: DataFrame, index: Index) -> DataFrame:
     if index.deletions is None:
         close = fuzzy_join(unknown, words, ["source_lang"])
     else:
-        close = measure(close_terms(unknown, index.deletions)).join(words, ["word", "source_lang"])
+        close = measure(close_terms(unknown, index.dictionary("deletions"))).join(words, ["word", "source_lang"])
     corrections = best(close, term, ["distance", F.desc("cf"), "word"])
 
     in_order = F.sort_array(F.collect_list(F.struct("place", F.coalesce("word", "text").alias("term"))))

@@ -35,7 +35,10 @@ def search_phrases(searches: DataFrame, index: Index) -> DataFrame:
 
 def _fitting_terms(patterns: DataFrame, index: Index) -> DataFrame:
     """The vocabulary rows that fit each distinct pattern. An index that stores no rotations has them derived."""
-    rotations = materialize(permuterm.rotation_table(index.vocabulary)) if index.rotations is None else index.rotations
+    if index.rotations is None:
+        rotations = materialize(permuterm.rotation_table(index.vocabulary))
+    else:
+        rotations = index.dictionary("rotations")
     fitting = measure(permuterm.fitting_terms(patterns, rotations))
     return index.fetch(fitting, index.vocabulary, ["term", "lang"]).select("lang", "pattern", "term", "df", "shards")
 

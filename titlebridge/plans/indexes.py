@@ -27,7 +27,9 @@ def open_index(store: Store, tables: IndexTables, scope: Sequence[str], **detail
 def open_title_index(store: Store) -> Index:
     """The stored title index with its search aids. Filtering it by ``lang`` reads only that language's files."""
     aids = {name: store.read(aid) for name, aid in SEARCH_AIDS.items() if store.holds(aid)}
-    return open_index(store, TITLE_INDEX, TITLE_SCOPE, **aids)
+    dictionaries = {name: SEARCH_AIDS[name] for name in ("deletions", "rotations") if name in aids}
+    unmerged = {name: store.unmerged(table).where(table.live) for name, table in dictionaries.items()}
+    return open_index(store, TITLE_INDEX, TITLE_SCOPE, **aids, unmerged=unmerged)
 
 
 def open_plain_title_index(store: Store) -> Index:

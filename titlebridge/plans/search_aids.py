@@ -6,6 +6,7 @@ Once a store holds one, every rebuild and refresh of the title index keeps it cu
 from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +16,43 @@ from titlebridge.operators.deletions import deletion_table
 from titlebridge.operators.indexing import Index
 from titlebridge.operators.joins import measure
 from titlebridge.operators.permuterm import rotation_table
-from titlebridge.scratch import concurrently, materialize
+from titlebridge.scratch import concurrently, materialize_counted
 from titlebridge.session import spread
 from titlebridge.sources.store import Store, Table
 from titlebridge.sources.tables import CHAMPION_LISTS, DELETIONS, ROTATIONS
 
 _TERM = ["term", "lang"]
 
+# A term gives dozens of dictionary rows. Those of so many terms are still sorted in a task's memory.
+_TERMS_PER_FILE = 50_000
+
+
+def _rotation_table(vocabulary: DataFrame, tasks: int | None) -> DataFrame:
+    return rotation_table(spread(vocabulary, "term", tasks=tasks))
+
+
 # The aids in which each term's rows follow from its spelling alone.
-_DICTIONARIES = {DELETIONS: deletion_table, ROTATIONS: rotation_table}
+_DICTIONARIES = {DELETIONS: deletion_table, ROTATIONS: _rotation_table}
+
+
+def _batches(terms: int) -> int | None:
+    """How many files the dictionary rows of so many terms need, if more than one."""
+    return ceil(terms / _TERMS_PER_FILE) if terms > _TERMS_PER_FILE else None
 
 
 def build_aids(store: Store, index: Index, aids: Iterable[Table]) -> None:
-    """Write some of ``SEARCH_AIDS`` for an index, within the caller's transaction."""
+    """Write some of ``SEARCH_AIDS`` for an index, within the caller's transaction.
+
+    The dictionaries are many times the size of the vocabulary. So of a large one only the terms are shuffled, and each
+    batch of them gives a sorted file of its own.
+    """
 
     def build(aid: Table) -> None:
-        rows = champion_table(index) if aid == CHAMPION_LISTS else _DICTIONARIES[aid](spread(index.vocabulary, "term"))
-        store.replace(aid, rows)
+        if aid == CHAMPION_LISTS:
+            store.replace(aid, champion_table(index))
+        else:
+            batches = _batches(index.vocabulary.count())
+            store.replace(replace(aid, overlapping=bool(batches)), _DICTIONARIES[aid](index.vocabulary, batches))
 
     concurrently(store.spark, *(partial(build, aid) for aid in aids))
 
@@ -43,11 +64,11 @@ def refresh_aids(store: Store, index: Index, growth: DataFrame) -> None:
     of the edited titles, and for those whose order the mean title length has a say in.
     """
     gains = growth.groupBy(*_TERM).agg(F.sum("df").alias("gain"))
-    edited = materialize(gains.join(index.vocabulary, _TERM, "left"))
+    edited, edited_terms = materialize_counted(gains.join(index.vocabulary, _TERM, "left"))
     new, gone = edited.where(F.col("df") == F.col("gain")), edited.where(F.col("df").isNull())
 
     def patch_dictionary(aid: Table) -> None:
-        rows_of = _DICTIONARIES[aid]
+        rows_of = partial(_DICTIONARIES[aid], tasks=_batches(edited_terms))
         store.add(aid, rows_of(new).unionByName(rows_of(gone).select(*aid.key), allowMissingColumns=True))
 
     def choose_champions() -> None:
