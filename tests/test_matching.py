@@ -38,3 +38,27 @@ def test_common_terms_are_ranked_exactly_without_scoring_all_their_titles(spark,
     expected = [(number, *hit) for number, wanted in enumerate(SEARCHES) for hit in enumerate(best_titles(wanted), 1)]
     assert sorted(rows(hits, "id", "hit_rank", "page_id")) == expected
     assert scored[0].count() < 10_000
+
+
+def best_of(spark, titles, searches):
+    documents = frame(spark, "lang STRING, page_id BIGINT, terms ARRAY<STRING>", [("cs", *own) for own in titles])
+    index = indexing.index_titles(documents)
+    asked = frame(spark, "lang STRING, id INT, terms ARRAY<STRING>", [("cs", *own) for own in searches])
+    asked = matching.with_search_key(asked.withColumn("wanted", matching.equally_wanted(asked.terms)), index)
+    hits = matching.rank_any_term(asked, index, matching.COMBINED_BM25, k=1)
+    return rows(asked.join(hits, "search_key"), "id", "page_id")
+
+
+@pytest.mark.parametrize("max_wording_terms", [128, 3])
+def test_the_best_title_is_exact_where_terms_are_rare_common_or_repeated(spark, monkeypatch, max_wording_terms):
+    monkeypatch.setattr(indexing, "MAX_WORDING_TERMS", max_wording_terms)
+    expected = [(number, best_titles(wanted)[0]) for number, wanted in enumerate(SEARCHES)]
+    assert best_of(spark, enumerate(TITLES), enumerate(SEARCHES)) == expected
+
+
+def test_common_terms_are_not_probed_once_a_rare_term_has_found_a_better_title(spark, monkeypatch):
+    probed, in_pairs = [], matching._probe_in_pairs
+    monkeypatch.setattr(matching, "_probe_in_pairs", lambda own, index: probed.append(own) or in_pairs(own, index))
+    titles = [(page, [f"rare{page}", f"a{page % 2}", f"b{page % 3}"]) for page in range(300)]
+    assert best_of(spark, titles, titles) == [(page, page) for page in range(300)]
+    assert probed[0].count() == 0

@@ -1,6 +1,6 @@
 """Matching whole tables of searches against an index, and ranking the matches by BM25.
 
-A search is a row with the index's scope columns and ``wanted``, a list of its terms with their boosts. Four
+A search is a row with the index's scope columns and ``wanted``, a list of its terms with their boosts. Five
 things keep the work far below "every search times the postings of all its terms":
 
 * Equal searches are evaluated once, under a ``search_key``.
@@ -11,6 +11,8 @@ things keep the work far below "every search times the postings of all its terms
   The probes of a search grow with the square of its length, so a very long one is summed term by term instead.
 * To rank, a probe of several terms meets only the titles that hold a second one of them. The best titles for a term
   alone are found once, for all searches that have it.
+* If only the best title is wanted, the few that hold a rare term are scored first. The probes of common terms that
+  cannot reach the best of those scores are then left out, as in MaxScore (Turtle and Flood, 1995).
 
 The postings of a long title do not repeat its other terms, so it too is summed term by term. The vocabulary tells
 whether any search can meet such a title, and the step is left out if none can.
@@ -28,7 +30,7 @@ from titlebridge.functions.text import occurrences
 from titlebridge.operators.indexing import Index, generation, in_long_titles, is_long_title, join_postings
 from titlebridge.operators.joins import Measured, measure, splittable
 from titlebridge.operators.ranking import top_k
-from titlebridge.scratch import materialize_measured
+from titlebridge.scratch import materialize, materialize_measured
 
 TOP_HITS = 10
 
@@ -40,6 +42,9 @@ MAX_PROBE_TERMS = 500
 # A probe is copied for each second term, so one with more terms than this meets all titles with its first instead.
 MAX_PAIRED_TERMS = 24
 
+# A term is rare if at most so many documents hold it.
+MAX_RARE_DF = 64
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -49,9 +54,10 @@ class Bm25:
     k1: float = 1.2
     b: float = 0.75
 
-    def weighted(self, weight: Column, tf: Column) -> Column:
+    def weighted(self, weight: Column, tf: Column, length: Column | None = None) -> Column:
         """What a term of this weight adds to the score of a title of ``length`` terms that holds it ``tf`` times."""
-        damping = self.k1 * (1 - self.b + self.b * F.col("length") / F.col("mean_terms"))
+        length = F.col("length") if length is None else length
+        damping = self.k1 * (1 - self.b + self.b * length / F.col("mean_terms"))
         return weight * tf * (self.k1 + 1) / (tf + damping)
 
     def share(self, term: Column, tf: Column) -> Column:
@@ -64,6 +70,20 @@ class Bm25:
             _shared_terms(), F.lit(0.0), lambda total, term: total + self.share(term, occurrences("terms", term))
         )
 
+    def ceiling(self) -> Column:
+        """The most that a title can score with ``known`` terms, heaviest first, of at most ``max_tf`` occurrences.
+
+        At best it holds the heaviest few of them, and nothing else that would make it longer.
+        """
+
+        def take(so_far: Column, weight: Column) -> Column:
+            total, tf = so_far["total"] + weight, F.col("max_tf")
+            best = F.greatest(so_far["best"], self.weighted(total, tf, tf + so_far["terms"]))
+            return F.struct((so_far["terms"] + 1).alias("terms"), total.alias("total"), best.alias("best"))
+
+        nothing = F.struct(F.lit(0).alias("terms"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+        return F.aggregate("known.weight", nothing, take)["best"]
+
 
 TITLE_BM25 = Bm25(lambda df, n: F.log(n / (df + 1)) + 1)
 COMBINED_BM25 = Bm25(lambda df, n: F.log(1 + (n - df + 0.5) / (df + 0.5)))
@@ -81,8 +101,8 @@ def with_search_key(searches: DataFrame, index: Index) -> DataFrame:
     return searches.withColumn("search_key", digest(*index.scope, "wanted"))
 
 
-def _known_terms(searches: DataFrame, index: Index, model: Bm25) -> DataFrame:
-    """Per distinct search, the ``size`` of its list of terms, and the ``known`` ones among them, rarest first."""
+def _known_terms(searches: DataFrame, index: Index, model: Bm25, *figures: Column) -> DataFrame:
+    """Per distinct search, the ``size`` of its list of terms, the ``known`` ones, rarest first, and any ``figures``."""
     # A plain inline would make Spark analyse every text twice, first only to see whether it has any terms.
     terms = searches.select("search_key", *index.scope, F.size("wanted").alias("size"), F.inline_outer("wanted"))
     # The corpus has one row per main language or title field.
@@ -97,6 +117,7 @@ def _known_terms(searches: DataFrame, index: Index, model: Bm25) -> DataFrame:
     return known.groupBy("search_key", *index.scope, "size", "mean_terms").agg(
         F.sort_array(F.collect_list(F.struct("df", "term", "shards", weight.alias("weight")))).alias("known"),
         F.bool_or(in_long_titles("shards")).alias("meets_long_titles"),
+        *figures,
     )
 
 
@@ -134,11 +155,11 @@ def _term_by_term(known: DataFrame, index: Index, model: Bm25, long_titles: bool
     return documents.agg(score.alias("score"), has_all.alias("has_all"))
 
 
-def _by_length(searches: DataFrame, index: Index, model: Bm25) -> tuple[DataFrame, DataFrame | None]:
+def _by_length(searches: DataFrame, index: Index, model: Bm25, *figures: Column) -> tuple[DataFrame, DataFrame | None]:
     """The known terms of searches of ordinary length, and any matches in which the search or the title is long."""
     is_long, meets_long_titles = F.size("known") > MAX_PROBE_TERMS, F.col("meets_long_titles")
     known, long_searches, long_titles = materialize_measured(
-        _known_terms(searches, index, model), F.count_if(is_long), F.count_if(meets_long_titles)
+        _known_terms(searches, index, model, *figures), F.count_if(is_long), F.count_if(meets_long_titles)
     )
     matches = []
     if long_searches:
@@ -160,13 +181,16 @@ def _probe_in_pairs(anchored: DataFrame, index: Index) -> DataFrame:
     return matches.withColumn("terms", F.split("wording", " ")).where(is_first_match)
 
 
-def _split_into_probes(known: DataFrame, index: Index, singles: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Which probes make up each any-term search, and the distinct ones. With ``singles``, each term is one too."""
+def _split_into_probes(
+    known: DataFrame, index: Index, singles: bool = False, useful: Column | str = "true"
+) -> tuple[DataFrame, DataFrame]:
+    """The ``useful`` probes of each any-term search, and the distinct ones. With ``singles``, each term is one too."""
     lengths = F.array(F.size("known") - F.col("start") + 1, *([F.lit(1)] if singles else []))
     probes = (
         known.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("known"))))
         .withColumn("taken", F.explode(F.array_distinct(lengths)))
         .withColumn("known", F.slice("known", F.col("start"), F.col("taken")))
+        .where(useful)
         .withColumn("probe_key", digest(*index.scope, "known.term"))
     )
     distinct = probes.select("probe_key", *index.scope, "mean_terms", "known").distinct()
@@ -181,6 +205,41 @@ def _best_hits(scored: DataFrame, index: Index, key: str, k: int) -> DataFrame:
     return top_k(scored.select(key, *index.scope, "page_id", "score"), contest, order, k, "hit_rank")
 
 
+def _without_ties(scored: DataFrame, index: Index, key: str) -> DataFrame:
+    """Of the documents with the same score for a ``key``, the first. Unlike ranking them, this needs no sort."""
+    return scored.groupBy(key, *index.scope, "score").agg(F.min("page_id").alias("page_id"))
+
+
+def _best_by_rare_terms(known: DataFrame, index: Index, model: Bm25) -> tuple[DataFrame, DataFrame]:
+    """Each search's best document among those with a rare term; and its other terms, with that score ``to_beat``."""
+    anchors = known.select("*", F.posexplode("known.df").alias("start", "df")).where(F.col("df") <= MAX_RARE_DF)
+    rest = F.slice("known", F.col("start") + 1, F.size("known")).alias("known")
+    probes = measure(_anchored(anchors.select("search_key", *index.scope, "mean_terms", rest)))
+    scored = _probe(probes, index).withColumn("score", model.score())
+    leaders = materialize(_best_hits(scored, index, "search_key", 1).drop("hit_rank"))
+    common = known.withColumn("known", F.filter("known", lambda term: term["df"] > MAX_RARE_DF))
+    to_beat = leaders.select("search_key", F.col("score").alias("to_beat"))
+    return leaders, common.where(F.size("known") > 0).join(to_beat, "search_key", "left")
+
+
+def _best_with_any_term(searches: DataFrame, index: Index, model: Bm25) -> DataFrame:
+    """:func:`rank_any_term` for one hit, where the first good document found rules out nearly all others."""
+    known, long_matches = _by_length(searches, index, model, F.max(F.col("cf") - F.col("df") + 1).alias("max_tf"))
+    leaders, common = _best_by_rare_terms(known, index, model)
+    can_win = F.col("to_beat").isNull() | (model.ceiling() >= F.col("to_beat") - 2 * 10.0**-SCORE_DECIMALS)
+    parts, probes = _split_into_probes(common, index, singles=True, useful=can_win)
+    scored = _without_ties(_probe_in_pairs(probes, index).withColumn("score", model.score()), index, "probe_key")
+    rivals = parts.join(splittable(_best_hits(scored, index, "probe_key", 1)), "probe_key")
+    found = (rows.select(*leaders.columns) for rows in (leaders, rivals, long_matches) if rows is not None)
+    documents = reduce(DataFrame.union, found).repartition("search_key")
+    return _best_hits(_highest_scores(documents, index), index, "search_key", 1)
+
+
+def _highest_scores(found: DataFrame, index: Index) -> DataFrame:
+    """Each document of a search once, with the highest score that any probe gave it."""
+    return found.groupBy("search_key", *index.scope, "page_id").agg(F.max("score").alias("score"))
+
+
 def match_all_terms(searches: DataFrame, index: Index, model: Bm25 = TITLE_BM25) -> DataFrame:
     """``search_key, page_id, terms, score`` of every page of a title index that holds all terms of a search."""
     whole, page = _known_terms(searches, index, model).where(_is_whole()), [*index.scope, "page_id"]
@@ -204,6 +263,8 @@ def rank_any_term(searches: DataFrame, index: Index, model: Bm25, k: int = TOP_H
     The result is exact. A document gets its full score in its own probe and less in any other, so whatever
     beats it within its own probe also beats it overall. One that holds a single term belongs to that term's probe.
     """
+    if k == 1 and index.generations == 1:
+        return _best_with_any_term(searches, index, model)
     known, long_matches = _by_length(searches, index, model)
     parts, probes = _split_into_probes(known, index, singles=True)
     finalists = _best_hits(_probe_in_pairs(probes, index).withColumn("score", model.score()), index, "probe_key", k)
@@ -211,7 +272,7 @@ def rank_any_term(searches: DataFrame, index: Index, model: Bm25, k: int = TOP_H
     hits = F.collect_list(F.struct("page_id", "score")).alias("hits")
     listed = parts.join(splittable(finalists.groupBy("probe_key", *index.scope).agg(hits)), "probe_key")
     documents = listed.repartition("search_key").select("search_key", *index.scope, F.inline("hits"))
-    scored = documents.groupBy("search_key", *index.scope, "page_id").agg(F.max("score").alias("score"))
+    scored = _highest_scores(documents, index)
     if long_matches is not None:
         scored = scored.unionByName(long_matches.select(*scored.columns))
     return _best_hits(scored, index, "search_key", k)
