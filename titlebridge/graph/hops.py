@@ -8,10 +8,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from titlebridge.graph.components import MAX_TASK_EDGES, bundled, with_components
+from titlebridge.graph.components import MAX_TASK_EDGES, bundled, split_by_size
 from titlebridge.graph.titles import TitleGraph
 from titlebridge.languages import MAIN_LANGS, Langs
-from titlebridge.scratch import materialize_counted
+from titlebridge.scratch import materialize, materialize_counted
 
 _UNREACHED = -1
 
@@ -39,42 +39,68 @@ def _finish_small_pieces(
     arcs: DataFrame, arc_count: int, frontier: DataFrame, max_task_edges: int
 ) -> tuple[DataFrame, DataFrame]:
     """The nodes of the small connected pieces with their hops from the frontier, and the arcs of the other pieces."""
-    pieces, is_small = with_components(arcs, max_task_edges), F.col("component_edges") <= max_task_edges
-    small = pieces.where(is_small).join(frontier.toDF("src", "seed"), "src", "left").fillna(_UNREACHED, ["seed"])
+    small, large = split_by_size(arcs, max_task_edges)
+    small = small.join(frontier.toDF("src", "seed"), "src", "left").fillna(_UNREACHED, ["seed"])
     bundles = bundled(small, "component", arc_count, max_task_edges)
     finished = bundles.applyInPandas(_finish_search, "node BIGINT, seed BIGINT, hops INT")
-    return finished, pieces.where(~is_small).select("src", "dst")
+    return finished, large.select("src", "dst")
 
 
-def nearest_seeds(arcs: DataFrame, seeds: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
-    """``node, seed, hops`` for each other node that ``src, dst`` arcs reach from a seed; the smallest seed wins ties.
+def nearest_seeds(arcs: DataFrame, frontier: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
+    """``node, seed, hops`` for each node that can be reached from a seed; the smallest seed wins ties.
 
+    The ``frontier`` holds ``node, seed`` for the nodes at one hop; the ``src, dst`` arcs lead into all farther ones.
     Each hop is a join and drops the arcs into the nodes it settles, so the rest of the graph falls apart. After
     1, 2, 4, ... hops, the pieces that have become small are finished inside tasks, which keeps a long chain
     from costing one Spark job per link.
     """
-
-    def into_unsettled(arcs: DataFrame, settled: DataFrame) -> DataFrame:
-        return arcs.join(settled.select(F.col("node").alias("dst")), "dst", "left_anti")
-
-    frontier = seeds.select("node", F.col("node").alias("seed"))
-    arcs, found = into_unsettled(arcs, frontier), []
+    found = []
     for hops in count(1):
-        arriving = arcs.join(frontier.toDF("src", "seed"), "src").groupBy(F.col("dst").alias("node"))
-        frontier, reached = materialize_counted(arriving.agg(F.min("seed").alias("seed")))
         found.append(frontier.withColumn("hops", F.lit(hops)))
-        if not reached:
-            break
-        arcs, left = materialize_counted(into_unsettled(arcs, frontier))
+        arcs, left = materialize_counted(arcs)
         if left and hops.bit_count() == 1:
             finished, large_pieces = _finish_small_pieces(arcs, left, frontier, max_task_edges)
             found.append(finished.withColumn("hops", F.col("hops") + hops))
             arcs, left = materialize_counted(large_pieces)
         if not left:
             break
+        arriving = arcs.join(frontier.toDF("src", "seed"), "src").groupBy(F.col("dst").alias("node"))
+        frontier, reached = materialize_counted(arriving.agg(F.min("seed").alias("seed")))
+        if not reached:
+            break
+        arcs = arcs.join(frontier.select(F.col("node").alias("dst")), "dst", "left_anti")
     return reduce(DataFrame.unionByName, found)
 
 
+def _first_hop(graph: TitleGraph, main_langs: Langs) -> tuple[DataFrame, DataFrame]:
+    """The arcs and the frontier for :func:`nearest_seeds`, with the nodes of each layer numbered apart.
+
+    This hop settles most of the graph, so it is taken before the arcs are copied for each layer. The nodes of a
+    language have one range of numbers, which tells a seed without a join.
+    """
+    layers = len(main_langs)
+    seeds = graph.nodes.where(F.col("lang").isin(*main_langs))
+    ranges = {lang: bounds for lang, *bounds in seeds.groupBy("lang").agg(F.min("node"), F.max("node")).collect()}
+
+    def is_seed(node: str, lang: str) -> Column:
+        return F.col(node).between(*ranges[lang]) if lang in ranges else F.lit(False)
+
+    def in_layer(node: str) -> Column:
+        return (F.col(node) * layers + F.col("layer")).alias(node)
+
+    langs = {f"seed_{layer}": lang for layer, lang in enumerate(main_langs)}
+    arcs = graph.edges.select("src", "dst").union(graph.edges.select("dst", "src"))
+    offers = {name: F.when(is_seed("src", lang) & ~is_seed("dst", lang), F.col("src")) for name, lang in langs.items()}
+    offered = arcs.withColumns(offers).dropna(how="all", subset=list(langs))
+    reached = materialize(offered.groupBy("dst").agg(*(F.min(name).alias(name) for name in langs)))
+    frontier = reached.select("dst", F.posexplode(F.array(*langs)).alias("layer", "seed")).dropna()
+
+    is_open = (F.isnull(name) & ~is_seed("dst", lang) for name, lang in langs.items())
+    layered = arcs.join(reached, "dst", "left").select("*", F.posexplode(F.array(*is_open)).alias("layer", "open"))
+    onward = layered.where("open").select(in_layer("src"), in_layer("dst"))
+    return onward, frontier.select(in_layer("dst").alias("node"), in_layer("seed"))
+
+
 def translation_hops(
     graph: TitleGraph, main_langs: Langs = MAIN_LANGS, max_task_edges: int = MAX_TASK_EDGES
 ) -> DataFrame:
@@ -82,22 +108,15 @@ def translation_hops(
 
     The graph is laid out once per main language, as layers, so that all the searches share their Spark jobs.
     """
-    layers = len(main_langs)
-
-    def in_layer(node: str) -> Column:
-        return (F.col(node) * layers + F.col("layer")).alias(node)
 
     def without_layer(node: str) -> Column:
-        return F.expr(f"{node} DIV {layers}").alias(node)
+        return F.expr(f"{node} DIV {len(main_langs)}").alias(node)
 
-    both_ways = graph.edges.select("src", "dst").union(graph.edges.select("dst", "src"))
-    layered = both_ways.withColumn("layer", F.explode(F.sequence(F.lit(0), F.lit(layers - 1))))
-    own_layer = F.array_position(F.lit(list(main_langs)), F.col("lang")) - 1
-    seeds = graph.nodes.where(F.col("lang").isin(*main_langs)).withColumn("layer", own_layer).select(in_layer("node"))
-    nearest = nearest_seeds(layered.select(in_layer("src"), in_layer("dst")), seeds, max_task_edges)
+    nearest = nearest_seeds(*_first_hop(graph, main_langs), max_task_edges)
+    seeds = graph.named("seed", "target_lang", "target_title").where(F.col("target_lang").isin(*main_langs))
     return (
         nearest.select(without_layer("node"), without_layer("seed"), "hops")
         .join(graph.nodes, "node")
-        .join(graph.named("seed", "target_lang", "target_title"), "seed")
+        .join(seeds, "seed")
         .select("lang", "title", "target_lang", "target_title", "hops")
     )

@@ -2,14 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from titlebridge.functions.titles import in_content_namespace, title_key
-from titlebridge.operators.translations import is_translation, with_source_page
+from titlebridge.operators.translations import SOURCE_PAGE, as_source, is_translation, with_source_page
 from titlebridge.scratch import materialize, materialize_counted
 
 _ENDS = {"src": ["source_lang", "source_title"], "dst": ["target_lang", "target_key"]}
+_TITLE = ["lang", "title"]
+
+# A title is a hub if about so many links name it. A sample of the links tells which are.
+HUB_LINKS = 100_000
+_SAMPLED_LINKS_PER_HUB = 100
 
 
 @dataclass(frozen=True)
@@ -45,11 +50,39 @@ def with_node_numbers(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return links
 
 
+def _numbered_mentions(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, source_lang, page_id, is_page`` for each page's own title and for each title that it links to.
+
+    The ``first`` mention of a node also has its ``lang`` and ``title``. One sort brings equal titles together and
+    numbers them, so no title is shuffled again to be joined with its number. The links to a hub would all meet in one
+    task, so they stay out of that sort and are sent their number.
+    """
+    own = as_source(pages, *_TITLE, F.lit(True).alias("is_page"))
+    target = F.col("target_lang").alias("lang"), title_key("target_title").alias("title")
+    linked = links.select(*SOURCE_PAGE, *target, F.lit(False).alias("is_page"))
+    sampled = linked.sample(min(_SAMPLED_LINKS_PER_HUB / HUB_LINKS, 1.0), seed=0).groupBy(*_TITLE).count()
+    hubs, hub_count = materialize_counted(sampled.where(F.col("count") >= _SAMPLED_LINKS_PER_HUB).select(*_TITLE))
+    others = linked.join(F.broadcast(hubs), _TITLE, "left_anti").unionByName(hubs, allowMissingColumns=True)
+
+    ordered = own.unionByName(others if hub_count else linked).repartitionByRange(*_TITLE).sortWithinPartitions(*_TITLE)
+    placed = ordered.withColumn("place", F.monotonically_increasing_id())
+    numbered = placed.withColumn("node", F.min("place").over(Window.partitionBy(*_TITLE)))
+    first, titled = F.col("node") == F.col("place"), F.col("title").isNotNull().alias("titled")
+    names = (F.when(first, F.col(name)).alias(name) for name in _TITLE)
+    mentions = materialize(numbered.select("node", *SOURCE_PAGE, "is_page", titled, first.alias("first"), *names))
+    if not hub_count:
+        return mentions
+    hub_nodes = materialize(mentions.select(*_TITLE, "node").join(F.broadcast(hubs), _TITLE))
+    return mentions.unionByName(linked.join(F.broadcast(hub_nodes), _TITLE), allowMissingColumns=True)
+
+
 def title_graph(pages: DataFrame, links: DataFrame) -> TitleGraph:
     """Build the graph. Nodes are numbered rather than hashed, because hashes of billions of titles collide."""
-    by_ends = graph_links(pages, links).groupBy(*_ENDS["src"], *_ENDS["dst"])
-    named = materialize(by_ends.agg(F.count("*").alias("links")))
-    titles = named.select(*_ENDS["src"]).union(named.select(*_ENDS["dst"])).toDF("lang", "title").distinct()
-    numbered = titles.orderBy("lang", "title").withColumn("node", F.monotonically_increasing_id())
-    nodes, size = materialize_counted(numbered)
-    return TitleGraph(nodes, materialize(with_node_numbers(named, nodes).select("src", "dst", "links")), size)
+    mentions = _numbered_mentions(pages.where(in_content_namespace()), links.where(is_translation()))
+    sources = mentions.where("is_page").select(*SOURCE_PAGE, F.col("node").alias("src"), "titled")
+    targets = mentions.where(~F.col("is_page")).select(*SOURCE_PAGE, F.col("node").alias("dst"))
+    edges = materialize(targets.join(sources, SOURCE_PAGE).groupBy("src", "dst", "titled").count())
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    linked = mentions.where("first").join(ends, "node", "left_semi")
+    nodes, size = materialize_counted(linked.select(*_TITLE, "node"))
+    return TitleGraph(nodes, edges.where("titled").select("src", "dst", F.col("count").alias("links")), size)
