@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions import dumps
-from titlebridge.operators.joins import splittable
+from titlebridge.operators.joins import sift, splittable
 from titlebridge.operators.ranking import latest
+from titlebridge.scratch import materialize, materialize_counted
 from titlebridge.sources.schemas import LINK_KEY, PAGE_KEY
 
 
@@ -52,14 +53,24 @@ def link_tuples(lines: DataFrame) -> DataFrame:
     return links.dropna(subset=["page_id"])
 
 
+def _last_of_each(tuples: DataFrame, key: list[str]) -> DataFrame:
+    """The last tuple of each key. Hashes tell which few keys may come twice, and only their tuples are shuffled."""
+    tuples = materialize(tuples).withColumn("code", F.xxhash64(*key))
+    repeated, count = materialize_counted(tuples.groupBy("code").count().where(F.col("count") > 1).select("code"))
+    if count:
+        doubtful, single = sift(tuples, repeated, count)
+        tuples = single.unionByName(latest(doubtful, key, ["dump_position"]))
+    return tuples.drop("dump_position", "code")
+
+
 def parse_pages(lines: DataFrame) -> DataFrame:
     """The dumped pages. Where a page comes twice, the later tuple wins."""
-    return latest(page_tuples(lines), PAGE_KEY, ["dump_position"]).drop("dump_position")
+    return _last_of_each(page_tuples(lines), PAGE_KEY)
 
 
 def parse_links(lines: DataFrame) -> DataFrame:
     """The dumped links. Where a link comes twice, the later tuple wins."""
-    return latest(link_tuples(lines), LINK_KEY, ["dump_position"]).drop("dump_position")
+    return _last_of_each(link_tuples(lines), LINK_KEY)
 
 
 def _holds_only(text: Column, tuple_pattern: str, *number_types: str) -> Column:

@@ -14,8 +14,16 @@ from titlebridge.operators.unicode_forms import PLAIN_TITLE_ANALYZER
 from titlebridge.plans.colocation import pages_and_links
 from titlebridge.plans.search_aids import build_aids
 from titlebridge.scratch import concurrently
+from titlebridge.session import reading_in_pieces
 from titlebridge.sources.store import Store, Table
-from titlebridge.sources.tables import COMBINED_INDEX, PLAIN_TITLE_INDEX, SEARCH_AIDS, TITLE_INDEX, IndexTables
+from titlebridge.sources.tables import (
+    COMBINED_INDEX,
+    INVERTED_BYTES_PER_TASK,
+    PLAIN_TITLE_INDEX,
+    SEARCH_AIDS,
+    TITLE_INDEX,
+    IndexTables,
+)
 
 
 def open_index(store: Store, tables: IndexTables, scope: Sequence[str], **details) -> Index:
@@ -83,7 +91,8 @@ def build_translation_index(store: Store, documents: DataFrame, tables: IndexTab
     """
     with store.transaction():
         documents = store.replace(tables.documents, documents)
-        store_inverted(store, tables, indexing.index_translations(documents))
+        with reading_in_pieces(store.spark, INVERTED_BYTES_PER_TASK):
+            store_inverted(store, tables, indexing.index_translations(documents))
         if store.holds(tables.languages):
             store.replace(tables.languages, literal_table(store.spark, [], tables.languages.schema))
     return open_translation_index(store, tables)

@@ -11,16 +11,21 @@ from titlebridge.functions.literals import literal_table
 from titlebridge.languages import MAIN_LANGS, PAIR, Langs
 from titlebridge.operators.dumps import faulty_lines, parse_links, parse_pages
 from titlebridge.operators.indexing import translation_index_documents
+from titlebridge.operators.translations import SOURCE_PAGE
 from titlebridge.plans.derived import FROM_LINKS, FROM_PAGES, refresh_derived
 from titlebridge.plans.indexes import build_title_index, build_translation_index
 from titlebridge.plans.manifest import record_pairs, update_manifest
 from titlebridge.scratch import concurrently, materialize
-from titlebridge.session import cores
-from titlebridge.sources.dump_folder import DumpFile, list_dump_folder, parsing_tasks, read_dump_lines
+from titlebridge.session import cores, shuffle_partitions, spread
+from titlebridge.sources.dump_folder import DumpFile, list_dump_folder, parsing_tasks, read_dump_lines, scanning_tasks
 from titlebridge.sources.outputs import publish
+from titlebridge.sources.schemas import PAGE_KEY
 from titlebridge.sources.store import Store, Table
 from titlebridge.sources.tables import COMBINED_INDEX, DUMP_LEDGER, LINKS, LINKS_BY_PAIR, MANIFEST, PAGES, TITLE_INDEX
 
+# So many links, with both their titles analysed, are still sorted in a task's memory.
+_LINKS_PER_TASK = 500_000
+
 
 class IndexExistsError(FileExistsError):
     """A load would replace an index without having been told to."""
@@ -41,7 +46,17 @@ def load_links(store: Store, lines: DataFrame, layout: Table = LINKS_BY_PAIR) ->
 def _lines_of(store: Store, files: Sequence[DumpFile], table: str) -> DataFrame:
     files = [file for file in files if file.table == table]
     lines, tasks = read_dump_lines(store.spark, files), parsing_tasks(store.spark, files)
-    return lines.repartition(max(tasks, cores(store.spark)), "line_no") if tasks > 1 else lines
+    if tasks == 1 or scanning_tasks(store.spark, files) >= min(tasks, cores(store.spark)):
+        return lines
+    return lines.repartition(max(tasks, cores(store.spark)), "line_no")
+
+
+def _analysed_translations(store: Store, main_langs: Langs) -> DataFrame:
+    pages, links = store.read(PAGES), store.read(LINKS)
+    tasks = store.unmerged(LINKS).count() // _LINKS_PER_TASK + 1
+    if tasks > shuffle_partitions(store.spark):
+        pages, links = spread(pages, *PAGE_KEY, tasks=tasks), spread(links, *SOURCE_PAGE, tasks=tasks)
+    return translation_index_documents(pages, links, main_langs)
 
 
 def load_dumps(
@@ -89,8 +104,7 @@ def load_dumps(
             raise IndexExistsError(f"{store.root} already holds this index; set replace_index to rebuild it")
         _, targets = concurrently(store.spark, pages_and_title_index, links_and_targets)
         if combined_index:
-            documents = translation_index_documents(store.read(PAGES), store.read(LINKS), main_langs)
-            build_translation_index(store, documents)
+            build_translation_index(store, _analysed_translations(store, main_langs))
         affected = FROM_LINKS if links_only else FROM_PAGES
         refresh_derived(store, main_langs=main_langs, tables=[table for table in affected if table not in built])
         update_manifest(store, targets)

@@ -87,6 +87,12 @@ def parsing_tasks(spark: SparkSession, files: Sequence[DumpFile]) -> int:
     return unpacked // _PARSED_BYTES_PER_TASK + 1
 
 
+def scanning_tasks(spark: SparkSession, files: Sequence[DumpFile]) -> int:
+    """How many tasks share those of ``files`` that can be read in pieces."""
+    divisible = [file for file in files if file.entry.is_folder or not file.name.endswith(".gz")]
+    return read_dump_lines(spark, divisible).rdd.getNumPartitions() if divisible else 0
+
+
 def _scan(spark: SparkSession, paths: list[str], file_name: Column, schema: str = "value STRING") -> DataFrame:
     reader = spark.read.schema(schema).option("basePath", paths[0].rsplit("/", 1)[0])
     lines = reader.text([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths], lineSep="\n")

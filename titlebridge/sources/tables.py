@@ -183,6 +183,9 @@ def _link_title_index(name: str) -> IndexTables:
 LINK_TITLE_INDEX = _link_title_index("link_title_index")
 LINK_BIGRAM_INDEX = _link_title_index("link_bigram_index")
 
+# The postings of so many bytes of stored translations take about twenty times as much memory to be sorted.
+INVERTED_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 def _translation_index(name: str) -> IndexTables:
     documents = _coarse_table(
@@ -192,6 +195,7 @@ def _translation_index(name: str) -> IndexTables:
         sort_by=("target_lang", "page_id"),
         key=tuple(schemas.LINK_KEY),
         live="translated IS NOT NULL",
+        row_group_bytes=INVERTED_BYTES_PER_TASK // 2,
     )
     postings = Table(
         f"{name}/postings",
