@@ -2,19 +2,21 @@
 
 A clause is a row of a table of typed searches, and the rows that share ``search_id`` and ``lang`` form one search.
 Equal clauses and equal searches are evaluated once. A search starts from the matches of its rarest clause and looks
-those pages up under the others, so a broad clause is not read again for every search that has it.
+those pages up under the others, so a broad clause is not read again for every search that has it. A search
+with one clause takes that clause's best matches, which are chosen before they are shuffled.
 """
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from titlebridge.functions.keys import digest
-from titlebridge.functions.text import TITLE_ANALYZER
+from titlebridge.functions.text import TITLE_ANALYZER, normalize_term
 from titlebridge.operators import typed_search
 from titlebridge.operators.indexing import Index
-from titlebridge.operators.joins import measure, splittable
+from titlebridge.operators.joins import Measured, measure, splittable
 from titlebridge.operators.matching import SCORE_DECIMALS, TOP_HITS, match_all_terms
 from titlebridge.operators.ranking import top_k
 from titlebridge.scratch import concurrently, materialize, materialize_measured
@@ -74,6 +76,16 @@ def search_ranked(searches: DataFrame, index: Index, k: int = TOP_HITS) -> DataF
     return keyed.select("search_id", "lang", "clause").join(titled, "clause").drop("clause")
 
 
+def _meeting_all(starts: Measured, matches: DataFrame) -> DataFrame:
+    """``search_key, page_id, score`` of the pages that meet a search's first ``clause`` and all its ``others``."""
+    found = starts.rows.join(starts.screen(matches, ["clause"]), "clause").withColumnRenamed("score", "first_score")
+    page = ["search_key", "page_id", "first_score"]
+    candidates = measure(found.select(*page, F.size("others").alias("size"), F.explode("others").alias("clause")))
+    met = candidates.join(matches, ["page_id", "clause"]).groupBy(*page, "size")
+    summed = met.agg((F.col("first_score") + F.sum("score")).alias("score"), F.count("*").alias("met"))
+    return summed.where(F.col("met") == F.col("size")).select("search_key", "page_id", "score")
+
+
 def search_compound(clauses: DataFrame, index: Index, k: int = TOP_HITS) -> DataFrame:
     """``search_id, lang, hit_rank, page_id, score`` of the ``k`` best pages that meet all clauses of a search.
 
@@ -87,16 +99,12 @@ def search_compound(clauses: DataFrame, index: Index, k: int = TOP_HITS) -> Data
     listed = sized.groupBy("search_id", "lang").agg(rarest_first)
     searches = materialize(listed.withColumn("search_key", digest("clauses")))
 
-    distinct = searches.select("search_key", "clauses", F.get("clauses", 0).alias("clause")).distinct()
-    complete = (
-        distinct.join(matches, "clause")
-        .select("search_key", "page_id", F.size("clauses").alias("size"), F.explode("clauses").alias("clause"))
-        .join(matches, ["clause", "page_id"])
-        .groupBy("search_key", "page_id", "size")
-        .agg(F.sum("score").alias("score"), F.count("*").alias("met"))
-        .where(F.col("met") == F.col("size"))
-    )
-    hits = _best_pages(complete, "search_key", k)
+    first, others = F.get("clauses", 0).alias("clause"), F.slice("clauses", 2, F.size("clauses")).alias("others")
+    starts, is_single = measure(searches.select("search_key", first, others).distinct()), F.size("others") == 0
+    single, several = (replace(starts, rows=starts.rows.where(side)) for side in (is_single, ~is_single))
+    best_of_clause = single.rows.join(_best_pages(single.screen(matches, ["clause"]), "clause", k), "clause")
+    hits = _best_pages(_meeting_all(several, matches), "search_key", k)
+    hits = hits.unionByName(best_of_clause.select(*hits.columns))
     return searches.join(hits, "search_key").select("search_id", "lang", "hit_rank", "page_id", "score")
 
 
@@ -107,7 +115,7 @@ def search_while_typing(requests: DataFrame, index: Index, k: int = TOP_HITS) ->
     """
     typed = requests.select("query_id", "source_lang", TITLE_ANALYZER.tokens("query_text"))
     typed = materialize(typed.toDF("search_id", "lang", "words")).where(F.size("words") > 0)
-    unfinished = typed.withColumns({"kind": F.lit("prefix"), "search_text": F.element_at("words", -1)})
+    unfinished = typed.withColumns({"kind": F.lit("prefix"), "search_text": normalize_term(F.element_at("words", -1))})
     earlier = F.array_join(F.slice("words", 1, F.greatest(F.size("words") - 1, F.lit(0))), " ")
     finished = typed.where(F.size(TITLE_ANALYZER.terms(earlier)) > 0).withColumns(
         {"kind": F.lit("weighted"), "boosts": F.array(F.struct(earlier.alias("word"), F.lit(1.0).alias("boost")))}

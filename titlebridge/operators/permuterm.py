@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from titlebridge.operators.joins import Measured, measure, splittable
 from titlebridge.operators.ranking import best
-from titlebridge.scratch import materialize
 
 # The lengths of the keys by which the table is read. Each one that a batch uses is an equi-join of its own.
 KEY_LENGTHS = (1, 2, 4, 6, 8)
@@ -62,31 +61,32 @@ def _keys(patterns: DataFrame) -> DataFrame:
     return windows.select("lang", "pattern", F.substr("piece", F.col("start"), size).alias("key"))
 
 
-def _holders(asked: Measured, rotations: DataFrame) -> DataFrame:
-    """``lang, key, term`` for the terms with a rotation that starts with an asked key."""
+def _listed(asked: Measured, rotations: DataFrame) -> DataFrame:
+    """``lang, key, term`` for the starts of the rotations, in every length that an asked key has."""
     ranges, long_terms = asked.skip_to_prefixes(rotations, "rotation", "key"), rotations.where(F.col("rotation") == "")
     if not long_terms.isEmpty():
         ranges = ranges.unionByName(_rotated(long_terms, _ring()))
     used = [length for length, count in zip(KEY_LENGTHS, asked.figures) if count] or KEY_LENGTHS[:1]
     keyed = (ranges.select("lang", F.left("rotation", F.lit(length)).alias("key"), "term") for length in used)
-    return asked.matching(reduce(DataFrame.union, keyed), ["key", "lang"]).distinct()
+    return reduce(DataFrame.union, keyed)
 
 
 def fitting_terms(patterns: DataFrame, rotations: DataFrame) -> DataFrame:
     """``lang, pattern, term`` for the terms that fit each of some distinct patterns.
 
-    A pattern is only tried on the terms of its rarest key. Where even that is common, they are dealt out to several
-    tasks.
+    A pattern is only tried on the terms of its rarest key; those of its other keys are just counted. Where even that
+    key is common, its terms are dealt out to several tasks.
     """
     asked = measure(_keys(patterns), *(F.count_if(F.length("key") == length) for length in KEY_LENGTHS))
-    holders = materialize(_holders(asked, rotations))
-    sizes = splittable(holders.groupBy("lang", "key").agg(F.count("*").alias("terms")))
-    tasks = F.ceil(F.col("terms") / _TERMS_PER_TASK)
-
-    sized = asked.rows.join(sizes, ["lang", "key"], "left")
-    rarest = best(sized, ["lang", "pattern"], [F.asc_nulls_first("terms"), "key"])
+    listed, key, tasks = _listed(asked, rotations), ["key", "lang"], F.col("tasks")
+    sizes = splittable(asked.narrow(listed, key).groupBy(*key).agg(F.count("*").alias("terms")))
+    rarest = best(asked.rows.join(sizes, key, "left"), ["lang", "pattern"], [F.asc_nulls_first("terms"), "key"])
+    chosen = measure(rarest.select(*key, "pattern", F.ceil(F.col("terms") / _TERMS_PER_TASK).alias("tasks")).dropna())
+
+    crowded = F.broadcast(chosen.rows.where(tasks > 1).drop("pattern").distinct())
+    own_task = F.pmod(F.xxhash64("term"), F.coalesce(tasks, F.lit(1))).alias("task")
+    dealt = chosen.narrow(listed, key).join(crowded, key, "left").select(*key, "term", own_task)
     each_task = F.explode(F.sequence(F.lit(0), tasks - 1)).alias("task")
-    tried = rarest.select("lang", "pattern", "key", _as_regex("pattern").alias("regex"), each_task)
-    dealt = holders.join(sizes, ["lang", "key"]).withColumn("task", F.pmod(F.xxhash64("term"), tasks))
-    fitting = tried.join(dealt, ["lang", "key", "task"]).where(F.regexp_like("term", F.col("regex")))
-    return fitting.select("lang", "pattern", "term")
+    tried = chosen.rows.select(*key, "pattern", _as_regex("pattern").alias("regex"), each_task)
+    fitting = tried.join(dealt.hint("merge"), [*key, "task"]).where(F.regexp_like("term", F.col("regex")))
+    return fitting.select("lang", "pattern", "term").distinct()

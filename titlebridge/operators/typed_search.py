@@ -62,10 +62,11 @@ def search_prefixes(searches: DataFrame, index: Index) -> DataFrame:
     asked = _of_kind(searches, "prefix").select("search_id", "lang", pattern)
     terms = materialize(_fitting_terms(asked.select("lang", "pattern").distinct(), index))
     commonest = splittable(terms.groupBy("lang", "pattern").agg(F.max("df").alias("df")))
-    postings = scored_postings(terms.drop("df").join(commonest, ["lang", "pattern"]), index)
-    typed_share = (F.length("pattern") - 1) / F.length("term")
-    found = postings.groupBy("lang", "pattern", "page_id").agg(F.max(F.col("share") * typed_share).alias("score"))
-    return asked.join(found, ["lang", "pattern"]).select("search_id", "page_id", "score")
+    weighed = asked.join(commonest, ["lang", "pattern"])
+    typed_share = ((F.length("pattern") - 1) / F.length("term")).alias("typed_share")
+    completions = terms.drop("df").join(weighed, ["lang", "pattern"]).select("*", typed_share).drop("pattern")
+    pages = scored_postings(completions, index).groupBy("search_id", "page_id")
+    return pages.agg(F.max(F.col("share") * F.col("typed_share")).alias("score"))
 
 
 def search_term_ranges(searches: DataFrame, index: Index, k: int | None = None) -> DataFrame:
